@@ -1,5 +1,6 @@
 """Profiles and overlap for typed tables, where values keep their types and only nulls are null."""
 
+import operator
 from collections.abc import Mapping
 from functools import reduce
 
@@ -21,13 +22,12 @@ def profile_typed_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its counts, whether it is a key, and for strings their patterns."""
     catalog = _catalog(tables)
     text, rows = F.col("as_text"), F.col("row_count")
-    is_null = F.col("as_long").isNull() & F.col("as_double").isNull() & text.isNull()
     summaries = (
         _value_counts(tables, catalog)
         .groupBy("column_id")
         .agg(
             F.sum(rows).alias("record_count"),
-            F.sum(F.when(is_null, rows)).alias("null_row_count"),
+            F.sum(F.when(_is_null(), rows)).alias("null_row_count"),
             F.count("*").alias("distinct_row_count"),
             F.bool_and(is_letters(text)).alias("only_letters"),
             F.min(F.length(text)).alias("min_length"),
@@ -64,7 +64,7 @@ def compare_typed_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     value = F.coalesce(*(F.col(slot).cast("string") for slot in _SLOTS))
     counts = (
         _value_counts(tables, catalog)
-        .dropna(how="all", subset=list(_SLOTS))
+        .where(~_is_null())
         .join(columns, "column_id")
         .select(*COLUMN, value.alias("value"), "row_count")
     )
@@ -107,6 +107,10 @@ def _value_counts(
     return all_cells.groupBy("column_id", *_SLOTS).agg(F.count("*").alias("row_count"))
 
 
+def _is_null() -> Column:
+    return reduce(operator.and_, (F.col(slot).isNull() for slot in _SLOTS))
+
+
 def _cell(column_id: int, field: T.StructField) -> Column:
     """A value in the one slot that holds it exactly, which spares numbers a conversion to text."""
     value, kind = literal_column(field.name), _kind(field)
