@@ -32,31 +32,36 @@ _LONG_INTEGER = _ANY_INTEGER | Trait.INT64 | Trait.UINT64
 
 
 def value_traits(text: Column) -> Column:
-    """The traits of a non-null value. The commonest sorts of value are settled first."""
+    """The traits of a non-null value.
+
+    Its size and first character are tested before any pattern, so most values meet only one.
+    """
+    size = F.octet_length(text)
+    may_be_infinity = text.startswith("i") | text.startswith("I")
     word = (
-        F.when(values.is_truth_value(text), int(Trait.LETTERS | Trait.TRUTH))
-        .when(values.is_number(text), int(Trait.LETTERS | Trait.NUMBER))
-        .otherwise(int(Trait.LETTERS))
+        _bit(values.is_letters(text), Trait.LETTERS)
+        + _bit(size.between(4, 5) & values.is_truth_value(text), Trait.TRUTH)
+        + _bit(may_be_infinity & values.is_number(text), Trait.NUMBER)
+    )
+    clock = F.when(size == 8, _bit(dates.is_time(text), Trait.TIME)).otherwise(
+        _bit(dates.is_date_time(text), Trait.DATE_TIME)
     )
     integer = (
         F.lit(int(_ANY_INTEGER))
-        + _bit(values.is_integer_within(text, values.INT32_RANGE), Trait.INT32)
-        + _bit(values.is_integer_within(text, values.INT64_RANGE), Trait.INT64)
-        + _bit(values.is_integer_within(text, values.UINT64_RANGE), Trait.UINT64)
-    )
-    number = (
-        F.when(text.rlike(r"\A[0-9]{1,9}\z"), int(_LONG_INTEGER | Trait.INT32))
-        .when(~values.is_integer(text), int(Trait.NUMBER))
-        .when(text.rlike(r"\A[1-9][0-9]{10,17}\z"), int(_LONG_INTEGER))
-        .otherwise(integer)
+        + _bit(values.lies_within(text, values.INT32_RANGE), Trait.INT32)
+        + _bit(values.lies_within(text, values.INT64_RANGE), Trait.INT64)
+        + _bit(values.lies_within(text, values.UINT64_RANGE), Trait.UINT64)
     )
     return (
-        F.when(values.is_letters(text), word)
-        .when(values.is_number(text), number)
-        .when(dates.is_date(text), int(Trait.DATE))
-        .when(dates.is_date_time(text), int(Trait.DATE_TIME))
-        .when(dates.is_time(text), int(Trait.TIME))
-        .otherwise(0)
+        # Digits, signs, the decimal point and white space all sort before the letters.
+        F.when(text >= "A", word)
+        .when(text.contains(":"), clock)
+        .when(text.contains("."), _bit(values.is_number(text), Trait.NUMBER))
+        .when((size <= 9) & text.rlike(r"\A[0-9]++\z"), int(_LONG_INTEGER | Trait.INT32))
+        .when((size == 10) & dates.is_date(text), int(Trait.DATE))
+        .when(text.rlike(r"\A(?:[3-9][0-9]{9}|[1-9][0-9]{10,17})\z"), int(_LONG_INTEGER))
+        .when(values.is_integer(text), integer)
+        .otherwise(_bit(values.is_number(text), Trait.NUMBER))
     )
 
 

@@ -1,5 +1,8 @@
 """What the text of a cell means: missing, a number, a truth value or a word."""
 
+import string
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,8 +40,6 @@ INT32_RANGE = (-(2**31), 2**31 - 1)
 INT64_RANGE = (-(2**63), 2**63 - 1)
 UINT64_RANGE = (0, 2**64 - 1)
 
-_WIDEST_INTEGER = "decimal(38,0)"
-
 
 def is_present(text: Column) -> Column:
     """A filter that keeps real values and drops nulls and null tokens."""
@@ -70,15 +71,14 @@ def is_letters(text: Column) -> Column:
     return text.rlike(LETTERS_PATTERN)
 
 
-def as_integer(text: Column) -> Column:
-    """The exact value of an integer of up to 38 digits; null for other text."""
-    return F.when(is_integer(text), text.try_cast(_WIDEST_INTEGER))
-
+def lies_within(integer_text: Column, bounds: tuple[int, int]) -> Column:
+    """Whether an integer is between the bounds, both included; null if it is far too long.
 
-def is_integer_within(text: Column, bounds: tuple[int, int]) -> Column:
-    """An integer between the two bounds, both included."""
-    low, high = (F.lit(str(bound)).cast(_WIDEST_INTEGER) for bound in bounds)
-    return F.coalesce(as_integer(text).between(low, high), F.lit(False))
+    Its distance from the middle of the range is tested, so that the text is parsed only once.
+    """
+    low, high = map(Decimal, bounds)
+    distance = F.abs(integer_text.try_cast("decimal(36,0)") - F.lit((low + high) / 2))
+    return distance <= F.lit((high - low) / 2)
 
 
 def as_number(text: Column) -> Column:
@@ -93,8 +93,13 @@ def is_finite(number: Column) -> Column:
 
 def join_form(text: Column) -> Column:
     """The text without what often breaks a join: outer spaces, ASCII case and leading zeros."""
-    lowered = F.translate(F.trim(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_replace(lowered, r"\A(?=[0-9]++\z)0+(?=[0-9])", "")
+    bare = F.trim(text)
+    padded_number = bare.startswith("0") & bare.rlike(r"\A[0-9]++\z")
+    return (
+        F.when(padded_number, F.regexp_replace(bare, r"\A0+(?=[0-9])", ""))
+        .when(F.length(bare) == F.octet_length(bare), F.lower(bare))
+        .otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
+    )
 
 
 def value_pattern(text: Column) -> Column:

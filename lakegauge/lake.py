@@ -21,6 +21,7 @@ from lakegauge.toolkit.scratch import materialize
 
 TABLE = ["schema_name", "table_name"]
 COLUMN = [*TABLE, "column_name"]
+COLUMN_ID = ["column_hash", "schema_hash"]
 FILE_COLUMN = ["file_id", "column_no"]
 
 
@@ -30,6 +31,16 @@ def with_column_names(files: DataFrame) -> DataFrame:
     return filled.withColumn("column_names", suffix_repeated_names(F.col("column_names")))
 
 
+def with_column_id(columns: DataFrame) -> DataFrame:
+    """Add the `COLUMN_ID`: two 64-bit hashes that stand in for a column's three names.
+
+    Cells are grouped, sorted and shuffled by it, which is about a third cheaper than by the names.
+    """
+    return columns.withColumns(
+        {"column_hash": F.xxhash64(*COLUMN), "schema_hash": F.xxhash64("schema_name")}
+    )
+
+
 def ordered_list(value: Column | str, order: Column | str) -> Column:
     """Aggregate a small group, such as the columns of one table, into a list sorted by `order`."""
     entry = F.named_struct(F.lit("place"), order, F.lit("item"), value)
@@ -102,7 +113,7 @@ class Lake:
         return explode_columns(self.files)
 
     def table_columns(self) -> DataFrame:
-        """One row per column of each table, with the `file_count` of files that have it.
+        """One row per table column, with its id and the `file_count` of files that have it.
 
         `column_no` orders a table's columns by first appearance, taking its files by name.
         """
@@ -115,15 +126,28 @@ class Lake:
                 F.count("*").alias("file_count"),
             )
             .select(*COLUMN, (F.row_number().over(appearance) - 1).alias("column_no"), "file_count")
+            .transform(with_column_id)
         )
 
+    def sized_columns(self) -> DataFrame:
+        """`table_columns` with their table's `record_count`."""
+        return self.table_columns().join(self.tables(), TABLE)
+
+    def named(self, summaries: DataFrame, how: str = "inner") -> DataFrame:
+        """Replace the `COLUMN_ID` by the names. With `how="left"`, every column gets a row."""
+        names = with_column_id(self.file_columns().select(*COLUMN).distinct())
+        return names.join(summaries, COLUMN_ID, how).drop(*COLUMN_ID)
+
     def records_with(self, per_file: DataFrame) -> DataFrame:
         """The records of the files in `per_file`, each with that file's row."""
         counts = self.record_counts.withColumnRenamed("record_count", "count")
         return join_lookup(self.records, per_file, ["file_id"], ["row_no"], key_counts=counts)
 
     def cells(self) -> DataFrame:
-        """One row per record and column of its file; `value` is null where it is missing."""
+        """One row per record and column of its file, named and with the `COLUMN_ID`.
+
+        `value` is null where it is missing.
+        """
         return self._raw_cells.withColumn("value", null_if_missing(F.col("value")))
 
     def values(self) -> DataFrame:
@@ -131,8 +155,8 @@ class Lake:
         return self._raw_cells.where(is_present(F.col("value")))
 
     def value_counts(self) -> DataFrame:
-        """One row per table column and distinct value, with its `row_count`."""
-        return self.values().groupBy(*COLUMN, "value").agg(F.count("*").alias("row_count"))
+        """One row per `COLUMN_ID` and distinct `value`, with its `row_count`."""
+        return self.values().groupBy(*COLUMN_ID, "value").agg(F.count("*").alias("row_count"))
 
     def file_values(self) -> DataFrame:
         """Values by `file_id` and `column_no` alone, which takes no join with `files`.
@@ -179,14 +203,24 @@ class Lake:
 
     @cached_property
     def _raw_cells(self) -> DataFrame:
-        # Stating that names are never null keeps Spark from adding that filter to only some
-        # branches of a plan, which would stop the branches from sharing one shuffle.
-        headers = self.files.select("file_id", *TABLE, "column_names")
-        cells = explode_columns(self.records_with(headers))
-        for name in COLUMN:
-            cells = cells.where(F.col(name).isNotNull())
-        value = F.get("field_values", F.col("column_no")).alias("value")
-        return cells.select("file_id", "row_no", *TABLE, "column_no", "column_name", value)
+        headers = self.files.select(
+            "file_id",
+            *TABLE,
+            "column_names",
+            F.xxhash64("schema_name").alias("schema_hash"),
+            F.transform("column_names", lambda name: F.xxhash64(*TABLE, name)).alias("hashes"),
+        )
+        position = F.posexplode("hashes").alias("column_no", "column_hash")
+        cells = self.records_with(headers).select("*", position)
+        return cells.select(
+            "file_id",
+            "row_no",
+            *TABLE,
+            "column_no",
+            F.get("column_names", F.col("column_no")).alias("column_name"),
+            *COLUMN_ID,
+            F.get("field_values", F.col("column_no")).alias("value"),
+        )
 
     @cached_property
     def _placed_records(self) -> DataFrame:

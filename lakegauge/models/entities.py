@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.names import split_camel_case
-from lakegauge.lake import COLUMN, Lake
+from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 from lakegauge.operators.pii import NO_LABEL, label_by_name
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
@@ -41,8 +41,8 @@ _ALPHABET_SIZE = 40
 def free_text_columns(lake: Lake) -> DataFrame:
     """The columns where at least half of the `present_rows` have two words or more."""
     wordy = 2 * F.count_if(F.col("value").rlike(_TWO_WORDS)) >= F.count("*")
-    columns = lake.values().groupBy(*COLUMN).agg(F.count("*").alias("present_rows"), wordy.alias("wordy"))
-    return columns.where("wordy").drop("wordy")
+    counts = F.count("*").alias("present_rows"), wordy.alias("wordy")
+    return lake.named(lake.values().groupBy(*COLUMN_ID).agg(*counts).where("wordy").drop("wordy"))
 
 
 @dataclass(frozen=True)

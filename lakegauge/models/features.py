@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.names import name_words, split_camel_case
 from lakegauge.functions.numbers import share
-from lakegauge.lake import COLUMN, TABLE, Lake
+from lakegauge.lake import COLUMN_ID, Lake
 
 TEST_EVERY = 5
 ROWS_PER_TRAINING_TASK = 50_000
@@ -24,7 +24,7 @@ def column_features(
     """
     counts = lake.value_counts() if value_counts is None else value_counts
     rows = F.col("row_count")
-    measured = counts.groupBy(*COLUMN).agg(
+    measured = counts.groupBy(*COLUMN_ID).agg(
         F.sum(rows).alias("present_rows"),
         F.count("*").alias("distinct_values"),
         *(
@@ -34,9 +34,8 @@ def column_features(
     )
     nulls = F.col("record_count") - F.col("present_rows")
     return (
-        lake.table_columns()
-        .join(lake.tables(), TABLE)
-        .join(measured, COLUMN, "left")
+        lake.sized_columns()
+        .join(measured, COLUMN_ID, "left")
         .fillna(0)
         .withColumn("null_share", share(nulls, "record_count"))
         .withColumn("distinct_share", share("distinct_values", "present_rows"))

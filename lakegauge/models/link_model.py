@@ -40,7 +40,7 @@ def examples(lake: Lake, reviews: DataFrame) -> DataFrame:
     )
     columns = materialize(columns, "columns")
 
-    pairs = directed_overlaps(ValueClasses.of(value_counts))
+    pairs = directed_overlaps(ValueClasses.of(lake, value_counts))
     for end in _ENDS:
         key = ["schema_name", f"{end}_table", f"{end}_column"]
         details = (f"{end}_{name}" for name in columns.columns[len(key) :])

@@ -2,12 +2,11 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.values import NUMBER_PATTERN
 from lakegauge.lake import COLUMN, Lake
 from lakegauge.models.features import (
     column_features,
@@ -16,45 +15,54 @@ from lakegauge.models.features import (
     with_reviews,
     words_of,
 )
-from lakegauge.operators.pii import NO_LABEL, VALUE_RULES
+from lakegauge.operators.pii import NO_LABEL
 
 NAME_BUCKETS = 128
 
-_YEAR = r"\A(?:[0-9]{2}[-/.][0-9]{2}[-/.])?((?:19|20)[0-9]{2})(?:[-/.]?[01][0-9][-/.]?[0-3][0-9])?\z"
-
-# Shapes of values. A column is described by the share of its rows that have each of them.
-VALUE_SHAPES = {
-    **VALUE_RULES,
-    "number": NUMBER_PATTERN,
-    "dialable": r"\A\+?(?:[ ().-]{0,2}[0-9]){10,15}\z",
-    "capitalized_word": r"\A\p{Lu}[\p{L}\p{M}'-]*\p{Ll}\p{M}*\z",
-    "capitalized_words": r"\A(?:\p{Lu}[\p{L}\p{M}'-]*+ ){1,3}\p{Lu}[\p{L}\p{M}'-]*+\z",
-    "lower_case_word": r"\A\p{Ll}++\z",
-    "upper_case_word": r"\A\p{Lu}++\z",
-    "caseless_script": r"\A\p{Lo}++\z",
-    "prose": r" \p{Ll}",
-    "gender_code": r"(?i)\A(?:[fmxud]|male|female|other|mr|mrs|ms|mx)\z",
-    "one_or_two": r"\A[12]\z",
-    "yes_or_no": r"(?i)\A(?:true|false|yes|no|y|n|0|1)\z",
-    "clock": r"[0-9]{2}:[0-9]{2}",
-    "day": _YEAR,
+_DAY_WITH_YEAR = r"(?:[0-9]{2}[-/.][0-9]{2}[-/.])?((?:19|20)[0-9]{2})(?:[-/.]?[0-9]{2}){0,2}"
+
+# Shapes of whole values, by how the value begins. A value counts for the first shape that it fits,
+# and a column is described by the share of its rows in each.
+FIGURE_SHAPES = {
+    "one_or_two": "[12]",
+    "day": rf"(?=.{{8}}){_DAY_WITH_YEAR}",
+    "short_number": r"-?[0-9]{1,9}(?:\.[0-9]++)?",
+    "ip_address": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
+    "clock": r".*[0-9]{2}:[0-9]{2}.*",
+    "dialable_digits": r"[0-9]{10,15}",
+    "dialable_groups": r"\+?(?:[ ().-]{0,2}[0-9]){7,15}",
+}
+WORD_SHAPES = {
+    "gender_code": "(?i)[fmxud]|male|female|other|mr|mrs|ms|mx",
+    "yes_or_no": "(?i)true|false|yes|no|y|n",
+    "code": r"[A-Z]++-?[0-9]*+",
+    "email": r"[^@ ]++@[^@ ]++",
+    "lower_case_words": r"\p{Ll}[\p{Ll} ,.]*+",
+    "capitalized_word": r"\p{Lu}[\p{L}\p{M}'-]++",
+    "capitalized_words": r"\p{Lu}[\p{L}\p{M}'-]*+(?: \p{Lu}[\p{L}\p{M}'-]*+)++",
+    "caseless_script": r"[\p{Lo}\p{Lm} ]++",
 }
 
 
 def examples(lake: Lake, reviews: DataFrame) -> DataFrame:
     """Every column with its `features`, its `reviewed_label` if it has one, and its `split_name`."""
-    value = F.col("value")
-    measures = {f"is_{name.lower()}": value.rlike(shape) for name, shape in VALUE_SHAPES.items()}
+    value, shape = F.col("value"), F.col("shape")
+    by_start = F.when(value < "A", _first_fit(FIGURE_SHAPES)).otherwise(_first_fit(WORD_SHAPES))
+    measures = {name: shape.eqNullSafe(name) for name in (*FIGURE_SHAPES, *WORD_SHAPES)}
     measures["length"] = F.length(value)
-    measures["digits"] = F.length(value) - F.length(F.translate(value, "0123456789", ""))
-    year = F.nullif(F.regexp_extract(value, _YEAR, 1), F.lit(""))
-    mean_year = F.zeroifnull(F.try_divide("year", "is_day"))
+    year = F.when(shape == "day", F.regexp_extract(value, _DAY_WITH_YEAR, 1))
+    counts = lake.value_counts().withColumn("shape", by_start)
+    columns = column_features(lake, {**measures, "year": year}, counts)
+
+    hashing = HashingTF(numFeatures=NAME_BUCKETS, inputCol="words", outputCol="hashed_words")
+    mean_year = F.zeroifnull(F.try_divide("year", "day"))
     features = feature_vector(
-        [*measures, mean_year, "null_share", "distinct_share", "distinct_values"], _hashed_words()
+        [*measures, mean_year, "null_share", "distinct_share", "distinct_values"],
+        vector_to_array("hashed_words"),
     )
-    columns = column_features(lake, {**measures, "year": year})
-    described = columns.withColumn("words", words_of("column_name")).select(*COLUMN, features)
-    return with_reviews(described, reviews, COLUMN, "pii_label", "reviewed_label")
+    described = hashing.transform(columns.withColumn("words", words_of("column_name")))
+    subjects = described.select(*COLUMN, features)
+    return with_reviews(subjects, reviews, COLUMN, "pii_label", "reviewed_label")
 
 
 def train(columns: DataFrame, seed: int = 0) -> PipelineModel:
@@ -103,11 +111,6 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_words() -> Column:
-    """One flag per bucket, set if one of the name's `words` hashes to it."""
-
-    def is_hit(bucket: Column) -> Column:
-        hit = F.exists("words", lambda word: F.pmod(F.xxhash64(word), F.lit(NAME_BUCKETS)) == bucket)
-        return hit.cast("double")
-
-    return F.transform(F.sequence(F.lit(0), F.lit(NAME_BUCKETS - 1)), is_hit)
+def _first_fit(shapes: dict[str, str]) -> Column:
+    value = F.col("value")
+    return F.coalesce(*(F.when(value.rlike(rf"\A(?:{shapes[name]})\z"), name) for name in shapes))

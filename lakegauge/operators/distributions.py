@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.dates import is_date, is_date_time, is_time
-from lakegauge.functions.values import as_number, is_finite, is_number, value_pattern
-from lakegauge.lake import COLUMN, FILE_COLUMN, Lake
+from lakegauge.functions.traits import Trait, has_trait, value_traits
+from lakegauge.functions.values import as_number, is_finite, value_pattern
+from lakegauge.lake import COLUMN, COLUMN_ID, FILE_COLUMN, Lake
 from lakegauge.toolkit.ordering import top_per_group, with_running_total
 from lakegauge.toolkit.scratch import materialize
 
 QUARTILES = (25, 50, 75)
 BRACKET_ACCURACY = 2000
+BREAKABLE_KINDS = (Trait.NUMBER, Trait.DATE, Trait.DATE_TIME, Trait.TIME)
 
 _OVERFLOW_SCALE = 2.0**64
 
@@ -20,9 +21,9 @@ _OVERFLOW_SCALE = 2.0**64
 def top_values(lake: Lake, size: int = 10) -> DataFrame:
     """The `size` most frequent values of each column, with their share of its non-null rows."""
     counts = lake.value_counts()
-    totals = counts.groupBy(*COLUMN).agg(F.sum("row_count").alias("present_rows"))
-    top = top_per_group(counts, COLUMN, [F.desc("row_count"), "value"], size, "value_rank")
-    return top.join(totals, COLUMN).select(
+    totals = counts.groupBy(*COLUMN_ID).agg(F.sum("row_count").alias("present_rows"))
+    top = top_per_group(counts, COLUMN_ID, [F.desc("row_count"), "value"], size, "value_rank")
+    return lake.named(top.join(totals, COLUMN_ID)).select(
         *COLUMN,
         "value_rank",
         F.col("value").alias("cell_value"),
@@ -35,7 +36,7 @@ def top_patterns(lake: Lake, size: int = 5) -> DataFrame:
     """The `size` most frequent shapes of each column's values, with the lengths they come in."""
     patterns = (
         lake.values()
-        .groupBy(*COLUMN, value_pattern(F.col("value")).alias("value_pattern"))
+        .groupBy(*COLUMN_ID, value_pattern(F.col("value")).alias("value_pattern"))
         .agg(
             F.count("*").alias("row_count"),
             F.min(F.length("value")).alias("min_length"),
@@ -43,7 +44,7 @@ def top_patterns(lake: Lake, size: int = 5) -> DataFrame:
         )
     )
     order = [F.desc("row_count"), "value_pattern"]
-    return top_per_group(patterns, COLUMN, order, size, "pattern_rank").select(
+    return lake.named(top_per_group(patterns, COLUMN_ID, order, size, "pattern_rank")).select(
         *COLUMN, "pattern_rank", "value_pattern", "row_count", "min_length", "max_length"
     )
 
@@ -51,11 +52,11 @@ def top_patterns(lake: Lake, size: int = 5) -> DataFrame:
 def numeric_columns(lake: Lake, *aggregates: Column) -> DataFrame:
     """The columns that hold only numbers, some finite, with `aggregates` over the column `finite`."""
     number = F.col("number")
-    return (
+    return lake.named(
         lake.values()
         .withColumn("number", as_number(F.col("value")))
-        .select(*COLUMN, number, F.when(is_finite(number), number).alias("finite"))
-        .groupBy(*COLUMN)
+        .select(*COLUMN_ID, number, F.when(is_finite(number), number).alias("finite"))
+        .groupBy(*COLUMN_ID)
         .agg(
             F.count("finite").alias("finite_rows"),
             (F.count(number) - F.count("finite")).alias("infinite_rows"),
@@ -97,26 +98,25 @@ def type_breakers(lake: Lake, min_percent: int = 90) -> DataFrame:
     A column qualifies if at least `min_percent`, but not all, of its non-null rows are of one kind.
     Each value that is not comes with the first file and row where it occurs.
     """
-    kinds = {"NUMBER": is_number, "DATE": is_date, "DATE_TIME": is_date_time, "TIME": is_time}
     value = F.col("value")
-    kind = F.coalesce(*(F.when(fits(value), name) for name, fits in kinds.items()), F.lit("TEXT"))
 
-    def nearly(name: str) -> Column:
-        fitting, rows = F.count_if(F.col("kind") == name), F.count("*")
-        return F.when((fitting < rows) & (100 * fitting >= min_percent * rows), name)
+    def nearly(kind: Trait) -> Column:
+        fitting, rows = F.count_if(has_trait(kind)), F.count("*")
+        found = F.struct(F.lit(kind.name).alias("expected_kind"), F.lit(int(kind)).alias("trait"))
+        return F.when((fitting < rows) & (100 * fitting >= min_percent * rows), found)
 
-    suspects = (
+    suspects = lake.named(
         lake.values()
-        .withColumn("kind", kind)
-        .groupBy(*COLUMN)
-        .agg(F.coalesce(*map(nearly, kinds)).alias("expected_kind"))
-        .where(F.col("expected_kind").isNotNull())
-    )
+        .withColumn("traits", value_traits(value))
+        .groupBy(*COLUMN_ID)
+        .agg(F.coalesce(*map(nearly, BREAKABLE_KINDS)).alias("nearly"))
+        .where(F.col("nearly").isNotNull())
+    ).select(*COLUMN, "nearly.*")
     positions = lake.file_columns().select(*FILE_COLUMN, *COLUMN, "file_name").join(suspects, COLUMN)
     first = F.min(F.struct("file_name", "row_no"))
     return (
         lake.cells_at(positions)
-        .where(value.isNotNull() & (kind != F.col("expected_kind")))
+        .where(value.isNotNull() & (value_traits(value).bitwiseAND(F.col("trait")) == 0))
         .groupBy(*COLUMN, value.alias("bad_value"), "expected_kind")
         .agg(
             F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.lake import COLUMN, TABLE, Lake
-from lakegauge.operators.keys import COLUMN_PAIR, composite_keys, value_pairs
+from lakegauge.operators.keys import composite_keys
 from lakegauge.operators.value_classes import FIRST, ValueClasses, as_first
 from lakegauge.toolkit.joins import join_lookup, tiled_join
 from lakegauge.toolkit.scratch import materialize
@@ -94,20 +94,9 @@ def composite_foreign_keys(lake: Lake) -> DataFrame:
         ["schema_name", f"{end}_table", f"{end}_place1", f"{end}_place2"]
         for end in ("child", "parent")
     )
-    wanted = candidates.select(*child).union(candidates.select(*parent)).toDF(*COLUMN_PAIR)
-    # Each pair of columns becomes one column of paired values, and the rest is plain containment.
-    paired_counts = (
-        value_pairs(lake.aligned_records(), wanted)
-        .dropna(subset=["value1", "value2"])
-        .groupBy(*COLUMN_PAIR, "value1", "value2")
-        .agg(F.count("*").alias("row_count"))
-        .withColumns(
-            {"column_name": F.array("place1", "place2"), "value": F.struct("value1", "value2")}
-        )
-    )
-    contained = directed_overlaps(ValueClasses.of(paired_counts)).where(
-        "shared_values = child_values AND child_values >= 2"
-    )
+    wanted = candidates.select(*child).union(candidates.select(*parent))
+    paired = ValueClasses.of_named(_paired_counts(lake, wanted.toDF(*TABLE, "place1", "place2")))
+    contained = directed_overlaps(paired).where("shared_values = child_values AND child_values > 1")
     places = {"child_column": F.array(*child[2:]), "parent_column": F.array(*parent[2:])}
     return (
         candidates.withColumns(places)
@@ -127,7 +116,7 @@ def composite_foreign_keys(lake: Lake) -> DataFrame:
 
 
 def _overlaps_with_keys(lake: Lake) -> DataFrame:
-    classes = ValueClasses.of(lake.value_counts())
+    classes = ValueClasses.of(lake)
     keys = (
         classes.totals()
         .join(lake.tables(), TABLE)
@@ -136,6 +125,21 @@ def _overlaps_with_keys(lake: Lake) -> DataFrame:
     return directed_overlaps(classes, classes.restricted_to(keys))
 
 
+def _paired_counts(lake: Lake, column_pairs: DataFrame) -> DataFrame:
+    """Count each pair of columns as one column of paired values, named by the two places."""
+    wanted = column_pairs.groupBy(*TABLE).agg(
+        F.collect_set(F.array("place1", "place2")).alias("pairs")
+    )
+    first, second = (F.get("aligned_values", F.col("column_name")[side]) for side in (0, 1))
+    return (
+        join_lookup(lake.aligned_records(), wanted, TABLE, ["file_id", "row_no"])
+        .withColumn("column_name", F.explode("pairs"))
+        .where(first.isNotNull() & second.isNotNull())
+        .groupBy(*COLUMN, F.array(first, second).alias("value"))
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def _composite_candidates(lake: Lake) -> DataFrame:
     """Two-column keys, each with the pairs of columns that single-column overlap can't rule out."""
     value_counts = materialize(lake.value_counts(), "value-counts")
@@ -148,9 +152,9 @@ def _composite_candidates(lake: Lake) -> DataFrame:
     parts = keys.select(
         "*", F.posexplode(F.array("parent_column1", "parent_column2")).alias("part", "parent_column")
     )
-    classes = ValueClasses.of(value_counts)
+    classes = ValueClasses.of(lake, value_counts)
     key_columns = parts.select("schema_name", "parent_table", "parent_column").toDF(*COLUMN)
-    columns = lake.table_columns().join(lake.tables(), TABLE)
+    columns = lake.sized_columns()
     children = as_first(columns, column_no="child_place", record_count="record_count")
     halves = (
         directed_overlaps(classes, classes.restricted_to(key_columns))

@@ -1,28 +1,26 @@
 """Keys and dependencies within a table. Values are exact text, and null counts as one value.
 
-Two columns are a key if they have as many value pairs as the table has records, and one determines
-the other if they have as many pairs as it has values. Counting pairs for all columns would cost the
-square of a table's width for every record, so candidates are first ruled out by the counts of single
-columns and then by counterexamples in small samples. Whatever is left is checked on every record,
-which keeps the result exact.
+Checking all pairs of columns would cost the square of a table's width for every record. So pairs are
+first ruled out by the counts of single columns, and then by the few records that share one of a
+column's commonest values, where counterexamples are likeliest. Whatever is left is checked on every
+record, which keeps the result exact.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, TABLE, Lake, explode_columns
+from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake, explode_columns, with_column_id
 from lakegauge.operators.duplicates import duplicate_records
 from lakegauge.toolkit.joins import join_lookup, tiled_join
-from lakegauge.toolkit.ordering import top_per_group
 from lakegauge.toolkit.scratch import materialize
 
-COLUMN_PAIR = [*TABLE, "place1", "place2"]
-SCREEN_SIZES = (32, 1000)
-MIN_SCREENED_PAIRS = 500_000
+PROBES_PER_COLUMN = 16
+ROWS_PER_PROBE = 8
 
-_SCREEN_SAVING = 8
+_VALUE1 = ["value1_high", "value1_low"]
+_VALUE2 = ["value2_high", "value2_low"]
 
 
 def keys_across_files(lake: Lake) -> DataFrame:
@@ -34,11 +32,11 @@ def keys_across_files(lake: Lake) -> DataFrame:
         .where(F.col("file_count") > 1)
     )
     collides = F.col("files") > 1
-    return (
-        lake.cells_of(in_several_files)
-        .groupBy(*COLUMN, "file_count", "value")
+    return lake.named(
+        lake.cells_of(with_column_id(in_several_files))
+        .groupBy(*COLUMN_ID, "file_count", "value")
         .agg(F.count("*").alias("rows"), F.count_distinct("file_id").alias("files"))
-        .groupBy(*COLUMN, "file_count")
+        .groupBy(*COLUMN_ID, "file_count")
         .agg(
             F.sum("rows").alias("record_count"),
             F.count_if(collides).alias("colliding_values"),
@@ -57,18 +55,25 @@ def composite_keys(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
     `place1` and `place2` are the columns' places in the table. A caller that holds the lake's
     `value_counts` can pass them to save a scan.
     """
-    # The records that share a value in one column must all differ in the other.
-    candidates = _column_pairs(_column_counts(lake, value_counts)).where(
-        """column1 < column2
-        AND commonest1 BETWEEN 2 AND distinct2 AND commonest2 BETWEEN 2 AND distinct1"""
+    columns = materialize(_column_counts(lake, value_counts).where("commonest > 1"), "columns")
+    # The records that share a value in one column must all differ in the other. The column with
+    # more values comes first, because its groups are small enough to be probed whole.
+    candidates = _column_pairs(columns).where(
+        """commonest1 <= distinct2 AND commonest2 <= distinct1
+        AND (distinct1 > distinct2 OR distinct1 = distinct2 AND place1 < place2)"""
     )
 
     def repeated_pairs(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(*COLUMN_PAIR, "value1", "value2").count().where("count > 1")
+        return pairs.groupBy("candidate", *_VALUE1, *_VALUE2).count().where("count > 1")
 
-    return _unrefuted(lake, candidates, repeated_pairs).select(
-        *TABLE, "column1", "column2", "record_count", "distinct1", "distinct2", "place1", "place2"
+    in_name_order = (
+        F.expr(f"if(column1 < column2, {name}{own}, {name}{other})").alias(f"{name}{own}")
+        for name in ("column", "distinct", "place")
+        for own, other in ("12", "21")
     )
+    column1, column2, *details = in_name_order
+    keys = _unrefuted(lake, columns, candidates, repeated_pairs)
+    return keys.select(*TABLE, column1, column2, "record_count", *details)
 
 
 def functional_dependencies(lake: Lake) -> DataFrame:
@@ -78,94 +83,113 @@ def functional_dependencies(lake: Lake) -> DataFrame:
     """
     distinct_records = duplicate_records(lake).select(*TABLE, "distinct_records")
     columns = _column_counts(lake).join(distinct_records, TABLE)
-    columns = columns.where("distinct BETWEEN 2 AND distinct_records - 1").drop("distinct_records")
+    columns = materialize(columns.where("distinct BETWEEN 2 AND distinct_records - 1"), "columns")
     # A dependent merges groups of the determinant: it has no more of them, and none smaller.
     candidates = _column_pairs(columns).where(
-        "column1 != column2 AND distinct1 >= distinct2 AND commonest1 <= commonest2"
+        "place1 != place2 AND distinct1 >= distinct2 AND commonest1 <= commonest2"
     )
 
     def ambiguous_values(pairs: DataFrame) -> DataFrame:
-        return pairs.distinct().groupBy(*COLUMN_PAIR, "value1").count().where("count > 1")
+        varies = F.array(*map(F.min, _VALUE2)) != F.array(*map(F.max, _VALUE2))
+        return pairs.groupBy("candidate", *_VALUE1).agg(varies.alias("varies")).where("varies")
 
     return (
-        _unrefuted(lake, candidates, ambiguous_values)
+        _unrefuted(lake, columns, candidates, ambiguous_values)
         .select(*TABLE, "column1", "column2", "distinct1", "distinct2")
         .toDF(*TABLE, "determinant", "dependent", "determinant_values", "dependent_values")
     )
 
 
-def value_pairs(aligned_records: DataFrame, column_pairs: DataFrame) -> DataFrame:
-    """`value1` and `value2` of every record, for each `COLUMN_PAIR` of its table."""
-    wanted = column_pairs.groupBy(*TABLE).agg(
-        F.collect_set(F.struct("place1", "place2")).alias("pairs")
-    )
-    return (
-        join_lookup(aligned_records, wanted, TABLE, ["file_id", "row_no"])
-        .select(*TABLE, "aligned_values", F.inline("pairs"))
-        .select(
-            *COLUMN_PAIR,
-            F.get("aligned_values", F.col("place1")).alias("value1"),
-            F.get("aligned_values", F.col("place2")).alias("value2"),
-        )
-    )
-
-
 def _column_counts(lake: Lake, value_counts: DataFrame | None = None) -> DataFrame:
-    """Each column that has values: their `distinct` number and the rows of the `commonest`."""
+    """Each column that has values: their `distinct` number and the rows of the `commonest`.
+
+    `probes` holds the `value_hash` and `rows` of some of its most repeated values, null included.
+    """
     counts = lake.value_counts() if value_counts is None else value_counts
-    totals = counts.groupBy(*COLUMN).agg(
-        F.sum("row_count").alias("present_rows"),
-        F.count("*").alias("values"),
-        F.max("row_count").alias("most_rows"),
+    totals = (
+        counts.withColumn("value_hash", F.xxhash64("value"))
+        .groupBy(*COLUMN_ID, F.pmod("value_hash", F.lit(PROBES_PER_COLUMN)))
+        .agg(
+            F.sum("row_count").alias("present_rows"),
+            F.count("*").alias("values"),
+            F.max_by("value_hash", "row_count").alias("value_hash"),
+            F.max("row_count").alias("rows"),
+        )
+        .groupBy(*COLUMN_ID)
+        .agg(
+            F.sum("present_rows").alias("present_rows"),
+            F.sum("values").alias("values"),
+            F.collect_list(F.struct("value_hash", "rows")).alias("probes"),
+        )
     )
     nulls = F.col("record_count") - F.col("present_rows")
+    null_hash = F.xxhash64(F.lit(None).cast("string"))
+    probes = F.array_append("probes", F.struct(null_hash.alias("value_hash"), nulls.alias("rows")))
     return (
-        lake.table_columns()
-        .join(lake.tables(), TABLE)
-        .join(totals, COLUMN)
+        lake.sized_columns()
+        .join(totals, COLUMN_ID)
         .select(
             *TABLE,
             "record_count",
             F.col("column_name").alias("column"),
             F.col("column_no").alias("place"),
             (F.col("values") + (nulls > 0).cast("long")).alias("distinct"),
-            F.greatest("most_rows", nulls).alias("commonest"),
+            F.array_max(probes["rows"]).alias("commonest"),
+            F.filter(probes, lambda probe: probe["rows"] > 1).alias("probes"),
         )
     )
 
 
 def _column_pairs(columns: DataFrame) -> DataFrame:
-    """The summaries of every two columns of a table, side by side. No record is touched."""
-    columns = materialize(columns, "columns")
-    table = [*TABLE, "record_count"]
+    """The counts of every two columns of a table, side by side. No record is touched."""
+    table, own = [*TABLE, "record_count"], ["column", "place", "distinct", "commonest"]
     first, second = (
-        columns.withColumnsRenamed({name: name + side for name in columns.columns[len(table) :]})
-        for side in "12"
+        columns.select(*table, *(F.col(name).alias(name + side) for name in own)) for side in "12"
     )
     return tiled_join(first, second, table, ["place1"], ["place2"])
 
 
 def _unrefuted(
-    lake: Lake, candidates: DataFrame, counterexamples: Callable[[DataFrame], DataFrame]
+    lake: Lake,
+    columns: DataFrame,
+    candidates: DataFrame,
+    counterexamples: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The candidates for which no record of the lake gives a counterexample."""
-    records = lake.aligned_records()
-
-    def surviving(evidence: DataFrame) -> DataFrame:
-        refuted = counterexamples(value_pairs(evidence, candidates)).select(*COLUMN_PAIR).distinct()
-        return candidates.join(refuted, COLUMN_PAIR, "left_anti")
-
-    candidates = materialize(candidates, "candidates")
-    for size in SCREEN_SIZES:
-        if _worth_screening(candidates, size):
-            lot = [F.xxhash64("file_id", "row_no"), "file_id", "row_no"]
-            sample = top_per_group(records, TABLE, lot, size, "draw_no")
-            candidates = materialize(surviving(sample), "candidates")
-    return surviving(records)
-
-
-def _worth_screening(candidates: DataFrame, size: int) -> bool:
-    """Whether a full check would be large, and one on `size` records per table far smaller."""
-    rows = F.col("record_count")
-    full, screened = candidates.select(F.sum(rows), F.sum(F.least(rows, F.lit(size)))).first()
-    return full is not None and full > max(MIN_SCREENED_PAIRS, _SCREEN_SAVING * screened)
+    """The candidates to which neither the probed records nor all records hold a counterexample."""
+    probes = columns.select(*TABLE, F.col("place").alias("place1"), "probes")
+    probe_no = F.array_position("probes.value_hash", F.xxhash64("value1")).cast("int") - 1
+    probe_rows = F.get("probes", probe_no)["rows"]
+    is_probed = F.pmod(F.xxhash64("file_id", "row_no"), probe_rows) < ROWS_PER_PROBE
+
+    survivors = candidates.withColumn("candidate", F.monotonically_increasing_id())
+    for evidence in (is_probed, F.lit(True)):
+        survivors = materialize(survivors, "candidates")
+        pairs = _value_pairs(lake, survivors, probes, evidence)
+        refuted = counterexamples(pairs).select("candidate").distinct()
+        survivors = survivors.join(refuted, "candidate", "left_anti")
+    return survivors
+
+
+def _value_pairs(lake: Lake, candidates: DataFrame, probes: DataFrame, wanted: Column) -> DataFrame:
+    """For each `candidate` and `wanted` record of its table, 128-bit hashes of both values."""
+    per_table = (
+        candidates.groupBy(*TABLE, "place1")
+        .agg(F.collect_list(F.struct("candidate", "place2")).alias("partners"))
+        .join(probes, [*TABLE, "place1"])
+        .groupBy(*TABLE)
+        .agg(F.collect_list(F.struct("place1", "probes", "partners")).alias("anchors"))
+    )
+
+    def hashes(value: Column, names: list[str]) -> list[Column]:
+        return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(names)]
+
+    anchors = materialize(per_table, "anchors")
+    return (
+        join_lookup(lake.aligned_records(), anchors, TABLE, ["file_id", "row_no"])
+        .select("file_id", "row_no", "aligned_values", F.inline("anchors"))
+        .withColumn("value1", F.get("aligned_values", F.col("place1")))
+        .where(wanted)
+        .select("aligned_values", "partners", *hashes(F.col("value1"), _VALUE1))
+        .select("aligned_values", *_VALUE1, F.inline("partners"))
+        .select("candidate", *_VALUE1, *hashes(F.get("aligned_values", F.col("place2")), _VALUE2))
+    )

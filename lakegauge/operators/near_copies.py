@@ -8,7 +8,7 @@ with two anchors of each of its buckets, and only those still unmatched meet the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, TABLE, Lake
+from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake
 from lakegauge.operators.sketches import sketch_similarity
 from lakegauge.toolkit.joins import join_lookup, tiled_join
 from lakegauge.toolkit.scratch import materialize
@@ -60,7 +60,7 @@ def _signatures(lake: Lake, min_values: int) -> DataFrame:
     return (
         lake.value_counts()
         .withColumn("value_hash", F.xxhash64("value"))
-        .groupBy(*COLUMN)
+        .groupBy(*COLUMN_ID)
         .agg(
             F.count("*").alias("distinct_values"),
             F.sum("row_count").alias("present_rows"),
@@ -68,6 +68,7 @@ def _signatures(lake: Lake, min_values: int) -> DataFrame:
             F.theta_sketch_agg("value_hash", SKETCH_LOG_ENTRIES).alias("sketch"),
         )
         .where((values >= min_values) & (2 * values >= F.col("present_rows")))
+        .transform(lake.named)
         .select(F.struct(*COLUMN).alias("column"), values, "buckets", "sketch")
     )
 

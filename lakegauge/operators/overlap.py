@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.numbers import percentage, share
 from lakegauge.functions.values import join_form
-from lakegauge.lake import COLUMN, TABLE, Lake
+from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake
 from lakegauge.operators.profile import describe_tables
 from lakegauge.operators.value_classes import (
     FIRST,
@@ -51,8 +51,8 @@ def jaccard() -> Column:
 
 def table_pairs(lake: Lake) -> DataFrame:
     """Each two tables of a schema, with the number of comparisons and of column names they share."""
-    columns = lake.table_columns()
-    names = ValueClasses.of(columns.withColumns({"value": F.col("column_name"), "row_count": F.lit(1)}))
+    columns = lake.file_columns().groupBy(*COLUMN).agg(F.count("*").alias("row_count"))
+    names = ValueClasses.of_named(columns.withColumn("value", F.col("column_name")))
     tables = ["schema_name", "first_table", "second_table"]
     shared_names = names.shared().groupBy(*tables).agg(F.count("*").alias("shared_names"))
     widths = materialize(
@@ -88,7 +88,7 @@ def column_pairs(lake: Lake) -> DataFrame:
 
 def compare_columns(lake: Lake) -> DataFrame:
     """Every pair, with or without matches, numbered from 1 as `comparison_count`."""
-    classes = ValueClasses.of(lake.value_counts())
+    classes = ValueClasses.of(lake)
     pairs = _numbered_pairs(_with_present_rows(lake.table_columns(), classes))
     return _measured(pairs, classes).select(*PAIR, "comparison_count", *COUNTS, *PERCENTAGES)
 
@@ -110,13 +110,13 @@ def compare_like_columns(columns: DataFrame, classes: ValueClasses, *alike: str)
 
 def compare_same_type(lake: Lake) -> DataFrame:
     """Every pair of columns of one inferred `data_type`, with or without matches."""
-    classes = ValueClasses.of(lake.value_counts())
+    classes = ValueClasses.of(lake)
     return compare_like_columns(describe_tables(lake), classes, "data_type")
 
 
 def matching_columns(lake: Lake) -> DataFrame:
     """Only the pairs that share a value, measured by rows and by distinct values."""
-    classes = ValueClasses.of(lake.value_counts())
+    classes = ValueClasses.of(lake)
     return with_percentages(classes.with_totals(classes.shared())).select(
         *PAIR,
         *COUNTS,
@@ -148,12 +148,9 @@ def best_matches(lake: Lake, size: int = 3) -> DataFrame:
 def matches_lost_to_formatting(lake: Lake) -> DataFrame:
     """The pairs that match better once padding, case and leading zeros are ignored."""
     counts = materialize(lake.value_counts(), "value-counts")
-    exact = ValueClasses.of(counts)
-    normalized = ValueClasses.of(
-        counts.groupBy(*COLUMN, join_form(F.col("value")).alias("value")).agg(
-            F.sum("row_count").alias("row_count")
-        )
-    )
+    merged = counts.groupBy(*COLUMN_ID, join_form(F.col("value")).alias("value"))
+    exact = ValueClasses.of(lake, counts)
+    normalized = ValueClasses.of(lake, merged.agg(F.sum("row_count").alias("row_count")))
     exact_pairs = exact.shared().select(*PAIR, "m", "m2").toDF(*PAIR, "m_exact", "m2_exact")
     gains = (
         normalized.shared()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.names import name_words
-from lakegauge.lake import COLUMN, Lake
+from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 
 NO_LABEL = "None"
 
@@ -42,7 +42,7 @@ def label_columns(
     """
     hits = (F.count_if(F.col("value").rlike(pattern)) for pattern in value_rules.values())
     shares = F.array(*(count / F.count("*") for count in hits)).cast("array<double>")
-    measured = lake.values().groupBy(*COLUMN).agg(shares.alias("shares"))
+    measured = lake.values().groupBy(*COLUMN_ID).agg(shares.alias("shares"))
 
     labels = F.lit(list(value_rules)).cast("array<string>")
     tested = F.arrays_zip(labels.alias("label"), F.col("shares").alias("share"))
@@ -51,7 +51,7 @@ def label_columns(
     rule_kind = F.when(fired.isNotNull(), "value").when(by_name.isNotNull(), "name").otherwise("none")
     return (
         lake.table_columns()
-        .join(measured, COLUMN, "left")
+        .join(measured, COLUMN_ID, "left")
         .select(
             *COLUMN,
             "column_no",

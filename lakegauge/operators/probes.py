@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.names import literal_column
 from lakegauge.functions.values import is_present
-from lakegauge.lake import COLUMN, Lake
+from lakegauge.lake import COLUMN_ID, Lake
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
 
@@ -27,10 +27,10 @@ def joinable_columns(lake: Lake, table: DataFrame, column: str) -> DataFrame:
     probe = _distinct_values(table, column).withColumn("matched", F.lit(True))
     marked = join_lookup(lake.values(), probe, ["value"], ["file_id", "row_no"], "left")
     match = F.when(F.col("matched"), F.col("value")).alias("match")
-    return (
-        marked.groupBy(*COLUMN, match)
+    return lake.named(
+        marked.groupBy(*COLUMN_ID, match)
         .count()
-        .groupBy(*COLUMN)
+        .groupBy(*COLUMN_ID)
         .agg(
             F.sum("count").alias("present_rows"),
             F.sum(F.when(F.col("match").isNotNull(), F.col("count"))).alias("matched_rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.traits import Trait, date_kind, has_trait, value_traits
-from lakegauge.lake import COLUMN, FILE_COLUMN, TABLE, Lake, explode_columns, ordered_list
+from lakegauge.lake import COLUMN_ID, FILE_COLUMN, TABLE, Lake, explode_columns, ordered_list
 
 STATISTICS = [
     "data_type",
@@ -46,7 +46,7 @@ def describe_files(lake: Lake) -> DataFrame:
 def describe_tables(lake: Lake) -> DataFrame:
     """Like `describe_files`, with each table's files taken together."""
     cells = lake.values().withColumn("row_count", F.lit(1))
-    return _described(_table_columns(lake), _summarize(cells, COLUMN), COLUMN)
+    return _described(lake.sized_columns(), _summarize(cells, COLUMN_ID), COLUMN_ID)
 
 
 def profile_files(lake: Lake) -> DataFrame:
@@ -58,8 +58,8 @@ def profile_files(lake: Lake) -> DataFrame:
 
 def profile_tables(lake: Lake) -> DataFrame:
     """Like `profile_files`, as if each table were one file; a column a file lacks is null there."""
-    summaries = _summarize_distinct(lake.value_counts(), COLUMN)
-    return _with_distinct_count(_described(_table_columns(lake), summaries, COLUMN))
+    summaries = _summarize_distinct(lake.value_counts(), COLUMN_ID)
+    return _with_distinct_count(_described(lake.sized_columns(), summaries, COLUMN_ID))
 
 
 def nest_profiles(profiles: DataFrame, keys: Sequence[str], order: str = "column_no") -> DataFrame:
@@ -95,10 +95,6 @@ def _file_columns(lake: Lake) -> DataFrame:
     return explode_columns(lake.sized_files())
 
 
-def _table_columns(lake: Lake) -> DataFrame:
-    return lake.table_columns().join(lake.tables(), TABLE)
-
-
 def _measured(values: DataFrame) -> DataFrame:
     """Each value, with its `row_count`, as the summary of a column that holds nothing else."""
     value = F.col("value")

@@ -17,7 +17,7 @@ def column_domains(lake: Lake, min_values: int = 5, min_jaccard: float = 0.5) ->
     Columns with at least `min_values` values are linked if their similarity reaches `min_jaccard`.
     A domain is named after its least member, and `domain_values` counts the values of all members.
     """
-    classes = ValueClasses.of(lake.value_counts())
+    classes = ValueClasses.of(lake)
     classes = classes.restricted_to(classes.totals().where(F.col("distinct_values") >= min_values))
     shared = classes.shared("array(first_table, column1) < array(second_table, column2)")
     links = classes.with_totals(shared).where(jaccard() >= min_jaccard)

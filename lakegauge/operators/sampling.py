@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.values import is_number
-from lakegauge.lake import COLUMN, TABLE, Lake
+from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake
 from lakegauge.toolkit.ordering import top_per_group
 
 
@@ -26,14 +26,13 @@ def profile_sample(lake: Lake, sample: DataFrame) -> DataFrame:
     counts = (
         lake.with_records(sample)
         .values()
-        .groupBy(*COLUMN)
+        .groupBy(*COLUMN_ID)
         .agg(F.count("*").alias("present"), F.count_if(is_number(F.col("value"))).alias("numbers"))
     )
     rows = F.col("sample_rows")
     return (
-        lake.table_columns()
+        lake.named(counts, "left")
         .join(lake.tables().join(drawn, TABLE), TABLE)
-        .join(counts, COLUMN, "left")
         .select(
             *COLUMN,
             "record_count",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.numbers import share
-from lakegauge.lake import COLUMN, FILE_COLUMN, Lake
+from lakegauge.lake import COLUMN, COLUMN_ID, FILE_COLUMN, Lake
 from lakegauge.operators.distributions import numeric_columns
 from lakegauge.operators.value_classes import FIRST, PAIR, SECOND, as_first, as_second
 from lakegauge.toolkit.joins import tiled_join
@@ -55,14 +55,13 @@ def overlap_sketches(lake: Lake, log_entries: int = 11) -> DataFrame:
     """
     sketches = (
         lake.values()
-        .groupBy(*COLUMN)
+        .groupBy(*COLUMN_ID)
         .agg(
             F.count("*").alias("present_rows"),
             F.theta_sketch_agg("value", log_entries).alias("sketch"),
         )
     )
-    columns = lake.table_columns().select(*COLUMN)
-    return columns.join(sketches, COLUMN, "left").fillna(0, ["present_rows"])
+    return lake.named(sketches, "left").fillna(0, ["present_rows"])
 
 
 def estimate_overlap(sketches: DataFrame) -> DataFrame:
@@ -110,8 +109,9 @@ def estimate_frequent_values(
     top = F.call_function("approx_top_k", F.col("value"), F.lit(reported), F.lit(tracked))
     return (
         lake.values()
-        .groupBy(*COLUMN)
+        .groupBy(*COLUMN_ID)
         .agg(F.count("*").alias("present_rows"), top.alias("top"))
+        .transform(lake.named)
         .select(*COLUMN, "present_rows", F.inline("top"))
         .where(F.col("count") / F.col("present_rows") >= min_share)
         .select(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN
+from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 from lakegauge.toolkit.joins import tiled_join
 from lakegauge.toolkit.scratch import materialize
 
@@ -45,24 +45,17 @@ class ValueClasses:
     members: DataFrame
 
     @classmethod
-    def of(cls, value_counts: DataFrame) -> ValueClasses:
-        """Classify the distinct values of columns, given with their `row_count`.
-
-        A value has one row per column here, however often it occurs, so no value is heavy. A class
-        is named by a 128-bit fingerprint of its set of columns.
-        """
-        same_value = Window.partitionBy("schema_name", "value")
-        fingerprint = {
-            half: F.bit_xor(F.xxhash64(F.lit(half), "table_name", "column_name")).over(same_value)
-            for half in CLASS[1:]
-        }
-        members = (
-            value_counts.withColumns(fingerprint)
-            .groupBy(*CLASS, "table_name", "column_name")
-            .agg(F.count("*").alias("value_count"), F.sum("row_count").alias("row_count"))
-        )
+    def of(cls, lake: Lake, value_counts: DataFrame | None = None) -> ValueClasses:
+        """Classify a lake's values, or other `value_counts` of its columns."""
+        counts = lake.value_counts() if value_counts is None else value_counts
+        members = lake.named(_members(counts, "schema_hash", COLUMN_ID))
         return cls(materialize(members, "value-classes"))
 
+    @classmethod
+    def of_named(cls, value_counts: DataFrame) -> ValueClasses:
+        """Classify values that come with their column's three names and their `row_count`."""
+        return cls(materialize(_members(value_counts, "schema_name", COLUMN), "value-classes"))
+
     def totals(self) -> DataFrame:
         """Each column that has values, with its `present_rows` and `distinct_values`."""
         return self.members.groupBy(*COLUMN).agg(
@@ -103,5 +96,24 @@ class ValueClasses:
         return pairs.join(first, FIRST).join(second, SECOND)
 
 
+def _members(value_counts: DataFrame, schema: str, column: list[str]) -> DataFrame:
+    """Name each value's class by a 128-bit fingerprint of its set of columns, and sum up.
+
+    A value has one row per column here, however often it occurs, so no value is heavy. Its hash
+    leads the window's key only because that lets Spark sort by a number instead of by text.
+    """
+    same_value = Window.partitionBy("value_hash", schema, "value")
+    fingerprint = {
+        half: F.bit_xor(F.xxhash64(F.lit(seed), *column)).over(same_value)
+        for seed, half in enumerate(CLASS[1:])
+    }
+    return (
+        value_counts.withColumn("value_hash", F.xxhash64(schema, "value"))
+        .withColumns(fingerprint)
+        .groupBy(*fingerprint, *column)
+        .agg(F.count("*").alias("value_count"), F.sum("row_count").alias("row_count"))
+    )
+
+
 def _as_side(columns: DataFrame, side: list[str], renamed: dict[str, str]) -> DataFrame:
     return columns.select(*COLUMN, *renamed).toDF(*side, *renamed.values())

@@ -15,16 +15,27 @@ from lakegauge.lake import COLUMN
 from lakegauge.operators.overlap import compare_like_columns
 from lakegauge.operators.value_classes import ValueClasses
 
-_SLOTS = {"as_long": "long", "as_double": "double", "as_text": "string"}
+_SLOTS = {
+    "as_long": "long",
+    "as_double": "double",
+    "as_moment": "timestamp_ntz",
+    "as_text": "string",
+}
+_SLOT_OF_KIND = {
+    "integer": "as_long",
+    "double": "as_double",
+    "float": "as_double",
+    "timestamp": "as_moment",
+}
+_CELL_KEY = ["scan_no", "place"]
 
 
 def profile_typed_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: its counts, whether it is a key, and for strings their patterns."""
-    catalog = _catalog(tables)
     text, rows = F.col("as_text"), F.col("row_count")
     summaries = (
-        _value_counts(tables, catalog)
-        .groupBy("column_id")
+        _value_counts(tables)
+        .groupBy(_CELL_KEY)
         .agg(
             F.sum(rows).alias("record_count"),
             F.sum(F.when(_is_null(), rows)).alias("null_row_count"),
@@ -38,8 +49,8 @@ def profile_typed_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     is_string = F.col("kind") == "string"
     uniform = F.col("min_length").eqNullSafe(F.col("max_length"))
     return (
-        _catalog_frame(tables, catalog)
-        .join(summaries, "column_id", "left")
+        _catalog(tables)
+        .join(summaries, _CELL_KEY, "left")
         .fillna(0, [*counts, "max_length"])
         .select(
             "table_name",
@@ -58,76 +69,82 @@ def compare_typed_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Integers of all widths are one kind; every other type is a kind of its own.
     """
-    catalog = _catalog(tables)
     # Columns meet only within a schema, so each kind plays the part of one.
-    columns = _catalog_frame(tables, catalog).withColumnRenamed("kind", "schema_name")
+    columns = _catalog(tables).withColumnRenamed("kind", "schema_name")
     value = F.coalesce(*(F.col(slot).cast("string") for slot in _SLOTS))
     counts = (
-        _value_counts(tables, catalog)
+        _value_counts(tables)
         .where(~_is_null())
-        .join(columns, "column_id")
+        .join(columns, _CELL_KEY)
         .select(*COLUMN, value.alias("value"), "row_count")
     )
-    return compare_like_columns(columns, ValueClasses.of(counts)).drop("schema_name")
+    return compare_like_columns(columns, ValueClasses.of_named(counts)).drop("schema_name")
 
 
-def _catalog(tables: Mapping[str, DataFrame]) -> list[tuple[str, T.StructField]]:
-    """All columns of all tables; the place in this list is a column's id."""
-    return [(name, field) for name, table in tables.items() for field in table.schema]
+def _scans(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, list[T.StructField]]]:
+    """Each table's columns, grouped by the slot that holds their values exactly.
 
-
-def _catalog_frame(
-    tables: Mapping[str, DataFrame], catalog: list[tuple[str, T.StructField]]
-) -> DataFrame:
-    rows = [
-        {"column_id": at, "table_name": table, "column_name": field.name, "kind": _kind(field)}
-        for at, (table, field) in enumerate(catalog)
-    ]
-    return next(iter(tables.values())).sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    Numbers thus need no conversion to text, and a columnar table is still read only once in all.
+    """
+    groups = (
+        (name, slot, [field for field in table.schema if _slot(field) == slot])
+        for name, table in tables.items()
+        for slot in _SLOTS
+    )
+    return [(name, slot, fields) for name, slot, fields in groups if fields]
 
 
-def _kind(field: T.StructField) -> str:
-    if isinstance(field.dataType, T.IntegralType):
-        return "integer"
-    if isinstance(field.dataType, T.TimestampType | T.TimestampNTZType):
-        return "timestamp"
-    return field.dataType.simpleString()
+def _catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
+    names = [*_CELL_KEY, "table_name", "column_name", "kind"]
+    columns = [
+        dict(zip(names, (scan_no, place, table, field.name, _kind(field)), strict=True))
+        for scan_no, (table, _, fields) in enumerate(_scans(tables))
+        for place, field in enumerate(fields)
+    ]
+    return next(iter(tables.values())).sparkSession.createDataFrame(pa.Table.from_pylist(columns))
 
 
-def _value_counts(
-    tables: Mapping[str, DataFrame], catalog: list[tuple[str, T.StructField]]
-) -> DataFrame:
-    """One row per `column_id` and distinct value, null included, from one scan of each table."""
+def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column and distinct value, null included, from a single shuffle."""
 
-    def cells(name: str) -> DataFrame:
-        own = (_cell(at, field) for at, (table, field) in enumerate(catalog) if table == name)
-        return tables[name].select(F.inline(F.array(*own)))
+    def cells(scan_no: int, table: str, slot: str, fields: list[T.StructField]) -> DataFrame:
+        values = F.array(*(_stored_value(field).cast(_SLOTS[slot]) for field in fields))
+        slots = (f"{'col' if name == slot else 'NULL'}::{_SLOTS[name]} AS {name}" for name in _SLOTS)
+        long_form = tables[table].select(F.posexplode(values))
+        return long_form.selectExpr(f"{scan_no} AS scan_no", "pos AS place", *slots)
 
-    all_cells = reduce(DataFrame.union, (cells(name) for name in tables if tables[name].columns))
-    return all_cells.groupBy("column_id", *_SLOTS).agg(F.count("*").alias("row_count"))
+    parts = (cells(scan_no, *scan) for scan_no, scan in enumerate(_scans(tables)))
+    all_cells = reduce(DataFrame.union, parts)
+    return all_cells.groupBy(*_CELL_KEY, *_SLOTS).agg(F.count("*").alias("row_count"))
 
 
 def _is_null() -> Column:
     return reduce(operator.and_, (F.col(slot).isNull() for slot in _SLOTS))
 
 
-def _cell(column_id: int, field: T.StructField) -> Column:
-    """A value in the one slot that holds it exactly, which spares numbers a conversion to text."""
-    value, kind = literal_column(field.name), _kind(field)
-    if kind == "integer":
-        filled = {"as_long": value}
-    elif isinstance(field.dataType, T.TimestampType):
-        filled = {"as_long": F.unix_micros(value)}
-    elif kind == "timestamp":
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        filled = {"as_long": F.timestamp_diff("MICROSECOND", epoch, value)}
-    elif kind in ("double", "float"):
-        filled = {"as_double": value + 0.0}
-    elif kind == "binary":
-        filled = {"as_text": F.hex(value)}
-    elif isinstance(field.dataType, T.AtomicType):
-        filled = {"as_text": value}
-    else:
-        filled = {"as_text": F.to_json(value)}
-    slots = (filled.get(slot, F.lit(None)).cast(kind).alias(slot) for slot, kind in _SLOTS.items())
-    return F.struct(F.lit(column_id).alias("column_id"), *slots)
+def _kind(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.IntegralType):
+        return "integer"
+    if isinstance(field.dataType, T.TimestampType | T.TimestampNTZType):
+        return "timestamp"
+    return field.dataType.simpleString()
+
+
+def _slot(field: T.StructField) -> str:
+    return _SLOT_OF_KIND.get(_kind(field), "as_text")
+
+
+def _stored_value(field: T.StructField) -> Column:
+    value = literal_column(field.name)
+    match field.dataType:
+        case T.TimestampType():
+            # A cast would merge the two moments that share a local time when clocks go back.
+            epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+            return F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
+        case T.DoubleType() | T.FloatType():
+            return value + 0.0
+        case T.BinaryType():
+            return F.hex(value)
+        case T.ArrayType() | T.MapType() | T.StructType():
+            return F.to_json(value)
+    return value

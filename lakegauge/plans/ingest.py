@@ -8,6 +8,10 @@ from lakegauge.operators.conformance import judge_records
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sources.connection import Connection
 from lakegauge.sources.csv_files import TreeScan, csv_files, inaccessible_folders
+from lakegauge.sources.manifest import read_manifest
+from lakegauge.sources.tables import write_table
+from lakegauge.toolkit.ordering import with_row_number
+from lakegauge.toolkit.scratch import materialize, scratch_scope
 
 
 def scan_folder(
@@ -25,6 +29,25 @@ def scan_folder(
     return scan
 
 
+def land_folder(spark: SparkSession, connection: Connection, output: str) -> None:
+    """Parse a connection's CSV files once into the Parquet tables that the ready-made queries read.
+
+    `output` gets `landed_files` and `landed_rows`, and `manifest_lines` if there is a manifest. The
+    files all land at one moment and are numbered in the order of their paths.
+    """
+    with scratch_scope(spark):
+        if connection.manifest_path:
+            manifest = read_manifest(spark, connection.tree(connection.manifest_path))
+            write_table(manifest, output, "manifest_lines")
+        lake = scan_folder(spark, connection, output).lake()
+        files = materialize(with_row_number(lake.files, ["file_path"], "file_no"), "files")
+        renumbered = {"file_id": F.col("file_no")}
+        landing = {"header_names": F.col("column_names"), "landed_at": F.localtimestamp()}
+        records = lake.records_with(files.select("file_id", "file_no"))
+        write_table(records.withColumns(renumbered), output, "landed_rows")
+        write_table(files.withColumns(renumbered | landing), output, "landed_files")
+
+
 def quarantine_records(lake: Lake, manifest: DataFrame, output: str) -> DataFrame:
     """Split a lake's records by whether they meet the manifest, and return those that do not.
 

@@ -82,5 +82,5 @@ class OverlapCatalog:
 def _compared(files: DataFrame) -> DataFrame:
     in_tables = files.where(is_table_path(F.col("file_path"))).select("file_path", "file_bytes")
     lake = StoredScan(in_tables).lake()
-    pairs = compare_like_columns(lake.table_columns(), ValueClasses.of(lake.value_counts()))
+    pairs = compare_like_columns(lake.table_columns(), ValueClasses.of(lake))
     return pairs.select(*PAIR, F.struct(*COUNTS).alias("after"))

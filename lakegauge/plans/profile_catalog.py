@@ -12,6 +12,7 @@ from lakegauge.plans.profile_crawl import FILE_PROFILE
 from lakegauge.sinks.batch_table import BatchTable, latest_by
 from lakegauge.sources.connection import Connection
 from lakegauge.sources.csv_files import OK, CsvScan, StoredScan, TreeScan, csv_files
+from lakegauge.sources.tasks import DENIED, MISSING
 from lakegauge.toolkit.ordering import with_row_number
 from lakegauge.toolkit.scratch import materialize, scratch_scope
 
@@ -119,7 +120,7 @@ class ProfileCatalog:
 
     def _unknown(self, files: DataFrame) -> DataFrame:
         # Lack of access says nothing about a file, so such files are tried again.
-        known = self._table.read().where(~F.col("status").isin("denied", "missing"))
+        known = self._table.read().where(~F.col("status").isin(DENIED, MISSING))
         return materialize(files.join(known, "file_path", "left_anti"), "pending")
 
     def _add(self, connection: Connection, files: DataFrame, run_no: int | None) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.lake import TABLE
+from lakegauge.lake import COLUMN_ID, TABLE
 from lakegauge.operators import drift, duplicates, inventory
 from lakegauge.sources.connection import request_coverage
 from lakegauge.sources.tables import read_landed_lake, read_table
@@ -28,7 +28,8 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The whole lake in long form: one row per record and column of its file, nulls included."""
-    return read_landed_lake(spark, folder).cells().withColumnRenamed("value", "cell_value")
+    cells = read_landed_lake(spark, folder).cells()
+    return cells.drop(*COLUMN_ID).withColumnRenamed("value", "cell_value")
 
 
 def union_table_files(spark: SparkSession, folder: str, with_names: bool = False) -> DataFrame:

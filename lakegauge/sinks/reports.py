@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakegauge.functions.numbers import decimal_text
 from lakegauge.lake import TABLE
 from lakegauge.sources.manifest import FIELDS
+from lakegauge.toolkit.sizing import shuffle_partitions
 
 # The layout of one comparison in the overlap report.
 REPORT_BLOCK = """\
@@ -52,7 +53,8 @@ def write_manifest(lines: DataFrame, order: Sequence[str], path: str) -> None:
 
 def write_labels(labels: DataFrame, path: str) -> None:
     """Write the personal-data labels as CSV, in one folder per schema and table."""
-    listed = labels.repartition(*TABLE).sortWithinPartitions(*TABLE, "column_no")
+    tasks = shuffle_partitions(labels.sparkSession)
+    listed = labels.repartition(tasks, *TABLE).sortWithinPartitions(*TABLE, "column_no")
     columns = (F.col(name).alias(header) for name, header in LABEL_HEADERS.items())
     _exact_csv(listed.select(*TABLE, *columns).write.partitionBy(*TABLE)).csv(path)
 

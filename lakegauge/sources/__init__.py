@@ -1,8 +1 @@
 """Readers: folder trees on any storage, CSV files, manifests and Parquet tables."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the few helpers that they run, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

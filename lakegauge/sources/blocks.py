@@ -5,26 +5,16 @@ in only one of two states, inside quotes or outside. Each piece therefore report
 either case, and a window over those few bytes per piece works out which case is the real one.
 """
 
-import codecs
-import re
-from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakegauge.functions.csv_text import CLOSED_QUOTES, PLAIN_QUOTE, UTF_8
-from lakegauge.sources.transports import Transport
-from lakegauge.sources.tree import ACCESS_ERRORS, MAX_RANGE_BYTES, FileTree, Row
+from lakegauge.functions.csv_text import UTF_8
+from lakegauge.sources.tasks import probe_quotes
+from lakegauge.sources.tree import FileTree
 
-_LOOKAHEAD_BYTES = 64 * 1024
-_LINE_BREAK = re.compile(rb"[\r\n]")
-_ALL_QUOTES_CLOSED = re.compile(rf'(?:[^"]++|{CLOSED_QUOTES}|{PLAIN_QUOTE})*+'.encode())
-_FIRST_RECORD = re.compile(rf'(?:[^"\r\n]++|{CLOSED_QUOTES}|{PLAIN_QUOTE})*+[\r\n]'.encode())
 _FINDINGS = "line_start long, start_if_quoted long, opens boolean, stays_open boolean"
-_NO_LINE = {"opens": False, "stays_open": True}
-
-Reader = Callable[[int, int], bytes]
 
 
 def record_blocks(
@@ -35,17 +25,9 @@ def record_blocks(
     A file that ends inside quotes has no such cover. It is cut between lines instead, which keeps
     its blocks small and still lets the reader find the open quote.
     """
-
-    def probe(transport: Transport, pieces: Iterable[Row]) -> Iterator[Row]:
-        for piece in pieces:
-            read = partial(transport.read, tree.full_path(piece["file_path"]))
-            try:
-                yield {**piece, **_probe(read, piece["offset"], block_bytes, encoding == UTF_8)}
-            except ACCESS_ERRORS:
-                yield {**piece, **_NO_LINE}
-
-    offsets = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
+    offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
     pieces = files.select("file_path", "size_bytes", F.explode(offsets).alias("offset"))
+    probe = partial(probe_quotes, length=block_bytes, skips_mark=encoding == UTF_8)
     probed = tree.map(pieces.repartition(tasks, "file_path", "offset"), probe, _FINDINGS)
 
     in_order = Window.partitionBy("file_path").orderBy("offset")
@@ -65,7 +47,7 @@ def record_blocks(
     )
 
 
-def _with_quote_state(pieces: DataFrame, in_order) -> DataFrame:
+def _with_quote_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add `ends_quoted`: whether the file is inside quotes at the end of each piece.
 
     A piece either ends the same way in both cases, or passes the state on, or flips it. So the
@@ -76,39 +58,3 @@ def _with_quote_state(pieces: DataFrame, in_order) -> DataFrame:
     anchor = F.when(opens == stays_open, opens.cast("int") - F.col("flips"))
     parity = F.zeroifnull(F.last(anchor, ignorenulls=True).over(in_order)) + F.col("flips")
     return counted.withColumn("ends_quoted", parity % 2 == 1)
-
-
-def _probe(read: Reader, offset: int, length: int, skips_mark: bool) -> Row:
-    """How the lines that begin in a range end, if they begin outside quotes and if inside."""
-    line_start, lines = _lines_beginning_in(read, offset, length)
-    if not lines:
-        return _NO_LINE
-    if skips_mark and offset == 0:
-        lines = lines.removeprefix(codecs.BOM_UTF8)
-    quoted = b'"' + lines
-    first_record = _FIRST_RECORD.match(quoted)
-    return {
-        "line_start": line_start,
-        "start_if_quoted": line_start + first_record.end() - 1 if first_record else None,
-        "opens": not _ALL_QUOTES_CLOSED.fullmatch(lines),
-        "stays_open": not _ALL_QUOTES_CLOSED.fullmatch(quoted),
-    }
-
-
-def _lines_beginning_in(read: Reader, offset: int, length: int) -> tuple[int, bytes]:
-    """The position and bytes of the whole lines whose first byte lies in the range."""
-    origin = max(offset - 1, 0)
-    last = offset + length - 1 - origin
-    data = read(origin, last + _LOOKAHEAD_BYTES)
-    begin = 0
-    if offset > 0:
-        first_break = _LINE_BREAK.search(data, 0, last)
-        if not first_break:
-            return offset, b""
-        begin = first_break.end()
-    while not (final_break := _LINE_BREAK.search(data, last)):
-        more = read(origin + len(data), len(data)) if len(data) - begin <= MAX_RANGE_BYTES else b""
-        if not more:
-            return origin + begin, data[begin:]
-        data += more
-    return origin + begin, data[begin : final_break.end()]

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakegauge.lake import Lake
 from lakegauge.sources.manifest import declarations
@@ -33,6 +34,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a new table, with just the columns and types of its declared schema."""
+    typed = rows.to(StructType.fromDDL(SCHEMAS[name]))
+    typed.write.parquet(f"{folder}/{name}.parquet", mode="errorifexists")
+
+
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Read several tables, by name."""
     return {name: read_table(spark, folder, name) for name in names}

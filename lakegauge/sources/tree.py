@@ -5,32 +5,26 @@ access, and hold the whole listing on one machine. An inventory of a lake can af
 so here the listing is a DataFrame, and tasks read the byte ranges that its rows name.
 """
 
-import itertools
-import posixpath
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakegauge.sources.transports import Transport
+from lakegauge.sources import tasks, transports
 from lakegauge.toolkit.scratch import materialize
 from lakegauge.toolkit.sizing import shuffle_partitions
 
 ENTRIES_PER_TASK = 20_000
 BYTES_PER_TASK = 128 * 1024**2
-BYTES_PER_BATCH = 16 * 1024**2
-MAX_RANGE_BYTES = 256 * 1024**2
-ACCESS_ERRORS = (PermissionError, FileNotFoundError)
 
-_ROW_BYTES = 1024
-_UNVISITED = "unvisited"
-
-Row = dict[str, object]
+# Tasks carry the few helpers that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(tasks)
+cloudpickle.register_pickle_by_value(transports)
 
 
 @dataclass(frozen=True)
@@ -41,117 +35,45 @@ class FileTree:
         max_tasks: The most tasks that may connect at once, if the storage limits that.
     """
 
-    connect: Callable[[], Transport] = field(repr=False)
+    connect: Callable[[], transports.Transport] = field(repr=False)
     root: str
     max_tasks: int | None = None
 
-    def list_files(self, spark: SparkSession, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    def list_files(self, spark: SparkSession, budget: int = ENTRIES_PER_TASK) -> DataFrame:
         """Every `file_path` relative to the root, with its `size_bytes`.
 
         A folder that cannot be listed gets a row too, with the `problem` denied or missing. Each
-        task walks downwards until it has seen `entries_per_task` entries and hands the folders
-        that remain to the next pass, so a large subtree is shared out however deep it lies.
+        task walks downwards until it has seen `budget` entries and hands the folders that remain
+        to the next pass, so a large subtree is shared out however deep it lies.
         """
-
-        def walk(transport: Transport, folders: Iterable[Row]) -> Iterator[Row]:
-            return self._walk(transport, [row["file_path"] for row in folders], entries_per_task)
-
-        unvisited = F.col("problem").eqNullSafe(_UNVISITED)
-        tasks = self._allowed_tasks(shuffle_partitions(spark))
+        walk = partial(tasks.walk, budget=budget)
+        unvisited = F.col("problem").eqNullSafe(tasks.UNVISITED)
         folders = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
         listing = None
         while True:
-            found = materialize(self.map(folders, walk, "size_bytes long, problem string"), "listing")
+            found = self.map(folders, walk, "size_bytes long, problem string")
+            found = materialize(found, "listing")
             settled = found.where(~unvisited)
             listing = settled if listing is None else listing.union(settled)
             folders = found.where(unvisited).select("file_path")
             if folders.isEmpty():
                 return listing
-            folders = folders.repartition(tasks, "file_path")
+            folders = folders.repartition(self._allowed(shuffle_partitions(spark)), "file_path")
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         """Add the `content` of each `file_path` from `start` to `end`, or else the `problem`."""
+        return self.map(ranges, tasks.fetch, "content binary, problem string")
 
-        def fetch(transport: Transport, rows: Iterable[Row]) -> Iterator[Row]:
-            for row in rows:
-                length = row["end"] - row["start"]
-                oversized = length > MAX_RANGE_BYTES
-                try:
-                    path = self.full_path(row["file_path"])
-                    content = transport.read(path, row["start"], 0 if oversized else length)
-                    yield {**row, "content": content, "problem": "oversized" if oversized else None}
-                except ACCESS_ERRORS as error:
-                    yield {**row, "problem": _problem(error)}
-
-        return self.map(ranges, fetch, "content binary, problem string")
-
-    def map(
-        self,
-        rows: DataFrame,
-        work: Callable[[Transport, Iterable[Row]], Iterator[Row]],
-        added_columns: str,
-    ) -> DataFrame:
+    def map(self, rows: DataFrame, work: tasks.Work, added_columns: str) -> DataFrame:
         """Run `work` on each partition of `rows`, with one connection to the storage per task."""
-        schema = StructType(rows.schema.fields + StructType.fromDDL(added_columns).fields)
-        schema = schema.toNullable()
-        arrow_schema = to_arrow_schema(schema)
-
-        def with_storage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            inputs = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-            with self.connect() as transport:
-                yield from _batched(work(transport, inputs), arrow_schema)
-
-        return rows.mapInArrow(with_storage, schema)
+        schema = StructType([*rows.schema, *StructType.fromDDL(added_columns)]).toNullable()
+        task = tasks.over_batches(self.connect, self.root, work, to_arrow_schema(schema))
+        return rows.mapInArrow(task, schema)
 
     def tasks_for(self, spark: SparkSession, total_bytes: int) -> int:
         """The number of tasks that should share the reading of `total_bytes`."""
         cores = spark.sparkContext.defaultParallelism
-        return self._allowed_tasks(max(cores, total_bytes // BYTES_PER_TASK))
-
-    def full_path(self, file_path: str) -> str:
-        """The path on the storage of a path relative to the root."""
-        return posixpath.join(self.root, file_path) if file_path else self.root
-
-    def _allowed_tasks(self, wanted: int) -> int:
-        return min(wanted, self.max_tasks or wanted)
-
-    def _walk(self, transport: Transport, folders: list[str], budget: int) -> Iterator[Row]:
-        """List all given folders, then their sub-folders for as long as the budget lasts."""
-        pending, owed = deque(folders), len(folders)
-        while pending and (owed > 0 or budget > 0):
-            folder, owed = pending.popleft(), owed - 1
-            try:
-                for path, size in self._children(transport, folder):
-                    budget -= 1
-                    if size is None:
-                        pending.append(path)
-                    else:
-                        yield {"file_path": path, "size_bytes": size}
-            except ACCESS_ERRORS as error:
-                yield {"file_path": folder, "problem": _problem(error)}
-        yield from ({"file_path": folder, "problem": _UNVISITED} for folder in pending)
-
-    def _children(self, transport: Transport, folder: str) -> Iterator[tuple[str, int | None]]:
-        """The paths and sizes in a folder. A root that is itself a file has the empty path."""
-        if not folder and (size := transport.file_size(self.root)) is not None:
-            yield "", size
-            return
-        for name, size in transport.entries(self.full_path(folder)):
-            yield posixpath.join(folder, name.encode(errors="backslashreplace").decode()), size
-
-
-def _problem(error: OSError) -> str:
-    return "denied" if isinstance(error, PermissionError) else "missing"
-
-
-def _batched(rows: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pack rows into Arrow batches of bounded size."""
-    batch, size = [], 0
-    for row in rows:
-        batch.append(row)
-        size += _ROW_BYTES + len(row.get("content") or b"")
-        if size >= BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(batch, schema)
-            batch, size = [], 0
-    if batch:
-        yield pa.RecordBatch.from_pylist(batch, schema)
+        return self._allowed(max(cores, total_bytes // BYTES_PER_TASK))
+
+    def _allowed(self, wanted_tasks: int) -> int:
+        return min(wanted_tasks, self.max_tasks or wanted_tasks)

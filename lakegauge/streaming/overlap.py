@@ -49,7 +49,8 @@ class OverlapStream:
         return with_percentages(self._pairs.read())
 
     def _add(self, batch: Lake, batch_no: int) -> None:
-        arrived = materialize(batch.value_counts().select(*_VALUE, "row_count"), "arrived")
+        arrived = batch.values().groupBy(*_VALUE).agg(F.count("*").alias("row_count"))
+        arrived = materialize(arrived, "arrived")
         earlier = self._values.read(before=batch_no).join(arrived, "value", "left_semi")
         # Columns meet only within a schema, so the two moments are compared as two schemas.
         both_moments = F.explode(F.lit(["before", "after"]))
@@ -62,7 +63,7 @@ class OverlapStream:
         columns = batch.file_columns().withColumn("schema_name", both_moments)
         sign = F.when(F.col("schema_name") == "after", 1).otherwise(-1)
         growth = (
-            compare_like_columns(columns, ValueClasses.of(counts))
+            compare_like_columns(columns, ValueClasses.of_named(counts))
             .groupBy(*_PAIR)
             .agg(*(F.sum(sign * F.col(name)).alias(name) for name in COUNTS))
         )

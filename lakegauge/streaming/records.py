@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegauge.functions.values import is_number
-from lakegauge.lake import COLUMN, Lake
+from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 from lakegauge.operators.conformance import violation_alerts
 from lakegauge.sinks.batch_table import BatchTable, latest_by
 from lakegauge.streaming.runner import start_updates
@@ -44,7 +44,7 @@ class ColumnStatsStream:
             # In a stream, the current timestamp is that of the batch, and a replay keeps it.
             .withColumn("batch_time", F.current_timestamp())
             .withColumn("tracked", F.explode(entries))
-            .groupBy(*COLUMN, "tracked")
+            .groupBy(*COLUMN_ID, "tracked")
             .agg(
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
                 F.count("*").alias("cell_count"),
@@ -56,10 +56,11 @@ class ColumnStatsStream:
         )
 
         def per_column(touched: DataFrame) -> DataFrame:
-            return touched.groupBy(*COLUMN).agg(
+            columns = touched.groupBy(*COLUMN_ID).agg(
                 F.count_if(F.col("is_new") & ~whole_column).alias("distinct_values"),
                 *(F.max(F.when(whole_column, F.col(name))).alias(name) for name in _RUNNING_TOTALS),
             )
+            return lake.named(columns)
 
         return start_updates(state, self._table, self._folder, interval, per_column)
 

@@ -6,11 +6,16 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from lakegauge import Lake
 from lakegauge.sources.tables import SCHEMAS
 from tests.brute_force import bounds, landed, raw, structure
 from tests.brute_force.data import load
 
+MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def rows_of(frame):
     """The rows as tuples. Columns named `*_doc` are parsed, so that JSON escapes do not matter."""
@@ -66,6 +71,17 @@ def read_documents(folder):
     return [json.loads(line) for line in read_text(folder).split("\n") if line]
 
 
+def assert_same_documents(folder, expected):
+    """Compare documents in any order, but each with its keys in order."""
+    assert sorted(map(json.dumps, read_documents(folder))) == sorted(map(json.dumps, expected))
+
+
+def largest_task_share(frame):
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def settings(spark, changed):
     """Run a block with other session settings."""
