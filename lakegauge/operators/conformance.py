@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import is_usable_format, parse_with_format
 from lakegauge.functions.traits import Trait, value_traits
-from lakegauge.functions.values import null_if_missing
+from lakegauge.functions.values import INT32_RANGE, null_if_missing
 from lakegauge.lake import COLUMN, TABLE, Lake, ordered_list
 from lakegauge.toolkit.scratch import materialize
 
@@ -21,23 +21,34 @@ DEMANDED_TRAITS = {
     "BOOLEAN": Trait.TRUTH,
 }
 
+_ANY_LENGTH = INT32_RANGE[1]
+
 
 def check_declarations(lake: Lake, manifest: DataFrame) -> DataFrame:
     """For each line that names a column of the lake, count the rows that break its type or width."""
-    rules = _line_rules(manifest)
-    value = F.col("value")
+    value, rows = F.col("value"), F.col("count")
+    met = F.when(F.col("demanded") != 0, value_traits(value).bitwiseAND(F.col("demanded")))
+    # Each cell is looked at once, however many lines declare its column.
+    sorts = (
+        lake.cells_of(_column_rules(manifest))
+        .where(value.isNotNull())
+        .groupBy(*COLUMN, met.alias("met"), F.length(value).alias("length"))
+        .count()
+    )
+    lines, rule = _line_rules(manifest), [*COLUMN, "demanded", "max_length"]
+    bad_type = F.col("met").bitwiseAND(F.col("demanded")) != F.col("demanded")
     findings = (
-        lake.cells_of(rules)
-        .groupBy("line_no")
+        sorts.join(lines.select(*rule).distinct(), COLUMN)
+        .groupBy(*rule)
         .agg(
-            F.count(value).alias("present_rows"),
-            F.count_if(_breaks_type(value, F.col("demanded"))).alias("type_violations"),
-            F.count_if(_breaks_length(value, F.col("max_length"))).alias("length_violations"),
-            F.max(F.length(value)).alias("longest"),
+            F.sum(rows).alias("present_rows"),
+            F.sum(F.when(bad_type, rows)).alias("type_violations"),
+            F.sum(F.when(F.col("length") > F.col("max_length"), rows)).alias("length_violations"),
+            F.max("length").alias("longest"),
         )
     )
     conforms = F.col("type_violations") + F.col("length_violations") == 0
-    return _per_line(lake, rules, findings).withColumn("conforms", conforms)
+    return _per_line(lake, lines, findings, rule).withColumn("conforms", conforms)
 
 
 def check_date_formats(lake: Lake, manifest: DataFrame) -> DataFrame:
@@ -45,10 +56,11 @@ def check_date_formats(lake: Lake, manifest: DataFrame) -> DataFrame:
     formats = manifest.select(
         "line_no", *COLUMN, F.coalesce("date_format", "date_time_format").alias("format")
     ).where(is_usable_format(F.col("format")))
+    rule = [*COLUMN, "format"]
     findings = (
-        lake.cells_of(formats)
+        lake.cells_of(formats.select(*rule).distinct())
         .withColumn("moment", parse_with_format(F.col("value"), F.col("format")))
-        .groupBy("line_no")
+        .groupBy(*rule)
         .agg(
             F.count("value").alias("present_rows"),
             F.count("moment").alias("parsed_rows"),
@@ -57,7 +69,7 @@ def check_date_formats(lake: Lake, manifest: DataFrame) -> DataFrame:
         )
     )
     all_fit = (F.col("parsed_rows") == F.col("present_rows")) & (F.col("parsed_rows") > 0)
-    return _per_line(lake, formats, findings).select(
+    return _per_line(lake, formats, findings, rule).select(
         "line_no",
         *COLUMN,
         "present_rows",
@@ -76,7 +88,7 @@ def judge_records(lake: Lake, manifest: DataFrame) -> DataFrame:
     rule = F.struct("column_no", "column_name", "demanded", "max_length")
     file_rules = (
         lake.file_columns()
-        .join(_column_rules(manifest), COLUMN)
+        .join(_restrictions(manifest), COLUMN)
         .groupBy("file_id")
         .agg(ordered_list(rule, "column_no").alias("rules"))
     )
@@ -108,7 +120,7 @@ def violation_alerts(lake: Lake, manifest: DataFrame) -> DataFrame:
     value = F.col("value")
     is_bad = _breaks_length(value, F.col("max_length")) | _breaks_type(value, F.col("demanded"))
     return (
-        lake.cells_of(_column_rules(manifest))
+        lake.cells_of(_restrictions(manifest))
         .where(is_bad)
         .groupBy("file_id", "column_name", *TABLE)
         .agg(
@@ -120,6 +132,7 @@ def violation_alerts(lake: Lake, manifest: DataFrame) -> DataFrame:
 
 
 def _line_rules(manifest: DataFrame) -> DataFrame:
+    length = F.col("type_length")
     # A pattern ignores ASCII case only, whereas upper() would also turn a dotless i into I.
     demands = (
         F.when(F.col("data_type").rlike(rf"(?i)\A{name}\z"), int(trait))
@@ -129,20 +142,24 @@ def _line_rules(manifest: DataFrame) -> DataFrame:
         "line_no",
         *COLUMN,
         F.coalesce(*demands, F.lit(0)).alias("demanded"),
-        F.when(F.col("type_length") > 0, F.col("type_length")).alias("max_length"),
+        F.when(length > 0, length).otherwise(_ANY_LENGTH).alias("max_length"),
     )
 
 
 def _column_rules(manifest: DataFrame) -> DataFrame:
-    """The strictest reading of all the lines of each column that is restricted at all."""
+    """The strictest reading of all the lines of each column."""
     return (
         _line_rules(manifest)
         .groupBy(*COLUMN)
         .agg(F.bit_or("demanded").alias("demanded"), F.min("max_length").alias("max_length"))
-        .where("demanded != 0 OR max_length IS NOT NULL")
     )
 
 
+def _restrictions(manifest: DataFrame) -> DataFrame:
+    """The column rules that some value could break."""
+    return _column_rules(manifest).where(f"demanded != 0 OR max_length < {_ANY_LENGTH}")
+
+
 def _breaks_type(value: Column, demanded: Column) -> Column:
     judged = (demanded != 0) & value.isNotNull()
     return judged & (value_traits(value).bitwiseAND(demanded) != demanded)
@@ -152,7 +169,8 @@ def _breaks_length(value: Column, max_length: Column) -> Column:
     return F.length(value) > max_length
 
 
-def _per_line(lake: Lake, lines: DataFrame, findings: DataFrame) -> DataFrame:
-    """The findings of every line whose column exists, with zeros where it has no records."""
-    known = lines.select("line_no", *COLUMN).join(lake.table_columns(), COLUMN, "left_semi")
-    return known.join(findings, "line_no", "left").fillna(0)
+def _per_line(lake: Lake, lines: DataFrame, findings: DataFrame, rule: list[str]) -> DataFrame:
+    """Every line whose column exists, with the findings on its `rule`, or zeros."""
+    figures = [name for name in findings.columns if name not in rule]
+    known = lines.join(lake.table_columns(), COLUMN, "left_semi")
+    return known.join(findings, rule, "left").select("line_no", *COLUMN, *figures).fillna(0)

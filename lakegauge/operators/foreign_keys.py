@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 
 from lakegauge.lake import COLUMN, TABLE, Lake
 from lakegauge.operators.keys import composite_keys
-from lakegauge.operators.value_classes import FIRST, ValueClasses, as_first
+from lakegauge.operators.value_classes import FIRST, PAIR, ValueClasses, as_first
 from lakegauge.toolkit.joins import join_lookup, tiled_join
 from lakegauge.toolkit.scratch import materialize
 
 LINK = ["schema_name", "child_table", "child_column", "parent_table", "parent_column"]
 
-_AS_LINK = {
-    "first_table": "child_table",
-    "column1": "child_column",
-    "n1": "child_rows",
-    "distinct1": "child_values",
-    "m": "matched_child_rows",
-    "second_table": "parent_table",
-    "column2": "parent_column",
-    "n2": "parent_rows",
-    "distinct2": "parent_values",
-    "m2": "matched_parent_rows",
+_OTHER_TABLE = "first_table != second_table"
+_PARENT_FIRST = {
+    "first_table": "parent_table",
+    "column1": "parent_column",
+    "n1": "parent_rows",
+    "distinct1": "parent_values",
+    "m": "matched_parent_rows",
+    "second_table": "child_table",
+    "column2": "child_column",
+    "n2": "child_rows",
+    "distinct2": "child_values",
+    "m2": "matched_child_rows",
 }
 
 
 def directed_overlaps(classes: ValueClasses, parents: ValueClasses | None = None) -> DataFrame:
     """Each ordered `LINK` between columns of two tables that share a value, with its counts."""
-    shared = classes.shared("first_table != second_table", second=parents)
-    return classes.with_totals(shared).withColumnsRenamed(_AS_LINK)
+    return _as_links(classes, (parents or classes).shared(_OTHER_TABLE, second=classes))
 
 
 def foreign_keys(lake: Lake, min_coverage_percent: int = 90) -> DataFrame:
@@ -42,9 +42,8 @@ def foreign_keys(lake: Lake, min_coverage_percent: int = 90) -> DataFrame:
     """
     child_values, parent_values = F.col("child_values"), F.col("parent_values")
     return (
-        _overlaps_with_keys(lake)
+        _links_to_keys(lake, min_coverage_percent)
         .where(F.col("shared_values") == child_values)
-        .where(100 * child_values >= min_coverage_percent * parent_values)
         .select(*LINK, "child_rows", child_values, parent_values)
         .withColumn("coverage", child_values / parent_values)
     )
@@ -59,10 +58,8 @@ def orphan_values(
     they must use at least `min_coverage_percent` of the parent's values.
     """
     matched, rows = F.col("matched_child_rows"), F.col("child_rows")
-    almost = (
-        _overlaps_with_keys(lake)
-        .where((matched < rows) & (100 * matched >= min_match_percent * rows))
-        .where(100 * F.col("shared_values") >= min_coverage_percent * F.col("parent_values"))
+    almost = _links_to_keys(lake, min_coverage_percent).where(
+        (matched < rows) & (100 * matched >= min_match_percent * rows)
     )
     # Both ends of a link are read in one scan and meet in one aggregation.
     ends = F.array(
@@ -96,11 +93,13 @@ def composite_foreign_keys(lake: Lake) -> DataFrame:
     )
     wanted = candidates.select(*child).union(candidates.select(*parent))
     paired = ValueClasses.of_named(_paired_counts(lake, wanted.toDF(*TABLE, "place1", "place2")))
-    contained = directed_overlaps(paired).where("shared_values = child_values AND child_values > 1")
-    places = {"child_column": F.array(*child[2:]), "parent_column": F.array(*parent[2:])}
+    links = candidates.withColumns(
+        {"child_column": F.array(*child[2:]), "parent_column": F.array(*parent[2:])}
+    )
+    pairs = links.withColumnsRenamed({_PARENT_FIRST[name]: name for name in PAIR[1:]})
     return (
-        candidates.withColumns(places)
-        .join(contained, LINK)
+        links.join(_as_links(paired, paired.shared_by(pairs)), LINK)
+        .where("shared_values = child_values AND child_values > 1")
         .select(
             "schema_name",
             "child_table",
@@ -115,14 +114,22 @@ def composite_foreign_keys(lake: Lake) -> DataFrame:
     )
 
 
-def _overlaps_with_keys(lake: Lake) -> DataFrame:
+def _as_links(classes: ValueClasses, shared: DataFrame) -> DataFrame:
+    return classes.with_totals(shared).withColumnsRenamed(_PARENT_FIRST)
+
+
+def _links_to_keys(lake: Lake, min_coverage_percent: int) -> DataFrame:
+    """The links to a key column whose child uses at least that much of the key."""
     classes = ValueClasses.of(lake)
-    keys = (
+    keys = classes.restricted_to(
         classes.totals()
         .join(lake.tables(), TABLE)
         .where("distinct_values = present_rows AND record_count - present_rows <= 1")
     )
-    return directed_overlaps(classes, classes.restricted_to(keys))
+    shared = keys.mostly_shared(min_coverage_percent / 100, _OTHER_TABLE, second=classes)
+    return _as_links(classes, shared).where(
+        100 * F.col("shared_values") >= min_coverage_percent * F.col("parent_values")
+    )
 
 
 def _paired_counts(lake: Lake, column_pairs: DataFrame) -> DataFrame:

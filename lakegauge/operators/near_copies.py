@@ -2,7 +2,8 @@
 
 MinHash bands put columns with similar sets of values into the same buckets. Thousands of copies of
 one column would share a bucket, but each needs only one match. So every column is first compared
-with two anchors of each of its buckets, and only those still unmatched meet the rest of the bucket.
+with two anchors of each of its buckets, and only those still unmatched meet the rest of the bucket,
+where two columns stand in for all that have exactly their values.
 """
 
 from pyspark.sql import DataFrame
@@ -27,14 +28,17 @@ def near_copies(lake: Lake, min_values: int = 20, min_similarity: float = 0.7) -
     columns = materialize(_signatures(lake, min_values), "signatures")
     members = columns.select("column", "distinct_values", F.explode("buckets").alias("bucket"))
 
-    # The least and the greatest member lie in different tables whenever any two members do.
-    anchors = members.groupBy("bucket").agg(F.array(F.min("column"), F.max("column")).alias("ends"))
+    # The least and the greatest of some columns lie in different tables whenever any two do.
+    ends = F.array_distinct(F.array(F.min("column"), F.max("column"))).alias("ends")
+    anchors = members.groupBy("bucket").agg(ends)
     anchored = join_lookup(members, anchors, ["bucket"], ["column"])
     with_anchors = anchored.select("column", F.explode("ends").alias("match"))
     found = materialize(_best_matches(with_anchors, columns, min_similarity), "matches")
 
-    unmatched = members.join(found, "column", "left_anti")
-    partners = members.toDF("match", "match_values", "bucket")
+    unmatched = materialize(members.join(found, "column", "left_anti"), "unmatched")
+    stand_ins = columns.groupBy("value_set").agg(ends).select(F.explode("ends").alias("column"))
+    partners = members.join(stand_ins, "column", "left_semi").toDF("match", "match_values", "bucket")
+    partners = materialize(partners, "partners")
     sizes = (F.col("distinct_values"), F.col("match_values"))
     with_all = tiled_join(unmatched, partners, ["bucket"], ["column"], ["match"]).where(
         F.least(*sizes) >= min_similarity * F.greatest(*sizes)
@@ -64,12 +68,13 @@ def _signatures(lake: Lake, min_values: int) -> DataFrame:
         .agg(
             F.count("*").alias("distinct_values"),
             F.sum("row_count").alias("present_rows"),
+            F.bit_xor("value_hash").alias("value_set"),
             F.array(*map(bucket, range(BANDS))).alias("buckets"),
             F.theta_sketch_agg("value_hash", SKETCH_LOG_ENTRIES).alias("sketch"),
         )
         .where((values >= min_values) & (2 * values >= F.col("present_rows")))
         .transform(lake.named)
-        .select(F.struct(*COLUMN).alias("column"), values, "buckets", "sketch")
+        .select(F.struct(*COLUMN).alias("column"), values, "value_set", "buckets", "sketch")
     )
 
 

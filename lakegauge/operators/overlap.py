@@ -130,14 +130,15 @@ def matching_columns(lake: Lake) -> DataFrame:
 
 def best_matches(lake: Lake, size: int = 3) -> DataFrame:
     """For each column, the `size` columns of other tables whose sets of values are most alike."""
-    sides = ["table_name", "column_name", "match_table", "match_column"]
-    forward = ["first_table", "column1", "second_table", "column2"]
-    directions = (
-        F.struct(*(F.col(name).alias(side) for name, side in zip(names, sides, strict=True)))
-        for names in (forward, forward[2:] + forward[:2])
-    )
-    candidates = matching_columns(lake).select(
-        "schema_name", "shared_values", "jaccard", F.inline(F.array(*directions))
+    classes = ValueClasses.of(lake)
+    # Ties go to the least name, so of many copies only those in the first few tables can win.
+    table_rank = F.dense_rank().over(Window.partitionBy("value_set").orderBy("table_name"))
+    contenders = classes.totals().withColumn("rank", table_rank).where(F.col("rank") <= size + 1)
+    shared = classes.shared("first_table != second_table", classes.restricted_to(contenders))
+    candidates = (
+        classes.with_totals(shared)
+        .select(*FIRST, *SECOND[1:], "shared_values", jaccard())
+        .toDF(*COLUMN, "match_table", "match_column", "shared_values", "jaccard")
     )
     order = [F.desc("jaccard"), F.desc("shared_values"), "match_table", "match_column"]
     return top_per_group(candidates, COLUMN, order, size, "match_rank").select(

@@ -8,6 +8,7 @@ from lakegauge.functions.values import is_present
 from lakegauge.lake import COLUMN_ID, Lake
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import fits_broadcast
 
 
 def matching_rows(table: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
@@ -22,19 +23,20 @@ def matching_rows(table: DataFrame, column: str, other: DataFrame, other_column:
 def joinable_columns(lake: Lake, table: DataFrame, column: str) -> DataFrame:
     """The columns of the whole lake that hold values of the given column, and how many.
 
-    All values outside the probe count as one, so only matching values are shuffled to be counted.
+    All values outside the probe count as one, so with a small probe only matches are shuffled.
     """
-    probe = _distinct_values(table, column).withColumn("matched", F.lit(True))
-    marked = join_lookup(lake.values(), probe, ["value"], ["file_id", "row_no"], "left")
-    match = F.when(F.col("matched"), F.col("value")).alias("match")
+    probe = _distinct_values(table, column).withColumn("match", F.col("value"))
+    if fits_broadcast(probe):
+        marked = lake.values().withColumn("row_count", F.lit(1))
+        marked = marked.join(F.broadcast(probe), "value", "left")
+    else:
+        marked = lake.value_counts().join(probe, "value", "left")
     return lake.named(
-        marked.groupBy(*COLUMN_ID, match)
-        .count()
-        .groupBy(*COLUMN_ID)
+        marked.groupBy(*COLUMN_ID)
         .agg(
-            F.sum("count").alias("present_rows"),
-            F.sum(F.when(F.col("match").isNotNull(), F.col("count"))).alias("matched_rows"),
-            F.count("match").alias("shared_values"),
+            F.sum("row_count").alias("present_rows"),
+            F.sum(F.when(F.col("match").isNotNull(), F.col("row_count"))).alias("matched_rows"),
+            F.count_distinct("match").alias("shared_values"),
         )
         .where(F.col("shared_values") > 0)
         .withColumn("row_share", F.col("matched_rows") / F.col("present_rows"))

@@ -18,25 +18,25 @@ def column_domains(lake: Lake, min_values: int = 5, min_jaccard: float = 0.5) ->
     A domain is named after its least member, and `domain_values` counts the values of all members.
     """
     classes = ValueClasses.of(lake)
-    classes = classes.restricted_to(classes.totals().where(F.col("distinct_values") >= min_values))
-    shared = classes.shared("array(first_table, column1) < array(second_table, column2)")
+    taken = materialize(classes.totals().where(F.col("distinct_values") >= min_values), "columns")
+    # Copies are tied to one of their number, and only that one is compared with other columns.
+    originals = taken.groupBy("value_set").agg(F.min(F.struct(*COLUMN)).alias("target"))
+    copies = taken.join(originals, "value_set").select(F.struct(*COLUMN).alias("source"), "target")
+    shared = classes.restricted_to(originals.select("target.*")).mostly_shared(
+        min_jaccard, "array(first_table, column1) < array(second_table, column2)"
+    )
     links = classes.with_totals(shared).where(jaccard() >= min_jaccard)
     components = graphs.connected_components(
-        links.select(_node(FIRST, COLUMN).alias("source"), _node(SECOND, COLUMN).alias("target"))
-    )
-    members = (
-        classes.members.withColumn("node", F.struct(*COLUMN))
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        copies.union(links.select(_node(FIRST, COLUMN), _node(SECOND, COLUMN)))
     )
-    members = materialize(members, "domain-members")
-    columns = members.select("component", "node").distinct()
+    columns = materialize(components, "components")
     domains = columns.groupBy("component").agg(
         F.min("node").alias("least"), F.count("*").alias("domain_size")
     )
     # No value belongs to two classes, so a domain's values are those of the classes it touches.
     values = (
-        members.select("component", *CLASS, "value_count")
+        classes.members.join(columns.select("node.*", "component"), COLUMN)
+        .select("component", *CLASS, "value_count")
         .distinct()
         .groupBy("component")
         .agg(F.sum("value_count").alias("domain_values"))

@@ -6,16 +6,23 @@ from pyspark.sql import functions as F
 from lakegauge.functions.values import is_number
 from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake
 from lakegauge.toolkit.ordering import top_per_group
+from lakegauge.toolkit.scratch import materialize
 
 
 def sample_records(lake: Lake, size: int = 1000, seed: int = 0) -> DataFrame:
     """`size` records of each table, or all it has, with their `file_id` and `row_no`.
 
     Those with the lowest hash of seed, file and row are taken, so every record has the same chance
-    and the sample does not depend on how the data is partitioned.
+    and the sample does not depend on how the data is partitioned. Only hashes below a bound are
+    ranked. It lets about `2 * size + 100` records pass; that fewer than `size` do is less likely
+    than 1 in 10^21.
     """
-    records = lake.records_with(lake.files.select("file_id", *TABLE))
-    lots = records.withColumn("lot", F.xxhash64(F.lit(seed), "file_id", "row_no"))
+    bounds = lake.tables().select(
+        *TABLE, F.try_divide(F.lit(2 * size + 100), "record_count").alias("bound")
+    )
+    per_file = materialize(lake.files.select("file_id", *TABLE).join(bounds, TABLE), "bounds")
+    lot = F.xxhash64(F.lit(seed), "file_id", "row_no") / 2.0**64 + 0.5
+    lots = lake.records_with(per_file).withColumn("lot", lot).where("lot <= bound")
     drawn = top_per_group(lots, TABLE, ["lot", "file_id", "row_no"], size, "draw_no")
     return drawn.select(*TABLE, "file_id", "row_no", "field_values")
 

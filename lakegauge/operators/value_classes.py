@@ -22,6 +22,9 @@ PAIR = ["schema_name", "first_table", "second_table", "column1", "column2"]
 FIRST = ["schema_name", "first_table", "column1"]
 SECOND = ["schema_name", "second_table", "column2"]
 
+_FINGERPRINT = {half: half for half in CLASS[1:]}
+_SHARED_COUNTS = ["m", "m2", "shared_values"]
+
 
 def as_first(columns: DataFrame, **renamed: str) -> DataFrame:
     """Name a frame of columns as the first side of a pair, keeping only what is `renamed`."""
@@ -38,8 +41,8 @@ class ValueClasses:
     """The classes of values of every schema.
 
     Attributes:
-        members: One row per class and column that holds it, with the class's `value_count` and the
-            `row_count` of that column's rows with such a value.
+        members: One row per class and column that holds it, with the class's `column_count` and
+            `value_count`, and the `row_count` of that column's rows with such a value.
     """
 
     members: DataFrame
@@ -57,9 +60,14 @@ class ValueClasses:
         return cls(materialize(_members(value_counts, "schema_name", COLUMN), "value-classes"))
 
     def totals(self) -> DataFrame:
-        """Each column that has values, with its `present_rows` and `distinct_values`."""
+        """Each column that has values, with its `present_rows` and `distinct_values`.
+
+        Columns have the same `value_set` if they hold the same values.
+        """
         return self.members.groupBy(*COLUMN).agg(
-            F.sum("row_count").alias("present_rows"), F.sum("value_count").alias("distinct_values")
+            F.sum("row_count").alias("present_rows"),
+            F.sum("value_count").alias("distinct_values"),
+            F.array(*(F.bit_xor(F.xxhash64(half)) for half in CLASS[1:])).alias("value_set"),
         )
 
     def restricted_to(self, columns: DataFrame) -> ValueClasses:
@@ -74,19 +82,31 @@ class ValueClasses:
         `shared_values` counts the distinct values in both, `m` the rows of the first column that
         have one of them, and `m2` those of the second, which may be drawn from a restriction.
         """
-        fingerprint = {half: half for half in CLASS[1:]}
-        return (
-            tiled_join(
-                as_first(self.members, **fingerprint, row_count="m", value_count="shared_values"),
-                as_second((second or self).members, **fingerprint, row_count="m2"),
-                CLASS,
-                FIRST,
-                SECOND,
-            )
-            .where(pairs)
-            .groupBy(*PAIR)
-            .agg(*(F.sum(name).alias(name) for name in ("m", "m2", "shared_values")))
-        )
+        sides = tiled_join(self._first_side(), (second or self)._second_side(), CLASS, FIRST, SECOND)
+        return _summed(sides.where(pairs))
+
+    def mostly_shared(
+        self, min_share: float, pairs: str, second: ValueClasses | None = None
+    ) -> DataFrame:
+        """Like `shared`, but free to omit pairs that share under `min_share` of the first's values.
+
+        Columns that have only the likes of 0 and 1 in common are then never paired. If a partner
+        holds that share of a column's values, it holds one of those that remain once slightly less
+        than that share, the most widespread, is set aside.
+        """
+        column = Window.partitionBy(*COLUMN)
+        so_far = F.sum("value_count").over(column.orderBy(F.desc("column_count"), *CLASS))
+        reached = so_far / F.sum("value_count").over(column)
+        rare = self.members.withColumn("reached", reached).where(F.col("reached") >= min_share)
+        probes = materialize(as_first(rare.where("column_count > 1"), **_FINGERPRINT), "probes")
+        partners = (second or self)._second_side()
+        candidates = tiled_join(probes, partners, CLASS, FIRST, SECOND).where(pairs)
+        return self.shared_by(candidates, second)
+
+    def shared_by(self, candidates: DataFrame, second: ValueClasses | None = None) -> DataFrame:
+        """Like `shared`, for the `PAIR`s in `candidates` only."""
+        classes = candidates.select(*PAIR).distinct().join(self._first_side(), FIRST)
+        return _summed(classes.join((second or self)._second_side(), [*SECOND, *CLASS[1:]]))
 
     def with_totals(self, pairs: DataFrame) -> DataFrame:
         """Add each side's non-null rows, `n1` and `n2`, and values, `distinct1` and `distinct2`."""
@@ -95,6 +115,16 @@ class ValueClasses:
         second = as_second(totals, present_rows="n2", distinct_values="distinct2")
         return pairs.join(first, FIRST).join(second, SECOND)
 
+    def _first_side(self) -> DataFrame:
+        return as_first(self.members, **_FINGERPRINT, row_count="m", value_count="shared_values")
+
+    def _second_side(self) -> DataFrame:
+        return as_second(self.members, **_FINGERPRINT, row_count="m2")
+
+
+def _summed(sides: DataFrame) -> DataFrame:
+    return sides.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in _SHARED_COUNTS))
+
 
 def _members(value_counts: DataFrame, schema: str, column: list[str]) -> DataFrame:
     """Name each value's class by a 128-bit fingerprint of its set of columns, and sum up.
@@ -109,8 +139,8 @@ def _members(value_counts: DataFrame, schema: str, column: list[str]) -> DataFra
     }
     return (
         value_counts.withColumn("value_hash", F.xxhash64(schema, "value"))
-        .withColumns(fingerprint)
-        .groupBy(*fingerprint, *column)
+        .withColumns({**fingerprint, "column_count": F.count("*").over(same_value)})
+        .groupBy(*fingerprint, "column_count", *column)
         .agg(F.count("*").alias("value_count"), F.sum("row_count").alias("row_count"))
     )
 

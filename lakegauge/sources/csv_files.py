@@ -20,10 +20,14 @@ from lakegauge.lake import TABLE, Lake, with_column_names
 from lakegauge.sources.blocks import record_blocks
 from lakegauge.sources.tree import FileTree
 from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import shuffle_partitions
 
 OK = "ok"
 BLOCK_BYTES = 4 * 1024**2
-OPEN_COST_BYTES = 256 * 1024
+OPEN_COST_BYTES = 64 * 1024
+RECORDS_PER_BLOCK = 20_000
+
+_VERDICT = ["status", "header_names", "record_count"]
 
 
 def csv_files(listing: DataFrame) -> DataFrame:
@@ -185,34 +189,56 @@ class StoredScan(CsvScan):
     """Files held in a table as `file_path` and `file_bytes`, such as the payloads of a change log.
 
     `encoding` may be a column of `UTF_8` and `LATIN_1`, so one scan can read a file both ways. Any
-    further columns of the table are kept in `files`.
+    further columns of the table are kept in `files`. A table cell reaches one task whole, so that
+    task cuts a long file into blocks of `block_records` and deals them out for all further work.
     """
 
-    def __init__(self, files: DataFrame, encoding: str | Column = csv_text.UTF_8):
+    def __init__(
+        self,
+        files: DataFrame,
+        encoding: str | Column = csv_text.UTF_8,
+        block_records: int = RECORDS_PER_BLOCK,
+    ):
         if isinstance(encoding, str):
             encoding = F.lit(csv_text.canonical_encoding(encoding))
         content = F.coalesce("file_bytes", F.lit(b""))
         file_id = F.unhex(F.md5(F.concat_ws("/", encoding, "file_path")))
         self._stored = files.withColumn("file_id", file_id)
         self._split = csv_text.split_records(csv_text.decode(content, encoding, F.lit(True)))
+        self._block_records = block_records
         kept = [name for name in self._stored.columns if name != "file_bytes"]
-        super().__init__(materialize(self._judged(None).select(*kept, *_VERDICT), "verdicts"))
+        verdicts = self._judged(self._stored).select(*kept, *_VERDICT)
+        super().__init__(materialize(verdicts, "verdicts"))
 
-    def _judged(self, only: DataFrame | None) -> DataFrame:
-        blocks = _restricted(self._stored, only).withColumn("records", self._split)
+    def _judged(self, stored: DataFrame) -> DataFrame:
+        blocks = stored.withColumn("records", self._split)
         return _with_verdict(blocks.withColumns({**_block_summary(), "problem": F.lit(None)}))
 
     def _readable_blocks(self, only: DataFrame | None) -> DataFrame:
-        return self._judged(only).select(
-            "file_id",
-            "file_path",
-            F.size("header_names").alias("column_count"),
+        stored = _restricted(self._stored, only)
+        is_long = F.col("record_count") > self._block_records
+        file = ["file_id", "file_path", F.size("header_names").alias("column_count")]
+        # Judging short files again is cheaper than shuffling their bytes to meet the verdicts.
+        blocks = self._judged(stored).select(
+            *file,
             F.lit(0).cast("long").alias("earlier_records"),
-            F.when(F.col("status") == OK, F.col("records")).alias("records"),
+            F.when(~is_long, F.col("records")).alias("records"),
+        )
+        long_files = self.files.where(is_long).select(
+            "file_id", F.col("column_names").alias("header_names")
+        )
+        if long_files.isEmpty():
+            return blocks
+        starts = F.sequence(F.lit(0), F.size("records") - 1, F.lit(self._block_records))
+        block = F.slice("records", F.col("start") + 1, self._block_records)
+        return blocks.union(
+            stored.where(F.octet_length("file_bytes") > self._block_records)
+            .join(long_files, "file_id")
+            .select(*file, self._split.alias("records"))
+            .withColumn("start", F.explode(starts))
+            .select("file_id", "file_path", "column_count", "start", block)
+            .repartition(shuffle_partitions(stored.sparkSession), "file_id", "start")
         )
-
-
-_VERDICT = ["status", "header_names", "record_count"]
 
 
 def _block_summary() -> dict[str, Column]:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegauge.functions.names import top_folder
-from lakegauge.operators.changes import DELETE, PRECEDENCE, effective, is_put, written_bytes
-from lakegauge.sinks.batch_table import BatchTable, latest_by
-from lakegauge.streaming.runner import start_updates
+from lakegauge.operators.changes import DELETE, effective, is_put, written_bytes
+from lakegauge.sinks.batch_table import BatchTable, summed_by
+from lakegauge.streaming.runner import sightings, start_updates
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -25,7 +25,7 @@ class FileCatalogStream:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = BatchTable(spark, f"{folder}/table", _CATALOG_SCHEMA, latest_by(["file_path"]))
+        self._table = BatchTable(spark, f"{folder}/table", _CATALOG_SCHEMA, _merge_paths)
 
     def load(self, files: DataFrame) -> None:
         """Before the first run, record the `file_path`, `modified_at` and size of existing files."""
@@ -40,15 +40,19 @@ class FileCatalogStream:
 
     def start(self, notices: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start applying the notices that have arrived since the last run."""
-        winner = F.max(F.struct(*PRECEDENCE, is_put().alias("is_present"), "size_bytes"))
-        paths = (
-            _each_once(effective(notices))
-            .groupBy("file_path")
-            .agg(winner.alias("winner"), F.count("*").alias("change_count"))
-            .select("file_path", "winner.*", "change_count")
-            .withColumnRenamed("changed_at", "updated_at")
+        states = effective(notices).select(
+            "file_path",
+            is_put().alias("is_present"),
+            "change_id",
+            F.col("changed_at").alias("updated_at"),
+            written_bytes().alias("size_bytes"),
         )
-        return start_updates(paths, self._table, self._folder, interval)
+
+        def per_path(seen: DataFrame) -> DataFrame:
+            return _merge_paths(seen.where("is_new").withColumn("change_count", F.lit(1)))
+
+        updates = sightings(states, states.columns)
+        return start_updates(updates, self._table, self._folder, interval, per_path)
 
     def read(self) -> DataFrame:
         """One row per path that exists or once existed."""
@@ -60,39 +64,46 @@ class DailyChangeStream:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = BatchTable(spark, f"{folder}/table", _DAYS_SCHEMA, latest_by(_DAY))
+        self._table = BatchTable(spark, f"{folder}/table", _DAYS_SCHEMA, summed_by(_DAY))
 
     def start(self, notices: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start counting the notices that have arrived since the last run."""
-        dated = notices.withColumns(
-            {
-                "top_folder": top_folder(F.col("file_path")),
-                "change_day": F.col("changed_at").cast("date"),
-            }
-        )
-        # Streams have no distinct count, so a path adds a marker row on its first change of a day.
-        first_touches = dated.select(*_DAY, F.col("file_path").alias("touched")).dropDuplicates()
         is_late = F.col("logged_at") > F.col("changed_at") + F.expr(LATE_AFTER)
-        days = (
-            _each_once(dated)
-            .unionByName(first_touches, allowMissingColumns=True)
-            .groupBy(*_DAY)
-            .agg(
+        notice = F.struct(
+            "change_id", "change_type", written_bytes().alias("size"), is_late.alias("is_late")
+        )
+        # Each notice is tracked as itself, and without its details as a touch of its path.
+        tracked = notices.select(
+            top_folder(F.col("file_path")).alias("top_folder"),
+            F.col("changed_at").cast("date").alias("change_day"),
+            "file_path",
+            F.inline(F.array(notice, F.lit(None))),
+        )
+
+        def per_day(seen: DataFrame) -> DataFrame:
+            days = seen.where("is_new").groupBy(*_DAY)
+            return days.agg(
                 F.count_if(is_put()).alias("puts"),
                 F.count_if(F.col("change_type") == DELETE).alias("deletes"),
-                F.zeroifnull(F.sum("size_bytes")).alias("bytes_written"),
-                F.count("touched").alias("paths_touched"),
-                F.count_if(is_late).alias("late_notices"),
+                F.zeroifnull(F.sum("size")).alias("bytes_written"),
+                F.count_if(F.col("change_id").isNull()).alias("paths_touched"),
+                F.count_if("is_late").alias("late_notices"),
             )
-        )
-        return start_updates(days, self._table, self._folder, interval)
+
+        updates = sightings(tracked, tracked.columns)
+        return start_updates(updates, self._table, self._folder, interval, per_day)
 
     def read(self) -> DataFrame:
         """One row per top folder and day with a notice."""
         return self._table.read()
 
 
-def _each_once(notices: DataFrame) -> DataFrame:
-    """Drop repeated notices. Payloads are reduced to `size_bytes` first and never shuffled."""
-    sized = notices.withColumn("size_bytes", written_bytes()).drop("file_bytes")
-    return sized.dropDuplicates(["change_id"])
+def _merge_paths(states: DataFrame) -> DataFrame:
+    """The latest change of a path stands, any change beats the initial load, and counts add up."""
+    changed = F.col("change_id").isNotNull().alias("changed")
+    winner = F.max(F.struct(changed, "updated_at", "change_id", "is_present", "size_bytes"))
+    return (
+        states.groupBy("file_path")
+        .agg(winner.alias("winner"), F.sum("change_count").alias("change_count"))
+        .select("file_path", "winner.*", "change_count")
+    )

@@ -12,6 +12,7 @@ from lakegauge.streaming.runner import BYTES_PER_BATCH, file_stream_options, sta
 from lakegauge.toolkit import storage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class FileProfileStream:
@@ -34,7 +35,8 @@ class FileProfileStream:
     ) -> StreamingQuery:
         """Start profiling the files that have arrived since the last run."""
         arrivals = (
-            self._spark.readStream.format("binaryFile")
+            _with_few_listing_tasks(self._spark)
+            .readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
             .options(**file_stream_options(bytes_per_batch))
@@ -54,3 +56,13 @@ class FileProfileStream:
         These are empty files, and those with a name or folder that starts with `_` or `.`.
         """
         self.catalog.crawl(self._connection)
+
+
+def _with_few_listing_tasks(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks up a batch's files in a task per core, not one per file."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    session.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return session

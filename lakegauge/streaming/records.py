@@ -11,7 +11,7 @@ from lakegauge.functions.values import is_number
 from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 from lakegauge.operators.conformance import violation_alerts
 from lakegauge.sinks.batch_table import BatchTable, latest_by
-from lakegauge.streaming.runner import start_updates
+from lakegauge.streaming.runner import sightings, start_updates
 
 _STATS_SCHEMA = """
     schema_name string, table_name string, column_name string, cell_count long, null_cells long,
@@ -26,9 +26,8 @@ _ALERTS_SCHEMA = """
 class ColumnStatsStream:
     """Running counts, lengths and exact distinct counts of every table column.
 
-    Spark's state holds one entry per column, with its totals, and one per distinct value, with the
-    first and last batch that had it. A batch touches only its own values, which are aggregated
-    before the shuffle, so its cost does not depend on history or on how often a value repeats.
+    Spark's state holds one entry per column, with its totals, and one per distinct value. A batch
+    touches only the entries of its own values, so its cost does not depend on what came before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,20 +38,14 @@ class ColumnStatsStream:
         """Start counting the records that have landed since the last run."""
         value, whole_column = F.col("value"), F.col("tracked").isNull()
         entries = F.when(value.isNull(), F.array(value)).otherwise(F.array(F.lit(None), value))
-        state = (
-            lake.cells()
-            # In a stream, the current timestamp is that of the batch, and a replay keeps it.
-            .withColumn("batch_time", F.current_timestamp())
-            .withColumn("tracked", F.explode(entries))
-            .groupBy(*COLUMN_ID, "tracked")
-            .agg(
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-                F.count("*").alias("cell_count"),
-                F.count_if(value.isNull()).alias("null_cells"),
-                F.count_if(whole_column & is_number(value)).alias("number_cells"),
-                F.min(F.length(value)).alias("min_length"),
-                F.max(F.length(value)).alias("max_length"),
-            )
+        state = sightings(
+            lake.cells().withColumn("tracked", F.explode(entries)),
+            [*COLUMN_ID, "tracked"],
+            F.count("*").alias("cell_count"),
+            F.count_if(value.isNull()).alias("null_cells"),
+            F.count_if(whole_column & is_number(value)).alias("number_cells"),
+            F.min(F.length(value)).alias("min_length"),
+            F.max(F.length(value)).alias("max_length"),
         )
 
         def per_column(touched: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Drive a stream in micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,18 @@ def file_stream_options(bytes_per_batch: int) -> dict[str, str | int]:
     return {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "100000d"}
 
 
+def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by `keys`, and tell in each batch which of the updated keys `is_new`.
+
+    This does the work of `dropDuplicates`, but combines repeats inside each task before the
+    shuffle, so a key that fills much of a batch overloads no task. A key is new if its first and
+    last batch are the same. Batches are told apart by their timestamp, which a replay keeps.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new, *aggregates)
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -10,6 +10,8 @@ from lakegauge.toolkit.sizing import fits_broadcast, shuffle_partitions
 
 LOOKUP_SLICE_ROWS = 1000
 TILE_ROWS = 256
+UNTILED_PAIRS = 100_000
+PAIRS_PER_TASK = 5_000_000
 
 
 def join_lookup(
@@ -34,7 +36,8 @@ def join_lookup(
         return rows.join(lookup, keys, how)
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
-    heavy = _heavy_keys(key_counts, keys, LOOKUP_SLICE_ROWS, shuffle_partitions(rows.sparkSession))
+    tasks = shuffle_partitions(rows.sparkSession)
+    heavy = _heavy_keys(key_counts, keys, tasks, LOOKUP_SLICE_ROWS, max_slices=tasks)
     salted = rows.join(heavy, keys, "left").withColumn("_salt", _own_slice(salt_by))
     copied = lookup.join(heavy, keys, "left").withColumn("_salt", _every_slice())
     joined = salted.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how)
@@ -50,19 +53,30 @@ def tiled_join(
 ) -> DataFrame:
     """Inner join with many rows per key on both sides.
 
-    Such a join can be far larger than its inputs, which adaptive execution cannot see coming. Each
-    heavy key is therefore laid out as a grid by hashes of the two sides' id columns, and its tiles
-    go to different tasks. Both inputs are read twice, so they should be cheap or materialized.
+    Such a join can be far larger than its inputs, which adaptive execution cannot see coming. So
+    the number of tasks follows from the size of the result, and each heavy key is laid out as a
+    grid, by hashes of the two sides' id columns, whose tiles go to different tasks. Both inputs are
+    read several times and should be cheap or materialized.
     """
     keys = list(keys)
-    partitions = shuffle_partitions(left.sparkSession)
-    key_counts = left.select(*keys).union(right.select(*keys)).groupBy(*keys).count()
-    heavy = _heavy_keys(key_counts, keys, TILE_ROWS, 2 * math.isqrt(partitions))
+    on_right = F.count_if("on_right")
+    key_counts = (
+        left.select(*keys, F.lit(False).alias("on_right"))
+        .union(right.select(*keys, F.lit(True)))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("count"), ((F.count("*") - on_right) * on_right).alias("pairs"))
+    )
+    pairs = key_counts.select(F.sum("pairs")).first()[0] or 0
+    if pairs <= UNTILED_PAIRS:
+        return left.join(right, keys)
+
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK)
+    heavy = _heavy_keys(key_counts, keys, tasks, TILE_ROWS, max_slices=2 * math.isqrt(tasks) + 2)
     tile = [*keys, "_tile_row", "_tile_column"]
 
     def tiled(side: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
         placed = side.join(heavy, keys, "left").withColumn(own, _own_slice(ids))
-        return placed.withColumn(other, _every_slice()).drop("_slices").repartition(partitions, *tile)
+        return placed.withColumn(other, _every_slice()).drop("_slices").repartition(tasks, *tile)
 
     return (
         tiled(left, left_id, "_tile_row", "_tile_column")
@@ -72,7 +86,7 @@ def tiled_join(
 
 
 def _heavy_keys(
-    key_counts: DataFrame, keys: list[str], slice_rows: int, max_slices: int
+    key_counts: DataFrame, keys: list[str], tasks: int, slice_rows: int, max_slices: int
 ) -> DataFrame:
     """The keys worth cutting, with their number of `_slices`, ready to broadcast.
 
@@ -80,12 +94,8 @@ def _heavy_keys(
     list holds less than one task's fair share, and is joined in one piece.
     """
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(max_slices)).cast("int")
-    heaviest = (
-        key_counts.where(F.col("count") > slice_rows)
-        .orderBy(F.desc("count"), *keys)
-        .limit(shuffle_partitions(key_counts.sparkSession))
-    )
-    return F.broadcast(heaviest.select(*keys, slices.alias("_slices")))
+    heavy = key_counts.where(F.col("count") > slice_rows).orderBy(F.desc("count"), *keys)
+    return F.broadcast(heavy.limit(tasks).select(*keys, slices.alias("_slices")))
 
 
 def _own_slice(columns: Sequence[str]) -> Column:

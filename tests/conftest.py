@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import duckdb
 from pyspark.sql import functions as F
 
 from lakegauge import Lake
@@ -38,6 +39,16 @@ def assert_right(name, frame, folder):
     return assert_same_rows(frame, getattr(module, name)(load(folder)))
 
 
+def assert_agrees_with_sql(frame, sql, folder):
+    """Compare names and rows with what DuckDB returns for `sql` over the tables in `folder`."""
+    with duckdb.connect() as database:
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        expected = database.execute(sql)
+        assert frame.columns == [column[0] for column in expected.description]
+        assert_same_rows(frame, expected.fetchall())
+
+
 def small_lake(spark, files):
     """A lake from `{"schema/table/file": [header, record, ...]}`; files land in the given order."""
     headers, records = [], []

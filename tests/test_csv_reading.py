@@ -65,10 +65,10 @@ def test_any_block_size_gives_the_same_records(
     assert_read_like_brute_force(scan, scrambled_files, encoding)
 
 
-@pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
-def test_files_in_a_table_are_read_like_files_in_a_tree(spark, scrambled_files, encoding):
+@pytest.mark.parametrize(("encoding", "block"), [("utf-8", 1000), ("utf-8", 2), ("latin-1", 1)])
+def test_files_in_a_table_are_read_like_files_in_a_tree(spark, scrambled_files, encoding, block):
     stored = spark.createDataFrame(scrambled_files.items(), "file_path string, file_bytes binary")
-    assert_read_like_brute_force(StoredScan(stored, encoding), scrambled_files, encoding)
+    assert_read_like_brute_force(StoredScan(stored, encoding, block), scrambled_files, encoding)
 
 
 def test_a_field_may_be_far_longer_than_a_block(spark, tmp_path):

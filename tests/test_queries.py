@@ -1,39 +1,49 @@
 """Every ready-made query against an independent statement of what it returns."""
 
+from functools import cache
 from pathlib import Path
+from types import SimpleNamespace
 
-import duckdb
 import pytest
 
 from lakegauge.queries.registry import QUERIES
 from lakegauge.queries.sql import plain_sql, stated_queries
 from tests.awkward import write_empty_tables
-from tests.helpers import assert_right, assert_same_rows
+from tests.helpers import assert_agrees_with_sql, assert_right
 
 # These have no single right answer. Their tests plant what they should find.
 OPEN_ENDED = {"file_anomaly_scores", "pii_named_entities"}
 
 
 @pytest.fixture(scope="module")
-def views(small_tables):
-    with duckdb.connect() as database:
-        for table in Path(small_tables).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        yield database
+def awkward_result(spark, awkward_tables):
+    """Run a query on the awkward tables, once for all the tests that look at its result."""
+
+    @cache
+    def result(name):
+        frame = QUERIES[name](spark, awkward_tables)
+        rows = frame.collect()
+        assert rows, "the awkward tables should give every query something to find"
+        return SimpleNamespace(columns=frame.columns, collect=lambda: rows)
+
+    return result
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_ENDED])
-def test_query_agrees_with_brute_force_on_awkward_tables(spark, awkward_tables, name):
-    result = QUERIES[name](spark, awkward_tables)
-    assert_right(name, result, awkward_tables)
-    assert result.collect(), "the awkward tables should give every query something to find"
+def test_query_agrees_with_brute_force(awkward_result, awkward_tables, name):
+    assert_right(name, awkward_result(name), awkward_tables)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_agrees_with_its_sql(spark, small_tables, views, name):
-    result, expected = QUERIES[name](spark, small_tables), views.execute(plain_sql(name))
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+def test_query_agrees_with_its_sql(awkward_result, awkward_tables, name):
+    assert_agrees_with_sql(awkward_result(name), plain_sql(name), awkward_tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["profile_tables", "overlap_report", "composite_foreign_keys", "profile_warehouse"]
+)
+def test_query_is_right_on_realistic_tables(spark, small_tables, name):
+    assert_right(name, QUERIES[name](spark, small_tables), small_tables)
 
 
 @pytest.mark.parametrize(
