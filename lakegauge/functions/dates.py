@@ -44,12 +44,22 @@ def is_usable_format(date_format: Column) -> Column:
     )
 
 
+def digit_shape(text: Column) -> Column:
+    """The text with 9 for every digit."""
+    return F.translate(text, "012345678", "9" * 9)
+
+
+def format_shape(date_format: Column) -> Column:
+    """The `digit_shape` of the texts that fit a usable format."""
+    return F.translate(date_format, "yMdHms", "9" * 6)
+
+
 def parse_with_format(text: Column, date_format: Column) -> Column:
     """Read `text` in a usable format that may differ from row to row; null if it does not fit.
 
     Every field has a fixed width, so the text is cut by position and no parser is built per row.
     """
-    same_shape = F.translate(text, "012345678", "9" * 9) == F.translate(date_format, "yMdHms", "9" * 6)
+    same_shape = digit_shape(text) == format_shape(date_format)
     fields = []
     for symbol, (low, high) in _FIELD_RANGES.items():
         position = F.instr(date_format, symbol)

@@ -15,12 +15,12 @@ def literal_column(name: str) -> Column:
 
 def name_blank_headers(header: Column) -> Column:
     """Call a null or empty header entry `Unnamed: <position>`."""
-    return F.transform(
-        header,
-        lambda name, position: F.when(name != "", name).otherwise(
-            F.concat(F.lit("Unnamed: "), position.cast("string"))
-        ),
-    )
+
+    def filled(name: Column, position: Column) -> Column:
+        unnamed = F.concat(F.lit("Unnamed: "), position.cast("string"))
+        return F.when(name != "", name).otherwise(unnamed)
+
+    return F.when(~F.array_contains(header, ""), header).otherwise(F.transform(header, filled))
 
 
 def suffix_repeated_names(names: Column) -> Column:

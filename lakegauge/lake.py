@@ -41,6 +41,23 @@ def with_column_id(columns: DataFrame) -> DataFrame:
     )
 
 
+def explode_columns(files: DataFrame) -> DataFrame:
+    """Replace `column_names` by one row per `column_no` and `column_name`."""
+    # A plain explode would make Spark compute the names twice more, to test that there are any.
+    position = F.posexplode_outer("column_names").alias("column_no", "column_name")
+    return files.select("*", position).where(F.col("column_no").isNotNull()).drop("column_names")
+
+
+def field_at(position: Column) -> Column:
+    """A record's value at a position of its file's header; null where it is missing."""
+    return null_if_missing(F.get("field_values", position))
+
+
+def table_field(column_no: Column) -> Column:
+    """The value of one of the `placed_records` in a column of its table."""
+    return field_at(F.get("positions", column_no))
+
+
 def ordered_list(value: Column | str, order: Column | str) -> Column:
     """Aggregate a small group, such as the columns of one table, into a list sorted by `order`."""
     entry = F.named_struct(F.lit("place"), order, F.lit("item"), value)
@@ -185,7 +202,7 @@ class Lake:
         return (
             self.records_with(materialize(per_file, "positions"))
             .select("file_id", "row_no", "field_values", F.inline("wanted"))
-            .withColumn("value", null_if_missing(F.get("field_values", F.col("column_no"))))
+            .withColumn("value", field_at(F.col("column_no")))
             .drop("field_values")
         )
 
@@ -196,10 +213,20 @@ class Lake:
 
     def aligned_records(self) -> DataFrame:
         """Every record in the layout of its table: `aligned_values` under `table_columns`."""
-        aligned = F.transform("positions", lambda at: null_if_missing(F.get("field_values", at)))
-        return self._placed_records.select(
-            "file_id", "row_no", *TABLE, "table_columns", aligned.alias("aligned_values")
+        aligned = F.transform("positions", field_at).alias("aligned_values")
+        return self.placed_records.select("file_id", "row_no", *TABLE, "table_columns", aligned)
+
+    @cached_property
+    def placed_records(self) -> DataFrame:
+        """Raw records with `positions`: where their file holds each column of the table, or -1."""
+        table_columns = F.coalesce("table_columns", F.array().cast("array<string>"))
+        positions = F.transform(
+            table_columns, lambda name: (F.array_position("column_names", name) - 1).cast("int")
+        )
+        layouts = self.files.join(self.table_layouts(), TABLE, "left").select(
+            "file_id", *TABLE, table_columns.alias("table_columns"), positions.alias("positions")
         )
+        return self.records_with(materialize(layouts, "layouts"))
 
     @cached_property
     def _raw_cells(self) -> DataFrame:
@@ -210,8 +237,8 @@ class Lake:
             F.xxhash64("schema_name").alias("schema_hash"),
             F.transform("column_names", lambda name: F.xxhash64(*TABLE, name)).alias("hashes"),
         )
-        position = F.posexplode("hashes").alias("column_no", "column_hash")
-        cells = self.records_with(headers).select("*", position)
+        position = F.posexplode_outer("hashes").alias("column_no", "column_hash")
+        cells = self.records_with(headers).select("*", position).where("column_hash IS NOT NULL")
         return cells.select(
             "file_id",
             "row_no",
@@ -222,24 +249,6 @@ class Lake:
             F.get("field_values", F.col("column_no")).alias("value"),
         )
 
-    @cached_property
-    def _placed_records(self) -> DataFrame:
-        """Records with `positions`: where their file holds each column of the table, or -1."""
-        table_columns = F.coalesce("table_columns", F.array().cast("array<string>"))
-        positions = F.transform(
-            table_columns, lambda name: (F.array_position("column_names", name) - 1).cast("int")
-        )
-        layouts = self.files.join(self.table_layouts(), TABLE, "left").select(
-            "file_id", *TABLE, table_columns.alias("table_columns"), positions.alias("positions")
-        )
-        return self.records_with(materialize(layouts, "layouts"))
-
-
-def explode_columns(files: DataFrame) -> DataFrame:
-    """Replace `column_names` by one row per `column_no` and `column_name`."""
-    position = F.posexplode("column_names").alias("column_no", "column_name")
-    return files.select("*", position).drop("column_names")
-
 
 def _count_records(records: DataFrame) -> DataFrame:
     return records.groupBy("file_id").agg(F.count("*").alias("record_count"))

@@ -4,7 +4,8 @@ The lake teaches the tagger. Columns with telling names, such as `last_name` and
 examples of each kind of name, and words that free text writes in lower case supply ordinary language.
 Each kind gets a language model of word frequencies that backs off to character trigrams for words it
 has not seen. A capitalized word is tagged with the kind whose model finds it likeliest. This needs no
-download and knows the lake's own languages, but it does not look at a word's context.
+download and knows the lake's own languages, but of a word's context it sees only
+whether it opens a sentence.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from lakegauge.toolkit.scratch import materialize
 
 ORDINARY = "ORDINARY"
 
+# Any word has a capital at the start of a sentence, so there it takes these odds to be a name.
+OPENER_LOG_ODDS = 7.0
+
 # Words in a column's name that show which kind of names the column holds.
 SEED_NAMES = {
     "PERSON": ("first name", "last name", "full name", "given", "surname", "family name", "author"),
@@ -32,6 +36,7 @@ SEED_NAMES = {
 
 _CAPITALIZED_WORD = r"(?<![\p{L}\p{M}])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
 _LOWER_CASE_WORD = r"(?<![\p{L}\p{M}])\p{Ll}[\p{L}\p{M}]*+"
+_SENTENCE_OPENER = rf"(?:\A|(?<=[.!?] )){_CAPITALIZED_WORD}(?= \p{{Ll}})"
 _TWO_WORDS = r"[\p{L}\p{M}][,.;:!?]? \p{L}"
 _BACKOFF_WEIGHT = 0.1
 _SMOOTHING = 0.1
@@ -77,19 +82,31 @@ class EntityTagger:
 
     def tag(self, lake: Lake, texts: DataFrame) -> DataFrame:
         """One row per cell of the `texts` and different name in it, with the name's `kind`."""
-        candidates = lake.cells_of(texts.select(*COLUMN)).select(
-            *COLUMN,
-            "file_id",
-            "row_no",
-            F.explode(F.array_distinct(_words(_CAPITALIZED_WORD))).alias("name"),
+        unopened = F.regexp_replace("value", _SENTENCE_OPENER, "")
+        candidates = (
+            lake.cells_of(texts.select(*COLUMN))
+            .withColumn("inner_names", _words(_CAPITALIZED_WORD, unopened))
+            .withColumn("name", F.explode(F.array_distinct(_words(_CAPITALIZED_WORD))))
+            .select(
+                *COLUMN,
+                "file_id",
+                "row_no",
+                "name",
+                F.lower("name").alias("word"),
+                F.array_contains("inner_names", F.col("name")).alias("is_inner"),
+            )
         )
-        candidates = materialize(candidates.withColumn("word", F.lower("name")), "candidates")
+        candidates = materialize(candidates, "candidates")
         kinds = materialize(self.classify(candidates.select("word").distinct()), "kinds")
         names = kinds.where(F.col("kind") != ORDINARY)
-        return join_lookup(candidates, names, ["word"], ["file_id", "row_no"]).drop("word")
+        return (
+            join_lookup(candidates, names, ["word"], ["file_id", "row_no"])
+            .where(F.col("is_inner") | (F.col("log_odds") >= OPENER_LOG_ODDS))
+            .drop("word", "is_inner")
+        )
 
     def classify(self, words: DataFrame) -> DataFrame:
-        """Give each distinct lower-cased `word` its likeliest `kind`."""
+        """Give each lower-cased `word` its likeliest `kind`, with `log_odds` against ordinary."""
         totals = dict(self.word_counts.groupBy("kind").agg(F.sum("count")).collect())
         kinds = F.lit(list(totals)).cast("array<string>")
         total = F.map_from_arrays(kinds, F.lit(list(totals.values())).cast("array<long>"))
@@ -97,11 +114,15 @@ class EntityTagger:
         log_spelling = F.col("log_spelling") + F.log(F.lit(_BACKOFF_WEIGHT))
         if_seen = F.log((1 - _BACKOFF_WEIGHT) * frequency + F.exp(log_spelling))
         likelihood = F.round(F.coalesce(if_seen, log_spelling), 6)
+        if_ordinary = F.max(F.when(F.col("kind") == ORDINARY, likelihood))
         return (
             self._with_spelling_likelihood(words.withColumn("kind", F.explode(kinds)))
             .join(self.word_counts, ["kind", "word"], "left")
             .groupBy("word")
-            .agg(F.max_by("kind", F.struct(likelihood, "kind")).alias("kind"))
+            .agg(
+                F.max_by("kind", F.struct(likelihood, "kind")).alias("kind"),
+                (F.max(likelihood) - if_ordinary).alias("log_odds"),
+            )
         )
 
     def _with_spelling_likelihood(self, hypotheses: DataFrame) -> DataFrame:
@@ -139,8 +160,8 @@ def label_from_tags(texts: DataFrame, tags: DataFrame, min_share: float = 0.1) -
     return counted.withColumns({"entity_label": label, "entity_share": entity_share})
 
 
-def _words(pattern: str) -> Column:
-    return F.regexp_extract_all("value", F.lit(pattern), 0)
+def _words(pattern: str, text: Column | str = "value") -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
 def _trigrams(words: DataFrame) -> DataFrame:

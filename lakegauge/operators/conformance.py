@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import is_usable_format, parse_with_format
 from lakegauge.functions.traits import Trait, value_traits
-from lakegauge.functions.values import INT32_RANGE, null_if_missing
-from lakegauge.lake import COLUMN, TABLE, Lake, ordered_list
+from lakegauge.functions.values import INT32_RANGE
+from lakegauge.lake import COLUMN, TABLE, Lake, field_at, ordered_list
 from lakegauge.toolkit.scratch import materialize
 
 # What each declared type demands of a value. Any other type accepts everything.
@@ -96,7 +96,7 @@ def judge_records(lake: Lake, manifest: DataFrame) -> DataFrame:
 
     def columns_at_fault(breaks, limit: str) -> Column:
         def is_broken(rule: Column) -> Column:
-            return breaks(null_if_missing(F.get("field_values", rule["column_no"])), rule[limit])
+            return breaks(field_at(rule["column_no"]), rule[limit])
 
         return F.coalesce(F.filter("rules", is_broken)["column_name"], F.array())
 

@@ -101,13 +101,14 @@ def type_breakers(lake: Lake, min_percent: int = 90) -> DataFrame:
     value = F.col("value")
 
     def nearly(kind: Trait) -> Column:
-        fitting, rows = F.count_if(has_trait(kind)), F.count("*")
+        fitting, rows = F.sum(F.when(has_trait(kind), F.col("count"))), F.sum("count")
         found = F.struct(F.lit(kind.name).alias("expected_kind"), F.lit(int(kind)).alias("trait"))
         return F.when((fitting < rows) & (100 * fitting >= min_percent * rows), found)
 
     suspects = lake.named(
         lake.values()
-        .withColumn("traits", value_traits(value))
+        .groupBy(*COLUMN_ID, value_traits(value).alias("traits"))
+        .count()
         .groupBy(*COLUMN_ID)
         .agg(F.coalesce(*map(nearly, BREAKABLE_KINDS)).alias("nearly"))
         .where(F.col("nearly").isNotNull())

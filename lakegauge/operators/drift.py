@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.lake import COLUMN, TABLE, Lake
@@ -12,23 +12,41 @@ from lakegauge.toolkit.ordering import with_previous
 LANDING_ORDER = ["landed_at", "file_id"]
 MIN_NULL_SHIFT = Fraction(1, 4)
 
+_STEP = ["file_id", *TABLE, "previous_file_id"]
+
 
 def schema_drift(lake: Lake) -> DataFrame:
     """The files whose column names differ from those of the table's previous file."""
-    files = lake.files.select(*TABLE, *LANDING_ORDER, "column_names")
-    names, earlier = F.col("column_names"), F.col("previous.column_names")
+    names, earlier = F.col("column_names"), F.col("earlier_names")
     reordered = F.array_intersect(names, earlier) != F.array_intersect(earlier, names)
+    return _changed_headers(lake).select(
+        *_STEP,
+        F.array_except(names, earlier).alias("added_columns"),
+        F.array_except(earlier, names).alias("removed_columns"),
+        reordered.alias("reordered"),
+    )
+
+
+def renamed_columns(lake: Lake) -> DataFrame:
+    """The names that a file seems to use in place of a name that the previous file had.
+
+    Appending by name splits such a column into two half-empty ones. The `evidence` is spelling if a
+    lost name differs only in case and punctuation, and else position if one stood in that place.
+    """
+
+    def bare(name: Column) -> Column:
+        return F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""))
+
+    new_name, lost = F.col("new_name"), F.array_except("earlier_names", "column_names")
+    by_spelling = F.get(F.filter(lost, lambda name: bare(name) == bare(new_name)), 0)
+    in_place = F.get("earlier_names", F.col("position"))
+    old_name = F.coalesce(by_spelling, F.when(F.array_contains(lost, in_place), in_place))
+    evidence = F.when(by_spelling.isNotNull(), "spelling").otherwise("position")
     return (
-        with_previous(files, TABLE, LANDING_ORDER, ["file_id", "column_names"])
-        .where(names != earlier)
-        .select(
-            "file_id",
-            *TABLE,
-            F.col("previous.file_id").alias("previous_file_id"),
-            F.array_except(names, earlier).alias("added_columns"),
-            F.array_except(earlier, names).alias("removed_columns"),
-            reordered.alias("reordered"),
-        )
+        _changed_headers(lake)
+        .select("*", F.posexplode("column_names").alias("position", "new_name"))
+        .where(~F.array_contains("earlier_names", new_name) & old_name.isNotNull())
+        .select(*_STEP, old_name.alias("old_name"), new_name, evidence.alias("evidence"))
     )
 
 
@@ -62,3 +80,13 @@ def profile_drift(lake: Lake, min_shift: Fraction = MIN_NULL_SHIFT) -> DataFrame
             F.expr("previous.null_row_count / previous.record_count").alias("previous_null_share"),
         )
     )
+
+
+def _changed_headers(lake: Lake) -> DataFrame:
+    files = lake.files.select(*TABLE, *LANDING_ORDER, "column_names")
+    return (
+        with_previous(files, TABLE, LANDING_ORDER, ["file_id", "column_names"])
+        .withColumn("previous_file_id", F.col("previous.file_id"))
+        .withColumn("earlier_names", F.col("previous.column_names"))
+        .where("column_names != earlier_names")
+    )

@@ -1,6 +1,6 @@
-"""Records and files that were delivered more than once.
+"""Records, files and tables that a lake holds more than once.
 
-Both are compared by SHA-256, so 32 bytes are shuffled in place of the content.
+All are compared by SHA-256, so 32 bytes are shuffled in place of the content.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.names import parent_folder
 from lakegauge.lake import TABLE, Lake
+from lakegauge.operators.value_classes import ValueClasses
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
 
@@ -30,6 +31,65 @@ def duplicate_records(lake: Lake) -> DataFrame:
     return lake.files.select(*TABLE).distinct().join(counts, TABLE, "left").fillna(0)
 
 
+def overlapping_exports(lake: Lake) -> DataFrame:
+    """The files with records that an earlier file of their table had already delivered.
+
+    A file `is_redundant` if it has no others; dropping all such files loses no distinct record.
+    """
+    per_file = (
+        lake.aligned_records()
+        .groupBy("file_id", digest(F.to_json("aligned_values")).alias("record"))
+        .count()
+    )
+    landed = lake.files.select("file_id", *TABLE, "landed_at")
+    first = F.min(F.struct("landed_at", "file_id", "count")).alias("first")
+    new_records = (
+        join_lookup(per_file, landed, ["file_id"], ["record"])
+        .groupBy("record", *TABLE)
+        .agg(first)
+        .groupBy("first.file_id")
+        .agg(F.sum("first.count").alias("new_records"))
+    )
+    known = F.col("record_count") - F.zeroifnull("new_records")
+    return (
+        lake.sized_files()
+        .join(new_records, "file_id", "left")
+        .where(known > 0)
+        .select(
+            "file_id",
+            *TABLE,
+            "file_name",
+            "record_count",
+            known.alias("known_records"),
+            F.col("new_records").isNull().alias("is_redundant"),
+        )
+    )
+
+
+def table_copies(lake: Lake, min_share: float = 0.5) -> DataFrame:
+    """The tables, such as backups, whose records mostly recur in another table of their schema.
+
+    A record counts as the bag of its values, so renamed and reordered columns do not hide a copy.
+    `containment` is the share of the table's distinct records that `copy_of` holds too.
+    """
+    values = F.sort_array(F.array_compact("aligned_values"))
+    records = (
+        lake.aligned_records()
+        .groupBy(*TABLE, F.lit("").alias("column_name"), digest(F.to_json(values)).alias("value"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    classes = ValueClasses.of_named(records)
+    pairs = classes.with_totals(classes.mostly_shared(min_share, "first_table != second_table"))
+    return pairs.select(
+        "schema_name",
+        F.col("first_table").alias("table_name"),
+        F.col("second_table").alias("copy_of"),
+        F.col("distinct1").alias("distinct_records"),
+        F.col("shared_values").alias("shared_records"),
+        (F.col("shared_values") / F.col("distinct1")).alias("containment"),
+    ).where(F.col("containment") >= min_share)
+
+
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Every non-empty file that has the same bytes as an older one, with that original.
 

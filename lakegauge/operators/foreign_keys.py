@@ -6,7 +6,7 @@ A key column has a value, no value twice, and at most one null.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, TABLE, Lake
+from lakegauge.lake import COLUMN, TABLE, Lake, table_field
 from lakegauge.operators.keys import composite_keys
 from lakegauge.operators.value_classes import FIRST, PAIR, ValueClasses, as_first
 from lakegauge.toolkit.joins import join_lookup, tiled_join
@@ -137,9 +137,9 @@ def _paired_counts(lake: Lake, column_pairs: DataFrame) -> DataFrame:
     wanted = column_pairs.groupBy(*TABLE).agg(
         F.collect_set(F.array("place1", "place2")).alias("pairs")
     )
-    first, second = (F.get("aligned_values", F.col("column_name")[side]) for side in (0, 1))
+    first, second = (table_field(F.col("column_name")[side]) for side in (0, 1))
     return (
-        join_lookup(lake.aligned_records(), wanted, TABLE, ["file_id", "row_no"])
+        join_lookup(lake.placed_records, wanted, TABLE, ["file_id", "row_no"])
         .withColumn("column_name", F.explode("pairs"))
         .where(first.isNotNull() & second.isNotNull())
         .groupBy(*COLUMN, F.array(first, second).alias("value"))

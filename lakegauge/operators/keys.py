@@ -11,7 +11,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake, explode_columns, with_column_id
+from lakegauge.lake import (
+    COLUMN,
+    COLUMN_ID,
+    TABLE,
+    Lake,
+    explode_columns,
+    table_field,
+    with_column_id,
+)
 from lakegauge.operators.duplicates import duplicate_records
 from lakegauge.toolkit.joins import join_lookup, tiled_join
 from lakegauge.toolkit.scratch import materialize
@@ -180,16 +188,16 @@ def _value_pairs(lake: Lake, candidates: DataFrame, probes: DataFrame, wanted: C
         .agg(F.collect_list(F.struct("place1", "probes", "partners")).alias("anchors"))
     )
 
-    def hashes(value: Column, names: list[str]) -> list[Column]:
+    def hashes(value: str, names: list[str]) -> list[Column]:
         return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(names)]
 
     anchors = materialize(per_table, "anchors")
     return (
-        join_lookup(lake.aligned_records(), anchors, TABLE, ["file_id", "row_no"])
-        .select("file_id", "row_no", "aligned_values", F.inline("anchors"))
-        .withColumn("value1", F.get("aligned_values", F.col("place1")))
+        join_lookup(lake.placed_records, anchors, TABLE, ["file_id", "row_no"])
+        .select("*", F.inline("anchors"))
+        .withColumn("value1", table_field(F.col("place1")))
         .where(wanted)
-        .select("aligned_values", "partners", *hashes(F.col("value1"), _VALUE1))
-        .select("aligned_values", *_VALUE1, F.inline("partners"))
-        .select("candidate", *_VALUE1, *hashes(F.get("aligned_values", F.col("place2")), _VALUE2))
+        .select("*", F.inline("partners"))
+        .withColumn("value2", table_field(F.col("place2")))
+        .select("candidate", *hashes("value1", _VALUE1), *hashes("value2", _VALUE2))
     )

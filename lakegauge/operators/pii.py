@@ -64,10 +64,10 @@ def label_columns(
 
 def label_by_name(name: Column, rules: Mapping[str, Sequence[str]]) -> Column:
     """The first label with a phrase whose words follow each other in the name; otherwise null."""
+
+    def any_of(phrases: Sequence[str]) -> str:
+        return "|".join(f" {' '.join(re.findall('[a-z]+', text.lower()))} " for text in phrases)
+
     words = name_words(name)
-    labels = (
-        F.when(words.contains(f" {' '.join(re.findall('[a-z]+', phrase.lower()))} "), label)
-        for label, phrases in rules.items()
-        for phrase in phrases
-    )
+    labels = (F.when(words.rlike(any_of(rules[label])), label) for label in rules if rules[label])
     return F.coalesce(*labels, F.lit(None).cast("string"))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.functions.names import is_csv_path
 from lakegauge.lake import COLUMN_ID, TABLE
-from lakegauge.operators import drift, duplicates, inventory
+from lakegauge.operators import drift, duplicates, formats, inventory
 from lakegauge.sources.connection import request_coverage
-from lakegauge.sources.tables import read_landed_lake, read_table
+from lakegauge.sources.csv_files import StoredScan
+from lakegauge.sources.tables import read_landed_lake, read_stored_files, read_table
 
 
 def scan_connection(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +56,11 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.schema_drift(read_landed_lake(spark, folder))
 
 
+def renamed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that seem to go by a new name since their table's previous file."""
+    return drift.renamed_columns(read_landed_lake(spark, folder))
+
+
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The columns whose type or share of nulls changed from one file to the next."""
     return drift.profile_drift(read_landed_lake(spark, folder))
@@ -67,3 +74,20 @@ def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that were delivered more than once, each with its original."""
     return duplicates.duplicate_files(read_table(spark, folder, "lake_files"))
+
+
+def overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that repeat records of earlier files, marking those that add nothing."""
+    return duplicates.overlapping_exports(read_landed_lake(spark, folder))
+
+
+def table_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables, such as forgotten backups, whose records mostly lie in another table too."""
+    return duplicates.table_copies(read_landed_lake(spark, folder))
+
+
+def wrong_delimiters(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that read as one column because they use semicolons, tabs or bars."""
+    files = read_stored_files(spark, folder).where(is_csv_path(F.col("file_path")))
+    suspects = formats.wrong_delimiters(StoredScan(files).lake())
+    return suspects.select("file_path", "delimiter", "field_count", "record_count", "fitting_share")

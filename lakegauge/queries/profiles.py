@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.lake import COLUMN, FILE_COLUMN, TABLE, Lake
-from lakegauge.operators import distributions, profile, warehouse
+from lakegauge.operators import distributions, formats, profile, warehouse
 from lakegauge.operators.profile import STATISTICS
 from lakegauge.sinks.documents import profile_document, write_documents
 from lakegauge.sources.tables import read_landed_lake, read_tables, read_warehouse
@@ -33,6 +33,11 @@ def is_date_column(spark: SparkSession, folder: str) -> DataFrame:
     return described.select(*FILE_COLUMN, "is_date_column", "date_kind")
 
 
+def infer_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that hold dates in any of the usual formats, each with its format."""
+    return formats.infer_date_formats(read_landed_lake(spark, folder))
+
+
 def profile_files(spark: SparkSession, folder: str) -> DataFrame:
     """All statistics of every column of every file, one row each."""
     profiles = profile.profile_files(read_landed_lake(spark, folder))

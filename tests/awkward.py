@@ -34,6 +34,7 @@ POOLS = [
     ["2024-01-05", "2023-02-29", "2024-1-5", "0000-01-01", "31/12/1999", "31/04/2000", "19991231"],
     ["2025-03-09 02:30:00", "2024-01-01 23:59:59.123456", "2024-01-01 00:00:00.5"],
     ["2025-03-09 02:30:00", "2024-01-01 23:59:60", "2024-01-01 24:00:00", "2024-02-30 01:00:00"],
+    ["01/02/2024", "12/11/1999", "03/03/2003"],
     ["00:00:00", "23:59:59", "12:30:00"],
     ["a@example.com", "see b.c@example.org", "10.0.0.1", "(212) 555-0100", "x@y"],
     ['say "hi"', "a,b", "line\r\nbreak", "cr\rcr", '"', "back\\slash", "w" * 3000],
@@ -64,6 +65,7 @@ RAW_FILES = {
     "shop/items/quotes.csv": b'\n"i\nd",,i\n"a"b"c,x"y,"""",\n'.replace(b",\n", b"\n"),
     "shop/items/spaces.csv": b'a\n" "\n""\n  \n "x\n\x0c\n',
     "shop/items/header only.csv": b"a,a,,A,a.1",
+    "shop/items/tabs.csv": b"a;\tb\tc\n1\t2\t3\n1\t2\n",
     "shop/items/copy.csv": b"id\n1\n",
     "007/2024/\u00f8\U00020bb7.csv": b"NA;b\n1;2\n",
 }

@@ -262,6 +262,20 @@ def schema_drift(data):
                 yield new.key, *table.key, old.key, added, removed, kept != sorted(kept)
 
 
+def renamed_columns(data):
+    def bare(name):
+        return "".join(filter(str.isalnum, name)).lower()
+
+    for table in data.tables:
+        for old, new in pairwise(landing_order(table.files)):
+            lost = [name for name in old.names if name not in new.names]
+            for place, name in enumerate(new.names):
+                guesses = [(other, "spelling") for other in lost if bare(other) == bare(name)]
+                guesses += [(other, "position") for other in lost if old.names.index(other) == place]
+                if guesses and name not in old.names:
+                    yield new.key, *table.key, old.key, guesses[0][0], name, guesses[0][1]
+
+
 def profile_drift(data):
     for table in data.tables:
         for name in table.columns:
@@ -282,6 +296,39 @@ def duplicate_records(data):
         yield *table.key, table.size, len(sizes), repeated, spread, max(sizes, default=0)
 
 
+def overlapping_exports(data):
+    for table in data.tables:
+        by_file = grouped(zip(table.origins, table.records, strict=True), lambda pair: pair[0][0].key)
+        seen = set()
+        for file in landing_order(table.files):
+            records = [record for _, record in by_file[file.key]]
+            if known := sum(record in seen for record in records):
+                yield file.key, *table.key, file.name, len(records), known, known == len(records)
+            seen.update(records)
+
+
+def table_copies(data):
+    bags = {t.key: {tuple(sorted(present(record))) for record in t.records} for t in data.tables}
+    for pair in paired_tables(data.tables):
+        for table, other in (pair, pair[::-1]):
+            size, shared = len(bags[table.key]), len(bags[table.key] & bags[other.key])
+            if 2 * shared >= size > 0:
+                yield *table.key, other.name, size, shared, shared / size
+
+
+def infer_date_formats(data):
+    days = ["yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy"]
+    for column, values in data.columns.items():
+        filled, fits = present(values), {}
+        for layout in map("".join, product(days, ["", " HH:mm", " HH:mm:ss"])):
+            moments = (text.parse_moment(v, layout) for v in filled if len(v) == len(layout))
+            fits[layout] = [moment for moment in present(moments) if 1800 <= moment.year < 2200]
+        best, second, *_ = sorted(fits, key=lambda layout: -len(fits[layout]))
+        if 10 * len(fits[best]) >= 9 * len(filled) > 0:
+            span, tied = (min(fits[best]), max(fits[best])), len(fits[best]) == len(fits[second])
+            yield *column, len(filled), len(fits[best]), best, *span, tied
+
+
 def manifest_json(data):
     named = [line for line in data.manifest if line.schema_name and line.table_name]
     schemas = grouped(named, lambda line: line.schema_name).values()

@@ -219,6 +219,14 @@ def duplicate_files(data):
             yield copy.file_path, original.file_path, len(copies) + 1, len(content), same_folder
 
 
+def wrong_delimiters(data):
+    for file in readable(only_csv(contents(data))):
+        marks, delimiter = max((file.names[0].count(mark), mark) for mark in ";\t|")
+        if marks and len(file.names) == 1:
+            fitting = sum(fields[0].count(delimiter) == marks for fields in file.raw.values())
+            yield file.key, delimiter, marks + 1, len(file.raw), fitting / max(len(file.raw), 1)
+
+
 def stream_file_profiles(data):
     return process_table(data)
 
