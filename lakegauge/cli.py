@@ -125,7 +125,9 @@ def _add_source(parser: argparse.ArgumentParser, with_manifest: bool = False) ->
 def _connection(options: argparse.Namespace) -> Connection:
     password = os.environ.get(PASSWORD_VARIABLE)
     if options.request:
-        return Connection.from_request({"password": password, **json.loads(options.request.read_text())})
+        return Connection.from_request(
+            {"password": password, **json.loads(options.request.read_text())}
+        )
     return Connection(
         options.type,
         options.folder,

@@ -187,7 +187,7 @@ class Lake:
         return fields.where(is_present(F.col("value")))
 
     def cells_of(self, columns: DataFrame) -> DataFrame:
-        """The cells of some table columns only, once for each row of `columns` and with its data."""
+        """The cells of some table columns only: once per row of `columns`, with that row's data."""
         located = self.file_columns().select(*FILE_COLUMN, *COLUMN).join(columns, COLUMN)
         return self.cells_at(located)
 

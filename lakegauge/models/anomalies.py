@@ -104,7 +104,10 @@ def score_files(
         .groupBy("file_id")
         .agg(
             worst.alias("worst"),
-            *(F.max(F.when(F.col("aspect") == name, F.col("score"))).alias(name) for name in ASPECTS),
+            *(
+                F.max(F.when(F.col("aspect") == name, F.col("score"))).alias(name)
+                for name in ASPECTS
+            ),
         )
     )
     overall = F.zeroifnull("worst.score")

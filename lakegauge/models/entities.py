@@ -1,11 +1,11 @@
 """Find names of persons, places and organizations inside free text.
 
 The lake teaches the tagger. Columns with telling names, such as `last_name` and `city`, supply
-examples of each kind of name, and words that free text writes in lower case supply ordinary language.
-Each kind gets a language model of word frequencies that backs off to character trigrams for words it
-has not seen. A capitalized word is tagged with the kind whose model finds it likeliest. This needs no
-download and knows the lake's own languages, but of a word's context it sees only
-whether it opens a sentence.
+examples of each kind of name, and words that free text writes in lower case supply ordinary
+language. Each kind gets a language model of word frequencies that backs off to character trigrams
+for words it has not seen. A capitalized word is tagged with the kind whose model finds it
+likeliest. This needs no download and knows the lake's own languages, but of a word's context it
+sees only whether it opens a sentence.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ OPENER_LOG_ODDS = 7.0
 SEED_NAMES = {
     "PERSON": ("first name", "last name", "full name", "given", "surname", "family name", "author"),
     "PLACE": ("city", "town", "country", "county", "site name"),
-    "ORGANIZATION": ("company", "employer", "organization", "tenant name", "branch name", "dept name"),
+    "ORGANIZATION": (
+        "company", "employer", "organization", "tenant name", "branch name", "dept name"
+    ),
 }
 
 _CAPITALIZED_WORD = r"(?<![\p{L}\p{M}])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
@@ -55,7 +57,7 @@ class EntityTagger:
     """A trained tagger.
 
     Attributes:
-        word_counts: All that was learnt, as `kind`, lower-cased `word` and `count`. Store this table
+        word_counts: All that was learnt, as `kind`, lower-cased `word` and `count`. Store it
             to use the tagger later or on another lake.
     """
 
@@ -126,7 +128,7 @@ class EntityTagger:
         )
 
     def _with_spelling_likelihood(self, hypotheses: DataFrame) -> DataFrame:
-        """Add `log_spelling`: how likely a `kind` is to spell a `word`, one letter after another."""
+        """Add `log_spelling`: how likely a `kind` is to spell a `word`, letter by letter."""
         trigrams = _trigrams(self.word_counts).groupBy("kind", "context", "letter").count()
         contexts = trigrams.groupBy("kind", "context").agg(
             F.sum("count").alias("seen"),
@@ -135,7 +137,11 @@ class EntityTagger:
         followed = F.zeroifnull(F.try_element_at("followers", "letter"))
         chance = (followed + _SMOOTHING) / (F.zeroifnull("seen") + _SMOOTHING * _ALPHABET_SIZE)
         steps = join_lookup(
-            _trigrams(hypotheses), materialize(contexts, "contexts"), ["kind", "context"], ["word"], "left"
+            _trigrams(hypotheses),
+            materialize(contexts, "contexts"),
+            keys=["kind", "context"],
+            salt_by=["word"],
+            how="left",
         )
         return steps.groupBy("kind", "word").agg(F.sum(F.log(chance)).alias("log_spelling"))
 

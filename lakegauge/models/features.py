@@ -19,8 +19,8 @@ def column_features(
 ) -> DataFrame:
     """Each column with its counts, `null_share`, `distinct_share` and the mean of every measure.
 
-    A measure is a truth value or an integer computed from `value`. It is evaluated once per distinct
-    value and summed as an integer, so the means do not depend on the order of the data.
+    A measure is a truth value or an integer computed from `value`. It is evaluated once per
+    distinct value and summed as an integer, so the means do not depend on the order of the data.
     """
     counts = lake.value_counts() if value_counts is None else value_counts
     rows = F.col("row_count")
@@ -73,7 +73,8 @@ def with_reviews(
         .when(F.col("review_id") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    return subjects.join(latest, list(keys), "left").withColumn("split_name", split_name).drop("review_id")
+    reviewed = subjects.join(latest, list(keys), "left")
+    return reviewed.withColumn("split_name", split_name).drop("review_id")
 
 
 def in_fixed_order(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:

@@ -36,7 +36,10 @@ def examples(lake: Lake, reviews: DataFrame) -> DataFrame:
     profile = [*measures, "null_share", "distinct_share", "column_no"]
     value_counts = materialize(lake.value_counts(), "value-counts")
     columns = column_features(lake, measures, value_counts).select(
-        *COLUMN, *profile, _stems("column_name").alias("stems"), _stems("table_name").alias("table_stems")
+        *COLUMN,
+        *profile,
+        _stems("column_name").alias("stems"),
+        _stems("table_name").alias("table_stems"),
     )
     columns = materialize(columns, "columns")
 
@@ -77,7 +80,7 @@ def train(pairs: DataFrame, seed: int = 0) -> PipelineModel:
 
 def predict(model: PipelineModel, pairs: DataFrame) -> DataFrame:
     """Give each of the `examples` a `link_score` from 0 to 1; an empty model says 0.5."""
-    score = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)) if model.stages else F.lit(0.5)
+    score = F.least("prediction", F.lit(1.0)) if model.stages else F.lit(0.5)
     return model.transform(pairs).select(
         *LINK, "split_name", "reviewed_link", score.alias("link_score")
     )

@@ -45,7 +45,7 @@ WORD_SHAPES = {
 
 
 def examples(lake: Lake, reviews: DataFrame) -> DataFrame:
-    """Every column with its `features`, its `reviewed_label` if it has one, and its `split_name`."""
+    """Every column with its `features`, its `split_name` and any `reviewed_label`."""
     value, shape = F.col("value"), F.col("shape")
     by_start = F.when(value < "A", _first_fit(FIGURE_SHAPES)).otherwise(_first_fit(WORD_SHAPES))
     measures = {name: shape.eqNullSafe(name) for name in (*FIGURE_SHAPES, *WORD_SHAPES)}
@@ -72,9 +72,15 @@ def train(columns: DataFrame, seed: int = 0) -> PipelineModel:
     if row_count == 0:
         return PipelineModel([])
     labels = StringIndexer(
-        inputCol="reviewed_label", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
+        inputCol="reviewed_label",
+        outputCol="label",
+        stringOrderType="alphabetAsc",
+        # This adds a spare class, without which a forest cannot learn from a single label.
+        handleInvalid="keep",
+    )
+    forest = RandomForestClassifier(
+        numTrees=30, maxDepth=10, featureSubsetStrategy="0.4", seed=seed
     )
-    forest = RandomForestClassifier(numTrees=30, maxDepth=10, featureSubsetStrategy="0.4", seed=seed)
     return Pipeline(stages=[labels, forest]).fit(in_fixed_order(training, COLUMN, row_count))
 
 
@@ -97,11 +103,15 @@ def predict(model: PipelineModel, columns: DataFrame) -> DataFrame:
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """The `precision` and `recall` of each label on the `test` split."""
-    reviewed, predicted = (F.col(name) == F.col("label") for name in ("reviewed_label", "predicted_label"))
+    reviewed, predicted = (
+        F.col(name) == F.col("label") for name in ("reviewed_label", "predicted_label")
+    )
     correct = F.count_if(reviewed & predicted)
     return (
         predictions.where(F.col("split_name") == "test")
-        .withColumn("label", F.explode(F.array_distinct(F.array("reviewed_label", "predicted_label"))))
+        .withColumn(
+            "label", F.explode(F.array_distinct(F.array("reviewed_label", "predicted_label")))
+        )
         .groupBy("label")
         .agg(
             F.count_if(reviewed).alias("test_columns"),

@@ -22,7 +22,7 @@ def is_put() -> Column:
 
 
 def written_bytes() -> Column:
-    """The size of the file that a put wrote, which is empty without bytes; null for other notices."""
+    """The size of the file that a put wrote, 0 if it has no bytes; null for other notices."""
     return F.when(is_put(), F.zeroifnull(F.octet_length("file_bytes")).cast("long"))
 
 
@@ -47,5 +47,6 @@ def in_batches(notices: DataFrame, batches: int, time: str = "logged_at") -> lis
     starts = notices.select(F.percentile_approx(moment, fractions)).first()[0] or []
     borders = [-math.inf, *sorted(set(starts))[1:], math.inf]
     return [
-        notices.where((moment >= start) & (moment < end)) for start, end in itertools.pairwise(borders)
+        notices.where((moment >= start) & (moment < end))
+        for start, end in itertools.pairwise(borders)
     ]

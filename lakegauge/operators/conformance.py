@@ -25,7 +25,7 @@ _ANY_LENGTH = INT32_RANGE[1]
 
 
 def check_declarations(lake: Lake, manifest: DataFrame) -> DataFrame:
-    """For each line that names a column of the lake, count the rows that break its type or width."""
+    """For each line whose column is in the lake, count the rows that break its type or width."""
     value, rows = F.col("value"), F.col("count")
     met = F.when(F.col("demanded") != 0, value_traits(value).bitwiseAND(F.col("demanded")))
     # Each cell is looked at once, however many lines declare its column.

@@ -50,7 +50,7 @@ def top_patterns(lake: Lake, size: int = 5) -> DataFrame:
 
 
 def numeric_columns(lake: Lake, *aggregates: Column) -> DataFrame:
-    """The columns that hold only numbers, some finite, with `aggregates` over the column `finite`."""
+    """The columns of numbers only, some finite, with `aggregates` over their `finite` values."""
     number = F.col("number")
     return lake.named(
         lake.values()
@@ -113,7 +113,9 @@ def type_breakers(lake: Lake, min_percent: int = 90) -> DataFrame:
         .agg(F.coalesce(*map(nearly, BREAKABLE_KINDS)).alias("nearly"))
         .where(F.col("nearly").isNotNull())
     ).select(*COLUMN, "nearly.*")
-    positions = lake.file_columns().select(*FILE_COLUMN, *COLUMN, "file_name").join(suspects, COLUMN)
+    positions = lake.file_columns().select(*FILE_COLUMN, *COLUMN, "file_name").join(
+        suspects, COLUMN
+    )
     first = F.min(F.struct("file_name", "row_no"))
     return (
         lake.cells_at(positions)

@@ -65,7 +65,8 @@ def orphan_values(
     ends = F.array(
         *(
             F.struct(
-                F.col(f"{end}_table").alias("table_name"), F.col(f"{end}_column").alias("column_name")
+                F.col(f"{end}_table").alias("table_name"),
+                F.col(f"{end}_column").alias("column_name"),
             )
             for end in ("child", "parent")
         )
@@ -153,11 +154,16 @@ def _composite_candidates(lake: Lake) -> DataFrame:
     keys = composite_keys(lake, value_counts).select(
         "schema_name",
         F.col("table_name").alias("parent_table"),
-        *(F.col(name).alias(f"parent_{name}") for name in ("column1", "column2", "place1", "place2")),
+        *(
+            F.col(name).alias(f"parent_{name}")
+            for name in ("column1", "column2", "place1", "place2")
+        ),
     )
     keys = materialize(keys, "keys")
     parts = keys.select(
-        "*", F.posexplode(F.array("parent_column1", "parent_column2")).alias("part", "parent_column")
+        "*", F.posexplode(F.array("parent_column1", "parent_column2")).alias(
+            "part", "parent_column"
+        )
     )
     classes = ValueClasses.of(lake, value_counts)
     key_columns = parts.select("schema_name", "parent_table", "parent_column").toDF(*COLUMN)
@@ -170,7 +176,9 @@ def _composite_candidates(lake: Lake) -> DataFrame:
         .withColumn("unmatched", F.col("child_rows") - F.col("matched_child_rows"))
         .withColumn("nulls", F.col("record_count") - F.col("child_rows"))
     )
-    target, own = [*keys.columns, "child_table"], ["child_column", "child_place", "unmatched", "nulls"]
+    target, own = [*keys.columns, "child_table"], [
+        "child_column", "child_place", "unmatched", "nulls"
+    ]
     halves = materialize(halves.select("part", *target, *own), "halves")
     first, second = (
         halves.where(F.col("part") == part)

@@ -58,7 +58,10 @@ def infer_date_formats(
         .select(
             *COLUMN,
             "present_rows",
-            *(best[name].alias(name) for name in ("parsed_rows", "date_format", "earliest", "latest")),
+            *(
+                best[name].alias(name)
+                for name in ("parsed_rows", "date_format", "earliest", "latest")
+            ),
             best["parsed_rows"].eqNullSafe(runner_up["parsed_rows"]).alias("is_ambiguous"),
         )
     )

@@ -1,10 +1,11 @@
 """All minimal keys of a table, of any size, without trying every set of columns.
 
 Any two different rows differ in some columns, and every key must include one of those. So the
-minimal keys are the minimal sets that hit all such differences. The search keeps the minimal hitting
-sets of the differences seen so far and lets Spark test all of them in one pass over the table; each
-one that fails hands back a new difference. It ends when all of them hold (after Birnick et al.,
-"Hitting Set Enumeration with Partial Information for Unique Column Combination Discovery", 2020).
+minimal keys are the minimal sets that hit all such differences. The search keeps the minimal
+hitting sets of the differences seen so far and lets Spark test all of them in one pass over the
+table; each one that fails hands back a new difference. It ends when all of them hold (after Birnick
+et al., "Hitting Set Enumeration with Partial Information for Unique Column Combination Discovery",
+2020).
 """
 
 from pyspark.sql import DataFrame

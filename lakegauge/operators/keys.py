@@ -1,7 +1,7 @@
 """Keys and dependencies within a table. Values are exact text, and null counts as one value.
 
-Checking all pairs of columns would cost the square of a table's width for every record. So pairs are
-first ruled out by the counts of single columns, and then by the few records that share one of a
+Checking all pairs of columns would cost the square of a table's width for every record. So pairs
+are first ruled out by the counts of single columns, and then by the few records that share one of a
 column's commonest values, where counterexamples are likeliest. Whatever is left is checked on every
 record, which keeps the result exact.
 """

@@ -74,8 +74,10 @@ def profile_requested(lake: Lake, requested: DataFrame) -> DataFrame:
     return profile_files(lake.restricted_to(requested)).join(requested, FILE_COLUMN)
 
 
-def profile_declared_or_all(lake: Lake, manifest: DataFrame, last_by: str = "file_name") -> DataFrame:
-    """The profiles that a manifest asks for, or all if it matches nothing; `filtered` tells which."""
+def profile_declared_or_all(
+    lake: Lake, manifest: DataFrame, last_by: str = "file_name"
+) -> DataFrame:
+    """The profiles that a manifest asks for, marked `filtered`, or all if it matches nothing."""
     requested = requested_columns(lake, manifest, last_by)
     if requested.isEmpty():
         return unfiltered(profile_files(lake))

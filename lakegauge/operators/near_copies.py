@@ -37,7 +37,9 @@ def near_copies(lake: Lake, min_values: int = 20, min_similarity: float = 0.7) -
 
     unmatched = materialize(members.join(found, "column", "left_anti"), "unmatched")
     stand_ins = columns.groupBy("value_set").agg(ends).select(F.explode("ends").alias("column"))
-    partners = members.join(stand_ins, "column", "left_semi").toDF("match", "match_values", "bucket")
+    partners = members.join(stand_ins, "column", "left_semi").toDF(
+        "match", "match_values", "bucket"
+    )
     partners = materialize(partners, "partners")
     sizes = (F.col("distinct_values"), F.col("match_values"))
     with_all = tiled_join(unmatched, partners, ["bucket"], ["column"], ["match"]).where(
@@ -84,7 +86,9 @@ def _best_matches(candidates: DataFrame, columns: DataFrame, min_similarity: flo
         F.array(*(F.col(side)[name] for name in TABLE)) for side in ("column", "match")
     )
     matches = columns.select("column", "sketch").toDF("match", "match_sketch")
-    scored = F.struct(sketch_similarity("sketch", "match_sketch").alias("jaccard_estimate"), "match")
+    scored = F.struct(
+        sketch_similarity("sketch", "match_sketch").alias("jaccard_estimate"), "match"
+    )
     return (
         candidates.where(own_table != other_table)
         .select("column", "match")

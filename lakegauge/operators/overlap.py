@@ -50,7 +50,7 @@ def jaccard() -> Column:
 
 
 def table_pairs(lake: Lake) -> DataFrame:
-    """Each two tables of a schema, with the number of comparisons and of column names they share."""
+    """Each two tables of a schema, with their number of comparisons and of shared names."""
     columns = lake.file_columns().groupBy(*COLUMN).agg(F.count("*").alias("row_count"))
     names = ValueClasses.of_named(columns.withColumn("value", F.col("column_name")))
     tables = ["schema_name", "first_table", "second_table"]

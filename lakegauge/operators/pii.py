@@ -48,7 +48,9 @@ def label_columns(
     tested = F.arrays_zip(labels.alias("label"), F.col("shares").alias("share"))
     fired = F.get(F.filter(tested, lambda rule: (rule.share > 0) & (rule.share >= min_share)), 0)
     by_name = label_by_name(F.col("column_name"), name_rules)
-    rule_kind = F.when(fired.isNotNull(), "value").when(by_name.isNotNull(), "name").otherwise("none")
+    rule_kind = (
+        F.when(fired.isNotNull(), "value").when(by_name.isNotNull(), "name").otherwise("none")
+    )
     return (
         lake.table_columns()
         .join(measured, COLUMN_ID, "left")

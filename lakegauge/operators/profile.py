@@ -88,7 +88,9 @@ def typed_cells(lake: Lake, file_key: str = "file_id") -> DataFrame:
         F.when(F.col("data_type").isin(*data_types), F.col("value").try_cast(kind)).alias(name)
         for data_types, (name, kind) in VALUE_COLUMNS.items()
     )
-    return lake.cells_at(types).select(F.col("file").alias(file_key), "row_no", *details, *converted)
+    return lake.cells_at(types).select(
+        F.col("file").alias(file_key), "row_no", *details, *converted
+    )
 
 
 def _file_columns(lake: Lake) -> DataFrame:
@@ -124,8 +126,9 @@ def _summarize(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _summarize_distinct(value_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Also count the values as texts, as integers and as doubles, as the type is not known yet.
 
-    Only numbers are shuffled again, since all other values of a column fall into one group. Integers
-    and doubles differ only beyond 2^53, so only such wide numbers are told apart a third time.
+    Only numbers are shuffled again, since all other values of a column fall into one group.
+    Integers and doubles differ only beyond 2^53, so only such wide numbers are told apart a third
+    time.
     """
     value, number = F.col("value"), F.col("number")
     as_double = F.when(has_trait(Trait.NUMBER), value.try_cast("double") + 0.0).when(

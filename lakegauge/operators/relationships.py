@@ -117,4 +117,6 @@ def _child_to_parent(foreign_keys: DataFrame) -> DataFrame:
 
 
 def _node(columns: list[str], fields: list[str]) -> Column:
-    return F.struct(*(F.col(name).alias(field) for name, field in zip(columns, fields, strict=True)))
+    return F.struct(
+        *(F.col(name).alias(field) for name, field in zip(columns, fields, strict=True))
+    )

@@ -28,7 +28,8 @@ def distinct_sketches(lake: Lake, log_buckets: int = 14) -> DataFrame:
         lake.file_values()
         .groupBy(*FILE_COLUMN)
         .agg(
-            F.count("*").alias("present_rows"), F.hll_sketch_agg("value", log_buckets).alias("sketch")
+            F.count("*").alias("present_rows"),
+            F.hll_sketch_agg("value", log_buckets).alias("sketch"),
         )
     )
     columns = lake.file_columns().select(*FILE_COLUMN, *COLUMN)
@@ -71,7 +72,9 @@ def estimate_overlap(sketches: DataFrame) -> DataFrame:
     return (
         tiled_join(first, second, ["schema_name"], FIRST, SECOND)
         .where("first_table < second_table")
-        .select(*PAIR, "n1", "n2", sketch_similarity("sketch1", "sketch2").alias("jaccard_estimate"))
+        .select(
+            *PAIR, "n1", "n2", sketch_similarity("sketch1", "sketch2").alias("jaccard_estimate")
+        )
     )
 
 

@@ -1,9 +1,9 @@
 """A small, lossless summary of which columns share which values.
 
-Comparing columns pair by pair reads each column once per partner. Joining all values with each other
-is no better: a value held by k columns yields k² rows, billions of times over. Instead, values that
-occur in exactly the same columns are merged into one class, and only classes are paired up. A billion
-ids shared by the same twenty columns become twenty rows.
+Comparing columns pair by pair reads each column once per partner. Joining all values with each
+other is no better: a value held by k columns yields k² rows, billions of times over. Instead,
+values that occur in exactly the same columns are merged into one class, and only classes are paired
+up. A billion ids shared by the same twenty columns become twenty rows.
 """
 
 from __future__ import annotations
@@ -82,7 +82,9 @@ class ValueClasses:
         `shared_values` counts the distinct values in both, `m` the rows of the first column that
         have one of them, and `m2` those of the second, which may be drawn from a restriction.
         """
-        sides = tiled_join(self._first_side(), (second or self)._second_side(), CLASS, FIRST, SECOND)
+        sides = tiled_join(
+            self._first_side(), (second or self)._second_side(), CLASS, FIRST, SECOND
+        )
         return _summed(sides.where(pairs))
 
     def mostly_shared(

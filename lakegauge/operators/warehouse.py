@@ -109,7 +109,9 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(scan_no: int, table: str, slot: str, fields: list[T.StructField]) -> DataFrame:
         values = F.array(*(_stored_value(field).cast(_SLOTS[slot]) for field in fields))
-        slots = (f"{'col' if name == slot else 'NULL'}::{_SLOTS[name]} AS {name}" for name in _SLOTS)
+        slots = (
+            f"{'col' if name == slot else 'NULL'}::{_SLOTS[name]} AS {name}" for name in _SLOTS
+        )
         long_form = tables[table].select(F.posexplode(values))
         return long_form.selectExpr(f"{scan_no} AS scan_no", "pos AS place", *slots)
 

@@ -45,12 +45,16 @@ class OverlapCatalog:
             return
         path = F.col("file_path")
         with scratch_scope(self._spark):
-            schemas = changed.where(is_table_path(path)).select(top_folder(path).alias("schema_name"))
+            schemas = changed.where(is_table_path(path)).select(
+                top_folder(path).alias("schema_name")
+            )
             schemas = materialize(schemas.distinct(), "schemas")
             files = files.withColumn("schema_name", top_folder(path))
             stored = self._table.read().select(*PAIR, F.col("after").alias("before"))
             before = join_lookup(stored, schemas, ["schema_name"], PAIR, "left_semi")
-            after = _compared(join_lookup(files, schemas, ["schema_name"], ["file_path"], "left_semi"))
+            after = _compared(
+                join_lookup(files, schemas, ["schema_name"], ["file_path"], "left_semi")
+            )
             differences = before.join(after, PAIR, "full").where("before IS DISTINCT FROM after")
             self._table.commit(update_no, differences.withColumn("update_no", F.lit(update_no)))
 

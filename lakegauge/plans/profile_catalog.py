@@ -72,7 +72,7 @@ class ProfileCatalog:
             return remaining
 
     def add_files(self, connection: Connection, files: DataFrame) -> None:
-        """Profile those of the given `file_path`s, with their `size_bytes`, that are not known yet."""
+        """Profile the new ones of these files, given as `file_path` and `size_bytes`."""
         with scratch_scope(self._spark):
             self._add(connection, self._unknown(files), run_no=None)
 
@@ -98,11 +98,13 @@ class ProfileCatalog:
 
     def profiles(self) -> DataFrame:
         """One row per readable file and column, with the `change_id` that last wrote the file."""
-        columns = self._table.read().select("*", F.posexplode("columns").alias("column_no", "column"))
+        columns = self._table.read().select(
+            "*", F.posexplode("columns").alias("column_no", "column")
+        )
         return columns.select("*", "column.*").select(*FILE_PROFILE, "change_id")
 
     def files(self) -> DataFrame:
-        """One row per file: its `status`, its totals if it is readable, and the run that stored it."""
+        """One row per file: its `status`, its totals if readable, and the run that stored it."""
         present = self._table.read().where(F.col("status") != DELETED)
         return present.select(
             "file_path",

@@ -32,8 +32,12 @@ def crawl_profiles(spark: SparkSession, connection: Connection, output: str) ->
             profiles = profile_declared_or_all(lake, manifest, last_by="file_path")
         else:
             profiles = unfiltered(profile_files(scan_folder(spark, connection, output).lake()))
-        profiles = store(profiles.select(*FILE_PROFILE, "entry_no", "filtered"), f"{output}/profiles")
+        profiles = store(
+            profiles.select(*FILE_PROFILE, "entry_no", "filtered"), f"{output}/profiles"
+        )
 
     file = ["file_path", *TABLE, "column_count", "record_count", "filtered"]
-    write_documents(nest_profiles(profiles, file, "entry_no"), answer_document(), f"{output}/documents")
+    write_documents(
+        nest_profiles(profiles, file, "entry_no"), answer_document(), f"{output}/documents"
+    )
     return profiles.select(REQUESTED_PROFILE if connection.manifest_path else FILE_PROFILE)

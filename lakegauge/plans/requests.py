@@ -33,7 +33,8 @@ def answer_requests(
 
     Requests that ask for the same thing share one crawl, and a file is profiled once per encoding
     however many crawls cover it. `files` holds the lake as `file_path` and `file_bytes`. Below
-    `output`, `documents` gets each request's documents with its id, and `summary` the returned rows.
+    `output`, `documents` gets each request's documents with its id, and `summary` the returned
+    rows.
     """
     with scratch_scope(requests.sparkSession):
         resolved = resolve_requests(requests)
@@ -42,7 +43,9 @@ def answer_requests(
         outcomes = _file_outcomes(covered, files, manifest)
         answers = materialize(_answers(covered.join(outcomes, _READING)), "answers")
 
-        listed = answers.where("listed").select(*CRAWL, "file_path", answer_document().alias("json"))
+        listed = answers.where("listed").select(
+            *CRAWL, "file_path", answer_document().alias("json")
+        )
         addressed = tiled_join(valid, listed, CRAWL, ["request_id"], ["file_path"])
         envelope = F.format_string('{"request_id":%d,"document":%s}', "request_id", "json")
         write_documents(addressed, envelope, f"{output}/documents")
@@ -80,7 +83,7 @@ def _file_outcomes(covered: DataFrame, files: DataFrame, manifest: DataFrame) ->
 
 
 def _answers(crawled: DataFrame) -> DataFrame:
-    """Decide for each crawl whether it is `filtered`, which files are `listed`, and their columns."""
+    """Decide if each crawl is `filtered`, which files are `listed`, and with which columns."""
     last_files = (
         crawled.where(F.col("wants_manifest") & F.col("declared").isNotNull())
         .groupBy(*CRAWL, *TABLE)
@@ -94,7 +97,9 @@ def _answers(crawled: DataFrame) -> DataFrame:
         join_lookup(marked, filtered, CRAWL, ["file_path"], "left")
         .fillna(False, ["is_last", "filtered"])
         .withColumn("listed", (F.col("status") == OK) & (F.col("is_last") | ~F.col("filtered")))
-        .withColumn("columns", F.when(F.col("filtered"), declared_columns).otherwise(F.col("columns")))
+        .withColumn(
+            "columns", F.when(F.col("filtered"), declared_columns).otherwise(F.col("columns"))
+        )
     )
 
 

@@ -32,7 +32,7 @@ def recrawl_upsert(
 
 
 def recrawl_overlap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Compare the lake into `<output>/catalog`, apply `lake_changes`, and tell which pairs changed."""
+    """Compare the lake into `<output>/catalog`, apply `lake_changes`, and tell what changed."""
     files, notices = read_stored_files(spark, folder), read_table(spark, folder, "lake_changes")
     catalog = OverlapCatalog(spark, f"{output_folder(spark, output)}/catalog")
     catalog.load(files)

@@ -8,8 +8,10 @@ from lakegauge.sources.tables import read_landed_lake
 from lakegauge.toolkit.scratch import output_folder, store
 
 
-def approx_distinct_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Distinct counts of table columns, merged from the per-file sketches in `<output>/sketches`."""
+def approx_distinct_counts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Distinct counts of table columns, merged from per-file sketches in `<output>/sketches`."""
     path = f"{output_folder(spark, output)}/sketches"
     stored = store(sketches.distinct_sketches(read_landed_lake(spark, folder)), path)
     return sketches.estimate_distinct(stored)

@@ -9,7 +9,7 @@ from lakegauge.toolkit.scratch import output_folder, store
 
 
 def table_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The table pairs that an overlap run compares, with their cost and how alike their headers are."""
+    """The table pairs of an overlap run, with their cost and how alike their headers are."""
     return overlap.table_pairs(read_landed_lake(spark, folder))
 
 

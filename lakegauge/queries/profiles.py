@@ -62,7 +62,7 @@ def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_dataframes(spark: SparkSession, folder: str) -> DataFrame:
-    """Profiles of the wide text tables `employees` and `timecards`, without a detour through CSV."""
+    """Profiles of the wide text tables `employees` and `timecards`, with no detour through CSV."""
     lake = Lake.of_tables(read_tables(spark, folder, ["employees", "timecards"]))
     columns = ["table_name", "column_name", "column_no", "record_count", *STATISTICS]
     return profile.profile_files(lake).select(*columns)
@@ -89,5 +89,5 @@ def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_breakers(spark: SparkSession, folder: str) -> DataFrame:
-    """The few values that keep a column from being numeric or a date, and where they first occur."""
+    """The few values that keep a column from being numeric or a date, and where they occur."""
     return distributions.type_breakers(read_landed_lake(spark, folder))

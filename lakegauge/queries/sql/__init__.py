@@ -11,10 +11,14 @@ _SHARED = "shared_relations"
 def stated_queries() -> list[str]:
     """The names of the queries that have SQL."""
     names = {file.name for file in files(__package__).iterdir()}
-    return sorted({name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {_SHARED})
+    return sorted(
+        {name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {_SHARED}
+    )
 
 
 def plain_sql(query: str) -> str:
     """One self-contained statement over views that are named after the input tables."""
-    shared, own = (files(__package__).joinpath(f"{name}.sql").read_text() for name in (_SHARED, query))
+    shared, own = (
+        files(__package__).joinpath(f"{name}.sql").read_text() for name in (_SHARED, query)
+    )
     return f"WITH\n{shared}SELECT * FROM (\n{own})"

@@ -15,7 +15,7 @@ def profile_document() -> Column:
 
 
 def table_document() -> Column:
-    """A table's names and its `columns`, be they declarations or the profiles of declared columns."""
+    """A table's names and its `columns`: declarations, or the profiles of declared columns."""
     return _document(*TABLE, "columns")
 
 

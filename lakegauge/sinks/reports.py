@@ -46,7 +46,7 @@ def write_report(comparisons: DataFrame, path: str) -> None:
 
 
 def write_manifest(lines: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write declared columns as a folder of CSV parts that `read_manifest` reads back in `order`."""
+    """Write declared columns as a folder of CSV parts, which `read_manifest` reads in `order`."""
     fields = (F.col(name).alias(name.upper()) for name in FIELDS if name in lines.columns)
     _exact_csv(lines.orderBy(*order).select(*fields).write).option("quoteAll", True).csv(path)
 

@@ -1,8 +1,9 @@
 """Cut large CSV files into blocks of whole records, so that many tasks can read one file.
 
-A line break may lie inside quotes, and no piece of a file can tell that by itself. But a line starts
-in only one of two states, inside quotes or outside. Each piece therefore reports how it would end in
-either case, and a window over those few bytes per piece works out which case is the real one.
+A line break may lie inside quotes, and no piece of a file can tell that by itself. But a line
+starts in only one of two states, inside quotes or outside. Each piece therefore reports how it
+would end in either case, and a window over those few bytes per piece works out which case is the
+real one.
 """
 
 from functools import partial

@@ -48,7 +48,7 @@ class Connection:
     """A folder of CSV files, and optionally a manifest on the same storage.
 
     Attributes:
-        connection_type: `LocalStorage`, `FTP` or `SFTP`. Local files are UTF-8, remote ones Latin-1.
+        connection_type: `LocalStorage`, whose files are UTF-8, or `FTP` or `SFTP`, with Latin-1.
         folder: The root of the crawl. With `LocalStorage`, a path that all executors see, or a URI
             such as `s3://bucket/lake`.
         mount_point: Where a remote host's tree is mounted or mirrored. If it is given, files are
@@ -152,7 +152,11 @@ def request_coverage(requests: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
     )
     covered = join_lookup(
-        resolve_requests(requests), materialize(folders, "folders"), ["folder"], ["request_id"], "left"
+        resolve_requests(requests),
+        materialize(folders, "folders"),
+        keys=["folder"],
+        salt_by=["request_id"],
+        how="left",
     )
     totals = (
         F.when(F.col("status") == "ok", F.zeroifnull(name)).alias(name)

@@ -177,7 +177,9 @@ class TreeScan(CsvScan):
 
     def _readable_blocks(self, only: DataFrame | None) -> DataFrame:
         blocks = _restricted(self._blocks.where(F.col("record_count") > 0), only)
-        return self._fetched(blocks.withColumn("column_count", F.size("header_names")).drop(*_VERDICT))
+        return self._fetched(
+            blocks.withColumn("column_count", F.size("header_names")).drop(*_VERDICT)
+        )
 
     def _fetched(self, blocks: DataFrame) -> DataFrame:
         fetched = self._tree.read_ranges(blocks.repartition(self._tasks, "file_path", "start"))

@@ -26,7 +26,7 @@ def declarations(lines: DataFrame) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, location: FileTree) -> DataFrame:
-    """Read the declarations of one CSV file, or of a folder's CSV parts in the order of their names.
+    """Read the declarations of one CSV file, or of a folder's CSV parts in name order.
 
     `line_no` runs from 1 without gaps. Headers are the field names in upper case; other columns are
     ignored.
@@ -47,7 +47,9 @@ def read_manifest(spark: SparkSession, location: FileTree) -> DataFrame:
         lines_in_part = F.col("record_count")
         headers = with_running_total(scan.files, [], ["file_path"], lines_in_part, "earlier_lines")
     records = scan.lake().records_with(headers.select("file_id", "column_names", "earlier_lines"))
-    positions = {name: F.array_position("column_names", name.upper()).cast("int") for name in FIELDS}
+    positions = {
+        name: F.array_position("column_names", name.upper()).cast("int") for name in FIELDS
+    }
     fields = (F.get("field_values", at - 1).alias(name) for name, at in positions.items())
     line_no = (F.col("earlier_lines") + F.col("row_no")).alias("line_no")
     return materialize(declarations(records.select(line_no, *fields)), "manifest")

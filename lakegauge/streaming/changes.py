@@ -28,7 +28,7 @@ class FileCatalogStream:
         self._table = BatchTable(spark, f"{folder}/table", _CATALOG_SCHEMA, _merge_paths)
 
     def load(self, files: DataFrame) -> None:
-        """Before the first run, record the `file_path`, `modified_at` and size of existing files."""
+        """Before the first run, record the path, `modified_at` and size of the existing files."""
         untouched = files.select(
             "file_path",
             F.lit(True).alias("is_present"),

@@ -14,7 +14,10 @@ BYTES_PER_BATCH = 256 * 1024**3
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, however old the files are."""
     reader = spark.readStream.schema(schema).options(**file_stream_options(bytes_per_batch))
@@ -44,7 +47,7 @@ def start_batches(
     folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Call `handle` with each batch and its number, from 1. It may get a batch again after a stop."""
+    """Call `handle` with each batch and its number, from 1. After a stop, one may come again."""
 
     def in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):

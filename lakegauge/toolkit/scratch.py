@@ -35,7 +35,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that a caller chose for a job's results, or else a new one in the shared folder."""
+    """The folder that a caller chose for a job's results, or a new one in the shared folder."""
     return chosen or scratch_path(spark, "output")
 
 

@@ -30,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Repartition a scan that has too few splits to occupy the cluster; leave others as they are."""
+    """Repartition a scan if, and only if, it has too few splits to occupy the cluster."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() > cores:
         return rows

@@ -16,12 +16,13 @@ from tests.brute_force.text import column_names
 START = datetime(2025, 3, 8, 23)
 TEXT, LONG, MOMENT = pa.string(), pa.int64(), pa.timestamp("us")
 NAMES = ["id", "Id", "a", "a", "a.1", "", None, "NA", " a", "first_name", "x`y.z", 'q"\n', "E-Mail"]
+DECISIONS = [True, False, None]
 NULLS = [None, "", "NA", "null", "#N/A N/A", "-nan"]
 POOLS = [
     ["1", "01", "+1", " 1\t", "2", "-0", "0", "000", "3"],
     ["1", "2", "3", "4", "5", "6", "7"],
     ["2147483647", "-2147483648", "02147483647", "0" * 50 + "7", "\x0b7\x0c"],
-    ["2147483648", "9007199254740992", "9007199254740993", "+9007199254740993", "-9007199254740993"],
+    [str(2**31), str(2**53), str(2**53 + 1), f"+{2**53 + 1}", f"-{2**53 + 1}"],
     ["9223372036854775807", "9223372036854775808", "18446744073709551615", "-0", "0"],
     ["18446744073709551616", "018446744073709551616", "-9223372036854775809", "9" * 400, "5"],
     ["1e3", "1000", "1000.", ".5", "0.50", "-0.0", "0", "1E-400", " 2.5\n"],
@@ -77,7 +78,7 @@ def write_awkward_tables(folder, seed=0):
     files = _random_files(rng) | _related_files(rng)
     raw = RAW_FILES | {f"{path}.csv": _as_csv(rng, files[path]) for path in list(files)[::2]}
     columns = sorted(
-        {(*path.split("/")[:2], name) for path, rows in files.items() for name in column_names(rows[0])}
+        {(*path.split("/")[:2], name) for path in files for name in column_names(files[path][0])}
     )
     tables = {
         **_landed_tables(rng, files),
@@ -99,7 +100,9 @@ def write_empty_tables(folder, like):
 
 
 def _table(rows, **types):
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+    return pa.Table.from_pylist(
+        [dict(zip(types, row, strict=True)) for row in rows], pa.schema(types)
+    )
 
 
 def _moment(rng):
@@ -118,10 +121,14 @@ def _random_files(rng):
                     [rng.choice(NULLS if rng.random() < gaps else pools[entry]) for entry in header]
                     for _ in range(rng.choice([0, 1, 2, 4, 12]))
                 ]
-                rows = [rng.choice([r[:-1], [*r, "9"]]) if rng.random() < ragged else r for r in rows]
+                rows = [
+                    rng.choice([r[:-1], [*r, "9"]]) if rng.random() < ragged else r for r in rows
+                ]
                 files[f"{schema}/{table}/{name}"] = [header, *rows]
     for place, pool in enumerate(POOLS):
-        files[f"pools/p{place}/whole"] = [["v", "gap"], *([value, value] for value in pool), pool[:1]]
+        files[f"pools/p{place}/whole"] = [
+            ["v", "gap"], *([value, value] for value in pool), pool[:1]
+        ]
     return files
 
 
@@ -156,7 +163,8 @@ def _related_files(rng):
 def _as_csv(rng, rows):
     out = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    csv.writer(out, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n", "\r"])).writerows(rows)
+    line_end = rng.choice(["\n", "\r\n", "\r"])
+    csv.writer(out, quoting=quoting, lineterminator=line_end).writerows(rows)
     return out.getvalue().encode(rng.choice(["utf-8", "utf-8-sig"]))
 
 
@@ -164,7 +172,7 @@ def _landed_tables(rng, files):
     ids = dict(zip(files, rng.sample(range(-5, 500), len(files)), strict=True))
     headers = [(ids[path], *path.split("/"), rows[0], _moment(rng)) for path, rows in files.items()]
     records = [
-        (ids[path], 3 * no, row) for path, rows in files.items() for no, row in enumerate(rows[1:], 1)
+        (ids[path], 3 * no, row) for path in files for no, row in enumerate(files[path][1:], 1)
     ]
     records.append((9999, 1, ["left", "over"]))
     rng.shuffle(records)
@@ -178,7 +186,9 @@ def _landed_tables(rng, files):
 
 
 def _raw_tables(rng, raw):
-    paths = [*rng.sample([p for p in raw if not p.startswith("linked")], 12), "new/t/x.csv", "new.csv"]
+    paths = [
+        *rng.sample([p for p in raw if not p.startswith("linked")], 12), "new/t/x.csv", "new.csv"
+    ]
     notices = []
     for change_id in range(50):
         changed_at = _moment(rng)
@@ -191,16 +201,22 @@ def _raw_tables(rng, raw):
         (
             request_id,
             rng.choice([*["LocalStorage", "FTP", "SFTP"] * 4, "ftp", "", None]),
-            rng.choice(["", "/", "shop", "shop//", "sho", "shop/orders", "sliding", "/shop", "%", None]),
+            rng.choice(
+                ["", "/", "shop", "shop//", "sho", "shop/orders", "sliding", "/shop", "%", None]
+            ),
             rng.choice(["m.csv", " ", "", None]),
             rng.choice([*["files.invalid"] * 8, "", None]),
-            rng.choice([*["21", "00022", "65535"] * 4, "65536", "0", "+21", "21\n", "9" * 30, None]),
+            rng.choice(
+                [*["21", "00022", "65535"] * 4, "65536", "0", "+21", "21\n", "9" * 30, None]
+            ),
             rng.choice([*["crawler"] * 9, None]),
             rng.choice([*["made-up-secret"] * 8, "", None]),
         )
         for request_id in range(120)
     ]
-    fields = "connection_type file_path metadata_file_path host_name port_text login_name login_password"
+    fields = (
+        "connection_type file_path metadata_file_path host_name port_text login_name login_password"
+    )
     return {
         "lake_files": _table(
             [(path, _moment(rng), content) for path, content in raw.items()],
@@ -222,7 +238,9 @@ def _raw_tables(rng, raw):
 
 
 def _stewards_tables(rng, columns):
-    types = ["INT", "int", "ınt", "BIGINT", "Decimal", "DOUBLE", "BOOLEAN", "DATE", " INT", "", None]
+    types = [
+        "INT", "int", "ınt", "BIGINT", "Decimal", "DOUBLE", "BOOLEAN", "DATE", " INT", "", None
+    ]
     lengths = ["3", " +4 ", "010", "0", "-1", "MAX", "10,2", "10.0", "2147483648", "\t3", "", None]
     formats = ["yyyy-MM-dd", "dd/MM/yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss", "", None]
     broken = ["ISO", "yyyy-MM", "yyyy-MM-dd-dd", "yyyyy-MM-dd", "yyyy-MMM-dd", "yyyy-MM-ddTHH"]
@@ -245,7 +263,7 @@ def _stewards_tables(rng, columns):
     reviewed = [*rng.choices(columns, k=12), ("shop", "ghost", "a")] * 2
     labels = [(no, *c, rng.choice(["None", "EMAIL", None])) for no, c in enumerate(reviewed)]
     links = [
-        (no, "sliding", f"w{rng.randrange(6)}", "v", f"w{no % 6}", "v", rng.choice([True, False, None]))
+        (no, "sliding", f"w{rng.randrange(6)}", "v", f"w{no % 6}", "v", rng.choice(DECISIONS))
         for no in range(24)
     ]
     names = ["schema_name", "table_name", "column_name"]
@@ -253,8 +271,12 @@ def _stewards_tables(rng, columns):
     ends = ["schema_name", "child_table", "child_column", "parent_table", "parent_column"]
     return {
         "manifest_lines": _table(lines, line_no=LONG, **dict.fromkeys(fields, TEXT)),
-        "column_reviews": _table(labels, review_id=LONG, **dict.fromkeys([*names, "pii_label"], TEXT)),
-        "link_reviews": _table(links, review_id=LONG, **dict.fromkeys(ends, TEXT), is_link=pa.bool_()),
+        "column_reviews": _table(
+            labels, review_id=LONG, **dict.fromkeys([*names, "pii_label"], TEXT)
+        ),
+        "link_reviews": _table(
+            links, review_id=LONG, **dict.fromkeys(ends, TEXT), is_link=pa.bool_()
+        ),
     }
 
 
@@ -263,7 +285,7 @@ def _wide_tables(rng):
     remarks = ["r" * 100 + "a", "r" * 100 + "b", "r" * 64, "", "null"]
     people = [(rng.choice(codes), rng.choice(POOLS[10]), rng.choice(POOLS[0])) for _ in range(12)]
     cards = [
-        (str(no // 2), rng.choice(codes), rng.choice(POOLS[0]), rng.choice(POOLS[1]), rng.choice(remarks))
+        (str(no // 2), *map(rng.choice, (codes, POOLS[0], POOLS[1], remarks)))
         for no in range(30)
     ]
     card_columns = ["card_no", "employee_code", "value", "hours.worked", "remark"]
@@ -282,5 +304,7 @@ def _warehouse_tables(rng):
             (no, rng.choice([1, 2, None]), rng.choice(doubles), rng.choice(words), _moment(rng))
             for no in range(2 * place)
         ]
-        tables[name] = _table(rows, key=LONG, small=pa.int32(), value=pa.float64(), word=TEXT, at=MOMENT)
+        tables[name] = _table(
+            rows, key=LONG, small=pa.int32(), value=pa.float64(), word=TEXT, at=MOMENT
+        )
     return tables

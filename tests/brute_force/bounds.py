@@ -61,7 +61,9 @@ def approx_similar_columns(data, rows):
     matchable = [
         column in found
         for column, own in eligible.items()
-        if any(c[:2] != column[:2] and similarity(own, other) >= 0.8 for c, other in eligible.items())
+        if any(
+            c[:2] != column[:2] and similarity(own, other) >= 0.8 for c, other in eligible.items()
+        )
     ]
     assert mostly(matchable, 0.95)
 
@@ -112,7 +114,9 @@ def sampled_profile(data, rows):
 
 def held_out(found, reviews, keys, label):
     """Check each row's split and stewards' label, and return the test rows."""
-    decided = sorted((r for r in reviews if getattr(r, label) is not None), key=lambda r: r.review_id)
+    decided = sorted(
+        (r for r in reviews if getattr(r, label) is not None), key=lambda r: r.review_id
+    )
     latest = {tuple(getattr(review, key) for key in keys): review for review in decided}
     for key, row in found.items():
         expected = "unlabelled", None
@@ -130,7 +134,7 @@ def pii_classifier(data, rows):
     taught = {row.reviewed_label for row in rows if row.split_name == "train"} or {"None"}
     assert all(row.predicted_label in taught and 0 <= row.confidence <= 1 for row in rows)
     plain, personal = (
-        [row.predicted_label == row.reviewed_label for row in tests if (row[4] == "None") == harmless]
+        [r.predicted_label == r.reviewed_label for r in tests if (r[4] == "None") == harmless]
         for harmless in (True, False)
     )
     if min(len(plain), len(personal)) >= 5:
@@ -150,7 +154,9 @@ def link_classifier(data, rows):
     assert all(0 <= row.link_score <= 1 for row in rows)
     keys = ("schema_name", "child_table", "child_column", "parent_table", "parent_column")
     tests = held_out(found, data.rows("link_reviews"), keys, "is_link")
-    true, false = ([r.link_score for r in tests if r.reviewed_link is side] for side in (True, False))
+    true, false = (
+        [r.link_score for r in tests if r.reviewed_link is side] for side in (True, False)
+    )
     wins = [(one > other) + (one == other) / 2 for one in true for other in false]
     if min(len(true), len(false)) >= 5:
         assert sum(wins) > len(wins) / 2

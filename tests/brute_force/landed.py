@@ -91,7 +91,9 @@ def warehouse_columns(data):
         stored = data.arrow(table)
         for field in stored.schema:
             kind = re.match("[a-z]+", str(field.type).removeprefix("large_"))[0]
-            values = ["NaN" if value != value else value for value in stored[field.name].to_pylist()]
+            values = [
+                "NaN" if value != value else value for value in stored[field.name].to_pylist()
+            ]
             yield table, field.name, kind, values
 
 
@@ -135,7 +137,8 @@ def lake_summary(data):
         cells = [value for file in files for values in file.columns.values() for value in values]
         nulls, records = cells.count(None), sum(len(file.records) for file in files)
         last = max((file.landed_at for file in files), default=None)
-        yield *key, len(files), records, len(cells), nulls, nulls / len(cells) if cells else None, last
+        null_share = nulls / len(cells) if cells else None
+        yield *key, len(files), records, len(cells), nulls, null_share, last
 
 
 def data_type(data):
@@ -175,7 +178,9 @@ def profile_document(file):
 
 
 def filtered_document(file, lines):
-    columns = [{"column_name": line.column_name} | file.profiles[line.column_name] for line in lines]
+    columns = [
+        {"column_name": line.column_name} | file.profiles[line.column_name] for line in lines
+    ]
     return {"schema_name": file.schema, "table_name": file.table, "columns": columns}
 
 
@@ -206,7 +211,8 @@ def profile_warehouse(data):
             lengths = set(map(len, present(values)))
             patterns = all(map(str.isalpha, present(values))), len(lengths) == 1, max(lengths | {0})
         distinct = len(set(values))
-        yield table, name, len(values), values.count(None), distinct, distinct == len(values), *patterns
+        counts = len(values), values.count(None), distinct
+        yield table, name, *counts, distinct == len(values), *patterns
 
 
 def top_values(data):
@@ -271,7 +277,9 @@ def renamed_columns(data):
             lost = [name for name in old.names if name not in new.names]
             for place, name in enumerate(new.names):
                 guesses = [(other, "spelling") for other in lost if bare(other) == bare(name)]
-                guesses += [(other, "position") for other in lost if old.names.index(other) == place]
+                guesses += [
+                    (other, "position") for other in lost if old.names.index(other) == place
+                ]
                 if guesses and name not in old.names:
                     yield new.key, *table.key, old.key, guesses[0][0], name, guesses[0][1]
 
@@ -298,7 +306,9 @@ def duplicate_records(data):
 
 def overlapping_exports(data):
     for table in data.tables:
-        by_file = grouped(zip(table.origins, table.records, strict=True), lambda pair: pair[0][0].key)
+        by_file = grouped(
+            zip(table.origins, table.records, strict=True), lambda pair: pair[0][0].key
+        )
         seen = set()
         for file in landing_order(table.files):
             records = [record for _, record in by_file[file.key]]
@@ -380,7 +390,9 @@ def filtered_profile_json(data):
 def manifest_coverage(data):
     files = {table.key: table.files for table in data.tables}
     schemas = {schema for schema, _ in files}
-    declared = Counter(x.column for x in data.manifest if all(x.column) and x.schema_name in schemas)
+    declared = Counter(
+        x.column for x in data.manifest if all(x.column) and x.schema_name in schemas
+    )
     declared_tables = {column[:2] for column in declared}
     for column in {*declared, *data.columns}:
         own = files.get(column[:2], [])
@@ -438,7 +450,9 @@ def manifest_quarantine(data):
 
 def stream_manifest_alerts(data):
     files = {file.key: file for file in data.files}
-    bad = [(row[0], name, row[1]) for row in manifest_quarantine(data) for name in {*row[4], *row[5]}]
+    bad = [
+        (row[0], name, row[1]) for row in manifest_quarantine(data) for name in {*row[4], *row[5]}
+    ]
     for (file_id, name), rows in grouped(bad, lambda cell: cell[:2]).items():
         file, first = files[file_id], min(rows)[2]
         value = file.records[first][file.names.index(name)]
@@ -489,7 +503,9 @@ def employee_codes(data):
 
 def matching_rows(data):
     codes = employee_codes(data)
-    return [tuple(vars(row).values()) for row in data.rows("timecards") if row.employee_code in codes]
+    return [
+        tuple(vars(row).values()) for row in data.rows("timecards") if row.employee_code in codes
+    ]
 
 
 def report_block(row):
@@ -534,7 +550,9 @@ def overlap_normalized(data):
         return counted(values), Counter(map(normalized, present(values)))
 
     for names, first, second in paired_columns(data.tables, both_forms):
-        (n1, n2, m, m2), (_, _, wider, wider2) = (compare(first[at], second[at])[:4] for at in (0, 1))
+        (n1, n2, m, m2), (_, _, wider, wider2) = (
+            compare(first[at], second[at])[:4] for at in (0, 1)
+        )
         if wider > m or wider2 > m2:
             yield *names, n1, m, wider, n2, m2, wider2
 
@@ -588,5 +606,7 @@ def pii_labels(data):
             if hits and 2 * hits >= len(filled):
                 verdicts.append((label, "value", hits / len(filled)))
         words = " ".join(re.findall("[A-Za-z]+", column[2])).lower()
-        verdicts += [(label, "name", None) for key, label in name_rules if f" {key} " in f" {words} "]
+        verdicts += [
+            (label, "name", None) for key, label in name_rules if f" {key} " in f" {words} "
+        ]
         yield *column, *[*verdicts, ("None", "none", None)][0]

@@ -20,7 +20,9 @@ def scan(path, content, encoding="utf-8"):
     status, header, records = text.parse_csv(content, encoding)
     if status != "ok":
         return status, None
-    return status, File(path, *identity(path), path.split("/")[-1], header, dict(enumerate(records, 1)))
+    return status, File(
+        path, *identity(path), path.split("/")[-1], header, dict(enumerate(records, 1))
+    )
 
 
 def contents(data):
@@ -75,7 +77,8 @@ def resolve(request):
     if request.connection_type == "LocalStorage":
         return "ok", folder, folder
     port = int(request.port_text) if re.fullmatch("[0-9]+", request.port_text or "") else 0
-    if None in (request.host_name, request.login_name, request.login_password) or not 0 < port < 65536:
+    login = (request.host_name, request.login_name, request.login_password)
+    if None in login or not 0 < port < 65536:
         return "incomplete", None, None
     return "ok", folder, f"{request.connection_type.lower()}://{request.host_name}:{port}/{folder}"
 
@@ -110,7 +113,9 @@ def process_requests(data):
             yield request.request_id, status, *[None] * 7
             continue
         covered = below(lake, folder)
-        files = readable(covered, "utf-8" if request.connection_type == "LocalStorage" else "latin-1")
+        files = readable(
+            covered, "utf-8" if request.connection_type == "LocalStorage" else "latin-1"
+        )
         chosen = requested(data, files) if request.metadata_file_path else []
         entries = [file.profiles[line.column_name] for file, lines in chosen for line in lines]
         entries = entries or [profile for file in files for profile in file.profiles.values()]
@@ -203,7 +208,9 @@ def scan_connection(data):
             continue
         encoding = "UTF-8" if request.connection_type == "LocalStorage" else "ISO-8859-1"
         files = below(lake, folder)
-        yield request.request_id, status, location, encoding, len(files), sum(map(len, files.values()))
+        yield request.request_id, status, location, encoding, len(files), sum(
+            map(len, files.values())
+        )
 
 
 def scan_manifest(data):

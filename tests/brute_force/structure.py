@@ -47,7 +47,8 @@ def keys_across_files(data):
             if len(parts) > 1 and all(len(set(part)) == len(part) for part in parts):
                 counts = Counter(value for part in parts for value in part)
                 shared = [count for count in counts.values() if count > 1]
-                yield *table.key, name, len(parts), counts.total(), len(shared), sum(shared), not shared
+                sizes = len(parts), counts.total()
+                yield *table.key, name, *sizes, len(shared), sum(shared), not shared
 
 
 def composite_keys(data):

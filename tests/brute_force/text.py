@@ -101,9 +101,13 @@ def is_truth(value):
 
 
 def parse_moment(value, date_format):
-    names = {"yyyy": "year", "MM": "month", "dd": "day", "HH": "hour", "mm": "minute", "ss": "second"}
+    names = {
+        "yyyy": "year", "MM": "month", "dd": "day", "HH": "hour", "mm": "minute", "ss": "second"
+    }
     pattern = re.sub(
-        "|".join(names), lambda m: f"(?P<{names[m[0]]}>[0-9]{{{len(m[0])}}})", re.escape(date_format)
+        "|".join(names),
+        lambda symbol: f"(?P<{names[symbol[0]]}>[0-9]{{{len(symbol[0])}}})",
+        re.escape(date_format),
     )
     found = re.fullmatch(pattern, value)
     try:

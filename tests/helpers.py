@@ -26,7 +26,9 @@ def rows_of(frame):
 
 def assert_same_rows(frame, expected):
     """Compare in any order; doubles may differ in their last digits."""
-    actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (rows_of(frame), expected))
+    actual, expected = (
+        sorted(map(_plain, rows), key=_sort_key) for rows in (rows_of(frame), expected)
+    )
     differing = [pair for pair in zip(actual, expected, strict=False) if not _alike(*pair)]
     assert (len(actual), differing[:3]) == (len(expected), [])
 
@@ -53,7 +55,9 @@ def small_lake(spark, files):
     """A lake from `{"schema/table/file": [header, record, ...]}`; files land in the given order."""
     headers, records = [], []
     for file_id, (path, (header, *rows)) in enumerate(files.items(), 1):
-        headers.append((file_id, *path.split("/"), header, datetime(2024, 1, 1) + timedelta(file_id)))
+        headers.append(
+            (file_id, *path.split("/"), header, datetime(2024, 1, 1) + timedelta(file_id))
+        )
         for row_no, row in enumerate(rows, 1):
             records.append((file_id, row_no, [cell if cell is None else str(cell) for cell in row]))
     return Lake.landed(
@@ -122,6 +126,6 @@ def _sort_key(row):
 
 def _alike(row, other):
     return len(row) == len(other) and all(
-        math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b, rel_tol=1e-9) if {type(a), type(b)} == {float} else a == b
         for a, b in zip(row, other, strict=True)
     )

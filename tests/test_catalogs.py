@@ -65,7 +65,9 @@ def test_a_restarted_crawl_does_only_the_remaining_files(spark, awkward_tables,
     assert [catalog.crawl(connection), catalog.crawl(connection)] == [0, 0]
     assert_same_rows(catalog.profiles().drop("change_id"), raw.process_table(data))
     assert_same_rows(
-        catalog.files(), [(*row, 1 if row[0] in paths[:10] else 2) for row in raw.catalog_files(data)]
+        catalog.files(), [
+            (*row, 1 if row[0] in paths[:10] else 2) for row in raw.catalog_files(data)
+        ]
     )
 
 
@@ -79,7 +81,9 @@ def test_changes_may_come_backwards_and_twice(spark, awkward_tables, output):
 
 
 def test_updated_comparisons_equal_a_fresh_crawl_even_after_a_stop(spark, awkward_tables, output):
-    files, notices = (read_table(spark, awkward_tables, name) for name in ("lake_files", "lake_changes"))
+    files, notices = (
+        read_table(spark, awkward_tables, name) for name in ("lake_files", "lake_changes")
+    )
     catalog, data = OverlapCatalog(spark, output), load(awkward_tables)
     catalog.load(files)
     catalog.update(1, files.limit(1), notices)

@@ -10,7 +10,9 @@ from tests.helpers import assert_same_rows, write_tree
 FILES = {
     "lake/shop/customers/a.csv": "id,tier\n1,gold\n2,gold\n",
     "lake/shop/orders/a.csv": "customer\n1\n2\n2\n",
-    "manifest.csv": "SCHEMA_NAME,TABLE_NAME,COLUMN_NAME,DATA_TYPE,TYPE_LENGTH\nshop,customers,tier,,3\n",
+    "manifest.csv": (
+        "SCHEMA_NAME,TABLE_NAME,COLUMN_NAME,DATA_TYPE,TYPE_LENGTH\nshop,customers,tier,,3\n"
+    ),
 }
 
 

@@ -20,7 +20,9 @@ from lakegauge.sources.transports import ObjectStoreTransport
 from lakegauge.sources.tree import FileTree
 from tests.helpers import write_tree
 
-LOGIN = {"host": "files.invalid", "port": "021", "username": "crawler", "password": "made-up-secret"}
+LOGIN = {
+    "host": "files.invalid", "port": "021", "username": "crawler", "password": "made-up-secret"
+}
 FILES = {"s/t/a.csv": "a,b\n1,2\n", "top.txt": "", "s/locked/b.csv": "x\n"}
 
 
@@ -111,7 +113,9 @@ def test_remote_transports_list_and_read_ranges(monkeypatch, tmp_path, kind, ftp
 
 
 def test_object_stores_list_and_read_ranges(tmp_path):
-    tree = FileTree(partial(ObjectStoreTransport, fs.LocalFileSystem()), write_tree(tmp_path, FILES))
+    tree = FileTree(
+        partial(ObjectStoreTransport, fs.LocalFileSystem()), write_tree(tmp_path, FILES)
+    )
     assert listed_and_read(tree) == ({path: len(FILES[path]) for path in FILES}, b"b\n1")
 
 

@@ -72,19 +72,27 @@ def test_profile_of_hand_checked_columns(spark, tmp_path, output):
         crawl_profiles(spark, connection, output)
 
 
-def test_crawl_publishes_profiles_documents_and_rejects(spark, awkward_tables, awkward_tree, output):
+def test_crawl_publishes_profiles_documents_and_rejects(
+    spark, awkward_tables, awkward_tree, output
+):
     data = load(awkward_tables)
     profiles = crawl_profiles(spark, Connection.local(awkward_tree), output)
     assert_same_rows(profiles, raw.process_table(data))
     readable = raw.readable(raw.only_csv(raw.contents(data)))
     assert_same_documents(f"{output}/documents", map(landed.profile_document, readable))
     rejects = [row for row in raw.catalog_files(data) if row[1] != "ok"]
-    assert_same_documents(f"{output}/rejects", [{"file_path": r[0], "status": r[1]} for r in rejects])
+    assert_same_documents(
+        f"{output}/rejects", [{"file_path": r[0], "status": r[1]} for r in rejects]
+    )
 
 
-def test_remote_files_are_latin_1_and_no_login_is_published(spark, awkward_tables, awkward_tree, output):
+def test_remote_files_are_latin_1_and_no_login_is_published(
+    spark, awkward_tables, awkward_tree, output
+):
     # The host and login are made up.
-    login = {"host": "files.invalid", "port": 21, "username": "crawler", "password": "made-up-secret"}
+    login = {
+        "host": "files.invalid", "port": 21, "username": "crawler", "password": "made-up-secret"
+    }
     connection = Connection("FTP", "/", **login, mount_point=awkward_tree)
     profiles = crawl_profiles(spark, connection, output)
     assert_same_rows(profiles, raw.process_table_remote(load(awkward_tables)))
@@ -92,7 +100,9 @@ def test_remote_files_are_latin_1_and_no_login_is_published(spark, awkward_table
 
 
 def test_a_manifest_selects_columns_of_the_last_file_in_its_own_order(spark, tmp_path, output):
-    declared = ["orders,cust", "customers,name", "customers,ghost", "customers,id", "customers,name"]
+    declared = [
+        "orders,cust", "customers,name", "customers,ghost", "customers,id", "customers,name"
+    ]
     profiles = crawl_profiles(spark, shop_with_manifest(tmp_path, declared), output)
     assert_same_rows(
         profiles.select("file_path", "entry_no", "filtered", "column_name", "distinct_row_count"),
@@ -110,7 +120,9 @@ def test_a_manifest_selects_columns_of_the_last_file_in_its_own_order(spark, tmp
 
 
 def test_a_manifest_that_matches_nothing_selects_everything(spark, tmp_path, output):
-    profiles = crawl_profiles(spark, shop_with_manifest(tmp_path, ["Orders,note", "missing,x"]), output)
+    profiles = crawl_profiles(
+        spark, shop_with_manifest(tmp_path, ["Orders,note", "missing,x"]), output
+    )
     files = raw.readable({path: content.encode() for path, content in SHOP.items()})
     assert_same_rows(
         profiles.select("file_path", "entry_no", "column_name", "filtered"),
@@ -133,7 +145,9 @@ def test_a_manifest_in_several_parts_reads_back_unchanged(spark, awkward_tables,
         write_manifest(read_table(spark, awkward_tables, "manifest_lines"), ["line_no"], output)
     assert len(list(Path(output).glob("part-*"))) > 1
     lines = read_manifest(spark, Connection.local(output).tree())
-    assert_same_rows(lines.select("line_no", *REQUIRED_FIELDS), raw.scan_manifest(load(awkward_tables)))
+    assert_same_rows(
+        lines.select("line_no", *REQUIRED_FIELDS), raw.scan_manifest(load(awkward_tables))
+    )
 
 
 def test_cells_take_the_type_of_their_own_file(spark, awkward_tables, awkward_tree, output):
@@ -142,7 +156,9 @@ def test_cells_take_the_type_of_their_own_file(spark, awkward_tables, awkward_tr
 
 
 def test_report_of_a_hand_checked_lake(spark, tmp_path, output):
-    comparisons = crawl_overlap(spark, write_tree(tmp_path / "lake", SHOP | {"shop/x": "a"}), output)
+    comparisons = crawl_overlap(
+        spark, write_tree(tmp_path / "lake", SHOP | {"shop/x": "a"}), output
+    )
     assert comparisons.count() == 6
     assert read_text(f"{output}/report").startswith(
         "\ncomparison_count:1\nFirst Table :customers\nSecond Table:orders\n"
@@ -152,12 +168,15 @@ def test_report_of_a_hand_checked_lake(spark, tmp_path, output):
     assert read_documents(f"{output}/rejects") == [{"file_path": "shop/x", "status": "stray"}]
 
 
-def test_a_report_in_several_parts_is_in_numbered_order(spark, awkward_tables, awkward_tree, output):
+def test_a_report_in_several_parts_is_in_numbered_order(
+    spark, awkward_tables, awkward_tree, output
+):
     expected = raw.crawl_overlap(load(awkward_tables))
     with settings(spark, MANY_PARTS):
         assert_same_rows(crawl_overlap(spark, awkward_tree, output), expected)
     blocks = [landed.report_block(row) for row in expected]
-    assert read_text(f"{output}/report").split("\n") == ("\n" + "\n\n".join(blocks) + "\n").split("\n")
+    report = "".join(f"\n{block}\n" for block in blocks)
+    assert read_text(f"{output}/report").split("\n") == report.split("\n")
 
 
 def test_each_request_gets_its_own_documents(spark, awkward_tables, output):
@@ -175,7 +194,9 @@ def test_accepted_and_quarantined_records_make_up_the_lake(spark, awkward_tables
     quarantined = QUERIES["manifest_quarantine"](spark, awkward_tables, output)
     bad = {(row.file_id, row.row_no) for row in quarantined.collect()}
     assert_same_rows(
-        spark.read.parquet(f"{output}/records").select("file_id", "row_no", "field_values", "verdict"),
+        spark.read.parquet(f"{output}/records").select(
+            "file_id", "row_no", "field_values", "verdict"
+        ),
         [
             (file.key, no, fields, "quarantined" if (file.key, no) in bad else "accepted")
             for file in load(awkward_tables).files

@@ -27,7 +27,9 @@ from tests.brute_force.data import load
 from tests.helpers import assert_same_rows, read_documents, write_tree
 
 # Pieces of deliberately corrupt CSV text, made up for these tests.
-SCRAPS = [b"a", b"1", b" ", b",", b'"', b'""', b',"', b'"\n', b"\n", b"\n", b"\r", b"\r\n", b"\xc3\xa9"]
+SCRAPS = [
+    b"a", b"1", b" ", b",", b'"', b'""', b',"', b'"\n', b"\n", b"\n", b"\r", b"\r\n", b"\xc3\xa9"
+]
 
 
 @pytest.fixture(scope="module")
@@ -133,7 +135,9 @@ def test_tasks_run_where_the_package_is_not_installed(tmp_path):
     root = write_tree(tmp_path, {"s/a.csv": "a\n"})
     schema = pa.schema({"file_path": pa.string()})
     task = tasks.over_batches(LocalTransport, root, partial(tasks.walk, budget=9), schema)
-    payload = cloudpickle.dumps((task, pa.record_batch([[""]], schema), tasks.fetch, tasks.probe_quotes))
+    payload = cloudpickle.dumps(
+        (task, pa.record_batch([[""]], schema), tasks.fetch, tasks.probe_quotes)
+    )
     script = (
         "import pickle, sys; sys.modules['lakegauge'] = None;"
         "task, batch, *_ = pickle.load(sys.stdin.buffer); print(next(task([batch])).to_pylist())"

@@ -61,7 +61,9 @@ def test_header_names_equal_those_of_a_left_to_right_walk(spark, headers):
 
 def test_traits_of_borderline_values_and_of_their_mutations(spark):
     rng = random.Random(1)
-    borders = [sign * 2**bits + step for bits in (31, 63, 64) for sign in (1, -1) for step in (-1, 0)]
+    borders = [
+        sign * 2**bits + step for bits in (31, 63, 64) for sign in (1, -1) for step in (-1, 0)
+    ]
     samples = [value for pool in POOLS for value in pool] + list(map(str, borders))
     samples += [digit * length for digit in "129" for length in range(1, 41)]
     for value in samples * 10:
@@ -82,7 +84,9 @@ def test_percentages_print_with_the_fewest_digits(spark):
 
 def test_only_complete_formats_without_repeats_are_usable(spark):
     usable = ["yyyyMMdd", "dd.MM.yyyy ss", "HH:mm MM/dd/yyyy"]
-    unusable = ["yyyy-MM", "yy-MM-dd", "yyyy-MM-ddTHH", "yyyy-MM-dd dd", "yyyy-MMMM-dd", "yyyyMMdd\n"]
+    unusable = [
+        "yyyy-MM", "yy-MM-dd", "yyyy-MM-ddTHH", "yyyy-MM-dd dd", "yyyy-MMMM-dd", "yyyyMMdd\n"
+    ]
     assert evaluated(spark, dates.is_usable_format, usable + unusable) == [True] * 3 + [False] * 6
 
 

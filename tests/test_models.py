@@ -32,7 +32,10 @@ def test_held_out_links_outscore_chance_overlap(spark, medium_tables, output):
 
 @pytest.mark.parametrize(
     ("model", "table", "label", "other"),
-    [(pii_model, "column_reviews", "reviewed_label", "X"), (link_model, "link_reviews", "reviewed_link", True)],
+    [
+        (pii_model, "column_reviews", "reviewed_label", "X"),
+        (link_model, "link_reviews", "reviewed_link", True),
+    ],
 )
 def test_neither_test_labels_nor_partitioning_sway_predictions(
     spark, medium_tables, model, table, label, other
@@ -78,7 +81,9 @@ def test_planted_anomalies_and_only_those_are_flagged(spark):
     }
     lake = small_lake(spark, files)
     measures = materialize(anomalies.file_measures(lake), "measures")
-    scores = materialize(anomalies.score_files(lake, measures, anomalies.learn_norms(measures)), "scores")
+    scores = materialize(
+        anomalies.score_files(lake, measures, anomalies.learn_norms(measures)), "scores"
+    )
     assert scores.count() == len(files)
     assert_same_rows(
         scores.where("is_anomaly").select("file_name", "worst_column", "worst_measure"),
@@ -93,9 +98,15 @@ def test_planted_anomalies_and_only_those_are_flagged(spark):
 
 def test_names_that_no_column_lists_are_found_in_free_text(spark):
     rng = random.Random(6)
-    endings = {"PERSON": ["sson", "etta"], "PLACE": ["burg", "ville"], "ORGANIZATION": ["corp", "tech"]}
-    stems = [a + b + c for a in "BDKLMRTZ" for b in ("a", "é", "io", "u") for c in ("l", "nd", "r", "")]
-    names = {kind: rng.sample([s + e for s in stems for e in endings[kind]], 120) for kind in endings}
+    endings = {
+        "PERSON": ["sson", "etta"], "PLACE": ["burg", "ville"], "ORGANIZATION": ["corp", "tech"]
+    }
+    stems = [
+        a + b + c for a in "BDKLMRTZ" for b in ("a", "é", "io", "u") for c in ("l", "nd", "r", "")
+    ]
+    names = {
+        kind: rng.sample([s + e for s in stems for e in endings[kind]], 120) for kind in endings
+    }
     listed = zip(*(own[:80] for own in names.values()), strict=True)
     unseen = {name: kind for kind, own in names.items() for name in own[80:]}
     notes = [f"The parcel went to {name}, and the van left." for name in unseen]

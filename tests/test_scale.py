@@ -1,4 +1,4 @@
-"""The properties that large lakes depend on: the shape of plans, and the paths without broadcasts."""
+"""What large lakes depend on: the shape of plans, and the paths without broadcasts."""
 
 import re
 
@@ -44,7 +44,9 @@ def final_plan(frame, capsys):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", ["profile_tables", "column_counts", "top_values", "value_patterns"])
+@pytest.mark.parametrize(
+    "name", ["profile_tables", "column_counts", "top_values", "value_patterns"]
+)
 def test_values_are_read_once_and_stay_in_the_jvm(spark, awkward_tables, capsys, name):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(QUERIES[name](spark, awkward_tables), capsys)
@@ -90,7 +92,9 @@ def test_shared_ids_are_paired_once_per_class_not_once_per_value(spark):
 
 
 def test_quantiles_are_exact_however_wide_the_brackets(spark):
-    lake = generated_lake(spark, 1, 90_000, even="(row_no * 7919) % 90000", heavy="greatest(row_no, 30000)")
+    lake = generated_lake(
+        spark, 1, 90_000, even="(row_no * 7919) % 90000", heavy="greatest(row_no, 30000)"
+    )
     for accuracy in (10, 2000):
         summary = distributions.numeric_summary(lake, accuracy=accuracy)
         assert_same_rows(
@@ -102,7 +106,9 @@ def test_quantiles_are_exact_however_wide_the_brackets(spark):
 def test_sketches_stay_small_and_close_on_many_values(spark):
     rows = 200_000
     value = "row_no + file_id * 100000"
-    lake = generated_lake(spark, 2, rows, id=value, mixed=f"if(row_no % 20 = 0, 'x', 'v' || ({value}))")
+    lake = generated_lake(
+        spark, 2, rows, id=value, mixed=f"if(row_no % 20 = 0, 'x', 'v' || ({value}))"
+    )
     per_file, per_column = sketches.distinct_sketches(lake), sketches.overlap_sketches(lake)
     assert all(len(row.sketch) < 40_000 for row in per_file.collect() + per_column.collect())
     for row in sketches.estimate_distinct(per_file).where("column_name = 'id'").collect():
@@ -124,7 +130,8 @@ def test_samples_are_fair_and_depend_only_on_the_seed(spark):
     lake = small_lake(spark, {"s/t/a": [["v"], *[["a"]] * 900], "s/t/b": [["v"], *[["b"]] * 2700]})
 
     def drawn(source, seed):
-        return {(row.file_id, row.row_no) for row in sampling.sample_records(source, 800, seed).collect()}
+        records = sampling.sample_records(source, 800, seed)
+        return set(records.select("file_id", "row_no").collect())
 
     sample = drawn(lake, 1)
     assert len(sample) == 800 and 160 < sum(file_id == 1 for file_id, _ in sample) < 240
@@ -133,7 +140,8 @@ def test_samples_are_fair_and_depend_only_on_the_seed(spark):
 
 def test_one_pair_of_rows_among_many_rules_out_a_key(spark):
     digits = {f"d{place}": F.expr(f"(id div {5**place}) % 5") for place in range(5)}
-    table = spark.range(5**5).withColumns({**digits, "almost": F.greatest("id", F.lit(1))}).drop("id")
+    almost_unique = {"almost": F.greatest("id", F.lit(1))}
+    table = spark.range(5**5).withColumns(digits | almost_unique).drop("id")
     assert_same_rows(key_search.minimal_keys(table), minimal_keys_of(table.toArrow().to_pydict()))
 
 

@@ -88,7 +88,9 @@ def test_file_profiles_include_very_old_and_hidden_files(spark, awkward_tables,
         os.utime(Path(root, path), (86_400, 86_400))
     job.start().awaitTermination()
 
-    visible = [row for row in raw.process_table(data) if not any(p[0] in "_." for p in row[0].split("/"))]
+    visible = [
+        row for row in raw.process_table(data) if not any(p[0] in "_." for p in row[0].split("/"))
+    ]
     assert_same_rows(job.catalog.profiles().drop("change_id"), visible)
     job.sweep()
     assert_same_rows(job.catalog.files().drop("run_no"), raw.catalog_files(data))

@@ -56,7 +56,9 @@ def test_order_dependent_results_cross_segment_borders(skewed):
     rows = skewed.fillna(-1).withColumn("weight", F.col("id") % 7)
     window = Window.partitionBy("key").orderBy("id")
     totals = ordering.with_running_total(rows, ["key"], ["id"], F.col("weight"), "before")
-    assert_equal_frames(totals, rows.withColumn("before", F.sum("weight").over(window) - rows.weight))
+    assert_equal_frames(
+        totals, rows.withColumn("before", F.sum("weight").over(window) - rows.weight)
+    )
     assert largest_task_share(totals) < 0.25
     assert_equal_frames(
         ordering.with_previous(rows, ["key"], ["id"], ["id"]),
@@ -87,7 +89,7 @@ def test_paths_and_cycles_of_a_random_graph(spark):
     paths = {node: search(neighbours, node) for node in range(14)}
     assert_same_rows(
         graphs.shortest_paths(edges_of(spark, pairs)),
-        [(start, end, path) for start in paths for end, path in paths[start].items() if end != start],
+        [(start, end, path) for start in paths for end, path in paths[start].items() if path[1:]],
     )
     cycles = {node: [other for other in paths[node] if node in paths[other]] for node in paths}
     assert_same_rows(
