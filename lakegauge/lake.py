@@ -2,6 +2,9 @@
 
 Which column a value belongs to is data, not schema. One plan therefore covers a whole lake, and it
 does not grow with the number of files, tables or columns.
+
+Computed arrays are exploded with the outer variant and filtered afterwards. Before a plain explode,
+Spark would compute them twice more just to test that they are not empty.
 """
 
 from __future__ import annotations
@@ -43,7 +46,6 @@ def with_column_id(columns: DataFrame) -> DataFrame:
 
 def explode_columns(files: DataFrame) -> DataFrame:
     """Replace `column_names` by one row per `column_no` and `column_name`."""
-    # A plain explode would make Spark compute the names twice more, to test that there are any.
     position = F.posexplode_outer("column_names").alias("column_no", "column_name")
     return files.select("*", position).where(F.col("column_no").isNotNull()).drop("column_names")
 
@@ -182,7 +184,7 @@ class Lake:
         joined to the lake's columns.
         """
         fields = self.records.select(
-            "file_id", F.posexplode("field_values").alias("column_no", "value")
+            "file_id", F.posexplode_outer("field_values").alias("column_no", "value")
         )
         return fields.where(is_present(F.col("value")))
 

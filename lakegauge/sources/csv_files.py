@@ -159,6 +159,7 @@ class TreeScan(CsvScan):
         file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         combined = {
             "earlier_records": F.sum("all_records").over(in_order) - F.col("all_records"),
+            "own_records": F.col("all_records"),
             "all_records": F.sum("all_records").over(file),
             "first_record": F.first("first_record", ignorenulls=True).over(file),
             "most_fields": F.max("most_fields").over(file),
@@ -172,14 +173,16 @@ class TreeScan(CsvScan):
             # Ids are drawn after the last shuffle, where a repeated task cannot make them clash.
             .withColumn("block_id", F.monotonically_increasing_id())
             .withColumn("file_id", F.min("block_id").over(file))
-            .select("file_id", *blocks.columns, "earlier_records", *_VERDICT)
+            .select("file_id", *blocks.columns, "earlier_records", "own_records", *_VERDICT)
         )
 
     def _readable_blocks(self, only: DataFrame | None) -> DataFrame:
         blocks = _restricted(self._blocks.where(F.col("record_count") > 0), only)
-        return self._fetched(
-            blocks.withColumn("column_count", F.size("header_names")).drop(*_VERDICT)
-        )
+        blocks = blocks.withColumn("column_count", F.size("header_names")).drop(*_VERDICT)
+        unchanged = F.array_size("records") == F.col("own_records")
+        failure = F.raise_error(F.concat("file_path", F.lit(" changed while it was being read")))
+        records = F.when(unchanged, F.col("records")).otherwise(failure)
+        return self._fetched(blocks).withColumn("records", records)
 
     def _fetched(self, blocks: DataFrame) -> DataFrame:
         fetched = self._tree.read_ranges(blocks.repartition(self._tasks, "file_path", "start"))

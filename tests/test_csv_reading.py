@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 
 from lakegauge import Connection
 from lakegauge.plans.ingest import scan_folder
@@ -115,6 +116,14 @@ def test_denied_folders_and_files_are_reported_and_skipped(spark, tmp_path):
     assert_same_rows(scan.text_records(), [("s/t/open.csv", 1, ["1"])])
 
 
+def test_a_file_that_vanishes_between_the_passes_fails_the_read(spark, tmp_path):
+    tree = Connection.local(write_tree(tmp_path, {"a.csv": "a\n1\n"})).tree()
+    scan = TreeScan(tree, tree.list_files(spark))
+    (tmp_path / "a.csv").unlink()
+    with pytest.raises(PySparkException, match="a.csv changed while it was being read"):
+        scan.text_records().collect()
+
+
 def test_a_missing_root_is_reported(spark, tmp_path, output):
     assert scan_folder(spark, Connection.local(tmp_path / "nowhere"), output).files.isEmpty()
     assert read_documents(f"{output}/rejects") == [{"file_path": "", "status": "missing"}]
