@@ -37,13 +37,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _profile(spark: SparkSession, options: argparse.Namespace) -> str:
     """Profile every CSV file below a folder, or only what a manifest declares."""
     profiles = crawl_profiles(spark, options.connection, options.output)
-    return f"Wrote {profiles.count()} column profiles to {options.output}"
+    return f"Wrote {profiles.count()} column profiles; {_rejects(spark, options.output)}"
 
 
 def _overlap(spark: SparkSession, options: argparse.Namespace) -> str:
     """Compare the values of all columns in different tables of each schema."""
     comparisons = crawl_overlap(spark, options.connection, options.output)
-    return f"Wrote {comparisons.count()} comparisons to {options.output}"
+    return f"Wrote {comparisons.count()} comparisons; {_rejects(spark, options.output)}"
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -64,7 +64,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
 def _land(spark: SparkSession, options: argparse.Namespace) -> str:
     """Parse CSV files once into the Parquet tables that `query` reads."""
     land_folder(spark, options.connection, options.output)
-    return f"Landed the lake in {options.output}"
+    return f"Landed the lake; {_rejects(spark, options.output)}"
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -78,6 +78,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Wrote {stored.count()} rows to {options.output}/result"
 
 
+def _rejects(spark: SparkSession, output: str) -> str:
+    return f"{spark.read.text(f'{output}/rejects').count()} skipped paths are in {output}/rejects"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakegauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -4,7 +4,10 @@ A column has a trait if all its values have it, so `bit_and` describes a column
 pass and a few bytes.
 """
 
+import operator
+from collections.abc import Iterable
 from enum import IntFlag, auto
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +32,15 @@ class Trait(IntFlag):
 
 _ANY_INTEGER = Trait.NUMBER | Trait.INTEGER
 _LONG_INTEGER = _ANY_INTEGER | Trait.INT64 | Trait.UINT64
+_TESTS = {
+    Trait.NUMBER: values.is_number,
+    Trait.INT32: lambda v: values.is_integer(v) & values.lies_within(v, values.INT32_RANGE),
+    Trait.INT64: lambda v: values.is_integer(v) & values.lies_within(v, values.INT64_RANGE),
+    Trait.TRUTH: values.is_truth_value,
+    Trait.DATE: dates.is_date,
+    Trait.DATE_TIME: dates.is_date_time,
+    Trait.TIME: dates.is_time,
+}
 
 
 def value_traits(text: Column) -> Column:
@@ -65,6 +77,18 @@ def value_traits(text: Column) -> Column:
     )
 
 
+def lacks_trait(text: Column, wanted: Column, among: Iterable[Trait]) -> Column:
+    """Whether a value lacks a trait of the mask `wanted`, which holds only traits `among` these.
+
+    This runs only the tests that the mask asks for. A null lacks nothing.
+    """
+    failures = (
+        (wanted.bitwiseAND(int(trait)) != 0) & ~F.coalesce(_TESTS[trait](text), F.lit(False))
+        for trait in dict.fromkeys(among)
+    )
+    return text.isNotNull() & reduce(operator.or_, failures)
+
+
 def has_trait(trait: Trait) -> Column:
     """Whether the mask in the column `traits` includes `trait`, or any of several."""
     return F.col("traits").bitwiseAND(int(trait)) != 0

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import is_usable_format, parse_with_format
-from lakegauge.functions.traits import Trait, value_traits
+from lakegauge.functions.traits import Trait, lacks_trait, value_traits
 from lakegauge.functions.values import INT32_RANGE
 from lakegauge.lake import COLUMN, TABLE, Lake, field_at, ordered_list
 from lakegauge.toolkit.scratch import materialize
@@ -161,8 +161,7 @@ def _restrictions(manifest: DataFrame) -> DataFrame:
 
 
 def _breaks_type(value: Column, demanded: Column) -> Column:
-    judged = (demanded != 0) & value.isNotNull()
-    return judged & (value_traits(value).bitwiseAND(demanded) != demanded)
+    return lacks_trait(value, demanded, DEMANDED_TRAITS.values())
 
 
 def _breaks_length(value: Column, max_length: Column) -> Column:

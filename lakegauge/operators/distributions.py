@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.traits import Trait, has_trait, value_traits
+from lakegauge.functions.traits import Trait, has_trait, lacks_trait, value_traits
 from lakegauge.functions.values import as_number, is_finite, value_pattern
 from lakegauge.lake import COLUMN, COLUMN_ID, FILE_COLUMN, Lake
 from lakegauge.toolkit.ordering import top_per_group, with_running_total
@@ -119,7 +119,7 @@ def type_breakers(lake: Lake, min_percent: int = 90) -> DataFrame:
     first = F.min(F.struct("file_name", "row_no"))
     return (
         lake.cells_at(positions)
-        .where(value.isNotNull() & (value_traits(value).bitwiseAND(F.col("trait")) == 0))
+        .where(lacks_trait(value, F.col("trait"), BREAKABLE_KINDS))
         .groupBy(*COLUMN, value.alias("bad_value"), "expected_kind")
         .agg(
             F.count("*").alias("row_count"),

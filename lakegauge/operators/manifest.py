@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.traits import Trait, has_trait
-from lakegauge.lake import COLUMN, FILE_COLUMN, TABLE, Lake, ordered_list
+from lakegauge.lake import COLUMN, FILE_COLUMN, TABLE, Lake, explode_columns, ordered_list
 from lakegauge.operators.profile import describe_tables, profile_files
 from lakegauge.toolkit.ordering import with_row_number
 from lakegauge.toolkit.scratch import materialize
@@ -33,7 +33,12 @@ def declared_tables(manifest: DataFrame) -> DataFrame:
 def match_tables(lake: Lake, manifest: DataFrame) -> DataFrame:
     """The files of declared tables, with the table's lines and how many of them the file meets."""
     declared = manifest.groupBy(*TABLE).agg(F.count("*").alias("declared_lines"))
-    matched = _matches(lake, manifest).groupBy("file_id").agg(F.count("*").alias("matched_lines"))
+    matched = (
+        lake.file_columns()
+        .join(manifest.groupBy(*COLUMN).count(), COLUMN)
+        .groupBy("file_id")
+        .agg(F.sum("count").alias("matched_lines"))
+    )
     return (
         lake.files.join(declared, TABLE)
         .join(matched, "file_id", "left")
@@ -48,25 +53,19 @@ def match_columns(lake: Lake, manifest: DataFrame, last_by: str = "file_name") -
     `entry_no` numbers a file's rows from 0 in the manifest's order. `is_last` marks the file that
     answers for its table: of those with any match, the one that is greatest in `last_by`.
     """
-    matches = _matches(lake, manifest)
-    last_files = matches.groupBy(*TABLE).agg(
-        F.max(F.struct(last_by, "file_id"))["file_id"].alias("last_file_id")
-    )
-    entry_no = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")) - 1
-    return matches.join(last_files, TABLE).select(
-        "line_no",
-        "file_id",
-        *COLUMN,
-        "column_no",
-        entry_no.alias("entry_no"),
-        (F.col("file_id") == F.col("last_file_id")).alias("is_last"),
+    answering = _answering_files(lake, manifest, last_by).withColumn("is_last", F.lit(True))
+    return (
+        _entries(lake.files, manifest)
+        .join(answering, "file_id", "left")
+        .select("line_no", "file_id", *COLUMN, "column_no", "entry_no", "is_last")
+        .fillna(False, ["is_last"])
     )
 
 
 def requested_columns(lake: Lake, manifest: DataFrame, last_by: str = "file_name") -> DataFrame:
     """The `file_id`, `column_no` and `entry_no` of the profiles that a manifest asks for."""
-    answering = match_columns(lake, manifest, last_by).where("is_last")
-    return materialize(answering.select(*FILE_COLUMN, "entry_no"), "requested")
+    files = lake.files.join(_answering_files(lake, manifest, last_by), "file_id", "left_semi")
+    return materialize(_entries(files, manifest).select(*FILE_COLUMN, "entry_no"), "requested")
 
 
 def profile_requested(lake: Lake, requested: DataFrame) -> DataFrame:
@@ -134,5 +133,13 @@ def draft_manifest(lake: Lake) -> DataFrame:
     )
 
 
-def _matches(lake: Lake, manifest: DataFrame) -> DataFrame:
-    return lake.file_columns().join(manifest.select("line_no", *COLUMN), COLUMN)
+def _entries(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    entry_no = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")) - 1
+    matches = explode_columns(files).join(manifest.select("line_no", *COLUMN), COLUMN)
+    return matches.withColumn("entry_no", entry_no)
+
+
+def _answering_files(lake: Lake, manifest: DataFrame, last_by: str) -> DataFrame:
+    last = F.max(F.struct(last_by, "file_id"))["file_id"].alias("file_id")
+    declared = lake.file_columns().join(manifest.select(*COLUMN).distinct(), COLUMN)
+    return declared.groupBy(*TABLE).agg(last).select("file_id")

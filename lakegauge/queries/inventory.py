@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.names import is_csv_path
-from lakegauge.lake import COLUMN_ID, TABLE
+from lakegauge.lake import COLUMN_ID
 from lakegauge.operators import drift, duplicates, formats, inventory
 from lakegauge.sources.connection import request_coverage
 from lakegauge.sources.csv_files import StoredScan
 from lakegauge.sources.tables import read_landed_lake, read_stored_files, read_table
+from lakegauge.toolkit.scratch import output_folder, store
 
 
 def scan_connection(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,11 +35,11 @@ def column_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cells.drop(*COLUMN_ID).withColumnRenamed("value", "cell_value")
 
 
-def union_table_files(spark: SparkSession, folder: str, with_names: bool = False) -> DataFrame:
-    """The files of each table appended by column name; `with_names` adds the names to each row."""
-    names = ["table_columns"] if with_names else []
-    records = read_landed_lake(spark, folder).aligned_records()
-    return records.select("file_id", "row_no", *TABLE, *names, "aligned_values")
+def union_table_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The files of each table appended by column name; `<output>/columns` lists the names."""
+    lake = read_landed_lake(spark, folder)
+    store(lake.table_layouts(), f"{output_folder(spark, output)}/columns")
+    return lake.aligned_records().drop("table_columns")
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,3 +28,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def session_with(spark: SparkSession, overrides: Mapping[str, str | int]) -> SparkSession:
+    """A copy of a session with some settings changed; the original keeps its own."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegauge.plans.profile_catalog import ProfileCatalog
+from lakegauge.session import session_with
 from lakegauge.sources.connection import Connection
-from lakegauge.streaming.runner import BYTES_PER_BATCH, file_stream_options, start_batches
+from lakegauge.streaming.runner import BYTES_PER_BATCH, file_stream, start_batches
 from lakegauge.toolkit import storage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -34,12 +35,13 @@ class FileProfileStream:
         self, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
     ) -> StreamingQuery:
         """Start profiling the files that have arrived since the last run."""
+        # By default Spark would look up each file of a batch in a task of its own.
+        cores = self._spark.sparkContext.defaultParallelism
+        session = session_with(self._spark, {_LISTING_TASKS: cores})
         arrivals = (
-            _with_few_listing_tasks(self._spark)
-            .readStream.format("binaryFile")
-            .schema(_FILE_SCHEMA)
+            file_stream(session, _FILE_SCHEMA, bytes_per_batch)
+            .format("binaryFile")
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-            .options(**file_stream_options(bytes_per_batch))
             .load(re.sub(r"([*?\[\]{}\\])", r"\\\1", self._root))
         )
         relative_path = F.substr("path", F.lit(len(self._root) + 2)).alias("file_path")
@@ -56,13 +58,3 @@ class FileProfileStream:
         These are empty files, and those with a name or folder that starts with `_` or `.`.
         """
         self.catalog.crawl(self._connection)
-
-
-def _with_few_listing_tasks(spark: SparkSession) -> SparkSession:
-    """A copy of the session that looks up a batch's files in a task per core, not one per file."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key) or not key.startswith("spark."):
-            session.conf.set(key, value)
-    session.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return session

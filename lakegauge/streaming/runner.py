@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakegauge.session import session_with
 from lakegauge.sinks.batch_table import BatchTable
 from lakegauge.toolkit.scratch import scratch_scope
 
@@ -18,15 +19,24 @@ def watch_table(
     folder: str,
     schema: StructType | str,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, however old the files are."""
-    reader = spark.readStream.schema(schema).options(**file_stream_options(bytes_per_batch))
-    return reader.parquet(folder)
+    """The rows of the Parquet files that arrive in a folder, however old the files are.
+
+    A job's state is split into `state_partitions`, by default the session's shuffle partitions. The
+    first run fixes that number, and every batch saves each partition, however little has changed.
+    """
+    if state_partitions:
+        spark = session_with(spark, {"spark.sql.shuffle.partitions": state_partitions})
+    return file_stream(spark, schema, bytes_per_batch).parquet(folder)
 
 
-def file_stream_options(bytes_per_batch: int) -> dict[str, str | int]:
-    """Bound the batches, and keep Spark from skipping files a week older than the newest one."""
-    return {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "100000d"}
+def file_stream(
+    spark: SparkSession, schema: StructType | str, bytes_per_batch: int
+) -> DataStreamReader:
+    """A reader with bounded batches that does not skip files a week older than the newest one."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="100000d")
 
 
 def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -10,6 +10,8 @@ from tests.brute_force import raw
 from tests.brute_force.data import load
 from tests.helpers import write_tree
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    return build_session(f"local[*, {TASK_ATTEMPTS}]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.errors import PySparkException
 
 from lakegauge import Connection
@@ -116,6 +116,17 @@ def test_denied_folders_and_files_are_reported_and_skipped(spark, tmp_path):
     assert_same_rows(scan.text_records(), [("s/t/open.csv", 1, ["1"])])
 
 
+def test_tasks_that_fail_once_lose_and_double_nothing(spark, tmp_path, scrambled_files):
+    class Flaky(LocalTransport):
+        def __exit__(self, *failure):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("dropped")
+
+    tree = FileTree(Flaky, write_tree(tmp_path, scrambled_files))
+    scan = TreeScan(tree, tree.list_files(spark), block_bytes=20)
+    assert_read_like_brute_force(scan, scrambled_files, "utf-8")
+
+
 def test_a_file_that_vanishes_between_the_passes_fails_the_read(spark, tmp_path):
     tree = Connection.local(write_tree(tmp_path, {"a.csv": "a\n1\n"})).tree()
     scan = TreeScan(tree, tree.list_files(spark))
