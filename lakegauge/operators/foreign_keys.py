@@ -6,12 +6,11 @@ A key column has a value, no value twice, and at most one null.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, TABLE, Lake, table_field
-from lakegauge.operators.keys import composite_keys
-from lakegauge.operators.value_classes import FIRST, PAIR, ValueClasses, as_first
-from lakegauge.toolkit.joins import join_lookup, tiled_join
-from lakegauge.toolkit.scratch import materialize
+from lakegauge.lake import TABLE, Lake
+from lakegauge.operators.value_classes import ValueClasses
 
+CHILD = ["schema_name", "child_table", "child_column"]
+PARENT = ["schema_name", "parent_table", "parent_column"]
 LINK = ["schema_name", "child_table", "child_column", "parent_table", "parent_column"]
 
 _OTHER_TABLE = "first_table != second_table"
@@ -82,39 +81,6 @@ def orphan_values(
     )
 
 
-def composite_foreign_keys(lake: Lake) -> DataFrame:
-    """The pairs of columns whose value pairs, two or more, all occur in a two-column key.
-
-    Records with a null in either child column do not count.
-    """
-    candidates = materialize(_composite_candidates(lake), "candidates")
-    child, parent = (
-        ["schema_name", f"{end}_table", f"{end}_place1", f"{end}_place2"]
-        for end in ("child", "parent")
-    )
-    wanted = candidates.select(*child).union(candidates.select(*parent))
-    paired = ValueClasses.of_named(_paired_counts(lake, wanted.toDF(*TABLE, "place1", "place2")))
-    links = candidates.withColumns(
-        {"child_column": F.array(*child[2:]), "parent_column": F.array(*parent[2:])}
-    )
-    pairs = links.withColumnsRenamed({_PARENT_FIRST[name]: name for name in PAIR[1:]})
-    return (
-        links.join(_as_links(paired, paired.shared_by(pairs)), LINK)
-        .where("shared_values = child_values AND child_values > 1")
-        .select(
-            "schema_name",
-            "child_table",
-            "child_column1",
-            "child_column2",
-            "parent_table",
-            "parent_column1",
-            "parent_column2",
-            "child_rows",
-            F.col("child_values").alias("child_pairs"),
-        )
-    )
-
-
 def _as_links(classes: ValueClasses, shared: DataFrame) -> DataFrame:
     return classes.with_totals(shared).withColumnsRenamed(_PARENT_FIRST)
 
@@ -131,62 +97,3 @@ def _links_to_keys(lake: Lake, min_coverage_percent: int) -> DataFrame:
     return _as_links(classes, shared).where(
         100 * F.col("shared_values") >= min_coverage_percent * F.col("parent_values")
     )
-
-
-def _paired_counts(lake: Lake, column_pairs: DataFrame) -> DataFrame:
-    """Count each pair of columns as one column of paired values, named by the two places."""
-    wanted = column_pairs.groupBy(*TABLE).agg(
-        F.collect_set(F.array("place1", "place2")).alias("pairs")
-    )
-    first, second = (table_field(F.col("column_name")[side]) for side in (0, 1))
-    return (
-        join_lookup(lake.placed_records, wanted, TABLE, ["file_id", "row_no"])
-        .withColumn("column_name", F.explode("pairs"))
-        .where(first.isNotNull() & second.isNotNull())
-        .groupBy(*COLUMN, F.array(first, second).alias("value"))
-        .agg(F.count("*").alias("row_count"))
-    )
-
-
-def _composite_candidates(lake: Lake) -> DataFrame:
-    """Two-column keys, each with the pairs of columns that single-column overlap can't rule out."""
-    value_counts = materialize(lake.value_counts(), "value-counts")
-    keys = composite_keys(lake, value_counts).select(
-        "schema_name",
-        F.col("table_name").alias("parent_table"),
-        *(
-            F.col(name).alias(f"parent_{name}")
-            for name in ("column1", "column2", "place1", "place2")
-        ),
-    )
-    keys = materialize(keys, "keys")
-    parts = keys.select(
-        "*", F.posexplode(F.array("parent_column1", "parent_column2")).alias(
-            "part", "parent_column"
-        )
-    )
-    classes = ValueClasses.of(lake, value_counts)
-    key_columns = parts.select("schema_name", "parent_table", "parent_column").toDF(*COLUMN)
-    columns = lake.sized_columns()
-    children = as_first(columns, column_no="child_place", record_count="record_count")
-    halves = (
-        directed_overlaps(classes, classes.restricted_to(key_columns))
-        .join(children.withColumnsRenamed(dict(zip(FIRST, LINK, strict=False))), LINK[:3])
-        .join(parts, ["schema_name", "parent_table", "parent_column"])
-        .withColumn("unmatched", F.col("child_rows") - F.col("matched_child_rows"))
-        .withColumn("nulls", F.col("record_count") - F.col("child_rows"))
-    )
-    target, own = [*keys.columns, "child_table"], [
-        "child_column", "child_place", "unmatched", "nulls"
-    ]
-    halves = materialize(halves.select("part", *target, *own), "halves")
-    first, second = (
-        halves.where(F.col("part") == part)
-        .select(*target, *own)
-        .toDF(*target, *(f"{name}{part + 1}" for name in own))
-        for part in (0, 1)
-    )
-    # A value without a parent is harmless only in a record whose other child column is null.
-    return tiled_join(first, second, target, ["child_place1"], ["child_place2"]).where(
-        "child_place1 != child_place2 AND unmatched1 <= nulls2 AND unmatched2 <= nulls1"
-    )

@@ -56,7 +56,7 @@ def join_paths(foreign_keys: DataFrame) -> DataFrame:
         "origin.schema_name",
         F.col("origin.table_name").alias("from_table"),
         F.col("node.table_name").alias("to_table"),
-        (F.size("path") - 1).alias("hops"),
+        "hops",
         F.col("path.table_name").alias("table_path"),
     )
 
@@ -94,18 +94,15 @@ def pii_reach(labels: DataFrame, foreign_keys: DataFrame) -> DataFrame:
         labels.where(F.col("pii_label") != NO_LABEL)
         .groupBy(*TABLE)
         .agg(F.sort_array(F.collect_set("pii_label")).alias("source_labels"))
-        .select(F.struct(*TABLE).alias("origin"), "source_labels")
+        .select(F.struct(*TABLE).alias("node"), "source_labels")
     )
     sources = materialize(sources, "sources")
-    parent_to_child = graphs.reversed_edges(_child_to_parent(foreign_keys))
-    reached = graphs.shortest_paths(parent_to_child, sources).select(
-        "origin", "node", (F.size("path") - 1).alias("hops")
-    )
-    themselves = sources.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
+    reached = graphs.shortest_paths(_child_to_parent(foreign_keys)).drop("path")
+    themselves = sources.select(F.col("node").alias("origin"), "node", F.lit(0).alias("hops"))
     return (
-        reached.union(themselves)
-        .join(sources, "origin")
-        .select("node.*", F.col("origin.table_name").alias("source_table"), "hops", "source_labels")
+        reached.unionByName(themselves)
+        .join(sources, "node")
+        .select("origin.*", F.col("node.table_name").alias("source_table"), "hops", "source_labels")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegauge.operators import foreign_keys, key_search, keys, relationships
+from lakegauge.operators import composite_links, foreign_keys, key_search, keys, relationships
 from lakegauge.sources.tables import read_landed_lake, read_table
 
 
@@ -38,7 +38,7 @@ def orphan_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def composite_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The likely two-column foreign keys, which single-column overlap cannot confirm."""
-    return foreign_keys.composite_foreign_keys(read_landed_lake(spark, folder))
+    return composite_links.composite_foreign_keys(read_landed_lake(spark, folder))
 
 
 def column_domains(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A graph is a DataFrame of `source` and `target` nodes of any orderable type. Every step is written
 to the shared folder, so plans stay short and a lost executor costs at most one step. Each loop
 runs until nothing is left to do; there is no limit on depth.
+
+Path searches double their depth at each step while their frontier is no larger than the graph, so
+long chains take few steps. Around hubs, where doubling would be cubic, they add one edge at a time.
 """
 
 import itertools
@@ -27,33 +30,39 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("source", "target"), backward)))
 
 
-def shortest_paths(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
-    """Search breadth-first from every `origin`, or from all nodes.
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Each `origin` with every other `node` that it reaches, the least `hops`, and a `path`.
 
-    Returns `origin`, each other `node` that it reaches, and `path`: the least of the shortest
-    paths, both ends included.
+    The path includes both ends, and is the least of those that are shortest.
     """
-    proper = edges.where(F.col("source") != F.col("target"))
-    steps = materialize(proper.select(F.col("source").alias("node"), "target").distinct(), "edges")
-    frontier = steps.select(
-        F.col("node").alias("origin"),
-        F.col("target").alias("node"),
-        F.array("node", "target").alias("path"),
-    )
-    if origins is not None:
-        frontier = frontier.join(origins, "origin", "left_semi")
-    reached = frontier
+    proper = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+    single = proper.select("*", F.lit(1), F.array("source", "target"))
+    single = materialize(single.toDF("origin", "node", "hops", "path"), "edges")
+    reached, frontier, depth = single, single, 1
+    edge_count = frontier_count = single.count()
     for step in itertools.count(1):
-        extended = (
-            join_lookup(frontier, steps, ["node"], salt_by=["origin"])
-            .where(F.col("target") != F.col("origin"))
-            .groupBy("origin", F.col("target").alias("node"))
-            .agg(F.min(F.array_append("path", F.col("target"))).alias("path"))
-        )
-        frontier = materialize(extended.join(reached, ["origin", "node"], "left_anti"), "frontier")
-        if frontier.isEmpty():
+        if frontier_count == 0:
             return reached
-        reached = _grown(reached, frontier, step)
+        doubles = frontier_count <= edge_count
+        onward = (reached if doubles else single).toDF("node", "end", "more_hops", "more_path")
+        longer = F.struct(
+            (F.col("hops") + F.col("more_hops")).alias("hops"),
+            F.concat(F.slice("path", 1, depth), "more_path").alias("path"),
+        )
+        found = (
+            join_lookup(frontier, onward, ["node"], salt_by=["origin"])
+            .where(F.col("end") != F.col("origin"))
+            .groupBy("origin", F.col("end").alias("node"))
+            .agg(F.min(longer).alias("best"))
+            .join(reached, ["origin", "node"], "left_anti")
+        )
+        found = materialize(found.select("origin", "node", "best.*"), "paths")
+        depth += depth if doubles else 1
+        frontier = found.where(F.col("hops") == depth)
+        frontier_count = frontier.count()
+        reached = reached.union(found)
+        if step % STEPS_PER_UNION == 0:
+            reached = materialize(reached, "paths")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -99,27 +108,29 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def longest_path_lengths(edges: DataFrame) -> DataFrame:
     """The `length` of the longest path from each `node` with an edge, in a graph without cycles."""
-    remaining = materialize(edges.distinct(), "edges")
-    edge_count = remaining.count()
-    lengths = remaining.select(F.col("source").alias("node"), F.lit(1).alias("length"))
-    for length in itertools.count(2):
-        starts = remaining.select(F.col("source").alias("target"))
-        remaining = materialize(remaining.join(starts, "target", "left_semi"), "edges")
-        edge_count, earlier_count = remaining.count(), edge_count
-        if edge_count == 0:
-            return lengths.groupBy("node").agg(F.max("length").alias("length"))
-        if edge_count == earlier_count:
+    single = materialize(
+        edges.distinct().select("source", "target", F.lit(1).alias("length")), "edges"
+    )
+    # A walk that has come to its end has no target.
+    walks, depth = single, 1
+    edge_count = open_count = single.count()
+    while open_count:
+        if depth > edge_count:
             raise ValueError("The graph has a cycle")
-        longer = remaining.select(F.col("source").alias("node"), F.lit(length).alias("length"))
-        lengths = _grown(lengths, longer, length)
+        doubles = open_count <= edge_count
+        onward = (walks if doubles else single).toDF("target", "end", "more")
+        longer = (
+            join_lookup(walks, onward, ["target"], salt_by=["source"], how="left")
+            .groupBy("source", F.col("end").alias("target"))
+            .agg(F.max(F.col("length") + F.zeroifnull("more")).alias("length"))
+        )
+        walks = materialize(longer, "walks")
+        depth += depth if doubles else 1
+        open_count = walks.where(F.col("target").isNotNull()).count()
+    return walks.select(F.col("source").alias("node"), "length")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     joined = rows.join(leaders.withColumnRenamed("node", column), column, "left")
     return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
-
-
-def _grown(total: DataFrame, addition: DataFrame, step: int) -> DataFrame:
-    grown = total.unionByName(addition)
-    return materialize(grown, "steps") if step % STEPS_PER_UNION == 0 else grown

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegauge import Connection, Lake
 from lakegauge.operators import conformance, distributions, key_search, sampling, sketches
+from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.operators.near_copies import near_copies
 from lakegauge.operators.value_classes import ValueClasses
 from lakegauge.queries.registry import QUERIES
@@ -145,6 +146,24 @@ def test_one_pair_of_rows_among_many_rules_out_a_key(spark):
     assert_same_rows(key_search.minimal_keys(table), minimal_keys_of(table.toArrow().to_pydict()))
 
 
+def test_a_sample_only_ever_rules_composite_links_out(spark):
+    grid = [[row, seat] for row in range(30) for seat in range(20)]
+    sold = [[*place, place[1]] for place in grid] * 3 + [[29, 19, 19]]
+    files = {"s/seats/f": [["row", "seat"], *grid], "s/sold/f": [["r", "s", "again"], *sold]}
+    files["s/all but one/f"] = [["row", "seat"], *grid[1:]]
+    links = composite_foreign_keys(small_lake(spark, files), unscreened_pairs=0)
+    assert_same_rows(
+        links.select("child_table", "child_column1", "child_column2", "parent_table", "child_rows"),
+        [
+            ("sold", "r", "s", "seats", 1801),
+            ("sold", "r", "again", "seats", 1801),
+            ("sold", "s", "again", "seats", 1801),
+            ("sold", "again", "s", "seats", 1801),
+            ("all but one", "row", "seat", "seats", 599),
+        ],
+    )
+
+
 def test_a_lake_meets_its_own_drafted_manifest(spark, awkward_tables, output):
     draft = QUERIES["manifest_draft"](spark, awkward_tables, output)
     manifest = read_manifest(spark, Connection.local(f"{output}/manifest").tree())

@@ -80,16 +80,17 @@ def test_broadcast_depends_on_the_uncompressed_size(spark):
             assert fits_broadcast(repetitive) == fits
 
 
-def test_paths_and_cycles_of_a_random_graph(spark):
+@pytest.mark.parametrize("strides", [range(-30, 30), (-1, 1, 1, 2)])
+def test_paths_and_cycles_of_bushy_and_of_long_graphs(spark, strides):
     rng = random.Random(4)
-    pairs = [(rng.randrange(14), rng.randrange(14)) for _ in range(30)]
+    pairs = [(node, abs(node + rng.choice(strides))) for node in [*range(60)] * 2]
     neighbours = defaultdict(set)
     for source, target in pairs:
         neighbours[source].add(target)
-    paths = {node: search(neighbours, node) for node in range(14)}
+    paths = {node: search(neighbours, node) for node in range(90)}
     assert_same_rows(
         graphs.shortest_paths(edges_of(spark, pairs)),
-        [(start, end, path) for start in paths for end, path in paths[start].items() if path[1:]],
+        [(p[0], p[-1], len(p) - 1, p) for own in paths.values() for p in own.values() if p[1:]],
     )
     cycles = {node: [other for other in paths[node] if node in paths[other]] for node in paths}
     assert_same_rows(
@@ -110,6 +111,10 @@ def test_components_of_long_chains(spark):
 def test_longest_paths_need_a_graph_without_cycles(spark):
     diamond = edges_of(spark, [(1, 2), (2, 3), (3, 4), (1, 4), (5, 4)])
     assert_same_rows(graphs.longest_path_lengths(diamond), [(1, 3), (2, 2), (3, 1), (5, 1)])
+    for strides in ([1], [1, 2, 5]):
+        ladder = [(node, node - by) for node in range(12) for by in strides if by <= node]
+        lengths = graphs.longest_path_lengths(edges_of(spark, ladder))
+        assert_same_rows(lengths, [(node, node) for node in range(1, 12)])
     with pytest.raises(ValueError, match="cycle"):
         graphs.longest_path_lengths(edges_of(spark, [(1, 2), (2, 1), (2, 3)]))
 
