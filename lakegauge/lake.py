@@ -117,6 +117,14 @@ class Lake:
         records = records.select("file_id", "row_no", "field_values")
         return Lake(self.files, records, _count_records(records))
 
+    def parts(self) -> list[Lake]:
+        """The lake's records in parts that share no file, laid out for aggregation per file.
+
+        A source that knows the sizes of its files gathers each small one in a single task. Spark
+        then groups that part by file, and by anything within a file, without another shuffle.
+        """
+        return [self]
+
     def sized_files(self) -> DataFrame:
         """`files` with `column_count` and `record_count`."""
         return self.files.join(self.record_counts, "file_id", "left").withColumns(

@@ -31,9 +31,7 @@ OPENER_LOG_ODDS = 7.0
 SEED_NAMES = {
     "PERSON": ("first name", "last name", "full name", "given", "surname", "family name", "author"),
     "PLACE": ("city", "town", "country", "county", "site name"),
-    "ORGANIZATION": (
-        "company", "employer", "organization", "tenant name", "branch name", "dept name"
-    ),
+    "ORGANIZATION": ("company", "employer", "tenant name", "branch name", "dept name"),
 }
 
 _CAPITALIZED_WORD = r"(?<![\p{L}\p{M}])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"

@@ -51,9 +51,9 @@ def _candidates(lake: Lake) -> DataFrame:
     """Each `LINK` between paired columns that may hold, with the names of its four columns."""
     value_counts = materialize(lake.value_counts(), "value-counts")
     key = [*PARENT, "parent_column1", "parent_column2"]
-    keys = composite_keys(lake, value_counts)
-    keys = keys.select(*TABLE, F.array("place1", "place2"), "column1", "column2").toDF(*key)
-    halves = materialize(_halves(lake, materialize(keys, "keys"), value_counts), "halves")
+    keys = composite_keys(lake, value_counts).select(*TABLE, "places", "column1", "column2")
+    keys = materialize(keys.toDF(*key), "keys")
+    halves = materialize(_halves(lake, keys, value_counts), "halves")
 
     target, own = [*key, "child_table"], ["child_column", "place", "unmatched", "nulls"]
     first, second = (

@@ -113,12 +113,10 @@ def type_breakers(lake: Lake, min_percent: int = 90) -> DataFrame:
         .agg(F.coalesce(*map(nearly, BREAKABLE_KINDS)).alias("nearly"))
         .where(F.col("nearly").isNotNull())
     ).select(*COLUMN, "nearly.*")
-    positions = lake.file_columns().select(*FILE_COLUMN, *COLUMN, "file_name").join(
-        suspects, COLUMN
-    )
+    files = lake.file_columns().select(*FILE_COLUMN, *COLUMN, "file_name")
     first = F.min(F.struct("file_name", "row_no"))
     return (
-        lake.cells_at(positions)
+        lake.cells_at(files.join(suspects, COLUMN))
         .where(lacks_trait(value, F.col("trait"), BREAKABLE_KINDS))
         .groupBy(*COLUMN, value.alias("bad_value"), "expected_kind")
         .agg(
@@ -142,18 +140,24 @@ def _quantiles_in_brackets(lake: Lake, summary: DataFrame, percents: Sequence[in
         )
     )
     number, quantile = F.col("number"), [*COLUMN, "percent", "rank"]
-    # Everything below a bracket counts as its lowest value, and everything above it drops out.
+    # The finite values below a bracket are counted together as null, which sorts first.
     counts = (
         lake.cells_of(summary.select(*COLUMN, brackets.alias("brackets")))
         .withColumn("number", F.col("value").try_cast("double") + 0.0)
         .select(*COLUMN, number, F.inline("brackets"))
-        .where((number <= F.col("high")) & (F.least(number, "low") > float("-inf")))
-        .groupBy(*quantile, F.greatest(number, "low").alias("number"))
+        .where((number <= F.col("high")) & is_finite(number))
+        .groupBy(*quantile, F.when(number >= F.col("low"), number).alias("number"))
         .count()
     )
+
+    def at_rank(percent: int) -> Column:
+        found = F.min(F.when(F.col("percent") == percent, F.array(number)))[0]
+        return F.coalesce(found, F.raise_error("A quantile lies outside its bracket"))
+
     ranked = with_running_total(counts, quantile, ["number"], F.col("count"), "rows_below")
+    reaches_rank = F.col("rows_below") + F.col("count") >= F.col("rank")
     return (
-        ranked.where(F.col("rows_below") + F.col("count") >= F.col("rank"))
+        ranked.withColumn("percent", F.when(reaches_rank, F.col("percent")))
         .groupBy(*COLUMN)
-        .agg(*(F.min(F.when(F.col("percent") == p, number)).alias(f"p{p}") for p in percents))
+        .agg(*(at_rank(percent).alias(f"p{percent}") for percent in percents))
     )

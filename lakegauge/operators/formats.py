@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import digit_shape, format_shape, parse_with_format
@@ -74,7 +74,7 @@ def wrong_delimiters(lake: Lake, delimiters: Sequence[str] = OTHER_DELIMITERS) -
     into most fields, that `field_count`, and the `fitting_share` of its records that have as many.
     """
 
-    def field_count(text, delimiter):
+    def field_count(text: Column, delimiter: Column) -> Column:
         return F.length(text) - F.length(F.replace(text, delimiter)) + 1
 
     header = F.get("column_names", 0)

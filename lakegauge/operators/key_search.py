@@ -8,7 +8,7 @@ et al., "Hitting Set Enumeration with Partial Information for Unique Column Comb
 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.names import literal_column
@@ -48,7 +48,7 @@ def minimal_keys(table: DataFrame) -> DataFrame:
 def _distinct_rows(table: DataFrame) -> DataFrame:
     """Each different row once, as `row_id` and `cells`. A long text gives way to its SHA-256."""
 
-    def cell(name: str):
+    def cell(name: str) -> Column:
         text = null_if_missing(literal_column(name).cast("string"))
         return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 

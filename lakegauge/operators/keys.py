@@ -27,6 +27,7 @@ from lakegauge.toolkit.scratch import materialize
 PROBES_PER_COLUMN = 16
 ROWS_PER_PROBE = 8
 
+_SIDE = ["column", "place", "distinct", "commonest"]
 _VALUE1 = ["value1_high", "value1_low"]
 _VALUE2 = ["value2_high", "value2_low"]
 
@@ -60,7 +61,7 @@ def keys_across_files(lake: Lake) -> DataFrame:
 def composite_keys(lake: Lake, value_counts: DataFrame | None = None) -> DataFrame:
     """The pairs of columns that identify a table's records although neither does alone.
 
-    `place1` and `place2` are the columns' places in the table. A caller that holds the lake's
+    `places` holds the two columns' places in the table. A caller that holds the lake's
     `value_counts` can pass them to save a scan.
     """
     columns = materialize(_column_counts(lake, value_counts).where("commonest > 1"), "columns")
@@ -74,14 +75,17 @@ def composite_keys(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
     def repeated_pairs(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("candidate", *_VALUE1, *_VALUE2).count().where("count > 1")
 
-    in_name_order = (
-        F.expr(f"if(column1 < column2, {name}{own}, {name}{other})").alias(f"{name}{own}")
-        for name in ("column", "distinct", "place")
-        for own, other in ("12", "21")
+    sides = [F.struct(*(F.col(name + side).alias(name) for name in _SIDE)) for side in "12"]
+    first, second = F.least(*sides), F.greatest(*sides)
+    return _unrefuted(lake, columns, candidates, repeated_pairs).select(
+        *TABLE,
+        first["column"].alias("column1"),
+        second["column"].alias("column2"),
+        "record_count",
+        first["distinct"].alias("distinct1"),
+        second["distinct"].alias("distinct2"),
+        F.array(first["place"], second["place"]).alias("places"),
     )
-    column1, column2, *details = in_name_order
-    keys = _unrefuted(lake, columns, candidates, repeated_pairs)
-    return keys.select(*TABLE, column1, column2, "record_count", *details)
 
 
 def functional_dependencies(lake: Lake) -> DataFrame:
@@ -150,9 +154,9 @@ def _column_counts(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
 
 def _column_pairs(columns: DataFrame) -> DataFrame:
     """The counts of every two columns of a table, side by side. No record is touched."""
-    table, own = [*TABLE, "record_count"], ["column", "place", "distinct", "commonest"]
+    table = [*TABLE, "record_count"]
     first, second = (
-        columns.select(*table, *(F.col(name).alias(name + side) for name in own)) for side in "12"
+        columns.select(*table, *(F.col(name).alias(name + side) for name in _SIDE)) for side in "12"
     )
     return tiled_join(first, second, table, ["place1"], ["place2"])
 

@@ -6,7 +6,7 @@ with two anchors of each of its buckets, and only those still unmatched meet the
 where two columns stand in for all that have exactly their values.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake
@@ -37,10 +37,8 @@ def near_copies(lake: Lake, min_values: int = 20, min_similarity: float = 0.7) -
 
     unmatched = materialize(members.join(found, "column", "left_anti"), "unmatched")
     stand_ins = columns.groupBy("value_set").agg(ends).select(F.explode("ends").alias("column"))
-    partners = members.join(stand_ins, "column", "left_semi").toDF(
-        "match", "match_values", "bucket"
-    )
-    partners = materialize(partners, "partners")
+    partners = materialize(members.join(stand_ins, "column", "left_semi"), "partners")
+    partners = partners.toDF("match", "match_values", "bucket")
     sizes = (F.col("distinct_values"), F.col("match_values"))
     with_all = tiled_join(unmatched, partners, ["bucket"], ["column"], ["match"]).where(
         F.least(*sizes) >= min_similarity * F.greatest(*sizes)
@@ -58,7 +56,7 @@ def near_copies(lake: Lake, min_values: int = 20, min_similarity: float = 0.7) -
 def _signatures(lake: Lake, min_values: int) -> DataFrame:
     """Each eligible `column`, with its `buckets` and a `sketch` to verify matches by."""
 
-    def bucket(band: int):
+    def bucket(band: int) -> Column:
         seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
         return F.xxhash64(*(F.expr(f"min(xxhash64({seed}, value_hash))") for seed in seeds))
 

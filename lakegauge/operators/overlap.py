@@ -177,7 +177,9 @@ def _measured(pairs: DataFrame, classes: ValueClasses) -> DataFrame:
 def _numbered_pairs(columns: DataFrame) -> DataFrame:
     """All pairs, numbered by schema, both tables and both columns' places.
 
-    The number follows by arithmetic from the widths of the tables, so the pairs are never sorted.
+    The pairs are never sorted. Before a pair come those of all earlier first tables; then this
+    first table's pairs with the tables between the two; then the pair's own predecessors in a grid
+    of the two widths. All three follow from running totals of the tables' widths.
     """
     columns = materialize(columns, "columns")
     width = F.col("width")
@@ -190,14 +192,21 @@ def _numbered_pairs(columns: DataFrame) -> DataFrame:
         .withColumn("pairs_as_first", width * (F.sum(width).over(schema) - up_to_table))
     )
     tables = with_running_total(tables, [], TABLE, F.col("pairs_as_first"), "earlier_pairs")
-    # Counting all of the schema's columns as partners would put this table's first pair at `base`.
-    base = F.col("earlier_pairs") - width * (F.col("earlier_columns") + width)
-    placed = materialize(columns.join(tables.withColumn("base", base), TABLE), "columns")
-
-    first = as_first(placed, present_rows="n1", column_no="place1", width="width1", base="base")
+    placed = materialize(columns.join(tables, TABLE), "columns")
+
+    first = as_first(
+        placed,
+        present_rows="n1",
+        column_no="place1",
+        width="width1",
+        earlier_columns="start1",
+        earlier_pairs="earlier_pairs",
+    )
     second = as_second(
-        placed, present_rows="n2", column_no="place2", width="width2", earlier_columns="skipped"
+        placed, present_rows="n2", column_no="place2", width="width2", earlier_columns="start2"
+    )
+    number = F.expr(
+        "earlier_pairs + width1 * (start2 - start1 - width1) + place1 * width2 + place2 + 1"
     )
-    number = F.expr("base + width1 * skipped + place1 * width2 + place2 + 1")
     pairs = tiled_join(first, second, ["schema_name"], FIRST, SECOND)
     return pairs.where("first_table < second_table").withColumn("comparison_count", number)

@@ -2,10 +2,12 @@
 
 Types and flags need no shuffle of values, since each task reduces its cells to a few numbers per
 column. Exact distinct counts need one, of each task's distinct values, and it is keyed by value, so
-neither a huge file nor a dominant value can overload a task.
+neither a huge file nor a dominant value can overload a task. Small CSV files do without it: they
+are moved once, as text, and counted where they arrive.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +53,12 @@ def describe_tables(lake: Lake) -> DataFrame:
 
 def profile_files(lake: Lake) -> DataFrame:
     """One row per file and column, with the file's own data and all `STATISTICS`."""
-    counts = lake.file_values().groupBy(*FILE_COLUMN, "value").agg(F.count("*").alias("row_count"))
-    summaries = _summarize_distinct(counts, FILE_COLUMN)
+
+    def summarize(part: Lake) -> DataFrame:
+        values = part.file_values().groupBy(*FILE_COLUMN, "value")
+        return _summarize_distinct(values.agg(F.count("*").alias("row_count")), FILE_COLUMN)
+
+    summaries = reduce(DataFrame.union, map(summarize, lake.parts()))
     return _with_distinct_count(_described(_file_columns(lake), summaries, FILE_COLUMN))
 
 
@@ -83,14 +89,12 @@ def typed_cells(lake: Lake, file_key: str = "file_id") -> DataFrame:
     `lake.files` by which the rows name their file.
     """
     details = ["column_no", "column_name", "data_type"]
-    types = describe_files(lake).select("file_id", F.col(file_key).alias("file"), *details)
+    cells = lake.cells_at(describe_files(lake).select(*{"file_id", file_key}, *details))
     converted = (
         F.when(F.col("data_type").isin(*data_types), F.col("value").try_cast(kind)).alias(name)
         for data_types, (name, kind) in VALUE_COLUMNS.items()
     )
-    return lake.cells_at(types).select(
-        F.col("file").alias(file_key), "row_no", *details, *converted
-    )
+    return cells.select(file_key, "row_no", *details, *converted)
 
 
 def _file_columns(lake: Lake) -> DataFrame:

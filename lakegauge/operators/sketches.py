@@ -6,7 +6,7 @@ Every record contributes, but only summaries are shuffled, never values.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.numbers import share
@@ -78,7 +78,7 @@ def estimate_overlap(sketches: DataFrame) -> DataFrame:
     )
 
 
-def sketch_similarity(first: str, second: str):
+def sketch_similarity(first: str, second: str) -> Column:
     """The Jaccard similarity of the sets behind two theta sketches; 0 if either is null."""
     in_both = F.theta_sketch_estimate(F.theta_intersection(first, second))
     in_either = F.theta_sketch_estimate(F.theta_union(first, second))

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -109,14 +109,14 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(scan_no: int, table: str, slot: str, fields: list[T.StructField]) -> DataFrame:
         values = F.array(*(_stored_value(field).cast(_SLOTS[slot]) for field in fields))
-        slots = (
-            f"{'col' if name == slot else 'NULL'}::{_SLOTS[name]} AS {name}" for name in _SLOTS
+        return tables[table].select(
+            F.lit(scan_no).alias("scan_no"), F.posexplode(values).alias("place", slot)
         )
-        long_form = tables[table].select(F.posexplode(values))
-        return long_form.selectExpr(f"{scan_no} AS scan_no", "pos AS place", *slots)
 
     parts = (cells(scan_no, *scan) for scan_no, scan in enumerate(_scans(tables)))
-    all_cells = reduce(DataFrame.union, parts)
+    all_cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    for slot in _SLOTS.keys() - all_cells.columns:
+        all_cells = all_cells.withColumn(slot, F.lit(None).cast(_SLOTS[slot]))
     return all_cells.groupBy(*_CELL_KEY, *_SLOTS).agg(F.count("*").alias("row_count"))
 
 

@@ -7,7 +7,8 @@ from lakegauge.lake import Lake
 from lakegauge.operators.conformance import judge_records
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sources.connection import Connection
-from lakegauge.sources.csv_files import TreeScan, csv_files, inaccessible_folders
+from lakegauge.sources.csv_files import TreeScan
+from lakegauge.sources.listing import csv_files, inaccessible_folders
 from lakegauge.sources.manifest import read_manifest
 from lakegauge.sources.tables import write_table
 from lakegauge.toolkit.ordering import with_row_number

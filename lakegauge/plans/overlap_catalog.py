@@ -45,10 +45,8 @@ class OverlapCatalog:
             return
         path = F.col("file_path")
         with scratch_scope(self._spark):
-            schemas = changed.where(is_table_path(path)).select(
-                top_folder(path).alias("schema_name")
-            )
-            schemas = materialize(schemas.distinct(), "schemas")
+            schemas = changed.where(is_table_path(path)).select(top_folder(path)).distinct()
+            schemas = materialize(schemas.toDF("schema_name"), "schemas")
             files = files.withColumn("schema_name", top_folder(path))
             stored = self._table.read().select(*PAIR, F.col("after").alias("before"))
             before = join_lookup(stored, schemas, ["schema_name"], PAIR, "left_semi")

@@ -8,7 +8,8 @@ from lakegauge.operators.overlap import compare_columns
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sinks.reports import write_report
 from lakegauge.sources.connection import Connection
-from lakegauge.sources.csv_files import TreeScan, inaccessible_folders, table_files
+from lakegauge.sources.csv_files import TreeScan
+from lakegauge.sources.listing import inaccessible_folders, table_files
 from lakegauge.toolkit.scratch import scratch_scope, store
 
 

@@ -11,7 +11,8 @@ from lakegauge.operators.profile import nest_profiles, profile_files
 from lakegauge.plans.profile_crawl import FILE_PROFILE
 from lakegauge.sinks.batch_table import BatchTable, latest_by
 from lakegauge.sources.connection import Connection
-from lakegauge.sources.csv_files import OK, CsvScan, StoredScan, TreeScan, csv_files
+from lakegauge.sources.csv_files import OK, CsvScan, StoredScan, TreeScan
+from lakegauge.sources.listing import csv_files
 from lakegauge.sources.tasks import DENIED, MISSING
 from lakegauge.toolkit.ordering import with_row_number
 from lakegauge.toolkit.scratch import materialize, scratch_scope
@@ -98,9 +99,8 @@ class ProfileCatalog:
 
     def profiles(self) -> DataFrame:
         """One row per readable file and column, with the `change_id` that last wrote the file."""
-        columns = self._table.read().select(
-            "*", F.posexplode("columns").alias("column_no", "column")
-        )
+        position = F.posexplode("columns").alias("column_no", "column")
+        columns = self._table.read().select("*", position)
         return columns.select("*", "column.*").select(*FILE_PROFILE, "change_id")
 
     def files(self) -> DataFrame:

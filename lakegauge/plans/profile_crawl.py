@@ -37,7 +37,6 @@ def crawl_profiles(spark: SparkSession, connection: Connection, output: str) ->
         )
 
     file = ["file_path", *TABLE, "column_count", "record_count", "filtered"]
-    write_documents(
-        nest_profiles(profiles, file, "entry_no"), answer_document(), f"{output}/documents"
-    )
+    nested = nest_profiles(profiles, file, order="entry_no")
+    write_documents(nested, answer_document(), f"{output}/documents")
     return profiles.select(REQUESTED_PROFILE if connection.manifest_path else FILE_PROFILE)

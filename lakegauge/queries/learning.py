@@ -23,9 +23,8 @@ def link_classifier(spark: SparkSession, folder: str, output: str | None = None)
 def column_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Columns grouped by their profiles; `<output>/clusters` gets each group's centre and size."""
     clustered = clusters.cluster_columns(read_landed_lake(spark, folder))
-    write_json_rows(
-        clusters.describe_clusters(clustered), f"{output_folder(spark, output)}/clusters"
-    )
+    path = f"{output_folder(spark, output)}/clusters"
+    write_json_rows(clusters.describe_clusters(clustered), path)
     return clustered
 
 

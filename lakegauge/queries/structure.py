@@ -13,7 +13,7 @@ def keys_across_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def composite_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of columns that identify a table's records where neither does alone."""
-    return keys.composite_keys(read_landed_lake(spark, folder)).drop("place1", "place2")
+    return keys.composite_keys(read_landed_lake(spark, folder)).drop("places")
 
 
 def minimal_keys(spark: SparkSession, folder: str) -> DataFrame:

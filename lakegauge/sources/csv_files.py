@@ -7,61 +7,31 @@ header and counts. The second is lazy and yields the records of the files that p
 without a shuffle.
 """
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions import csv_text
-from lakegauge.functions.names import is_csv_path, is_table_path, path_identity
-from lakegauge.functions.values import null_if_missing
-from lakegauge.lake import TABLE, Lake, with_column_names
+from lakegauge.functions.names import path_identity
+from lakegauge.lake import Lake, field_at, with_column_names
 from lakegauge.sources.blocks import record_blocks
 from lakegauge.sources.tree import FileTree
 from lakegauge.toolkit.scratch import materialize
-from lakegauge.toolkit.sizing import shuffle_partitions
 
 OK = "ok"
 BLOCK_BYTES = 4 * 1024**2
 OPEN_COST_BYTES = 64 * 1024
+MAX_GATHERED_BYTES = 512 * 1024**2
 RECORDS_PER_BLOCK = 20_000
+RECORDS_PER_TASK = 1_000_000
 
 _VERDICT = ["status", "header_names", "record_count"]
-
-
-def csv_files(listing: DataFrame) -> DataFrame:
-    """The `.csv` files of a listing, at any depth, with the schema and table their paths imply."""
-    path = F.col("file_path")
-    found = listing.where(F.col("problem").isNull() & is_csv_path(path))
-    return found.withColumns(path_identity(path)).select("file_path", *TABLE, "size_bytes")
-
-
-def table_files(listing: DataFrame) -> DataFrame:
-    """The files of a listing that lie at exactly schema/table/file, whatever their extension."""
-    path = F.col("file_path")
-    found = listing.where(F.col("problem").isNull() & is_table_path(path))
-    return found.withColumns(path_identity(path)).drop("problem")
-
-
-def table_inventory(listing: DataFrame) -> DataFrame:
-    """One row per table, with the sorted names, number and size of its non-empty files."""
-    return (
-        table_files(listing)
-        .where(F.col("size_bytes") > 0)
-        .groupBy(*TABLE)
-        .agg(
-            F.sort_array(F.collect_list("file_name")).alias("file_names"),
-            F.count("*").alias("file_count"),
-            F.sum("size_bytes").alias("total_bytes"),
-        )
-    )
-
-
-def inaccessible_folders(listing: DataFrame) -> DataFrame:
-    """The `file_path` and `status` of each folder that could not be listed."""
-    failed = listing.where(F.col("problem").isNotNull())
-    return failed.select("file_path", F.col("problem").alias("status"))
+_BLOCK = ["file_id", "file_path", "column_count", "earlier_records", "records"]
 
 
 class CsvScan(ABC):
@@ -71,11 +41,13 @@ class CsvScan(ABC):
         files: `file_id`, `file_path`, the names that the path implies, and `status`: ok,
             undecodable, empty or malformed; or denied, missing or oversized if the bytes could not
             be fetched. Only ok files have `column_names` and a `record_count`.
+        tasks: The number of tasks that suits the size of the files.
     """
 
-    def __init__(self, verdicts: DataFrame):
+    def __init__(self, verdicts: DataFrame, tasks: int):
         named = with_column_names(verdicts).drop("header_names")
         self.files = named.withColumns(path_identity(F.col("file_path")))
+        self.tasks = tasks
 
     def rejects(self) -> DataFrame:
         """The `file_path` and `status` of each file that was set aside."""
@@ -84,45 +56,28 @@ class CsvScan(ABC):
     def lake(self, only: DataFrame | None = None) -> Lake:
         """The readable files, or `only` those with the given `file_id`s; no other is read again."""
         readable = _restricted(self.files.where(F.col("status") == OK), only)
-        records = self._records(only).select("file_id", "row_no", "field_values")
-        counts = readable.select("file_id", "record_count")
-        return _ScannedLake(readable.drop("status", "record_count"), records, counts, self)
+        blocks = self._readable_blocks(only)
+        return _ScannedLake(
+            files=readable.drop("status", "record_count"),
+            records=_records(reduce(DataFrame.union, blocks), "file_id"),
+            record_counts=readable.select("file_id", "record_count"),
+            scan=self,
+            blocks=blocks,
+        )
 
     def text_records(self) -> DataFrame:
         """`file_path`, `row_no` and one entry of `field_values` per column, null where missing."""
-        padded = F.transform(
-            F.sequence(F.lit(0), F.col("column_count") - 1),
-            lambda position: null_if_missing(F.get("field_values", position)),
-        )
-        return self._records(None).select("file_path", "row_no", padded.alias("field_values"))
-
-    def _records(self, only: DataFrame | None) -> DataFrame:
-        identity = ["file_id", "file_path", "column_count"]
-        row_no = F.col("earlier_records") + F.col("pos")
-        return (
-            self._readable_blocks(only)
-            .select(*identity, "earlier_records", F.posexplode_outer("records"))
-            .where(row_no > 0)
-            .select(
-                *identity,
-                row_no.alias("row_no"),
-                csv_text.split_fields(F.col("col")).alias("field_values"),
-            )
-        )
+        blocks = reduce(DataFrame.union, self._readable_blocks(None))
+        padded = F.transform(F.sequence(F.lit(0), F.col("column_count") - 1), field_at)
+        records = _records(blocks, "file_path", "column_count")
+        return records.select("file_path", "row_no", padded.alias("field_values"))
 
     @abstractmethod
-    def _readable_blocks(self, only: DataFrame | None) -> DataFrame:
-        """Each block's `records` and its file's `earlier_records`; the header counts in both."""
+    def _readable_blocks(self, only: DataFrame | None) -> list[DataFrame]:
+        """The blocks of files that one task can handle, then those of any larger files.
 
-
-@dataclass(frozen=True)
-class _ScannedLake(Lake):
-    """A lake that can leave files unread instead of filtering out their records."""
-
-    scan: CsvScan
-
-    def restricted_to(self, files: DataFrame) -> Lake:
-        return self.scan.lake(only=_restricted(self.files, files))
+        A block has its `records` and the number of `earlier_records`; the header counts in both.
+        """
 
 
 class TreeScan(CsvScan):
@@ -135,57 +90,39 @@ class TreeScan(CsvScan):
         encoding: str = csv_text.UTF_8,
         block_bytes: int = BLOCK_BYTES,
     ):
-        size = F.col("size_bytes")
-        work, largest = files.select(F.sum(size + OPEN_COST_BYTES), F.max(size)).first()
         self._tree = tree
         self._encoding = csv_text.canonical_encoding(encoding)
-        self._tasks = tree.tasks_for(files.sparkSession, work or 0)
-
-        blocks = files.where(size <= block_bytes).select(
-            "file_path", F.lit(0).cast("long").alias("start"), size.alias("end")
-        )
-        if (largest or 0) > block_bytes:
-            large = files.where(size > block_bytes)
-            blocks = blocks.union(
-                record_blocks(tree, large, self._encoding, block_bytes, self._tasks)
-            )
-        self._blocks = materialize(self._judged(blocks), "blocks")
+        spark, size = files.sparkSession, F.col("size_bytes")
+        work, largest = files.select(F.sum(size + OPEN_COST_BYTES), F.max(size)).fillna(0).first()
+        tasks = tree.tasks_for(spark, work)
+
+        whole = F.lit(0).cast("long").alias("start"), size.alias("end")
+        ranges = files.where(size <= block_bytes).select("file_path", *whole)
+        if largest > block_bytes:
+            to_cut = files.where(size > block_bytes)
+            ranges = ranges.union(record_blocks(tree, to_cut, self._encoding, block_bytes, tasks))
+        self._blocks = materialize(_judge_files(self._fetched(ranges, tasks)), "blocks")
+
+        small_share = work // (4 * spark.sparkContext.defaultParallelism)
+        limit = max(block_bytes, min(small_share, MAX_GATHERED_BYTES))
+        self._size_classes = [size <= limit, size > limit] if largest > limit else [size <= limit]
         first_blocks = self._blocks.where(F.col("start") == 0)
-        super().__init__(first_blocks.select("file_id", "file_path", *_VERDICT))
-
-    def _judged(self, blocks: DataFrame) -> DataFrame:
-        """Summarize every block, then combine the summaries of each file into its verdict."""
-        in_order = Window.partitionBy("file_path").orderBy("start")
-        file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        combined = {
-            "earlier_records": F.sum("all_records").over(in_order) - F.col("all_records"),
-            "own_records": F.col("all_records"),
-            "all_records": F.sum("all_records").over(file),
-            "first_record": F.first("first_record", ignorenulls=True).over(file),
-            "most_fields": F.max("most_fields").over(file),
-            "open_quote": F.bool_or("open_quote").over(file),
-            "decodable": F.bool_and("decodable").over(file),
-            "problem": F.min("problem").over(file),
-        }
-        summaries = self._fetched(blocks).withColumns(_block_summary()).drop("records")
-        return (
-            _with_verdict(summaries.withColumns(combined))
-            # Ids are drawn after the last shuffle, where a repeated task cannot make them clash.
-            .withColumn("block_id", F.monotonically_increasing_id())
-            .withColumn("file_id", F.min("block_id").over(file))
-            .select("file_id", *blocks.columns, "earlier_records", "own_records", *_VERDICT)
-        )
+        super().__init__(first_blocks.select("file_id", "file_path", *_VERDICT), tasks)
 
-    def _readable_blocks(self, only: DataFrame | None) -> DataFrame:
-        blocks = _restricted(self._blocks.where(F.col("record_count") > 0), only)
-        blocks = blocks.withColumn("column_count", F.size("header_names")).drop(*_VERDICT)
+    def _readable_blocks(self, only: DataFrame | None) -> list[DataFrame]:
+        ranges = _restricted(self._blocks.where(F.col("record_count") > 0), only)
+        ranges = ranges.withColumn("column_count", F.size("header_names")).drop(*_VERDICT)
         unchanged = F.array_size("records") == F.col("own_records")
         failure = F.raise_error(F.concat("file_path", F.lit(" changed while it was being read")))
-        records = F.when(unchanged, F.col("records")).otherwise(failure)
-        return self._fetched(blocks).withColumn("records", records)
-
-    def _fetched(self, blocks: DataFrame) -> DataFrame:
-        fetched = self._tree.read_ranges(blocks.repartition(self._tasks, "file_path", "start"))
+        return [
+            self._fetched(ranges.where(size_class), self.tasks)
+            .withColumn("records", F.when(unchanged, F.col("records")).otherwise(failure))
+            .select(*_BLOCK)
+            for size_class in self._size_classes
+        ]
+
+    def _fetched(self, ranges: DataFrame, tasks: int) -> DataFrame:
+        fetched = self._tree.read_ranges(ranges.repartition(tasks, "file_path", "start"))
         text = csv_text.decode(F.col("content"), F.lit(self._encoding), F.col("start") == 0)
         return fetched.withColumn("records", csv_text.split_records(text)).drop("content")
 
@@ -211,39 +148,91 @@ class StoredScan(CsvScan):
         self._stored = files.withColumn("file_id", file_id)
         self._split = csv_text.split_records(csv_text.decode(content, encoding, F.lit(True)))
         self._block_records = block_records
+
         kept = [name for name in self._stored.columns if name != "file_bytes"]
         verdicts = self._judged(self._stored).select(*kept, *_VERDICT)
-        super().__init__(materialize(verdicts, "verdicts"))
+        self._verdicts = materialize(verdicts, "verdicts")
+        sizes = self._verdicts.select(F.sum("record_count"), F.max("record_count"))
+        records, self._most_records = sizes.fillna(0).first()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        super().__init__(self._verdicts, max(cores, records // RECORDS_PER_TASK))
 
     def _judged(self, stored: DataFrame) -> DataFrame:
         blocks = stored.withColumn("records", self._split)
         return _with_verdict(blocks.withColumns({**_block_summary(), "problem": F.lit(None)}))
 
-    def _readable_blocks(self, only: DataFrame | None) -> DataFrame:
+    def _readable_blocks(self, only: DataFrame | None) -> list[DataFrame]:
         stored = _restricted(self._stored, only)
         is_long = F.col("record_count") > self._block_records
-        file = ["file_id", "file_path", F.size("header_names").alias("column_count")]
+        file = ["file_id", "file_path", F.size("header_names")]
         # Judging short files again is cheaper than shuffling their bytes to meet the verdicts.
-        blocks = self._judged(stored).select(
-            *file,
-            F.lit(0).cast("long").alias("earlier_records"),
-            F.when(~is_long, F.col("records")).alias("records"),
-        )
-        long_files = self.files.where(is_long).select(
-            "file_id", F.col("column_names").alias("header_names")
-        )
-        if long_files.isEmpty():
-            return blocks
+        whole = F.lit(0).cast("long"), F.when(~is_long, F.col("records"))
+        short = self._judged(stored).select(*file, *whole).toDF(*_BLOCK)
+        if self._most_records <= self._block_records:
+            return [short]
         starts = F.sequence(F.lit(0), F.size("records") - 1, F.lit(self._block_records))
-        block = F.slice("records", F.col("start") + 1, self._block_records)
-        return blocks.union(
+        long = (
             stored.where(F.octet_length("file_bytes") > self._block_records)
-            .join(long_files, "file_id")
-            .select(*file, self._split.alias("records"))
+            .join(self._verdicts.where(is_long).select("file_id", "header_names"), "file_id")
+            .withColumn("records", self._split)
             .withColumn("start", F.explode(starts))
-            .select("file_id", "file_path", "column_count", "start", block)
-            .repartition(shuffle_partitions(stored.sparkSession), "file_id", "start")
+            .select(*file, "start", F.slice("records", F.col("start") + 1, self._block_records))
+            .toDF(*_BLOCK)
         )
+        return [short, long.repartition(self.tasks, "file_id", "earlier_records")]
+
+
+@dataclass(frozen=True)
+class _ScannedLake(Lake):
+    """A lake that knows the blocks behind its records, and so can skip or gather whole files."""
+
+    scan: CsvScan
+    blocks: list[DataFrame]
+
+    def restricted_to(self, files: DataFrame) -> Lake:
+        return self.scan.lake(only=_restricted(self.files, files))
+
+    def parts(self) -> list[Lake]:
+        short, *long = self.blocks
+        gathered = short.repartition(self.scan.tasks, "file_id")
+        return [self.with_records(_records(blocks, "file_id")) for blocks in (gathered, *long)]
+
+
+def _records(blocks: DataFrame, *kept: str) -> DataFrame:
+    row_no = (F.col("earlier_records") + F.col("place")).alias("row_no")
+    field_values = csv_text.split_fields(F.col("record")).alias("field_values")
+    return (
+        blocks.select("*", F.posexplode_outer("records").alias("place", "record"))
+        .select(*kept, row_no, field_values)
+        .where(F.col("row_no") > 0)
+    )
+
+
+def _judge_files(blocks: DataFrame) -> DataFrame:
+    """Summarize every fetched block, and give it the verdict on all blocks of its file."""
+    in_order = Window.partitionBy("file_path").orderBy("start")
+    file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placement = {
+        "size_bytes": F.max("end").over(file),
+        "earlier_records": F.sum("all_records").over(in_order) - F.col("all_records"),
+        "own_records": F.col("all_records"),
+    }
+    file_summary = {
+        "all_records": F.sum("all_records").over(file),
+        "first_record": F.first("first_record", ignorenulls=True).over(file),
+        "most_fields": F.max("most_fields").over(file),
+        "open_quote": F.bool_or("open_quote").over(file),
+        "decodable": F.bool_and("decodable").over(file),
+        "problem": F.min("problem").over(file),
+    }
+    summaries = blocks.withColumns(_block_summary()).drop("records")
+    return (
+        _with_verdict(summaries.withColumns(placement | file_summary))
+        # Ids are drawn after the last shuffle, where a repeated task cannot make them clash.
+        .withColumn("block_id", F.monotonically_increasing_id())
+        .withColumn("file_id", F.min("block_id").over(file))
+        .select("file_id", "file_path", "start", "end", *placement, *_VERDICT)
+    )
 
 
 def _block_summary() -> dict[str, Column]:

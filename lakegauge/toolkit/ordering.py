@@ -7,7 +7,7 @@ the state across segment borders.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakegauge.toolkit.scratch import materialize
@@ -87,5 +87,5 @@ def _segmented(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged, "segments")
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]):
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -208,9 +208,8 @@ def scan_connection(data):
             continue
         encoding = "UTF-8" if request.connection_type == "LocalStorage" else "ISO-8859-1"
         files = below(lake, folder)
-        yield request.request_id, status, location, encoding, len(files), sum(
-            map(len, files.values())
-        )
+        total_bytes = sum(map(len, files.values()))
+        yield request.request_id, status, location, encoding, len(files), total_bytes
 
 
 def scan_manifest(data):

@@ -64,11 +64,8 @@ def test_a_restarted_crawl_does_only_the_remaining_files(spark, awkward_tables,
     catalog = ProfileCatalog(spark, output)
     assert [catalog.crawl(connection), catalog.crawl(connection)] == [0, 0]
     assert_same_rows(catalog.profiles().drop("change_id"), raw.process_table(data))
-    assert_same_rows(
-        catalog.files(), [
-            (*row, 1 if row[0] in paths[:10] else 2) for row in raw.catalog_files(data)
-        ]
-    )
+    stored = [(*row, 1 if row[0] in paths[:10] else 2) for row in raw.catalog_files(data)]
+    assert_same_rows(catalog.files(), stored)
 
 
 def test_changes_may_come_backwards_and_twice(spark, awkward_tables, output):

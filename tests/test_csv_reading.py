@@ -11,16 +11,13 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.errors import PySparkException
 
 from lakegauge import Connection
+from lakegauge.operators.profile import profile_files
 from lakegauge.plans.ingest import scan_folder
+from lakegauge.plans.profile_crawl import FILE_PROFILE
 from lakegauge.sources import tasks
 from lakegauge.sources.blocks import record_blocks
-from lakegauge.sources.csv_files import (
-    StoredScan,
-    TreeScan,
-    csv_files,
-    inaccessible_folders,
-    table_inventory,
-)
+from lakegauge.sources.csv_files import StoredScan, TreeScan
+from lakegauge.sources.listing import csv_files, inaccessible_folders, table_inventory
 from lakegauge.sources.transports import LocalTransport
 from lakegauge.sources.tree import FileTree
 from tests.brute_force import raw
@@ -81,6 +78,16 @@ def test_a_field_may_be_far_longer_than_a_block(spark, tmp_path):
     assert_read_like_brute_force(scan, files, "utf-8")
 
 
+def test_small_and_large_files_are_profiled_alike(spark, tmp_path):
+    long_file = "a,b\n" + "".join(f'{n % 9000:05},"x\n{n}"\n' for n in range(30_000))
+    files = {"s/t/long.csv": long_file.encode(), "s/t/short.csv": b"a\n1\n01\n"}
+    tree = Connection.local(write_tree(tmp_path, files)).tree()
+    stored = spark.createDataFrame(files.items(), "file_path string, file_bytes binary")
+    for scan in (TreeScan(tree, tree.list_files(spark), block_bytes=50_000), StoredScan(stored)):
+        assert len(scan.lake().parts()) == 2
+        assert_same_rows(profile_files(scan.lake()).select(FILE_PROFILE), raw.profile_rows(files))
+
+
 def test_large_files_get_small_blocks_even_if_a_quote_stays_open(spark, tmp_path):
     files = {"closed.csv": "a,b\n" + '1,"x\ny\nz"\n' * 3000, "open.csv": 'a\n"' + "line\n" * 6000}
     tree = Connection.local(write_tree(tmp_path, files)).tree()
