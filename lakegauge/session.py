@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Estimates of size know nothing of exploded arrays, so broadcast only what has been measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # Split a skewed join even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs run the same few plans again and again; keep their compiled code.

@@ -22,12 +22,13 @@ from lakegauge.lake import Lake, field_at, with_column_names
 from lakegauge.sources.blocks import record_blocks
 from lakegauge.sources.tree import FileTree
 from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import deal_out, piece_size
 
 OK = "ok"
-BLOCK_BYTES = 4 * 1024**2
+BLOCK_BYTES = (256 * 1024, 4 * 1024**2)
+BLOCK_RECORDS = (8_000, 50_000)
 OPEN_COST_BYTES = 64 * 1024
 MAX_GATHERED_BYTES = 512 * 1024**2
-RECORDS_PER_BLOCK = 20_000
 RECORDS_PER_TASK = 1_000_000
 
 _VERDICT = ["status", "header_names", "record_count"]
@@ -81,20 +82,26 @@ class CsvScan(ABC):
 
 
 class TreeScan(CsvScan):
-    """Files of a folder tree, given as `file_path` and `size_bytes`."""
+    """Files of a folder tree, given as `file_path` and `size_bytes`.
+
+    Unless `block_bytes` is given, it is chosen within `BLOCK_BYTES` by the size of the files.
+    """
 
     def __init__(
         self,
         tree: FileTree,
         files: DataFrame,
         encoding: str = csv_text.UTF_8,
-        block_bytes: int = BLOCK_BYTES,
+        block_bytes: int | None = None,
     ):
         self._tree = tree
         self._encoding = csv_text.canonical_encoding(encoding)
         spark, size = files.sparkSession, F.col("size_bytes")
-        work, largest = files.select(F.sum(size + OPEN_COST_BYTES), F.max(size)).fillna(0).first()
-        tasks = tree.tasks_for(spark, work)
+        count, total, largest = files.select(F.count(size), F.sum(size), F.max(size)).first()
+        total, largest = total or 0, largest or 0
+        tasks = tree.tasks_for(spark, total + count * OPEN_COST_BYTES)
+        block_bytes = block_bytes or piece_size(spark, total, *BLOCK_BYTES)
+        self._block_no = F.col("start") / block_bytes
 
         whole = F.lit(0).cast("long").alias("start"), size.alias("end")
         ranges = files.where(size <= block_bytes).select("file_path", *whole)
@@ -103,8 +110,7 @@ class TreeScan(CsvScan):
             ranges = ranges.union(record_blocks(tree, to_cut, self._encoding, block_bytes, tasks))
         self._blocks = materialize(_judge_files(self._fetched(ranges, tasks)), "blocks")
 
-        small_share = work // (4 * spark.sparkContext.defaultParallelism)
-        limit = max(block_bytes, min(small_share, MAX_GATHERED_BYTES))
+        limit = piece_size(spark, total, block_bytes, MAX_GATHERED_BYTES)
         self._size_classes = [size <= limit, size > limit] if largest > limit else [size <= limit]
         first_blocks = self._blocks.where(F.col("start") == 0)
         super().__init__(first_blocks.select("file_id", "file_path", *_VERDICT), tasks)
@@ -122,7 +128,7 @@ class TreeScan(CsvScan):
         ]
 
     def _fetched(self, ranges: DataFrame, tasks: int) -> DataFrame:
-        fetched = self._tree.read_ranges(ranges.repartition(tasks, "file_path", "start"))
+        fetched = self._tree.read_ranges(deal_out(ranges, tasks, "file_path", self._block_no))
         text = csv_text.decode(F.col("content"), F.lit(self._encoding), F.col("start") == 0)
         return fetched.withColumn("records", csv_text.split_records(text)).drop("content")
 
@@ -139,7 +145,7 @@ class StoredScan(CsvScan):
         self,
         files: DataFrame,
         encoding: str | Column = csv_text.UTF_8,
-        block_records: int = RECORDS_PER_BLOCK,
+        block_records: int | None = None,
     ):
         if isinstance(encoding, str):
             encoding = F.lit(csv_text.canonical_encoding(encoding))
@@ -147,15 +153,16 @@ class StoredScan(CsvScan):
         file_id = F.unhex(F.md5(F.concat_ws("/", encoding, "file_path")))
         self._stored = files.withColumn("file_id", file_id)
         self._split = csv_text.split_records(csv_text.decode(content, encoding, F.lit(True)))
-        self._block_records = block_records
 
         kept = [name for name in self._stored.columns if name != "file_bytes"]
         verdicts = self._judged(self._stored).select(*kept, *_VERDICT)
         self._verdicts = materialize(verdicts, "verdicts")
         sizes = self._verdicts.select(F.sum("record_count"), F.max("record_count"))
         records, self._most_records = sizes.fillna(0).first()
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        super().__init__(self._verdicts, max(cores, records // RECORDS_PER_TASK))
+        spark = files.sparkSession
+        self._block_records = block_records or piece_size(spark, records, *BLOCK_RECORDS)
+        tasks = max(spark.sparkContext.defaultParallelism, records // RECORDS_PER_TASK)
+        super().__init__(self._verdicts, tasks)
 
     def _judged(self, stored: DataFrame) -> DataFrame:
         blocks = stored.withColumn("records", self._split)
@@ -179,7 +186,8 @@ class StoredScan(CsvScan):
             .select(*file, "start", F.slice("records", F.col("start") + 1, self._block_records))
             .toDF(*_BLOCK)
         )
-        return [short, long.repartition(self.tasks, "file_id", "earlier_records")]
+        block_no = F.col("earlier_records") / self._block_records
+        return [short, deal_out(long, self.tasks, "file_id", block_no)]
 
 
 @dataclass(frozen=True)

@@ -40,8 +40,8 @@ def join_lookup(
     heavy = _heavy_keys(key_counts, keys, tasks, LOOKUP_SLICE_ROWS, max_slices=tasks)
     salted = rows.join(heavy, keys, "left").withColumn("_salt", _own_slice(salt_by))
     copied = lookup.join(heavy, keys, "left").withColumn("_salt", _every_slice())
-    joined = salted.drop("_slices").join(copied.drop("_slices"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    copied = copied.drop("_slices").hint("merge")
+    return salted.drop("_slices").join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(

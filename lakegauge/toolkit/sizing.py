@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PIECES_PER_CORE = 4
+
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -13,15 +15,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def piece_size(spark: SparkSession, total: int, least: int, most: int) -> int:
+    """The size of piece, within bounds, that gives each core several pieces of the `total`."""
+    even_share = total // (PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(least, min(even_share, most))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative where broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    """The most bytes that the session broadcasts once it has measured them; negative for none."""
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    setting = setting or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(amount) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the uncompressed size of `rows` and compare it with the broadcast threshold."""
+    """Measure the uncompressed size of `rows` and compare it with the `broadcast_limit`."""
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
@@ -29,6 +38,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def deal_out(pieces: DataFrame, tasks: int, whole: str, piece_no: Column) -> DataFrame:
+    """Give consecutive pieces of each `whole` to consecutive tasks; a hash is less even."""
+    task = F.pmod(F.hash(whole) + F.floor(piece_no), F.lit(tasks)).cast("int")
+    return pieces.repartitionById(tasks, task)
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Repartition a scan if, and only if, it has too few splits to occupy the cluster."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

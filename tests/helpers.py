@@ -15,7 +15,7 @@ from tests.brute_force import bounds, landed, raw, structure
 from tests.brute_force.data import load
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def rows_of(frame):

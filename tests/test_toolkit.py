@@ -76,7 +76,7 @@ def test_large_tops_are_exact(skewed):
 def test_broadcast_depends_on_the_uncompressed_size(spark):
     repetitive = materialize(spark.range(2000).select(F.repeat(F.lit("x"), 1000)).toDF("x"), "test")
     for threshold, fits in [("3MB", True), ("1m", False), ("-1", False)]:
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": threshold}):
             assert fits_broadcast(repetitive) == fits
 
 
