@@ -43,8 +43,9 @@ def overlapping_exports(lake: Lake) -> DataFrame:
     )
     landed = lake.files.select("file_id", *TABLE, "landed_at")
     first = F.min(F.struct("landed_at", "file_id", "count")).alias("first")
+    sizes = lake.record_counts.toDF("file_id", "count")
     new_records = (
-        join_lookup(per_file, landed, ["file_id"], ["record"])
+        join_lookup(per_file, landed, ["file_id"], ["record"], key_counts=sizes)
         .groupBy("record", *TABLE)
         .agg(first)
         .groupBy("first.file_id")
