@@ -80,7 +80,7 @@ def check_date_formats(lake: Lake, manifest: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(lake: Lake, manifest: DataFrame) -> DataFrame:
+def check_records(lake: Lake, manifest: DataFrame) -> DataFrame:
     """Every record of the lake, unchanged, with the columns at fault and whether it is `accepted`.
 
     `bad_type_columns` and `bad_length_columns` are in header order.
@@ -100,7 +100,7 @@ def judge_records(lake: Lake, manifest: DataFrame) -> DataFrame:
 
         return F.coalesce(F.filter("rules", is_broken)["column_name"], F.array())
 
-    judged = lake.records_with(materialize(per_file, "rules")).select(
+    checked = lake.records_with(materialize(per_file, "rules")).select(
         "file_id",
         "row_no",
         *TABLE,
@@ -109,7 +109,7 @@ def judge_records(lake: Lake, manifest: DataFrame) -> DataFrame:
         columns_at_fault(_breaks_length, "max_length").alias("bad_length_columns"),
     )
     faults = F.size("bad_type_columns") + F.size("bad_length_columns")
-    return judged.withColumn("accepted", faults == 0)
+    return checked.withColumn("accepted", faults == 0)
 
 
 def violation_alerts(lake: Lake, manifest: DataFrame) -> DataFrame:

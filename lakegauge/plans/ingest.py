@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.lake import Lake
-from lakegauge.operators.conformance import judge_records
+from lakegauge.operators.conformance import check_records
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sources.connection import Connection
 from lakegauge.sources.csv_files import TreeScan
@@ -18,7 +18,7 @@ from lakegauge.toolkit.scratch import materialize, scratch_scope
 def scan_folder(
     spark: SparkSession, connection: Connection, output: str, encoding: str | None = None
 ) -> TreeScan:
-    """Judge every `.csv` file below a connection's folder, and pass the readable ones on.
+    """Inspect every `.csv` file below a connection's folder, and pass the readable ones on.
 
     Rejected files and folders that deny access are listed, with reasons, in `<output>/rejects`.
     `encoding` overrides the one that the type of connection implies.
@@ -52,11 +52,11 @@ def land_folder(spark: SparkSession, connection: Connection, output: str) -> Non
 def quarantine_records(lake: Lake, manifest: DataFrame, output: str) -> DataFrame:
     """Split a lake's records by whether they meet the manifest, and return those that do not.
 
-    One pass writes both parts, with their raw fields, as `<output>/verdict=accepted` and
-    `<output>/verdict=quarantined`. Every record is in exactly one of them.
+    One pass writes both parts, with their raw fields, as `<output>/outcome=accepted` and
+    `<output>/outcome=quarantined`. Every record is in exactly one of them.
     """
-    verdict = F.when(F.col("accepted"), "accepted").otherwise("quarantined")
-    judged = judge_records(lake, manifest).withColumn("verdict", verdict).drop("accepted")
-    judged.write.partitionBy("verdict").parquet(output, mode="errorifexists")
-    stored = judged.sparkSession.read.schema(judged.schema).parquet(output)
-    return stored.where(F.col("verdict") == "quarantined").drop("verdict")
+    outcome = F.when(F.col("accepted"), "accepted").otherwise("quarantined")
+    checked = check_records(lake, manifest).withColumn("outcome", outcome).drop("accepted")
+    checked.write.partitionBy("outcome").parquet(output, mode="errorifexists")
+    stored = checked.sparkSession.read.schema(checked.schema).parquet(output)
+    return stored.where(F.col("outcome") == "quarantined").drop("outcome")

@@ -144,7 +144,7 @@ profiles AS (
 ),
 file_profiles AS (FROM profiles WHERE file_id IS NOT NULL),
 table_profiles AS (FROM profiles WHERE file_id IS NULL),
-judged_cells AS (
+checked_cells AS (
     SELECT line_no, file_id, row_no, schema_name, table_name, column_no, column_name, value,
            CASE WHEN regexp_full_match(data_type, '(?i)INT') THEN NOT is_int32
                 WHEN regexp_full_match(data_type, '(?i)BIGINT') THEN NOT is_int64

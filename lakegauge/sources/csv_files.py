@@ -2,7 +2,7 @@
 
 Spark's CSV source wants one schema for all files, repairs bad bytes and long records silently, and
 cannot split a file that has quoted line breaks. So files are read as blocks of whole records and
-taken apart by column expressions, in two passes. The first judges every file and keeps only its
+taken apart by column expressions, in two passes. The first inspects every file and keeps only its
 header and counts. The second is lazy and yields the records of the files that passed, numbered and
 without a shuffle.
 """
@@ -31,12 +31,12 @@ OPEN_COST_BYTES = 64 * 1024
 MAX_GATHERED_BYTES = 512 * 1024**2
 RECORDS_PER_TASK = 1_000_000
 
-_VERDICT = ["status", "header_names", "record_count"]
+_OUTCOME = ["status", "header_names", "record_count"]
 _BLOCK = ["file_id", "file_path", "column_count", "earlier_records", "records"]
 
 
 class CsvScan(ABC):
-    """The verdict on each file, and access to the records of those that are readable.
+    """The status of each file, and access to the records of those that are readable.
 
     Attributes:
         files: `file_id`, `file_path`, the names that the path implies, and `status`: ok,
@@ -45,8 +45,8 @@ class CsvScan(ABC):
         tasks: The number of tasks that suits the size of the files.
     """
 
-    def __init__(self, verdicts: DataFrame, tasks: int):
-        named = with_column_names(verdicts).drop("header_names")
+    def __init__(self, outcomes: DataFrame, tasks: int):
+        named = with_column_names(outcomes).drop("header_names")
         self.files = named.withColumns(path_identity(F.col("file_path")))
         self.tasks = tasks
 
@@ -108,16 +108,16 @@ class TreeScan(CsvScan):
         if largest > block_bytes:
             to_cut = files.where(size > block_bytes)
             ranges = ranges.union(record_blocks(tree, to_cut, self._encoding, block_bytes, tasks))
-        self._blocks = materialize(_judge_files(self._fetched(ranges, tasks)), "blocks")
+        self._blocks = materialize(_inspect_files(self._fetched(ranges, tasks)), "blocks")
 
         limit = piece_size(spark, total, block_bytes, MAX_GATHERED_BYTES)
         self._size_classes = [size <= limit, size > limit] if largest > limit else [size <= limit]
         first_blocks = self._blocks.where(F.col("start") == 0)
-        super().__init__(first_blocks.select("file_id", "file_path", *_VERDICT), tasks)
+        super().__init__(first_blocks.select("file_id", "file_path", *_OUTCOME), tasks)
 
     def _readable_blocks(self, only: DataFrame | None) -> list[DataFrame]:
         ranges = _restricted(self._blocks.where(F.col("record_count") > 0), only)
-        ranges = ranges.withColumn("column_count", F.size("header_names")).drop(*_VERDICT)
+        ranges = ranges.withColumn("column_count", F.size("header_names")).drop(*_OUTCOME)
         unchanged = F.array_size("records") == F.col("own_records")
         failure = F.raise_error(F.concat("file_path", F.lit(" changed while it was being read")))
         return [
@@ -155,32 +155,32 @@ class StoredScan(CsvScan):
         self._split = csv_text.split_records(csv_text.decode(content, encoding, F.lit(True)))
 
         kept = [name for name in self._stored.columns if name != "file_bytes"]
-        verdicts = self._judged(self._stored).select(*kept, *_VERDICT)
-        self._verdicts = materialize(verdicts, "verdicts")
-        sizes = self._verdicts.select(F.sum("record_count"), F.max("record_count"))
+        outcomes = self._inspected(self._stored).select(*kept, *_OUTCOME)
+        self._outcomes = materialize(outcomes, "outcomes")
+        sizes = self._outcomes.select(F.sum("record_count"), F.max("record_count"))
         records, self._most_records = sizes.fillna(0).first()
         spark = files.sparkSession
         self._block_records = block_records or piece_size(spark, records, *BLOCK_RECORDS)
         tasks = max(spark.sparkContext.defaultParallelism, records // RECORDS_PER_TASK)
-        super().__init__(self._verdicts, tasks)
+        super().__init__(self._outcomes, tasks)
 
-    def _judged(self, stored: DataFrame) -> DataFrame:
+    def _inspected(self, stored: DataFrame) -> DataFrame:
         blocks = stored.withColumn("records", self._split)
-        return _with_verdict(blocks.withColumns({**_block_summary(), "problem": F.lit(None)}))
+        return _with_outcome(blocks.withColumns({**_block_summary(), "problem": F.lit(None)}))
 
     def _readable_blocks(self, only: DataFrame | None) -> list[DataFrame]:
         stored = _restricted(self._stored, only)
         is_long = F.col("record_count") > self._block_records
         file = ["file_id", "file_path", F.size("header_names")]
-        # Judging short files again is cheaper than shuffling their bytes to meet the verdicts.
+        # Inspecting short files again is cheaper than shuffling their bytes to meet the outcomes.
         whole = F.lit(0).cast("long"), F.when(~is_long, F.col("records"))
-        short = self._judged(stored).select(*file, *whole).toDF(*_BLOCK)
+        short = self._inspected(stored).select(*file, *whole).toDF(*_BLOCK)
         if self._most_records <= self._block_records:
             return [short]
         starts = F.sequence(F.lit(0), F.size("records") - 1, F.lit(self._block_records))
         long = (
             stored.where(F.octet_length("file_bytes") > self._block_records)
-            .join(self._verdicts.where(is_long).select("file_id", "header_names"), "file_id")
+            .join(self._outcomes.where(is_long).select("file_id", "header_names"), "file_id")
             .withColumn("records", self._split)
             .withColumn("start", F.explode(starts))
             .select(*file, "start", F.slice("records", F.col("start") + 1, self._block_records))
@@ -216,8 +216,8 @@ def _records(blocks: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _judge_files(blocks: DataFrame) -> DataFrame:
-    """Summarize every fetched block, and give it the verdict on all blocks of its file."""
+def _inspect_files(blocks: DataFrame) -> DataFrame:
+    """Summarize every fetched block, and give it the outcome for all blocks of its file."""
     in_order = Window.partitionBy("file_path").orderBy("start")
     file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placement = {
@@ -235,11 +235,11 @@ def _judge_files(blocks: DataFrame) -> DataFrame:
     }
     summaries = blocks.withColumns(_block_summary()).drop("records")
     return (
-        _with_verdict(summaries.withColumns(placement | file_summary))
+        _with_outcome(summaries.withColumns(placement | file_summary))
         # Ids are drawn after the last shuffle, where a repeated task cannot make them clash.
         .withColumn("block_id", F.monotonically_increasing_id())
         .withColumn("file_id", F.min("block_id").over(file))
-        .select("file_id", "file_path", "start", "end", *placement, *_VERDICT)
+        .select("file_id", "file_path", "start", "end", *placement, *_OUTCOME)
     )
 
 
@@ -254,7 +254,7 @@ def _block_summary() -> dict[str, Column]:
     }
 
 
-def _with_verdict(summaries: DataFrame) -> DataFrame:
+def _with_outcome(summaries: DataFrame) -> DataFrame:
     header = F.col("first_record")
     too_wide = F.col("most_fields") > csv_text.field_count(header)
     status = (

@@ -7,6 +7,7 @@ the state across segment borders.
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,12 +21,7 @@ def with_running_total(
     """Add `name`: the summed `weight` of the group's earlier rows. `order` must have no ties."""
     segmented = _segmented(rows, [*keys, *order])
     segment = [*keys, "_segment"]
-    earlier_segments = _earlier_rows(keys, ["_segment"])
-    carried = (
-        segmented.groupBy(*segment)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*segment, F.zeroifnull(F.sum("_weight").over(earlier_segments)).alias("_carried"))
-    )
+    carried = _carried_totals(segmented.groupBy(*segment).agg(F.sum(weight).alias("_weight")), keys)
     within = F.zeroifnull(F.sum(weight).over(_earlier_rows(segment, order)))
     return (
         segmented.join(carried, segment)
@@ -87,5 +83,17 @@ def _segmented(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged, "segments")
 
 
+def _carried_totals(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn each segment's `_weight` into `_carried`, the weight of the group's earlier segments."""
+    if keys:
+        carried = F.sum("_weight").over(_earlier_rows(keys, ["_segment"]))
+        return segments.select(*keys, "_segment", F.zeroifnull(carried).alias("_carried"))
+    # Without groups there is one row per partition, which is few enough to collect.
+    totals = segments.fillna(0).toArrow().sort_by("_segment")
+    carried = pc.subtract(pc.cumulative_sum(totals["_weight"]), totals["_weight"])
+    local = totals.select(["_segment"]).append_column("_carried", carried)
+    return F.broadcast(segments.sparkSession.createDataFrame(local))
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -600,13 +600,13 @@ def pii_labels(data):
         ("email", "EMAIL"),
     ]
     for column, values in data.columns.items():
-        filled, verdicts = present(values), []
+        filled, outcomes = present(values), []
         for label, pattern in value_rules.items():
             hits = sum(bool(re.search(pattern, value)) for value in filled)
             if hits and 2 * hits >= len(filled):
-                verdicts.append((label, "value", hits / len(filled)))
+                outcomes.append((label, "value", hits / len(filled)))
         words = " ".join(re.findall("[A-Za-z]+", column[2])).lower()
-        verdicts += [
+        outcomes += [
             (label, "name", None) for key, label in name_rules if f" {key} " in f" {words} "
         ]
-        yield *column, *[*verdicts, ("None", "none", None)][0]
+        yield *column, *[*outcomes, ("None", "none", None)][0]

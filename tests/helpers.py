@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,10 +11,12 @@ import duckdb
 from pyspark.sql import functions as F
 
 from lakegauge import Lake
+from lakegauge.queries.registry import QUERIES
 from lakegauge.sources.tables import SCHEMAS
 from tests.brute_force import bounds, landed, raw, structure
 from tests.brute_force.data import load
 
+QUERIES_AT_ONCE = 4
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
@@ -41,6 +44,12 @@ def assert_right(name, frame, folder):
     return assert_same_rows(frame, getattr(module, name)(load(folder)))
 
 
+def assert_all_right(spark, names, folder):
+    """Run and check several ready-made queries side by side, as small ones mostly wait."""
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        list(pool.map(lambda name: assert_right(name, QUERIES[name](spark, folder), folder), names))
+
+
 def assert_agrees_with_sql(frame, sql, folder):
     """Compare names and rows with what DuckDB returns for `sql` over the tables in `folder`."""
     with duckdb.connect() as database:

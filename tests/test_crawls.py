@@ -195,7 +195,7 @@ def test_accepted_and_quarantined_records_make_up_the_lake(spark, awkward_tables
     bad = {(row.file_id, row.row_no) for row in quarantined.collect()}
     assert_same_rows(
         spark.read.parquet(f"{output}/records").select(
-            "file_id", "row_no", "field_values", "verdict"
+            "file_id", "row_no", "field_values", "outcome"
         ),
         [
             (file.key, no, fields, "quarantined" if (file.key, no) in bad else "accepted")

@@ -1,6 +1,6 @@
 """Every ready-made query against an independent statement of what it returns."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,24 +9,28 @@ import pytest
 from lakegauge.queries.registry import QUERIES
 from lakegauge.queries.sql import plain_sql, stated_queries
 from tests.awkward import write_empty_tables
-from tests.helpers import assert_agrees_with_sql, assert_right
+from tests.helpers import QUERIES_AT_ONCE, assert_agrees_with_sql, assert_all_right, assert_right
 
 # These have no single right answer. Their tests plant what they should find.
 OPEN_ENDED = {"file_anomaly_scores", "pii_named_entities"}
 
 
 @pytest.fixture(scope="module")
-def awkward_result(spark, awkward_tables):
-    """Run a query on the awkward tables, once for all the tests that look at its result."""
+def awkward_result(request, spark, awkward_tables):
+    """Each selected query's result on the awkward tables. Queries run once, a few at a time."""
 
-    @cache
-    def result(name):
+    def run(name):
         frame = QUERIES[name](spark, awkward_tables)
         rows = frame.collect()
         assert rows, "the awkward tables should give every query something to find"
         return SimpleNamespace(columns=frame.columns, collect=lambda: rows)
 
-    return result
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    runs = {name: pool.submit(run, name) for name in names}
+    yield lambda name: runs[name].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_ENDED])
@@ -39,25 +43,20 @@ def test_query_agrees_with_its_sql(awkward_result, awkward_tables, name):
     assert_agrees_with_sql(awkward_result(name), plain_sql(name), awkward_tables)
 
 
-@pytest.mark.parametrize(
-    "name", ["profile_tables", "overlap_report", "composite_foreign_keys", "profile_warehouse"]
-)
-def test_query_is_right_on_realistic_tables(spark, small_tables, name):
-    assert_right(name, QUERIES[name](spark, small_tables), small_tables)
+def test_queries_are_right_on_realistic_tables(spark, small_tables):
+    names = ["profile_tables", "overlap_report", "composite_foreign_keys", "profile_warehouse"]
+    assert_all_right(spark, names, small_tables)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_queries_cope_with_empty_tables(spark, awkward_tables, tmp_path):
+    names = [
         "lake_summary",
         "profile_dataframes",
+        "overlap_report",
         "minimal_keys",
         "table_load_order",
         "column_clusters",
         "pii_classifier",
         "recrawl_upsert",
-    ],
-)
-def test_query_copes_with_empty_tables(spark, awkward_tables, tmp_path, name):
-    folder = write_empty_tables(tmp_path, like=Path(awkward_tables))
-    assert_right(name, QUERIES[name](spark, folder), folder)
+    ]
+    assert_all_right(spark, names, write_empty_tables(tmp_path, like=Path(awkward_tables)))

@@ -17,7 +17,7 @@ from tests.brute_force.structure import minimal_keys_of
 from tests.helpers import (
     MANY_PARTS,
     NO_BROADCAST,
-    assert_right,
+    assert_all_right,
     assert_same_rows,
     largest_task_share,
     settings,
@@ -61,9 +61,8 @@ def test_flags_and_sketches_shuffle_no_values(spark, awkward_tables, capsys, nam
     assert not re.search(r"Exchange hashpartitioning\(.*\bvalue#", plan)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_results_are_the_same_without_broadcasts(spark, awkward_tables):
+    names = [
         "scan_connection",
         "matching_rows",
         "find_joinable_columns",
@@ -72,11 +71,9 @@ def test_flags_and_sketches_shuffle_no_values(spark, awkward_tables, capsys, nam
         "numeric_summary",
         "profile_drift",
         "process_requests",
-    ],
-)
-def test_results_are_the_same_without_broadcasts(spark, awkward_tables, name):
+    ]
     with settings(spark, NO_BROADCAST | MANY_PARTS):
-        assert_right(name, QUERIES[name](spark, awkward_tables), awkward_tables)
+        assert_all_right(spark, names, awkward_tables)
 
 
 def test_one_huge_file_is_shared_by_many_tasks(spark):
