@@ -1,8 +1,12 @@
-"""Shares and the way they are printed."""
+"""Shares, means, and the way they are printed."""
+
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BAND_UNITS = (2.0**88, 2.0**66, 2.0**44, 2.0**22, 1.0)
+
 
 def share(part: Column | str, whole: Column | str) -> Column:
     """`part` divided by `whole`; 0 where the whole is 0."""
@@ -14,6 +18,19 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return share(part, whole) * 100
 
 
+def careful_mean(number: Column) -> Column:
+    """Aggregate finite doubles to their mean, without overflow and with large values cancelling.
+
+    A plain sum of 2^63, 5 and -2^63 loses the 5. Here the whole part of each value is cut into
+    bands of 22 bits, whose sums are exact for billions of rows, and those are added from the top.
+    """
+    rounded = [F.rint(number / unit) * (unit / _BAND_UNITS[0]) for unit in _BAND_UNITS]
+    total = F.sum(rounded[0])
+    for coarse, fine in pairwise(rounded):
+        total += F.sum(fine - coarse)
+    return F.try_divide(total, F.count(number)) * _BAND_UNITS[0] + F.avg(number - F.rint(number))
+
+
 def decimal_text(number: Column) -> Column:
     """A non-negative double in its shortest digits: 20.0, 0.00025, and 2.5e-05 below 0.0001."""
     text = number.cast("string")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegauge.functions.numbers import careful_mean
 from lakegauge.functions.traits import Trait, has_trait, lacks_trait, value_traits
 from lakegauge.functions.values import as_number, is_finite, value_pattern
 from lakegauge.lake import COLUMN, COLUMN_ID, FILE_COLUMN, Lake
@@ -15,8 +16,6 @@ QUARTILES = (25, 50, 75)
 BRACKET_ACCURACY = 2000
 BREAKABLE_KINDS = (Trait.NUMBER, Trait.DATE, Trait.DATE_TIME, Trait.TIME)
 
-_OVERFLOW_SCALE = 2.0**64
-
 
 def top_values(lake: Lake, size: int = 10) -> DataFrame:
     """The `size` most frequent values of each column, with their share of its non-null rows."""
@@ -80,12 +79,11 @@ def numeric_summary(
     finite = F.col("finite")
     margin = 2 / accuracy
     borders = [min(max(p / 100 + side, 0.0), 1.0) for p in percents for side in (-margin, margin)]
-    scaled_mean = F.avg(finite / _OVERFLOW_SCALE) * _OVERFLOW_SCALE
     summary = numeric_columns(
         lake,
         F.min(finite).alias("min_value"),
         F.max(finite).alias("max_value"),
-        F.when(is_finite(F.avg(finite)), F.avg(finite)).otherwise(scaled_mean).alias("mean_value"),
+        careful_mean(finite).alias("mean_value"),
         F.percentile_approx(finite, borders, accuracy).alias("borders"),
     )
     summary = materialize(summary, "numeric-columns")

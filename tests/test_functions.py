@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakegauge.functions import dates, names, values
-from lakegauge.functions.numbers import decimal_text
+from lakegauge.functions.numbers import careful_mean, decimal_text
 from lakegauge.functions.traits import Trait, value_traits
 from lakegauge.lake import with_column_names
 from tests.awkward import POOLS
 from tests.brute_force import text
+from tests.helpers import assert_same_rows
 
 
 def evaluated(spark, function, inputs, kind="string"):
@@ -82,6 +83,16 @@ def test_percentages_print_with_the_fewest_digits(spark):
     assert evaluated(spark, decimal_text, numbers, "double") == list(map(repr, numbers))
 
 
+def test_means_survive_cancellation_overflow_and_tiny_values(spark):
+    groups = [[2.0**63, 5.0, -(2.0**63), 0.5], [1.7e308, 1.6e308], [1e-300, 3e-300], [0.7, 0.6]]
+    numbers = spark.createDataFrame(enumerate(groups), "group int, numbers array<double>")
+    exploded = numbers.select("group", F.explode("numbers").alias("number"))
+    assert_same_rows(
+        exploded.groupBy("group").agg(careful_mean(F.col("number"))),
+        enumerate([1.375, 1.65e308, 2e-300, 0.65]),
+    )
+
+
 def test_only_complete_formats_without_repeats_are_usable(spark):
     usable = ["yyyyMMdd", "dd.MM.yyyy ss", "HH:mm MM/dd/yyyy"]
     unusable = [
