@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from lakegauge.llm.corpus import text_or_empty
 
@@ -31,20 +31,26 @@ def map_texts(
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(ends // batch_bytes)) + 1
-            for start, stop in itertools.pairwise([0, *cuts, len(batch)]):
-                yield batch.slice(start, stop - start)
-
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(slices(batches)):
+        small = (batch[rows] for batch in batches for rows in _slices(batch["text"], batch_bytes))
+        for columns in work(small):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return docs.withColumn("text", F.make_valid_utf8(text_or_empty())).mapInArrow(in_slices, result)
 
 
+def per_text(work: Callable[[pa.Array], pa.Array | list], result_type: str) -> Column:
+    """A column that `work` computes from the `text` column, whose batches are as in `map_texts`."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def in_slices(texts: pa.Array) -> pa.Array:
+        parts = [pa.array(work(texts[rows]), arrow_type) for rows in _slices(texts, BATCH_BYTES)]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
+
+    return in_slices(F.make_valid_utf8(text_or_empty()))
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text: its runs of characters between ASCII white space."""
     parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -87,3 +93,9 @@ def binary_cells(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary cell for the bytes of the items between each two offsets."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _slices(texts: pa.Array, batch_bytes: int) -> list[slice]:
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // batch_bytes, prepend=-1)).tolist()
+    return list(itertools.starmap(slice, itertools.pairwise([*cuts, len(texts)])))

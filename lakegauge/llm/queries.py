@@ -5,18 +5,28 @@ cheap to compare. Call the operators for the results themselves.
 """
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.llm.bpe import BytePairTokenizer, round_trip
-from lakegauge.llm.corpus import read_documents
+from lakegauge.llm.corpus import read_documents, words
 from lakegauge.llm.exact_dedup import find_exact_copies
 from lakegauge.llm.packing import pack_documents
+from lakegauge.llm.perplexity import classify_quality
+from lakegauge.llm.pii import find_personal_data
+from lakegauge.llm.pii_labelers import KINDS
 from lakegauge.llm.quality_rules import apply_quality_rules
+from lakegauge.llm.secret_scan import PATTERNS, find_secrets, train_tagger
 from lakegauge.llm.simhash import find_near_copies
+from lakegauge.llm.spans import spelled_out
+from lakegauge.llm.substring_dedup import remove_repeats
+from lakegauge.llm.toxicity import score_toxicity, train_toxicity_model
+from lakegauge.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+HELD_OUT_ONE_IN = 5
 
 
 def word_tokenizer(folder: str | None = None) -> BytePairTokenizer:
@@ -24,6 +34,16 @@ def word_tokenizer(folder: str | None = None) -> BytePairTokenizer:
     return BytePairTokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def trusted_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that the `labels` table marks as good."""
+    return read_table(spark, sf_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the good documents, and whether it is kept."""
+    return classify_quality(read_documents(spark, sf_dir), trusted_ids(spark, sf_dir))
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics, distances from the language's habits, and the verdict of the rules."""
     return apply_quality_rules(read_documents(spark, sf_dir))
@@ -44,17 +64,65 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_exact_copies(read_documents(spark, sf_dir))
 
 
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets of every document, with counts and a digest of those that the patterns find."""
+    docs = read_documents(spark, sf_dir)
+    return _span_report(find_secrets(docs, train_tagger(docs)), list(PATTERNS))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. A fixed fifth of the labels is held out to measure the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
+    docs = read_documents(spark, sf_dir)
+    model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_windows", "toxic_windows"
+    )
+
+
 def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
     return find_near_copies(read_documents(spark, sf_dir))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data of every document, with counts and a digest of the certain spans."""
+    found = find_personal_data(read_documents(spark, sf_dir))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return _span_report(found, [kind.name for kind in KINDS if kind.certain], certain)
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses as repeats of earlier ones, and a digest of the rest."""
+    digest = F.sha2(F.array_join(words(F.col("text")), " "), 256).alias("kept_sha256")
+    cleaned = remove_repeats(read_documents(spark, sf_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences."""
-    return piece_checksums(pack_documents(read_documents(spark, sf_dir), word_tokenizer())).drop("ids")
+    pieces = pack_documents(read_documents(spark, sf_dir), word_tokenizer())
+    return with_checksums(pieces).drop("ids")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
+def with_checksums(pieces: DataFrame) -> DataFrame:
     """The packed pieces with a checksum of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
     place = ("doc_tokens", "sequence_id", "offset")
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str], among: Column | str = "spans") -> DataFrame:
+    """All spans spelt out, with counts and a digest of those `among` them that have these kinds."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("base", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    return found.withColumn("base", F.filter(among, lambda span: span["kind"].isin(kinds))).select(
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(spelled_out(F.col("base")), 256).alias("base_sha256"),
+        spelled_out(F.col("spans")).alias("spans"),
+    )
