@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegauge.functions.arrays import let, running
 from lakegauge.llm.corpus import stored, text_or_empty
 from lakegauge.llm.pii_labelers import KINDS
-from lakegauge.llm.spans import let, redact, running
+from lakegauge.llm.spans import redact
 from lakegauge.llm.weak_supervision import estimate_reliabilities, fit_classifier
 
 # The labelers, with the reliabilities that the estimate starts from.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakegauge.llm.spans import let
+from lakegauge.functions.arrays import let
 
 # Gazetteers, in lower case.
 GIVEN_NAMES = (
@@ -40,6 +40,7 @@ COUNTER_CUES = "version release build isbn order invoice serial sku tracking sec
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _NAME = r"\p{Lu}\p{Ll}++"
 _PERSON_CUES = "mr mrs ms dr prof dear herr frau madame monsieur señor señora name contact signed"
+_NAME_BUT_NO_CUE = rf"(?!(?iu:{'|'.join(_PERSON_CUES.split())})\b){_NAME}"
 _PHONE_CUES = "phone tel telephone telefon teléfono téléphone mobile cell call fax"
 _MAIL_CUES = "email mail contact write courriel correo"
 
@@ -201,7 +202,7 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{'|'.join(_PERSON_CUES.split())}) ){_NAME}(?: {_NAME}){{1,2}}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_BUT_NO_CUE}(?: {_NAME_BUT_NO_CUE}){{1,2}}",
         _PERSON_CUES,
         listed=lambda value: _vote(
             _has_word(value, GIVEN_NAMES), _has_word(value, INSTITUTION_WORDS + STREET_WORDS)

@@ -3,34 +3,10 @@
 Positions count code points from 0, ends are exclusive, and arrays are ordered by start.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once for `body`, which may then use it for every item of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each number combined with all before it; zero must be neutral to `combine`.
-
-    The reach doubles with each pass, where appending to an array would take quadratic time.
-    """
-
-    def farther(partial: Column, level: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            partial, lambda number, at: combine(number, F.zeroifnull(F.get(partial, at - reach)))
-        )
-
-    def scanned(items: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
-        return F.aggregate(levels, items, farther)
-
-    return let(numbers, scanned)
+from lakegauge.functions.arrays import let, running
 
 
 def redact(text: Column, spans: Column, placeholder: str) -> Column:
