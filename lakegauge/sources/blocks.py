@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakegauge.functions.csv_text import UTF_8
+from lakegauge.lake import ordered_list
 from lakegauge.sources.tasks import probe_quotes
 from lakegauge.sources.tree import FileTree
+from lakegauge.toolkit.scratch import materialize
 
 _FINDINGS = "line_start long, start_if_quoted long, opens boolean, stays_open boolean"
 
@@ -26,11 +28,43 @@ def record_blocks(
     A file that ends inside quotes has no such cover. It is cut between lines instead, which keeps
     its blocks small and still lets the reader find the open quote.
     """
+    return _cut(_probed(tree, files, encoding, block_bytes, tasks, _FINDINGS))
+
+
+def fetched_blocks(
+    tree: FileTree, files: DataFrame, encoding: str, block_bytes: int, tasks: int
+) -> DataFrame:
+    """The `record_blocks` with their `content` or `problem`, from a single read of the files.
+
+    The pieces keep the lines that they have probed, and each block is put together from those.
+    """
+    findings = f"{_FINDINGS}, content binary, problem string"
+    pieces = materialize(_probed(tree, files, encoding, block_bytes, tasks, findings), "pieces")
+    start, end, line_start = F.col("start"), F.col("end"), F.zeroifnull("line_start")
+    last = F.greatest(end - 1, start)
+    offsets = F.sequence(start - start % block_bytes, last, F.lit(block_bytes))
+    skipped = F.greatest(start - line_start, F.lit(0))
+    part = F.substring("content", skipped + 1, end - line_start - skipped)
+    content = F.aggregate(ordered_list(part, "offset"), F.lit(b""), lambda a, b: F.concat(a, b))
+    return (
+        _cut(pieces)
+        .withColumn("offset", F.explode(offsets))
+        .join(pieces, ["file_path", "offset"])
+        .groupBy("file_path", "start", "end")
+        .agg(content.alias("content"), F.min("problem").alias("problem"))
+    )
+
+
+def _probed(
+    tree: FileTree, files: DataFrame, encoding: str, block_bytes: int, tasks: int, findings: str
+) -> DataFrame:
     offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
     pieces = files.select("file_path", "size_bytes", F.explode(offsets).alias("offset"))
     probe = partial(probe_quotes, length=block_bytes, skips_mark=encoding == UTF_8)
-    probed = tree.map(pieces.repartition(tasks, "file_path", "offset"), probe, _FINDINGS)
+    return tree.map(pieces.repartition(tasks, "file_path", "offset"), probe, findings)
+
 
+def _cut(probed: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file_path").orderBy("offset")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts_quoted = F.lag("ends_quoted", 1, False).over(in_order)

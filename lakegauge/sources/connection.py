@@ -105,7 +105,7 @@ class Connection:
             return _storage_tree(f"{self.mount_point.rstrip('/')}/{path.lstrip('/')}")
         login = (self.host, int(self.port), self.username, self.password)
         connect = partial(REMOTE_TRANSPORTS[self.connection_type], *login)
-        return FileTree(connect, path or ".", self.max_connections)
+        return FileTree(connect, path or ".", self.max_connections, is_slow=True)
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ without a shuffle.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakegauge.functions import csv_text
 from lakegauge.functions.names import path_identity
 from lakegauge.lake import Lake, field_at, with_column_names
-from lakegauge.sources.blocks import record_blocks
+from lakegauge.sources.blocks import fetched_blocks, record_blocks
 from lakegauge.sources.tree import FileTree
 from lakegauge.toolkit.scratch import materialize
 from lakegauge.toolkit.sizing import deal_out, piece_size
@@ -40,8 +40,8 @@ class CsvScan(ABC):
 
     Attributes:
         files: `file_id`, `file_path`, the names that the path implies, and `status`: ok,
-            undecodable, empty or malformed; or denied, missing or oversized if the bytes could not
-            be fetched. Only ok files have `column_names` and a `record_count`.
+            undecodable, empty or malformed; or denied or missing if the bytes could not be
+            fetched. Only ok files have `column_names` and a `record_count`.
         tasks: The number of tasks that suits the size of the files.
     """
 
@@ -85,6 +85,7 @@ class TreeScan(CsvScan):
     """Files of a folder tree, given as `file_path` and `size_bytes`.
 
     Unless `block_bytes` is given, it is chosen within `BLOCK_BYTES` by the size of the files.
+    The blocks of a slow tree are fetched once and kept in the shared folder for all later passes.
     """
 
     def __init__(
@@ -105,10 +106,18 @@ class TreeScan(CsvScan):
 
         whole = F.lit(0).cast("long").alias("start"), size.alias("end")
         ranges = files.where(size <= block_bytes).select("file_path", *whole)
-        if largest > block_bytes:
-            to_cut = files.where(size > block_bytes)
-            ranges = ranges.union(record_blocks(tree, to_cut, self._encoding, block_bytes, tasks))
-        self._blocks = materialize(_inspect_files(self._fetched(ranges, tasks)), "blocks")
+        to_cut = (tree, files.where(size > block_bytes), self._encoding, block_bytes, tasks)
+        if tree.is_slow:
+            contents = self._read(ranges, tasks)
+            if largest > block_bytes:
+                contents = contents.union(fetched_blocks(*to_cut))
+            contents = self._copy = materialize(contents, "contents")
+            tasks = replace(tree, max_tasks=None).tasks_for(spark, total)
+        else:
+            if largest > block_bytes:
+                ranges = ranges.union(record_blocks(*to_cut))
+            contents = self._read(ranges, tasks)
+        self._blocks = materialize(_inspect_files(self._split(contents)), "blocks")
 
         limit = piece_size(spark, total, block_bytes, MAX_GATHERED_BYTES)
         self._size_classes = [size <= limit, size > limit] if largest > limit else [size <= limit]
@@ -121,14 +130,21 @@ class TreeScan(CsvScan):
         unchanged = F.array_size("records") == F.col("own_records")
         failure = F.raise_error(F.concat("file_path", F.lit(" changed while it was being read")))
         return [
-            self._fetched(ranges.where(size_class), self.tasks)
+            self._split(self._read_again(ranges.where(size_class)))
             .withColumn("records", F.when(unchanged, F.col("records")).otherwise(failure))
             .select(*_BLOCK)
             for size_class in self._size_classes
         ]
 
-    def _fetched(self, ranges: DataFrame, tasks: int) -> DataFrame:
-        fetched = self._tree.read_ranges(deal_out(ranges, tasks, "file_path", self._block_no))
+    def _read(self, ranges: DataFrame, tasks: int) -> DataFrame:
+        return self._tree.read_ranges(deal_out(ranges, tasks, "file_path", self._block_no))
+
+    def _read_again(self, ranges: DataFrame) -> DataFrame:
+        if self._tree.is_slow:
+            return self._copy.join(ranges, ["file_path", "start", "end"])
+        return self._read(ranges, self.tasks)
+
+    def _split(self, fetched: DataFrame) -> DataFrame:
         text = csv_text.decode(F.col("content"), F.lit(self._encoding), F.col("start") == 0)
         return fetched.withColumn("records", csv_text.split_records(text)).drop("content")
 

@@ -10,7 +10,6 @@ import posixpath
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
 
@@ -19,10 +18,10 @@ from lakegauge.sources.transports import Transport
 
 DENIED = "denied"
 MISSING = "missing"
-OVERSIZED = "oversized"
 UNVISITED = "unvisited"
 
-MAX_RANGE_BYTES = 256 * 1024**2
+# A Spark row, like any JVM array, holds just under 2 GiB.
+SPARK_ROW_BYTES = 2**31 - 2**16
 
 _BYTES_PER_BATCH = 16 * 1024**2
 _BYTES_PER_ROW = 1024
@@ -78,11 +77,10 @@ def fetch(transport: Transport, root: str, ranges: Iterable[Row]) -> Iterator[Ro
     """Add the `content` of each file from `start` to `end`, or else the `problem`."""
     for row in ranges:
         length = row["end"] - row["start"]
-        oversized = length > MAX_RANGE_BYTES
+        path = _below(root, row["file_path"])
+        _require_fit(path, row["start"], length)
         try:
-            path = _below(root, row["file_path"])
-            content = transport.read(path, row["start"], 0 if oversized else length)
-            yield {**row, "content": content, "problem": OVERSIZED if oversized else None}
+            yield {**row, "content": transport.read(path, row["start"], length)}
         except _ACCESS_ERRORS as error:
             yield {**row, "problem": _problem(error)}
 
@@ -93,14 +91,16 @@ def probe_quotes(
     """For the lines that begin within `length` bytes of each `offset`, tell how they end.
 
     `opens` is whether they end inside quotes if they begin outside, and `stays_open` the same if
-    they begin inside. Their first whole record is at `line_start` or at `start_if_quoted`.
+    they begin inside. Their first whole record is at `line_start` or at `start_if_quoted`. The
+    lines themselves are passed on as `content`, or else the `problem`, to callers that ask.
     """
     for piece in pieces:
-        read = partial(transport.read, _below(root, piece["file_path"]))
+        path = _below(root, piece["file_path"])
         try:
-            line_start, lines = _lines_beginning_in(read, piece["offset"], length)
-        except _ACCESS_ERRORS:
-            line_start, lines = None, b""
+            line_start, lines = _lines_beginning_in(transport, path, piece["offset"], length)
+            piece = {**piece, "content": lines}
+        except _ACCESS_ERRORS as error:
+            piece, line_start, lines = {**piece, "problem": _problem(error)}, None, b""
         if skips_mark and line_start == 0:
             lines = lines.removeprefix(codecs.BOM_UTF8)
         quoted = b'"' + lines
@@ -115,12 +115,13 @@ def probe_quotes(
 
 
 def _lines_beginning_in(
-    read: Callable[[int, int], bytes], offset: int, length: int
+    transport: Transport, path: str, offset: int, length: int
 ) -> tuple[int | None, bytes]:
     """The position and bytes of the whole lines whose first byte lies in the range."""
     origin = max(offset - 1, 0)
     last = offset + length - 1 - origin
-    data = read(origin, last + _LOOKAHEAD_BYTES)
+    asked = last + _LOOKAHEAD_BYTES
+    data = transport.read(path, origin, asked)
     begin = 0
     if offset > 0:
         first_break = _LINE_BREAK.search(data, 0, last)
@@ -128,13 +129,19 @@ def _lines_beginning_in(
             return None, b""
         begin = first_break.end()
     while not (final_break := _LINE_BREAK.search(data, last)):
-        more = read(origin + len(data), len(data)) if len(data) - begin <= MAX_RANGE_BYTES else b""
-        if not more:
+        if len(data) < asked:
             return origin + begin, data[begin:]
-        data += more
+        _require_fit(path, origin + begin, asked - begin)
+        data += transport.read(path, origin + asked, asked)
+        asked *= 2
     return origin + begin, data[begin : final_break.end()]
 
 
+def _require_fit(path: str, start: int, length: int) -> None:
+    if length > SPARK_ROW_BYTES:
+        raise ValueError(f"{path} has a record after byte {start} that no Spark row can hold")
+
+
 def _children(transport: Transport, root: str, folder: str) -> Iterator[tuple[str, int | None]]:
     """The paths and sizes in a folder. A root that is itself a file has the empty path."""
     if not folder and (size := transport.file_size(root)) is not None:

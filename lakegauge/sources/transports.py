@@ -10,7 +10,7 @@ import posixpath
 import stat
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager
 
 from pyarrow import fs
 
@@ -93,8 +93,12 @@ class FtpTransport(Transport):
             return
         for name, facts in listing:
             kind = facts.get("type", "").lower()
-            if kind in ("file", "dir"):
-                yield name, int(facts["size"]) if kind == "file" else None
+            if kind == "dir":
+                yield name, None
+            elif kind == "file" and "size" in facts:
+                yield name, int(facts["size"])
+            elif kind == "file":
+                yield name, self.file_size(posixpath.join(folder, name))
 
     def file_size(self, path: str) -> int | None:
         self._ftp.voidcmd("TYPE I")
@@ -109,9 +113,13 @@ class FtpTransport(Transport):
             channel = self._ftp.transfercmd(f"RETR {path}", rest=start or None)
         with channel, channel.makefile("rb") as stream:
             content = stream.read(length)
-        # A host answers "transfer aborted" when a range ends before the file does.
-        with suppress(ftplib.error_temp):
+        try:
             self._ftp.voidresp()
+        except (ftplib.error_temp, ftplib.error_perm):
+            # Hosts answer "transfer aborted", as 4xx or 5xx, when a range ends before the file
+            # does. Short of both ends, though, that answer means that bytes were lost.
+            if len(content) < length and start + len(content) != self.file_size(path):
+                raise
         return content
 
     def __exit__(self, *failure) -> None:
@@ -150,8 +158,9 @@ class SftpTransport(Transport):
 
     def read(self, path: str, start: int, length: int) -> bytes:
         with self._sftp.open(path, "rb") as file:
-            file.seek(start)
-            return file.read(length)
+            length = min(length, file.stat().st_size - start)
+            # A vectored read sends all its requests at once; a plain one waits for every 32 KB.
+            return b"".join(file.readv([(start, length)])) if length > 0 else b""
 
     def __exit__(self, *failure) -> None:
         self._ssh.close()

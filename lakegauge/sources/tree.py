@@ -33,11 +33,13 @@ class FileTree:
 
     Attributes:
         max_tasks: The most tasks that may connect at once, if the storage limits that.
+        is_slow: Whether a copy in the cluster's shared folder is cheaper than a second read.
     """
 
     connect: Callable[[], transports.Transport] = field(repr=False)
     root: str
     max_tasks: int | None = None
+    is_slow: bool = False
 
     def list_files(self, spark: SparkSession, budget: int = ENTRIES_PER_TASK) -> DataFrame:
         """Every `file_path` relative to the root, with its `size_bytes`.

@@ -10,15 +10,20 @@ import sys
 from contextlib import AbstractContextManager
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyarrow import fs
+from pyspark import cloudpickle
 
 from lakegauge import Connection
+from lakegauge.plans.profile_crawl import crawl_profiles
 from lakegauge.sources import tasks
+from lakegauge.sources.connection import REMOTE_TRANSPORTS
 from lakegauge.sources.transports import ObjectStoreTransport
 from lakegauge.sources.tree import FileTree
-from tests.helpers import write_tree
+from tests.brute_force import raw
+from tests.helpers import assert_same_rows, read_documents, write_tree
 
 LOGIN = {
     "host": "files.invalid", "port": "021", "username": "crawler", "password": "made-up-secret"
@@ -80,6 +85,24 @@ class ModernFtp(PlainFtp):
             yield entry.name, {"type": kind, "size": str(entry.stat().st_size)}
 
 
+class TerseFtp(ModernFtp):
+    """A host that lists no sizes and takes an early end of a transfer for a lasting error."""
+
+    def mlsd(self, folder):
+        return [(name, {"type": facts["type"]}) for name, facts in super().mlsd(folder)]
+
+    def voidresp(self):
+        raise ftplib.error_perm("550 Connection closed")
+
+
+class SftpFile(io.FileIO):
+    def stat(self):
+        return os.stat(self.name)
+
+    def readv(self, ranges):
+        return (os.pread(self.fileno(), length, start) for start, length in ranges)
+
+
 class Ssh:
     def __init__(self):
         self.load_system_host_keys = self.close = lambda: None
@@ -88,7 +111,7 @@ class Ssh:
         assert login == ("files.invalid", 21, "crawler", "made-up-secret")
 
     def open_sftp(self):
-        return SimpleNamespace(listdir_iter=self.entries, stat=os.stat, open=open)
+        return SimpleNamespace(listdir_iter=self.entries, stat=os.stat, open=SftpFile)
 
     def entries(self, folder):
         refuse_locked(folder, PermissionError(folder))
@@ -104,7 +127,9 @@ def listed_and_read(tree):
         return found, transport.read(f"{tree.root}/s/t/a.csv", 2, 3)
 
 
-@pytest.mark.parametrize(("kind", "ftp"), [("FTP", PlainFtp), ("FTP", ModernFtp), ("SFTP", None)])
+@pytest.mark.parametrize(
+    ("kind", "ftp"), [("FTP", PlainFtp), ("FTP", ModernFtp), ("FTP", TerseFtp), ("SFTP", None)]
+)
 def test_remote_transports_list_and_read_ranges(monkeypatch, tmp_path, kind, ftp):
     monkeypatch.setattr(ftplib, "FTP", ftp)
     monkeypatch.setitem(sys.modules, "paramiko", SimpleNamespace(SSHClient=Ssh))
@@ -112,6 +137,41 @@ def test_remote_transports_list_and_read_ranges(monkeypatch, tmp_path, kind, ftp
     assert listed_and_read(tree) == ({"s/t/a.csv": 8, "top.txt": 0, "s/locked": "denied"}, b"b\n1")
 
 
+def test_a_transfer_that_breaks_off_is_an_error(monkeypatch, tmp_path):
+    monkeypatch.setattr(PlainFtp, "transfercmd", lambda *_, rest: Channel(b"a"))
+    monkeypatch.setattr(ftplib, "FTP", PlainFtp)
+    with pytest.raises(ftplib.error_temp):
+        listed_and_read(Connection("FTP", write_tree(tmp_path, FILES), **LOGIN).tree())
+
+
+@pytest.mark.parametrize("kind", ["FTP", "SFTP"])
+def test_a_whole_remote_crawl_fetches_each_block_once(spark, monkeypatch, tmp_path, output, kind):
+    log = tmp_path / "reads"
+
+    class Logged(REMOTE_TRANSPORTS[kind]):
+        def __init__(self, *login):
+            paramiko = SimpleNamespace(SSHClient=Ssh)
+            with patch("ftplib.FTP", TerseFtp), patch.dict(sys.modules, paramiko=paramiko):
+                super().__init__(*login)
+
+        def read(self, path, start, length):
+            with open(log, "a") as reads:
+                reads.write(f"{os.path.basename(path)} {start}\n")
+            return super().read(path, start, length)
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    monkeypatch.setitem(REMOTE_TRANSPORTS, kind, Logged)
+    long = "".join(f'{no},"José\nline {no % 7}"\n' for no in range(40_000))
+    files = {"s/t/a.csv": b"a,b\n1,2\n", "s/t/long.csv": f"id,note\n{long}".encode("latin-1")}
+    root = write_tree(tmp_path / "lake", files | {"s/locked/b.csv": "x\n"})
+    profiles = crawl_profiles(spark, Connection(kind, root, **LOGIN), output)
+
+    assert_same_rows(profiles, raw.profile_rows(files, "latin-1"))
+    assert read_documents(f"{output}/rejects") == [{"file_path": "s/locked", "status": "denied"}]
+    reads = log.read_text().splitlines()
+    assert len(reads) == len(set(reads)) == 5
+
+
 def test_object_stores_list_and_read_ranges(tmp_path):
     tree = FileTree(
         partial(ObjectStoreTransport, fs.LocalFileSystem()), write_tree(tmp_path, FILES)

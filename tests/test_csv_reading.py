@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext, cloudpickle
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lakegauge import Connection
 from lakegauge.operators.profile import profile_files
@@ -147,10 +148,27 @@ def test_a_missing_root_is_reported(spark, tmp_path, output):
     assert read_documents(f"{output}/rejects") == [{"file_path": "", "status": "missing"}]
 
 
-def test_a_record_too_large_for_memory_is_reported_without_being_read(tmp_path):
-    block = {"file_path": "a.csv", "start": 0, "end": tasks.MAX_RANGE_BYTES + 1}
-    (fetched,) = tasks.fetch(LocalTransport(), write_tree(tmp_path, {"a.csv": "a"}), [block])
-    assert (fetched["problem"], fetched["content"]) == ("oversized", b"")
+def test_a_file_with_a_field_of_257_mebibytes_is_read_whole(spark, tmp_path):
+    size = 257 * 1024**2
+    content = b"id,body\n" + b"1,a\n" * 500 + b"2," + b"x" * size + b"\n" + b"3,b\n" * 501
+    tree = Connection.local(write_tree(tmp_path, {"a.csv": content})).tree()
+    scan = TreeScan(tree, tree.list_files(spark))
+    assert_same_rows(scan.files.select("status", "record_count"), [("ok", 1002)])
+    lengths = scan.text_records().groupBy(F.octet_length(F.col("field_values")[1]))
+    assert_same_rows(lengths.agg(F.count("*"), F.min("row_no")), [(1, 1001, 1), (size, 1, 501)])
+
+
+def test_a_record_that_spark_cannot_hold_fails_the_read_by_name(tmp_path):
+    block = {"file_path": "a.csv", "start": 7, "end": 2**31 + 7}
+    with pytest.raises(ValueError, match="a.csv has a record after byte 7"):
+        list(tasks.fetch(LocalTransport(), write_tree(tmp_path, {"a.csv": "a"}), [block]))
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7])
+def test_a_slow_tree_is_read_right_from_its_copy(spark, tmp_path, scrambled_files, block_bytes):
+    tree = FileTree(LocalTransport, write_tree(tmp_path, scrambled_files), is_slow=True)
+    scan = TreeScan(tree, tree.list_files(spark), block_bytes=block_bytes)
+    assert_read_like_brute_force(scan, scrambled_files, "utf-8")
 
 
 def test_other_encodings_are_refused(spark):
