@@ -32,15 +32,26 @@ def renamed_columns(lake: Lake) -> DataFrame:
 
     Appending by name splits such a column into two half-empty ones. The `evidence` is spelling if a
     lost name differs only in case and punctuation, and else position if one stood in that place.
+    Each lost name has at most one successor, and spelling goes first.
     """
 
     def bare(name: Column) -> Column:
         return F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""))
 
-    new_name, lost = F.col("new_name"), F.array_except("earlier_names", "column_names")
-    by_spelling = F.get(F.filter(lost, lambda name: bare(name) == bare(new_name)), 0)
-    in_place = F.get("earlier_names", F.col("position"))
-    old_name = F.coalesce(by_spelling, F.when(F.array_contains(lost, in_place), in_place))
+    def spelt_like(names: Column, name: Column) -> Column:
+        return F.filter(names, lambda other: bare(other) == bare(name))
+
+    def respelling(name: Column, own: Column, others: Column) -> Column:
+        """Names that are spelt alike pair off in order: the first with the first, and so on."""
+        turn = F.array_position(spelt_like(own, name), name).cast("int")
+        return F.get(spelt_like(others, name), turn - 1)
+
+    lost = F.array_except("earlier_names", "column_names")
+    gained = F.array_except("column_names", "earlier_names")
+    new_name, in_place = F.col("new_name"), F.get("earlier_names", F.col("position"))
+    by_spelling = respelling(new_name, gained, lost)
+    is_left = F.array_contains(lost, in_place) & respelling(in_place, lost, gained).isNull()
+    old_name = F.coalesce(by_spelling, F.when(is_left, in_place))
     evidence = F.when(by_spelling.isNotNull(), "spelling").otherwise("position")
     return (
         _changed_headers(lake)

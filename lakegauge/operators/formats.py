@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegauge.functions import csv_text
 from lakegauge.functions.dates import digit_shape, format_shape, parse_with_format
 from lakegauge.functions.numbers import share
 from lakegauge.lake import COLUMN, COLUMN_ID, Lake
@@ -14,6 +15,10 @@ DATE_FORMATS = tuple(day + clock for day in DAY_FORMATS for clock in ("", " HH:m
 PLAUSIBLE_YEARS = (1800, 2199)
 OTHER_DELIMITERS = (";", "\t", "|")
 
+# Until the delimiter is known, any two quotes are taken to enclose a field.
+_QUOTED = r'"[^"]*+"'
+_HEADER = rf"\A(?:[ \t]*+[\r\n])*+((?:{_QUOTED}|[^\r\n])*+)"
+
 
 def infer_date_formats(
     lake: Lake, formats: Sequence[str] = DATE_FORMATS, min_percent: int = 90
@@ -21,8 +26,8 @@ def infer_date_formats(
     """The columns where one of the `formats` fits at least `min_percent` of the non-null rows.
 
     The format that fits most rows wins, and of equals the earlier one. `is_ambiguous` marks such a
-    tie, as when no day of a column is above 12. Years must be plausible, or eight-digit ids would
-    pass for dates.
+    tie, as when no day of a column is above 12. Every real date counts, 9999-12-31 too. But a
+    format of digits only can win only if most of its years are plausible, or ids would pass.
     """
     value, date_format = F.col("value"), F.col("date_format")
     candidates = (
@@ -32,7 +37,8 @@ def infer_date_formats(
         .agg(F.collect_list(F.struct("preference", date_format)).alias("formats"))
     )
     may_fit = (value < "A") & F.octet_length(value).isin(*set(map(len, formats)))
-    moment = F.when(F.year("parsed").between(*PLAUSIBLE_YEARS), F.col("parsed"))
+    moment = F.col("parsed")
+    may_win = date_format.rlike("[^A-Za-z]") | (2 * F.col("plausible_rows") > F.col("parsed_rows"))
     trial = F.struct("parsed_rows", -F.col("preference"), date_format, "earliest", "latest")
     best, runner_up = (F.get("trials", place) for place in (0, 1))
     return (
@@ -45,13 +51,14 @@ def infer_date_formats(
         .agg(
             F.count_if(F.zeroifnull("trial_no") == 0).alias("rows"),
             F.count(moment).alias("parsed_rows"),
+            F.count_if(F.year(moment).between(*PLAUSIBLE_YEARS)).alias("plausible_rows"),
             F.min(moment).alias("earliest"),
             F.max(moment).alias("latest"),
         )
         .groupBy(*COLUMN_ID)
         .agg(
             F.sum("rows").alias("present_rows"),
-            F.sort_array(F.collect_list(trial), asc=False).alias("trials"),
+            F.sort_array(F.collect_list(F.when(may_win, trial)), asc=False).alias("trials"),
         )
         .where(100 * best["parsed_rows"] >= min_percent * F.col("present_rows"))
         .transform(lake.named)
@@ -67,33 +74,39 @@ def infer_date_formats(
     )
 
 
-def wrong_delimiters(lake: Lake, delimiters: Sequence[str] = OTHER_DELIMITERS) -> DataFrame:
-    """The files that read as a single column only because their fields are not split by commas.
+def wrong_delimiters(files: DataFrame, delimiters: Sequence[str] = OTHER_DELIMITERS) -> DataFrame:
+    """The files, given as `file_path` and `file_bytes`, whose fields are not split by commas.
 
-    Their profiles look valid and mean nothing. Each comes with the `delimiter` that cuts its header
-    into most fields, that `field_count`, and the `fitting_share` of its records that have as many.
+    Read with commas, they are malformed or have a profile that means nothing. Their `delimiter` is
+    the one that the header has most often outside quotes, and more often than commas. Read with
+    it, the header has `field_count` fields, and a `fitting_share` of the records have as many.
     """
 
-    def field_count(text: Column, delimiter: Column) -> Column:
-        return F.length(text) - F.length(F.replace(text, delimiter)) + 1
+    def occurrences(mark: str) -> Column:
+        return F.length("header") - F.length(F.replace("header", F.lit(mark)))
 
-    header = F.get("column_names", 0)
-    splits = (
-        F.struct(field_count(header, mark).alias("field_count"), mark.alias("delimiter"))
-        for mark in map(F.lit, delimiters)
-    )
-    suspects = (
-        lake.sized_files()
-        .where(F.col("column_count") == 1)
-        .select("*", F.inline(F.array(F.array_max(F.array(*splits)))))
-        .where(F.col("field_count") > 1)
+    text = csv_text.decode(F.col("file_bytes"), F.lit(csv_text.UTF_8), F.lit(True))
+    tallies = (F.struct(occurrences(mark), F.lit(mark)) for mark in delimiters)
+    commonest = F.array(F.array_max(F.array(*tallies)))
+    # With the delimiter and the comma swapped, the usual dialect reads the file as it was meant.
+    swapped = (
+        F.when(F.col("delimiter") == mark, F.translate("text", f"{mark},", f",{mark}"))
+        for mark in delimiters
     )
-    fitting = (
-        lake.restricted_to(suspects)
-        .records_with(suspects.select("file_id", "delimiter", "field_count"))
-        .where(field_count(F.get("field_values", 0), F.col("delimiter")) == F.col("field_count"))
-        .groupBy("file_id")
-        .count()
+    widths = F.transform(csv_text.split_records(F.coalesce(*swapped)), csv_text.field_count)
+    field_count, record_count = F.get("widths", 0), F.size("widths").cast("long") - 1
+    fitting = record_count - F.size(F.array_remove("widths", field_count))
+    return (
+        files.select("file_path", text.alias("text"))
+        .withColumn("header", F.regexp_replace(F.regexp_extract("text", _HEADER, 1), _QUOTED, ""))
+        .select("*", F.inline(commonest).alias("marks", "delimiter"))
+        .where(F.col("marks") > occurrences(","))
+        .withColumn("widths", widths)
+        .select(
+            "file_path",
+            "delimiter",
+            field_count.alias("field_count"),
+            record_count.alias("record_count"),
+            share(fitting, record_count).alias("fitting_share"),
+        )
     )
-    checked = suspects.join(fitting, "file_id", "left")
-    return checked.withColumn("fitting_share", share("count", "record_count")).drop("count")

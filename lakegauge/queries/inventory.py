@@ -7,7 +7,6 @@ from lakegauge.functions.names import is_csv_path
 from lakegauge.lake import COLUMN_ID
 from lakegauge.operators import drift, duplicates, formats, inventory
 from lakegauge.sources.connection import request_coverage
-from lakegauge.sources.csv_files import StoredScan
 from lakegauge.sources.tables import read_landed_lake, read_stored_files, read_table
 from lakegauge.toolkit.scratch import output_folder, store
 
@@ -88,7 +87,6 @@ def table_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wrong_delimiters(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that read as one column because they use semicolons, tabs or bars."""
+    """The CSV files that are misread because they use semicolons, tabs or bars for commas."""
     files = read_stored_files(spark, folder).where(is_csv_path(F.col("file_path")))
-    suspects = formats.wrong_delimiters(StoredScan(files).lake())
-    return suspects.select("file_path", "delimiter", "field_count", "record_count", "fitting_share")
+    return formats.wrong_delimiters(files)

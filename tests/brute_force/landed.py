@@ -275,13 +275,16 @@ def renamed_columns(data):
     for table in data.tables:
         for old, new in pairwise(landing_order(table.files)):
             lost = [name for name in old.names if name not in new.names]
-            for place, name in enumerate(new.names):
-                guesses = [(other, "spelling") for other in lost if bare(other) == bare(name)]
-                guesses += [
-                    (other, "position") for other in lost if old.names.index(other) == place
-                ]
-                if guesses and name not in old.names:
-                    yield new.key, *table.key, old.key, guesses[0][0], name, guesses[0][1]
+            gained = [name for name in new.names if name not in old.names]
+            for evidence, before, after in [
+                ("spelling", bare, bare),
+                ("position", old.names.index, new.names.index),
+            ]:
+                for name, other in product(gained, lost):
+                    if name in gained and other in lost and before(other) == after(name):
+                        gained.remove(name)
+                        lost.remove(other)
+                        yield new.key, *table.key, old.key, other, name, evidence
 
 
 def profile_drift(data):
@@ -332,7 +335,9 @@ def infer_date_formats(data):
         filled, fits = present(values), {}
         for layout in map("".join, product(days, ["", " HH:mm", " HH:mm:ss"])):
             moments = (text.parse_moment(v, layout) for v in filled if len(v) == len(layout))
-            fits[layout] = [moment for moment in present(moments) if 1800 <= moment.year < 2200]
+            fits[layout] = present(moments)
+        if 2 * sum(1800 <= day.year < 2200 for day in fits["yyyyMMdd"]) <= len(fits["yyyyMMdd"]):
+            fits["yyyyMMdd"] = []
         best, second, *_ = sorted(fits, key=lambda layout: -len(fits[layout]))
         if 10 * len(fits[best]) >= 9 * len(filled) > 0:
             span, tied = (min(fits[best]), max(fits[best])), len(fits[best]) == len(fits[second])
