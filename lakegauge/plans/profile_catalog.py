@@ -75,7 +75,9 @@ class ProfileCatalog:
     def add_files(self, connection: Connection, files: DataFrame) -> None:
         """Profile the new ones of these files, given as `file_path` and `size_bytes`."""
         with scratch_scope(self._spark):
-            self._add(connection, self._unknown(files), run_no=None)
+            pending = self._unknown(files)
+            if not pending.isEmpty():
+                self._add(connection, pending, run_no=None)
 
     def load(self, files: DataFrame) -> None:
         """Start the catalog from a table of `file_path` and `file_bytes`, unless it has started."""

@@ -3,7 +3,8 @@
 The library works in any session; nothing here changes a result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,16 @@ def session_with(spark: SparkSession, overrides: Mapping[str, str | int]) -> Spa
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
     return session
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block with those of the settings that the session has not made itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -52,7 +52,8 @@ class BatchTable:
 
     A batch stores only the rows it changes. `merge` folds the rows of several batches, which come
     with a `batch_no`, into the table's content; without it, batches are appended. Now and then a
-    batch stores the merged content instead, and readers start from there.
+    batch stores the merged content instead, and readers start from there. Rows are laid out by
+    the column `clustered_by`, if there is one, so that a filter on it skips most of a large batch.
     """
 
     def __init__(
@@ -62,12 +63,14 @@ class BatchTable:
         schema: str,
         merge: Merge | None = None,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        clustered_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._merge = merge or (lambda rows: rows)
         self._batches_per_snapshot = batches_per_snapshot
+        self._clustered_by = clustered_by
 
     def next_batch_no(self) -> int:
         """The number after that of the last stored batch; 0 for a new table."""
@@ -90,6 +93,8 @@ class BatchTable:
         if len(current) >= self._batches_per_snapshot:
             merged = self._merge(self._rows(current).union(rows))
             rows, kind = self._numbered(merged, batch_no), "snapshot"
+        if self._clustered_by:
+            rows = rows.repartition(self._clustered_by).sortWithinPartitions(self._clustered_by)
         folder = f"{self._path}/batch-{batch_no:010d}-{kind}-{uuid4().hex}"
         rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(folder, mode="errorifexists")
 
@@ -99,6 +104,10 @@ class BatchTable:
         rows = self._rows(batches)
         return (self._merge(rows) if len(batches) > 1 else rows).select(*self._schema.names)
 
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows that `read` would merge, for callers that need to merge only some keys."""
+        return self._rows(self._batches(before)).select(*self._schema.names)
+
     def _numbered(self, rows: DataFrame, batch_no: int) -> DataFrame:
         return rows.to(self._schema).withColumn("batch_no", F.lit(batch_no).cast("long"))
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakegauge.functions.names import top_folder
 from lakegauge.operators.changes import DELETE, effective, is_put, written_bytes
 from lakegauge.sinks.batch_table import BatchTable, summed_by
-from lakegauge.streaming.runner import sightings, start_updates
+from lakegauge.streaming.runner import start_on_new_rows
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -48,11 +48,10 @@ class FileCatalogStream:
             written_bytes().alias("size_bytes"),
         )
 
-        def per_path(seen: DataFrame) -> DataFrame:
-            return _merge_paths(seen.where("is_new").withColumn("change_count", F.lit(1)))
+        def per_path(new: DataFrame) -> DataFrame:
+            return _merge_paths(new.withColumn("change_count", F.lit(1)))
 
-        updates = sightings(states, states.columns)
-        return start_updates(updates, self._table, self._folder, interval, per_path)
+        return start_on_new_rows(states, self._table, self._folder, interval, per_path)
 
     def read(self) -> DataFrame:
         """One row per path that exists or once existed."""
@@ -80,9 +79,8 @@ class DailyChangeStream:
             F.inline(F.array(notice, F.lit(None))),
         )
 
-        def per_day(seen: DataFrame) -> DataFrame:
-            days = seen.where("is_new").groupBy(*_DAY)
-            return days.agg(
+        def per_day(new: DataFrame) -> DataFrame:
+            return new.groupBy(*_DAY).agg(
                 F.count_if(is_put()).alias("puts"),
                 F.count_if(F.col("change_type") == DELETE).alias("deletes"),
                 F.zeroifnull(F.sum("size")).alias("bytes_written"),
@@ -90,8 +88,7 @@ class DailyChangeStream:
                 F.count_if("is_late").alias("late_notices"),
             )
 
-        updates = sightings(tracked, tracked.columns)
-        return start_updates(updates, self._table, self._folder, interval, per_day)
+        return start_on_new_rows(tracked, self._table, self._folder, interval, per_day)
 
     def read(self) -> DataFrame:
         """One row per top folder and day with a notice."""

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lakegauge.plans.profile_catalog import ProfileCatalog
 from lakegauge.session import session_with
 from lakegauge.sources.connection import Connection
+from lakegauge.sources.listing import csv_files
 from lakegauge.streaming.runner import BYTES_PER_BATCH, file_stream, start_batches
 from lakegauge.toolkit import storage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_HIDDEN_PATH = r"(?:\A|/)[_.]|\._COPYING_/"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -21,6 +23,9 @@ class FileProfileStream:
 
     The stream carries only paths and sizes. Files are read in blocks, as in a crawl, and one that
     is in the catalog already is not read again, which makes a repeated batch harmless.
+
+    Spark's file stream is blind to empty files and to names that start with `_` or `.`. So the
+    executors look for those in every batch, and a tick makes sure that every trigger has a batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str):
@@ -46,15 +51,17 @@ class FileProfileStream:
         )
         relative_path = F.substr("path", F.lit(len(self._root) + 2)).alias("file_path")
         files = arrivals.select(relative_path, F.col("length").alias("size_bytes"))
+        ticks = session.readStream.format("rate-micro-batch")
+        ticks = ticks.options(rowsPerBatch=1, numPartitions=1)
+        events = files.unionByName(ticks.load(), allowMissingColumns=True).select(*files.columns)
 
         def add(batch: DataFrame, _: int) -> None:
-            self.catalog.add_files(self._connection, batch)
-
-        return start_batches(files, add, self._folder, interval)
+            arrived = batch.dropna().unionByName(self._overlooked(batch.sparkSession))
+            self.catalog.add_files(self._connection, arrived.dropDuplicates(["file_path"]))
 
-    def sweep(self) -> None:
-        """Add the files that Spark's file stream cannot see. Call it while the stream is stopped.
+        return start_batches(events, add, self._folder, interval)
 
-        These are empty files, and those with a name or folder that starts with `_` or `.`.
-        """
-        self.catalog.crawl(self._connection)
+    def _overlooked(self, spark: SparkSession) -> DataFrame:
+        files = csv_files(self._connection.tree().list_files(spark))
+        hidden = F.col("file_path").rlike(_HIDDEN_PATH) | (F.col("size_bytes") == 0)
+        return files.where(hidden).select("file_path", "size_bytes")

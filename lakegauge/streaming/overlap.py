@@ -10,12 +10,15 @@ from lakegauge.lake import Lake
 from lakegauge.operators.overlap import COUNTS, compare_like_columns, with_percentages
 from lakegauge.operators.value_classes import ValueClasses
 from lakegauge.sinks.batch_table import BatchTable, summed_by
-from lakegauge.streaming.runner import start_batches
+from lakegauge.streaming.runner import digest_of, start_batches
+from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
 
-_VALUE = ["table_name", "column_name", "value"]
+VALUE_BUCKETS = 4096
+
+_VALUE = ["table_name", "column_name", "value", "bucket"]
 _PAIR = ["first_table", "second_table", "column1", "column2"]
-_VALUES_SCHEMA = "table_name string, column_name string, value string, row_count long"
+_VALUES_SCHEMA = "table_name string, column_name string, value binary, bucket int, row_count long"
 _PAIRS_SCHEMA = """
     first_table string, second_table string, column1 string, column2 string,
     n1 long, n2 long, m long, m2 long"""
@@ -27,11 +30,16 @@ class OverlapStream:
     Every count of a comparison is a sum over values, so a batch changes it only through the values
     that it holds. Those are compared as they were before the batch and as they are after it, and
     the difference is stored. A row thus finds its partner however much later that arrives.
+
+    Values are stored as digests, laid out in buckets by hash. A batch reads only the buckets that
+    it touches, and adds up the stored counts of only its own values.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._values = BatchTable(spark, f"{folder}/values", _VALUES_SCHEMA, summed_by(_VALUE))
+        self._values = BatchTable(
+            spark, f"{folder}/values", _VALUES_SCHEMA, summed_by(_VALUE), clustered_by="bucket"
+        )
         self._pairs = BatchTable(spark, f"{folder}/table", _PAIRS_SCHEMA, summed_by(_PAIR))
 
     def start(self, tables: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
@@ -49,9 +57,11 @@ class OverlapStream:
         return with_percentages(self._pairs.read())
 
     def _add(self, batch: Lake, batch_no: int) -> None:
-        arrived = batch.values().groupBy(*_VALUE).agg(F.count("*").alias("row_count"))
+        values = batch.values().withColumn("value", digest_of("value"))
+        values = values.withColumn("bucket", F.pmod(F.hash("value"), F.lit(VALUE_BUCKETS)))
+        arrived = values.groupBy(*_VALUE).agg(F.count("*").alias("row_count"))
         arrived = materialize(arrived, "arrived")
-        earlier = self._values.read(before=batch_no).join(arrived, "value", "left_semi")
+        earlier = self._earlier_counts(arrived, batch_no)
         # Columns meet only within a schema, so the two moments are compared as two schemas.
         both_moments = F.explode(F.lit(["before", "after"]))
         counts = (
@@ -69,3 +79,11 @@ class OverlapStream:
         )
         self._values.commit(batch_no, arrived)
         self._pairs.commit(batch_no, growth)
+
+    def _earlier_counts(self, arrived: DataFrame, batch_no: int) -> DataFrame:
+        buckets = arrived.select(F.collect_set("bucket")).first()[0]
+        touched = f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        stored = self._values.unmerged(before=batch_no).where(touched)
+        holders = arrived.groupBy("value").count()
+        wanted = holders.select("value")
+        return join_lookup(stored, wanted, ["value"], ["column_name"], "left_semi", holders)

@@ -11,12 +11,12 @@ from lakegauge.functions.values import is_number
 from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 from lakegauge.operators.conformance import violation_alerts
 from lakegauge.sinks.batch_table import BatchTable, latest_by
-from lakegauge.streaming.runner import sightings, start_updates
+from lakegauge.streaming.runner import digest_of, first_sightings, start_updates
 
 _STATS_SCHEMA = """
     schema_name string, table_name string, column_name string, cell_count long, null_cells long,
     distinct_values long, number_cells long, min_length int, max_length int"""
-_RUNNING_TOTALS = ["cell_count", "null_cells", "number_cells", "min_length", "max_length"]
+_COUNTS = ["cell_count", "null_cells", "distinct_values", "number_cells"]
 
 _ALERTS_SCHEMA = """
     file_id long, column_name string, schema_name string, table_name string,
@@ -26,8 +26,8 @@ _ALERTS_SCHEMA = """
 class ColumnStatsStream:
     """Running counts, lengths and exact distinct counts of every table column.
 
-    Spark's state holds one entry per column, with its totals, and one per distinct value. A batch
-    touches only the entries of its own values, so its cost does not depend on what came before.
+    Spark's state holds only a digest of each distinct value, and a batch stores what it adds to
+    each column's figures. Its cost thus does not depend on what came before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,26 +36,27 @@ class ColumnStatsStream:
 
     def start(self, lake: Lake, interval: str | None = None) -> StreamingQuery:
         """Start counting the records that have landed since the last run."""
-        value, whole_column = F.col("value"), F.col("tracked").isNull()
-        entries = F.when(value.isNull(), F.array(value)).otherwise(F.array(F.lit(None), value))
-        state = sightings(
-            lake.cells().withColumn("tracked", F.explode(entries)),
-            [*COLUMN_ID, "tracked"],
-            F.count("*").alias("cell_count"),
-            F.count_if(value.isNull()).alias("null_cells"),
-            F.count_if(whole_column & is_number(value)).alias("number_cells"),
-            F.min(F.length(value)).alias("min_length"),
-            F.max(F.length(value)).alias("max_length"),
+        value, cells = F.col("value"), lake.cells()
+        digests = cells.where(value.isNotNull()).withColumn("digest", digest_of("value"))
+        new_values = first_sightings(digests, [*COLUMN_ID, "digest"])
+        measured = cells.select(
+            *COLUMN_ID, F.length(value).alias("length"), is_number(value).alias("is_number")
         )
 
-        def per_column(touched: DataFrame) -> DataFrame:
-            columns = touched.groupBy(*COLUMN_ID).agg(
-                F.count_if(F.col("is_new") & ~whole_column).alias("distinct_values"),
-                *(F.max(F.when(whole_column, F.col(name))).alias(name) for name in _RUNNING_TOTALS),
+        def per_column(batch: DataFrame) -> DataFrame:
+            is_cell = F.col("digest").isNull()
+            columns = batch.groupBy(*COLUMN_ID).agg(
+                F.count_if(is_cell).alias("cell_count"),
+                F.count_if(is_cell & F.col("length").isNull()).alias("null_cells"),
+                F.count("digest").alias("distinct_values"),
+                F.count_if("is_number").alias("number_cells"),
+                F.min("length").alias("min_length"),
+                F.max("length").alias("max_length"),
             )
             return lake.named(columns)
 
-        return start_updates(state, self._table, self._folder, interval, per_column)
+        both = measured.unionByName(new_values, allowMissingColumns=True)
+        return start_updates(both, self._table, self._folder, interval, per_column)
 
     def read(self) -> DataFrame:
         """One row per column that has had a record."""
@@ -80,8 +81,8 @@ class ManifestAlertStream:
 
 
 def _merge_stats(batches: DataFrame) -> DataFrame:
-    """A batch stores a column's totals so far, but only its own new distinct values."""
     return batches.groupBy(*COLUMN).agg(
-        F.sum("distinct_values").alias("distinct_values"),
-        *(F.max_by(name, "batch_no").alias(name) for name in _RUNNING_TOTALS),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.min("min_length").alias("min_length"),
+        F.max("max_length").alias("max_length"),
     )

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakegauge.session import session_with
+from lakegauge.session import default_settings, session_with
 from lakegauge.sinks.batch_table import BatchTable
 from lakegauge.toolkit.scratch import scratch_scope
 
 BYTES_PER_BATCH = 256 * 1024**3
+# Unless the session says otherwise, state lies on the executors' disks and not on their heaps, and
+# a batch saves only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_table(
@@ -39,8 +47,14 @@ def file_stream(
     return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="100000d")
 
 
-def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by `keys`, and tell in each batch which of the updated keys `is_new`.
+def digest_of(*columns: str) -> Column:
+    """Sixteen bytes that stand for these values in a job's state, however long they are."""
+    spelt = F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
+    return F.unhex(F.substring(F.sha2(spelt, 256), 1, 32))
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """In each batch, the `keys` that no earlier batch had. The state holds nothing else of a row.
 
     This does the work of `dropDuplicates`, but combines repeats inside each task before the
     shuffle, so a key that fills much of a batch overloads no task. A key is new if its first and
@@ -48,7 +62,27 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     """
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     timed = stream.withColumn("batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(is_new, *aggregates)
+    return timed.groupBy(*keys).agg(is_new).where("is_new")
+
+
+def start_on_new_rows(
+    stream: DataFrame,
+    table: BatchTable,
+    folder: str,
+    interval: str | None,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Store what `prepare` makes of each batch's distinct rows that no earlier batch had."""
+    rows = stream.select(digest_of(*stream.columns).alias("digest"), F.struct("*").alias("row"))
+    both = rows.unionByName(first_sightings(rows, ["digest"]), allowMissingColumns=True)
+
+    def prepare_new(batch: DataFrame) -> DataFrame:
+        met = batch.groupBy("digest").agg(
+            F.first("row", ignorenulls=True).alias("row"), F.bool_or("is_new").alias("is_new")
+        )
+        return prepare(met.where("is_new").select("row.*"))
+
+    return start_updates(both, table, folder, interval, prepare_new)
 
 
 def start_batches(
@@ -64,13 +98,15 @@ def start_batches(
             handle(batch, batch_id + 1)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(in_scope)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    # A query copies its session's settings when it starts.
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.start()
 
 
 def start_updates(

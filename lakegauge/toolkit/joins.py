@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakegauge.toolkit.sizing import fits_broadcast, shuffle_partitions
 
 LOOKUP_SLICE_ROWS = 1000
+STREAM_SLICES = 64
 TILE_ROWS = 256
 UNTILED_PAIRS = 100_000
 PAIRS_PER_TASK = 5_000_000
@@ -27,21 +28,23 @@ def join_lookup(
     The lookup is broadcast if its measured size allows. Otherwise the rows of heavy keys are
     salted by a hash of the `salt_by` columns, and only those keys' lookup rows are copied. `how`
     is inner, left, left_semi or left_anti. A caller that already knows the number of rows per key
-    can pass it as `key_counts` (the keys and `count`) to save a pass over `rows`.
+    can pass it as `key_counts` (the keys and `count`) to save a pass over `rows`. Which keys of a
+    stream will be heavy is not known, so there all keys are salted.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        return rows.join(lookup, keys, how)
-    if key_counts is None:
-        key_counts = rows.groupBy(*keys).count()
     tasks = shuffle_partitions(rows.sparkSession)
-    heavy = _heavy_keys(key_counts, keys, tasks, LOOKUP_SLICE_ROWS, max_slices=tasks)
-    salted = rows.join(heavy, keys, "left").withColumn("_salt", _own_slice(salt_by))
-    copied = lookup.join(heavy, keys, "left").withColumn("_salt", _every_slice())
-    copied = copied.drop("_slices").hint("merge")
-    return salted.drop("_slices").join(copied, [*keys, "_salt"], how).drop("_salt")
+    if rows.isStreaming:
+        slices = F.lit(min(tasks, STREAM_SLICES))
+        rows, lookup = (side.withColumn("_slices", slices) for side in (rows, lookup))
+    else:
+        key_counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
+        heavy = _heavy_keys(key_counts, keys, tasks, LOOKUP_SLICE_ROWS, max_slices=tasks)
+        rows, lookup = (side.join(heavy, keys, "left") for side in (rows, lookup))
+    salted = rows.withColumn("_salt", _own_slice(salt_by)).drop("_slices")
+    copied = lookup.withColumn("_salt", _every_slice()).drop("_slices").hint("merge")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def tiled_join(

@@ -1,6 +1,7 @@
 """Streaming jobs. Each gets two waves, and the first is cut off before Spark has noted its end."""
 
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from lakegauge.streaming.records import ColumnStatsStream, ManifestAlertStream
 from lakegauge.streaming.runner import watch_table
 from tests.brute_force import raw
 from tests.brute_force.data import load
-from tests.helpers import assert_right, assert_same_rows, write_tree
+from tests.helpers import NO_BROADCAST, assert_right, assert_same_rows, settings, write_tree
 
 
 def force_replay(job_folder):
@@ -39,10 +40,14 @@ def waves(spark, awkward_tables, tmp_path, output):
     return deliver
 
 
-def test_column_stats(spark, awkward_tables, output, waves):
+def test_column_stats_without_broadcasts_and_off_the_heap(spark, awkward_tables, output, waves):
     files = read_table(spark, awkward_tables, "landed_files")
-    for records in waves("landed_rows"):
-        ColumnStatsStream(spark, output).start(Lake.landed(files, records)).awaitTermination()
+    with settings(spark, NO_BROADCAST):
+        for records in waves("landed_rows"):
+            run = ColumnStatsStream(spark, output).start(Lake.landed(files, records))
+            run.awaitTermination()
+    (state,) = run.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     assert_right("stream_column_stats", ColumnStatsStream(spark, output).read(), awkward_tables)
 
 
@@ -87,10 +92,27 @@ def test_file_profiles_include_very_old_and_hidden_files(spark, awkward_tables,
     for path, _ in files[1::2]:
         os.utime(Path(root, path), (86_400, 86_400))
     job.start().awaitTermination()
-
-    visible = [
-        row for row in raw.process_table(data) if not any(p[0] in "_." for p in row[0].split("/"))
-    ]
-    assert_same_rows(job.catalog.profiles().drop("change_id"), visible)
-    job.sweep()
+    assert_same_rows(job.catalog.profiles().drop("change_id"), raw.process_table(data))
     assert_same_rows(job.catalog.files().drop("run_no"), raw.catalog_files(data))
+
+
+def test_hidden_files_that_arrive_alone_reach_a_running_stream(spark, tmp_path, output):
+    def wait_for(count):
+        deadline = time.monotonic() + 120
+        while job.catalog.files().count() < count and time.monotonic() < deadline:
+            time.sleep(0.5)
+
+    root = write_tree(tmp_path / "lake", {"s/t/a.csv": "a\n1\n"})
+    job = FileProfileStream(spark, root, output)
+    hidden = dict.fromkeys(["s/t/_z.csv", "s/t/.h.csv", "s/_stage/y.csv"], "a\n1\n")
+    running = job.start("1 second")
+    try:
+        wait_for(1)
+        write_tree(root, hidden)
+        wait_for(4)
+    finally:
+        running.stop()
+    write_tree(root, {"s/t/_later.csv": "a\n1\n"})
+    job.start().awaitTermination()
+    expected = [(path, "ok") for path in ["s/t/a.csv", *hidden, "s/t/_later.csv"]]
+    assert_same_rows(job.catalog.files().select("file_path", "status"), expected)
