@@ -6,17 +6,20 @@ runs until nothing is left to do; there is no limit on depth.
 
 Path searches double their depth at each step while their frontier is no larger than the graph, so
 long chains take few steps. Around hubs, where doubling would be cubic, they add one edge at a time.
+Only `shortest_paths`, whose result it is, holds a row for every two nodes that are connected.
 """
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
 
 STEPS_PER_UNION = 8
+STEPS_BEFORE_SHORTCUTS = 3
+REACH_HASHES = 16
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
@@ -96,38 +99,108 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` that lies on a cycle with `component`, the least node of its cycles."""
-    reach = shortest_paths(edges).select(
-        F.col("origin").alias("source"), F.col("node").alias("target")
-    )
-    mutual = reach.join(reversed_edges(reach), ["source", "target"], "left_semi")
-    return mutual.groupBy(F.col("source").alias("node")).agg(
-        F.min(F.least("source", "target")).alias("component")
-    )
+    """Label each `node` that lies on a cycle with `component`, the least node of its cycles.
+
+    Nodes on one cycle reach the same nodes and are reached by the same. Each node learns the least
+    of both sets, by name and by a few hashes, and edges between nodes that disagree are cut. Once
+    none is cut, each connected part both reaches and is reached from its least node.
+    """
+    remaining = materialize(edges.where("source != target").distinct(), "edges")
+    for phase in itertools.count():
+        backwards = _in_direction(reversed_edges(remaining), backward=True)
+        both_ways = _in_direction(remaining, backward=False).union(backwards)
+        lots = {f"lot{k}": F.xxhash64(F.lit(phase), F.lit(k), "node") for k in range(REACH_HASHES)}
+        own = _nodes(both_ways).withColumns({"component": F.col("node.name"), **lots})
+        marks = (
+            _least_in_reach(both_ways, own, ["node"])
+            .groupBy(F.col("node.name").alias("node"))
+            .agg(F.sort_array(F.collect_list(F.struct("node.backward", "component", *lots))))
+        )
+        marks = materialize(marks.toDF("node", "mark"), "marks")
+        inner = join_lookup(remaining, marks.toDF("source", "before"), ["source"], ["target"])
+        inner = join_lookup(inner, marks.toDF("target", "after"), ["target"], ["source"])
+        inner = materialize(inner.where("before = after").select("source", "target"), "edges")
+        if inner.count() == remaining.count():
+            return marks.select("node", F.col("mark")[0]["component"].alias("component"))
+        remaining = inner
 
 
 def longest_path_lengths(edges: DataFrame) -> DataFrame:
     """The `length` of the longest path from each `node` with an edge, in a graph without cycles."""
-    single = materialize(
-        edges.distinct().select("source", "target", F.lit(1).alias("length")), "edges"
+    edges = materialize(edges.distinct(), "edges")
+    endless = -edges.count() - 1
+    deeper = F.greatest(F.col("depth") - F.col("steps"), F.lit(endless))
+    surface = _nodes(edges).withColumn("depth", F.lit(0))
+    deepest = _least_in_reach(edges, surface, ["node"], {"depth": deeper})
+    if not deepest.where(F.col("depth") == endless).isEmpty():
+        raise ValueError("The graph has a cycle")
+    return deepest.where("depth < 0").select("node", (-F.col("depth")).alias("length"))
+
+
+def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each `node` with every `goal` that it has or can reach, and the least `hops` to it.
+
+    `goals` says which `node` has which `goal`. The search runs backwards from there, so it holds
+    no pair beyond those of its result.
+    """
+    own = goals.select("node", "goal", F.lit(0).alias("hops"))
+    edges = materialize(edges.distinct(), "edges")
+    return _least_in_reach(edges, own, ["node", "goal"], {"hops": F.col("hops") + F.col("steps")})
+
+
+def _least_in_reach(
+    edges: DataFrame, labels: DataFrame, keys: list[str], passed_on: dict[str, Column] | None = None
+) -> DataFrame:
+    """Let nodes take over the labels of their targets, where those are less, until none changes.
+
+    `labels` has `keys`, which start with `node`, and values that are each kept at their least.
+    `passed_on` says how a value changes on its way back over so many `steps`. If the graph turns
+    out to be deep, shortcuts of twice the length are added for as long as they stay few.
+    """
+    values = [name for name in labels.columns if name not in keys]
+    least, earlier = (
+        [F.min(F.when(rows, F.col(name))).alias(name) for name in values]
+        for rows in (F.lit(True), F.col("is_own"))
     )
-    # A walk that has come to its end has no target.
-    walks, depth = single, 1
-    edge_count = open_count = single.count()
-    while open_count:
-        if depth > edge_count:
-            raise ValueError("The graph has a cycle")
-        doubles = open_count <= edge_count
-        onward = (walks if doubles else single).toDF("target", "end", "more")
-        longer = (
-            join_lookup(walks, onward, ["target"], salt_by=["source"], how="left")
-            .groupBy("source", F.col("end").alias("target"))
-            .agg(F.max(F.col("length") + F.zeroifnull("more")).alias("length"))
+    changed = ~F.struct(*least).eqNullSafe(F.struct(*earlier))
+    single = edges.select("source", F.col("target").alias("node"), F.lit(1).alias("steps"))
+    links = shortcuts = single
+    for step in itertools.count(1):
+        offers = join_lookup(links, labels, ["node"], ["source"]).withColumns(
+            {"node": F.col("source"), "is_own": F.lit(False), **(passed_on or {})}
         )
-        walks = materialize(longer, "walks")
-        depth += depth if doubles else 1
-        open_count = walks.where(F.col("target").isNotNull()).count()
-    return walks.select(F.col("source").alias("node"), "length")
+        known = labels.withColumn("is_own", F.lit(True))
+        merged = known.union(offers.select(*known.columns)).groupBy(*keys)
+        merged = materialize(merged.agg(*least, changed.alias("changed")), "labels")
+        labels = merged.drop("changed")
+        if merged.where("changed").isEmpty():
+            return labels
+        if step >= STEPS_BEFORE_SHORTCUTS and shortcuts is not None:
+            shortcuts = _doubled(shortcuts, most=2 * edges.count())
+            links = links if shortcuts is None else single.union(shortcuts)
+
+
+def _doubled(walks: DataFrame, most: int) -> DataFrame | None:
+    """Each walk followed by another, unless that makes none, too many, or needlessly long ones."""
+    arriving = walks.groupBy("node", "steps").agg(F.count("*").alias("arriving"))
+    leaving = walks.groupBy(F.col("source").alias("node")).count()
+    sizes = arriving.join(leaving, "node").where(F.col("steps") < most)
+    if not 0 < (sizes.select(F.sum(F.col("arriving") * F.col("count"))).first()[0] or 0) <= most:
+        return None
+    twice = join_lookup(walks, walks.toDF("node", "end", "more"), ["node"], ["source"])
+    longer = twice.select("source", "end", F.col("steps") + F.col("more")).distinct()
+    return materialize(longer.toDF(*walks.columns), "walks")
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+
+
+def _in_direction(edges: DataFrame, backward: bool) -> DataFrame:
+    """A copy of the graph whose nodes are marked, so that both directions are searched at once."""
+    mark = F.lit(backward).alias("backward")
+    ends = ("source", "target")
+    return edges.select(*(F.struct(mark, F.col(end).alias("name")).alias(end) for end in ends))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -108,6 +110,24 @@ def test_components_of_long_chains(spark):
     )
 
 
+def test_a_long_chain_is_searched_without_listing_its_pairs(spark, monkeypatch):
+    def counted(rows, label):
+        table = materialize(rows, label)
+        parts = (pq.read_metadata(urlparse(part).path) for part in table.inputFiles())
+        sizes.append(sum(part.num_rows for part in parts))
+        return table
+
+    length, sizes = 100, []
+    monkeypatch.setattr(graphs, "materialize", counted)
+    chain = edges_of(spark, [(node + 1, node) for node in range(length)])
+    looped = chain.union(edges_of(spark, [(40, 42)]))
+    assert_same_rows(graphs.strong_components(looped), [(40, 40), (41, 40), (42, 40)])
+    assert_same_rows(graphs.longest_path_lengths(chain), [(n, n) for n in range(1, length + 1)])
+    goals = edges_of(spark, [(0, 0)]).toDF("node", "goal")
+    assert_same_rows(graphs.distances_to(looped, goals), [(n, 0, n) for n in range(length + 1)])
+    assert max(sizes) < 5 * length and len(sizes) < length
+
+
 def test_longest_paths_need_a_graph_without_cycles(spark):
     diamond = edges_of(spark, [(1, 2), (2, 3), (3, 4), (1, 4), (5, 4)])
     assert_same_rows(graphs.longest_path_lengths(diamond), [(1, 3), (2, 2), (3, 1), (5, 1)])
