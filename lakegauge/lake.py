@@ -21,11 +21,14 @@ from lakegauge.functions.names import literal_column, name_blank_headers, suffix
 from lakegauge.functions.values import is_present, null_if_missing
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import shuffle_partitions
 
 TABLE = ["schema_name", "table_name"]
 COLUMN = [*TABLE, "column_name"]
 COLUMN_ID = ["column_hash", "schema_hash"]
 FILE_COLUMN = ["file_id", "column_no"]
+CHECKS_PER_ROW = 64
+CHECKS_IN_PLACE = 1000
 
 
 def with_column_names(files: DataFrame) -> DataFrame:
@@ -226,6 +229,21 @@ class Lake:
         aligned = F.transform("positions", field_at).alias("aligned_values")
         return self.placed_records.select("file_id", "row_no", *TABLE, "table_columns", aligned)
 
+    def records_by_check(self, checks: DataFrame, weight: Column) -> DataFrame:
+        """Each of the `placed_records` with every row of `checks` for its table.
+
+        A row of `checks` stands for `weight` pieces of work per record. Where that adds up to much,
+        even a table of few records is first spread over all tasks.
+        """
+        checks = materialize(checks, "checks")
+        per_table = checks.groupBy(*TABLE).agg(F.sum(weight).alias("weight"))
+        records, record = self.placed_records, ["file_id", "row_no"]
+        if not per_table.where(F.col("weight") > CHECKS_IN_PLACE).isEmpty():
+            records = records.repartition(shuffle_partitions(checks.sparkSession), *record)
+        work = per_table.join(self.tables(), TABLE)
+        work = work.withColumn("count", F.col("weight") * F.col("record_count"))
+        return join_lookup(records, checks, TABLE, record, key_counts=work)
+
     @cached_property
     def placed_records(self) -> DataFrame:
         """Raw records with `positions`: where their file holds each column of the table, or -1."""

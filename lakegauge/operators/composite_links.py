@@ -8,12 +8,12 @@ of single columns cannot rule out are formed at all.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, TABLE, Lake, table_field
+from lakegauge.lake import CHECKS_PER_ROW, COLUMN, TABLE, Lake, table_field
 from lakegauge.operators.foreign_keys import CHILD, LINK, PARENT, directed_overlaps
 from lakegauge.operators.keys import composite_keys
 from lakegauge.operators.sampling import sample_records
 from lakegauge.operators.value_classes import FIRST, PAIR, ValueClasses, as_first
-from lakegauge.toolkit.joins import join_lookup, tiled_join
+from lakegauge.toolkit.joins import tiled_join
 from lakegauge.toolkit.scratch import materialize
 
 SCREEN_RECORDS = 200
@@ -79,14 +79,14 @@ def _halves(lake: Lake, keys: DataFrame, value_counts: DataFrame) -> DataFrame:
     classes = ValueClasses.of(lake, value_counts)
     in_keys = classes.restricted_to(halves.select(*key_column).toDF(*COLUMN))
     columns = lake.sized_columns().select(*COLUMN, "column_no", "record_count")
-    return (
+    overlaps = (
         directed_overlaps(classes, in_keys)
         .withColumnRenamed("parent_column", "key_column")
         .join(columns.toDF(*CHILD, "place", "record_count"), CHILD)
-        .join(halves, key_column)
         .withColumn("unmatched", F.col("child_rows") - F.col("matched_child_rows"))
         .withColumn("nulls", F.col("record_count") - F.col("child_rows"))
     )
+    return tiled_join(materialize(overlaps, "overlaps"), halves, key_column, CHILD, PARENT)
 
 
 def _measured(candidates: DataFrame, children: Lake, parents: Lake) -> DataFrame:
@@ -112,10 +112,11 @@ def _measured(candidates: DataFrame, children: Lake, parents: Lake) -> DataFrame
 
 def _paired_counts(lake: Lake, paired_columns: DataFrame, role: str) -> DataFrame:
     wanted = paired_columns.toDF(*TABLE, "places").distinct()
-    per_table = wanted.groupBy(*TABLE).agg(F.collect_list("places").alias("wanted"))
+    chunk = F.array(F.col("places")[0], F.floor(F.col("places")[1] / CHECKS_PER_ROW)).alias("chunk")
+    chunks = wanted.groupBy(*TABLE, chunk).agg(F.collect_list("places").alias("wanted"))
     first, second = (table_field(F.col("places")[half]) for half in (0, 1))
     return (
-        join_lookup(lake.placed_records, per_table, TABLE, ["file_id", "row_no"])
+        lake.records_by_check(chunks, F.size("wanted"))
         .withColumn("places", F.explode("wanted"))
         .where(first.isNotNull() & second.isNotNull())
         .groupBy(*TABLE, "places", F.array(first, second).alias("value"))

@@ -1,11 +1,10 @@
 """All minimal keys of a table, of any size, without trying every set of columns.
 
-Any two different rows differ in some columns, and every key must include one of those. So the
-minimal keys are the minimal sets that hit all such differences. The search keeps the minimal
-hitting sets of the differences seen so far and lets Spark test all of them in one pass over the
-table; each one that fails hands back a new difference. It ends when all of them hold (after Birnick
-et al., "Hitting Set Enumeration with Partial Information for Unique Column Combination Discovery",
-2020).
+If two different rows agree in a set of columns, every key that contains the set also has a column
+in which they differ. The search starts from single columns and tests all sets of one size in one
+pass. Each set that fails grows by each column of such a difference, unless it would then contain a
+key (after Birnick et al., "Hitting Set Enumeration with Partial Information for Unique Column
+Combination Discovery", 2020). The sets are rows of a table, never a list on one machine.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,35 +12,44 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.names import literal_column
 from lakegauge.functions.values import null_if_missing
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.lake import CHECKS_PER_ROW
+from lakegauge.toolkit.joins import join_lookup, tiled_join
 from lakegauge.toolkit.ordering import top_per_group
 from lakegauge.toolkit.scratch import materialize
 from lakegauge.toolkit.sizing import spread
 
 WITNESSES_PER_CANDIDATE = 256
+UNSCREENED_CHECKS = 2_000_000
 
 _DIGEST_LENGTH = 64
 
-ColumnSet = frozenset[int]
 
-
-def minimal_keys(table: DataFrame) -> DataFrame:
+def minimal_keys(table: DataFrame, unscreened_checks: int = UNSCREENED_CHECKS) -> DataFrame:
     """One row per minimal key: its `key_columns`, joined by commas, and their number.
 
-    Null tokens are null, null equals null, and rows that are then equal count once.
+    Null tokens are null, null equals null, and rows that are then equal count once. If sets times
+    rows exceed `unscreened_checks`, the sets first meet the rows that have refuted earlier ones.
     """
     rows = _distinct_rows(table)
-    candidates = {frozenset([place]) for place in range(len(table.columns))}
-    confirmed: set[ColumnSet] = set()
-    while untested := candidates - confirmed:
-        for difference in sorted(_differences(rows, untested), key=len):
-            candidates = _also_hitting(candidates, difference)
-        confirmed |= untested & candidates
-
-    names = sorted([table.columns[place] for place in sorted(key)] for key in confirmed)
-    keys = table.sparkSession.range(1).select(F.explode(F.lit(names)).alias("names"))
+    row_count = rows.count()
+    places = table.sparkSession.range(len(table.columns), numPartitions=1)
+    candidates = places.select(F.array(F.col("id").cast("int")).alias("places"))
+    keys, telling_rows = candidates.limit(0), rows.limit(0)
+    while count := candidates.count():
+        if count * row_count > unscreened_checks:
+            telling_rows = materialize(telling_rows.distinct(), "witnesses")
+            refuted = _refuted(candidates, count, telling_rows)
+            open_sets = materialize(candidates.join(refuted, "places", "left_anti"), "candidates")
+            refuted = refuted.union(_refuted(open_sets, open_sets.count(), rows))
+        else:
+            refuted = _refuted(candidates, count, rows)
+        telling_rows = telling_rows.union(refuted.select(F.inline("witnesses")))
+        keys = materialize(keys.union(candidates.join(refuted, "places", "left_anti")), "keys")
+        candidates = _grown(refuted, keys)
+
+    names = F.transform("places", lambda place: F.lit(table.columns)[place])
     return keys.select(
-        F.array_join("names", ",").alias("key_columns"), F.size("names").alias("key_size")
+        F.array_join(names, ",").alias("key_columns"), F.size("places").alias("key_size")
     )
 
 
@@ -53,43 +61,51 @@ def _distinct_rows(table: DataFrame) -> DataFrame:
         return F.when(F.octet_length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
 
     rows = table.select(F.array(*map(cell, table.columns)).alias("cells")).distinct()
-    stored = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-    return spread(stored, "row_id")
+    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "cells")
+    return spread(materialize(numbered, "rows"), "row_id")
 
 
-def _differences(rows: DataFrame, candidates: set[ColumnSet]) -> set[ColumnSet]:
-    """For each candidate that is no key, the columns in which some rows that agree in it differ.
+def _refuted(candidates: DataFrame, count: int, rows: DataFrame) -> DataFrame:
+    """The sets of `places` in which two `witnesses` among the rows agree, and their `difference`.
 
-    A few such pairs of rows per candidate are enough, as those that are left out turn up in a later
-    pass if they matter. Only sets of column positions are collected.
+    Any such pair will do. The closest of a few is taken, as it leaves the fewest ways to grow.
     """
-    place_lists = F.lit(sorted(sorted(candidate) for candidate in candidates))
-    projected = rows.select("*", F.posexplode(place_lists).alias("candidate", "places"))
+    chunks = count // CHECKS_PER_ROW + 1
+    checks = join_lookup(
+        rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))),
+        candidates.withColumn("chunk", F.pmod(F.hash("places"), F.lit(chunks))),
+        keys=["chunk"],
+        salt_by=["row_id"],
+    )
     clashes = (
-        projected.groupBy("candidate", F.transform("places", lambda at: F.get("cells", at)))
+        checks.groupBy("places", F.transform("places", lambda at: F.get("cells", at)))
         .agg(F.min("row_id").alias("one"), F.max("row_id").alias("other"))
         .where("one != other")
-        .select("candidate", "one", "other")
+        .select("places", "one", "other")
     )
     lot = [F.xxhash64("one", "other")]
-    witnesses = top_per_group(clashes, ["candidate"], lot, WITNESSES_PER_CANDIDATE, "draw_no")
-    members = witnesses.select("one", "other", F.explode(F.array("one", "other")).alias("row_id"))
-    same = F.zip_with(F.min("cells"), F.max("cells"), lambda one, other: one.eqNullSafe(other))
-    agreements = (
+    drawn = top_per_group(clashes, ["places"], lot, WITNESSES_PER_CANDIDATE, "draw_no")
+    members = drawn.select("places", "one", F.explode(F.array("one", "other")).alias("row_id"))
+
+    one, other = (F.col("witnesses")[side]["cells"] for side in (0, 1))
+    differing = F.transform(one, lambda cell, at: F.when(~cell.eqNullSafe(other[at]), at))
+    closest = F.min_by(F.struct("difference", "witnesses"), F.size("difference"))
+    refuted = (
         join_lookup(rows, materialize(members, "witnesses"), ["row_id"], ["row_id"])
-        .groupBy("one", "other")
-        .agg(same.alias("same"))
-        .select("same")
-        .distinct()
+        .groupBy("places", "one")
+        .agg(F.collect_list(F.struct("row_id", "cells")).alias("witnesses"))
+        .withColumn("difference", F.array_compact(differing))
+        .groupBy("places")
+        .agg(closest.alias("closest"))
     )
-    return {
-        frozenset(place for place, agrees in enumerate(row.same) if not agrees)
-        for row in agreements.collect()
-    }
+    return materialize(refuted.select("places", "closest.*"), "refuted")
 
 
-def _also_hitting(candidates: set[ColumnSet], difference: ColumnSet) -> set[ColumnSet]:
-    """Extend minimal hitting sets so that they hit one more difference and stay minimal."""
-    hitting = {candidate for candidate in candidates if candidate & difference}
-    extended = {candidate | {place} for candidate in candidates - hitting for place in difference}
-    return hitting | {wider for wider in extended if not any(kept <= wider for kept in hitting)}
+def _grown(refuted: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each refuted set with one more column. A key within it would have to hold that column."""
+    wider = refuted.select("places", F.explode("difference").alias("added"))
+    wider = wider.withColumn("places", F.sort_array(F.array_append("places", F.col("added"))))
+    by_column = keys.select(F.col("places").alias("key"), F.explode("places").alias("added"))
+    meetings = tiled_join(wider, by_column, ["added"], ["places"], ["key"])
+    redundant = meetings.where(F.size(F.array_except("key", "places")) == 0)
+    return materialize(wider.select("places").subtract(redundant.select("places")), "candidates")

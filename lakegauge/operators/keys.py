@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.lake import (
+    CHECKS_PER_ROW,
     COLUMN,
     COLUMN_ID,
     TABLE,
@@ -21,7 +22,7 @@ from lakegauge.lake import (
     with_column_id,
 )
 from lakegauge.operators.duplicates import duplicate_records
-from lakegauge.toolkit.joins import join_lookup, tiled_join
+from lakegauge.toolkit.joins import tiled_join
 from lakegauge.toolkit.scratch import materialize
 
 PROBES_PER_COLUMN = 16
@@ -184,21 +185,18 @@ def _unrefuted(
 
 def _value_pairs(lake: Lake, candidates: DataFrame, probes: DataFrame, wanted: Column) -> DataFrame:
     """For each `candidate` and `wanted` record of its table, 128-bit hashes of both values."""
-    per_table = (
-        candidates.groupBy(*TABLE, "place1")
+    chunks = (
+        candidates.withColumn("chunk", F.floor(F.col("place2") / CHECKS_PER_ROW))
+        .groupBy(*TABLE, "place1", "chunk")
         .agg(F.collect_list(F.struct("candidate", "place2")).alias("partners"))
         .join(probes, [*TABLE, "place1"])
-        .groupBy(*TABLE)
-        .agg(F.collect_list(F.struct("place1", "probes", "partners")).alias("anchors"))
     )
 
     def hashes(value: str, names: list[str]) -> list[Column]:
         return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(names)]
 
-    anchors = materialize(per_table, "anchors")
     return (
-        join_lookup(lake.placed_records, anchors, TABLE, ["file_id", "row_no"])
-        .select("*", F.inline("anchors"))
+        lake.records_by_check(chunks, F.size("partners"))
         .withColumn("value1", table_field(F.col("place1")))
         .where(wanted)
         .select("*", F.inline("partners"))

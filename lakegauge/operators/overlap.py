@@ -25,6 +25,7 @@ from lakegauge.toolkit.scratch import materialize
 
 COUNTS = ["n1", "n2", "m", "m2"]
 PERCENTAGES = ["forward_matching", "reverse_matching", "reverse_containment"]
+WIDESPREAD = 32
 
 
 def with_percentages(pairs: DataFrame) -> DataFrame:
@@ -128,13 +129,37 @@ def matching_columns(lake: Lake) -> DataFrame:
     )
 
 
-def best_matches(lake: Lake, size: int = 3) -> DataFrame:
+def contending_pairs(classes: ValueClasses, size: int, widespread: int = WIDESPREAD) -> DataFrame:
+    """The pairs, with their `shared_values`, whose second may be among the first's `size` best.
+
+    Columns are paired through every value that at most `widespread` columns hold. Values such as 0
+    and 1 would pair almost all. But of the columns with the same widespread values, only those with
+    the fewest values in all, and then the least names, can win through these alone.
+    """
+    other_table = "first_table != second_table"
+    is_rare = F.col("column_count") <= widespread
+    rare, common = (ValueClasses(classes.members.where(sort)) for sort in (is_rare, ~is_rare))
+    by_rare_values = rare.shared(other_table)
+    if common.members.isEmpty():
+        return by_rare_values
+    by_rare_values = materialize(by_rare_values, "pairs")
+
+    alike = common.totals().select(*COLUMN, "value_set")
+    alike = alike.join(classes.totals().drop("value_set"), COLUMN)
+    order = ["distinct_values", *COLUMN]
+    # Twice as many are kept, as up to half of them may lie in the first column's own table.
+    per_table = top_per_group(alike, ["value_set", "table_name"], order, size, "rank")
+    contenders = top_per_group(per_table, ["value_set"], order, 2 * size, "rank")
+    by_common_values = common.shared(other_table, common.restricted_to(contenders))
+    by_common_values = by_common_values.union(common.shared_by(by_rare_values)).distinct()
+    both = by_rare_values.union(by_common_values)
+    return both.groupBy(*PAIR).agg(F.sum("shared_values").alias("shared_values"))
+
+
+def best_matches(lake: Lake, size: int = 3, widespread: int = WIDESPREAD) -> DataFrame:
     """For each column, the `size` columns of other tables whose sets of values are most alike."""
     classes = ValueClasses.of(lake)
-    # Ties go to the least name, so of many copies only those in the first few tables can win.
-    table_rank = F.dense_rank().over(Window.partitionBy("value_set").orderBy("table_name"))
-    contenders = classes.totals().withColumn("rank", table_rank).where(F.col("rank") <= size + 1)
-    shared = classes.shared("first_table != second_table", classes.restricted_to(contenders))
+    shared = contending_pairs(classes, size, widespread)
     candidates = (
         classes.with_totals(shared)
         .select(*FIRST, *SECOND[1:], "shared_values", jaccard())

@@ -8,6 +8,7 @@ from lakegauge.operators.overlap import jaccard
 from lakegauge.operators.pii import NO_LABEL
 from lakegauge.operators.value_classes import CLASS, FIRST, SECOND, ValueClasses
 from lakegauge.toolkit import graphs
+from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
 
 
@@ -35,7 +36,7 @@ def column_domains(lake: Lake, min_values: int = 5, min_jaccard: float = 0.5) ->
     )
     # No value belongs to two classes, so a domain's values are those of the classes it touches.
     values = (
-        classes.members.join(columns.select("node.*", "component"), COLUMN)
+        classes.members_with(columns.select("node.*", "component"))
         .select("component", *CLASS, "value_count")
         .distinct()
         .groupBy("component")
@@ -94,15 +95,13 @@ def pii_reach(labels: DataFrame, foreign_keys: DataFrame) -> DataFrame:
         labels.where(F.col("pii_label") != NO_LABEL)
         .groupBy(*TABLE)
         .agg(F.sort_array(F.collect_set("pii_label")).alias("source_labels"))
-        .select(F.struct(*TABLE).alias("node"), "source_labels")
+        .select(F.struct(*TABLE).alias("goal"), "source_labels")
     )
     sources = materialize(sources, "sources")
-    reached = graphs.shortest_paths(_child_to_parent(foreign_keys)).drop("path")
-    themselves = sources.select(F.col("node").alias("origin"), "node", F.lit(0).alias("hops"))
-    return (
-        reached.unionByName(themselves)
-        .join(sources, "node")
-        .select("origin.*", F.col("node.table_name").alias("source_table"), "hops", "source_labels")
+    goals = sources.withColumn("node", F.col("goal"))
+    reached = graphs.distances_to(_child_to_parent(foreign_keys), goals)
+    return join_lookup(reached, sources, ["goal"], ["node"]).select(
+        "node.*", F.col("goal.table_name").alias("source_table"), "hops", "source_labels"
     )
 
 

@@ -9,18 +9,21 @@ up. A billion ids shared by the same twenty columns become twenty rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, COLUMN_ID, Lake
-from lakegauge.toolkit.joins import tiled_join
+from lakegauge.lake import COLUMN, COLUMN_ID, Lake, with_column_id
+from lakegauge.toolkit.joins import join_lookup, tiled_join
 from lakegauge.toolkit.scratch import materialize
 
 CLASS = ["schema_name", "class_high", "class_low"]
 PAIR = ["schema_name", "first_table", "second_table", "column1", "column2"]
 FIRST = ["schema_name", "first_table", "column1"]
 SECOND = ["schema_name", "second_table", "column2"]
+BANDS_PER_SPREAD = 16
+UNSPLIT_CLASSES = 10_000
 
 _FINGERPRINT = {half: half for half in CLASS[1:]}
 _SHARED_COUNTS = ["m", "m2", "shared_values"]
@@ -51,8 +54,11 @@ class ValueClasses:
     def of(cls, lake: Lake, value_counts: DataFrame | None = None) -> ValueClasses:
         """Classify a lake's values, or other `value_counts` of its columns."""
         counts = lake.value_counts() if value_counts is None else value_counts
-        members = lake.named(_members(counts, "schema_hash", COLUMN_ID))
-        return cls(materialize(members, "value-classes"))
+        members = _members(counts, "schema_hash", COLUMN_ID)
+        names = with_column_id(lake.file_columns().select(*COLUMN).distinct())
+        most_classes = lake.sized_columns().withColumnRenamed("record_count", "count")
+        named = join_lookup(members, names, COLUMN_ID, CLASS[1:], key_counts=most_classes)
+        return cls(materialize(named.drop(*COLUMN_ID), "value-classes"))
 
     @classmethod
     def of_named(cls, value_counts: DataFrame) -> ValueClasses:
@@ -72,7 +78,14 @@ class ValueClasses:
 
     def restricted_to(self, columns: DataFrame) -> ValueClasses:
         """The same classes, seen from some columns only."""
-        return ValueClasses(materialize(self.members.join(columns, COLUMN, "left_semi"), "members"))
+        members = self.members_with(columns.select(*COLUMN), "left_semi")
+        return ValueClasses(materialize(members, "members"))
+
+    def members_with(self, per_column: DataFrame, how: str = "inner") -> DataFrame:
+        """The members joined to a row for their column."""
+        if self._has_heavy_column:
+            return join_lookup(self.members, materialize(per_column, "columns"), COLUMN, CLASS, how)
+        return self.members.join(per_column, COLUMN, how)
 
     def shared(
         self, pairs: str = "first_table < second_table", second: ValueClasses | None = None
@@ -96,20 +109,44 @@ class ValueClasses:
         holds that share of a column's values, it holds one of those that remain once slightly less
         than that share, the most widespread, is set aside.
         """
-        column = Window.partitionBy(*COLUMN)
-        so_far = F.sum("value_count").over(column.orderBy(F.desc("column_count"), *CLASS))
-        reached = so_far / F.sum("value_count").over(column)
-        rare = self.members.withColumn("reached", reached).where(F.col("reached") >= min_share)
-        probes = materialize(as_first(rare.where("column_count > 1"), **_FINGERPRINT), "probes")
+        probes = as_first(self.rarest(min_share).where("column_count > 1"), **_FINGERPRINT)
         partners = (second or self)._second_side()
-        candidates = tiled_join(probes, partners, CLASS, FIRST, SECOND).where(pairs)
-        return self.shared_by(candidates, second)
+        candidates = tiled_join(materialize(probes, "probes"), partners, CLASS, FIRST, SECOND)
+        return self.shared_by(candidates.where(pairs), second)
+
+    def rarest(self, set_aside: float) -> DataFrame:
+        """The members that remain when each column sets aside under that share of its values.
+
+        A key with many children can have a class for every value. So classes are not sorted one by
+        one: they go in bands, the most widespread first, and the cut is found on the bands' totals.
+        """
+        band = F.struct(
+            (-F.col("column_count")).alias("rarity"),
+            F.pmod(CLASS[1], F.lit(BANDS_PER_SPREAD)).alias("lot"),
+        )
+        column = Window.partitionBy(*COLUMN)
+        reached = F.sum("values").over(column.orderBy("band")) / F.sum("values").over(column)
+        cuts = (
+            self.members.groupBy(*COLUMN, band.alias("band"))
+            .agg(F.sum("value_count").alias("values"))
+            .withColumn("reached", reached)
+            .where(F.col("reached") >= set_aside)
+            .groupBy(*COLUMN)
+            .agg(F.min("band").alias("cut"))
+        )
+        return self.members_with(cuts).where(band >= F.col("cut")).drop("cut")
 
     def shared_by(self, candidates: DataFrame, second: ValueClasses | None = None) -> DataFrame:
         """Like `shared`, for the `PAIR`s in `candidates` only."""
-        classes = candidates.select(*PAIR).distinct().join(self._first_side(), FIRST)
+        classes = self.of_first_columns(candidates.select(*PAIR).distinct())
         return _summed(classes.join((second or self)._second_side(), [*SECOND, *CLASS[1:]]))
 
+    def of_first_columns(self, pairs: DataFrame) -> DataFrame:
+        """Each of the pairs with every class of its first column."""
+        if self._has_heavy_column:
+            return tiled_join(materialize(pairs, "pairs"), self._first_side(), FIRST, SECOND, CLASS)
+        return pairs.join(self._first_side(), FIRST)
+
     def with_totals(self, pairs: DataFrame) -> DataFrame:
         """Add each side's non-null rows, `n1` and `n2`, and values, `distinct1` and `distinct2`."""
         totals = self.totals()
@@ -117,6 +154,12 @@ class ValueClasses:
         second = as_second(totals, present_rows="n2", distinct_values="distinct2")
         return pairs.join(first, FIRST).join(second, SECOND)
 
+    @cached_property
+    def _has_heavy_column(self) -> bool:
+        """Whether some column has so many classes that joins on its name must be split."""
+        classes = self.members.groupBy(*COLUMN).count()
+        return not classes.where(F.col("count") > UNSPLIT_CLASSES).isEmpty()
+
     def _first_side(self) -> DataFrame:
         return as_first(self.members, **_FINGERPRINT, row_count="m", value_count="shared_values")
 

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegauge import Connection, Lake
-from lakegauge.operators import conformance, distributions, key_search, sampling, sketches
+from lakegauge.operators import conformance, distributions, key_search, overlap, sampling, sketches
 from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.operators.near_copies import near_copies
-from lakegauge.operators.value_classes import ValueClasses
+from lakegauge.operators.value_classes import PAIR, ValueClasses
 from lakegauge.queries.registry import QUERIES
 from lakegauge.sources.manifest import read_manifest
 from lakegauge.sources.tables import read_landed_lake
@@ -18,6 +18,7 @@ from tests.helpers import (
     MANY_PARTS,
     NO_BROADCAST,
     assert_all_right,
+    assert_right,
     assert_same_rows,
     largest_task_share,
     settings,
@@ -89,6 +90,43 @@ def test_shared_ids_are_paired_once_per_class_not_once_per_value(spark):
     assert_same_rows(classes.shared().groupBy("m", "m2").count(), [(5000, 5000, 40 * 39 // 2)])
 
 
+def test_a_key_with_a_class_per_value_is_shared_by_many_tasks(spark, capsys):
+    random_half = "if(file_id = 0 OR xxhash64(file_id, row_no) % 2 = 0, row_no, NULL)"
+    with settings(spark, NO_BROADCAST | MANY_PARTS | {"spark.sql.shuffle.partitions": "24"}):
+        classes = ValueClasses.of(generated_lake(spark, 25, 20_000, id=random_half))
+        key = ValueClasses(classes.members.where("table_name = 't000'"))
+        assert key.members.count() > 19_000
+        written_by_task = key.members.groupBy(F.input_file_name()).count()
+        assert written_by_task.where("count >= 6000").isEmpty()
+        rare = key.rarest(0.4)
+        assert largest_task_share(rare) < 0.3 and 0.6 < rare.count() / key.members.count() < 0.63
+        assert not re.search(r"Window.*class_", final_plan(rare, capsys))
+
+        pairs = key.mostly_shared(0.4, "first_table != second_table", second=classes)
+        assert largest_task_share(key.of_first_columns(pairs.select(*PAIR))) < 0.8
+        assert_same_rows(pairs, key.shared("first_table != second_table", classes).collect())
+
+
+def test_columns_that_share_only_flags_are_not_all_paired(spark):
+    own_values = "if(row_no < 2, string(row_no), file_id || '-' || least(row_no, 2 + file_id % 9))"
+    lake = generated_lake(spark, 300, 12, flag=own_values)
+    assert overlap.contending_pairs(ValueClasses.of(lake), size=3).count() <= 6 * 300
+
+
+def test_best_matches_do_not_depend_on_what_counts_as_widespread(spark, awkward_tables):
+    matches = overlap.best_matches(read_landed_lake(spark, awkward_tables), widespread=2)
+    assert_right("best_column_matches", matches, awkward_tables)
+
+
+def test_a_wide_table_of_few_records_is_checked_in_many_tasks(spark):
+    lake = generated_lake(spark, 1, 200, id="row_no")
+    checks = spark.range(100).selectExpr("'s' schema_name", "'t000' table_name", "id chunk")
+    for broadcasts in ({}, NO_BROADCAST):
+        with settings(spark, broadcasts | MANY_PARTS | {"spark.sql.shuffle.partitions": "24"}):
+            work = lake.records_by_check(checks, weight=F.lit(64))
+            assert work.count() == 200 * 100 and largest_task_share(work) < 0.25
+
+
 def test_quantiles_are_exact_however_wide_the_brackets(spark):
     lake = generated_lake(
         spark, 1, 90_000, even="(row_no * 7919) % 90000", heavy="greatest(row_no, 30000)"
@@ -136,11 +174,13 @@ def test_samples_are_fair_and_depend_only_on_the_seed(spark):
     assert drawn(lake.with_records(lake.records.repartition(7)), 1) == sample != drawn(lake, 2)
 
 
-def test_one_pair_of_rows_among_many_rules_out_a_key(spark):
+@pytest.mark.parametrize("unscreened", [0, key_search.UNSCREENED_CHECKS])
+def test_one_pair_of_rows_among_many_rules_out_a_key(spark, unscreened):
     digits = {f"d{place}": F.expr(f"(id div {5**place}) % 5") for place in range(5)}
     almost_unique = {"almost": F.greatest("id", F.lit(1))}
     table = spark.range(5**5).withColumns(digits | almost_unique).drop("id")
-    assert_same_rows(key_search.minimal_keys(table), minimal_keys_of(table.toArrow().to_pydict()))
+    expected = minimal_keys_of(table.toArrow().to_pydict())
+    assert_same_rows(key_search.minimal_keys(table, unscreened), expected)
 
 
 def test_a_sample_only_ever_rules_composite_links_out(spark):
