@@ -1,20 +1,23 @@
 """Score each file by how unlike the other files of its table it is.
 
-A file is measured by its size and, for each column, by its nulls, formats and range of values. What
-is normal is learnt per table as the median of each measure and the spread of its middle half, which
-the unusual files themselves can hardly move.
+A file is measured by its size, by its header and, for each column, by its nulls, formats and range
+of values. What is normal is learnt per table as the median of each measure and the spread of its
+middle half, which the unusual files themselves can hardly move. Where a table has too few files to
+tell, the whole lake is the norm.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegauge.functions.numbers import share
 from lakegauge.functions.values import as_number, is_finite
 from lakegauge.lake import COLUMN, FILE_COLUMN, TABLE, Lake, explode_columns
 from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.scratch import materialize
 
-ASPECTS = ("size", "nulls", "format", "range")
+ASPECTS = ("size", "nulls", "format", "range", "header")
 MEASURE = [*COLUMN, "measure"]
-MIN_FILES = 3
+FILES_FOR_OWN_NORM = 3
 ANOMALY_SCORE = 6.0
 
 # Formats of values. A file is measured by the share of a column's values that have each of them.
@@ -33,6 +36,9 @@ def file_measures(lake: Lake) -> DataFrame:
 
     The tolerance is the least deviation that means anything. It keeps a table of near-equal files
     from making every trifle look huge, and it widens for figures that rest on few rows.
+
+    A table's usual columns are those that most of its files have. One that a file lacks counts as
+    all null there, and the file's other columns count in its `unknown_share`.
     """
     value, number = F.col("value"), F.col("number")
     magnitude = F.when(is_finite(number), F.signum(number) * F.log1p(F.abs(number)))
@@ -61,11 +67,20 @@ def file_measures(lake: Lake) -> DataFrame:
             for name, floor in (("log_typical", 0.3), ("log_least", 1.5), ("log_greatest", 1.0))
         ),
     )
-    of_file = F.array(_measure("size", "log_records", F.log1p(records), 0.3))
-    files = lake.sized_files()
+    usual = F.coalesce("usual_names", F.array())
+    unknown = share(F.size(F.array_except("column_names", usual)), "column_count")
+    of_file = F.array(
+        _measure("size", "log_records", F.log1p(records), 0.3),
+        _measure("header", "unknown_share", unknown, 0.05),
+    )
+    files = join_lookup(lake.sized_files(), _usual_names(lake), TABLE, ["file_id"], "left")
+    files = materialize(files, "files")
+    filled = files.where(records > 0)
+    absent = filled.withColumn("column_name", F.explode(F.array_except(usual, "column_names")))
     return (
-        explode_columns(files.where(records > 0))
+        explode_columns(filled)
         .join(columns, FILE_COLUMN, "left")
+        .unionByName(absent, allowMissingColumns=True)
         .select("file_id", *COLUMN, F.inline(of_column))
         .union(files.select("file_id", *TABLE, F.lit(_WHOLE_FILE), F.inline(of_file)))
         .where(F.col("observed").isNotNull())
@@ -73,18 +88,32 @@ def file_measures(lake: Lake) -> DataFrame:
 
 
 def learn_norms(measures: DataFrame) -> DataFrame:
-    """The `typical` value and `spread` of each measure that at least `MIN_FILES` files have."""
+    """The `typical` value and `spread` of every measure, and whether that norm `is_pooled`.
+
+    A measure that fewer than `FILES_FOR_OWN_NORM` files of its table have gets the mean and the
+    standard deviation of the same measure in all files and columns of the lake.
+    """
     low, typical, high = (F.col("quartiles")[at] for at in range(3))
     # The narrower half of the middle counts, so that one odd file in three cannot widen the spread.
     spread = 2 * F.least(typical - low, high - typical) / _INTERQUARTILE_SIGMAS
+    pooled = measures.groupBy("measure").agg(
+        F.round(F.avg("observed"), 9).alias("mean"),
+        F.round(F.stddev_pop("observed"), 9).alias("deviation"),
+    )
+    is_pooled = F.col("files") < FILES_FOR_OWN_NORM
     return (
         measures.groupBy(*MEASURE)
         .agg(
             F.count("*").alias("files"),
             F.percentile_approx("observed", [0.25, 0.5, 0.75]).alias("quartiles"),
         )
-        .where(F.col("files") >= MIN_FILES)
-        .select(*MEASURE, typical.alias("typical"), spread.alias("spread"))
+        .join(F.broadcast(pooled), "measure")
+        .select(
+            *MEASURE,
+            F.when(is_pooled, F.col("mean")).otherwise(typical).alias("typical"),
+            F.when(is_pooled, F.col("deviation")).otherwise(spread).alias("spread"),
+            is_pooled.alias("is_pooled"),
+        )
     )
 
 
@@ -93,8 +122,7 @@ def score_files(
 ) -> DataFrame:
     """One row per file, with a score per aspect and the measure that deviates most.
 
-    A score is a distance from the typical value in robust standard deviations. Files of tables that
-    have no norms yet score 0 and have no `worst_measure`.
+    A score is a distance from the typical value in robust standard deviations.
     """
     score = F.abs(F.col("observed") - F.col("typical")) / F.hypot("spread", "tolerance")
     worst = F.max(F.struct("score", "measure", "column_name", "observed", "typical"))
@@ -125,6 +153,14 @@ def score_files(
     )
 
 
+def _usual_names(lake: Lake) -> DataFrame:
+    """Each table's `usual_names`, which are at most twice as many as a file has on average."""
+    files = lake.files.groupBy(*TABLE).agg(F.count("*").alias("files"))
+    columns = lake.file_columns().groupBy(*COLUMN).count().join(files, TABLE)
+    usual = columns.where(2 * F.col("count") > F.col("files")).groupBy(*TABLE)
+    return materialize(usual.agg(F.collect_list("column_name").alias("usual_names")), "headers")
+
+
 def _measure(
     aspect: str, name: str, observed: Column, floor: float, rows: Column | None = None
 ) -> Column:

@@ -1,180 +1,231 @@
 """Find names of persons, places and organizations inside free text.
 
-The lake teaches the tagger. Columns with telling names, such as `last_name` and `city`, supply
-examples of each kind of name, and words that free text writes in lower case supply ordinary
-language. Each kind gets a language model of word frequencies that backs off to character trigrams
-for words it has not seen. A capitalized word is tagged with the kind whose model finds it
-likeliest. This needs no download and knows the lake's own languages, but of a word's context it
-sees only whether it opens a sentence.
+The tagger learns from cells in which stewards have marked the names. It is a maximum-entropy model
+of each token given its spelling and the words around it, so it works in any case and for names
+that it has never seen. Adjacent name tokens form one name, of the kind that they favour together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegauge.functions.names import split_camel_case
-from lakegauge.lake import COLUMN, COLUMN_ID, Lake
-from lakegauge.operators.pii import NO_LABEL, label_by_name
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.functions.arrays import running
+from lakegauge.functions.numbers import share
+from lakegauge.functions.values import is_present
+from lakegauge.lake import COLUMN, ordered_list
+from lakegauge.operators.pii import NO_LABEL
 from lakegauge.toolkit.scratch import materialize
-
-ORDINARY = "ORDINARY"
-
-# Any word has a capital at the start of a sentence, so there it takes these odds to be a name.
-OPENER_LOG_ODDS = 7.0
-
-# Words in a column's name that show which kind of names the column holds.
-SEED_NAMES = {
-    "PERSON": ("first name", "last name", "full name", "given", "surname", "family name", "author"),
-    "PLACE": ("city", "town", "country", "county", "site name"),
-    "ORGANIZATION": ("company", "employer", "tenant name", "branch name", "dept name"),
+from lakegauge.toolkit.sizing import spread
+
+KINDS = ("PERSON", "PLACE", "ORGANIZATION")
+MIN_CONFIDENCE = 0.6
+# Words in so many reviewed cells are known by their spelling; all others look alike as context.
+KNOWN_WORDS, MIN_WORD_CELLS = 2000, 8
+
+_SPACED_TOKEN = r"\s*+(?:[\p{L}\p{M}\p{N}]++(?:['’-][\p{L}\p{M}]{2,}+)*+|\S)"
+_SHAPES = {
+    "9": r"\p{N}",
+    "A.": r"\A\p{L}\z",
+    "AA": r"\A\p{Lu}\P{Ll}*+\z",
+    "Aa": r"\A\p{Lu}",
+    "aa": r"\A\p{Ll}",
+    "xx": r"\p{L}",
 }
+_UNKNOWN, _EDGE = "<?>", "<>"
+_REACH = 4
+_FEATURES = 2**15
+_ITERATIONS, _RIDGE = 40, 1e-5
 
-_CAPITALIZED_WORD = r"(?<![\p{L}\p{M}])\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
-_LOWER_CASE_WORD = r"(?<![\p{L}\p{M}])\p{Ll}[\p{L}\p{M}]*+"
-_SENTENCE_OPENER = rf"(?:\A|(?<=[.!?] )){_CAPITALIZED_WORD}(?= \p{{Ll}})"
-_TWO_WORDS = r"[\p{L}\p{M}][,.;:!?]? \p{L}"
-_BACKOFF_WEIGHT = 0.1
-_SMOOTHING = 0.1
-_ALPHABET_SIZE = 40
 
+def reviewed_cells(cells: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each `cell_id` that has a usable review, with its `value` and the `marks` of the latest.
 
-def free_text_columns(lake: Lake) -> DataFrame:
-    """The columns where at least half of the `present_rows` have two words or more."""
-    wordy = 2 * F.count_if(F.col("value").rlike(_TWO_WORDS)) >= F.count("*")
-    counts = F.count("*").alias("present_rows"), wordy.alias("wordy")
-    return lake.named(lake.values().groupBy(*COLUMN_ID).agg(*counts).where("wordy").drop("wordy"))
+    A review is usable if it is decided and each of its marks has one of the `KINDS` and stands in
+    the cell where it says; it does not if the text has changed since.
+    """
+
+    def stands(mark: Column) -> Column:
+        name, start = mark["name_text"], mark["start_pos"]
+        is_there = (start >= 0) & (F.substr("value", start + 1, F.length(name)) == name)
+        return F.coalesce(is_there & (name != "") & mark["name_kind"].isin(*KINDS), F.lit(False))
+
+    return (
+        cells.where(is_present(F.col("value")))
+        .join(reviews, "cell_id")
+        .where(F.forall("marked_names", stands))
+        .groupBy("cell_id", "value")
+        .agg(F.max_by("marked_names", "review_id").alias("marks"))
+    )
 
 
 @dataclass(frozen=True)
 class EntityTagger:
-    """A trained tagger.
+    """A trained tagger. It has no `model`, and finds nothing, if it was shown no name."""
 
-    Attributes:
-        word_counts: All that was learnt, as `kind`, lower-cased `word` and `count`. Store it
-            to use the tagger later or on another lake.
-    """
-
-    word_counts: DataFrame
+    known_words: list[str]
+    model: PipelineModel | None
 
     @classmethod
-    def train(
-        cls, lake: Lake, texts: DataFrame, seed_names: Mapping[str, Sequence[str]] = SEED_NAMES
-    ) -> EntityTagger:
-        """Learn names from the columns that `seed_names` pick, and ordinary words from `texts`."""
-        named_kind = label_by_name(split_camel_case(F.col("column_name")), seed_names)
-        sources = (
-            lake.table_columns()
-            .join(texts.select(*COLUMN, F.lit(ORDINARY).alias("kind")), COLUMN, "left")
-            .select(*COLUMN, F.coalesce(named_kind, "kind").alias("kind"))
-            .where(F.col("kind").isNotNull())
-        )
-        words = F.when(F.col("kind") == ORDINARY, _words(_LOWER_CASE_WORD)).otherwise(
-            _words(_CAPITALIZED_WORD)
-        )
-        examples = lake.cells_of(sources).select("kind", F.explode(words).alias("written"))
-        counts = examples.groupBy("kind", F.lower("written").alias("word")).count()
-        return cls(materialize(counts, "word-counts"))
-
-    def tag(self, lake: Lake, texts: DataFrame) -> DataFrame:
-        """One row per cell of the `texts` and different name in it, with the name's `kind`."""
-        unopened = F.regexp_replace("value", _SENTENCE_OPENER, "")
-        candidates = (
-            lake.cells_of(texts.select(*COLUMN))
-            .withColumn("inner_names", _words(_CAPITALIZED_WORD, unopened))
-            .withColumn("name", F.explode(F.array_distinct(_words(_CAPITALIZED_WORD))))
-            .select(
-                *COLUMN,
-                "file_id",
-                "row_no",
-                "name",
-                F.lower("name").alias("word"),
-                F.array_contains("inner_names", F.col("name")).alias("is_inner"),
-            )
+    def train(cls, reviewed: DataFrame) -> EntityTagger:
+        """Learn from all `reviewed_cells`."""
+        texts = materialize(reviewed.select("value", "marks").distinct(), "reviews")
+        texts = spread(texts, "value")
+        if texts.where(F.size("marks") > 0).isEmpty():
+            return cls([], None)
+        words = _tokenized(texts).select(F.explode(F.array_distinct("words")).alias("word"))
+        frequent = words.groupBy("word").count().where(F.col("count") >= MIN_WORD_CELLS)
+        known = [row.word for row in frequent.orderBy(F.desc("count"), "word").take(KNOWN_WORDS)]
+
+        def covers(mark: Column) -> Column:
+            offset = F.col("start_pos") - mark["start_pos"]
+            return offset.between(0, F.length(mark["name_text"]) - 1)
+
+        kind = F.get(F.filter("marks", covers), 0)["name_kind"]
+        label = F.zeroifnull(F.array_position(F.lit(list(KINDS)), kind)).alias("label")
+        examples = materialize(_token_features(texts, known).select("terms", label), "tokens")
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
+        classifier = LogisticRegression(
+            family="multinomial", maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False
         )
-        candidates = materialize(candidates, "candidates")
-        kinds = materialize(self.classify(candidates.select("word").distinct()), "kinds")
-        names = kinds.where(F.col("kind") != ORDINARY)
-        return (
-            join_lookup(candidates, names, ["word"], ["file_id", "row_no"])
-            .where(F.col("is_inner") | (F.col("log_odds") >= OPENER_LOG_ODDS))
-            .drop("word", "is_inner")
+        return cls(known, Pipeline(stages=[hashing, classifier]).fit(examples))
+
+    def tag(self, cells: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+        """One row per name in each `value`: `start_pos`, `name_text`, `name_kind`, `confidence`.
+
+        The other columns of `cells` must identify a cell, and are passed on. `confidence` is the
+        mean probability that the name's tokens are not ordinary language.
+        """
+        cell = [name for name in cells.columns if name != "value"]
+        tokens = _token_features(cells.where(F.col("value").rlike(r"\p{L}")), self.known_words)
+        if self.model:
+            tokens = self.model.transform(tokens).withColumn("odds", vector_to_array("probability"))
+        else:
+            tokens = tokens.withColumn("odds", F.lit([1.0]))
+        ordinary = F.col("odds")[0]
+        run = F.col("token_no") - F.row_number().over(Window.partitionBy(*cell).orderBy("token_no"))
+        support = (
+            F.struct(F.sum(F.get("odds", label)).alias("odds"), F.lit(kind).alias("kind"))
+            for label, kind in enumerate(KINDS, 1)
         )
-
-    def classify(self, words: DataFrame) -> DataFrame:
-        """Give each lower-cased `word` its likeliest `kind`, with `log_odds` against ordinary."""
-        totals = dict(self.word_counts.groupBy("kind").agg(F.sum("count")).collect())
-        kinds = F.lit(list(totals)).cast("array<string>")
-        total = F.map_from_arrays(kinds, F.lit(list(totals.values())).cast("array<long>"))
-        frequency = F.col("count") / total[F.col("kind")]
-        log_spelling = F.col("log_spelling") + F.log(F.lit(_BACKOFF_WEIGHT))
-        if_seen = F.log((1 - _BACKOFF_WEIGHT) * frequency + F.exp(log_spelling))
-        likelihood = F.round(F.coalesce(if_seen, log_spelling), 6)
-        if_ordinary = F.max(F.when(F.col("kind") == ORDINARY, likelihood))
+        written = F.array_join(ordered_list("spaced", "token_no"), "")
         return (
-            self._with_spelling_likelihood(words.withColumn("kind", F.explode(kinds)))
-            .join(self.word_counts, ["kind", "word"], "left")
-            .groupBy("word")
+            tokens.where(ordinary < 0.5)
+            .withColumn("run", run)
+            .groupBy(*cell, "run")
             .agg(
-                F.max_by("kind", F.struct(likelihood, "kind")).alias("kind"),
-                (F.max(likelihood) - if_ordinary).alias("log_odds"),
+                F.min("start_pos").alias("start_pos"),
+                F.regexp_replace(written, r"\A\s+", "").alias("name_text"),
+                F.array_max(F.array(*support))["kind"].alias("name_kind"),
+                F.round(F.avg(1 - ordinary), 6).alias("confidence"),
             )
+            .where(F.col("confidence") >= min_confidence)
+            .drop("run")
         )
 
-    def _with_spelling_likelihood(self, hypotheses: DataFrame) -> DataFrame:
-        """Add `log_spelling`: how likely a `kind` is to spell a `word`, letter by letter."""
-        trigrams = _trigrams(self.word_counts).groupBy("kind", "context", "letter").count()
-        contexts = trigrams.groupBy("kind", "context").agg(
-            F.sum("count").alias("seen"),
-            F.map_from_entries(F.collect_list(F.struct("letter", "count"))).alias("followers"),
-        )
-        followed = F.zeroifnull(F.try_element_at("followers", "letter"))
-        chance = (followed + _SMOOTHING) / (F.zeroifnull("seen") + _SMOOTHING * _ALPHABET_SIZE)
-        steps = join_lookup(
-            _trigrams(hypotheses),
-            materialize(contexts, "contexts"),
-            keys=["kind", "context"],
-            salt_by=["word"],
-            how="left",
+
+def evaluate(tagger: EntityTagger, reviewed: DataFrame) -> DataFrame:
+    """Precision and recall per kind. A name is right if its place, text and kind all are."""
+    name = ["cell_id", "start_pos", "name_text", "name_kind"]
+    found = tagger.tag(reviewed.select("cell_id", "value")).withColumn("found", F.lit(True))
+    marked = reviewed.select("cell_id", F.inline("marks"), F.lit(True).alias("marked"))
+    right = F.count_if(F.col("found") & F.col("marked"))
+    return (
+        found.join(marked, name, "full")
+        .groupBy("name_kind")
+        .agg(
+            F.count("marked").alias("marked_names"),
+            share(right, F.count("found")).alias("precision"),
+            share(right, F.count("marked")).alias("recall"),
         )
-        return steps.groupBy("kind", "word").agg(F.sum(F.log(chance)).alias("log_spelling"))
+    )
 
 
-def label_from_tags(texts: DataFrame, tags: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Count each free-text column's rows that name a person, a place or an organization.
+def label_from_tags(cells: DataFrame, tags: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Count every column's `present_rows`, and those that name a person, place or organization.
 
     The commonest kind becomes the `entity_label` if at least `min_share` of the rows have it.
     """
-    counts = {kind: f"{kind.lower()}_rows" for kind in SEED_NAMES}
+    counts = {kind: f"{kind.lower()}_rows" for kind in KINDS}
     rows = (
-        tags.select(*COLUMN, "file_id", "row_no", "kind")
+        tags.select(*cells.drop("value").columns, "name_kind")
         .distinct()
         .groupBy(*COLUMN)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in counts.items()))
+        .agg(*(F.count_if(F.col("name_kind") == kind).alias(name) for kind, name in counts.items()))
     )
     most = F.greatest(*counts.values())
     commonest = F.coalesce(*(F.when(F.col(name) == most, kind) for kind, name in counts.items()))
-    entity_share = most / F.col("present_rows")
+    entity_share = share(most, "present_rows")
     label = F.when((most > 0) & (entity_share >= min_share), commonest).otherwise(NO_LABEL)
-    counted = texts.join(rows, COLUMN, "left").fillna(0)
+    columns = cells.groupBy(*COLUMN).agg(F.count("value").alias("present_rows"))
+    counted = columns.join(rows, COLUMN, "left").fillna(0)
     return counted.withColumns({"entity_label": label, "entity_share": entity_share})
 
 
-def _words(pattern: str, text: Column | str = "value") -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _tokenized(cells: DataFrame) -> DataFrame:
+    """Add the `tokens` of each value, with the white space before them, and their bare `words`."""
+    tokens = F.regexp_extract_all("value", F.lit(rf"\G{_SPACED_TOKEN}"), 0)
+    words = F.transform("tokens", lambda token: F.lower(_bare(token)))
+    return cells.withColumn("tokens", tokens).withColumn("words", words)
 
 
-def _trigrams(words: DataFrame) -> DataFrame:
-    """Each `letter` of each `word`, and its end, with the two characters before it as `context`."""
-    padded = F.concat(F.lit("^^"), "word", F.lit("$"))
-    trigram = F.explode(F.regexp_extract_all(padded, F.lit(r"(?=([\^\p{L}\p{M}]..))"), 1))
-    return words.select("kind", "word", trigram.alias("trigram")).select(
-        "kind",
-        "word",
-        F.substring("trigram", 1, 2).alias("context"),
-        F.substring("trigram", 3, 1).alias("letter"),
-    )
+def _bare(token: Column) -> Column:
+    return F.ltrim(token, F.lit(" \t\n\x0b\f\r"))
+
+
+def _token_features(cells: DataFrame, known_words: list[str]) -> DataFrame:
+    """One row per token, with its `token_no`, `start_pos`, `spaced` text and feature `terms`."""
+    value = F.col("value")
+
+    def shape(token: Column) -> Column:
+        fitting = (F.when(_bare(token).rlike(pattern), name) for name, pattern in _SHAPES.items())
+        return F.coalesce(*fitting, F.lit("."))
+
+    def described(token: Column, at: Column) -> Column:
+        def near(items: str, offset: int) -> Column:
+            return F.coalesce(F.get(items, at + offset), F.lit(_EDGE))
+
+        def past_unknown(step: int, count: int) -> Column:
+            """The first words in one direction, once any run of unknown ones is passed."""
+            starts = range(step, step * (_REACH + 1), step)
+            phrases = {k: [near("known", k + step * n) for n in range(count)] for k in starts}
+            return F.coalesce(
+                *(F.when(phrases[k][0] != _UNKNOWN, F.concat_ws(" ", *phrases[k])) for k in starts)
+            )
+
+        word, own, case = near("words", 0), near("known", 0), F.col("case")
+        shapes = [near("shapes", offset) for offset in (-1, 0, 1)]
+        templates = [
+            [word],
+            [own, case, shapes[1]],
+            [own, case, *shapes],
+            [own, case, shapes[1], F.least(F.size("words"), F.lit(5))],
+            *([near("known", offset)] for offset in (-2, -1, 1, 2)),
+            *([own, near("known", offset)] for offset in (-1, 1)),
+            [near("known", -1), own, near("known", 1)],
+            *([past_unknown(step, count)] for step in (-1, 1) for count in (1, 2, 3)),
+            [own, case, shapes[1], past_unknown(-1, 1), past_unknown(1, 1)],
+        ]
+        terms = (F.concat_ws(" ", F.lit(number), *parts) for number, parts in enumerate(templates))
+        return F.struct(
+            at.alias("token_no"),
+            (F.col("ends")[at] - F.length(_bare(token))).alias("start_pos"),
+            token.alias("spaced"),
+            F.array(*terms).alias("terms"),
+        )
+
+    whole_cell = {
+        "known": F.transform("words", lambda w: F.when(w.isin(known_words), w).otherwise(_UNKNOWN)),
+        "shapes": F.transform("tokens", shape),
+        "ends": running(F.transform("tokens", lambda token: F.length(token)), operator.add),
+        "case": F.concat_ws("", value.rlike(r"\p{Lu}"), value.rlike(r"\p{Ll}")),
+    }
+    per_token = F.inline(F.transform("tokens", described))
+    return _tokenized(cells).withColumns(whole_cell).select(*cells.drop("value").columns, per_token)

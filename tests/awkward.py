@@ -86,6 +86,7 @@ def write_awkward_tables(folder, seed=0):
         **_stewards_tables(rng, columns),
         **_wide_tables(rng),
         **_warehouse_tables(rng),
+        **_text_tables(),
     }
     for name, table in tables.items():
         pq.write_table(table, f"{folder}/{name}.parquet", row_group_size=200)
@@ -288,13 +289,37 @@ def _wide_tables(rng):
         (str(no // 2), *map(rng.choice, (codes, POOLS[0], POOLS[1], remarks)))
         for no in range(30)
     ]
+    people = [(*row, [None, "2024-05-01", "NA", "soon"][no % 4]) for no, row in enumerate(people)]
+    people += [("k3-2", None, None, "2023-01-31"), ("k0-0", None, None, "2023-01-31")]
+    person_columns = ["employee_code", "first_name", "extension", "termination_date"]
     card_columns = ["card_no", "employee_code", "value", "hours.worked", "remark"]
     return {
-        "employees": _table(people * 2, employee_code=TEXT, first_name=TEXT, extension=TEXT),
+        "employees": _table(people * 2, **dict.fromkeys(person_columns, TEXT)),
         "timecards": _table(cards + cards[:3], **dict.fromkeys(card_columns, TEXT)),
     }
 
 
+def _text_tables():
+    texts = ["ask Zoë Quill", "ASK ZOË QUILL", "🙂 sent to Port Ume\n", "w " * 3000, " ", *NULLS]
+    cells = [(no, "notes", "memo", f"f{no // 5}", text) for no, text in enumerate(texts)]
+    marks = [
+        (0, [(4, "Zoë Quill", "PERSON")]),
+        (1, [(0, "from an older text", "PERSON")]),
+        (2, [(10, "Port Ume", "PLACE")]),
+        (2, None),
+        (4, []),
+        (5, []),
+        (99, [None]),
+    ]
+    mark = pa.struct({"start_pos": pa.int32(), "name_text": TEXT, "name_kind": TEXT})
+    names = ["schema_name", "table_name", "column_name", "cell_text"]
+    reviews = [(no, *review) for no, review in enumerate(marks)]
+    return {
+        "text_cells": _table(cells, cell_id=LONG, **dict.fromkeys(names, TEXT)),
+        "name_reviews": _table(reviews, review_id=LONG, cell_id=LONG, marked_names=pa.list_(mark)),
+    }
+
+
 def _warehouse_tables(rng):
     doubles = [0.0, -0.0, float("nan"), 1.0, 1e300, None]
     tables = {}

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lakegauge.lake import COLUMN
 from lakegauge.models import anomalies, entities, link_model, pii_model
 from lakegauge.queries.registry import QUERIES
 from lakegauge.sources.tables import read_landed_lake, read_table
@@ -76,7 +77,10 @@ def test_planted_anomalies_and_only_those_are_flagged(spark):
         "s/t/gappy": export(gaps=0.8),
         "s/t/reformatted": export(day="{:02}/01/2024"),
         "s/t/rescaled": export(scale=1000),
+        "s/t/narrowed": [row[:2] for row in export()],
+        "s/t/foreign": [["x", "y", "z"], *export()[1:]],
         "s/alone/f": export(gaps=1),
+        "s/single/f": export(),
         "s/bare/f": [[]],
     }
     lake = small_lake(spark, files)
@@ -92,45 +96,74 @@ def test_planted_anomalies_and_only_those_are_flagged(spark):
             ("gappy", "state", "null_share"),
             ("reformatted", "day", "iso_date_share"),
             ("rescaled", "amount", "log_typical"),
+            ("narrowed", "state", "null_share"),
+            ("foreign", None, "unknown_share"),
         ],
     )
+    small = {row.table_name: row for row in scores.where("table_name != 't'").collect()}
+    assert all(row.anomaly_score > 0 and row.worst_measure for row in small.values())
+    assert small["alone"].worst_column == "state"
+    assert small["alone"].nulls_score > 4 * small["single"].nulls_score
 
 
-def test_names_that_no_column_lists_are_found_in_free_text(spark):
-    rng = random.Random(6)
-    endings = {
-        "PERSON": ["sson", "etta"], "PLACE": ["burg", "ville"], "ORGANIZATION": ["corp", "tech"]
-    }
-    stems = [
-        a + b + c for a in "BDKLMRTZ" for b in ("a", "é", "io", "u") for c in ("l", "nd", "r", "")
-    ]
-    names = {
-        kind: rng.sample([s + e for s in stems for e in endings[kind]], 120) for kind in endings
+@pytest.fixture(scope="module")
+def reviews(spark, medium_tables):
+    cells = read_table(spark, medium_tables, "text_cells").withColumnRenamed("cell_text", "value")
+    reviewed = entities.reviewed_cells(cells, read_table(spark, medium_tables, "name_reviews"))
+    held_out = F.crc32(F.lower("value")) % 4 == 0
+    return materialize(reviewed.withColumn("held_out", held_out), "reviews")
+
+
+@pytest.fixture(scope="module")
+def tagger(reviews):
+    return entities.EntityTagger.train(reviews.where("NOT held_out"))
+
+
+def test_names_are_found_in_held_out_cells(tagger, reviews):
+    quality = entities.evaluate(tagger, reviews.where("held_out")).collect()
+    assert {row.name_kind for row in quality} == set(entities.KINDS)
+    assert all(min(row.precision, row.recall) >= 0.7 for row in quality), quality
+
+
+def test_names_are_found_whole_in_any_case_and_calendar_words_are_not(spark, tagger):
+    texts = {
+        "calendar": ["the invoice is due on Monday", "payment came in January", "DUE ON FRIDAY"],
+        "products": ["switched from Steel Kettle to Garden Chair", "Desk Lamp sold out"],
+        "mostly codes": [
+            "Quoval Prindor asked for a new badge",
+            "QUOVAL PRINDOR ASKED FOR A NEW BADGE",
+            "the parcel is stuck in port yevlo",
+            "word " * 5000 + ". Contract with Wuxel Ltd ends in May",
+            *map(str, range(6)),
+        ],
+        "blank": [None],
     }
-    listed = zip(*(own[:80] for own in names.values()), strict=True)
-    unseen = {name: kind for kind, own in names.items() for name in own[80:]}
-    notes = [f"The parcel went to {name}, and the van left." for name in unseen]
-    lake = small_lake(
-        spark,
-        {
-            "s/people/f": [["lastName", "CITY", "company"], *listed],
-            "s/notes/f": [["note"], *([note] for note in notes), [None], ["NA"], ["?"]],
-            "s/long/f": [["text"], ["word " * 20_000 + names["PLACE"][0]], ["The end is near"]],
-            "s/plain/f": [["text"], ["nothing to see here"]],
-        },
+    rows = [("s", "t", name, no, text) for name in texts for no, text in enumerate(texts[name])]
+    cells = spark.createDataFrame(rows, [*COLUMN, "row_no", "value"])
+    tags = materialize(tagger.tag(cells), "tags")
+    assert_same_rows(
+        tags.select("row_no", "start_pos", "name_text", "name_kind"),
+        [
+            (0, 0, "Quoval Prindor", "PERSON"),
+            (1, 0, "QUOVAL PRINDOR", "PERSON"),
+            (2, 23, "port yevlo", "PLACE"),
+            (3, 25_016, "Wuxel Ltd", "ORGANIZATION"),
+        ],
     )
-    texts = materialize(entities.free_text_columns(lake), "texts")
-    tags = materialize(entities.EntityTagger.train(lake, texts).tag(lake, texts), "tags")
-    found = [(row.name, row.kind) for row in tags.where("table_name = 'notes'").collect()]
-    correct = len(set(found) & set(unseen.items()))
-    assert correct >= 0.95 * len(unseen) and correct >= 0.95 * len(found)
-    labels = entities.label_from_tags(texts, tags).where("table_name != 'notes'")
     assert_same_rows(
-        labels.select("table_name", "entity_label", "entity_share"),
-        [("long", "PLACE", 0.5), ("plain", "None", 0.0)],
+        entities.label_from_tags(cells, tags).select("column_name", "entity_label"),
+        [("calendar", "None"), ("products", "None"), ("mostly codes", "PERSON"), ("blank", "None")],
     )
 
 
+def test_only_the_latest_usable_review_of_a_cell_counts(spark, awkward_tables):
+    cells = read_table(spark, awkward_tables, "text_cells").withColumnRenamed("cell_text", "value")
+    reviewed = entities.reviewed_cells(cells, read_table(spark, awkward_tables, "name_reviews"))
+    expected = [(0, ["Zoë Quill"]), (2, ["Port Ume"]), (4, [])]
+    assert_same_rows(reviewed.select("cell_id", "marks.name_text"), expected)
+    assert entities.EntityTagger.train(reviewed.limit(0)).tag(cells).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["file_anomaly_scores", "pii_named_entities"])
 def test_open_ended_queries_cope_with_awkward_tables(spark, awkward_tables, name):
     rows = QUERIES[name](spark, awkward_tables).collect()
