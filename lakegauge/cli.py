@@ -13,6 +13,7 @@ from lakegauge.plans.ingest import land_folder
 from lakegauge.plans.overlap_crawl import crawl_overlap
 from lakegauge.plans.profile_catalog import FILES_PER_BATCH, ProfileCatalog
 from lakegauge.plans.profile_crawl import crawl_profiles
+from lakegauge.plans.typed_tables import TypedTables
 from lakegauge.queries.registry import QUERIES
 from lakegauge.session import build_session
 from lakegauge.sources.connection import CONNECTION_TYPES, LOCAL_STORAGE, Connection
@@ -56,7 +57,6 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> str:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
     """Profile CSV files as they arrive below a path or URI."""
     stream = FileProfileStream(spark, options.root, options.output)
-    stream.sweep()
     stream.start(options.interval).awaitTermination()
     return f"The catalog holds {stream.catalog.files().count()} files"
 
@@ -67,6 +67,13 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Landed the lake; {_rejects(spark, options.output)}"
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Store every table as typed Parquet, and reconcile it with its files."""
+    tables = TypedTables(spark, options.output)
+    own = tables.load(options.connection)
+    return f"Stored {tables.catalog().count()} columns in {own}/tables; {_rejects(spark, own)}"
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run a ready-made query over a folder of Parquet tables."""
     query = QUERIES[options.name]
@@ -95,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_source(command("profile", _profile), with_manifest=True)
     _add_source(command("overlap", _overlap))
     _add_source(command("land", _land), with_manifest=True)
+    _add_source(command("load", _load))
 
     catalog = command("catalog", _catalog)
     _add_source(catalog)

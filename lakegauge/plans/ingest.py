@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.functions.names import is_table_path
 from lakegauge.lake import Lake
 from lakegauge.operators.conformance import check_records
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sources.connection import Connection
 from lakegauge.sources.csv_files import TreeScan
-from lakegauge.sources.listing import csv_files, inaccessible_folders
+from lakegauge.sources.listing import csv_files, inaccessible_folders, table_files
 from lakegauge.sources.manifest import read_manifest
 from lakegauge.sources.tables import write_table
 from lakegauge.toolkit.ordering import with_row_number
@@ -30,6 +31,20 @@ def scan_folder(
     return scan
 
 
+def scan_tables(spark: SparkSession, connection: Connection, output: str) -> TreeScan:
+    """Inspect every file at exactly schema/table/file, whatever its extension.
+
+    `<output>/rejects` lists the files that are unreadable or stray, which means at another depth.
+    """
+    tree = connection.tree()
+    listing = tree.list_files(spark)
+    scan = TreeScan(tree, table_files(listing), connection.encoding)
+    strays = listing.where(F.col("problem").isNull() & ~is_table_path(F.col("file_path")))
+    skipped = inaccessible_folders(listing).union(strays.select("file_path", F.lit("stray")))
+    write_json_rows(scan.rejects().union(skipped), f"{output}/rejects")
+    return scan
+
+
 def land_folder(spark: SparkSession, connection: Connection, output: str) -> None:
     """Parse a connection's CSV files once into the Parquet tables that the ready-made queries read.
 

@@ -1,15 +1,11 @@
 """Crawl a lake of the form schema/table/file and report how its columns overlap."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakegauge.functions.names import is_table_path
 from lakegauge.operators.overlap import compare_columns
-from lakegauge.sinks.documents import write_json_rows
+from lakegauge.plans.ingest import scan_tables
 from lakegauge.sinks.reports import write_report
 from lakegauge.sources.connection import Connection
-from lakegauge.sources.csv_files import TreeScan
-from lakegauge.sources.listing import inaccessible_folders, table_files
 from lakegauge.toolkit.scratch import scratch_scope, store
 
 
@@ -21,13 +17,8 @@ def crawl_overlap(spark: SparkSession, root: str | Connection, output: str) -> D
     are unreadable or stray, which means at another depth.
     """
     connection = root if isinstance(root, Connection) else Connection.local(root)
-    tree = connection.tree()
     with scratch_scope(spark):
-        listing = tree.list_files(spark)
-        scan = TreeScan(tree, table_files(listing), connection.encoding)
-        strays = listing.where(F.col("problem").isNull() & ~is_table_path(F.col("file_path")))
-        skipped = inaccessible_folders(listing).union(strays.select("file_path", F.lit("stray")))
-        write_json_rows(scan.rejects().union(skipped), f"{output}/rejects")
+        scan = scan_tables(spark, connection, output)
         comparisons = store(compare_columns(scan.lake()), f"{output}/comparisons")
     write_report(comparisons, f"{output}/report")
     return comparisons

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.operators.changes import effective, files_after, in_batches
+from lakegauge.plans.change_feed import publish_change_feed
 from lakegauge.plans.overlap_catalog import OverlapCatalog
 from lakegauge.plans.profile_catalog import ProfileCatalog
 from lakegauge.plans.requests import answer_requests
@@ -38,3 +39,9 @@ def recrawl_overlap(spark: SparkSession, folder: str, output: str | None = None)
     catalog.load(files)
     catalog.update(1, files_after(files, notices), changed=effective(notices))
     return catalog.changes(1)
+
+
+def record_change_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The records that tables gain or lose through `lake_changes`; whole in `<output>/feed`."""
+    files, notices = read_stored_files(spark, folder), read_table(spark, folder, "lake_changes")
+    return publish_change_feed(files, notices, output_folder(spark, output)).drop("content")

@@ -2,15 +2,20 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakegauge.functions.values import is_present, null_if_missing
+from lakegauge.lake import COLUMN
 from lakegauge.models import entities, pii_model
 from lakegauge.operators import relationships
 from lakegauge.operators.foreign_keys import foreign_keys
 from lakegauge.operators.pii import label_columns
+from lakegauge.plans.subject_search import find_subject_records
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sinks.reports import write_labels
 from lakegauge.sources.tables import read_landed_lake, read_table
 from lakegauge.toolkit.scratch import materialize, output_folder, store
+from lakegauge.toolkit.sizing import spread
 
 
 def pii_labels(spark: SparkSession, folder: str, output: str | None = None, **rules) -> DataFrame:
@@ -30,6 +35,15 @@ def pii_reach(spark: SparkSession, folder: str) -> DataFrame:
     return relationships.pii_reach(label_columns(lake), foreign_keys(lake))
 
 
+def subject_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every record that belongs to a former employee; whole in `<output>/records`."""
+    former = read_table(spark, folder, "employees").where(is_present(F.col("termination_date")))
+    path = f"{output_folder(spark, output)}/records"
+    subjects = former.select("employee_code")
+    found = find_subject_records(read_landed_lake(spark, folder), subjects, path)
+    return found.withColumnRenamed("subject", "employee_code").drop("column_names", "field_values")
+
+
 def pii_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Labels learnt from `column_reviews`. See `<output>/model` and `<output>/quality`."""
     output = output_folder(spark, output)
@@ -42,8 +56,21 @@ def pii_classifier(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def pii_named_entities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Free-text columns labelled by the names found in them; the finds go to `<output>/tags`."""
-    lake = read_landed_lake(spark, folder)
-    texts = materialize(entities.free_text_columns(lake), "texts")
-    tags = entities.EntityTagger.train(lake, texts).tag(lake, texts)
-    return entities.label_from_tags(texts, store(tags, f"{output_folder(spark, output)}/tags"))
+    """Every column of the lake and of `text_cells`, labelled by the names found in its texts.
+
+    The tagger learns from `name_reviews`. The names go to `<output>/tags`, and its precision and
+    recall on a fifth of the reviewed texts, which it does not see, to `<output>/quality`.
+    """
+    output = output_folder(spark, output)
+    extract = read_table(spark, folder, "text_cells").select(
+        *COLUMN, "cell_id", null_if_missing(F.col("cell_text")).alias("value")
+    )
+    reviewed = entities.reviewed_cells(extract, read_table(spark, folder, "name_reviews"))
+    reviewed = materialize(reviewed, "reviews")
+    held_out = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
+    tagger = entities.EntityTagger.train(reviewed.where(~held_out))
+    write_json_rows(entities.evaluate(tagger, reviewed.where(held_out)), f"{output}/quality")
+
+    landed = read_landed_lake(spark, folder).cells().select(*COLUMN, "file_id", "row_no", "value")
+    cells = landed.unionByName(spread(extract, "cell_id"), allowMissingColumns=True)
+    return entities.label_from_tags(cells, store(tagger.tag(cells), f"{output}/tags"))

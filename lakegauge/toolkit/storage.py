@@ -1,6 +1,9 @@
 """Folder operations on the file systems that Spark writes to, with the session's credentials."""
 
+import re
+
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(location)]
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path by which Python tasks reach what Spark calls `path`."""
+    storage, location = resolve(spark, path)
+    uri = storage.makeQualified(location).toUri()
+    if uri.getScheme() == "file":
+        return fs.LocalFileSystem(), uri.getPath()
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri.toString()))
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,8 +1,11 @@
 """Queries over whole files and their change notices."""
 
+import csv
 import re
-from datetime import timedelta
+from collections import defaultdict
+from datetime import datetime, timedelta
 from functools import cache
+from types import SimpleNamespace
 
 from tests.brute_force import landed, text
 from tests.brute_force.data import File, grouped, tables_of
@@ -62,9 +65,12 @@ def changed_contents(data):
     return lake
 
 
+def raw_tables(lake):
+    return tables_of(readable({path: lake[path] for path in lake if path.count("/") == 2}))
+
+
 def overlap_rows(lake):
-    in_tables = {path: content for path, content in lake.items() if path.count("/") == 2}
-    return landed.numbered_comparisons(tables_of(readable(in_tables)))
+    return landed.numbered_comparisons(raw_tables(lake))
 
 
 def resolve(request):
@@ -226,11 +232,50 @@ def duplicate_files(data):
 
 
 def wrong_delimiters(data):
-    for file in readable(only_csv(contents(data))):
-        marks, delimiter = max((file.names[0].count(mark), mark) for mark in ";\t|")
-        if marks and len(file.names) == 1:
-            fitting = sum(fields[0].count(delimiter) == marks for fields in file.raw.values())
-            yield file.key, delimiter, marks + 1, len(file.raw), fitting / max(len(file.raw), 1)
+    for path, content in only_csv(contents(data)).items():
+        if scan(path, content)[0] in ("ok", "malformed"):
+            lines = [line for line in content.decode("utf-8-sig").splitlines(True) if line.strip()]
+            bare_header = "".join("".join(lines).split('"')[::2]).partition("\n")[0]
+            marks, delimiter = max((bare_header.count(mark), mark) for mark in ";\t|")
+            if marks > bare_header.count(","):
+                header, *records = csv.reader(lines, delimiter=delimiter)
+                fitting = sum(len(record) == len(header) for record in records)
+                yield path, delimiter, len(header), len(records), fitting / max(len(records), 1)
+
+
+def load_typed_tables(data):
+    readers = {
+        "INT": text.integer,
+        "BIGINT": text.integer,
+        "DOUBLE": text.number,
+        "BOOLEAN": lambda value: value.lower() == "true",
+        "DATE_TIME": datetime.fromisoformat,
+    }
+    for table in raw_tables(contents(data)):
+        for *column, no, kind, _ in landed.manifest_draft(SimpleNamespace(tables=[table])):
+            values = [v and readers.get(kind, str)(v) for v in table.columns[column[2]]]
+            distinct, place = set(values) - {None}, (None, None)
+            if distinct:
+                file, row_no = table.origins[values.index(max(distinct))]
+                place = (file.key, row_no)
+            yield *column, no, kind, len(values), values.count(None), len(distinct), *place
+
+
+def record_change_feed(data):
+    def places_by_content(lake):
+        places = defaultdict(list)
+        for table in raw_tables(lake):
+            for (file, row_no), record in zip(table.origins, table.records, strict=True):
+                content = frozenset(pair for pair in zip(table.columns, record) if pair[1])
+                places[table.key, content].append((file.key, row_no))
+        return places
+
+    before, after = map(places_by_content, (contents(data), changed_contents(data)))
+    for key in before | after:
+        old, new = before[key], after[key]
+        if len(old) != len(new):
+            kind, fuller = ("gained", new) if len(new) > len(old) else ("lost", old)
+            yield *key[0], kind, *min(fuller), len(old), len(new)
 
 
 def stream_file_profiles(data):

@@ -163,3 +163,23 @@ def pii_reach(data):
         for target, path in search(parents, table.key).items():
             if target in sources:
                 yield *table.key, target[1], len(path) - 1, sorted({r[3] for r in sources[target]})
+
+
+def subject_records(data):
+    holders = defaultdict(list)
+    for table in data.tables:
+        for name, values in table.columns.items():
+            for (file, row_no), value in zip(table.origins, values, strict=True):
+                holders[*table.key, name, value].append((file.key, row_no, *table.key))
+    leads_to = defaultdict(set)
+    for (*_, value), records in holders.items():
+        leads_to[value].update(records)
+    for schema, *ends in (link[:5] for link in foreign_key_candidates(data)):
+        for value in present(data.columns[schema, *ends[2:]]):
+            (parent,) = holders[schema, *ends[2:], value]
+            leads_to[parent].update(holders[schema, *ends[:2], value])
+    staff = data.cleaned("employees")
+    former = {code for code, left in zip(staff["employee_code"], staff["termination_date"]) if left}
+    for code in present(former):
+        paths = search(leads_to, code)
+        yield from ((code, *end, len(path) - 2) for end, path in paths.items() if end != code)
