@@ -14,7 +14,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, targets: np.ndarray, counts: np.ndarray, ridge: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weights and their log loss. Targets run from 0 to 1; `ridge` has one penalty per weight."""
+    """The weights and their log loss. Targets run from 0 to 1; each weight has its own `ridge`."""
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(features @ weights)

@@ -40,7 +40,7 @@ def pack_documents(
     first = F.col("before_partition") + F.col("within_partition")
     stop = first + F.col("doc_tokens")
     size = F.lit(sequence_length)
-    touched = F.sequence(F.call_function("div", first, size), F.call_function("div", stop - 1, size))
+    touched = F.sequence(*(F.call_function("div", place, size) for place in (first, stop - 1)))
 
     origin = F.col("sequence_id") * size
     piece_first = F.greatest(first, origin)

@@ -122,7 +122,8 @@ def classify_quality(
     scores = stored(perplexities(docs, trusted, vocabulary, order), "perplexities")
 
     known = scores.join(trusted, "doc_id", "left_semi").select("lang", "perplexity").dropna()
-    bins = known.distinct().groupBy("lang", F.floor(F.log("perplexity") * _BINS_PER_NAT).alias("bin"))
+    level = F.floor(F.log("perplexity") * _BINS_PER_NAT)
+    bins = known.distinct().groupBy("lang", level.alias("bin"))
     histogram = stored(bins.count(), "perplexity-histogram")
     pooled = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(F.sum("count").alias("count"))
     overall = _ranges(pooled, limits).drop("lang").first()
@@ -160,7 +161,8 @@ def perplexities(
         counted = np.repeat(block["trusted"].is_valid().to_numpy(), np.diff(offsets))
         counts = np.bincount(coded.indices.to_numpy()[counted], minlength=len(coded.dictionary))
         number = pa.repeat(block["block"][0], len(counts))
-        return pa.table({"block": number, "gram": coded.dictionary, "count": counts}).sort_by("gram")
+        found = pa.table({"block": number, "gram": coded.dictionary, "count": counts})
+        return found.sort_by("gram")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams, offsets = vocabulary.grams(block["tokens"].combine_chunks(), order)
@@ -174,7 +176,8 @@ def perplexities(
     encoded = _encoded(docs, vocabulary, blocks)
     marked = encoded.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
     by_block = marked.select("block", "tokens", "trusted").repartitionById(blocks, "block")
-    asked = by_block.groupBy("block").applyInArrow(distinct_grams, "block int, gram long, count long")
+    schema = "block int, gram long, count long"
+    asked = by_block.groupBy("block").applyInArrow(distinct_grams, schema)
     asked = stored(asked, "block-grams")
 
     model = kneser_ney.probabilities(_training_counts(asked), order, vocabulary.alphabet, FOLDS)
@@ -184,7 +187,8 @@ def perplexities(
         costs, (F.col("gram") == F.col("known")) & (F.col("block") % FOLDS == F.col("model"))
     )
     answers = answers.select("block", "gram", "cost").repartitionById(blocks, "block")
-    together = encoded.repartitionById(blocks, "block").groupBy("block").cogroup(answers.groupBy("block"))
+    questions = encoded.repartitionById(blocks, "block")
+    together = questions.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(score, "doc_id long, lang string, n_words long, perplexity double")
 
 
@@ -202,7 +206,9 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, blocks: int) -> DataFrame:
 
     fold = F.pmod(F.xxhash64(text_or_empty()), F.lit(FOLDS))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks // FOLDS)) * FOLDS + fold
-    placed = docs.select("doc_id", language().alias("lang"), block.cast("int").alias("block"), "text")
+    placed = docs.select(
+        "doc_id", language().alias("lang"), block.cast("int").alias("block"), "text"
+    )
     return map_texts(placed, encode, "doc_id long, lang string, block int, tokens binary")
 
 

@@ -47,7 +47,7 @@ class SpanClassifier:
             )
 
         def chosen(spans: Column) -> Column:
-            ends = F.transform(spans, lambda span: F.when(span["certain"], span["end"]).otherwise(0))
+            ends = F.transform(spans, lambda span: span["end"] * span["certain"].cast("int"))
             return let(
                 running(ends, F.greatest),
                 lambda reach: F.filter(
@@ -101,7 +101,8 @@ def train_classifier(found: DataFrame) -> SpanClassifier:
     for kind_no, kind in enumerate(KINDS):
         rows = [row for row in combinations if row.kind_no == kind_no]
         votes = np.reshape([row.votes for row in rows], (-1, len(LABELERS)))
-        traits = np.reshape([np.bincount(row.traits, minlength=_TRAITS) for row in rows], (-1, _TRAITS))
+        flags = [np.bincount(row.traits, minlength=_TRAITS) for row in rows]
+        traits = np.reshape(flags, (-1, _TRAITS))
         certain = np.array([row.certain for row in rows], bool)
         counts = np.array([row["count"] for row in rows], float)
         estimated, positive = estimate_reliabilities(votes, certain, counts, guesses)

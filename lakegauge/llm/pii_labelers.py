@@ -25,7 +25,9 @@ INSTITUTION_WORDS = (
     "bank church college commons company corporation foundation hospital hotel inc institute "
     "license limited ltd museum school society software university"
 ).split()
-STREET_WORDS = "avenue ave boulevard blvd court drive lane place road rd square street st way".split()
+STREET_WORDS = (
+    "avenue ave boulevard blvd court drive lane place road rd square street st way"
+).split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton web yahoo yandex".split()
 ROLE_MAILBOXES = "abuse admin contact info noreply no-reply postmaster sales support".split()
 IBAN_COUNTRIES = "at be ch cz de dk es fi fr gb gr ie it lu nl no pl pt se".split()
@@ -70,7 +72,8 @@ class Kind:
 
     def votes(self, value: Column, before: Column, after: Column) -> dict[str, Column]:
         """What each labeler says of a candidate that stands between `before` and `after`."""
-        glued = before.rlike(r"(?:[\p{L}\p{N}_]|[0-9][.-])\z") | after.rlike(r"^(?:[\p{L}_]|[.-][0-9])")
+        glued = before.rlike(r"(?:[\p{L}\p{N}_]|[0-9][.-])\z")
+        glued |= after.rlike(r"^(?:[\p{L}_]|[.-][0-9])")
         return {
             "format": self.well_formed(value),
             "boundary": F.when(glued, False),
@@ -80,7 +83,8 @@ class Kind:
 
 
 def _vote(in_favour: Column, against: Column | None = None) -> Column:
-    return F.when(in_favour, True) if against is None else F.when(against, False).when(in_favour, True)
+    approval = F.when(in_favour, True)
+    return approval if against is None else F.when(against, False).otherwise(approval)
 
 
 def _ends_near(before: Column, cues: str) -> Column:
@@ -98,7 +102,8 @@ def _has_word(value: Column, gazetteer: list[str]) -> Column:
 
 
 def _is_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])$"))
+    at_most_255 = "^0*(1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])$"
+    return F.forall(F.split(value, r"\."), lambda part: part.rlike(at_most_255))
 
 
 def _passes_luhn(value: Column) -> Column:
@@ -124,7 +129,7 @@ def _passes_mod_97(value: Column) -> Column:
 
 
 def _known_mailbox(value: Column) -> Column:
-    mailbox, provider = (F.regexp_extract(F.lower(value), "^(.*)@([a-z]*)", part) for part in (1, 2))
+    mailbox, provider = (F.regexp_extract(F.lower(value), "^(.*)@([a-z]*)", k) for k in (1, 2))
     return _vote(provider.isin(MAIL_PROVIDERS), mailbox.isin(ROLE_MAILBOXES))
 
 

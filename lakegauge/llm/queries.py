@@ -113,7 +113,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
 
 
-def _span_report(found: DataFrame, kinds: Sequence[str], among: Column | str = "spans") -> DataFrame:
+def _span_report(
+    found: DataFrame, kinds: Sequence[str], among: Column | str = "spans"
+) -> DataFrame:
     """All spans spelt out, with counts and a digest of those `among` them that have these kinds."""
 
     def count(kind: str) -> Column:

@@ -116,7 +116,7 @@ def _key(chance: random.Random) -> str:
         chance.choice(KEY_PREFIXES) + body,
         base64.b64encode(chance.randbytes(chance.randint(20, 40))).decode(),
         base64.urlsafe_b64encode(chance.randbytes(30)).decode(),
-        f"eyJ{body}.eyJ{_drawn(chance, _ALPHANUMERIC, 30, 60)}.{_drawn(chance, _ALPHANUMERIC, 43, 43)}",
+        "eyJ{}.eyJ{}.{}".format(*(_drawn(chance, _ALPHANUMERIC, 30, 50) for _ in range(3))),
         "ASIA" + _drawn(chance, string.ascii_uppercase + "234567", 16, 16),
     ]
     return chance.choice(formats)

@@ -61,7 +61,9 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
     return docs.select("doc_id", _secret_spans(tagger).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, tagger: ChainModel, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, tagger: ChainModel, placeholder: str = PLACEHOLDER
+) -> DataFrame:
     """All rows and columns, with a `placeholder` for each secret in `text`. Null stays null."""
     return docs.withColumn("text", redact(F.col("text"), _secret_spans(tagger), placeholder))
 

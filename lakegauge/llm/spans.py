@@ -29,5 +29,6 @@ def redact(text: Column, spans: Column, placeholder: str) -> Column:
 
 def spelled_out(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    fields = ("kind", "start", "end")
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
     return F.array_join(each, ",")

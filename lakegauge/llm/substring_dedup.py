@@ -44,7 +44,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     earlier nor later than another, and is left whole. Null and empty texts give an empty text.
     """
     text = text_or_empty()
-    texts = docs.select(F.col("doc_id").cast("long"), F.hash(text).alias("version"), text.alias("text"))
+    version = F.hash(text).alias("version")
+    texts = docs.select(F.col("doc_id").cast("long"), version, text.alias("text"))
     suspects = stored(_shared_stretches(texts.dropna(subset="doc_id"), window), "shared-stretches")
     repeats = _repeated_windows(texts.join(suspects, _DOCUMENT, "left"), window)
 
@@ -128,7 +129,7 @@ def _claims(
 
 
 def _without_windows(texts: pa.Array, starts: pa.ListArray, window: int) -> Columns:
-    """Each text's number of words, how many of them the windows cover, and the text without them."""
+    """Each text's number of words, how many the windows cover, and the text without those."""
     data, offsets = raw_bytes(texts)
     is_space = _IS_SPACE[data]
     after_gap = np.append(True, is_space)

@@ -54,7 +54,8 @@ class Dictionaries:
         n_words = np.diff(offsets)
         window_offsets = offsets_of(np.maximum(-(-n_words // WINDOW_WORDS), 1))
         windows = np.zeros((window_offsets[-1], WINDOW_WORDS + _PADDING_WORDS, 2), codes.dtype)
-        windows[np.divmod(ranges(window_offsets[:-1] * WINDOW_WORDS, n_words), WINDOW_WORDS)] = codes
+        slots = ranges(window_offsets[:-1] * WINDOW_WORDS, n_words)
+        windows[np.divmod(slots, WINDOW_WORDS)] = codes
         ordinary, toxic = (
             np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
             for content in (self.ordinary, self.toxic)
@@ -152,7 +153,8 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
 
     toxic = F.col("toxic")
     own, other = F.col("pair")[toxic], F.col("pair")[1 - toxic]
-    share = F.lit([[total / sum(pair) for total in pair] for pair in totals])[F.col("training")][toxic]
+    class_shares = F.lit([[total / sum(pair) for total in pair] for pair in totals])
+    share = class_shares[F.col("training")][toxic]
     evidence = sum(
         F.when(count > 0, count * F.log(count / (own + other) / expected)).otherwise(0.0)
         for count, expected in ((own, share), (other, 1 - share))
@@ -171,7 +173,9 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     return [Dictionaries(*(contents.get((k, toxic), b"") for toxic in (0, 1))) for k in trainings]
 
 
-def _calibrate(sample: DataFrame, without_fold: list[Dictionaries]) -> tuple[int, tuple[float, ...]]:
+def _calibrate(
+    sample: DataFrame, without_fold: list[Dictionaries]
+) -> tuple[int, tuple[float, ...]]:
     """The least saving of a toxic window, and the weights, that best explain the unseen folds."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -195,12 +199,12 @@ def _calibrate(sample: DataFrame, without_fold: list[Dictionaries]) -> tuple[int
 
 
 def _evidence(toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text: one, how dense its toxic windows are overall, and how many its worst stretch has."""
+    """Per text: one, how dense its toxic windows are, and how many its worst stretch has."""
     n_windows, before = np.diff(offsets), offsets_of(toxic)
     stops = np.minimum(np.arange(len(toxic)) + STRETCH_WINDOWS, np.repeat(offsets[1:], n_windows))
     worst = np.maximum.reduceat(before[stops] - before[:-1], offsets[:-1])
     density = np.diff(before[offsets]) / (n_windows + 1)
-    return np.column_stack([np.ones(len(worst)), np.sqrt(density * STRETCH_WINDOWS), np.sqrt(worst)])
+    return np.sqrt(np.column_stack([np.ones(len(worst)), density * STRETCH_WINDOWS, worst]))
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +219,8 @@ def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lists = split_words(texts)
     spelt = lists.flatten().dictionary_encode()
     bare = pc.utf8_trim(pc.utf8_lower(spelt.dictionary), _PUNCTUATION)
-    both = np.column_stack([codes(pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS), 1), codes(bare, 0)])
+    stems = pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS)
+    both = np.column_stack([codes(stems, seed=1), codes(bare, seed=0)])
     return both.take(spelt.indices.to_numpy(), axis=0), list_offsets(lists)
 
 

@@ -60,7 +60,8 @@ def test_a_lossless_vocabulary_gives_the_text_back():
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     spec = json.loads(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE).read_bytes())
-    (tmp_path / "other.json").write_text(json.dumps(spec | {"pre_tokenizer": {"type": "Whitespace"}}))
+    spec["pre_tokenizer"] = {"type": "Whitespace"}
+    (tmp_path / "other.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="byte-level"):
         BytePairTokenizer(tmp_path / "other.json")
 

@@ -67,8 +67,10 @@ def test_perplexities_are_those_of_the_other_folds_model(spark, small_texts):
 
 def test_the_probabilities_after_any_context_add_up_to_one(spark):
     rng = random.Random(5)
-    counts = [(0, gram, rng.choice([0] * 30 + [1] * 8 + [2, 2, 2, 3, 3, 4, 9])) for gram in range(512)]
-    model = kneser_ney.probabilities(spark.createDataFrame(counts, "model int, gram long, count long"), 3, 8)
+    likely_counts = [0] * 30 + [1] * 8 + [2, 2, 2, 3, 3, 4, 9]
+    counts = [(0, gram, rng.choice(likely_counts)) for gram in range(512)]
+    table = spark.createDataFrame(counts, "model int, gram long, count long")
+    model = kneser_ney.probabilities(table, order=3, alphabet=8)
     totals = model.groupBy(F.floor(F.col("gram") / 8)).agg(F.sum("probability"))
     assert_same_rows(totals, [(context, 1.0) for context in range(64)])
 

@@ -48,13 +48,14 @@ def pattern_spans(text):
 
 def test_well_formed_matches_always_stay(spark):
     rng = random.Random(9)
-    scraps = ["a@b.c", "_", "@", ".", ".1", "0255", "256", "1.2.3", "+4", "0000", "4111 ", "-", " ", "(", "é𠮷"]
+    scraps = "a@b.c|_|@|.|.1|0255|256|1.2.3|+4|0000|4111 |-| |(|é𠮷".split("|")
     rows = [(no, "".join(rng.choices(scraps, k=60))) for no in range(500)] + ODD_ROWS
     rows += [(950, "1 " * 30_000), (951, "é 1.2.3.4 " * 3000), (952, "a@b" + ".c" * 30_000)]
     expected = [(doc_id, pattern_spans(text)) for doc_id, text in rows]
     assert len({span[0] for _, spans in expected for span in spans}) == len(PLAIN_PATTERNS)
     certain = "transform(filter(spans, s -> s.certain), s -> struct(s.kind, s.start, s.end))"
-    assert_same_rows(find_personal_data(corpus(spark, rows)).selectExpr("doc_id", certain), expected)
+    found = find_personal_data(corpus(spark, rows))
+    assert_same_rows(found.selectExpr("doc_id", certain), expected)
 
 
 def test_the_classifier_adds_what_the_labelers_favour(spark, capsys):

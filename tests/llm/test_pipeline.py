@@ -31,7 +31,8 @@ def test_every_stage_takes_effect(spark, small_tables, small_texts, tmp_path, li
         1006: None,
     }
     extra = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
-    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, small_tables, lambda rows: rows + extra))
+    tables = write_tables(tmp_path, small_tables, lambda rows: rows + extra)
+    pieces = corpus_pipeline.run(spark, tables)
 
     packed = {}
     for piece in pieces.orderBy("start").collect():
@@ -42,10 +43,12 @@ def test_every_stage_takes_effect(spark, small_tables, small_texts, tmp_path, li
 
 
 def test_lengths_follow_the_cleaned_text(spark):
-    docs = spark.createDataFrame([(1, f"é {KEY}", 22), (2, None, None)], ["doc_id", "text", "n_chars"])
+    rows = [(1, f"é {KEY}", 22), (2, None, None)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "n_chars"])
     cleaned = corpus_pipeline.remove_secrets(spark, docs, "")
     assert_same_rows(cleaned, [(1, "é [SECRET]", 10), (2, None, None)])
 
 
 def test_no_documents(spark, small_tables, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path, small_tables, lambda rows: [])).isEmpty()
+    tables = write_tables(tmp_path, small_tables, lambda rows: [])
+    assert corpus_pipeline.run(spark, tables).isEmpty()

@@ -23,7 +23,8 @@ def statistics(text):
     repeated = {at + step for at, w in enumerate(windows) if counts[w] > 1 for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    copied_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copied_lines, len(repeated), failed
 
 
 def distance(counts, usual):
@@ -39,7 +40,8 @@ def test_statistics_of_scrambled_and_odd_texts(spark, small_texts):
     rows = [(no, "".join(rng.choices(scraps, k=no % 150))) for no in range(1000, 1300)]
     rows += [*small_texts.items(), *ODD_ROWS]
     verdicts = apply_quality_rules(corpus(spark, rows, lang=None))
-    assert_same_rows(verdicts.select(verdicts.columns[:7]), [(no, *statistics(t)) for no, t in rows])
+    expected = [(doc_id, *statistics(text)) for doc_id, text in rows]
+    assert_same_rows(verdicts.select(verdicts.columns[:7]), expected)
     assert verdicts.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 

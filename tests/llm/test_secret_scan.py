@@ -13,8 +13,9 @@ from lakegauge.llm.secret_scan import find_secrets, redact_secrets, train_tagger
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import ODD_ROWS, corpus, sha256
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -47,12 +48,13 @@ def test_best_path_and_marginals_equal_those_of_all_paths(seed):
         framed = np.pad(paths, [(0, 0), (1, 1)])
         scores = emissions[tokens, paths].sum(1) + moves[framed[:, :-1], framed[:, 1:]].sum(1)
         assert best[tokens].tolist() == paths[scores.argmax()].tolist()
-        assert probabilities[tokens] == pytest.approx(np.average(np.eye(3)[paths], 0, np.exp(scores)))
+        expected = np.average(np.eye(3)[paths], axis=0, weights=np.exp(scores))
+        assert probabilities[tokens] == pytest.approx(expected)
 
 
 def test_the_patterns_matches_always_stay(spark, tagger):
     rng = random.Random(8)
-    scraps = ["Token", "API_KEY", "ſecret", "=", " : ", '"', " ", "é𠮷", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f", "\n"]
+    scraps = 'Token|API_KEY|ſecret|=| : |"| |é𠮷|AKIA|A1B2C3D4|0a1b2c3d4e5f|\n'.split("|")
     rows = [(no, "".join(rng.choices(scraps, k=40))) for no in range(300)] + ODD_ROWS
     found = find_secrets(corpus(spark, rows), tagger)
     matched = found.selectExpr("doc_id", "filter(spans, span -> span.kind != 'tagged')")

@@ -52,7 +52,8 @@ def test_splices_runs_periods_and_odd_rows(spark, window):
         texts.append(own)
     rows = [*zip(rng.sample(range(-75, 76), 151), map(" ".join, texts)), *ODD_ROWS]
     rows += [(950, LONG_TEXT[1000:]), (950, LONG_TEXT[:500]), (None, LONG_TEXT[:500])]
-    found = [(*row[:3], words_of(row.text)) for row in remove_repeats(corpus(spark, rows), window).collect()]
+    cleaned = remove_repeats(corpus(spark, rows), window).collect()
+    found = [(*row[:3], words_of(row.text)) for row in cleaned]
     assert sorted(found, key=repr) == sorted(brute_force(rows, window), key=repr)
 
 

@@ -43,7 +43,8 @@ def test_nothing_is_learnt_from_one_class_or_from_no_rows(spark):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
     for rows in ([(1, "grubnik")], []):
         assert train_toxicity_model(corpus(spark, rows), labels) == ToxicityModel()
-        assert score_toxicity(corpus(spark, rows), ToxicityModel()).where("score < 0.5").count() == len(rows)
+        scores = score_toxicity(corpus(spark, rows), ToxicityModel())
+        assert scores.where("score < 0.5").count() == len(rows)
 
 
 def test_held_out_documents(spark):
