@@ -91,7 +91,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if labels is None:
             labels = leaders.withColumnRenamed("leader", "component")
         else:
-            labels = _follow(labels, "component", leaders)
+            labels = materialize(_follow(labels, "component", leaders), "labels")
         merged = _follow(_follow(remaining, "source", leaders), "target", leaders)
         remaining = materialize(merged.where("source != target").distinct(), "edges")
         if remaining.isEmpty():
@@ -204,6 +204,9 @@ def _in_direction(edges: DataFrame, backward: bool) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    joined = rows.join(leaders.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+    """Replace the nodes in `column` by their leaders, where they have one. Hubs are salted."""
+    (other,) = set(rows.columns) - {column}
+    pairs = rows.select(column, other).toDF("node", "other")
+    joined = join_lookup(pairs, leaders, ["node"], salt_by=["other"], how="left")
+    moved = joined.select(F.coalesce("leader", "node"), "other").toDF(column, other)
+    return moved.select(*rows.columns)

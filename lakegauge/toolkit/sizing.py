@@ -1,6 +1,7 @@
 """Decisions that depend on the size of the data or of the cluster."""
 
 import re
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ PIECES_PER_CORE = 4
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
@@ -30,12 +33,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the uncompressed size of `rows` and compare it with the `broadcast_limit`."""
+    """Measure the uncompressed size of `rows`, once, and compare it with the `broadcast_limit`."""
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= limit
+    if rows not in _measured_bytes:
+        size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        _measured_bytes[rows] = size or 0
+    return _measured_bytes[rows] <= limit
 
 
 def deal_out(pieces: DataFrame, tasks: int, whole: str, piece_no: Column) -> DataFrame:
