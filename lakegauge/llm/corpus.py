@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegauge.session import default_settings
 from lakegauge.sources.tables import read_table
 from lakegauge.toolkit import storage
+from lakegauge.toolkit.ordering import top_per_group
 from lakegauge.toolkit.scratch import scratch_path
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -12,7 +14,7 @@ WORD = rf"[^{WHITE_SPACE}]+"
 UNKNOWN_LANGUAGE = "und"
 
 _ROW_GROUP_BYTES = 128 * 1024**2
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_or_empty() -> Column:
@@ -54,15 +56,25 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with default_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path, mode="errorifexists", compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, size: int, stratum: Column | None = None) -> DataFrame:
+    """At most `size` distinct rows, or as many where `stratum` is true and where it is false.
+
+    Rows are drawn by their hash, so the sample does not depend on the partitioning. They are
+    counted first, so that only about twice the sample leaves the tasks, however many those are.
+    """
+    marked = rows.withColumn("_stratum", F.lit(True) if stratum is None else stratum)
+    counts = dict(marked.groupBy("_stratum").count().collect())
+    count = F.when(F.col("_stratum"), counts.get(True, 1)).otherwise(counts.get(False, 1))
+    lot = F.xxhash64(*rows.columns)
+    drawn = marked.where(F.pmod(lot, count) < 2 * size).distinct()
+    return top_per_group(drawn, ["_stratum"], [lot], size, "_draw").select(*rows.columns)
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `verdicts` (`doc_id`, `kept`) lets stay.
 

@@ -29,6 +29,7 @@ from lakegauge.llm.batches import (
 )
 from lakegauge.llm.corpus import language, stored, text_or_empty, words
 from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.sizing import shuffle_partitions
 
 FOLDS = 2
 BLOCK_BYTES = 20 * 1024**2
@@ -173,9 +174,10 @@ def perplexities(
         return measured.append_column("perplexity", pa.array(perplexity, mask=events == 1))
 
     blocks = _block_count(docs)
+    tasks = min(blocks, shuffle_partitions(docs.sparkSession))
     encoded = _encoded(docs, vocabulary, blocks)
     marked = encoded.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    by_block = marked.select("block", "tokens", "trusted").repartitionById(blocks, "block")
+    by_block = marked.select("block", "tokens", "trusted").repartitionById(tasks, "block")
     schema = "block int, gram long, count long"
     asked = by_block.groupBy("block").applyInArrow(distinct_grams, schema)
     asked = stored(asked, "block-grams")
@@ -186,8 +188,8 @@ def perplexities(
     answers = asked.join(
         costs, (F.col("gram") == F.col("known")) & (F.col("block") % FOLDS == F.col("model"))
     )
-    answers = answers.select("block", "gram", "cost").repartitionById(blocks, "block")
-    questions = encoded.repartitionById(blocks, "block")
+    answers = answers.select("block", "gram", "cost").repartitionById(tasks, "block")
+    questions = encoded.repartitionById(tasks, "block")
     together = questions.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(score, "doc_id long, lang string, n_words long, perplexity double")
 

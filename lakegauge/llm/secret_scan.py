@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm.batches import per_text
-from lakegauge.llm.corpus import text_or_empty
+from lakegauge.llm.corpus import bounded_sample, text_or_empty
 from lakegauge.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain
 from lakegauge.llm.secret_examples import Example, made_up_examples
 from lakegauge.llm.secret_features import Tokens
@@ -97,12 +97,8 @@ def train_tagger(
 def _sampled_lines(docs: DataFrame, size: int) -> list[str]:
     lines = docs.select("doc_id", F.explode(F.split(text_or_empty(), "\n")).alias("line"))
     short = lines.where(F.length("line").between(1, SAMPLE_LINE_LENGTH))
-    has_digit = F.col("line").rlike("[0-9]")
-    drawn = (
-        short.where(stratum).orderBy(F.xxhash64("doc_id", "line")).limit(size).collect()
-        for stratum in (has_digit, ~has_digit)
-    )
-    return sorted({row.line for rows in drawn for row in rows})
+    drawn = bounded_sample(short, size, stratum=F.col("line").rlike("[0-9]"))
+    return sorted({row.line for row in drawn.collect()})
 
 
 def _secret_spans(tagger: ChainModel) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm.batches import Columns, list_offsets, map_texts, offsets_of, ranges, split_words
-from lakegauge.llm.corpus import stored, text_or_empty, words
+from lakegauge.llm.corpus import bounded_sample, stored, text_or_empty, words
 from lakegauge.llm.logistic import fit_logistic, sigmoid
 from lakegauge.toolkit.ordering import top_per_group
 
@@ -112,7 +112,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     chosen = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(size)
+    chosen = bounded_sample(chosen, size)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def shingle_hash(_: Column, start: Column) -> Column:
