@@ -3,6 +3,9 @@
 The tagger learns from cells in which stewards have marked the names. It is a maximum-entropy model
 of each token given its spelling and the words around it, so it works in any case and for names
 that it has never seen. Adjacent name tokens form one name, of the kind that they favour together.
+
+A cell without any known word offers no context, and its first word may have a capital for no other
+reason. Such a cell is a name only as a whole, and a single word only if it has been marked before.
 """
 
 from __future__ import annotations
@@ -22,25 +25,31 @@ from lakegauge.functions.numbers import share
 from lakegauge.functions.values import is_present
 from lakegauge.lake import COLUMN, ordered_list
 from lakegauge.operators.pii import NO_LABEL
+from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
 from lakegauge.toolkit.sizing import spread
 
 KINDS = ("PERSON", "PLACE", "ORGANIZATION")
-MIN_CONFIDENCE = 0.6
+# The margin over ordinary language that a name needs, with and without a capital letter.
+MIN_CONFIDENCE, MIN_LOWER_CASE_CONFIDENCE = 0.6, 0.9
 # Words in so many reviewed cells are known by their spelling; all others look alike as context.
 KNOWN_WORDS, MIN_WORD_CELLS = 2000, 8
 
-_SPACED_TOKEN = r"\s*+(?:[\p{L}\p{M}\p{N}]++(?:['’-][\p{L}\p{M}]{2,}+)*+|\S)"
+# Addresses and anything joined to a digit, such as AB-123, are single tokens and never names.
+_CODE = r"(?<![\w.-])(?=[\w./:+-]{0,80}?[0-9_@])\w++(?:[.@/:+-]++\w++)*+"
+_WORD = r"[\p{L}\p{M}\p{N}]++(?:['’-][\p{L}\p{M}]{2,}+)*+"
+_SPACED_TOKEN = rf"\s*+(?:{_CODE}|{_WORD}|\S)"
+_NUMBER, _INITIAL, _MARK = "9", "A.", "."
 _SHAPES = {
-    "9": r"\p{N}",
-    "A.": r"\A\p{L}\z",
+    _NUMBER: r"[\p{N}_@]",
+    _INITIAL: r"\A\p{L}\z",
     "AA": r"\A\p{Lu}\P{Ll}*+\z",
     "Aa": r"\A\p{Lu}",
     "aa": r"\A\p{Ll}",
     "xx": r"\p{L}",
 }
 _UNKNOWN, _EDGE = "<?>", "<>"
-_REACH = 4
+_REACH = 6
 _FEATURES = 2**15
 _ITERATIONS, _RIDGE = 40, 1e-5
 
@@ -57,20 +66,26 @@ def reviewed_cells(cells: DataFrame, reviews: DataFrame) -> DataFrame:
         is_there = (start >= 0) & (F.substr("value", start + 1, F.length(name)) == name)
         return F.coalesce(is_there & (name != "") & mark["name_kind"].isin(*KINDS), F.lit(False))
 
+    if_usable = F.when(F.forall("marked_names", stands), F.col("review_id"))
     return (
         cells.where(is_present(F.col("value")))
         .join(reviews, "cell_id")
-        .where(F.forall("marked_names", stands))
         .groupBy("cell_id", "value")
-        .agg(F.max_by("marked_names", "review_id").alias("marks"))
+        .agg(F.max_by("marked_names", if_usable).alias("marks"))
+        .dropna(subset="marks")
     )
 
 
 @dataclass(frozen=True)
 class EntityTagger:
-    """A trained tagger. It has no `model`, and finds nothing, if it was shown no name."""
+    """A trained tagger. It has no `model`, and finds nothing, if it was shown no name.
+
+    Attributes:
+        marked_names: Each marked `name`, in lower case, with its commonest `marked_kind`.
+    """
 
     known_words: list[str]
+    marked_names: DataFrame
     model: PipelineModel | None
 
     @classmethod
@@ -78,8 +93,9 @@ class EntityTagger:
         """Learn from all `reviewed_cells`."""
         texts = materialize(reviewed.select("value", "marks").distinct(), "reviews")
         texts = spread(texts, "value")
-        if texts.where(F.size("marks") > 0).isEmpty():
-            return cls([], None)
+        names = materialize(_commonest_kinds(texts.select(F.inline("marks"))), "names")
+        if names.isEmpty():
+            return cls([], names, None)
         words = _tokenized(texts).select(F.explode(F.array_distinct("words")).alias("word"))
         frequent = words.groupBy("word").count().where(F.col("count") >= MIN_WORD_CELLS)
         known = [row.word for row in frequent.orderBy(F.desc("count"), "word").take(KNOWN_WORDS)]
@@ -95,16 +111,17 @@ class EntityTagger:
         classifier = LogisticRegression(
             family="multinomial", maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False
         )
-        return cls(known, Pipeline(stages=[hashing, classifier]).fit(examples))
+        return cls(known, names, Pipeline(stages=[hashing, classifier]).fit(examples))
 
-    def tag(self, cells: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    def tag(self, cells: DataFrame) -> DataFrame:
         """One row per name in each `value`: `start_pos`, `name_text`, `name_kind`, `confidence`.
 
         The other columns of `cells` must identify a cell, and are passed on. `confidence` is the
         mean probability that the name's tokens are not ordinary language.
         """
         cell = [name for name in cells.columns if name != "value"]
-        tokens = _token_features(cells.where(F.col("value").rlike(r"\p{L}")), self.known_words)
+        has_word = F.regexp_replace("value", _CODE, "").rlike(r"\p{L}")
+        tokens = _token_features(cells.where(has_word), self.known_words)
         if self.model:
             tokens = self.model.transform(tokens).withColumn("odds", vector_to_array("probability"))
         else:
@@ -116,18 +133,28 @@ class EntityTagger:
             for label, kind in enumerate(KINDS, 1)
         )
         written = F.array_join(ordered_list("spaced", "token_no"), "")
-        return (
-            tokens.where(ordinary < 0.5)
+        is_lower_case = F.col("name_text").rlike(r"\A\p{Ll}\P{Lu}*+\z")
+        min_confidence = F.when(is_lower_case, MIN_LOWER_CASE_CONFIDENCE).otherwise(MIN_CONFIDENCE)
+        names = (
+            tokens.where((ordinary < 0.5) & F.col("may_be_name"))
             .withColumn("run", run)
-            .groupBy(*cell, "run")
+            .groupBy(*cell, "run", "cell_words", "has_context")
             .agg(
+                F.count("*").alias("name_words"),
                 F.min("start_pos").alias("start_pos"),
                 F.regexp_replace(written, r"\A\s+", "").alias("name_text"),
                 F.array_max(F.array(*support))["kind"].alias("name_kind"),
                 F.round(F.avg(1 - ordinary), 6).alias("confidence"),
             )
             .where(F.col("confidence") >= min_confidence)
-            .drop("run")
+            .where("has_context OR name_words >= cell_words")
+            .withColumn("name", F.lower("name_text"))
+        )
+        names = materialize(names, "names")
+        checked = join_lookup(names, self.marked_names, ["name"], cell, "left")
+        kind = F.when(F.col("cell_words") == 1, F.col("marked_kind")).otherwise(F.col("name_kind"))
+        return checked.where(kind.isNotNull()).select(
+            *cell, "start_pos", "name_text", kind.alias("name_kind"), "confidence"
         )
 
 
@@ -169,6 +196,12 @@ def label_from_tags(cells: DataFrame, tags: DataFrame, min_share: float = 0.1) -
     return counted.withColumns({"entity_label": label, "entity_share": entity_share})
 
 
+def _commonest_kinds(marks: DataFrame) -> DataFrame:
+    counts = marks.groupBy(F.lower("name_text").alias("name"), "name_kind").count()
+    commonest = F.max(F.struct("count", "name_kind"))["name_kind"]
+    return counts.groupBy("name").agg(commonest.alias("marked_kind"))
+
+
 def _tokenized(cells: DataFrame) -> DataFrame:
     """Add the `tokens` of each value, with the white space before them, and their bare `words`."""
     tokens = F.regexp_extract_all("value", F.lit(rf"\G{_SPACED_TOKEN}"), 0)
@@ -185,47 +218,70 @@ def _token_features(cells: DataFrame, known_words: list[str]) -> DataFrame:
     value = F.col("value")
 
     def shape(token: Column) -> Column:
-        fitting = (F.when(_bare(token).rlike(pattern), name) for name, pattern in _SHAPES.items())
-        return F.coalesce(*fitting, F.lit("."))
-
-    def described(token: Column, at: Column) -> Column:
-        def near(items: str, offset: int) -> Column:
-            return F.coalesce(F.get(items, at + offset), F.lit(_EDGE))
-
-        def past_unknown(step: int, count: int) -> Column:
-            """The first words in one direction, once any run of unknown ones is passed."""
-            starts = range(step, step * (_REACH + 1), step)
-            phrases = {k: [near("known", k + step * n) for n in range(count)] for k in starts}
-            return F.coalesce(
-                *(F.when(phrases[k][0] != _UNKNOWN, F.concat_ws(" ", *phrases[k])) for k in starts)
-            )
+        fitting = (F.when(token.rlike(pattern), name) for name, pattern in _SHAPES.items())
+        return F.coalesce(*fitting, F.lit(_MARK))
 
-        word, own, case = near("words", 0), near("known", 0), F.col("case")
-        shapes = [near("shapes", offset) for offset in (-1, 0, 1)]
-        templates = [
-            [word],
-            [own, case, shapes[1]],
-            [own, case, *shapes],
-            [own, case, shapes[1], F.least(F.size("words"), F.lit(5))],
-            *([near("known", offset)] for offset in (-2, -1, 1, 2)),
-            *([own, near("known", offset)] for offset in (-1, 1)),
-            [near("known", -1), own, near("known", 1)],
-            *([past_unknown(step, count)] for step in (-1, 1) for count in (1, 2, 3)),
-            [own, case, shapes[1], past_unknown(-1, 1), past_unknown(1, 1)],
-        ]
-        terms = (F.concat_ws(" ", F.lit(number), *parts) for number, parts in enumerate(templates))
-        return F.struct(
-            at.alias("token_no"),
-            (F.col("ends")[at] - F.length(_bare(token))).alias("start_pos"),
-            token.alias("spaced"),
-            F.array(*terms).alias("terms"),
-        )
+    def known(word: Column) -> Column:
+        return F.when(word.isin(known_words), word).otherwise(_UNKNOWN)
 
-    whole_cell = {
-        "known": F.transform("words", lambda w: F.when(w.isin(known_words), w).otherwise(_UNKNOWN)),
-        "shapes": F.transform("tokens", shape),
+    per_token = {
+        "known": F.transform("words", known),
+        "shapes": F.transform(F.transform("tokens", _bare), shape),
         "ends": running(F.transform("tokens", lambda token: F.length(token)), operator.add),
+    }
+    words = F.filter("known", lambda _, at: ~F.col("shapes")[at].isin(_NUMBER, _MARK))
+    per_cell = {
         "case": F.concat_ws("", value.rlike(r"\p{Lu}"), value.rlike(r"\p{Ll}")),
+        "cell_words": F.size(words),
+        "has_context": F.exists(words, lambda word: word != _UNKNOWN),
     }
-    per_token = F.inline(F.transform("tokens", described))
-    return _tokenized(cells).withColumns(whole_cell).select(*cells.drop("value").columns, per_token)
+    cell = [*cells.drop("value").columns, *per_cell]
+    tokens = _tokenized(cells).withColumns(per_token).withColumns(per_cell)
+    tokens = tokens.select(*cell, F.inline(F.transform("tokens", _with_neighbours)))
+    before, own = (F.col("shapes")[at] for at in (0, 1))
+    joins_a_name = (F.col("word") == "&") | ((F.col("word") == ".") & (before == _INITIAL))
+    may_be_name = ~own.isin(_NUMBER, _MARK) | joins_a_name
+    return tokens.withColumns({"terms": _terms(), "may_be_name": may_be_name})
+
+
+def _with_neighbours(token: Column, at: Column) -> Column:
+    """A token with the `shapes` and the `known` words around it, its own in the middle."""
+
+    def around(items: str, reach: int) -> Column:
+        places = F.sequence(at - reach, at + reach)
+        return F.transform(places, lambda k: F.coalesce(F.get(items, k), F.lit(_EDGE))).alias(items)
+
+    return F.struct(
+        at.alias("token_no"),
+        (F.col("ends")[at] - F.length(_bare(token))).alias("start_pos"),
+        token.alias("spaced"),
+        F.col("words")[at].alias("word"),
+        around("shapes", 1),
+        around("known", _REACH),
+    )
+
+
+def _terms() -> Column:
+    near = {offset: F.col("known")[_REACH + offset] for offset in range(-2, 3)}
+    shapes = [F.col("shapes")[at] for at in range(3)]
+    spelling = [near[0], F.col("case"), shapes[1]]
+
+    def past_unknown(step: int) -> list[Column]:
+        """The first three words in one direction, once a run of unknown ones is passed."""
+        places = (_REACH + step * distance for distance in range(1, _REACH - 1))
+        first = F.coalesce(*(F.when(F.col("known")[at] != _UNKNOWN, at) for at in places))
+        return [F.get("known", first + step * further) for further in range(3)]
+
+    left, right = past_unknown(-1), past_unknown(1)
+    templates = [
+        [F.col("word")],
+        spelling,
+        [*spelling, *shapes],
+        [*spelling, F.least("cell_words", F.lit(5))],
+        [*spelling, left[0], right[0]],
+        *([near[offset]] for offset in (-2, -1, 1, 2)),
+        *([near[0], near[offset]] for offset in (-1, 1)),
+        [near[-1], near[0], near[1]],
+        *(side[:count] for side in (left, right) for count in (1, 2, 3)),
+    ]
+    return F.array(*(F.concat_ws(" ", F.lit(no), *parts) for no, parts in enumerate(templates)))

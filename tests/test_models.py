@@ -128,7 +128,8 @@ def test_names_are_found_in_held_out_cells(tagger, reviews):
 def test_names_are_found_whole_in_any_case_and_calendar_words_are_not(spark, tagger):
     texts = {
         "calendar": ["the invoice is due on Monday", "payment came in January", "DUE ON FRIDAY"],
-        "products": ["switched from Steel Kettle to Garden Chair", "Desk Lamp sold out"],
+        "products": ["switched from Steel Kettle to Garden Chair", "Duvil belsa tindol bude"],
+        "states": ["True", "open", "on hold", "KUR-00012", "ann.lee@example.com"],
         "mostly codes": [
             "Quoval Prindor asked for a new badge",
             "QUOVAL PRINDOR ASKED FOR A NEW BADGE",
@@ -152,7 +153,7 @@ def test_names_are_found_whole_in_any_case_and_calendar_words_are_not(spark, tag
     )
     assert_same_rows(
         entities.label_from_tags(cells, tags).select("column_name", "entity_label"),
-        [("calendar", "None"), ("products", "None"), ("mostly codes", "PERSON"), ("blank", "None")],
+        [(name, "PERSON" if name == "mostly codes" else "None") for name in texts],
     )
 
 
