@@ -1,14 +1,16 @@
 """Toxicity by compression: does a window compress better with a toxic or an ordinary dictionary?
 
-On raw text, chance matches of syllables drown the few toxic words. So each word is first recoded
-as two fixed-width codes, of its stem and of the whole word, and zstandard can match nothing less.
-Each class's dictionary is trained on that class's texts: it holds the codes that are typical of
-them and rare in the other class. The thresholds are calibrated on texts left out of the training.
+Each class has two zstandard dictionaries. One comes from zstandard's own trainer on windows of the
+class's raw text; it captures style and spelling, but chance matches of syllables drown a few toxic
+words. For the other, each word is recoded as two fixed-width codes, of its stem and of the whole
+word, so that nothing less can match; it holds the codes that are typical of the class. Thresholds
+and weights are calibrated on texts that the dictionaries have not seen.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ from lakegauge.llm.logistic import fit_logistic, sigmoid
 from lakegauge.toolkit.ordering import top_per_group
 
 SAMPLE_SIZE = 20_000
-DICTIONARY_CODES = 4096
+TRAINING_WINDOWS = 10_000
+DICTIONARY_BYTES = 32 * 1024
+DICTIONARY_CODES = DICTIONARY_BYTES // 8
 WINDOW_WORDS = 32
 STRETCH_WINDOWS = 8
 STEM_LETTERS = 5
@@ -37,39 +41,67 @@ SAVINGS_TRIED = range(1, 9)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 # Trailing zeros make every window compressible, or zstandard would store it as it is.
 _PADDING_WORDS = 4
-_RIDGE = np.array([0.01, 0.1, 0.1])
+_RIDGE = np.array([0.01, 0.1, 0.1, 10.0])
+_TRAINING_WINDOW_BYTES = (32, 1024)
+_FEWEST_TRAINING_WINDOWS = 64
 _COPY_SHINGLE_WORDS = 5
 
 
+@dataclass(frozen=True)
+class Savings:
+    """The bytes that the toxic dictionaries save on each window, and the texts' `offsets`."""
+
+    on_text: np.ndarray
+    on_codes: np.ndarray
+    offsets: np.ndarray
+
+    def per_text(self, numbers: np.ndarray) -> np.ndarray:
+        """The sums of the windows' numbers."""
+        return np.diff(offsets_of(numbers)[self.offsets])
+
+    def evidence(self, min_saving: int) -> np.ndarray:
+        """Per text: one, toxic windows overall and in the worst stretch, and the mean saving.
+
+        A loss counts as no saving, so that a text that neither class knows is not suspect.
+        """
+        toxic, n_windows = self.on_codes >= min_saving, np.diff(self.offsets)
+        before, text_ends = offsets_of(toxic), np.repeat(self.offsets[1:], n_windows)
+        stops = np.minimum(np.arange(len(toxic)) + STRETCH_WINDOWS, text_ends)
+        worst = np.maximum.reduceat(before[stops] - before[:-1], self.offsets[:-1])
+        density, saving = (self.per_text(own) / (n_windows + 1) for own in (toxic, self.on_text))
+        counts = np.sqrt([density * STRETCH_WINDOWS, worst])
+        return np.column_stack([np.ones(len(worst)), *counts, np.maximum(saving, 0)])
+
+
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two zstandard dictionaries."""
-
-    ordinary: bytes = b""
-    toxic: bytes = b""
-
-    def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that the toxic dictionary saves on each window, and the texts' offsets."""
-        codes, offsets = _word_codes(texts)
-        n_words = np.diff(offsets)
-        window_offsets = offsets_of(np.maximum(-(-n_words // WINDOW_WORDS), 1))
-        windows = np.zeros((window_offsets[-1], WINDOW_WORDS + _PADDING_WORDS, 2), codes.dtype)
-        slots = ranges(window_offsets[:-1] * WINDOW_WORDS, n_words)
-        windows[np.divmod(slots, WINDOW_WORDS)] = codes
-        ordinary, toxic = (
-            np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
-            for content in (self.ordinary, self.toxic)
-        )
-        return ordinary - toxic, window_offsets
+    """The ordinary and the toxic dictionary, for raw text and for word codes."""
+
+    of_text: tuple[bytes, ...] = (b"", b"")
+    of_codes: tuple[bytes, ...] = (b"", b"")
+
+    def savings(self, texts: pa.Array) -> Savings:
+        """Compress every window of the texts with every dictionary."""
+
+        def saved(windows: np.ndarray, contents: tuple[bytes, ...]) -> np.ndarray:
+            ordinary, toxic = (
+                np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
+                for content in contents
+            )
+            return ordinary - toxic
+
+        windows, offsets = _windows(texts)
+        on_text = saved(_spelt(windows).to_numpy(zero_copy_only=False), self.of_text)
+        return Savings(on_text, saved(_coded(windows), self.of_codes), offsets)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A window is toxic from `min_saving` bytes; `weights` turn a text's windows into a score."""
+    """A window is toxic from `min_saving` bytes; `weights` turn a text's evidence into a score."""
 
     dictionaries: Dictionaries = Dictionaries()
     min_saving: int = 1
-    weights: tuple[float, ...] = (-10.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (-10.0, 0.0, 0.0, 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,10 +113,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            savings, offsets = model.dictionaries.savings(batch["text"])
-            toxic = savings >= model.min_saving
-            scores = sigmoid(_evidence(toxic, offsets) @ model.weights)
-            yield batch["doc_id"], scores, np.diff(offsets), np.diff(offsets_of(toxic)[offsets])
+            savings = model.dictionaries.savings(batch["text"])
+            scores = sigmoid(savings.evidence(model.min_saving) @ model.weights)
+            toxic_windows = savings.per_text(savings.on_codes >= model.min_saving)
+            yield batch["doc_id"], scores, np.diff(savings.offsets), toxic_windows
 
     schema = "doc_id long, score double, n_windows long, toxic_windows long"
     return map_texts(docs.select("doc_id", "text"), score, schema)
@@ -101,7 +133,8 @@ def train_toxicity_model(
     sample = stored(_sample(docs, labels, sample_size), "toxicity-sample")
     if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    *without_fold, complete = _train_dictionaries(sample)
+    trained = map(Dictionaries, _text_dictionaries(sample), _code_dictionaries(sample))
+    *without_fold, complete = trained
     return ToxicityModel(complete, *_calibrate(sample, without_fold))
 
 
@@ -129,12 +162,39 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
-    """The dictionaries of the sample without each fold in turn, and then of all of it."""
+def _text_dictionaries(sample: DataFrame) -> list[tuple[bytes, ...]]:
+    """Both classes' dictionaries without each fold in turn, and then from all of the sample."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            windows, offsets = _windows(batch["text"])
+            rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
+            yield batch["toxic"].take(rows), batch["fold"].take(rows), _spelt(windows)
+
+    def trained(left_out: int) -> tuple[bytes, ...]:
+        """Both learn from equally many windows, or the larger class would win on any text."""
+        used = [row for row in drawn if row.fold != left_out]
+        classes = [[bytes(row.window) for row in used if row.toxic == toxic] for toxic in (0, 1)]
+        count = min(map(len, classes))
+        if count < _FEWEST_TRAINING_WINDOWS:
+            return b"", b""
+        size = min(DICTIONARY_BYTES, count * _TRAINING_WINDOW_BYTES[0] // 2)
+        train = partial(zstandard.train_dictionary, size, k=64, d=8)
+        return tuple(train(own[:count]).as_bytes() for own in classes)
+
+    windows = map_texts(sample, cut, "toxic int, fold int, window binary")
+    windows = windows.where(F.length("window").between(*_TRAINING_WINDOW_BYTES))
+    drawn = bounded_sample(windows, TRAINING_WINDOWS, F.col("toxic") == 1).collect()
+    drawn.sort(key=lambda row: (xxhash.xxh3_64_intdigest(row.window), row))
+    return [trained(left_out) for left_out in range(FOLDS + 1)]
+
+
+def _code_dictionaries(sample: DataFrame) -> list[tuple[bytes, ...]]:
+    """Both classes' typical codes without each fold in turn, and then from all of the sample."""
 
     def distinct_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            codes, offsets = _word_codes(batch["text"])
+            codes, offsets = _word_codes(split_words(batch["text"]))
             rows = np.repeat(np.arange(len(batch)), 2 * np.diff(offsets))
             pairs = pa.table({"row": rows, "code": codes.ravel()})
             pairs = pairs.group_by(["row", "code"], use_threads=False).aggregate([])
@@ -170,7 +230,7 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     top = top_per_group(typical, ["training", "toxic"], order, DICTIONARY_CODES, "rank")
     gathered = top.groupBy("training", "toxic").agg(F.sort_array(F.collect_list("code"))).collect()
     contents = {(k, toxic): np.array(codes, "<i8").tobytes() for k, toxic, codes in gathered}
-    return [Dictionaries(*(contents.get((k, toxic), b"") for toxic in (0, 1))) for k in trainings]
+    return [(contents.get((k, 0), b""), contents.get((k, 1), b"")) for k in trainings]
 
 
 def _calibrate(
@@ -183,8 +243,8 @@ def _calibrate(
             for fold, dictionaries in enumerate(without_fold):
                 unseen = batch.filter(pc.equal(batch["fold"], fold))
                 if len(unseen):
-                    savings, offsets = dictionaries.savings(unseen["text"])
-                    tried = [_evidence(savings >= least, offsets) for least in SAVINGS_TRIED]
+                    savings = dictionaries.savings(unseen["text"])
+                    tried = [savings.evidence(least) for least in SAVINGS_TRIED]
                     yield unseen["toxic"], list(np.hstack(tried))
 
     measured = map_texts(sample, measure, "toxic int, evidence array<double>")
@@ -198,17 +258,29 @@ def _calibrate(
     return best, tuple(fits[best][0].tolist())
 
 
-def _evidence(toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text: one, how dense its toxic windows are, and how many its worst stretch has."""
-    n_windows, before = np.diff(offsets), offsets_of(toxic)
-    stops = np.minimum(np.arange(len(toxic)) + STRETCH_WINDOWS, np.repeat(offsets[1:], n_windows))
-    worst = np.maximum.reduceat(before[stops] - before[:-1], offsets[:-1])
-    density = np.diff(before[offsets]) / (n_windows + 1)
-    return np.sqrt(np.column_stack([np.ones(len(worst)), density * STRETCH_WINDOWS, worst]))
+def _windows(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """The words of consecutive windows, at least one per text, and the texts' offsets."""
+    lists = split_words(texts)
+    word_offsets = list_offsets(lists)
+    counts = np.maximum(-(-np.diff(word_offsets) // WINDOW_WORDS), 1)
+    starts = np.repeat(word_offsets[:-1], counts) + ranges(0, counts) * WINDOW_WORDS
+    windows = pa.ListArray.from_arrays(np.append(starts, word_offsets[-1]), lists.flatten())
+    return windows, offsets_of(counts)
+
 
+def _spelt(windows: pa.ListArray) -> pa.Array:
+    return pc.binary_join(windows, " ").cast(pa.binary())
 
-def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of every word's stem and of the word, in lower case, and the texts' offsets."""
+
+def _coded(windows: pa.ListArray) -> np.ndarray:
+    codes, offsets = _word_codes(windows)
+    padded = np.zeros((len(windows), WINDOW_WORDS + _PADDING_WORDS, 2), codes.dtype)
+    padded[np.arange(padded.shape[1]) < np.diff(offsets)[:, None]] = codes
+    return padded
+
+
+def _word_codes(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of every word's stem and of the word, in lower case, and the lists' offsets."""
 
     def codes(terms: pa.Array, seed: int) -> np.ndarray:
         coded = terms.cast(pa.binary()).dictionary_encode()
@@ -216,7 +288,6 @@ def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         digests = b"".join([xxhash.xxh3_64_digest(term, seed) for term in distinct])
         return np.frombuffer(digests, "<i8")[coded.indices.to_numpy()]
 
-    lists = split_words(texts)
     spelt = lists.flatten().dictionary_encode()
     bare = pc.utf8_trim(pc.utf8_lower(spelt.dictionary), _PUNCTUATION)
     stems = pc.utf8_slice_codeunits(bare, 0, STEM_LETTERS)
@@ -228,6 +299,6 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=17, min_match=5
     )
-    dictionary = zstandard.ZstdCompressionDict(content + bytes(16), zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + bytes(16))
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

@@ -15,15 +15,16 @@ from tests.llm.helpers import LONG_TEXT, ODD_ROWS, corpus
 INSULTS = ["grubnik", "snarfwit", "plonkard"]
 
 
-def text_with(rng, insults):
+def text_with(rng, insults=0, disguised=0):
     words = [f"w{rng.randrange(500)}" for _ in range(150)] + rng.choices(INSULTS, k=insults)
+    words += [f"{rng.randrange(10**6)}muckle-headed-drossling" for _ in range(disguised)]
     return " ".join(rng.sample(words, len(words)))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(6)
-    rows = [(doc_id, text_with(rng, 4 * (doc_id % 4 == 0))) for doc_id in range(200)]
+    rows = [(no, text_with(rng, 4 * (no % 8 == 0), 6 * (no % 8 == 4))) for no in range(200)]
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)]
     labels += [(0, 0), (1, None), (None, 1), (901, 0), (906, 0), (5000, 1)]
     marked = spark.createDataFrame(labels, "doc_id long, toxic int")
@@ -39,6 +40,12 @@ def test_insults_count_in_any_case_and_at_the_end_of_a_long_text(spark, model):
     assert {row.doc_id for row in scores if row.score >= 0.5} == {0, 1}
 
 
+def test_a_spelling_is_learnt_even_if_no_word_comes_twice(spark, model):
+    docs = corpus(spark, [(1, text_with(random.Random(8), disguised=6))])
+    (row,) = score_toxicity(docs, model).collect()
+    assert row.score > 0.5 and row.toxic_windows == 0
+
+
 def test_nothing_is_learnt_from_one_class_or_from_no_rows(spark):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
     for rows in ([(1, "grubnik")], []):
