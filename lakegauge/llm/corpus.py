@@ -28,8 +28,8 @@ def language() -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of characters between ASCII white space, which is all that Java's class holds."""
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def without_white_space(text: Column) -> Column:

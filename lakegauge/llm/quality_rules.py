@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegauge.functions.arrays import let
 from lakegauge.llm.corpus import WHITE_SPACE, WORD, language, stored, text_or_empty, words
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.ordering import top_per_group
@@ -73,7 +74,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     distances = join_lookup(histograms, references, ["lang"], ["doc_id"], "left").withColumns(
         {
-            "character_distance": _distance("classes", "usual_classes", rules.min_sample_characters),
+            "character_distance": _distance(
+                "classes", "usual_classes", rules.min_sample_characters
+            ),
             "word_distance": _distance("word_counts", "usual_words", rules.min_sample_words),
         }
     )
@@ -87,12 +90,13 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def common_words(texts: DataFrame, size: int) -> DataFrame:
-    """Each `lang` with its `common` words, by falling count and then by spelling."""
+    """Each `lang` with its `common` words, by falling count, and the bytes of the longest."""
     counts = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
     counts = counts.groupBy("lang", "word").count()
     top = top_per_group(counts, ["lang"], [F.desc("count"), "word"], size, "rank")
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
-    return top.groupBy("lang").agg(ranked["word"].alias("common"))
+    longest = F.max(F.octet_length("word"))
+    return top.groupBy("lang").agg(ranked["word"].alias("common"), longest.alias("longest_common"))
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:
@@ -167,16 +171,19 @@ def _beside_a_twin(items: str, key: Callable[[Column], Column]) -> Column:
 
 def _with_word_counts(rows: DataFrame, size: int) -> DataFrame:
     """Add `word_counts`: how often each of the `common` words occurs, and then all others."""
-    ranks = F.transform("words", lambda word: F.array_position("common", word))
-    # With every rank added once, the first places of consecutive ranks are its count plus one apart.
+    short = F.filter("words", lambda word: F.octet_length(word) <= F.col("longest_common"))
+    ranks = F.transform(short, lambda word: F.array_position("common", word))
+    # With each rank added once, a rank starts its count plus one places before the next does.
     every_rank = F.sequence(F.lit(1).cast("long"), F.lit(size + 1))
-    ordered = F.sort_array(F.concat(F.array_remove(ranks, 0), every_rank))
     counts = F.transform(
-        F.slice(every_rank, 1, size),
-        lambda rank: F.array_position("ranks", rank + 1) - F.array_position("ranks", rank) - 1,
+        F.slice("starts", 1, size), lambda start, at: F.col("starts")[at + 1] - start - 1
     )
     others = F.col("n_words") - (F.size("ranks") - size - 1)
-    return rows.withColumn("ranks", ordered).withColumn("word_counts", F.array_append(counts, others))
+    return (
+        rows.withColumn("ranks", F.sort_array(F.concat(F.array_remove(ranks, 0), every_rank)))
+        .withColumn("starts", F.transform(every_rank, lambda rank: F.array_position("ranks", rank)))
+        .withColumn("word_counts", F.array_append(counts, others))
+    )
 
 
 def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
@@ -213,17 +220,21 @@ def _distance(counts: str, usual: str, min_sample: int) -> Column:
     The divergence that a true sample of this size shows by chance is taken off first, so that
     short texts are not at a disadvantage.
     """
-    total = _total(counts)
 
-    def term(count: Column, expected: Column) -> Column:
-        seen = count / total
-        middle = (seen + expected) / 2
-        return sum(F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0) for p in (seen, expected)) / 2
+    def term(seen: Column, expected: Column) -> Column:
+        halves = (
+            F.when(share > 0, share * F.log2(2 * share / (seen + expected))).otherwise(0.0)
+            for share in (seen, expected)
+        )
+        return sum(halves) / 2
+
+    def of_sample(total: Column) -> Column:
+        terms = F.zip_with(counts, usual, lambda count, expected: term(count / total, expected))
+        by_chance = (F.size(counts) - 1) / (8 * math.log(2) * total)
+        measurable = (total >= max(min_sample, 1)) & F.isnotnull(usual)
+        return F.when(measurable, F.sqrt(F.greatest(_total(terms) - by_chance, F.lit(0.0))))
 
-    divergence = _total(F.zip_with(counts, usual, term))
-    by_chance = (F.size(counts) - 1) / (8 * math.log(2) * total)
-    measurable = (total >= max(min_sample, 1)) & F.isnotnull(usual)
-    return F.when(measurable, F.sqrt(F.greatest(divergence - by_chance, F.lit(0.0))))
+    return let(_total(counts), of_sample)
 
 
 def _total(numbers: Column | str) -> Column:
