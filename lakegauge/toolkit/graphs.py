@@ -92,7 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = leaders.withColumnRenamed("leader", "component")
         else:
             labels = materialize(_follow(labels, "component", leaders), "labels")
-        merged = _follow(_follow(remaining, "source", leaders), "target", leaders)
+        merged = _follow(_follow(remaining, "source", leaders).distinct(), "target", leaders)
         remaining = materialize(merged.where("source != target").distinct(), "edges")
         if remaining.isEmpty():
             return labels
