@@ -33,6 +33,7 @@ from lakegauge.toolkit.sizing import shuffle_partitions
 
 FOLDS = 2
 BLOCK_BYTES = 20 * 1024**2
+VOCABULARY_WORD_BYTES = 64
 
 _START, _END, _FIRST_REPEAT = range(3)
 _REPEATS = 8
@@ -139,8 +140,13 @@ def classify_quality(
 
 
 def commonest_words(docs: DataFrame, size: int) -> Vocabulary:
-    """The `size` commonest words of all documents; ties go by spelling."""
-    counts = docs.select(F.explode(words(text_or_empty())).alias("word")).groupBy("word").count()
+    """The `size` commonest words of all documents; ties go by spelling.
+
+    Words beyond `VOCABULARY_WORD_BYTES` are left to their classes, which bounds what tasks get.
+    """
+    every_word = docs.select(F.explode(words(text_or_empty())).alias("word"))
+    eligible = every_word.where(F.octet_length("word") <= VOCABULARY_WORD_BYTES)
+    counts = eligible.groupBy("word").count()
     top = stored(counts.orderBy(F.desc("count"), "word").limit(size), "vocabulary")
     return Vocabulary(tuple(sorted(row.word for row in top.collect())))
 
