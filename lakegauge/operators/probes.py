@@ -14,10 +14,11 @@ from lakegauge.toolkit.sizing import fits_broadcast
 def matching_rows(table: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
     """The rows of `table`, repeats included, whose text in `column` occurs in the other column."""
     probe = _distinct_values(other, other_column).toDF("_value")
+    # Salting by the source partition also parts the repeats of a single row.
     keyed = table.withColumns(
-        {"_value": literal_column(column).cast("string"), "_row": F.to_json(F.struct("*"))}
+        {"_value": literal_column(column).cast("string"), "_part": F.spark_partition_id()}
     )
-    return join_lookup(keyed, probe, ["_value"], ["_row"], "left_semi").drop("_value", "_row")
+    return join_lookup(keyed, probe, ["_value"], ["_part"], "left_semi").drop("_value", "_part")
 
 
 def joinable_columns(lake: Lake, table: DataFrame, column: str) -> DataFrame:
