@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving time shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
         "spark.log.level": "ERROR",
     }
     return build_session(f"local[*, {TASK_ATTEMPTS}]", settings)
