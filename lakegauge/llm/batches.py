@@ -95,7 +95,10 @@ def binary_cells(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def _slices(texts: pa.Array, batch_bytes: int) -> list[slice]:
+def _slices(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // batch_bytes, prepend=-1)).tolist()
-    return list(itertools.starmap(slice, itertools.pairwise([*cuts, len(texts)])))
+    for start, stop in itertools.pairwise([*cuts, len(texts)]):
+        yield slice(start, stop)
+        # Arrow keeps freed memory for itself, where numpy and later tasks cannot use it.
+        pa.default_memory_pool().release_unused()
