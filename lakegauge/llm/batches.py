@@ -39,6 +39,22 @@ def map_texts(
     return docs.withColumn("text", F.make_valid_utf8(text_or_empty())).mapInArrow(in_slices, result)
 
 
+def map_rows(
+    rows: DataFrame, work: Callable[[pa.StructScalar], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Give `work` one row at a time, for rows that each pack a whole block or shard."""
+    result = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result)
+
+    def row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            for columns in work(row):
+                yield pa.record_batch(list(columns), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(row_by_row, result)
+
+
 def per_text(work: Callable[[pa.Array], pa.Array | list], result_type: str) -> Column:
     """A column that `work` computes from the `text` column, whose batches are as in `map_texts`."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

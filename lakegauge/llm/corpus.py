@@ -15,6 +15,8 @@ UNKNOWN_LANGUAGE = "und"
 
 _ROW_GROUP_BYTES = 128 * 1024**2
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Parquet would buffer a hundred rows, however large, before it first looks at their size.
+_LARGE_CELLS = {"parquet.page.size.row.check.min": "4"}
 
 
 def text_or_empty() -> Column:
@@ -49,15 +51,19 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder, compressed, and return a reader of that table.
+    """Write `rows` to a new table in the shared folder, as `stored_at` does."""
+    return stored_at(rows, scratch_path(rows.sparkSession, label))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new table, compressed, and return a reader of that table.
 
     Nothing will be recomputed from the shuffles that led to the table, so Spark is told to release
     them at once. A job then needs scratch space for its largest step, not for the sum of all.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
     with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, mode="errorifexists", compression="zstd")
+        rows.write.options(**_LARGE_CELLS).parquet(path, mode="errorifexists", compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

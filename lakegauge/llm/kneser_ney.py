@@ -1,48 +1,89 @@
-"""Interpolated modified Kneser-Ney probabilities, from joins of count tables.
+"""An interpolated modified Kneser-Ney model of words, held in sharded count tables.
 
-See Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998. An
-n-gram is a number whose digits, in base `alphabet`, are its tokens. The tables stay sharded over
-the cluster. A context or a suffix has at most `alphabet` rows, so no key is hot.
+See Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998.
+Every word and n-gram of the training text is counted, and none is pruned. The tables are sharded
+by a hash of the whole n-gram and are never broadcast or collected. A block of texts sends each of
+its distinct n-grams once, in training as in scoring, so common words make no shard hot.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.corpus import stored
+from lakegauge.llm import grams
+from lakegauge.llm.batches import (
+    Columns,
+    binary_cells,
+    list_offsets,
+    map_rows,
+    map_texts,
+    offsets_of,
+    raw_bytes,
+)
+from lakegauge.llm.corpus import stored, stored_at
+from lakegauge.toolkit.scratch import scratch_path, scratch_scope
 
+BLOCK_BYTES = 4 * 1024**2
 # For counts of one, two and more, where there are too few rare n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The lowest order is mixed with an even distribution over the known words and so many others.
+UNKNOWN_WORDS = 10**7
+
+# In training, an entry is an n-gram's tokens followed by these tallies: its own count, and then,
+# of the n-grams that extend it by a word, the sum of their counts and that of their discounts.
+# Nothing extends an n-gram of the highest order, so it has only the first.
+_TALLIES = ("count", "total", "freed")
+# Discounts are summed in whole parts of one, which add up alike in any order.
+_PARTS = 2**24
+_SHARD = ["length", "shard"]
+_ROUTE = "block long, length int, shard int"
+
+Discounts = tuple[float, float, float]
 
 
-def probabilities(counts: DataFrame, order: int, alphabet: int, models: int = 1) -> DataFrame:
-    """Each `model` and `gram` of `counts` with the `probability` of its last token after the rest.
+@dataclass(frozen=True)
+class Model:
+    """`counts` has a row for each n-gram `length` and `shard`, whose `entries` are a packed table.
 
-    `counts` has one row per `model` (numbered from 0) and `gram`, with its `count` in that model's
-    training text. To ask for an n-gram that the training text lacks, list it with a count of zero.
+    It holds each n-gram's `key` and discounted `count`, and its `total` and `freed` as a context.
     """
-    counts = stored(counts, "gram-counts")
-    discount = _discount(counts, models)
-    if order == 1:
-        rows = counts.withColumn("lower", F.lit(1 / alphabet))
-    else:
-        rows = counts.withColumn("suffix", F.col("gram") % alphabet ** (order - 1))
-        continuations = rows.groupBy("model", F.col("suffix").alias("gram")).agg(
-            F.count_if(F.col("count") > 0).alias("count")
-        )
-        shorter = probabilities(continuations, order - 1, alphabet, models)
-        rows = rows.join(shorter.toDF("model", "suffix", "lower"), ["model", "suffix"])
-
-    context = Window.partitionBy("model", "context")
-    rows = rows.withColumn("context", F.call_function("div", F.col("gram"), F.lit(alphabet)))
-    rows = rows.withColumns(
-        {"total": F.sum("count").over(context), "freed": F.sum(discount).over(context)}
-    )
-    mixed = (F.col("count") - discount + F.col("freed") * F.col("lower")) / F.col("total")
-    probability = F.when(F.col("total") > 0, mixed).otherwise(F.col("lower"))
-    return rows.select("model", "gram", probability.alias("probability"))
-
-
-def estimate_discounts(seen: list[int]) -> tuple[float, ...]:
+
+    order: int
+    shards: int
+    counts: DataFrame
+
+
+def train(texts: DataFrame, order: int, shards: int) -> Model:
+    """Count the n-grams of every `text`. Allow one shard for about `BLOCK_BYTES` of text.
+
+    Below the highest order, an n-gram's count is the number of distinct words seen before it.
+    """
+    if order < 1:
+        raise ValueError("The order of an n-gram model is at least one")
+    spark = texts.sparkSession
+    path = scratch_path(spark, "gram-counts")
+    # The count of the empty n-gram is the size of the vocabulary, which is not discounted.
+    discounts = {0: (0.0, 0.0, 0.0)}
+    with scratch_scope(spark):
+        level = levels = _level(_longest_grams(texts, order, shards), order, _TALLIES[:1])
+        for length in range(order, 0, -1):
+            seen = level.select(*(F.sum(F.col("rare")[k]) for k in range(4))).first()
+            discounts[length] = estimate_discounts(list(seen))
+            # An n-gram gives two entries; by halves they need no more space than the step before.
+            waves = 2 if length > 2 else 1
+            sent = functools.partial(_shorter_grams, level, discounts[length], shards, waves=waves)
+            parts = [_level(sent(wave), length - 1) for wave in range(waves)]
+            level = functools.reduce(DataFrame.union, parts)
+            levels = levels.union(level)
+        return Model(order, shards, stored_at(_discounted(levels, discounts), path))
+
+
+def estimate_discounts(seen: list[int]) -> Discounts:
     """The three discounts, from the numbers of n-grams seen once, twice, three and four times."""
     if not all(seen):
         return FALLBACK_DISCOUNTS
@@ -51,11 +92,173 @@ def estimate_discounts(seen: list[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame, models: int) -> Column:
-    rare = counts.where(F.col("count").between(1, 4)).groupBy("model", "count").agg(F.count("*"))
-    seen = {(model, count): grams for model, count, grams in rare.collect()}
-    table = [
-        [0.0, *estimate_discounts([seen.get((model, count), 0) for count in (1, 2, 3, 4)])]
-        for model in range(models)
-    ]
-    return F.lit(table)[F.col("model")][F.least("count", F.lit(3))]
+def score(texts: DataFrame, model: Model) -> DataFrame:
+    """For every row of `doc_id`, `lang` and `text`: the first two, `n_words` and `perplexity`.
+
+    Blocks of texts are joined with the shards for the weights of their n-grams. A shard answers
+    all of them at once, so one call should bring no more than about `BLOCK_BYTES` of text for each
+    shard. A text without words has no perplexity.
+    """
+    order, shards = model.order, model.shards
+
+    def ask(block: pa.StructScalar) -> Iterator[Columns]:
+        (tokens,) = grams.unpacked(block["tokens"])
+        for length in range(order + 1):
+            keys = np.sort(grams.keys_of(grams.ending_at_each(tokens, length)))
+            keys = keys[grams.run_starts(keys)]
+            shard, cells = grams.cells_by_shard(keys, keys, shards)
+            yield pa.repeat(block["block"], len(shard)), np.full(len(shard), length), shard, cells
+
+    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        data, offsets = raw_bytes(asked["keys"].combine_chunks())
+        keys = data.view(np.uint64)
+        width = 1 if order in asked["length"][:1].to_pylist() else len(_TALLIES)
+        weights = np.zeros((len(keys), width), np.float32)
+        if len(counts) and len(keys):
+            held, *columns = grams.unpacked(counts["entries"][0])
+            places = np.searchsorted(held[:-1], keys)
+            known = held.take(places) == keys
+            for own, column in zip(weights.T, columns, strict=True):
+                np.multiply(column.take(places), known, out=own)
+        cells = binary_cells(weights.ravel(), offsets // keys.itemsize * width)
+        return asked.drop_columns("keys").append_column("weights", cells)
+
+    def measure(block: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = pa.Table.from_struct_array(block["documents"][0].values)
+        events = documents["n_words"].to_numpy() + 1
+        (tokens,) = grams.unpacked(block["tokens"][0])
+        lists = pa.ListArray.from_arrays(offsets_of(events + order - 1), tokens)
+        likelihoods = _probabilities(tokens, answers, order)[grams.predicted_places(lists, order)]
+        costs = np.add.reduceat(-np.log(likelihoods), offsets_of(events)[:-1]) / events
+        return documents.append_column("perplexity", pa.array(np.exp(costs), mask=events == 1))
+
+    blocks = stored(_blocks(texts, order), "token-blocks")
+    asked = map_rows(blocks.drop("documents"), ask, f"{_ROUTE}, keys binary")
+    met = asked.groupBy(*_SHARD).cogroup(model.counts.groupBy(*_SHARD))
+    answers = met.applyInArrow(answer, f"{_ROUTE}, weights binary")
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    schema = "doc_id long, lang string, n_words long, perplexity double"
+    return together.applyInArrow(measure, schema)
+
+
+def _longest_grams(texts: DataFrame, order: int, shards: int) -> DataFrame:
+    """The `entries` that each block of texts adds to each `shard` of the highest order."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            tokens = grams.tokenize(batch["text"], order)
+            every_gram = grams.ending_at_each(tokens.values.to_numpy(), order)
+            places = grams.predicted_places(tokens, order)
+            keys = grams.keys_of(every_gram).take(places)
+            by_key, firsts = grams.grouped(keys)
+            chosen, counts = by_key.take(firsts), np.diff(firsts, append=len(keys))
+            entries = np.column_stack([every_gram[places.take(chosen)], counts.view(np.uint64)])
+            yield grams.cells_by_shard(keys.take(chosen), entries, shards)
+
+    return map_texts(texts.select("text"), count, "shard int, entries binary", BLOCK_BYTES)
+
+
+def _shorter_grams(
+    level: DataFrame, discounts: Discounts, shards: int, wave: int, waves: int
+) -> DataFrame:
+    """The `entries` that a level's n-grams add to their suffixes and contexts, in some shards."""
+    in_parts = np.rint(np.multiply([0, *discounts], _PARTS)).astype(np.uint64)
+
+    def shorten(shard: pa.StructScalar) -> Iterator[Columns]:
+        *tokens, count = grams.unpacked(shard["entries"])[: shard["length"].as_py() + 1]
+        nothing, freed = np.zeros_like(count), in_parts.take(count.view(np.int64), mode="clip")
+        as_suffix = [*tokens[1:], np.sign(count), nothing, nothing]
+        as_context = [*tokens[:-1], nothing, count, freed]
+        length = len(tokens) - 1
+        entries = np.concatenate([due(columns, length) for columns in (as_suffix, as_context)])
+        if len(entries):
+            yield grams.cells_by_shard(*_summed(entries, length), shards)
+
+    def due(columns: list[np.ndarray], length: int) -> np.ndarray:
+        rows = np.flatnonzero(grams.shard_of(_keys(columns, length), shards) % waves == wave)
+        return np.column_stack([column.take(rows) for column in columns])
+
+    return map_rows(level.select("length", "entries"), shorten, "shard int, entries binary")
+
+
+def _level(cells: DataFrame, length: int, tallies: tuple[str, ...] = _TALLIES) -> DataFrame:
+    """Sum each shard's entries. `rare` tells how many of them have a count of one to four."""
+    names = [*(f"token_{place}" for place in range(length)), *tallies]
+
+    def merge(parts: pa.Table) -> pa.Table:
+        data, _ = raw_bytes(parts["entries"].combine_chunks())
+        _, entries = _summed(data.view(np.uint64).reshape(-1, len(names)), length)
+        columns = list(np.ascontiguousarray(entries.T))
+        rare = [np.count_nonzero(columns[length] == count) for count in (1, 2, 3, 4)]
+        cell = grams.packed(pa.table(columns, names))
+        return pa.table({"shard": parts["shard"][:1], "rare": [rare], "entries": [cell]})
+
+    schema = "shard int, rare array<long>, entries binary"
+    merged = cells.groupBy("shard").applyInArrow(merge, schema)
+    return stored(merged.withColumn("length", F.lit(length)), "grams")
+
+
+def _summed(entries: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys of the distinct n-grams, and for each one entry with summed tallies."""
+    keys = grams.keys_of(entries[:, :length])
+    by_key, firsts = grams.grouped(keys)
+    ordered = entries.take(by_key, axis=0)
+    summed = ordered.take(firsts, axis=0)
+    for tally in range(length, entries.shape[1]):
+        summed[:, tally] = np.add.reduceat(ordered[:, tally], firsts)
+    return keys.take(by_key.take(firsts)), summed
+
+
+def _keys(columns: list[np.ndarray], length: int) -> np.ndarray:
+    return grams.keys_of(np.array(columns[:length], np.uint64).reshape(length, len(columns[0])).T)
+
+
+def _discounted(levels: DataFrame, discounts: dict[int, Discounts]) -> DataFrame:
+    """The shards of all levels as `Model` holds them."""
+
+    def finish(shard: pa.StructScalar) -> Iterator[Columns]:
+        columns, length = grams.unpacked(shard["entries"]), shard["length"].as_py()
+        weights = dict(zip(_TALLIES, columns[length:], strict=False))
+        count = weights["count"].view(np.int64)
+        weights["count"] = count - np.take([0, *discounts[length]], count, mode="clip")
+        if "freed" in weights:
+            weights["freed"] = weights["freed"] / _PARTS
+        weights = {name: column.astype(np.float32) for name, column in weights.items()}
+        table = pa.table({"key": _keys(columns, length), **weights})
+        yield [length], [shard["shard"].as_py()], [grams.packed(table)]
+
+    return map_rows(levels.drop("rare"), finish, "length int, shard int, entries binary")
+
+
+def _blocks(texts: DataFrame, order: int) -> DataFrame:
+    """A row for each `block` of texts, with its `documents` and all their `tokens`."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            tokens = grams.tokenize(batch["text"], order)
+            n_words = pa.array(np.diff(list_offsets(tokens)) - order)
+            rows = batch.drop_columns("text").append_column("n_words", n_words).to_struct_array()
+            documents = pa.ListArray.from_arrays([0, len(rows)], rows)
+            yield documents, [grams.packed(pa.table({"token": tokens.values}))]
+
+    schema = "documents array<struct<doc_id: long, lang: string, n_words: long>>, tokens binary"
+    blocks = map_texts(texts.select("doc_id", "lang", "text"), encode, schema, BLOCK_BYTES)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _probabilities(tokens: np.ndarray, answers: pa.Table, order: int) -> np.ndarray:
+    """The probability of each token after those before it, from the weights of all n-grams."""
+    cells = answers.sort_by([(name, "ascending") for name in _SHARD])["weights"].combine_chunks()
+    # The empty n-gram comes first, and then each length's n-grams in the order of their keys.
+    (vocabulary, *context), rest = np.split(raw_bytes(cells)[0].view(np.float32), [len(_TALLIES)])
+    probabilities = np.full(len(tokens), 1 / (float(vocabulary) + UNKNOWN_WORDS))
+    for length in range(1, order + 1):
+        by_key, firsts = grams.grouped(grams.keys_of(grams.ending_at_each(tokens, length)))
+        places = np.empty(len(tokens), np.int32)
+        places[by_key] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(tokens)))
+        weights, rest = np.split(rest, [len(firsts) * len(_TALLIES)])
+        count, *as_context = weights.reshape(len(firsts), -1).take(places, axis=0).T
+        total, freed = context
+        np.divide(count + freed * probabilities, total, out=probabilities, where=total > 0)
+        context = [np.roll(weight, 1) for weight in as_context]
+    return probabilities

@@ -1,261 +1,120 @@
-"""A quality classifier: the perplexity of each document under an n-gram model of trusted text.
-
-The model is class-based. The corpus's commonest words are tokens of their own. Any other word is
-the class of its case and closing punctuation, and a word that repeats the one before it is the
-class of its place in that run. So the model judges how a text is written, not what it is about.
-
-Documents are dealt into blocks. A block looks each of its distinct n-grams up once, by a join with
-the sharded count tables, which cover all trusted documents and are never broadcast or collected.
-"""
+"""A quality classifier: the perplexity of each document under an n-gram model of trusted text."""
 
+import functools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegauge.llm import kneser_ney
-from lakegauge.llm.batches import (
-    Columns,
-    binary_cells,
-    list_offsets,
-    map_texts,
-    raw_bytes,
-    split_words,
-)
-from lakegauge.llm.corpus import language, stored, text_or_empty, words
+from lakegauge.llm.corpus import language, stored, stored_at, text_or_empty
 from lakegauge.toolkit.joins import join_lookup
-from lakegauge.toolkit.sizing import shuffle_partitions
+from lakegauge.toolkit.scratch import scratch_path, scratch_scope
 
+ORDER = 3
 FOLDS = 2
-BLOCK_BYTES = 20 * 1024**2
-VOCABULARY_WORD_BYTES = 64
+WAVES = 6
 
-_START, _END, _FIRST_REPEAT = range(3)
-_REPEATS = 8
-_CASES = ("utf8_is_lower", "utf8_is_title", "utf8_is_upper")
-_ENDINGS = (r"[\pL\pN]$", r"[\pL\pN][.!?]$", r"[\pL\pN][,;:]$")
-_FIRST_CLASS = _FIRST_REPEAT + _REPEATS
-_FIRST_WORD = _FIRST_CLASS + (len(_CASES) + 1) * (len(_ENDINGS) + 1)
 _BINS_PER_NAT = 100
 
 
 @dataclass(frozen=True)
 class PerplexityLimits:
-    """A language's range: two quantiles of its trusted documents, widened by `tolerance`.
+    """A language's threshold: a quantile of its trusted documents, raised by `tolerance`.
 
-    The mean cost of n words strays by chance, so it may be `chance_nats` / sqrt(n) further out.
+    The mean cost of n words strays by chance, so it may be `chance_nats` / sqrt(n) higher still.
     """
 
-    low_quantile: float = 0.01
-    high_quantile: float = 0.99
+    quantile: float = 0.99
     tolerance: float = 1.25
     chance_nats: float = 6.0
     min_documents: int = 30
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The words that are tokens of their own."""
-
-    words: tuple[str, ...]
-
-    @property
-    def alphabet(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    @property
-    def token_type(self) -> np.dtype:
-        return np.min_scalar_type(self.alphabet)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The tokens of each text, one per word, packed into a binary cell."""
-        lists = split_words(texts)
-        offsets, coded = list_offsets(lists), lists.flatten().dictionary_encode()
-        distinct, indices = coded.dictionary, coded.indices.to_numpy()
-        case = _first_that_holds([pc.call_function(test, [distinct]) for test in _CASES])
-        tails = pc.utf8_slice_codeunits(distinct, -2)
-        ending = _first_that_holds([pc.match_substring_regex(tails, end) for end in _ENDINGS])
-        rank = pc.index_in(distinct, pa.array(self.words, pa.string())).fill_null(-1).to_numpy()
-        classes = _FIRST_CLASS + case * (len(_ENDINGS) + 1) + ending
-        tokens = np.where(rank >= 0, _FIRST_WORD + rank, classes).astype(self.token_type)[indices]
-
-        repeats = np.setdiff1d(np.flatnonzero(np.diff(indices, prepend=-1) == 0), offsets)
-        run_starts = np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0)
-        place = repeats - np.maximum.accumulate(run_starts)
-        tokens[repeats] = _FIRST_REPEAT + np.minimum(place, _REPEATS - 1)
-        return binary_cells(tokens, offsets)
-
-    def grams(self, cells: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each token and at each text's end, and the texts' offsets."""
-        data, offsets = raw_bytes(cells)
-        offsets = offsets // self.token_type.itemsize
-        tokens = np.insert(data.view(self.token_type), offsets[1:], _END)
-        offsets += np.arange(len(offsets))
-        grams = tokens.astype(np.int64)
-        for distance in range(1, order):
-            tokens = np.roll(tokens, 1)
-            tokens[offsets[:-1]] = _START
-            grams += tokens * np.int64(self.alphabet**distance)
-        return grams, offsets
-
-
 def classify_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
-    order: int = 3,
-    vocabulary_size: int = 500,
+    order: int = ORDER,
     limits: PerplexityLimits = PerplexityLimits(),
 ) -> DataFrame:
-    """For every row: `doc_id`, `lang`, `n_words`, `perplexity`, its `low` and `high`, and `kept`.
+    """For every row: `doc_id`, `lang`, `n_words`, `perplexity`, its `threshold`, and `kept`.
 
     `trusted_ids` names the documents to learn from in its `doc_id`. Text above its language's
-    range is unlike trusted text, and text below it is too monotonous. A language with few trusted
-    documents gets the range of all languages; null is a language like any other. If there are too
-    few in all, there is no range and every text with a word is kept. A text without words has no
-    perplexity and is not kept. Rows are scored one by one, whatever their ids.
+    threshold is unlike trusted text. A language with few trusted documents gets the threshold of
+    all languages; null is a language like any other. If there are too few in all, there is no
+    threshold and every text with a word is kept. A text without words has no perplexity and is
+    not kept. Rows are scored one by one, whatever their ids.
     """
-    trusted = trusted_ids.select("doc_id").distinct()
-    vocabulary = commonest_words(docs, vocabulary_size)
-    scores = stored(perplexities(docs, trusted, vocabulary, order), "perplexities")
+    trusted = stored(trusted_ids.select("doc_id").distinct(), "trusted-ids")
+    scores = perplexities(docs, trusted, order)
 
     known = scores.join(trusted, "doc_id", "left_semi").select("lang", "perplexity").dropna()
     level = F.floor(F.log("perplexity") * _BINS_PER_NAT)
     bins = known.distinct().groupBy("lang", level.alias("bin"))
     histogram = stored(bins.count(), "perplexity-histogram")
     pooled = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(F.sum("count").alias("count"))
-    overall = _ranges(pooled, limits).drop("lang").first()
-    judged = join_lookup(scores, _ranges(histogram, limits), ["lang"], ["doc_id"], "left")
+    overall = _thresholds(pooled, limits).drop("lang").first()
+    judged = join_lookup(scores, _thresholds(histogram, limits), ["lang"], ["doc_id"], "left")
     if overall:
         judged = judged.fillna(overall.asDict())
     slack = limits.tolerance * F.exp(limits.chance_nats / F.sqrt(F.greatest("n_words", F.lit(1))))
-    judged = judged.withColumns({"low": F.col("low") / slack, "high": F.col("high") * slack})
-    in_range = F.col("perplexity").between(F.col("low"), F.col("high"))
-    kept = F.coalesce(in_range, F.col("n_words") > 0).alias("kept")
-    return judged.select(*scores.columns, "low", "high", kept)
-
-
-def commonest_words(docs: DataFrame, size: int) -> Vocabulary:
-    """The `size` commonest words of all documents; ties go by spelling.
-
-    Words beyond `VOCABULARY_WORD_BYTES` are left to their classes, which bounds what tasks get.
-    """
-    every_word = docs.select(F.explode(words(text_or_empty())).alias("word"))
-    eligible = every_word.where(F.octet_length("word") <= VOCABULARY_WORD_BYTES)
-    counts = eligible.groupBy("word").count()
-    top = stored(counts.orderBy(F.desc("count"), "word").limit(size), "vocabulary")
-    return Vocabulary(tuple(sorted(row.word for row in top.collect())))
+    threshold = F.col("threshold") * slack
+    kept = F.coalesce(F.col("perplexity") <= threshold, F.col("n_words") > 0)
+    return judged.select(*scores.columns, threshold.alias("threshold"), kept.alias("kept"))
 
 
 def perplexities(
-    docs: DataFrame, trusted: DataFrame, vocabulary: Vocabulary, order: int
+    docs: DataFrame, trusted: DataFrame, order: int = ORDER, waves: int = WAVES
 ) -> DataFrame:
     """For every row: `doc_id`, `lang`, `n_words` and `perplexity`. `trusted` has distinct ids.
 
     Texts fall into two folds by their hash, and each fold is scored by the model of the other's
     trusted texts. No text is flattered by a model that has seen it or an exact copy of it.
-    """
-    if not 0 < order * math.log2(vocabulary.alphabet) < 63:
-        raise ValueError("An n-gram must fit into 63 bits: lower the order or the vocabulary size")
-
-    def distinct_grams(block: pa.Table) -> pa.Table:
-        grams, offsets = vocabulary.grams(block["tokens"].combine_chunks(), order)
-        coded = pa.array(grams).dictionary_encode()
-        counted = np.repeat(block["trusted"].is_valid().to_numpy(), np.diff(offsets))
-        counts = np.bincount(coded.indices.to_numpy()[counted], minlength=len(coded.dictionary))
-        number = pa.repeat(block["block"][0], len(counts))
-        found = pa.table({"block": number, "gram": coded.dictionary, "count": counts})
-        return found.sort_by("gram")
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, offsets = vocabulary.grams(block["tokens"].combine_chunks(), order)
-        costs = answers["cost"].to_numpy()[pc.index_in(grams, answers["gram"]).to_numpy()]
-        events = np.diff(offsets)
-        perplexity = np.exp(np.add.reduceat(costs, offsets[:-1], dtype=np.float64) / events)
-        measured = block.select(["doc_id", "lang"]).append_column("n_words", pa.array(events - 1))
-        return measured.append_column("perplexity", pa.array(perplexity, mask=events == 1))
 
-    blocks = _block_count(docs)
-    tasks = min(blocks, shuffle_partitions(docs.sparkSession))
-    encoded = _encoded(docs, vocabulary, blocks)
-    marked = encoded.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    by_block = marked.select("block", "tokens", "trusted").repartitionById(tasks, "block")
-    schema = "block int, gram long, count long"
-    asked = by_block.groupBy("block").applyInArrow(distinct_grams, schema)
-    asked = stored(asked, "block-grams")
-
-    model = kneser_ney.probabilities(_training_counts(asked), order, vocabulary.alphabet, FOLDS)
-    cost = (-F.log("probability")).cast("float").alias("cost")
-    costs = stored(model.select("model", F.col("gram").alias("known"), cost), "gram-costs")
-    answers = asked.join(
-        costs, (F.col("gram") == F.col("known")) & (F.col("block") % FOLDS == F.col("model"))
-    )
-    answers = answers.select("block", "gram", "cost").repartitionById(tasks, "block")
-    questions = encoded.repartitionById(tasks, "block")
-    together = questions.groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(score, "doc_id long, lang string, n_words long, perplexity double")
-
-
-def _block_count(docs: DataFrame) -> int:
-    size = docs.select(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
-    wanted = max(size / BLOCK_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
-    return FOLDS * math.ceil(wanted / FOLDS)
-
-
-def _encoded(docs: DataFrame, vocabulary: Vocabulary, blocks: int) -> DataFrame:
-    """Each row's `tokens` and `block`. A block holds one fold: its number modulo `FOLDS`."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ((*batch.columns[:3], vocabulary.encode(batch["text"])) for batch in batches)
-
-    fold = F.pmod(F.xxhash64(text_or_empty()), F.lit(FOLDS))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks // FOLDS)) * FOLDS + fold
-    placed = docs.select(
-        "doc_id", language().alias("lang"), block.cast("int").alias("block"), "text"
-    )
-    return map_texts(placed, encode, "doc_id long, lang string, block int, tokens binary")
-
-
-def _training_counts(asked: DataFrame) -> DataFrame:
-    """For the model of each fold: the n-grams that it learns, and those that it is asked for."""
-    own_folds = [F.col("block") % FOLDS == fold for fold in range(FOLDS)]
-    per_model = (
-        F.struct(
-            F.lit(model).alias("model"),
-            F.sum(F.when(own, 0).otherwise(F.col("count"))).alias("count"),
-            F.bool_or(own).alias("is_asked"),
-        )
-        for model, own in enumerate(own_folds)
-    )
-    counts = asked.groupBy("gram").agg(F.array(*per_model).alias("models"))
-    rows = counts.select("gram", F.inline("models"))
-    return rows.where(F.col("is_asked") | (F.col("count") > 0)).drop("is_asked")
-
-
-def _ranges(histogram: DataFrame, limits: PerplexityLimits) -> DataFrame:
-    """The `low` and `high` of each `lang`, from its counts in bins about one percent wide."""
+    The n-grams of a text take several times its space. So a fold is scored in up to `waves` parts,
+    each of which reads `docs` again and frees its scratch space before the next begins.
+    """
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    texts = docs.select("doc_id", language().alias("lang"), text_or_empty().alias("text"))
+    texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    flags = trusted.withColumn("trusted", F.lit(True))
+    marked = join_lookup(texts, flags, ["doc_id"], ["text"], "left")
+    blocks_of_text = F.ceil(F.sum(F.octet_length("text")) / kneser_ney.BLOCK_BYTES)
+    sizes = marked.groupBy("fold", "trusted").agg(blocks_of_text.alias("blocks")).collect()
+
+    parts = []
+    for fold in range(FOLDS):
+        blocks = sum(size.blocks for size in sizes if size.fold == fold)
+        learnt_blocks = sum(size.blocks for size in sizes if size.fold != fold and size.trusted)
+        n_waves = max(min(waves, blocks // cores), 1)
+        shards = max(learnt_blocks, math.ceil(blocks / n_waves), 1)
+        training = marked.where(F.col("trusted") & (F.col("fold") != fold))
+        wave_of_row = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(n_waves))
+        paths = [scratch_path(spark, "perplexities") for _ in range(n_waves)]
+        with scratch_scope(spark):
+            model = kneser_ney.train(training, order, shards)
+            for wave, path in enumerate(paths):
+                with scratch_scope(spark):
+                    own = texts.where((wave_of_row == wave) & (F.col("fold") == fold))
+                    parts.append(stored_at(kneser_ney.score(own, model), path))
+    return functools.reduce(DataFrame.union, parts)
+
+
+def _blocks_by_fold(texts: DataFrame) -> list[int]:
+    sizes = dict(texts.groupBy("fold").agg(F.sum(F.octet_length("text"))).collect())
+    return [math.ceil(sizes.get(fold, 0) / kneser_ney.BLOCK_BYTES) for fold in range(FOLDS)]
+
+
+def _thresholds(histogram: DataFrame, limits: PerplexityLimits) -> DataFrame:
+    """The `threshold` of each `lang`, from its counts in bins about one percent wide."""
     whole = Window.partitionBy("lang")
     documents = F.sum("count").over(whole)
     reached = F.sum("count").over(whole.orderBy("bin")) / documents
-    low, high = (
-        F.min(F.when(F.col("reached") >= quantile, F.col("bin")))
-        for quantile in (limits.low_quantile, limits.high_quantile)
-    )
     return (
         histogram.withColumns({"documents": documents, "reached": reached})
-        .where(F.col("documents") >= limits.min_documents)
+        .where((F.col("documents") >= limits.min_documents) & (F.col("reached") >= limits.quantile))
         .groupBy("lang")
-        .agg(
-            F.exp(low / _BINS_PER_NAT).alias("low"),
-            F.exp((high + 1) / _BINS_PER_NAT).alias("high"),
-        )
+        .agg(F.exp((F.min("bin") + 1) / _BINS_PER_NAT).alias("threshold"))
     )
-
-
-def _first_that_holds(tests: list[pa.Array]) -> np.ndarray:
-    masks = [test.to_numpy(zero_copy_only=False) for test in tests]
-    return np.select(masks, range(len(masks)), len(masks))

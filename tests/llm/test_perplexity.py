@@ -1,5 +1,6 @@
 """The n-gram model, against the textbook recursion and against labels."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -9,8 +10,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lakegauge.llm import kneser_ney, queries
-from lakegauge.llm.perplexity import Vocabulary, classify_quality, perplexities
+from lakegauge.llm import grams, kneser_ney, queries
+from lakegauge.llm.perplexity import classify_quality, perplexities
 from lakegauge.sources.tables import read_table
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import ODD_ROWS, corpus, words_of
@@ -40,45 +41,86 @@ def textbook_model(counts, order, alphabet):
     return probability
 
 
-def test_perplexities_are_those_of_the_other_folds_model(spark, small_texts):
-    rows = [*small_texts.items(), *ODD_ROWS]
-    commonest = Counter(word for text in small_texts.values() for word in text.split())
-    vocabulary = Vocabulary(tuple(word for word, _ in commonest.most_common(300)))
+def grams_of(text, order):
+    tokens = ["start marker"] * (order - 1)
+    for word, run in itertools.groupby(words_of(text)):
+        tokens += [word, *(min(place, 7) for place in range(len(list(run)) - 1))]
+    tokens.append("end marker")
+    return [tuple(tokens[at : at + order]) for at in range(len(tokens) - order + 1)]
 
-    def trigrams(text):
-        tokens = [0, 0, *memoryview(vocabulary.encode(pa.array([text]))[0].as_py()).cast("H"), 1]
-        return list(zip(tokens, tokens[1:], tokens[2:]))
 
-    def fold(text):
-        return xxhash.xxh64_intdigest(text.encode(), 42) % 2
+def textbook_perplexity(training, order):
+    """The perplexity of a text, as a function."""
+    counts = Counter(gram for text in training for gram in grams_of(text, order))
+    alphabet = len({gram[-1] for gram in counts}) + kneser_ney.UNKNOWN_WORDS
+    model = textbook_model(counts, order, alphabet)
 
     def perplexity(text):
-        costs = [-math.log(models[fold(text)](gram)) for gram in trigrams(text)]
-        return math.exp(sum(costs) / len(costs))
-
-    trusted = [text for doc_id, text in small_texts.items() if doc_id < 120]
-    counts = [Counter(g for t in trusted if fold(t) != own for g in trigrams(t)) for own in (0, 1)]
-    models = [textbook_model(own, 3, vocabulary.alphabet) for own in counts]
-    expected = [(no, len(words_of(t)), perplexity(t) if words_of(t) else 0.0) for no, t in rows]
-    scores = perplexities(corpus(spark, rows), spark.range(120).toDF("doc_id"), vocabulary, 3)
+        costs = [-math.log(model(gram)) for gram in grams_of(text, order)]
+        return math.exp(sum(costs) / len(costs)) if words_of(text) else 0.0
+
+    return perplexity
+
+
+def assert_same_scores(scores, expected):
     found = sorted(map(tuple, scores.drop("lang").fillna(0, ["perplexity"]).collect()), key=repr)
     assert found == [(*row[:2], pytest.approx(row[2], 1e-5)) for row in sorted(expected, key=repr)]
 
 
-def test_the_probabilities_after_any_context_add_up_to_one(spark):
-    rng = random.Random(5)
-    likely_counts = [0] * 30 + [1] * 8 + [2, 2, 2, 3, 3, 4, 9]
-    counts = [(0, gram, rng.choice(likely_counts)) for gram in range(512)]
-    table = spark.createDataFrame(counts, "model int, gram long, count long")
-    model = kneser_ney.probabilities(table, order=3, alphabet=8)
-    totals = model.groupBy(F.floor(F.col("gram") / 8)).agg(F.sum("probability"))
-    assert_same_rows(totals, [(context, 1.0) for context in range(64)])
-
+@pytest.mark.parametrize("block_bytes", [2**22, 2**14], ids=["one wave", "many blocks in waves"])
+def test_perplexities_are_those_of_the_other_folds_model(
+    spark, small_texts, monkeypatch, block_bytes
+):
+    def fold(text):
+        return xxhash.xxh64_intdigest((text or "").encode(), 42) % 2
 
-def test_rare_and_repeated_words_become_classes():
-    cells = Vocabulary(("the",)).encode(pa.array(["the cat dog Dog, the the the", "the"]))
-    first, second = (list(cell) for cell in cells.to_pylist())
-    assert first[0] == first[4] == second[0] and first[1] == first[2]
+    monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", block_bytes)
+    rows = [*small_texts.items(), *ODD_ROWS]
+    ids = [*range(120), 901, 906]
+    trusted = [text for doc_id, text in rows if doc_id in ids]
+    models = [textbook_perplexity([t for t in trusted if fold(t) != own], 3) for own in (0, 1)]
+    trusted_ids = spark.createDataFrame(zip(ids), "doc_id long")
+    scores = perplexities(corpus(spark, rows), trusted_ids, waves=2)
+    assert_same_scores(scores, [(no, len(words_of(t)), models[fold(t)](t)) for no, t in rows])
+
+
+@pytest.mark.parametrize("order", [1, 5])
+def test_models_of_other_orders(spark, small_texts, order):
+    rows = list(small_texts.items())[:60]
+    model = kneser_ney.train(corpus(spark, rows[:40]), order, shards=7)
+    perplexity = textbook_perplexity([text for _, text in rows[:40]], order)
+    scores = kneser_ney.score(corpus(spark, rows), model)
+    assert_same_scores(scores, [(no, len(words_of(text)), perplexity(text)) for no, text in rows])
+
+
+def test_the_probabilities_after_any_context_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "UNKNOWN_WORDS", 1)
+    rng, words = random.Random(5), list("abcdefgh")
+    training = [" ".join(rng.choices(words, range(1, 9), k=rng.randrange(9))) for _ in range(60)]
+    counts = Counter(gram for text in training for gram in grams_of(text, 3))
+    tokens = {gram[-1] for gram in counts} | {"unknown"}
+    probability = textbook_model(counts, 3, len(tokens))
+    for context in itertools.product(tokens, repeat=2):
+        assert sum(probability((*context, token)) for token in tokens) == pytest.approx(1)
+
+    rows = list(enumerate(map(" ".join, itertools.product([*words, "unknown"], repeat=3))))
+    model = kneser_ney.train(corpus(spark, enumerate(training)), order=3, shards=3)
+    perplexity = textbook_perplexity(training, 3)
+    scores = kneser_ney.score(corpus(spark, rows), model)
+    assert_same_scores(scores, [(no, 3, perplexity(text)) for no, text in rows])
+
+
+def test_the_model_holds_every_gram_of_its_training_text(spark, small_texts):
+    model = kneser_ney.train(corpus(spark, small_texts.items()), order=3, shards=8)
+    shards = model.counts.where("length = 3").toArrow()["entries"]
+    sizes = [len(grams.unpacked(entries)[0]) for entries in shards]
+    assert sum(sizes) == len({gram for t in small_texts.values() for gram in grams_of(t, 3)})
+    assert max(sizes) < 1.1 * min(sizes)
+
+
+def test_a_repeated_word_is_named_by_its_place_in_the_run():
+    first, second = grams.tokenize(pa.array(["a b b b", "b a a"]), order=1).to_pylist()
+    assert (first[1], first[0], first[2], first[4]) == tuple(second)
     assert len(set(first)) == 5
 
 
