@@ -15,6 +15,8 @@ from lakegauge.toolkit.scratch import scratch_path, scratch_scope
 ORDER = 3
 FOLDS = 2
 WAVES = 6
+# Up to so many trusted ids are broadcast; beyond that, texts are shuffled to meet them.
+BROADCAST_IDS = 2_000_000
 
 _BINS_PER_NAT = 100
 
@@ -80,8 +82,12 @@ def perplexities(
     texts = docs.select("doc_id", language().alias("lang"), text_or_empty().alias("text"))
     texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
     flags = trusted.withColumn("trusted", F.lit(True))
-    marked = join_lookup(texts, flags, ["doc_id"], ["text"], "left")
-    blocks_of_text = F.ceil(F.sum(F.octet_length("text")) / kneser_ney.BLOCK_BYTES)
+    sized = texts.withColumn("bytes", F.octet_length("text"))
+    if trusted.count() <= BROADCAST_IDS:
+        marked = sized.join(F.broadcast(flags), "doc_id", "left")
+    else:
+        marked = join_lookup(sized, flags, ["doc_id"], ["bytes"], "left")
+    blocks_of_text = F.ceil(F.sum("bytes") / kneser_ney.BLOCK_BYTES)
     sizes = marked.groupBy("fold", "trusted").agg(blocks_of_text.alias("blocks")).collect()
 
     parts = []
