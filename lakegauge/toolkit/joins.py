@@ -34,6 +34,18 @@ def join_lookup(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    salted, copied = salted_sides(rows, lookup, keys, salt_by, key_counts)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_sides(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    salt_by: Sequence[str],
+    key_counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a shuffled `join_lookup`, with the `_salt` on which they must agree too."""
     tasks = shuffle_partitions(rows.sparkSession)
     if rows.isStreaming:
         slices = F.lit(min(tasks, STREAM_SLICES))
@@ -44,7 +56,7 @@ def join_lookup(
         rows, lookup = (side.join(heavy, keys, "left") for side in (rows, lookup))
     salted = rows.withColumn("_salt", _own_slice(salt_by)).drop("_slices")
     copied = lookup.withColumn("_salt", _every_slice()).drop("_slices").hint("merge")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted, copied
 
 
 def tiled_join(
