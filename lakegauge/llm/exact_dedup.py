@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.corpus import stored, text_or_empty, without_white_space
+from lakegauge.llm.corpus import possibly_among, stored, text_or_empty, without_white_space
 from lakegauge.toolkit.joins import join_lookup
 
 HASH_BYTES = 16
-FILTER_WORDS = 2**20
 
 
 def find_exact_copies(
@@ -34,7 +33,7 @@ def find_exact_copies(
         .withColumn("hash", F.unhex(F.substring("text_sha256", 1, 2 * hash_bytes)))
     )
     hashed = stored(rows.drop("content"), "hashes")
-    suspects = _possibly_among(rows, _repeated_hashes(hashed))
+    suspects = possibly_among(rows, _repeated_hashes(hashed))
     groups = stored(_equal_contents(suspects).drop("content"), "copy-groups")
 
     collided = _repeated_hashes(groups)
@@ -49,21 +48,6 @@ def _repeated_hashes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hash").count().where(F.col("count") > 1).select("hash")
 
 
-def _possibly_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The rows that have one of the hashes, and some others: those that pass a Bloom filter.
-
-    It keeps texts without a copy out of the shuffle. Its `FILTER_WORDS` bound the broadcast; with
-    hundreds of millions of groups it fills up, and then every distinct text is shuffled once.
-    """
-    slot = F.xxhash64("hash")
-    word = F.pmod(F.shiftright(slot, 6), F.lit(FILTER_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    bloom = hashes.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    # A filter is used in place of a semi-join, for which Spark would hash each text twice.
-    probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
-    return probed.where(F.zeroifnull("bits").bitwiseAND(bit) != 0).select(*rows.columns)
-
-
 def _equal_contents(rows: DataFrame) -> DataFrame:
     """The `count` and `keeper` of each content. Bytes are compared only where hashes are equal."""
     return rows.groupBy("hash", "content").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakegauge.llm.bpe import BytePairTokenizer, round_trip
 from lakegauge.llm.corpus import read_documents, words
 from lakegauge.llm.exact_dedup import find_exact_copies
+from lakegauge.llm.filter_audit import audit_filters
 from lakegauge.llm.packing import pack_documents
 from lakegauge.llm.perplexity import classify_quality
 from lakegauge.llm.pii import find_personal_data
@@ -106,6 +107,11 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_checksums(pieces).drop("ids")
 
 
+def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of applying them."""
+    return audit_filters(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """The packed pieces with a checksum of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
