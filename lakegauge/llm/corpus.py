@@ -1,6 +1,11 @@
 """What all corpus operators share: words, intermediate tables, and applying verdicts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.session import default_settings
@@ -17,7 +22,7 @@ FILTER_WORDS = 2**20
 _ROW_GROUP_BYTES = 128 * 1024**2
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Parquet would buffer a hundred rows, however large, before it first looks at their size.
-_LARGE_CELLS = {"parquet.page.size.row.check.min": "4"}
+_PARQUET = {"parquet.page.size.row.check.min": "4", "compression": "zstd"}
 
 
 def text_or_empty() -> Column:
@@ -25,6 +30,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_hash() -> Column:
+    """A `text_hash`, by which verdicts tell apart the rows that share a `doc_id`."""
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def language() -> Column:
     """The `lang` column; documents without one form a language of their own."""
     return F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
@@ -51,12 +61,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to a new table in the shared folder, as `stored_at` does."""
-    return stored_at(rows, scratch_path(rows.sparkSession, label))
+    return stored_at(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
-def stored_at(rows: DataFrame, path: str) -> DataFrame:
+def stored_at(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a new table, compressed, and return a reader of that table.
 
     Nothing will be recomputed from the shuffles that led to the table, so Spark is told to release
@@ -64,10 +74,48 @@ def stored_at(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.options(**_LARGE_CELLS).parquet(path, mode="errorifexists", compression="zstd")
+        rows.write.options(**_PARQUET).parquet(path, "errorifexists", list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table that lies in buckets by one column, so that joins on it shuffle only the other side."""
+
+    spark: SparkSession
+    name: str
+    path: str
+    column: str
+    buckets: int
+
+    def groups(self, rows: DataFrame) -> GroupedData:
+        """Group `rows` by the column, with a task for each bucket; that task writes one file."""
+        return rows.repartition(self.buckets, self.column).groupBy(self.column)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, and release the shuffles that led to them."""
+        writer = rows.write.options(**_PARQUET, path=self.path).bucketBy(self.buckets, self.column)
+        with default_settings(self.spark, _RELEASE_SHUFFLES):
+            writer.saveAsTable(self.name, "parquet", "append")
+
+    def read(self) -> DataFrame:
+        """The rows added so far."""
+        return self.spark.table(self.name)
+
+
+@contextmanager
+def bucketed_table(
+    spark: SparkSession, path: str, column: str, buckets: int
+) -> Iterator[BucketedTable]:
+    """A new table at `path`. Its name leaves the catalog afterwards; its files and readers stay."""
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    table = BucketedTable(spark, f"lakegauge_{uuid.uuid4().hex}", path, column, buckets)
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+
+
 def bounded_sample(rows: DataFrame, size: int, stratum: Column | None = None) -> DataFrame:
     """At most `size` distinct rows, or as many where `stratum` is true and where it is false.
 

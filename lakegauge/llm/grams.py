@@ -1,123 +1,82 @@
-"""Words and n-grams as 64-bit names, and the cells in which many of them travel together.
+"""N-grams of words as 64-bit keys.
 
-A row for each n-gram would cost a shuffle far more than the n-gram itself. So a task sends each
-shard one binary cell with all that it has for that shard.
+A key is made of those of the n-gram's context (all but its last word) and suffix (all but its
+first). Its lowest three bits are the n-gram's length, so all lengths can share one table.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
 
-from lakegauge.llm.batches import binary_cells, list_offsets, ranges, split_words
+from lakegauge.llm.batches import ranges
+from lakegauge.llm.word_names import find_words
 
+MAX_ORDER = 7
 LONGEST_RUN = 8
 
 # Markers hold a space, so no word is spelt like one.
 START, END = "<text start>", "<text end>"
 REPEATS = [f"<repeat {place}>" for place in range(LONGEST_RUN)]
 
+_LENGTH = np.uint64(MAX_ORDER)
 # 2**64 divided by the golden ratio, the usual odd multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokenize(texts: pa.Array, order: int) -> pa.ListArray:
-    """The names of each text's words, after `order` - 1 start markers and before an end marker.
+def tokenize(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens, and each text's number of words.
 
-    A word that repeats the one before it is named by its place in that run, so that a stutter is
-    as surprising with a common word as with a rare one.
+    A text is `order` - 1 start markers, its words and an end marker. A word that repeats the one
+    before it is named by its place in that run, so that a stutter is as surprising with a common
+    word as with a rare one.
     """
-    lists = split_words(texts)
-    offsets, coded = list_offsets(lists), lists.flatten().dictionary_encode()
-    indices = coded.indices.to_numpy()
-    words = _names(coded.dictionary)[indices]
-
-    repeats = np.setdiff1d(np.flatnonzero(np.diff(indices, prepend=-1) == 0), offsets)
+    words = find_words(texts)
+    keys, n_words = _single(words.names()), np.diff(words.offsets)
+    repeats = np.setdiff1d(np.flatnonzero(keys[1:] == keys[:-1]) + 1, words.offsets)
     first_repeats = np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0)
     place = repeats - np.maximum.accumulate(first_repeats)
-    words[repeats] = _names(pa.array(REPEATS)).take(place, mode="clip")
+    keys[repeats] = markers(*REPEATS).take(place, mode="clip")
 
-    start, end = _names(pa.array([START, END]))
-    padded = offsets + order * np.arange(len(offsets))
+    start, end = markers(START, END)
+    padded = words.offsets + order * np.arange(len(words.offsets))
     tokens = np.full(padded[-1], start)
-    tokens[ranges(padded[:-1] + order - 1, np.diff(offsets))] = words
+    tokens[ranges(padded[:-1] + order - 1, n_words)] = keys
     tokens[padded[1:] - 1] = end
-    return pa.ListArray.from_arrays(padded, tokens)
+    return tokens, n_words
 
 
-def predicted_places(tokens: pa.ListArray, order: int) -> np.ndarray:
+def predicted_places(n_words: np.ndarray, order: int) -> np.ndarray:
     """Where the words and end markers stand among all tokens; start markers are only context."""
-    offsets = list_offsets(tokens)
-    return ranges(offsets[:-1] + order - 1, np.diff(offsets) - order + 1)
-
+    return ranges(np.cumsum(n_words + order) - n_words - 1, n_words + 1)
 
-def ending_at_each(tokens: np.ndarray, length: int) -> np.ndarray:
-    """A view with one row for each token: the `length` tokens that end with it."""
-    return np.lib.stride_tricks.sliding_window_view(np.pad(tokens, (length, 0)), length)[1:]
 
-
-def keys_of(grams: np.ndarray) -> np.ndarray:
-    """The name of each row of tokens."""
-    keys = np.zeros(len(grams), np.uint64)
-    for tokens in grams.T:
-        keys *= _MULTIPLIER
-        keys += tokens
+def ending_at_each(tokens: np.ndarray, order: int) -> np.ndarray:
+    """For each length from one to `order`, the key of the n-gram that ends with each token."""
+    keys = np.empty((order, len(tokens)), np.uint64)
+    keys[:1] = tokens
+    for shorter, longer in zip(keys[:-1], keys[1:], strict=True):
+        np.add(_as_context(np.roll(shorter, 1)), shorter, out=longer)
     return keys
 
 
-def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and where each distinct key begins in it."""
-    # Sorting keys that carry their place in their low bits is much faster than an `argsort`.
-    low = np.uint64(2 ** len(keys).bit_length() - 1)
-    placed = keys & ~low | np.arange(len(keys), dtype=np.uint64)
-    placed.sort()
-    placed &= low
-    order = placed.view(np.int64)
-    ordered = keys.take(order)
-    if (ordered[1:] < ordered[:-1]).any():
-        mended = np.argsort(ordered, kind="stable")
-        order, ordered = order[mended], ordered[mended]
-    return order, run_starts(ordered)
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The places where a value differs from the one before it."""
-    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-
-
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each key. A shard is a range of keys."""
-    return ((keys >> 32) * shards >> 32).astype(np.int32)
+def lengths_of(keys: np.ndarray) -> np.ndarray:
+    """The number of tokens in each n-gram."""
+    return (keys & _LENGTH).astype(np.int32)
 
 
-def cells_by_shard(keys: np.ndarray, rows: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
-    """The shards that the ascending `keys` belong to, and for each one cell with its `rows`."""
-    shard = shard_of(keys, shards)
-    firsts = run_starts(shard)
-    return shard[firsts], binary_cells(rows.ravel(), np.append(firsts, len(keys)) * rows[0].size)
+def suffixes_of(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The key of each n-gram's suffix. That of a single word is the empty n-gram, zero."""
+    return np.where(lengths_of(keys) > 1, keys - _as_context(contexts), 0)
 
 
-def packed(table: pa.Table) -> bytes:
-    """A table as one compressed cell. A `key` column should ascend; the others should repeat."""
-    sink = pa.BufferOutputStream()
-    pq.write_table(
-        table,
-        sink,
-        compression="zstd",
-        use_dictionary=[name for name in table.column_names if name != "key"],
-        column_encoding={"key": "DELTA_BINARY_PACKED"},
-        dictionary_pagesize_limit=max(table.nbytes, 1),
-        write_statistics=False,
-    )
-    return sink.getvalue().to_pybytes()
+def markers(*spellings: str) -> np.ndarray:
+    """The keys of tokens that are not words."""
+    return _single(np.array([xxhash.xxh3_64_intdigest(name) for name in spellings], np.uint64))
 
 
-def unpacked(cell: pa.BinaryScalar) -> list[np.ndarray]:
-    """The columns of a `packed` table of numbers."""
-    table = pq.ParquetFile(pa.BufferReader(cell.as_buffer())).read(use_threads=False)
-    return [column.to_numpy() for column in table.columns]
+def _single(names: np.ndarray) -> np.ndarray:
+    return names & ~_LENGTH | np.uint64(1)
 
 
-def _names(words: pa.Array) -> np.ndarray:
-    spelt = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))
+def _as_context(keys: np.ndarray) -> np.ndarray:
+    return _single((keys ^ keys >> 32) * _MULTIPLIER)

@@ -1,12 +1,17 @@
-"""An interpolated modified Kneser-Ney model of words, held in sharded count tables.
+"""An interpolated modified Kneser-Ney model of words, held in a sharded table of counts.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998.
-Every word and n-gram of the training text is counted, and none is pruned. The tables are sharded
-by a hash of the whole n-gram and are never broadcast or collected. A block of texts sends each of
-its distinct n-grams once, in training as in scoring, so common words make no shard hot.
+Every word and n-gram of the training text is counted, and none is pruned. The table is bucketed by
+shard and stays where it is: scoring joins it with the distinct n-grams of blocks of text, and only
+those and their counts are shuffled.
+
+Most n-grams are seen once. Such a single has one word before it and one after it, so its key says
+all there is to know. Only repeated n-grams, whose contexts and suffixes are repeated too, need the
+joins that turn occurrences into the model's counts.
 """
 
-import functools
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,71 +21,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm import grams
-from lakegauge.llm.batches import (
-    Columns,
-    binary_cells,
-    list_offsets,
-    map_rows,
-    map_texts,
-    offsets_of,
-    raw_bytes,
+from lakegauge.llm.batches import Columns, map_rows, offsets_of
+from lakegauge.llm.blocks import documents_of, packed, text_blocks, unpacked
+from lakegauge.llm.corpus import bucketed_table, stored
+from lakegauge.llm.shards import (
+    CELLS,
+    Groups,
+    Layout,
+    Routing,
+    answer_schema,
+    answers_of,
+    with_answers,
 )
-from lakegauge.llm.corpus import stored, stored_at
 from lakegauge.toolkit.scratch import scratch_path, scratch_scope
 
 BLOCK_BYTES = 4 * 1024**2
+SHARDS_PER_BUCKET = 3
+# Training fills the shards in so many parts, each of which frees its shuffle before the next.
+TRAINING_WAVES = 3
 # For counts of one, two and more, where there are too few rare n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The lowest order is mixed with an even distribution over the known words and so many others.
 UNKNOWN_WORDS = 10**7
 
-# In training, an entry is an n-gram's tokens followed by these tallies: its own count, and then,
-# of the n-grams that extend it by a word, the sum of their counts and that of their discounts.
-# Nothing extends an n-gram of the highest order, so it has only the first.
+# An n-gram's `count`; and as a context, the `total` of the counts that extend it by a word and the
+# sum of their discounts, which it has `freed`, in units of the discount for a count of one.
 _TALLIES = ("count", "total", "freed")
-# Discounts are summed in whole parts of one, which add up alike in any order.
-_PARTS = 2**24
-_SHARD = ["length", "shard"]
-_ROUTE = "block long, length int, shard int"
+_SIGHTINGS = Layout(reducers=(np.minimum, np.add))
+_KEYS = Layout()
+_TABLE = "shard int, counts binary, singles array<long>, repeated binary"
 
 Discounts = tuple[float, float, float]
 
 
 @dataclass(frozen=True)
 class Model:
-    """`counts` has a row for each n-gram `length` and `shard`, whose `entries` are a packed table.
+    """Each `shard` of the `table` has two rows of packed `counts`, by ascending key.
 
-    It holds each n-gram's `key` and discounted `count`, and its `total` and `freed` as a context.
+    One has just the keys of the singles, whose tallies are all one; the other has the keys and
+    tallies of all other n-grams. `discounts` are by length, from one.
     """
 
-    order: int
-    shards: int
-    counts: DataFrame
-
+    routing: Routing
+    table: DataFrame
+    discounts: list[Discounts]
+    vocabulary: int
 
-def train(texts: DataFrame, order: int, shards: int) -> Model:
-    """Count the n-grams of every `text`. Allow one shard for about `BLOCK_BYTES` of text.
 
-    Below the highest order, an n-gram's count is the number of distinct words seen before it.
-    """
-    if order < 1:
-        raise ValueError("The order of an n-gram model is at least one")
+def train(texts: DataFrame, order: int, shards: int = 1) -> Model:
+    """Count the n-grams of every `text`, in one shard per `BLOCK_BYTES` or in more `shards`."""
+    if not 1 <= order <= grams.MAX_ORDER:
+        raise ValueError(f"The order of an n-gram model is between 1 and {grams.MAX_ORDER}")
     spark = texts.sparkSession
-    path = scratch_path(spark, "gram-counts")
-    # The count of the empty n-gram is the size of the vocabulary, which is not discounted.
-    discounts = {0: (0.0, 0.0, 0.0)}
+    cores, path = spark.sparkContext.defaultParallelism, scratch_path(spark, "gram-counts")
     with scratch_scope(spark):
-        level = levels = _level(_longest_grams(texts, order, shards), order, _TALLIES[:1])
-        for length in range(order, 0, -1):
-            seen = level.select(*(F.sum(F.col("rare")[k]) for k in range(4))).first()
-            discounts[length] = estimate_discounts(list(seen))
-            # An n-gram gives two entries; by halves they need no more space than the step before.
-            waves = 2 if length > 2 else 1
-            sent = functools.partial(_shorter_grams, level, discounts[length], shards, waves=waves)
-            parts = [_level(sent(wave), length - 1) for wave in range(waves)]
-            level = functools.reduce(DataFrame.union, parts)
-            levels = levels.union(level)
-        return Model(order, shards, stored_at(_discounted(levels, discounts), path))
+        blocks = stored(text_blocks(texts.select("text"), BLOCK_BYTES), "training-blocks")
+        n_texts, size = (total or 0 for total in blocks.groupBy().sum("rows", "bytes").first())
+        n_blocks = math.ceil(size / BLOCK_BYTES)
+        routing = Routing.to(max(shards, n_blocks))
+        buckets = max(routing.shards // SHARDS_PER_BUCKET, min(routing.shards, cores))
+        waves = max(min(TRAINING_WAVES, n_blocks // cores), 1)
+        with bucketed_table(spark, path, "shard", buckets) as table:
+            for wave in range(waves):
+                cells = _sightings(blocks, order, routing, wave, waves)
+                table.append(table.groups(cells).applyInArrow(_merge_sightings, _TABLE))
+
+            counted = stored(_with_counts(_repeated(table.read())), "repeated-grams")
+            census, n_events = _census(table.read(), counted)
+            discounts = [
+                estimate_discounts([census[length, count] for count in (1, 2, 3, 4)])
+                for length in range(1, order + 1)
+            ]
+            contexts = spark.createDataFrame(_mere_contexts(order, n_texts, n_events))
+            tallied = _with_tallies(counted.unionByName(contexts, True), discounts)
+            tallied = tallied.withColumn("shard", routing.shard_of(F.col("key")))
+            table.append(table.groups(tallied).applyInArrow(_pack_tallies, _TABLE))
+            vocabulary = sum(number for (length, _), number in census.items() if length == 1)
+            return Model(routing, table.read().select("shard", "counts"), discounts, vocabulary)
 
 
 def estimate_discounts(seen: list[int]) -> Discounts:
@@ -93,172 +110,173 @@ def estimate_discounts(seen: list[int]) -> Discounts:
 
 
 def score(texts: DataFrame, model: Model) -> DataFrame:
-    """For every row of `doc_id`, `lang` and `text`: the first two, `n_words` and `perplexity`.
+    """Every row, with `n_words` and `perplexity` in place of its `text`, as in `score_blocks`."""
+    blocks = stored(text_blocks(texts, BLOCK_BYTES), "blocks")
+    return score_blocks(blocks, model, texts.drop("text").schema.toDDL())
+
+
+def score_blocks(blocks: DataFrame, model: Model, passed_on: str) -> DataFrame:
+    """For every document of stored `text_blocks`: `passed_on`, `n_words` and `perplexity`.
 
-    Blocks of texts are joined with the shards for the weights of their n-grams. A shard answers
-    all of them at once, so one call should bring no more than about `BLOCK_BYTES` of text for each
-    shard. A text without words has no perplexity.
+    `passed_on` is the schema of its columns other than `text`. A text without words has no
+    perplexity. A shard answers all blocks at once, so bring no more blocks than there are shards.
     """
-    order, shards = model.order, model.shards
+    routing, discounts, order = model.routing, model.discounts, len(model.discounts)
+    unknown = 1 / (model.vocabulary + UNKNOWN_WORDS)
 
     def ask(block: pa.StructScalar) -> Iterator[Columns]:
-        (tokens,) = grams.unpacked(block["tokens"])
-        for length in range(order + 1):
-            keys = np.sort(grams.keys_of(grams.ending_at_each(tokens, length)))
-            keys = keys[grams.run_starts(keys)]
-            shard, cells = grams.cells_by_shard(keys, keys, shards)
-            yield pa.repeat(block["block"], len(shard)), np.full(len(shard), length), shard, cells
-
-    def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
-        data, offsets = raw_bytes(asked["keys"].combine_chunks())
-        keys = data.view(np.uint64)
-        width = 1 if order in asked["length"][:1].to_pylist() else len(_TALLIES)
-        weights = np.zeros((len(keys), width), np.float32)
-        if len(counts) and len(keys):
-            held, *columns = grams.unpacked(counts["entries"][0])
+        keys, _ = _wanted(documents_of(block["documents"])["text"], order)
+        keys.sort()
+        distinct = keys[np.append(True, keys[1:] != keys[:-1])]
+        yield routing.cells(block["block"].as_py(), distinct[:, None])
+
+    def join_counts(asked: DataFrame) -> DataFrame:
+        met = asked.groupBy("shard").cogroup(model.table.groupBy("shard"))
+        return met.applyInArrow(_look_up, answer_schema(asked))
+
+    def measure(block: pa.Table, replies: pa.Table) -> pa.Table:
+        documents = documents_of(block["documents"][0])
+        keys, n_words = _wanted(documents["text"], order)
+        found, answers = answers_of(replies, np.float32)
+        tallies = np.append(np.zeros(len(_TALLIES), np.float32), answers).reshape(-1, len(_TALLIES))
+        rows = (np.cumsum(found, dtype=np.int32) * found).take(Groups(keys[:, None]).places())
+        likelihoods = _probabilities(tallies, rows, discounts, unknown)
+        surprise = -np.log(likelihoods.take(grams.predicted_places(n_words, order)))
+        costs = np.add.reduceat(surprise, offsets_of(n_words + 1)[:-1]) / (n_words + 1)
+        scored = pa.table(documents).drop_columns("text").append_column("n_words", [n_words])
+        return scored.append_column("perplexity", pa.array(np.exp(costs), mask=n_words == 0))
+
+    blocks = blocks.select("block", "documents")
+    replies = routing.answered(map_rows(blocks, ask, CELLS), _KEYS, join_counts)
+    together = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
+    return together.applyInArrow(measure, f"{passed_on}, n_words long, perplexity double")
+
+
+def _sightings(blocks: DataFrame, order: int, routing: Routing, wave: int, waves: int) -> DataFrame:
+    """For one wave's shards, cells with each n-gram's key, its context's, and its occurrences."""
+
+    def count(block: pa.StructScalar) -> Iterator[Columns]:
+        tokens, n_words = grams.tokenize(documents_of(block["documents"])["text"], order)
+        keys, places = grams.ending_at_each(tokens, order), grams.predicted_places(n_words, order)
+        entries = []
+        for own, shorter in zip(keys, [np.zeros_like(tokens), *keys[:-1]], strict=True):
+            due = places[routing.range_of(own.take(places), routing.hops) % waves == wave]
+            once = np.ones(len(due), np.uint64)
+            entries.append(np.column_stack([own.take(due), shorter.take(due - 1), once]))
+        yield routing.cells(block["block"].as_py(), _SIGHTINGS.combined(np.vstack(entries))[0])
+
+    cells = map_rows(blocks.select("block", "documents"), count, CELLS)
+    return routing.delivered(cells, _SIGHTINGS)
+
+
+def _merge_sightings(cells: pa.Table) -> pa.Table:
+    """A shard's singles, their number by length, and its `repeated` n-grams, still to be tallied."""
+    entries, _ = _SIGHTINGS.combined(_SIGHTINGS.entries_of(cells))
+    is_single = entries[:, 2] == 1
+    singles, (key, context, seen) = entries[:, 0][is_single], entries[~is_single].T
+    return pa.table(
+        {
+            "shard": cells["shard"][:1],
+            "counts": [packed({"key": singles})],
+            "singles": [np.bincount(grams.lengths_of(singles), minlength=1)],
+            "repeated": [packed({"key": key, "context": context, "seen": seen})],
+        }
+    )
+
+
+def _repeated(table: DataFrame) -> DataFrame:
+    """One row for each n-gram that was `seen` more than once."""
+
+    def spell_out(shard: pa.StructScalar) -> Iterator[Columns]:
+        key, context, seen = unpacked(shard["repeated"])
+        columns = (key, context, grams.suffixes_of(key, context), seen)
+        yield *(column.view(np.int64) for column in columns), grams.lengths_of(key)
+
+    schema = "key long, context long, suffix long, seen long, length int"
+    return map_rows(table.select("repeated"), spell_out, schema)
+
+
+def _with_counts(repeated: DataFrame) -> DataFrame:
+    """Add each `count`. Below the highest order it is the number of distinct words seen before."""
+    again = repeated.groupBy("suffix").agg(F.sum(F.col("seen") - 1)).toDF("key", "again")
+    count = (F.col("seen") - F.zeroifnull("again")).alias("count")
+    return repeated.join(again, "key", "left").select("key", "context", "length", "seen", count)
+
+
+def _census(table: DataFrame, counted: DataFrame) -> tuple[Counter, int]:
+    """The number of n-grams by length and count, up to five, and the number of predicted tokens."""
+    singles = table.select(F.posexplode("singles")).select("pos", F.lit(1), "col", "col")
+    repeated = counted.select("length", F.least("count", F.lit(5)), F.lit(1), "seen")
+    both = singles.union(repeated).toDF("length", "count", "grams", "seen")
+    sums = both.groupBy("length", "count").sum("grams", "seen").collect()
+    census = Counter({(length, count): number for length, count, number, _ in sums})
+    return census, sum(seen for length, _, _, seen in sums if length == 1)
+
+
+def _mere_contexts(order: int, n_texts: int, n_events: int) -> pa.Table:
+    """The contexts that are never predicted: nothing at all, and runs of start markers."""
+    starts = grams.ending_at_each(grams.markers(grams.START), order - 1).ravel().view(np.int64)
+    seen = [n_events, *[n_texts] * len(starts)]
+    return pa.table({"key": [0, *starts], "length": np.arange(order, dtype=np.int32), "seen": seen})
+
+
+def _with_tallies(counted: DataFrame, discounts: list[Discounts]) -> DataFrame:
+    """The `key` and tallies of each n-gram. Where no repeated one extends it, a single does."""
+    count = F.col("count")
+    extensions = counted.dropna(subset="context").groupBy(F.col("context").alias("key"))
+    extensions = extensions.agg(
+        F.sum("seen").alias("extended"),
+        F.sum(count).alias("their_total"),
+        *(F.count_if(F.least(count, F.lit(3)) == k).alias(f"n{k}") for k in (1, 2, 3)),
+    )
+    singles = F.col("seen") - F.col("extended")
+    discount = F.get(F.lit([list(own) for own in discounts]), "length")
+    freed = singles + sum(F.col(f"n{k}") * discount[k - 1] / discount[0] for k in (1, 2, 3))
+    total = singles + F.col("their_total")
+    joined = counted.join(extensions, "key", "left").fillna(0)
+    tallies = (tally.cast("float") for tally in (count, total, F.zeroifnull(freed)))
+    return joined.select("key", *tallies).toDF("key", *_TALLIES)
+
+
+def _pack_tallies(rows: pa.Table) -> pa.Table:
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = Groups(keys[:, None]).order
+    columns = {"key": keys[order], **{name: rows[name].to_numpy()[order] for name in _TALLIES}}
+    unused = {"singles": pa.nulls(1, pa.list_(pa.int64())), "repeated": pa.nulls(1, pa.binary())}
+    return pa.table({"shard": rows["shard"][:1], "counts": [packed(columns)], **unused})
+
+
+def _wanted(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the empty n-gram and of all that are `ending_at_each` token, and word counts."""
+    tokens, n_words = grams.tokenize(texts, order)
+    return np.append(np.uint64(0), grams.ending_at_each(tokens, order)), n_words
+
+
+def _look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+    keys = _KEYS.entries_of(asked).ravel()
+    rows, tallies = np.zeros(len(keys), np.int32), np.ones((2, len(_TALLIES)), np.float32)
+    for cell in shard["counts"] if len(keys) else []:
+        held, *own = unpacked(cell)
+        if len(held):
             places = np.searchsorted(held[:-1], keys)
-            known = held.take(places) == keys
-            for own, column in zip(weights.T, columns, strict=True):
-                np.multiply(column.take(places), known, out=own)
-        cells = binary_cells(weights.ravel(), offsets // keys.itemsize * width)
-        return asked.drop_columns("keys").append_column("weights", cells)
-
-    def measure(block: pa.Table, answers: pa.Table) -> pa.Table:
-        documents = pa.Table.from_struct_array(block["documents"][0].values)
-        events = documents["n_words"].to_numpy() + 1
-        (tokens,) = grams.unpacked(block["tokens"][0])
-        lists = pa.ListArray.from_arrays(offsets_of(events + order - 1), tokens)
-        likelihoods = _probabilities(tokens, answers, order)[grams.predicted_places(lists, order)]
-        costs = np.add.reduceat(-np.log(likelihoods), offsets_of(events)[:-1]) / events
-        return documents.append_column("perplexity", pa.array(np.exp(costs), mask=events == 1))
-
-    blocks = stored(_blocks(texts, order), "token-blocks")
-    asked = map_rows(blocks.drop("documents"), ask, f"{_ROUTE}, keys binary")
-    met = asked.groupBy(*_SHARD).cogroup(model.counts.groupBy(*_SHARD))
-    answers = met.applyInArrow(answer, f"{_ROUTE}, weights binary")
-    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    schema = "doc_id long, lang string, n_words long, perplexity double"
-    return together.applyInArrow(measure, schema)
-
-
-def _longest_grams(texts: DataFrame, order: int, shards: int) -> DataFrame:
-    """The `entries` that each block of texts adds to each `shard` of the highest order."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            tokens = grams.tokenize(batch["text"], order)
-            every_gram = grams.ending_at_each(tokens.values.to_numpy(), order)
-            places = grams.predicted_places(tokens, order)
-            keys = grams.keys_of(every_gram).take(places)
-            by_key, firsts = grams.grouped(keys)
-            chosen, counts = by_key.take(firsts), np.diff(firsts, append=len(keys))
-            entries = np.column_stack([every_gram[places.take(chosen)], counts.view(np.uint64)])
-            yield grams.cells_by_shard(keys.take(chosen), entries, shards)
-
-    return map_texts(texts.select("text"), count, "shard int, entries binary", BLOCK_BYTES)
-
-
-def _shorter_grams(
-    level: DataFrame, discounts: Discounts, shards: int, wave: int, waves: int
-) -> DataFrame:
-    """The `entries` that a level's n-grams add to their suffixes and contexts, in some shards."""
-    in_parts = np.rint(np.multiply([0, *discounts], _PARTS)).astype(np.uint64)
-
-    def shorten(shard: pa.StructScalar) -> Iterator[Columns]:
-        *tokens, count = grams.unpacked(shard["entries"])[: shard["length"].as_py() + 1]
-        nothing, freed = np.zeros_like(count), in_parts.take(count.view(np.int64), mode="clip")
-        as_suffix = [*tokens[1:], np.sign(count), nothing, nothing]
-        as_context = [*tokens[:-1], nothing, count, freed]
-        length = len(tokens) - 1
-        entries = np.concatenate([due(columns, length) for columns in (as_suffix, as_context)])
-        if len(entries):
-            yield grams.cells_by_shard(*_summed(entries, length), shards)
-
-    def due(columns: list[np.ndarray], length: int) -> np.ndarray:
-        rows = np.flatnonzero(grams.shard_of(_keys(columns, length), shards) % waves == wave)
-        return np.column_stack([column.take(rows) for column in columns])
-
-    return map_rows(level.select("length", "entries"), shorten, "shard int, entries binary")
-
-
-def _level(cells: DataFrame, length: int, tallies: tuple[str, ...] = _TALLIES) -> DataFrame:
-    """Sum each shard's entries. `rare` tells how many of them have a count of one to four."""
-    names = [*(f"token_{place}" for place in range(length)), *tallies]
-
-    def merge(parts: pa.Table) -> pa.Table:
-        data, _ = raw_bytes(parts["entries"].combine_chunks())
-        _, entries = _summed(data.view(np.uint64).reshape(-1, len(names)), length)
-        columns = list(np.ascontiguousarray(entries.T))
-        rare = [np.count_nonzero(columns[length] == count) for count in (1, 2, 3, 4)]
-        cell = grams.packed(pa.table(columns, names))
-        return pa.table({"shard": parts["shard"][:1], "rare": [rare], "entries": [cell]})
-
-    schema = "shard int, rare array<long>, entries binary"
-    merged = cells.groupBy("shard").applyInArrow(merge, schema)
-    return stored(merged.withColumn("length", F.lit(length)), "grams")
-
-
-def _summed(entries: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending keys of the distinct n-grams, and for each one entry with summed tallies."""
-    keys = grams.keys_of(entries[:, :length])
-    by_key, firsts = grams.grouped(keys)
-    ordered = entries.take(by_key, axis=0)
-    summed = ordered.take(firsts, axis=0)
-    for tally in range(length, entries.shape[1]):
-        summed[:, tally] = np.add.reduceat(ordered[:, tally], firsts)
-    return keys.take(by_key.take(firsts)), summed
-
-
-def _keys(columns: list[np.ndarray], length: int) -> np.ndarray:
-    return grams.keys_of(np.array(columns[:length], np.uint64).reshape(length, len(columns[0])).T)
-
-
-def _discounted(levels: DataFrame, discounts: dict[int, Discounts]) -> DataFrame:
-    """The shards of all levels as `Model` holds them."""
-
-    def finish(shard: pa.StructScalar) -> Iterator[Columns]:
-        columns, length = grams.unpacked(shard["entries"]), shard["length"].as_py()
-        weights = dict(zip(_TALLIES, columns[length:], strict=False))
-        count = weights["count"].view(np.int64)
-        weights["count"] = count - np.take([0, *discounts[length]], count, mode="clip")
-        if "freed" in weights:
-            weights["freed"] = weights["freed"] / _PARTS
-        weights = {name: column.astype(np.float32) for name, column in weights.items()}
-        table = pa.table({"key": _keys(columns, length), **weights})
-        yield [length], [shard["shard"].as_py()], [grams.packed(table)]
-
-    return map_rows(levels.drop("rare"), finish, "length int, shard int, entries binary")
-
-
-def _blocks(texts: DataFrame, order: int) -> DataFrame:
-    """A row for each `block` of texts, with its `documents` and all their `tokens`."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            tokens = grams.tokenize(batch["text"], order)
-            n_words = pa.array(np.diff(list_offsets(tokens)) - order)
-            rows = batch.drop_columns("text").append_column("n_words", n_words).to_struct_array()
-            documents = pa.ListArray.from_arrays([0, len(rows)], rows)
-            yield documents, [grams.packed(pa.table({"token": tokens.values}))]
-
-    schema = "documents array<struct<doc_id: long, lang: string, n_words: long>>, tokens binary"
-    blocks = map_texts(texts.select("doc_id", "lang", "text"), encode, schema, BLOCK_BYTES)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
-
-
-def _probabilities(tokens: np.ndarray, answers: pa.Table, order: int) -> np.ndarray:
-    """The probability of each token after those before it, from the weights of all n-grams."""
-    cells = answers.sort_by([(name, "ascending") for name in _SHARD])["weights"].combine_chunks()
-    # The empty n-gram comes first, and then each length's n-grams in the order of their keys.
-    (vocabulary, *context), rest = np.split(raw_bytes(cells)[0].view(np.float32), [len(_TALLIES)])
-    probabilities = np.full(len(tokens), 1 / (float(vocabulary) + UNKNOWN_WORDS))
-    for length in range(1, order + 1):
-        by_key, firsts = grams.grouped(grams.keys_of(grams.ending_at_each(tokens, length)))
-        places = np.empty(len(tokens), np.int32)
-        places[by_key] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(tokens)))
-        weights, rest = np.split(rest, [len(firsts) * len(_TALLIES)])
-        count, *as_context = weights.reshape(len(firsts), -1).take(places, axis=0).T
-        total, freed = context
-        np.divide(count + freed * probabilities, total, out=probabilities, where=total > 0)
-        context = [np.roll(weight, 1) for weight in as_context]
+            known = np.flatnonzero(held.take(places) == keys)
+            rows[known] = places.take(known) + len(tallies) if own else 1
+            tallies = np.vstack([tallies, np.column_stack(own)]) if own else tallies
+    found = rows > 0
+    return with_answers(asked, found, tallies.take(rows[found], axis=0))
+
+
+def _probabilities(
+    tallies: np.ndarray, rows: np.ndarray, discounts: list[Discounts], unknown: float
+) -> np.ndarray:
+    """The probability of each token, where `rows` places each `_wanted` key among the `tallies`."""
+    _, total, freed = tallies[rows[0]]
+    by_length = rows[1:].reshape(len(discounts), -1)
+    probabilities = np.full(by_length.shape[1], unknown)
+    for own, discount in zip(by_length, discounts, strict=True):
+        count, *as_context = tallies.take(own, axis=0).T
+        kept = count - np.array([0, *discount]).take(np.minimum(count, 3).astype(np.intp))
+        kept += discount[0] * probabilities * freed
+        probabilities = np.where(total > 0, kept / np.maximum(total, 1), probabilities)
+        total, freed = (np.roll(tally, 1) for tally in as_context)
     return probabilities

@@ -2,36 +2,40 @@
 
 import functools
 import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegauge.llm import kneser_ney
-from lakegauge.llm.corpus import language, stored, stored_at, text_or_empty
+from lakegauge.llm.blocks import in_turn, text_blocks
+from lakegauge.llm.corpus import language, stored, stored_at, text_hash, text_or_empty
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import scratch_path, scratch_scope
+from lakegauge.toolkit.sizing import fits_broadcast
 
 ORDER = 3
 FOLDS = 2
 WAVES = 6
-# Up to so many trusted ids are broadcast; beyond that, texts are shuffled to meet them.
-BROADCAST_IDS = 2_000_000
+BINS_PER_NAT = 100
 
-_BINS_PER_NAT = 100
+_UNTRAINED = "No trusted text is scored by a model of other trusted text, so there is no threshold"
 
 
 @dataclass(frozen=True)
 class PerplexityLimits:
     """A language's threshold: a quantile of its trusted documents, raised by `tolerance`.
 
-    The mean cost of n words strays by chance, so it may be `chance_nats` / sqrt(n) higher still.
+    The quantile is drawn towards that of all languages, which weighs as much as `prior_documents`
+    of its own. The mean cost of n words strays by chance, so it may be `chance_nats` / sqrt(n)
+    higher still.
     """
 
     quantile: float = 0.99
     tolerance: float = 1.25
     chance_nats: float = 6.0
-    min_documents: int = 30
+    prior_documents: float = 2.0
 
 
 def classify_quality(
@@ -39,88 +43,94 @@ def classify_quality(
     trusted_ids: DataFrame,
     order: int = ORDER,
     limits: PerplexityLimits = PerplexityLimits(),
+    require_trusted: bool = True,
 ) -> DataFrame:
-    """For every row: `doc_id`, `lang`, `n_words`, `perplexity`, its `threshold`, and `kept`.
+    """For every row: the columns of `perplexities`, the perplexity's `threshold`, and `kept`.
 
     `trusted_ids` names the documents to learn from in its `doc_id`. Text above its language's
-    threshold is unlike trusted text. A language with few trusted documents gets the threshold of
-    all languages; null is a language like any other. If there are too few in all, there is no
-    threshold and every text with a word is kept. A text without words has no perplexity and is
-    not kept. Rows are scored one by one, whatever their ids.
+    threshold is unlike trusted text; text exactly at it stays. Null is a language like any other,
+    and one without trusted documents has the threshold of all. A null or empty text has no
+    perplexity and is not kept. Rows are scored one by one, whatever their ids, and no rows give
+    none. A very long text is scored whole, in about 40 times its size of one task's memory.
+
+    Nothing can be judged unless both folds have a trusted text. That is an error if there are texts
+    to judge; without `require_trusted` it is a warning, and every text with a word is kept.
     """
     trusted = stored(trusted_ids.select("doc_id").distinct(), "trusted-ids")
     scores = perplexities(docs, trusted, order)
 
-    known = scores.join(trusted, "doc_id", "left_semi").select("lang", "perplexity").dropna()
-    level = F.floor(F.log("perplexity") * _BINS_PER_NAT)
-    bins = known.distinct().groupBy("lang", level.alias("bin"))
-    histogram = stored(bins.count(), "perplexity-histogram")
-    pooled = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(F.sum("count").alias("count"))
-    overall = _thresholds(pooled, limits).drop("lang").first()
-    judged = join_lookup(scores, _thresholds(histogram, limits), ["lang"], ["doc_id"], "left")
-    if overall:
-        judged = judged.fillna(overall.asDict())
-    slack = limits.tolerance * F.exp(limits.chance_nats / F.sqrt(F.greatest("n_words", F.lit(1))))
-    threshold = F.col("threshold") * slack
-    kept = F.coalesce(F.col("perplexity") <= threshold, F.col("n_words") > 0)
+    known = scores.join(trusted, "doc_id", "left_semi").dropna(subset="perplexity")
+    level = F.floor(F.log("perplexity") * BINS_PER_NAT).alias("bin")
+    known = known.select("lang", level, "text_hash").distinct()
+    fold = F.pmod("text_hash", F.lit(FOLDS)).alias("fold")
+    histogram = stored(known.groupBy("lang", "bin", fold).count(), "perplexity-histogram")
+    if histogram.select("fold").distinct().count() < FOLDS:
+        return _unjudged(scores, require_trusted)
+
+    together = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(F.sum("count").alias("count"))
+    pooled = _quantiles(together, limits.quantile).first().nats
+    own = stored(_quantiles(histogram, limits.quantile), "quantiles")
+    weight = F.col("documents") / (F.col("documents") + limits.prior_documents)
+    nats = pooled + F.zeroifnull(weight * (F.col("nats") - pooled))
+    by_chance = limits.chance_nats / F.sqrt(F.greatest("n_words", F.lit(1)))
+    threshold = limits.tolerance * F.exp(nats + by_chance)
+    kept = F.coalesce(F.col("perplexity") <= threshold, F.lit(False))
+    judged = join_lookup(scores, own, ["lang"], ["doc_id"], "left")
     return judged.select(*scores.columns, threshold.alias("threshold"), kept.alias("kept"))
 
 
 def perplexities(
     docs: DataFrame, trusted: DataFrame, order: int = ORDER, waves: int = WAVES
 ) -> DataFrame:
-    """For every row: `doc_id`, `lang`, `n_words` and `perplexity`. `trusted` has distinct ids.
+    """For every row: `doc_id`, `lang`, `text_hash`, `n_words` and `perplexity`.
 
     Texts fall into two folds by their hash, and each fold is scored by the model of the other's
-    trusted texts. No text is flattered by a model that has seen it or an exact copy of it.
+    `trusted` ids. No text is flattered by a model that has seen it or an exact copy of it.
 
-    The n-grams of a text take several times its space. So a fold is scored in up to `waves` parts,
-    each of which reads `docs` again and frees its scratch space before the next begins.
+    The n-grams of a text take several times its space. So a fold is laid out once, in compressed
+    blocks, for up to so many `waves`, each of which frees its shuffles before the next begins.
     """
     spark = docs.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    texts = docs.select("doc_id", language().alias("lang"), text_or_empty().alias("text"))
-    texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
-    flags = trusted.withColumn("trusted", F.lit(True))
-    sized = texts.withColumn("bytes", F.octet_length("text"))
-    if trusted.count() <= BROADCAST_IDS:
-        marked = sized.join(F.broadcast(flags), "doc_id", "left")
-    else:
-        marked = join_lookup(sized, flags, ["doc_id"], ["bytes"], "left")
-    blocks_of_text = F.ceil(F.sum("bytes") / kneser_ney.BLOCK_BYTES)
-    sizes = marked.groupBy("fold", "trusted").agg(blocks_of_text.alias("blocks")).collect()
+    lang, text = language().alias("lang"), text_or_empty().alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), lang, text_hash(), text)
+    passed_on = "doc_id long, lang string, text_hash long"
+    fold_of_row = F.pmod("text_hash", F.lit(FOLDS))
+    sizes = dict(texts.groupBy(fold_of_row).agg(F.sum(F.octet_length("text"))).collect())
+    trusted = F.broadcast(trusted) if fits_broadcast(trusted) else trusted
 
     parts = []
     for fold in range(FOLDS):
-        blocks = sum(size.blocks for size in sizes if size.fold == fold)
-        learnt_blocks = sum(size.blocks for size in sizes if size.fold != fold and size.trusted)
-        n_waves = max(min(waves, blocks // cores), 1)
-        shards = max(learnt_blocks, math.ceil(blocks / n_waves), 1)
-        training = marked.where(F.col("trusted") & (F.col("fold") != fold))
-        wave_of_row = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(n_waves))
+        n_blocks = math.ceil(sizes.get(fold, 0) / kneser_ney.BLOCK_BYTES)
+        n_waves = max(min(waves, n_blocks // spark.sparkContext.defaultParallelism), 1)
         paths = [scratch_path(spark, "perplexities") for _ in range(n_waves)]
         with scratch_scope(spark):
-            model = kneser_ney.train(training, order, shards)
+            training = texts.where(fold_of_row != fold).join(trusted, "doc_id", "left_semi")
+            model = kneser_ney.train(training, order, math.ceil(n_blocks / n_waves))
+            blocks = text_blocks(texts.where(fold_of_row == fold), kneser_ney.BLOCK_BYTES)
+            blocks = stored(blocks.withColumn("wave", in_turn(n_waves)), "blocks", ["wave"])
             for wave, path in enumerate(paths):
-                with scratch_scope(spark):
-                    own = texts.where((wave_of_row == wave) & (F.col("fold") == fold))
-                    parts.append(stored_at(kneser_ney.score(own, model), path))
+                own = blocks.where(F.col("wave") == wave)
+                parts.append(stored_at(kneser_ney.score_blocks(own, model, passed_on), path))
     return functools.reduce(DataFrame.union, parts)
 
 
-def _blocks_by_fold(texts: DataFrame) -> list[int]:
-    sizes = dict(texts.groupBy("fold").agg(F.sum(F.octet_length("text"))).collect())
-    return [math.ceil(sizes.get(fold, 0) / kneser_ney.BLOCK_BYTES) for fold in range(FOLDS)]
-
-
-def _thresholds(histogram: DataFrame, limits: PerplexityLimits) -> DataFrame:
-    """The `threshold` of each `lang`, from its counts in bins about one percent wide."""
+def _quantiles(histogram: DataFrame, quantile: float) -> DataFrame:
+    """Each `lang`'s `documents` and the log of their quantile, in `nats`, to about one percent."""
     whole = Window.partitionBy("lang")
     documents = F.sum("count").over(whole)
     reached = F.sum("count").over(whole.orderBy("bin")) / documents
     return (
         histogram.withColumns({"documents": documents, "reached": reached})
-        .where((F.col("documents") >= limits.min_documents) & (F.col("reached") >= limits.quantile))
-        .groupBy("lang")
-        .agg(F.exp((F.min("bin") + 1) / _BINS_PER_NAT).alias("threshold"))
+        .where(F.col("reached") >= quantile)
+        .groupBy("lang", "documents")
+        .agg(((F.min("bin") + 1) / BINS_PER_NAT).alias("nats"))
     )
+
+
+def _unjudged(scores: DataFrame, is_error: bool) -> DataFrame:
+    has_words = F.col("n_words") > 0
+    if not scores.where(has_words).isEmpty():
+        if is_error:
+            raise ValueError(_UNTRAINED)
+        warnings.warn(_UNTRAINED, stacklevel=3)
+    return scores.withColumns({"threshold": F.lit(None).cast("double"), "kept": has_words})

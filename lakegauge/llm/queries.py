@@ -42,7 +42,8 @@ def trusted_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the good documents, and whether it is kept."""
-    return classify_quality(read_documents(spark, sf_dir), trusted_ids(spark, sf_dir))
+    docs, trusted = read_documents(spark, sf_dir), trusted_ids(spark, sf_dir)
+    return classify_quality(docs, trusted, require_trusted=False).drop("text_hash")
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lakegauge.llm import grams, kneser_ney, queries
-from lakegauge.llm.perplexity import classify_quality, perplexities
+from lakegauge.llm import grams, kneser_ney, queries, shards
+from lakegauge.llm.blocks import unpacked
+from lakegauge.llm.perplexity import PerplexityLimits, classify_quality, perplexities
 from lakegauge.sources.tables import read_table
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import ODD_ROWS, corpus, words_of
@@ -62,26 +64,34 @@ def textbook_perplexity(training, order):
     return perplexity
 
 
+def cross_perplexity(trusted):
+    """The perplexity of a text under the model of the other fold's trusted texts, as a function."""
+
+    def fold(text):
+        return xxhash.xxh64_intdigest((text or "").encode(), 42) % 2
+
+    models = [textbook_perplexity([t for t in trusted if fold(t) != own], 3) for own in (0, 1)]
+    return lambda text: models[fold(text)](text)
+
+
 def assert_same_scores(scores, expected):
-    found = sorted(map(tuple, scores.drop("lang").fillna(0, ["perplexity"]).collect()), key=repr)
+    scores = scores.select("doc_id", "n_words", F.zeroifnull("perplexity"))
+    found = sorted(map(tuple, scores.collect()), key=repr)
     assert found == [(*row[:2], pytest.approx(row[2], 1e-5)) for row in sorted(expected, key=repr)]
 
 
-@pytest.mark.parametrize("block_bytes", [2**22, 2**14], ids=["one wave", "many blocks in waves"])
+@pytest.mark.parametrize("block_bytes", [2**22, 2**14], ids=["one wave", "waves and hops"])
 def test_perplexities_are_those_of_the_other_folds_model(
     spark, small_texts, monkeypatch, block_bytes
 ):
-    def fold(text):
-        return xxhash.xxh64_intdigest((text or "").encode(), 42) % 2
-
     monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(shards, "FAN_OUT", 4)
     rows = [*small_texts.items(), *ODD_ROWS]
     ids = [*range(120), 901, 906]
-    trusted = [text for doc_id, text in rows if doc_id in ids]
-    models = [textbook_perplexity([t for t in trusted if fold(t) != own], 3) for own in (0, 1)]
+    perplexity = cross_perplexity([text for doc_id, text in rows if doc_id in ids])
     trusted_ids = spark.createDataFrame(zip(ids), "doc_id long")
     scores = perplexities(corpus(spark, rows), trusted_ids, waves=2)
-    assert_same_scores(scores, [(no, len(words_of(t)), models[fold(t)](t)) for no, t in rows])
+    assert_same_scores(scores, [(no, len(words_of(t)), perplexity(t)) for no, t in rows])
 
 
 @pytest.mark.parametrize("order", [1, 5])
@@ -110,20 +120,60 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark, monkeypatch):
     assert_same_scores(scores, [(no, 3, perplexity(text)) for no, text in rows])
 
 
-def test_the_model_holds_every_gram_of_its_training_text(spark, small_texts):
-    model = kneser_ney.train(corpus(spark, small_texts.items()), order=3, shards=8)
-    shards = model.counts.where("length = 3").toArrow()["entries"]
-    sizes = [len(grams.unpacked(entries)[0]) for entries in shards]
-    assert sum(sizes) == len({gram for t in small_texts.values() for gram in grams_of(t, 3)})
-    assert max(sizes) < 1.1 * min(sizes)
+def test_the_model_holds_every_gram_and_is_not_shuffled_again(spark, small_texts, capsys):
+    docs = corpus(spark, small_texts.items())
+    model = kneser_ney.train(docs, order=3, shards=8)
+    sizes = Counter()
+    for shard, counts in zip(*model.table.toArrow().columns, strict=True):
+        sizes[shard.as_py()] += sum(grams.lengths_of(unpacked(counts)[0]) == 3)
+    assert sizes.total() == len({gram for t in small_texts.values() for gram in grams_of(t, 3)})
+    assert len(sizes) == 8 and max(sizes.values()) < 1.1 * min(sizes.values())
+
+    kneser_ney.score(docs, model).explain()
+    plan = capsys.readouterr().out
+    # One exchange each for the questions, the answers and the blocks that asked.
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 3
 
 
 def test_a_repeated_word_is_named_by_its_place_in_the_run():
-    first, second = grams.tokenize(pa.array(["a b b b", "b a a"]), order=1).to_pylist()
+    tokens, _ = grams.tokenize(pa.array(["a b b b", "b a a"]), order=1)
+    first, second = tokens[:5], tokens[5:]
     assert (first[1], first[0], first[2], first[4]) == tuple(second)
     assert len(set(first)) == 5
 
 
+def test_few_trusted_documents_give_thresholds_that_reject_junk(spark, medium_tables):
+    def nats(texts):
+        bins = sorted(math.floor(100 * math.log(perplexity(text))) for text in texts)
+        return (bins[math.ceil(limits.quantile * len(bins)) - 1] + 1) / 100
+
+    limits = PerplexityLimits()
+    rows = pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()
+    labels = pq.read_table(f"{medium_tables}/labels.parquet").to_pylist()
+    quality = {label["doc_id"]: label["quality"] for label in labels}
+    rows = [(r["doc_id"], r["lang"], r["text"]) for r in rows if r["doc_id"] in quality]
+    good = {lang: [r for r in rows if r[1] == lang and quality[r[0]]] for lang in ("en", "fr")}
+    trusted = good["en"][:24] + good["fr"][:5]
+    perplexity = cross_perplexity([text for _, _, text in trusted])
+    pooled, expected = nats({text for _, _, text in trusted}), []
+    level = defaultdict(lambda: pooled)
+    for lang in good:
+        own = {text for _, other, text in trusted if other == lang}
+        level[lang] += (nats(own) - pooled) * len(own) / (len(own) + limits.prior_documents)
+    for doc_id, lang, text in rows:
+        by_chance = limits.chance_nats / math.sqrt(max(len(words_of(text)), 1))
+        threshold = limits.tolerance * math.exp(level[lang] + by_chance)
+        expected.append((doc_id, threshold, 0 < perplexity(text) <= threshold))
+
+    docs, ids = (spark.createDataFrame(r, ["doc_id", "lang", "text"]) for r in (rows, trusted))
+    assert_same_rows(classify_quality(docs, ids).select("doc_id", "threshold", "kept"), expected)
+    kept = {doc_id: stays for doc_id, _, stays in expected}
+    junk = [kept[doc_id] for doc_id in kept if not quality[doc_id]]
+    clean = [kept[row[0]] for own in good.values() for row in own]
+    assert level["en"] != level["fr"]
+    assert sum(junk) < 0.3 * len(junk) and sum(clean) > 0.95 * len(clean)
+
+
 def test_junk_goes_and_good_text_stays(spark, medium_tables):
     verdicts = queries.quality_classifier(spark, medium_tables)
     labelled = verdicts.join(read_table(spark, medium_tables, "labels"), "doc_id")
@@ -131,7 +181,15 @@ def test_junk_goes_and_good_text_stays(spark, medium_tables):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
-def test_without_trusted_text_all_that_has_a_word_stays(spark, rows):
-    verdicts = classify_quality(corpus(spark, rows, lang=None), corpus(spark, []))
-    assert_same_rows(verdicts.select("doc_id", "kept"), [(no, bool(words_of(t))) for no, t in rows])
+def test_without_trusted_text_all_that_has_a_word_stays_only_on_request(spark):
+    docs, nobody = corpus(spark, ODD_ROWS, lang=None), corpus(spark, [])
+    with pytest.raises(ValueError, match="no threshold"):
+        classify_quality(docs, nobody)
+    with pytest.warns(match="no threshold"):
+        verdicts = classify_quality(docs, nobody, require_trusted=False)
+    expected = [(doc_id, bool(words_of(text))) for doc_id, text in ODD_ROWS]
+    assert_same_rows(verdicts.select("doc_id", "kept"), expected)
+
+
+def test_no_documents(spark):
+    assert classify_quality(corpus(spark, []), corpus(spark, [])).isEmpty()
