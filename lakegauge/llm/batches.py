@@ -18,6 +18,20 @@ BATCH_BYTES = 2 * 1024**2
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Give each partition to `work`, which yields the columns of `schema`."""
+    result = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result)
+
+    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
+
+    return rows.mapInArrow(as_batches, result)
+
+
 def map_texts(
     docs: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
@@ -28,31 +42,31 @@ def map_texts(
 
     Texts arrive whole, never null and as valid UTF-8. `work` yields the columns of `schema`.
     """
-    result = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result)
 
-    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = (batch[rows] for batch in batches for rows in _slices(batch["text"], batch_bytes))
-        for columns in work(small):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return work(big[rows] for big in batches for rows in _slices(big["text"], batch_bytes))
 
-    return docs.withColumn("text", F.make_valid_utf8(text_or_empty())).mapInArrow(in_slices, result)
+    texts = docs.withColumn("text", F.make_valid_utf8(text_or_empty()))
+    return map_batches(texts, in_slices, schema)
 
 
 def map_rows(
     rows: DataFrame, work: Callable[[pa.StructScalar], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Give `work` one row at a time, for rows that each pack a whole block or shard."""
-    result = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result)
 
-    def row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            for columns in work(row):
-                yield pa.record_batch(list(columns), schema=arrow_schema)
-            pa.default_memory_pool().release_unused()
+    def row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return itertools.chain.from_iterable(map(work, large_rows(batches)))
+
+    return map_batches(rows, row_by_row, schema)
 
-    return rows.mapInArrow(row_by_row, result)
+
+def large_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of all batches. Arrow's free memory is returned after the work on each."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            yield row
+            pa.default_memory_pool().release_unused()
 
 
 def per_text(work: Callable[[pa.Array], pa.Array | list], result_type: str) -> Column:

@@ -21,8 +21,13 @@ FILTER_WORDS = 2**20
 
 _ROW_GROUP_BYTES = 128 * 1024**2
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# Parquet would buffer a hundred rows, however large, before it first looks at their size.
-_PARQUET = {"parquet.page.size.row.check.min": "4", "compression": "zstd"}
+# Rows may hold megabytes. Parquet would buffer a hundred before it first looks at their size, and
+# a reader takes in up to a whole row group at once.
+_PARQUET = {
+    "parquet.page.size.row.check.min": 4,
+    "parquet.block.size": 32 * 1024**2,
+    "compression": "zstd",
+}
 
 
 def text_or_empty() -> Column:
