@@ -1,4 +1,4 @@
-"""Ready-made reports: each applies one operator to the whole `documents` table of a folder.
+"""Ready-made reports: each applies one operator to a whole table of a folder, mostly `documents`.
 
 Bulky results, such as token ids and cleaned texts, are given as digests, so that two runs are
 cheap to compare. Call the operators for the results themselves.
@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.llm.bpe import BytePairTokenizer, round_trip
-from lakegauge.llm.corpus import read_documents, words
+from lakegauge.llm.corpus import read_documents, stored, words
 from lakegauge.llm.exact_dedup import find_exact_copies
 from lakegauge.llm.filter_audit import audit_filters
+from lakegauge.llm.lexical_search import build_index, search
 from lakegauge.llm.packing import pack_documents
+from lakegauge.llm.page_archive import archive_pages, archived_pages
 from lakegauge.llm.perplexity import classify_quality
 from lakegauge.llm.pii import find_personal_data
 from lakegauge.llm.pii_labelers import KINDS
@@ -24,7 +26,10 @@ from lakegauge.llm.simhash import find_near_copies
 from lakegauge.llm.spans import spelled_out
 from lakegauge.llm.substring_dedup import remove_repeats
 from lakegauge.llm.toxicity import score_toxicity, train_toxicity_model
+from lakegauge.llm.warc import read_archives, splits_of
 from lakegauge.sources.tables import read_table
+from lakegauge.toolkit.scratch import output_folder
+from lakegauge.toolkit.sizing import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 HELD_OUT_ONE_IN = 5
@@ -108,6 +113,22 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_checksums(pieces).drop("ids")
 
 
+def lexical_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each item of `benchmark` best, to trace leaked items."""
+    index = stored(build_index(read_documents(spark, sf_dir)), "lexical-index")
+    return search(index, read_table(spark, sf_dir, "benchmark"))
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Archive `pages` in `output`, and tell of each page what the archives then hold."""
+    folder = output_folder(spark, output)
+    index = archive_pages(spread(read_table(spark, sf_dir, "pages"), "page_id"), folder)
+    pages = archived_pages(read_archives(splits_of(index), folder))
+    complaint = F.format_string("The record %s is %s", "record_id", "problem")
+    is_sound = F.isnull(F.assert_true(F.isnull("problem"), complaint))
+    return pages.where(is_sound).drop("url", "record_id", "problem")
+
+
 def filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of five filters removes from each language, in every order of applying them."""
     return audit_filters(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
