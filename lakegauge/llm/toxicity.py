@@ -20,7 +20,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import Columns, list_offsets, map_texts, offsets_of, ranges, split_words
+from lakegauge.llm.batches import (
+    Columns,
+    binary_cells,
+    list_offsets,
+    map_texts,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    split_words,
+)
 from lakegauge.llm.corpus import bounded_sample, stored, text_or_empty, words
 from lakegauge.llm.logistic import fit_logistic, sigmoid
 from lakegauge.toolkit.ordering import top_per_group
@@ -29,7 +38,9 @@ SAMPLE_SIZE = 20_000
 TRAINING_WINDOWS = 10_000
 DICTIONARY_BYTES = 32 * 1024
 DICTIONARY_CODES = DICTIONARY_BYTES // 8
-WINDOW_WORDS = 32
+# A window has at most so many words, which begin within so many bytes. A longer word than
+# `WORD_LETTERS`, as in scripts without spaces, counts as several.
+WINDOW_WORDS, WINDOW_BYTES, WORD_LETTERS = 32, 384, 32
 STRETCH_WINDOWS = 8
 STEM_LETTERS = 5
 FOLDS = 4
@@ -42,8 +53,9 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 # Trailing zeros make every window compressible, or zstandard would store it as it is.
 _PADDING_WORDS = 4
 _RIDGE = np.array([0.01, 0.1, 0.1, 10.0])
-_TRAINING_WINDOW_BYTES = (32, 1024)
-_FEWEST_TRAINING_WINDOWS = 64
+# The trainer refuses very few or very short samples, so these blank ones are always added.
+_BLANK_SAMPLES = [bytes(32)] * 8
+_LEAST_DICTIONARY_BYTES, _DICTIONARY_BYTES_PER_WINDOW = 1024, 16
 _COPY_SHINGLE_WORDS = 5
 
 
@@ -108,7 +120,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: `doc_id`, a `score` from 0 to 1, `n_windows` and `toxic_windows`.
 
     The score depends on the whole text and on nothing else. A null or empty text is one window
-    that is not toxic. Rows are scored one by one, whatever their ids.
+    that is not toxic. Rows are scored one by one, whatever their ids. A very long text is scored
+    whole, in about 15 times its size of one task's memory.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -123,18 +136,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_size: int = SAMPLE_SIZE,
+    training_windows: int = TRAINING_WINDOWS,
 ) -> ToxicityModel:
     """Learn from at most `sample_size` of the documents that `labels` marks `toxic` (1) or not (0).
 
+    Zstandard's trainer gets at most `training_windows` of each class, drawn from all their windows.
     Null labels and ids are ignored, and an id with both labels is toxic. Without examples of both
     classes nothing can be learnt, and the model calls every text ordinary.
     """
     sample = stored(_sample(docs, labels, sample_size), "toxicity-sample")
     if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    trained = map(Dictionaries, _text_dictionaries(sample), _code_dictionaries(sample))
-    *without_fold, complete = trained
+    of_text = _text_dictionaries(sample, training_windows)
+    *without_fold, complete = map(Dictionaries, of_text, _code_dictionaries(sample))
     return ToxicityModel(complete, *_calibrate(sample, without_fold))
 
 
@@ -152,17 +169,15 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
         return F.xxhash64(F.slice("words", start + 1, _COPY_SHINGLE_WORDS))
 
     min_hash = F.zeroifnull(F.array_min(F.transform("words", shingle_hash))).alias("min_hash")
-    return (
-        texts.groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
-        .withColumn("words", words(F.col("text")))
-        .groupBy(min_hash, "toxic")
-        .agg(F.max("text").alias("text"))
-        .select("text", "toxic", F.pmod("min_hash", F.lit(FOLDS)).cast("int").alias("fold"))
-    )
+    one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    signed = one_per_id.withColumn("words", words(F.col("text"))).select("*", min_hash)
+    signed = stored(signed.drop("words"), "labelled-texts")
+    firsts = signed.groupBy("min_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    fold = F.pmod("min_hash", F.lit(FOLDS)).cast("int").alias("fold")
+    return signed.join(F.broadcast(firsts), "doc_id", "left_semi").select("text", "toxic", fold)
 
 
-def _text_dictionaries(sample: DataFrame) -> list[tuple[bytes, ...]]:
+def _text_dictionaries(sample: DataFrame, most_windows: int) -> list[tuple[bytes, ...]]:
     """Both classes' dictionaries without each fold in turn, and then from all of the sample."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -176,15 +191,12 @@ def _text_dictionaries(sample: DataFrame) -> list[tuple[bytes, ...]]:
         used = [row for row in drawn if row.fold != left_out]
         classes = [[bytes(row.window) for row in used if row.toxic == toxic] for toxic in (0, 1)]
         count = min(map(len, classes))
-        if count < _FEWEST_TRAINING_WINDOWS:
-            return b"", b""
-        size = min(DICTIONARY_BYTES, count * _TRAINING_WINDOW_BYTES[0] // 2)
-        train = partial(zstandard.train_dictionary, size, k=64, d=8)
-        return tuple(train(own[:count]).as_bytes() for own in classes)
+        size = min(DICTIONARY_BYTES, _LEAST_DICTIONARY_BYTES + count * _DICTIONARY_BYTES_PER_WINDOW)
+        train = partial(zstandard.train_dictionary, size, k=64, d=8, split_point=1.0)
+        return tuple(train(own[:count] + _BLANK_SAMPLES).as_bytes() for own in classes)
 
     windows = map_texts(sample, cut, "toxic int, fold int, window binary")
-    windows = windows.where(F.length("window").between(*_TRAINING_WINDOW_BYTES))
-    drawn = bounded_sample(windows, TRAINING_WINDOWS, F.col("toxic") == 1).collect()
+    drawn = bounded_sample(windows, most_windows, F.col("toxic") == 1).collect()
     drawn.sort(key=lambda row: (xxhash.xxh3_64_intdigest(row.window), row))
     return [trained(left_out) for left_out in range(FOLDS + 1)]
 
@@ -260,12 +272,29 @@ def _calibrate(
 
 def _windows(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """The words of consecutive windows, at least one per text, and the texts' offsets."""
+    pieces, text_offsets = _short_words(texts)
+    _, begins = raw_bytes(pieces)
+    counts = np.maximum(-(-np.diff(text_offsets) // WINDOW_WORDS), 1)
+    by_words = np.repeat(text_offsets[:-1], counts) + ranges(0, counts) * WINDOW_WORDS
+    origins = np.repeat(begins[by_words], np.diff(by_words, append=len(pieces)))
+    by_bytes = np.flatnonzero(np.diff((begins[:-1] - origins) // WINDOW_BYTES) > 0) + 1
+    starts = np.sort(np.concatenate([by_words, by_bytes, [len(pieces)]]))
+    offsets = offsets_of(counts) + np.searchsorted(by_bytes, text_offsets)
+    return pa.ListArray.from_arrays(starts, pieces), offsets
+
+
+def _short_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, cut after every `WORD_LETTERS` code points, and the texts' offsets."""
     lists = split_words(texts)
-    word_offsets = list_offsets(lists)
-    counts = np.maximum(-(-np.diff(word_offsets) // WINDOW_WORDS), 1)
-    starts = np.repeat(word_offsets[:-1], counts) + ranges(0, counts) * WINDOW_WORDS
-    windows = pa.ListArray.from_arrays(np.append(starts, word_offsets[-1]), lists.flatten())
-    return windows, offsets_of(counts)
+    data, borders = raw_bytes(lists.flatten())
+    long = np.flatnonzero(np.diff(borders) > WORD_LETTERS)
+    letters = ranges(borders[long], np.diff(borders)[long])
+    letters = letters[data[letters] & 0xC0 != 0x80]
+    place = ranges(0, np.diff(np.searchsorted(letters, borders[long]), append=len(letters)))
+    cuts = letters[(place % WORD_LETTERS == 0) & (place > 0)]
+    pieces = binary_cells(data, np.insert(borders, np.searchsorted(borders, cuts), cuts))
+    offsets = list_offsets(lists)
+    return pieces.view(pa.string()), offsets + np.searchsorted(cuts, borders[offsets])
 
 
 def _spelt(windows: pa.ListArray) -> pa.Array:

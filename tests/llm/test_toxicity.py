@@ -1,14 +1,21 @@
 """Toxicity scores, measured on labels that the model has not seen."""
 
+import itertools
+import math
 import os
 import random
+import re
+import string
 
 import pytest
+import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from lakegauge.llm import queries
 from lakegauge.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from lakegauge.sources.tables import read_table
+from tests.helpers import assert_same_rows
 from tests.llm.helpers import LONG_TEXT, ODD_ROWS, corpus
 
 # Insults that were made up for these tests.
@@ -21,6 +28,44 @@ def text_with(rng, insults=0, disguised=0):
     return " ".join(rng.sample(words, len(words)))
 
 
+def unspaced_text(rng, length, is_toxic):
+    """Han characters at random; the insult among them is made up as well."""
+    phrases = []
+    for _ in range(length // 50):
+        letters = "".join(chr(0x4E00 + int(rng.paretovariate(0.4)) % 3000) for _ in range(50))
+        cut = rng.randrange(46)
+        phrases.append(letters[:cut] + "泥瓜呆螺" + letters[cut + 4 :] if is_toxic else letters)
+    return "".join(phrases)
+
+
+def plain_windows(text):
+    pieces = re.findall(r"[^\x20\x09-\x0D]{1,32}", text or "")
+    for start in range(0, len(pieces), 32):
+        words = pieces[start : start + 32]
+        begins = itertools.accumulate((len(word.encode()) for word in words), initial=0)
+        for _, window in itertools.groupby(zip(words, begins), key=lambda word: word[1] // 384):
+            yield [word for word, _ in window]
+
+
+def plain_saving(contents):
+    """The bytes that the second dictionary saves over the first, as a function of the data."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=17, min_match=5
+    )
+    compressors = []
+    for content in contents:
+        dictionary = zstandard.ZstdCompressionDict(content + bytes(16))
+        dictionary.precompute_compress(compression_params=settings)
+        compressors.append(zstandard.ZstdCompressor(3, dictionary, settings))
+    return lambda data: len(compressors[0].compress(data)) - len(compressors[1].compress(data))
+
+
+def plain_codes(window):
+    bare = [word.lower().strip(string.punctuation + "¡¿«»‘’“”„…–—") for word in window]
+    codes = (xxhash.xxh3_64_digest(word[:5], 1) + xxhash.xxh3_64_digest(word) for word in bare)
+    return b"".join(codes).ljust(36 * 16, b"\0")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(6)
@@ -40,6 +85,34 @@ def test_insults_count_in_any_case_and_at_the_end_of_a_long_text(spark, model):
     assert {row.doc_id for row in scores if row.score >= 0.5} == {0, 1}
 
 
+def test_scores_are_those_of_a_plain_loop_over_windows(spark, model):
+    rng, expected = random.Random(9), []
+    texts = [text_with(rng, insults, disguised) for insults in (0, 1, 9) for disguised in (0, 5)]
+    texts += [unspaced_text(rng, 4000, True), f"{text_with(rng, 3)} {'é' * 700} grubnik"]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    on_text, on_codes = map(plain_saving, (model.dictionaries.of_text, model.dictionaries.of_codes))
+    for doc_id, text in rows:
+        windows = list(plain_windows(text)) or [[]]
+        toxic = [on_codes(plain_codes(window)) >= model.min_saving for window in windows]
+        saved = sum(on_text(" ".join(window).encode()) for window in windows)
+        worst = max(sum(toxic[start : start + 8]) for start in range(len(toxic)))
+        density, saving = (total / (len(windows) + 1) for total in (sum(toxic), max(saved, 0)))
+        evidence = [1, math.sqrt(8 * density), math.sqrt(worst), saving]
+        odds = math.exp(sum(a * b for a, b in zip(evidence, model.weights, strict=True)))
+        expected.append((doc_id, odds / (1 + odds), len(windows), sum(toxic)))
+    assert_same_rows(score_toxicity(corpus(spark, rows), model), expected)
+
+
+@pytest.mark.parametrize("length, examples", [(400, 100), (4000, 12)])
+def test_texts_without_spaces_are_told_apart(spark, length, examples):
+    rng = random.Random(length)
+    rows = [(no, unspaced_text(rng, length, no % 2)) for no in range(examples + 100)]
+    labels = spark.range(examples).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    docs = corpus(spark, rows)
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels))
+    assert scores.where("(score >= 0.5) != (doc_id % 2 = 1)").count() <= 1
+
+
 def test_a_spelling_is_learnt_even_if_no_word_comes_twice(spark, model):
     docs = corpus(spark, [(1, text_with(random.Random(8), disguised=6))])
     (row,) = score_toxicity(docs, model).collect()
