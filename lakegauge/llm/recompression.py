@@ -1,80 +1,125 @@
 """Recompression: rounds that name runs and pairs of symbols, so that equal passages parse alike.
 
 See Jeż, "Recompression: a simple and powerful technique for word equations", 2016. Each round
-turns every run of one symbol into a single symbol, divides the names into left and right ones, and
-turns every left name that precedes a right one into a pair. A pair's name is a hash of its parts,
-and a name's side is a hash of it and the round. Names are therefore the same in every task, and no
-dictionary has to be shuffled to agree on them.
+names every run by its symbol and its length, divides the names into left and right ones, and names
+every left one that precedes a right one as a pair. A name is a hash of its parts, and its side is a
+hash of it and the round. Names are therefore global, and no dictionary is shuffled to agree on them.
 
-Only the outermost symbols of a passage can pair with its surroundings. What is left without them,
-its interior, depends on the passage alone.
+Only the outermost symbols of a window can join its surroundings, so each step pops them off. What
+is left, the interior, depends on the window's words alone, and so do the popped symbols, which in
+the end spell the whole window (I, "Longest common extensions with recompression", 2017).
 """
 
-import itertools
+import math
 
 import numpy as np
 
-_GRADE_BITS = 6
-_MAX_GRADE = 2**_GRADE_BITS - 1
-# The shifts and multipliers of the SplitMix64 finalizer.
-_SCRAMBLE = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+from lakegauge.llm.word_names import scrambled
 
+# The first three of xxHash's 64-bit primes: two fold a signature's halves, one counts a run.
+_FOLDS = np.array([[0x9E3779B185EBCA87], [0xC2B2AE3D27D4EB4F]], np.uint64)
+_ONE_MORE = np.uint64(0x165667B19E3779F9)
 
-def anchors(names: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """For the `window` names from each start: one high-level symbol of its interior.
 
-    Equal windows get equal anchors, wherever they stand. The anchor is the narrowest pair, of any
-    round, that spans two fifths of the window, or else the widest: wide enough to be rare, and
-    narrow enough to be chosen by several windows in a row.
+class Parse:
+    """The symbols of a text as the rounds go by, and the interiors of some of its windows.
+
+    Attributes:
+        names, borders: Each symbol's name and first word; the last border is the text's end.
+        windows, first, last: The windows that still have an interior, and its outermost symbols.
     """
-    wanted_width = min(max(2, 2 * window // 5), _MAX_GRADE)
-    widths = np.ones(len(names), np.int64)
-    best = names[starts] >> _GRADE_BITS
-    unsettled, first, last = np.arange(len(starts)), starts, starts + window - 1
-    for round_no in itertools.count():
-        # A window's edge may cut a run, so a run is named by its symbol whatever its length.
-        heads = np.append(True, names[1:] != names[:-1])[: len(names)]
-        moved = np.cumsum(heads) - 1
-        names, widths, first, last = names[heads], widths[heads], moved[first], moved[last]
-        unsettled, first, last = _with_a_pair(unsettled, first, last)
-        if not len(unsettled):
-            return best
-
-        pairs = _scrambled(3 * names + _scrambled(np.roll(names, -1)))
-        pair_widths = widths + np.roll(widths, -1)
-        graded = _grades(pair_widths, wanted_width) << 64 - _GRADE_BITS | pairs >> _GRADE_BITS
-        best[unsettled] = np.maximum(best[unsettled], _greatest(graded, first, last - 1))
-
-        is_left = _scrambled(names + round_no) % 2 == 1
-        first, last = first + ~is_left[first], last - is_left[last]
-        unsettled, first, last = _with_a_pair(unsettled, first, last)
-        joins = np.append(is_left[:-1] & ~is_left[1:], False)
-        heads = ~np.roll(joins, 1)
-        moved = np.cumsum(heads) - 1
-        names = np.where(joins, pairs, names)[heads]
-        widths, first, last = np.where(joins, pair_widths, widths)[heads], moved[first], moved[last]
 
+    def __init__(self, words: np.ndarray, starts: np.ndarray, window: int):
+        self.names, self.borders, self.round_no = words, np.arange(len(words) + 1), 0
+        self.windows, self.first, self.last = np.arange(len(starts)), starts, starts + window - 1
+
+    def name_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Name all runs. Pops each interior's outer runs, as far as they lie within it."""
+        heads = np.append(True, self.names[1:] != self.names[:-1])
+        run, edges = np.cumsum(heads) - 1, np.flatnonzero(np.append(heads, True))
+        first, last, stop = run.take(self.first), run.take(self.last), self.last + 1
+        popped = (
+            self._run_at(self.first, np.minimum(edges.take(first + 1), stop) - self.first),
+            self._run_at(self.last, stop - np.maximum(edges.take(last), self.first)),
+        )
+        self._replace(self._run_at(edges[:-1], np.diff(edges)), edges, first + 1, last - 1)
+        return popped
+
+    def name_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Name all pairs. Pops each interior's ends if they face outwards, and else gives zero."""
+        self.round_no += 1
+        names, mixed = self.names, scrambled(self.names + np.uint64(self.round_no))
+        is_left = mixed.view(np.int64) < 0
+        joins = is_left & ~np.append(is_left[1:], True)
+        heads = ~np.roll(joins, 1)
+        pair, edges = np.cumsum(heads) - 1, np.flatnonzero(np.append(heads, True))
+        loses_first, loses_last = ~is_left.take(self.first), is_left.take(self.last)
+        popped = names.take(self.first) * loses_first, names.take(self.last) * loses_last
+        first, last = pair.take(self.first) + loses_first, pair.take(self.last) - loses_last
+        paired = np.where(joins, scrambled(mixed + np.roll(names, -1)), names)
+        self._replace(paired.take(edges[:-1]), edges, first, last)
+        return popped
 
-def _with_a_pair(windows: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-    """The windows whose interior still has two symbols, with its first and last one."""
-    wide = first < last
-    return [windows[wide], first[wide], last[wide]]
+    def _run_at(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return self.names.take(places) + (lengths - 1).view(np.uint64) * _ONE_MORE
 
+    def _replace(self, names: np.ndarray, edges: np.ndarray, first: np.ndarray, last: np.ndarray):
+        self.names, self.borders = names, self.borders.take(edges)
+        inner = first <= last
+        self.windows, self.first, self.last = self.windows[inner], first[inner], last[inner]
 
-def _grades(widths: np.ndarray, wanted: int) -> np.ndarray:
-    wide = np.maximum(_MAX_GRADE - (widths - wanted), wanted)
-    return np.where(widths < wanted, widths, wide).astype(np.uint64)
 
+def signatures(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """For the `window` words from each start: its popped symbols, folded into two numbers.
 
-def _greatest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The greatest value in each of many short ranges."""
-    greatest = values[first]
-    for step in range(1, (last - first).max() + 1):
-        np.maximum(greatest, values[np.minimum(first + step, last)], out=greatest)
-    return greatest
+    Windows have the same signature just if they have the same words, barring collisions of hashes.
+    """
+    edges = np.bincount(starts, minlength=len(words) + 1)
+    edges[window:] -= edges[:-window].copy()
+    covered = np.cumsum(edges[:-1]) > 0
+    parse = Parse(words[covered], np.cumsum(covered).take(starts) - 1, window)
+    folded = np.zeros((len(_FOLDS), len(starts)), np.uint64)
+    while len(parse.windows):
+        for step in (parse.name_runs, parse.name_pairs):
+            own = parse.windows if len(parse.windows) < len(starts) else slice(None)
+            left, right = step()
+            folded[:, own] = (folded[:, own] * _FOLDS + left) * _FOLDS + right
+    return scrambled(folded).T
+
+
+def anchors(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """For the `window` words from each start: a name for high-level symbols of its interior.
+
+    Equal windows get equal anchors, wherever they stand. Rounds go on for as long as an interior
+    usually keeps most of its words. The anchor is then the greatest of the chains of symbols that
+    just span a third of the window: wide enough to be rare, and narrow enough to be chosen by
+    several windows in a row. A window without such a chain is anchored by its signature.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    parse, span = Parse(words, starts, window), math.ceil(window / 3)
+    for _ in range(max(window.bit_length() - 3, 1)):
+        parse.name_runs()
+        parse.name_pairs()
+    borders = parse.borders
+    symbol_at = np.repeat(np.arange(len(parse.names)), np.diff(borders))
+    links = np.cumsum(scrambled(np.roll(parse.names, 1) * _ONE_MORE + parse.names))
+    chains = parse.names + links.take(symbol_at.take(borders[:-1] + span - 1, mode="clip")) - links
+
+    latest = borders.take(parse.last + 1) - span
+    wide = latest >= borders.take(parse.first)
+    chosen, is_narrow = np.empty(len(starts), np.uint64), np.ones(len(starts), bool)
+    is_narrow[parse.windows[wide]] = False
+    chosen[~is_narrow] = _greatest(chains, parse.first[wide], symbol_at.take(latest[wide]))
+    chosen[is_narrow] = signatures(words, starts[is_narrow], window)[:, 0]
+    return scrambled(chosen)
 
 
-def _scrambled(numbers: np.ndarray) -> np.ndarray:
-    for shift, factor in _SCRAMBLE:
-        numbers = (numbers ^ numbers >> shift) * np.uint64(factor)
-    return numbers
+def _greatest(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The greatest value in each range, from those of two overlapping ranges of a power of two."""
+    level = np.frexp((last - first + 1).astype(np.float32))[1].astype(np.int64) - 1
+    tables = [values]
+    for done in range(level.max(initial=0)):
+        tables.append(np.maximum(tables[-1], np.roll(tables[-1], -(2**done))))
+    table, origin = np.concatenate(tables), level * len(values)
+    return np.maximum(table.take(origin + first), table.take(origin + last + 1 - (1 << level)))

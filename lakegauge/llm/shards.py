@@ -26,6 +26,7 @@ from lakegauge.llm.batches import binary_cells, offsets_of, raw_bytes
 
 FAN_OUT = 1024
 CELLS = "sender long, shard int, entries binary"
+CELL_COLUMNS = ["sender", "shard", "entries"]
 
 
 class Groups:
@@ -140,6 +141,19 @@ class Routing:
         met = laned.groupBy("shard", "lane").cogroup(replies.groupBy("whole", "sender"))
         return met.applyInArrow(hand_back, answer_schema(cells))
 
+    def aggregated(self, cells: DataFrame, layout: Layout) -> DataFrame:
+        """Answer every entry with the reductions over all entries that have its key."""
+
+        def reduce(asked: pa.Table) -> pa.Table:
+            distinct, groups = layout.combined(layout.entries_of(asked))
+            answers = distinct[:, layout.key_width :].take(groups.places(), axis=0)
+            return with_answers(asked, np.ones(len(answers), bool), answers)
+
+        def by_shard(asked: DataFrame) -> DataFrame:
+            return asked.groupBy("shard").applyInArrow(reduce, answer_schema(asked))
+
+        return self.answered(cells, layout, by_shard)
+
     def _in_lanes(self, cells: DataFrame, hop: int) -> DataFrame:
         """Split each range's cells into lanes, so that there are as many groups as shards."""
         lanes = self.fan_out ** (self.hops - hop)
@@ -149,7 +163,7 @@ class Routing:
         def split(cells: pa.Table) -> pa.Table:
             entries, _ = layout.combined(layout.entries_of(cells))
             onward = self.cells(cells["lane"][0].as_py(), entries, hop + 1)
-            return pa.table(onward, ["sender", "shard", "entries"])
+            return pa.table(onward, CELL_COLUMNS)
 
         return laned.groupBy("shard", "lane").applyInArrow(split, CELLS)
 

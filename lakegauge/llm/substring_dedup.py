@@ -1,38 +1,37 @@
 """Remove passages that an earlier document already holds.
 
-Recompression gives every window of words an anchor: a high-level symbol that equal windows share,
-and that several windows in a row have in common. One shuffle of the anchors reveals the stretches
-that may recur in another document. Only their windows are then verified, by 128-bit names of their
-whole word sequences, in a second shuffle. No repeat is missed.
+Recompression gives every window of words an anchor: high-level symbols that equal windows share,
+and that several windows in a row have in common. A first Spark round counts the anchors, which
+reveals the stretches that may recur. A second verifies just their windows, by the symbols that
+spell them, and finds each one's first holder. No repeat is missed.
+
+Both rounds are aggregations whose results are joined back. A block sends each name once and the
+hops on its way combine equal names, so a passage that every document holds is no hot key.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import (
-    Columns,
-    binary_cells,
-    list_offsets,
-    map_texts,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    split_words,
-)
-from lakegauge.llm.corpus import stored, text_or_empty
-from lakegauge.llm.recompression import anchors
+from lakegauge.llm.batches import Columns, binary_cells, map_rows, offsets_of, ranges, raw_bytes
+from lakegauge.llm.blocks import documents_of, text_blocks
+from lakegauge.llm.corpus import bucketed_table, stored
+from lakegauge.llm.recompression import anchors, signatures
+from lakegauge.llm.shards import CELL_COLUMNS, CELLS, Layout, Routing, in_key_order
+from lakegauge.llm.word_names import Words, find_words
+from lakegauge.toolkit.scratch import scratch_path, scratch_scope
 
 WINDOW_WORDS = 13
+BLOCK_BYTES = 3 * 1024**2
+BLOCKS_PER_SHARD, BLOCKS_PER_BUCKET = 3, 8
 
-# Rows that share an id are told apart by a hash of their text.
-_DOCUMENT = ["doc_id", "version"]
-_NAME_BYTES = 16
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+# An anchor with the number of its stretches, and a signature with the least id that holds it.
+_ANCHOR_COUNTS, _FIRST_HOLDERS = Layout(1, (np.add,)), Layout(2, (np.minimum,))
+_CLAIMS = f"{CELLS}, notes binary"
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -41,127 +40,113 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     A word goes, with the white space after it, if it lies in a run of `window` words that also
     occurs in a document with a smaller id. Windows are judged on the input. Repeats within one
     document stay, and so do those between rows that share an id. A text with a null id is neither
-    earlier nor later than another, and is left whole. Null and empty texts give an empty text.
+    earlier nor later than another, and is left whole. Null and empty texts give an empty text. A
+    very long text is parsed whole, in about 40 times its size of one task's memory.
     """
-    text = text_or_empty()
-    version = F.hash(text).alias("version")
-    texts = docs.select(F.col("doc_id").cast("long"), version, text.alias("text"))
-    suspects = stored(_shared_stretches(texts.dropna(subset="doc_id"), window), "shared-stretches")
-    repeats = _repeated_windows(texts.join(suspects, _DOCUMENT, "left"), window)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield batch["doc_id"], *_without_windows(batch["text"], batch["starts"], window)
-
-    schema = "doc_id long, n_words long, n_removed long, text string"
-    return map_texts(texts.join(repeats, _DOCUMENT, "left"), cut, schema)
-
-
-def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Each document's `stretches` of windows whose anchor another document has too."""
-
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            names, offsets = _word_names(batch["text"])
-            windows = np.maximum(np.diff(offsets) - window + 1, 0)
-            starts, rows = ranges(offsets[:-1], windows), np.repeat(np.arange(len(batch)), windows)
-            chosen = anchors(names[:, 0].astype(np.uint64), starts, window).view(np.int64)
-            new = np.flatnonzero(np.diff(chosen, prepend=0) | np.diff(rows, prepend=-1))
-            rows, lengths = rows[new], np.diff(new, append=len(starts))
-            claims = _claims(batch, rows, [chosen[new]], contenders=2)
-            yield *claims, starts[new] - offsets[rows], lengths
-
-    schema = "doc_id long, version int, settled boolean, anchor long, start int, windows int"
-    holders = Window.partitionBy("anchor", "settled")
-    shared = F.col("settled") | (F.min("doc_id").over(holders) < F.max("doc_id").over(holders))
-    return (
-        map_texts(texts, anchored, schema)
-        .withColumn("shared", shared)
-        .where("shared")
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("stretches"))
-    )
-
-
-def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
-    """Each document's `starts` of the windows in its stretches that a smaller id holds too."""
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            batch = batch.filter(batch["stretches"].is_valid())
-            names, offsets = _word_names(batch["text"])
-            firsts, lengths = (part.to_numpy() for part in batch["stretches"].flatten().flatten())
-            rows = np.repeat(_rows_of_items(batch["stretches"]), lengths)
-            starts = ranges(firsts, lengths)
-            spelt, size = names.tobytes(), window * _NAME_BYTES
-            places = ((offsets[rows] + starts) * _NAME_BYTES).tolist()
-            halves = _names(spelt[at : at + size] for at in places).T
-            yield *_claims(batch, rows, list(halves), contenders=1), starts
-
-    schema = "doc_id long, version int, settled boolean, high long, low long, start int"
-    earliest = F.min("doc_id").over(Window.partitionBy("high", "low", "settled"))
-    return (
-        map_texts(suspects, named, schema)
-        .withColumn("repeated", F.col("settled") | (F.col("doc_id") > earliest))
-        .where("repeated")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_set("start").alias("starts"))
-    )
+
+    def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
+        documents = documents_of(block["documents"][0])
+        words = find_words(documents["text"])
+        first_holders, starts = _outcomes(replies, n_notes=1)
+        repeats = starts[first_holders < _holders(documents, words, starts)]
+        rest = _without_windows(documents["text"], words, repeats, window)
+        return pa.table([documents["doc_id"], *rest], ["doc_id", "n_words", "n_removed", "text"])
+
+    blocks, routing = lay_out(docs)
+    replies = routing.aggregated(window_claims(blocks, routing, window), _FIRST_HOLDERS)
+    judged = blocks.groupBy("block").cogroup(replies.groupBy("sender"))
+    return judged.applyInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+
+
+def lay_out(docs: DataFrame) -> tuple[DataFrame, Routing]:
+    """The texts in blocks that no later join has to move, and shards in proportion to them."""
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    path = scratch_path(spark, "blocks")
+    with scratch_scope(spark):
+        blocks = stored(text_blocks(texts, BLOCK_BYTES), "blocks")
+        count, size = blocks.select(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+        least = min(max(count, 1), spark.sparkContext.defaultParallelism)
+        buckets = max(size // (BLOCKS_PER_BUCKET * BLOCK_BYTES), least)
+        with bucketed_table(spark, path, "block", buckets) as table:
+            table.append(blocks.select("block", "documents").repartition(table.buckets, "block"))
+            return table.read(), Routing.to(math.ceil(size / (BLOCKS_PER_SHARD * BLOCK_BYTES)))
+
+
+def window_claims(blocks: DataFrame, routing: Routing, window: int) -> DataFrame:
+    """Cells with the signature and first holder, in its block, of each window that may recur."""
+
+    def claim_windows(block: pa.Table, suspects: pa.Table) -> pa.Table:
+        documents = documents_of(block["documents"][0])
+        words = find_words(documents["text"])
+        stretches = raw_bytes(suspects["stretches"].combine_chunks())[0].view(np.int32)
+        starts = np.sort(ranges(*stretches.reshape(-1, 2).T))
+        claims = [signatures(words.names(), starts, window), _holders(documents, words, starts)]
+        cells = _claims(routing, _FIRST_HOLDERS, block["block"][0].as_py(), claims, [starts])
+        return pa.table(cells, [*CELL_COLUMNS, "notes"])
+
+    suspects = stored(_shared_stretches(blocks, routing, window), "shared-stretches")
+    met = blocks.groupBy("block").cogroup(suspects.groupBy("sender"))
+    return met.applyInArrow(claim_windows, _CLAIMS)
+
+
+def _shared_stretches(blocks: DataFrame, routing: Routing, window: int) -> DataFrame:
+    """Per block, the first word and number of windows of the `stretches` whose anchor recurs."""
+
+    def claim_anchors(block: pa.StructScalar) -> Iterator[Columns]:
+        documents = documents_of(block["documents"])
+        words, has_id = find_words(documents["text"]), np.asarray(documents["doc_id"].is_valid())
+        n_windows = np.maximum(np.diff(words.offsets) - window + 1, 0) * has_id
+        starts = ranges(words.offsets[:-1], n_windows)
+        chosen = anchors(words.names(), starts, window)
+        new = np.flatnonzero((chosen != np.roll(chosen, 1)) | (np.diff(starts, prepend=-2) > 1))
+        claims = [chosen.take(new), np.ones(len(new), np.uint64)]
+        notes = [starts.take(new), np.diff(new, append=len(starts))]
+        yield _claims(routing, _ANCHOR_COUNTS, block["block"].as_py(), claims, notes)
+
+    def keep_shared(replies: pa.Table) -> pa.Table:
+        counts, *stretches = _outcomes(replies, n_notes=2)
+        shared = np.column_stack(stretches)[counts > 1]
+        return pa.table({"sender": replies["sender"][:1], "stretches": [shared.tobytes()]})
+
+    replies = routing.aggregated(map_rows(blocks, claim_anchors, _CLAIMS), _ANCHOR_COUNTS)
+    return replies.groupBy("sender").applyInArrow(keep_shared, "sender long, stretches binary")
 
 
 def _claims(
-    batch: pa.RecordBatch, rows: np.ndarray, name: list[np.ndarray], contenders: int
-) -> Columns:
-    """The document of each row, whether its claim to a name is `settled`, and that name.
+    routing: Routing, layout: Layout, block: int, claims: Columns, notes: Columns
+) -> list[pa.Array]:
+    """The cells of a block's claims, each name once.
 
-    Only a batch's first `contenders` documents with a name need to meet those of other batches.
-    The rest are settled here and travel under their own id, so no name is a hot key.
+    The `notes` of all claims make the round trip too, in even shares whatever their names.
     """
-    ids = batch["doc_id"].to_numpy()[rows]
-    order = np.lexsort([ids, *name])
-    new_name = np.any([np.diff(part[order], prepend=0) != 0 for part in name], axis=0)
-    new_name[:1] = True
-    holder = np.cumsum(new_name | (np.diff(ids[order], prepend=0) != 0))
-    settled = np.empty(len(rows), bool)
-    settled[order] = holder - np.maximum.accumulate(np.where(new_name, holder, 0)) >= contenders
-    keys = [np.where(settled, ids, part) for part in name]
-    return ids, batch["version"].to_numpy()[rows], settled, *keys
-
-
-def _without_windows(texts: pa.Array, starts: pa.ListArray, window: int) -> Columns:
-    """Each text's number of words, how many the windows cover, and the text without those."""
-    data, offsets = raw_bytes(texts)
-    is_space = _IS_SPACE[data]
-    after_gap = np.append(True, is_space)
-    after_gap[offsets] = True
-    begins = np.flatnonzero(after_gap[:-1] & ~is_space)
-    word_offsets = np.searchsorted(begins, offsets)
-    n_words = np.diff(word_offsets)
-    ends = np.minimum(np.append(begins, len(data))[1:], np.repeat(offsets[1:], n_words))
-
-    firsts = word_offsets[_rows_of_items(starts)] + starts.flatten().to_numpy()
-    removed = np.zeros(len(begins), bool)
-    for step in range(window):
-        removed[firsts + step] = True
-    stays = np.ones(len(data), bool)
-    stays[ranges(begins[removed], (ends - begins)[removed])] = False
-    rest = binary_cells(data[stays], offsets_of(stays)[offsets])
-    return n_words, np.diff(offsets_of(removed)[word_offsets]), rest.cast(pa.string())
+    distinct, groups = layout.combined(np.column_stack(claims))
+    noted = np.column_stack([groups.is_first, *(note.take(groups.order) for note in notes)])
+    cells = routing.cells(block, distinct)
+    shares = np.linspace(0, noted.size, len(cells[0]) + 1).round()
+    return [*cells, binary_cells(noted.astype(np.int32).ravel(), shares)]
 
 
-def _word_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The names of all words, and the offsets of the texts among them."""
-    lists = split_words(texts)
-    coded = lists.flatten().dictionary_encode()
-    distinct = _names(coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    return distinct.take(coded.indices.to_numpy(), axis=0), list_offsets(lists)
+def _outcomes(replies: pa.Table, n_notes: int) -> list[np.ndarray]:
+    """For each of a block's claims: the aggregate over all claims to its name, and its notes."""
+    is_first, *notes = in_key_order(replies, "notes", np.int32).reshape(-1, n_notes + 1).T
+    return [in_key_order(replies, "answers", np.uint64).take(np.cumsum(is_first) - 1), *notes]
 
 
-def _names(contents: Iterator[bytes]) -> np.ndarray:
-    """A 128-bit name for each content, as two numbers."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, contents))
-    return np.frombuffer(digests, "<i8").reshape(-1, 2)
+def _holders(documents: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
+    """The id of each window's document, as an unsigned number of the same order."""
+    ids = documents["doc_id"].fill_null(0).to_numpy().view(np.uint64) ^ np.uint64(2**63)
+    return np.repeat(ids, np.diff(words.offsets)).take(starts)
 
 
-def _rows_of_items(lists: pa.ListArray) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
+def _without_windows(texts: pa.Array, words: Words, starts: np.ndarray, window: int) -> Columns:
+    """Each text's number of words, how many the windows cover, and the text without those."""
+    data, borders = raw_bytes(texts)
+    n_words, removed = np.diff(words.offsets), np.zeros(len(words.starts), bool)
+    for step in range(window):
+        removed[starts + step] = True
+    ends = np.minimum(np.append(words.starts, len(data))[1:], np.repeat(borders[1:], n_words))
+    lost = (ends - words.starts) * removed
+    stays = np.ones(len(data), bool)
+    stays[ranges(words.starts[removed], lost[removed])] = False
+    rest = binary_cells(data[stays], borders - offsets_of(lost)[words.offsets])
+    return n_words, np.diff(offsets_of(removed)[words.offsets]), rest.cast(pa.string())

@@ -27,10 +27,9 @@ class Words(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
 
-    def names(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The names of all words, or of the `chosen` ones."""
-        starts = self.starts[chosen]
-        lengths = self.ends[chosen] - starts
+    def names(self) -> np.ndarray:
+        """The name of each word."""
+        starts, lengths = self.starts, self.ends - self.starts
         padded = np.append(self.data, np.zeros(8, np.uint8))
         eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         names = scrambled(np.arange(_SHORT_WORD + 1, dtype=np.uint64)).take(lengths, mode="clip")

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lakegauge.llm import queries
-from lakegauge.llm.recompression import anchors
+from lakegauge.llm import queries, substring_dedup
+from lakegauge.llm.recompression import anchors, signatures
 from lakegauge.llm.sql import plain_sql
 from lakegauge.llm.substring_dedup import remove_repeats
+from lakegauge.llm.word_names import scrambled
 from tests.helpers import assert_agrees_with_sql, assert_same_rows
 from tests.llm.helpers import LONG_TEXT, ODD_ROWS, corpus, words_of
 
@@ -41,6 +43,28 @@ def test_an_anchor_depends_on_its_window_alone(before, passage, after):
     assert anchor(before + passage + after, len(before)) == anchor(passage, 0)
 
 
+@pytest.mark.parametrize("window", [1, 2, 13, 50])
+def test_symbols_tell_all_windows_apart_also_by_the_lengths_of_runs(window):
+    rng = np.random.default_rng(window)
+    periods = [np.tile(rng.integers(0, 3, rng.integers(1, 4)), rng.integers(30)) for _ in range(900)]
+    text = np.concatenate([*periods, rng.integers(0, 2, 20_000)]).astype(np.uint64)
+    starts = np.flatnonzero(rng.random(len(text) - window + 1) < 0.9)
+    signed = list(map(tuple, signatures(scrambled(text + 1), starts, window).tolist()))
+    spelt = [text[start : start + window].tobytes() for start in starts]
+    assert len(set(signed)) == len(set(spelt)) == len(set(zip(signed, spelt, strict=True)))
+
+
+def test_a_passage_in_every_document_overloads_no_shard(spark, monkeypatch):
+    licence = " ".join(f"clause{no}" for no in range(13))
+    own = (" ".join(f"{no // 2}w{place}" for place in range(20)) for no in range(4000))
+    docs = corpus(spark, [(no, f"{licence} {text}") for no, text in enumerate(own)])
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 2**15)
+    blocks, routing = substring_dedup.lay_out(docs.repartition(200))
+    claims = substring_dedup.window_claims(blocks, routing, 13)
+    loads = [size for _, size in claims.groupBy("shard").agg(F.sum(F.length("entries"))).collect()]
+    assert len(loads) > 10 and max(loads) < 1.2 * min(loads)
+
+
 @pytest.mark.parametrize("window", [13, 3])
 def test_splices_runs_periods_and_odd_rows(spark, window):
     rng, texts = random.Random(window), [[]]
