@@ -154,8 +154,9 @@ def _least_in_reach(
     """Let nodes take over the labels of their targets, where those are less, until none changes.
 
     `labels` has `keys`, which start with `node`, and values that are each kept at their least.
-    `passed_on` says how a value changes on its way back over so many `steps`. If the graph turns
-    out to be deep, shortcuts of twice the length are added for as long as they stay few.
+    `passed_on` says how a value changes on its way back over so many `steps`. Only labels that
+    have just changed are passed on. If the graph turns out to be deep, shortcuts of twice the
+    length are added for as long as they stay few.
     """
     values = [name for name in labels.columns if name not in keys]
     least, earlier = (
@@ -164,16 +165,16 @@ def _least_in_reach(
     )
     changed = ~F.struct(*least).eqNullSafe(F.struct(*earlier))
     single = edges.select("source", F.col("target").alias("node"), F.lit(1).alias("steps"))
-    links = shortcuts = single
+    links, shortcuts, fresh = single, single, labels
     for step in itertools.count(1):
-        offers = join_lookup(links, labels, ["node"], ["source"]).withColumns(
+        offers = join_lookup(links, fresh, ["node"], ["source"]).withColumns(
             {"node": F.col("source"), "is_own": F.lit(False), **(passed_on or {})}
         )
         known = labels.withColumn("is_own", F.lit(True))
         merged = known.union(offers.select(*known.columns)).groupBy(*keys)
         merged = materialize(merged.agg(*least, changed.alias("changed")), "labels")
-        labels = merged.drop("changed")
-        if merged.where("changed").isEmpty():
+        labels, fresh = merged.drop("changed"), merged.where("changed").drop("changed")
+        if fresh.isEmpty():
             return labels
         if step >= STEPS_BEFORE_SHORTCUTS and shortcuts is not None:
             shortcuts = _doubled(shortcuts, most=2 * edges.count())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.toolkit.sizing import fits_broadcast, shuffle_partitions
 
+FILTER_WORDS = 2**20
 LOOKUP_SLICE_ROWS = 1000
 STREAM_SLICES = 64
 TILE_ROWS = 256
@@ -38,6 +39,31 @@ def join_lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_sparse(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+) -> DataFrame:
+    """An inner `join_lookup` in which most `rows` have no partner; those are not shuffled."""
+    if not fits_broadcast(lookup):
+        rows = possibly_among(rows, lookup, keys)
+    return join_lookup(rows, lookup, keys, salt_by)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` are among the `wanted`, and some others: those that pass a Bloom filter.
+
+    Its `FILTER_WORDS` bound the broadcast. With hundreds of millions of keys it fills up, and then
+    lets every row pass.
+    """
+    slot = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(slot, 6), F.lit(FILTER_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    alike = wanted.select(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
+    bloom = alike.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    # A filter is used in place of a semi-join, for which Spark would compute the keys twice.
+    probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    return probed.where(F.zeroifnull("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def salted_sides(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,9 +5,11 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 PIECES_PER_CORE = 4
 
+_SLOT_BYTES = 8
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 _measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -38,7 +40,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if limit < 0:
         return False
     if rows not in _measured_bytes:
-        size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        whole = rows.select(F.struct("*").alias("row"))
+        size = whole.select(F.sum(_bytes_of(F.col("row"), rows.schema))).first()[0]
         _measured_bytes[rows] = size or 0
     return _measured_bytes[rows] <= limit
 
@@ -55,3 +58,20 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores, *by)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the space that a value takes in a row. Values of a fixed width are not even read."""
+    if isinstance(kind, StringType | BinaryType):
+        parts = [F.zeroifnull(F.octet_length(value))]
+    elif isinstance(kind, StructType):
+        parts = [_bytes_of(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        parts = [F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))]
+    elif isinstance(kind, MapType):
+        sides = {F.map_keys: kind.keyType, F.map_values: kind.valueType}
+        parts = [_bytes_of(side(value), ArrayType(own)) for side, own in sides.items()]
+    else:
+        parts = []
+    return sum(parts, F.lit(_SLOT_BYTES).cast("long"))
