@@ -32,6 +32,7 @@ CHARACTER_CLASSES = {
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _PARTS = 1_000_000
+_REFERENCE = ("lang", "usual_classes", "usual_words")
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class QualityRules:
     max_word_distance: float = 0.35
     min_sample_characters: int = 200
     min_sample_words: int = 50
-    min_reference_documents: int = 10
+    prior_documents: int = 10
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -53,12 +54,13 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     `base_failed` marks texts that are too short, which null and empty ones are, or too repetitive.
     The others are `kept` unless `character_distance` or `word_distance` exceeds its limit. A
-    distance is null, and rejects nothing, if the text is too short for its histogram to mean much
-    or if its language has too few documents for a reference. Rows are judged one by one, whatever
-    their ids; null is a language like any other.
+    distance is null, and rejects nothing, if the text is too short for its histogram to mean much.
+    Rows are judged one by one, whatever their ids; null is a language like any other. A very long
+    text is measured whole, in about twenty times its size of one task's memory.
 
     A reference is the mean histogram of the language's documents that pass the base rules, with
-    copies counted once.
+    copies counted once. For characters it is drawn towards the mean of all languages, which weighs
+    as much as `prior_documents`, so that junk cannot set the norm of a rare language.
     """
     texts = docs.select("doc_id", language().alias("lang"), text_or_empty().alias("text"))
     common = stored(common_words(texts, rules.common_words), "common-words")
@@ -194,10 +196,7 @@ def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
         shares = (F.floor(F.col(counts)[k] / F.col(total) * _PARTS) for k in range(bins))
         return F.array(*map(F.sum, shares))
 
-    def mean(parts: str) -> Column:
-        return F.transform(parts, lambda part: part / F.col("documents") / _PARTS)
-
-    filled = histograms.where(F.col("n_words") > 0)
+    filled, classes = histograms.where(F.col("n_words") > 0), range(len(CHARACTER_CLASSES) + 1)
     sums = (
         filled.select("lang", "classes", "word_counts", "n_words")
         .distinct()
@@ -205,13 +204,31 @@ def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
         .groupBy("lang")
         .agg(
             F.count("*").alias("documents"),
-            summed_shares("classes", "n_characters", len(CHARACTER_CLASSES) + 1).alias("classes"),
+            summed_shares("classes", "n_characters", len(classes)).alias("classes"),
             summed_shares("word_counts", "n_words", rules.common_words + 1).alias("words"),
         )
     )
-    return sums.where(F.col("documents") >= rules.min_reference_documents).select(
-        "lang", mean("classes").alias("usual_classes"), mean("words").alias("usual_words")
+    sums = stored(sums, "histogram-sums")
+    pooled = sums.select(*(F.sum(F.col("classes")[k]) / F.sum("documents") for k in classes)).first()
+    documents, prior = F.col("documents"), rules.prior_documents
+    blended = (
+        (F.col("classes")[k] + prior * usual) / (documents + prior) / _PARTS
+        for k, usual in enumerate(_in_own_script([share or 0.0 for share in pooled]))
     )
+    usual_words = F.transform("words", lambda part: part / documents / _PARTS)
+    return sums.select("lang", F.array(*blended), usual_words).toDF(*_REFERENCE)
+
+
+def _in_own_script(pooled: list[float]) -> list[Column | float]:
+    """The pooled shares, with letters split into cased and caseless as the `classes` have them."""
+    letters = [list(CHARACTER_CLASSES).index(name) for name in ("lower_case", "other_letters")]
+    in_all, own = (sum(shares[k] for k in letters) for shares in (pooled, F.col("classes")))
+    return [
+        F.coalesce(in_all * F.try_divide(F.col("classes")[k], own), F.lit(share))
+        if k in letters
+        else share
+        for k, share in enumerate(pooled)
+    ]
 
 
 def _distance(counts: str, usual: str, min_sample: int) -> Column:

@@ -5,11 +5,19 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from lakegauge.llm import queries
-from lakegauge.llm.quality_rules import QualityRules, apply_quality_rules, text_statistics
+from lakegauge.llm.quality_rules import (
+    CHARACTER_CLASSES,
+    QualityRules,
+    apply_quality_rules,
+    text_statistics,
+)
 from lakegauge.sources.tables import read_table
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import ODD_ROWS, assert_runs_no_python, corpus, words_of
@@ -47,7 +55,7 @@ def test_statistics_of_scrambled_and_odd_texts(spark, small_texts):
 
 def test_distances_are_from_the_mean_of_the_distinct_texts_of_a_language(spark):
     texts = ["a " * 60 + "b " * 40, "a " * 20 + "b " * 20 + "7 " * 60]
-    rules = QualityRules(max_repeat_percent=100, common_words=2, min_reference_documents=2)
+    rules = QualityRules(max_repeat_percent=100, common_words=2, prior_documents=0)
     docs = corpus(spark, [(1, texts[0]), (2, texts[1]), (3, texts[0]), (4, "7 7")])
     docs = docs.union(corpus(spark, [(5, texts[1])], lang="rare"))
     found = {row.doc_id: row[-3:] for row in apply_quality_rules(docs, rules).collect()}
@@ -55,7 +63,55 @@ def test_distances_are_from_the_mean_of_the_distinct_texts_of_a_language(spark):
     by_word = distance([20, 20, 60], [0.4, 0.3, 0.3])
     assert found[2][1:] == pytest.approx((by_character, by_word), abs=1e-4)
     assert [found[doc_id][0] for doc_id in (1, 2, 3)] == [False, True, False]
-    assert (found[4], found[5]) == ((False, None, None), (True, None, None))
+    assert (found[4], found[5]) == ((False, None, None), (True, 0, 0))
+
+
+def class_counts(text):
+    counts = []
+    for pattern in CHARACTER_CLASSES.values():
+        text, count = regex.subn(f"[{pattern}]", "", text)
+        counts.append(count)
+    return *counts, len(text)
+
+
+def plain_verdicts(rows):
+    """The verdict and both distances of each row that passes the base rules."""
+    histograms = {}
+    for lang in {lang for *_, lang in rows}:
+        own = {doc_id: text for doc_id, text, other in rows if other == lang}
+        counts = Counter(word for text in own.values() for word in words_of(text))
+        common = sorted(counts, key=lambda word: (-counts[word], word))[:32]
+        for doc_id, text in own.items():
+            if not statistics(text)[-1]:
+                hits = [words_of(text).count(word) for word in common]
+                by_word = *hits, len(words_of(text)) - sum(hits)
+                histograms.setdefault(lang, {})[doc_id] = class_counts(text), by_word
+    shares = {
+        lang: [[np.divide(bins, sum(bins)) for bins in kind] for kind in zip(*set(own.values()))]
+        for lang, own in histograms.items()
+    }
+    pooled = np.mean([share for classes, _ in shares.values() for share in classes], axis=0)
+    for lang, (classes, words) in shares.items():
+        prior, letters = pooled.copy(), np.sum(classes, axis=0)[[0, 4]]
+        prior[[0, 4]] = pooled[[0, 4]].sum() * letters / letters.sum()
+        usual = np.mean([*classes, *[prior] * 10], axis=0), np.mean(words, axis=0)
+        for doc_id, own in histograms[lang].items():
+            by_character, by_word = map(distance, own, usual)
+            yield doc_id, (by_character <= 0.3 and by_word <= 0.35, by_character, by_word)
+
+
+def test_rare_languages_are_judged_too(spark, small_tables):
+    rows = pq.read_table(f"{small_tables}/documents.parquet").to_pylist()
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in rows]
+    # A caseless language and the junk in it are made up from the given texts.
+    prose = [rows[no][1] for no, verdict in sorted(plain_verdicts(rows)) if verdict[0]][:4]
+    caseless = {ord("a") + no: 0x05D0 + no for no in range(26)}
+    rows += [(1000 + no, text.lower().translate(caseless), "rare") for no, text in enumerate(prose)]
+    rows += [(1004, prose[0].upper(), "rare"), (1005, f"{prose[1].upper()} é", "alone")]
+    verdicts = apply_quality_rules(spark.createDataFrame(rows, ["doc_id", "text", "lang"]))
+    found = {row.doc_id: row[-3:] for row in verdicts.where("NOT base_failed").collect()}
+    assert found == {no: pytest.approx(verdict, abs=3e-3) for no, verdict in plain_verdicts(rows)}
+    assert [found[no][0] for no in range(1000, 1006)] == [True] * 4 + [False] * 2
 
 
 def test_junk_goes_and_good_text_stays(spark, medium_tables):
