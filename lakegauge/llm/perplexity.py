@@ -5,7 +5,7 @@ import math
 import warnings
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm import kneser_ney
@@ -17,7 +17,7 @@ from lakegauge.toolkit.sizing import fits_broadcast
 
 ORDER = 3
 FOLDS = 2
-WAVES = 6
+WAVES = 8
 BINS_PER_NAT = 100
 
 _UNTRAINED = "No trusted text is scored by a model of other trusted text, so there is no threshold"
@@ -67,9 +67,9 @@ def classify_quality(
     if histogram.select("fold").distinct().count() < FOLDS:
         return _unjudged(scores, require_trusted)
 
-    together = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(F.sum("count").alias("count"))
-    pooled = _quantiles(together, limits.quantile).first().nats
-    own = stored(_quantiles(histogram, limits.quantile), "quantiles")
+    quantile = (F.percentile("bin", limits.quantile, F.col("count")) + 1) / BINS_PER_NAT
+    (pooled,) = histogram.select(quantile).first()
+    own = histogram.groupBy("lang").agg(quantile.alias("nats"), F.sum("count").alias("documents"))
     weight = F.col("documents") / (F.col("documents") + limits.prior_documents)
     nats = pooled + F.zeroifnull(weight * (F.col("nats") - pooled))
     by_chance = limits.chance_nats / F.sqrt(F.greatest("n_words", F.lit(1)))
@@ -114,19 +114,6 @@ def perplexities(
     return functools.reduce(DataFrame.union, parts)
 
 
-def _quantiles(histogram: DataFrame, quantile: float) -> DataFrame:
-    """Each `lang`'s `documents` and the log of their quantile, in `nats`, to about one percent."""
-    whole = Window.partitionBy("lang")
-    documents = F.sum("count").over(whole)
-    reached = F.sum("count").over(whole.orderBy("bin")) / documents
-    return (
-        histogram.withColumns({"documents": documents, "reached": reached})
-        .where(F.col("reached") >= quantile)
-        .groupBy("lang", "documents")
-        .agg(((F.min("bin") + 1) / BINS_PER_NAT).alias("nats"))
-    )
-
-
 def _unjudged(scores: DataFrame, is_error: bool) -> DataFrame:
     has_words = F.col("n_words") > 0
     if not scores.where(has_words).isEmpty():

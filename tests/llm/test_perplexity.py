@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -144,8 +145,8 @@ def test_a_repeated_word_is_named_by_its_place_in_the_run():
 
 def test_few_trusted_documents_give_thresholds_that_reject_junk(spark, medium_tables):
     def nats(texts):
-        bins = sorted(math.floor(100 * math.log(perplexity(text))) for text in texts)
-        return (bins[math.ceil(limits.quantile * len(bins)) - 1] + 1) / 100
+        bins = [math.floor(100 * math.log(perplexity(text))) for text in texts]
+        return (float(np.quantile(bins, limits.quantile)) + 1) / 100
 
     limits = PerplexityLimits()
     rows = pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()
