@@ -15,7 +15,9 @@ FEATURE_BITS = 20
 _EPOCHS = 50
 _LEARNING_RATE = 0.3
 _MOMENTUM, _MEMORY = 0.8, 0.9
-_RIDGE = 0.5
+_RIDGE = 0.3
+# Rarer features could only memorize their examples, at the cost of those that generalize.
+_LEAST_SIGHTINGS = 4
 
 
 @dataclass(frozen=True)
@@ -63,25 +65,29 @@ class ChainModel:
 
 def fit_chain(features: Iterable[np.ndarray], tags: np.ndarray, is_first: np.ndarray) -> ChainModel:
     """Maximize the conditional likelihood of the `tags`, with a ridge penalty, by Adam."""
-    known, rows = np.unique(np.stack(list(features)), return_inverse=True)
+    features = np.stack(list(features))
+    is_known = np.bincount(features.ravel()) >= _LEAST_SIGHTINGS
+    known, rows = np.flatnonzero(is_known), (np.cumsum(is_known) * is_known)[features]
     truth = np.eye(len(TAGS))[tags]
     later = np.flatnonzero(~is_first)
     true_moves = truth[later - 1].T @ truth[later] + _border_moves(truth, is_first)
 
-    parameters = np.zeros((len(known) + len(TAGS), len(TAGS)))
-    weights, transitions = np.split(parameters, [len(known)])
+    parameters = np.zeros((1 + len(known) + len(TAGS), len(TAGS)))
+    weights, transitions = np.split(parameters, [1 + len(known)])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for epoch in range(1, _EPOCHS + 1):
         emissions = sum(weights.take(row, axis=0) for row in rows)
         expected, expected_moves = marginals(emissions, transitions, is_first)
-        errors = np.tile((expected - truth).T, len(rows))
-        by_feature = np.column_stack([np.bincount(rows.ravel(), error) for error in errors])
+        errors = np.ascontiguousarray((expected - truth).T)
+        by_tag = [sum(np.bincount(row, error, len(weights)) for row in rows) for error in errors]
+        by_feature = np.column_stack(by_tag)
+        by_feature[0] = 0
         gradient = np.vstack([by_feature, expected_moves - true_moves]) + _RIDGE * parameters
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _MEMORY) * (gradient**2 - square)
         direction = mean / (1 - _MOMENTUM**epoch) / (np.sqrt(square / (1 - _MEMORY**epoch)) + 1)
         parameters -= _LEARNING_RATE * direction
-    return ChainModel(known, weights, transitions)
+    return ChainModel(known, weights[1:], transitions)
 
 
 def marginals(

@@ -32,6 +32,7 @@ SETTINGS = (
     "export {name}='{value}'",
     "--{name} {value}",
     "<{name}>{value}</{name}>",
+    'set("{name}", "{value}")',
 )
 SECRET_PLACES = (
     "Authorization: Bearer {value}",
@@ -40,6 +41,33 @@ SECRET_PLACES = (
     "https://{word}:{value}@example.org",
     "my password is {value}",
 )
+# Surroundings of names in code, in tables and in prose.
+PLAIN_PLACES = (
+    "{value}",
+    "{value}.",
+    "({value})",
+    "'{value}',",
+    '"{value}": {word},',
+    "{value} = {word}",
+    "{word} = {value}",
+    "{word} = '{value}'",
+    "{word}: {value}",
+    "{word}.{value}({word})",
+    "{word} {value}({word}):",
+    '{word}("{value}", {word})',
+    "# {word} {value}",
+    "| {value} | {word} |",
+    "{word} is {value}",
+    "https://example.org/{word}/{value}",
+)
+# Variables that hold secrets, and ways in which code uses them.
+VARIABLE_NAMES = "key auth pwd credential private_key passphrase".split()
+CODE_PLACES = (
+    "{word}({name}, {value})",
+    "{word}[{name}] = {value}({word})",
+    "if {name} in {value}:",
+    "{name} {word} {value}",
+)
 # Published prefixes of the keys of well-known services.
 KEY_PREFIXES = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "npm_", "hf_", "AIza")
 PLAIN_WORDS = "main local true false none default admin server test value string output".split()
@@ -49,23 +77,28 @@ _VALUE = "\0"
 
 
 def made_up_examples(lines: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """Texts with the spans of their secrets. Half of them are set into the given `lines`."""
+    """Texts with `count` lines in all, and the spans of their secrets.
+
+    In some texts the values stand alone, as in code; in others they are set into the given `lines`.
+    """
     chance = random.Random(seed)
     examples = []
     for _ in range(count):
-        is_secret = chance.random() < 0.5
+        if not examples or chance.random() < 0.2:
+            examples.append(("", []))
+            prose_share = chance.choice([0, 0, 0.5, 1])
+        is_secret = chance.random() < 0.3
         frame, value = _secret(chance) if is_secret else _harmless(chance)
         before, after = frame.split(_VALUE)
-        if chance.random() < 0.5:
+        if chance.random() < prose_share:
             around = chance.choice(lines).split() if lines else chance.sample(PLAIN_WORDS, 6)
             cut = chance.randint(0, len(around))
             before = " ".join([*around[:cut][-8:], before])
             after = " ".join([after, *around[cut:][:8]])
-        elif chance.random() < 0.5:
-            other_frame, other_value = _harmless(chance)
-            before = f"{other_frame.replace(_VALUE, other_value)}\n{before}"
-        spans = [(len(before), len(before) + len(value))] if is_secret else []
-        examples.append((before + value + after, spans))
+        text, spans = examples.pop()
+        text += f"\n{before}" if text else before
+        found = [(len(text), len(text) + len(value))] if is_secret else []
+        examples.append((text + value + after, spans + found))
     return examples
 
 
@@ -81,10 +114,18 @@ def _secret(chance: random.Random) -> tuple[str, str]:
 def _harmless(chance: random.Random) -> tuple[str, str]:
     word, other = chance.sample(PLAIN_WORDS, 2)
     if chance.random() < 0.2:
+        return _code_about_secrets(chance)
+    if chance.random() < 0.1:
         stand_ins = ["None", "null", f"${{{word.upper()}}}", f"<{word}>", "********", f"{word}()"]
         return _setting(chance, SECRET_NAMES), chance.choice(stand_ins)
     if chance.random() < 0.1:
-        return f"the {chance.choice(SECRET_NAMES)} is {_VALUE}", word
+        return f"the {chance.choice(SECRET_NAMES)} is {_VALUE}", chance.choice([word, _word(chance)])
+    if chance.random() < 0.7:
+        neighbour = chance.choice([_word(chance), f"{word}_{_word(chance)}"])
+        neighbour = chance.choice([neighbour, neighbour, neighbour.upper()])
+        frame = chance.choice(PLAIN_PLACES).format(word=neighbour, value=_VALUE)
+        frame = chance.choice([frame, frame, _setting(chance, [neighbour])])
+        return frame, chance.choice([*[_identifier, _notation] * 2, _password])(chance)
     small = [str(chance.randrange(256)) for _ in range(4)]
     values = [
         word,
@@ -102,6 +143,54 @@ def _harmless(chance: random.Random) -> tuple[str, str]:
     return chance.choice([_setting(chance, PLAIN_NAMES), _VALUE]), chance.choice(values)
 
 
+def _code_about_secrets(chance: random.Random) -> tuple[str, str]:
+    """Surroundings that name a secret, and a variable or type that is none."""
+    words = [_word(chance) for _ in range(chance.randint(2, 3))]
+    type_name = "".join(map(str.title, words))
+    value = chance.choice([words[0], ".".join(words), "_".join(words), type_name, type_name])
+    if chance.random() < 0.4:
+        return _setting(chance, VARIABLE_NAMES), value
+    name = chance.choice([*SECRET_NAMES, *VARIABLE_NAMES])
+    return chance.choice(CODE_PLACES).format(name=name, word=_word(chance), value=_VALUE), value
+
+
+def _word(chance: random.Random) -> str:
+    return _drawn(chance, string.ascii_lowercase, 3, 9)
+
+
+def _identifier(chance: random.Random) -> str:
+    """Words, acronyms and numbers, joined as programs and products are named."""
+
+    def part() -> str:
+        word, acronym = _word(chance), _drawn(chance, string.ascii_uppercase, 1, 4)
+        number = _drawn(chance, string.digits, 1, 4)
+        return chance.choice([word, word.title(), word.title(), word.upper(), acronym, number])
+
+    joint = chance.choice(["", "", "_", "-", ".", "/"])
+    later = (chance.choice([joint, joint, ""]) + part() for _ in range(chance.randint(1, 6)))
+    return part() + "".join(later)
+
+
+def _notation(chance: random.Random) -> str:
+    """Numbers in hexadecimal, addresses, escapes, rules, alphabets and patterns."""
+    groups = [_drawn(chance, "0123456789abcdef", 2, 4) for _ in range(chance.randint(3, 8))]
+    rule = chance.choice("--=") * chance.randint(1, 4)
+    ranges = chance.sample(["a-z", "A-Z", "0-9", "a-f", "A-F", "_"], 3)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "abcdef", "ABCDEF"]
+    formats = [
+        "0x" + chance.choice([str.lower, str.upper])("".join(groups[:4])),
+        chance.choice([str.lower, str.upper])(chance.choice(":-").join(groups)),
+        "".join(f"\\x{group[:2]}" for group in groups),
+        chance.choice(["0x", "0x", "0o", "0b", "#"]) + _drawn(chance, "00000001248f", 4, 8),
+        chance.choice("++|").join(rule * len(group) for group in ["", *groups, ""]),
+        "".join(_word(chance).title() for _ in groups),
+        "".join(chance.sample(alphabets, 3)),
+        f"[{''.join(ranges)}]+",
+        _drawn(chance, string.punctuation + "dswYmHMS", 4, 14),
+    ]
+    return chance.choice(formats)
+
+
 def _setting(chance: random.Random, names: Sequence[str]) -> str:
     name = chance.choice(names)
     name = chance.choice([name, name.upper(), name.title().replace("_", "")])
@@ -124,9 +213,11 @@ def _key(chance: random.Random) -> str:
 
 def _password(chance: random.Random) -> str:
     word = chance.choice([str.lower, str.title])(_drawn(chance, string.ascii_lowercase, 5, 9))
+    mark = chance.choice("!#$%&*_-")
     formats = [
         word + _drawn(chance, string.digits, 1, 4),
-        word + chance.choice("!#$%&*_-") + _drawn(chance, _ALPHANUMERIC, 2, 6),
+        word + _drawn(chance, string.digits, 0, 4) + mark + _drawn(chance, _ALPHANUMERIC, 1, 6),
+        word[:2] + chance.choice(string.digits) + word[2:] + _drawn(chance, _ALPHANUMERIC, 1, 5),
         _drawn(chance, _ALPHANUMERIC, 8, 18),
         _drawn(chance, "0123456789abcdef", 12, 22),
     ]

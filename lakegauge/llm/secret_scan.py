@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm.batches import per_text
-from lakegauge.llm.corpus import bounded_sample, text_or_empty
+from lakegauge.llm.corpus import bounded_sample, stored, text_or_empty
 from lakegauge.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain
 from lakegauge.llm.secret_examples import Example, made_up_examples
 from lakegauge.llm.secret_features import Tokens
@@ -24,9 +24,16 @@ from lakegauge.llm.spans import redact
 TAGGED = "tagged"
 MIN_TAGGED_LENGTH = 6
 PLACEHOLDER = "[SECRET]"
-SAMPLE_LINES = 1000
-SAMPLE_LINE_LENGTH = 200
-MADE_UP_EXAMPLES = 4000
+SAMPLE_PIECES = 700
+MADE_UP_EXAMPLES = 7000
+# A short word that is written in so many different surroundings is vocabulary, not a secret.
+MIN_SURROUNDINGS = 3
+
+# Lines of any length are cut into pieces, at white space if there is any near.
+_PIECE = r"[^\n]{1,120}\S{0,200}"
+_MIXED = "[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]"
+_SHORT_WORD = "(?<![A-Za-z0-9])([A-Za-z0-9]{4,19})(?![A-Za-z0-9])"
+_SURROUNDING_LETTERS = 8
 
 
 class Pattern(NamedTuple):
@@ -56,7 +63,8 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
 
     The kinds are those of the `PATTERNS`, whose matches are always reported, and `tagged` for what
     the tagger adds to them. Spans are ordered by start and then in that order of kinds. A null or
-    empty text has none. Rows are scanned one by one, whatever their ids.
+    empty text has none. Rows are scanned one by one, whatever their ids. A very long text is
+    scanned whole, in about 40 times its size of one task's memory.
     """
     return docs.select("doc_id", _secret_spans(tagger).alias("spans"))
 
@@ -69,38 +77,56 @@ def redact_secrets(
 
 
 def train_tagger(
-    docs: DataFrame, marked: Sequence[Example] = (), sample_lines: int = SAMPLE_LINES
+    docs: DataFrame, marked: Sequence[Example] = (), sample_pieces: int = SAMPLE_PIECES
 ) -> ChainModel:
     """Fit a tagger to a corpus, from any `marked` texts and from weakly labelled ones.
 
-    The corpus gives at most `sample_lines` short lines with a digit and as many without, which
-    the patterns label. Made-up secrets and harmless values, set into such lines, teach the rest.
+    All lines are cut into pieces. At most `sample_pieces` each are drawn from those with a digit,
+    from those without, and from the `hard_negatives`; the patterns label them. Made-up secrets and
+    harmless values, set into such pieces, teach the rest.
     """
-    lines = _sampled_lines(docs, sample_lines)
-    weak = [(line, []) for line in lines] + made_up_examples(lines, MADE_UP_EXAMPLES)
-    texts, spans = zip(*weak, *marked, strict=True)
-    batch = pa.array(texts, pa.string())
-    tokens = Tokens(batch)
+    every_piece = F.regexp_extract_all(text_or_empty(), F.lit(_PIECE), 0)
+    pieces = docs.select("doc_id", F.explode(every_piece).alias("piece"))
+    drawn = bounded_sample(pieces, sample_pieces, stratum=F.col("piece").rlike("[0-9]"))
+    mined = bounded_sample(stored(hard_negatives(pieces), "hard-negatives"), sample_pieces)
+    return fit_tagger(sorted({row.piece for row in drawn.collect() + mined.collect()}), marked)
+
+
+def hard_negatives(pieces: DataFrame) -> DataFrame:
+    """One `piece` for each `word` that mixes cases or digits like a password, but is vocabulary."""
+    piece, word = F.col("piece"), F.col("word")
+    found = F.explode(F.regexp_extract_all(piece, F.lit(_SHORT_WORD))).alias("word")
+    uses = pieces.where(piece.rlike(_MIXED)).select(piece, found).where(word.rlike(_MIXED))
+    start = F.greatest(F.position(word, piece) - _SURROUNDING_LETTERS, F.lit(1))
+    surroundings = F.substr(piece, start, F.length(word) + 2 * _SURROUNDING_LETTERS)
+    distinct = uses.groupBy(word, surroundings).agg(F.min(piece).alias("piece"))
+    per_word = distinct.groupBy(word).agg(F.min(piece).alias("piece"), F.count("*").alias("count"))
+    return per_word.where(F.col("count") >= MIN_SURROUNDINGS).drop("count")
+
+
+def fit_tagger(pieces: Sequence[str], marked: Sequence[Example] = ()) -> ChainModel:
+    """Fit a tagger to sampled `pieces` of a corpus, made-up examples and `marked` texts."""
+    weak = [
+        (piece, [span[1:] for span in matched])
+        for piece, matched in zip(pieces, _matches(pa.array(pieces, pa.string())), strict=True)
+        # A match without a digit is as often a variable as a secret, so it teaches nothing.
+        if all(re.search("[0-9]", piece[start:end]) for _, start, end in matched)
+    ]
+    texts, spans = zip(*weak, *made_up_examples(pieces, MADE_UP_EXAMPLES), *marked, strict=True)
+    tokens = Tokens(pa.array(texts, pa.string()))
     rows, starts = tokens.code_points(tokens.starts)
     _, ends = tokens.code_points(tokens.ends)
     borders = np.searchsorted(rows, np.arange(len(texts) + 1))
 
     tags = np.full(len(rows), OUTSIDE)
-    for row, matched in enumerate(_matches(batch)):
+    for row, secrets in enumerate(spans):
         own = np.arange(borders[row], borders[row + 1])
-        for start, end in [*((start, end) for _, start, end in matched), *spans[row]]:
+        for start, end in secrets:
             covered = own[(starts[own] < end) & (ends[own] > start)]
             tags[covered], tags[covered[:1]] = INSIDE, BEGIN
     return fit_chain(tokens.features(), tags, tokens.is_first)
 
 
-def _sampled_lines(docs: DataFrame, size: int) -> list[str]:
-    lines = docs.select("doc_id", F.explode(F.split(text_or_empty(), "\n")).alias("line"))
-    short = lines.where(F.length("line").between(1, SAMPLE_LINE_LENGTH))
-    drawn = bounded_sample(short, size, stratum=F.col("line").rlike("[0-9]"))
-    return sorted({row.line for row in drawn.collect()})
-
-
 def _secret_spans(tagger: ChainModel) -> Column:
     def scan(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         found = _matches(texts)

@@ -1,5 +1,7 @@
 """The secret scan and its random field. Every key and password in here is made up for the tests."""
 
+import importlib
+import inspect
 import itertools
 import random
 import re
@@ -7,10 +9,11 @@ import re
 import numpy as np
 import pytest
 
-from lakegauge.llm import crf, queries
+from lakegauge.llm import crf, queries, secret_scan
 from lakegauge.llm.secret_examples import made_up_examples
 from lakegauge.llm.secret_scan import find_secrets, redact_secrets, train_tagger
 from tests.helpers import assert_same_rows
+from tests.llm import written_secrets
 from tests.llm.helpers import ODD_ROWS, corpus, sha256
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -85,6 +88,32 @@ def test_held_out_examples(spark, tagger):
     assert len(spans & truth) >= 0.9 * max(len(spans), len(truth))
 
 
+@pytest.mark.parametrize("written", [written_secrets.TEXTS, written_secrets.OTHER_TEXTS])
+def test_texts_that_the_generator_did_not_make(spark, tagger, written):
+    texts, marked = zip(*map(written_secrets.unmarked, written), strict=True)
+    found = find_secrets(corpus(spark, enumerate(texts)), tagger)
+    spans = {(row.doc_id, *span[1:]) for row in found.collect() for span in row.spans}
+    truth = {(doc_id, *span) for doc_id, own in enumerate(marked) for span in own}
+    assert len(spans & truth) >= 0.9 * max(len(spans), len(truth))
+
+
+def test_source_code_without_secrets_is_left_alone(spark, tagger):
+    modules = "ipaddress platform ssl tarfile typing uuid zipfile".split()
+    sources = [inspect.getsource(importlib.import_module(name)) for name in modules]
+    found = find_secrets(corpus(spark, enumerate(sources)), tagger).selectExpr("inline(spans)")
+    assert found.where("kind = 'tagged'").count() < sum(text.count("\n") for text in sources) / 2000
+
+
+def test_training_draws_from_long_lines_and_mines_recurring_names(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "fit_tagger", lambda pieces, marked: pieces)
+    line = " ".join(f"word{no}" for no in range(500))
+    assert set(" ".join(train_tagger(corpus(spark, [(1, line)]))).split()) == set(line.split())
+
+    uses = ["an IPv4Network", "IPv4Network(x)", "= IPv4Network", *["pw Hunter22"] * 5, "Intel64"]
+    mined = secret_scan.hard_negatives(spark.createDataFrame(zip(uses), "piece string"))
+    assert_same_rows(mined, [("IPv4Network", "= IPv4Network")])
+
+
 def test_no_rows(spark):
     assert find_secrets(corpus(spark, []), train_tagger(corpus(spark, []))).isEmpty()
 
