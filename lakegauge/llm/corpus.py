@@ -17,7 +17,6 @@ from lakegauge.toolkit.scratch import scratch_path
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITE_SPACE}]+"
 UNKNOWN_LANGUAGE = "und"
-FILTER_WORDS = 2**20
 
 _ROW_GROUP_BYTES = 128 * 1024**2
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -135,33 +134,21 @@ def bounded_sample(rows: DataFrame, size: int, stratum: Column | None = None) ->
     return top_per_group(drawn, ["_stratum"], [lot], size, "_draw").select(*rows.columns)
 
 
-def possibly_among(rows: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The rows that have one of the hashes, and some others: those that pass a Bloom filter.
-
-    It keeps texts without a copy out of the shuffle. Its `FILTER_WORDS` bound the broadcast; with
-    hundreds of millions of groups it fills up, and then every distinct text is shuffled once.
-    """
-    slot = F.xxhash64("hash")
-    word = F.pmod(F.shiftright(slot, 6), F.lit(FILTER_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    bloom = hashes.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    # A filter is used in place of a semi-join, for which Spark would hash each text twice.
-    probed = rows.select("*", word).join(F.broadcast(bloom), "word", "left")
-    return probed.where(F.zeroifnull("bits").bitwiseAND(bit) != 0).select(*rows.columns)
-
-
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `verdicts` (`doc_id`, `kept`) lets stay.
+    """The rows of `docs`, with all their columns, whose `doc_id` and `text_hash` are `kept`.
 
-    Rows that share a `doc_id`, null included, stay if any of them is kept, and of those with the
-    same text only one comes out. Only the exceptions are joined, so few of them cost no shuffle.
+    Of the rows with the same id, null included, and the same text, only one comes out. Only the
+    exceptions are joined, and by their id alone where it is unique, so few cost no shuffle.
     """
     tally = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = stored(tally.where(~F.col("kept") | (F.col("n") > 1)).drop("n"), "exceptions")
-    same_id = docs["doc_id"].eqNullSafe(exceptions["doc_id"])
-    ordinary = docs.join(exceptions, same_id, "left_anti")
-    repeated_ids = exceptions.where("kept")
-    if repeated_ids.isEmpty():
+    ordinary = docs.join(exceptions, docs["doc_id"].eqNullSafe(exceptions["doc_id"]), "left_anti")
+    shared_ids = exceptions.where("kept").select(F.col("doc_id").alias("shared_id"))
+    if shared_ids.isEmpty():
         return ordinary
-    repeated = docs.join(repeated_ids, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
-    return ordinary.union(repeated)
+    stays = verdicts.where("kept").join(shared_ids, F.expr("doc_id <=> shared_id"), "left_semi")
+    stays = stored(stays.select("doc_id", "text_hash"), "kept-rows")
+    same_row = docs["doc_id"].eqNullSafe(stays["doc_id"]) & (text_hash() == stays["text_hash"])
+    repeated = docs.join(stays, same_row, "left_semi").select(F.struct("*").alias("row"), text_hash())
+    once = repeated.groupBy("row.doc_id", "text_hash").agg(F.first("row").alias("row"))
+    return ordinary.union(once.select("row.*"))

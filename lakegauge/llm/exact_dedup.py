@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.corpus import possibly_among, stored, text_or_empty, without_white_space
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.llm.corpus import stored, text_hash, text_or_empty, without_white_space
+from lakegauge.toolkit.joins import join_lookup, possibly_among
 
 HASH_BYTES = 16
 
@@ -12,20 +12,21 @@ HASH_BYTES = 16
 def find_exact_copies(
     docs: DataFrame, ignore_white_space: bool = True, hash_bytes: int = HASH_BYTES
 ) -> DataFrame:
-    """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and the content's `text_sha256`.
+    """For every row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `text_hash`.
 
-    The content is the text, by default without its white space. Of the rows with equal content,
-    the one with the longest original text stays, and then the one with the smallest id; a null id
-    comes last. Null and empty texts are copies of each other. A repeated row counts in
-    `group_size` and shares its twin's verdict. The result is the same for any `hash_bytes`, as
-    contents whose hashes collide are told apart by their bytes.
+    The content, which `text_sha256` names, is the text, by default without its white space. Of the
+    rows with equal content, the one with the longest original text stays, and then the one with the
+    smallest id; a null id comes last. Null and empty texts are copies of each other. A repeated row
+    counts in `group_size` and shares its twin's verdict. The result is the same for any
+    `hash_bytes`, as contents whose hashes collide are told apart by their bytes. A very long text
+    is compared whole, in a few times its size of one task's memory.
 
+    A Bloom filter keeps most texts without a copy out of the shuffle.
     Each task sends a content to the comparison once, however many copies of it it has read.
     """
     text = text_or_empty()
-    precedence = F.struct(
-        (-F.length(text)).alias("shortness"), F.isnull("doc_id").alias("unnamed"), "doc_id"
-    )
+    shortness, unnamed = (-F.length(text)).alias("shortness"), F.isnull("doc_id").alias("unnamed")
+    precedence = F.struct(shortness, unnamed, "doc_id", text_hash())
     content = without_white_space(text) if ignore_white_space else text
     rows = (
         docs.select("doc_id", precedence.alias("precedence"), content.alias("content"))
@@ -33,7 +34,7 @@ def find_exact_copies(
         .withColumn("hash", F.unhex(F.substring("text_sha256", 1, 2 * hash_bytes)))
     )
     hashed = stored(rows.drop("content"), "hashes")
-    suspects = possibly_among(rows, _repeated_hashes(hashed))
+    suspects = possibly_among(rows, _repeated_hashes(hashed), ["hash"])
     groups = stored(_equal_contents(suspects).drop("content"), "copy-groups")
 
     collided = _repeated_hashes(groups)
@@ -65,4 +66,5 @@ def _verdicts(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce("count", F.lit(1)).alias("group_size"),
         (keeper == F.col("precedence")).alias("kept"),
         "text_sha256",
+        "precedence.text_hash",
     )

@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegauge.llm.corpus import possibly_among, stored, text_or_empty, words
-from lakegauge.toolkit.joins import join_lookup, salted_sides
+from lakegauge.llm.corpus import stored, text_or_empty, words
+from lakegauge.toolkit.joins import join_lookup, possibly_among, salted_sides
 
 Rule = Callable[[Column, Column], Column]
 
@@ -111,7 +111,7 @@ def _later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     groups are salted, and texts whose hash is unique mostly stay out of the shuffle.
     """
     repeated = stored(hashes.groupBy("hash").count().where(F.col("count") > 1), "repeated-hashes")
-    suspects = possibly_among(texts, repeated)
+    suspects = possibly_among(texts, repeated, ["hash"])
     firsts = suspects.groupBy("hash", "text").agg(F.min("doc_id").alias("doc_id"))
     later, firsts = salted_sides(suspects, firsts, ["hash"], ["doc_id"], key_counts=repeated)
     firsts = firsts.toDF(*(f"first_{name}" for name in firsts.columns))

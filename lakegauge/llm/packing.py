@@ -33,7 +33,8 @@ def pack_documents(
     A piece has `doc_id`, `start` (the document's ids before it), `length`, its `ids` as
     little-endian 32-bit numbers, `doc_tokens`, `sequence_id` and its `offset` in that sequence.
     Every row is a document, whatever its id, and ends with `end_id`; a null or empty text is that
-    id alone. Documents keep the order of the input, and only the last sequence can be short.
+    id alone. Documents keep the order of the input, and only the last sequence can be short. A very
+    long text is encoded whole by one task, and its ids must fit a row of 2 GiB.
     """
     tokens = stored(_tokenized(docs, tokenizer, end_id), "tokens")
     placed = tokens.join(F.broadcast(_partition_offsets(tokens)), "partition")

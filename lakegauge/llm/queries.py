@@ -68,7 +68,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays of those whose texts differ only in white space."""
-    return find_exact_copies(read_documents(spark, sf_dir))
+    return find_exact_copies(read_documents(spark, sf_dir)).drop("text_hash")
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
-    return find_near_copies(read_documents(spark, sf_dir))
+    return find_near_copies(read_documents(spark, sf_dir)).drop("text_hash")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

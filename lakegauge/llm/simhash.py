@@ -28,12 +28,13 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def find_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For every document: `doc_id`, its `fingerprint` in hex, `component_id` and `kept`.
+    """For every document: `doc_id`, a hex `fingerprint`, `component_id`, `kept` and `text_hash`.
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits.
     `component_id` is the smallest id that links lead to, and that document is the one `kept`.
     Texts without words have the fingerprint zero. Rows that repeat both id and text give one row.
-    A null id names a component only if the component has no other.
+    A null id names a component only if the component has no other. A very long text is hashed
+    whole, in about ten times its size of one task's memory.
 
     Equal fingerprints are one node of the graph, so copies add no links however many they are.
     """
@@ -55,11 +56,12 @@ def find_near_copies(
         F.lpad(F.lower(F.hex("bits")), BITS // 4, "0").alias("fingerprint"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_hash",
     )
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each `doc_id` with the `bits` that are set in over half of its shingles' XXH64 hashes.
+    """Each `doc_id` and `text_hash` with the `bits` set in over half of its shingles' XXH64.
 
     Letters A to Z are lower-cased. A text with fewer words than a shingle is one shingle.
     """
@@ -83,7 +85,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         texts.select("doc_id", "text_hash", hashes)
         .groupBy("doc_id", "text_hash")
         .agg(votes.alias("votes"), F.count("*").alias("n"))
-        .select("doc_id", majority.alias("bits"))
+        .select("doc_id", "text_hash", majority.alias("bits"))
     )
 
 

@@ -22,7 +22,7 @@ ODD_ROWS = [
 # Names that operators use for their own columns.
 CLASHING_COLUMNS = (
     "kept count hash content words bits block fold version start tokens score spans toxic trusted "
-    "common classes candidates partition ids"
+    "common classes candidates partition ids text_hash row piece"
 ).split()
 
 

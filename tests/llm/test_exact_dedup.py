@@ -30,7 +30,7 @@ def brute_force(rows):
 @pytest.mark.parametrize("hash_bytes", [16, 0])
 def test_groups_are_exact_even_if_all_hashes_collide(spark, hash_bytes):
     verdicts = find_exact_copies(corpus(spark, ROWS), hash_bytes=hash_bytes)
-    assert_same_rows(verdicts, brute_force(ROWS))
+    assert_same_rows(verdicts.drop("text_hash"), brute_force(ROWS))
 
 
 def test_white_space_can_count(spark):

@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.helpers import assert_same_rows
+from tests.llm.helpers import HUGE_TEXT, ODD_ROWS, corpus
 
 KEY = "AKIA" + "MADEUP0123456789"
 
@@ -49,6 +51,58 @@ def test_lengths_follow_the_cleaned_text(spark):
     assert_same_rows(cleaned, [(1, "é [SECRET]", 10), (2, None, None)])
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "simhash_dedup"])
+def test_rows_that_share_an_id_get_their_own_verdicts(spark, name):
+    first, other = "one two three four", "five six seven eight"
+    rows = [(1, first), (2, first), (2, other), (2, other), (None, first), (3, None), (4, "")]
+    docs = corpus(spark, [*rows, (6, HUGE_TEXT), (5, HUGE_TEXT)], lang=None)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(1, first), (2, other), (3, None), (5, HUGE_TEXT)]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_odd_rows_before_the_quality_classifier(spark, small_tables, small_texts):
+    good = small_texts[0]
+    huge = "\n".join([good] * (3_000_000 // len(good)))
+    planted = [(1001, good), (1001, good), (1001, "BUY!! NOW!! " * 99), (None, good), (1002, huge)]
+    docs = corpus(spark, [*small_texts.items(), *planted, (1003, None), (1004, "")], lang=None)
+    kept = corpus_pipeline.drop_low_quality(spark, docs, small_tables)
+    assert kept.columns == docs.columns
+    odd = kept.where("doc_id IS NULL OR doc_id > 1000").select("doc_id", "text")
+    assert_same_rows(odd, [(1001, good), (None, good), (1002, huge)])
+
+
+def test_odd_rows_are_scrubbed_and_packed_whole(spark, library_tokenizer):
+    docs = corpus(spark, [*ODD_ROWS, (1, f"{HUGE_TEXT} {KEY}")], lang=None)
+    cleaned = corpus_pipeline.remove_secrets(spark, docs, "")
+    expected = [*ODD_ROWS, (1, f"{HUGE_TEXT} [SECRET]")]
+    assert cleaned.columns == docs.columns
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+    pieces = corpus_pipeline.pack_sequences(spark, corpus(spark, expected), "")
+    sizes = [(no, len(library_tokenizer.encode(text or "").ids) + 1) for no, text in expected]
+    assert_same_rows(pieces.where("start = 0").select("doc_id", "doc_tokens"), sizes)
+    assert pieces.groupBy().sum("length").first()[0] == sum(size for _, size in sizes)
+
+
+def test_a_stopped_run_carries_on(spark, small_tables, output, monkeypatch):
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id < 5")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        return docs.where(f"assert_true(doc_id < {len(calls) * 2}) IS NULL")
+
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, small_tables, output)
+    assert corpus_pipeline.run(spark, small_tables, output).count() == 5
+    assert calls == ["first", "second", "second"]
+
+
 def test_no_documents(spark, small_tables, tmp_path):
     tables = write_tables(tmp_path, small_tables, lambda rows: [])
     assert corpus_pipeline.run(spark, tables).isEmpty()

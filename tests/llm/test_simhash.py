@@ -41,7 +41,7 @@ def test_chains_of_edits_and_odd_rows(spark):
     rows += [*ODD_ROWS, (910, LONG_TEXT.replace("w", "W")), (911, "É b"), (912, "é b"), (None, "")]
     expected = list(brute_force(rows))
     assert len({row[1] for row in expected}) > len({row[2] for row in expected}) + 20
-    assert_same_rows(find_near_copies(corpus(spark, rows)), expected)
+    assert_same_rows(find_near_copies(corpus(spark, rows)).drop("text_hash"), expected)
 
 
 @pytest.mark.parametrize(("distance", "segments", "bucket_size"), [(2, None, 40), (3, 6, 1000)])
