@@ -1,38 +1,60 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the tables. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever those are called. In
+every stage a very long text is read whole, a null in any other column than `text` is a value like
+any other, and no rows give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.llm.corpus import keep_documents, read_documents, stored
+from lakegauge.llm.corpus import keep_documents, read_documents, stored_at
 from lakegauge.llm.exact_dedup import find_exact_copies
 from lakegauge.llm.packing import pack_documents
 from lakegauge.llm.perplexity import classify_quality
 from lakegauge.llm.queries import trusted_ids, with_checksums, word_tokenizer
 from lakegauge.llm.secret_scan import redact_secrets, train_tagger
 from lakegauge.llm.simhash import find_near_copies
+from lakegauge.toolkit import storage
+from lakegauge.toolkit.scratch import output_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose perplexity is usual for good text in their language."""
-    return keep_documents(docs, classify_quality(docs, trusted_ids(spark, sf_dir)))
+    """Keep the documents whose perplexity is at most usual for good text in their language.
+
+    Null and empty texts go. Rows that share an id are judged by their own texts, and a repeated row
+    comes out once. If `labels` marks too little as good to learn from, it warns and keeps the rest.
+    """
+    verdicts = classify_quality(docs, trusted_ids(spark, sf_dir), require_trusted=False)
+    return keep_documents(docs, verdicts)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ only in white space."""
+    """Keep one row of those whose texts differ only in white space, even if they share an id.
+
+    The longest text wins, and then the least id. Null and empty texts are copies of each other.
+    """
     return keep_documents(docs, find_exact_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked."""
+    """Keep the least id of each group whose fingerprints are linked.
+
+    Null and empty texts form one group. Rows that share an id are grouped by their own texts, and a
+    repeated row comes out once.
+    """
     return keep_documents(docs, find_near_copies(docs))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder, and bring `n_chars` up to date if it is there."""
+    """Replace every credential by a placeholder, and bring `n_chars` up to date if it is there.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged, and secrets that overlap
+    get one placeholder.
+    """
     cleaned = redact_secrets(docs, train_tagger(docs))
     if "n_chars" not in docs.columns:
         return cleaned
@@ -40,7 +62,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into the pieces of sequences, with their ids."""
+    """Tokenize the documents and cut them into the pieces of sequences, with their ids.
+
+    Every row is packed, repeated or not. A null or empty text is just the end id, and a very long
+    one runs over many sequences.
+    """
     return with_checksums(pack_documents(docs, word_tokenizer()))
 
 
@@ -53,9 +79,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    A run with the `output` of one that was stopped carries on after the last finished stage.
+    """
+    output, docs = output_folder(spark, output), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        folder = f"{output}/{name}"
+        attempts = (f"{folder}/{attempt}" for attempt in storage.child_names(spark, folder))
+        finished = [path for path in attempts if storage.exists(spark, f"{path}/_SUCCESS")]
+        if finished:
+            docs = spark.read.parquet(finished[0])
+            continue
+        with scratch_scope(spark):
+            docs = stored_at(stage(spark, docs, sf_dir), f"{folder}/{uuid.uuid4().hex}")
     return docs
