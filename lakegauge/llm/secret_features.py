@@ -17,7 +17,7 @@ from lakegauge.llm.crf import FEATURE_BITS
 # Words that often stand before a secret; the tagger learns how much that means.
 CUES = b"password passwd pwd pass passphrase secret token auth credential key bearer basic".split()
 
-_CUE_REACH = 6
+_CUE_REACH = 4
 _LOWER, _UPPER, _DIGIT, _BEYOND_HEX, _FOREIGN, _MARK = (1 << bit for bit in range(6))
 _MEMBERS = {
     _LOWER: string.ascii_lowercase.encode(),
@@ -34,8 +34,8 @@ _TRAITS = np.array(
 _GROUP = np.where(_TRAITS & ~np.uint8(_MARK), ord("a"), np.arange(256)).astype(np.uint8)
 _GROUP[list(string.whitespace.encode())] = ord(" ")
 _SIZE_CLASS = np.searchsorted([1, 2, 3, 4, 6, 8, 12, 16, 20, 28, 40], np.arange(41), "right")
-# The bytes that keys are made of, in base64 and its relatives.
-_IN_KEYS = np.isin(np.arange(256), list(f"{string.ascii_letters}{string.digits}+/_-.".encode()))
+# Marks that stand inside keys and passwords as often as between values.
+_INNER_MARKS = np.isin(np.arange(256), list(b"\0+/_-.!#$%&*"))
 _JUMP_SHARES = [0.01, 0.15, 0.22, 0.3]
 _FILE_SHARES = [0.01, 0.05, 0.25]
 _HEAD_BYTES, _TAIL_BYTES = 4, 5
@@ -80,7 +80,8 @@ class Tokens:
         case = byte_traits & (_LOWER | _UPPER | _DIGIT)
         # Words go on in small letters after a capital; every other change of class is a jump.
         before, after = case[:-1], case[1:]
-        is_jump = (before != after) & (before * after != 0) & ((before != _UPPER) | (after != _LOWER))
+        is_change = (before != after) & (before * after != 0)
+        is_jump = is_change & ((before != _UPPER) | (after != _LOWER))
         owners = np.searchsorted(self.starts, np.flatnonzero(is_jump), "right") - 1
         jumps = np.bincount(owners, minlength=len(lengths))
         jumpiness = _SIZE_CLASS.take(jumps, mode="clip")
@@ -97,25 +98,19 @@ class Tokens:
         yield from (self._beside(outline, offset) << 16 | outline for offset in (-1, 1))
         yield from (self._beside(shape, offset) for offset in (-2, 2))
         yield self._file_kind(mark) << 6 | traits
-        is_announced = self._is_announced(tail, mark)
-        compound = self._compound(touches, lengths, jumps) | is_announced << 12
-        yield from (compound, compound >> 2, compound >> 5, traits << 1 | is_announced)
+        opens = ~(touches & _INNER_MARKS[mark] & np.roll(_INNER_MARKS[mark], 1))
+        compound = _compounds(opens, lengths, jumps, self._is_announced(tail, mark))
+        place = opens << 1 | np.roll(opens, -1)
+        yield from (compound << 2 | place, compound >> 3 << 1 | opens, place << 1 | (mark > 0))
+        yield self._beside(compound, -1) >> 3 << 9 | mark << 1 | touches
 
     def _is_announced(self, tail: np.ndarray, mark: np.ndarray) -> np.ndarray:
         """Whether each token closely follows one of the `CUES`, or the `//` of an address."""
         cues = np.array([int.from_bytes(cue[-_TAIL_BYTES:], "little") for cue in CUES], np.uint64)
-        is_cue = np.isin(tail, cues | _LOWER_CASE) | (mark == ord("/")) & (np.roll(mark, 1) == ord(":"))
+        begins_address = (mark == ord("/")) & (np.roll(mark, 1) == ord(":"))
+        is_cue = np.isin(tail, cues | _LOWER_CASE) | begins_address
         return np.any([self._beside(is_cue, -back) for back in range(1, _CUE_REACH + 1)], axis=0)
 
-    def _compound(self, touches: np.ndarray, lengths: np.ndarray, jumps: np.ndarray) -> np.ndarray:
-        """For each token: how long and how jumpy the run of key characters around it is."""
-        in_keys = _IN_KEYS[self.data[self.starts]]
-        opens = ~(touches & in_keys & np.roll(in_keys, 1))
-        borders = np.flatnonzero(np.append(opens, True))
-        length, jumped = (np.diff(offsets_of(own)[borders]) for own in (lengths, jumps))
-        kind = _SIZE_CLASS.take(length, mode="clip") << 3 | np.digitize(jumped / length, _JUMP_SHARES)
-        return np.repeat(kind, np.diff(borders)) << 2 | opens << 1 | np.roll(opens, -1)
-
     def _file_kind(self, mark: np.ndarray) -> np.ndarray:
         """For each token: how dense assignments and all punctuation are in its text."""
         borders = np.searchsorted(self.starts, self.text_offsets)
@@ -139,3 +134,14 @@ class Tokens:
         for step in range(min(0, -offset), max(0, -offset)):
             shifted.put(firsts + step, 0, mode="wrap")
         return shifted
+
+
+def _compounds(
+    opens: np.ndarray, lengths: np.ndarray, jumps: np.ndarray, is_announced: np.ndarray
+) -> np.ndarray:
+    """For each token, of the glued ones around it: whether announced, how long and how jumpy."""
+    borders = np.flatnonzero(np.append(opens, True))
+    length, jumped = (np.diff(offsets_of(own)[borders]) for own in (lengths, jumps))
+    size = _SIZE_CLASS.take(length, mode="clip")
+    jumpiness = np.digitize(jumped / length, _JUMP_SHARES)
+    return np.repeat(is_announced[opens] << 7 | size << 3 | jumpiness, np.diff(borders))

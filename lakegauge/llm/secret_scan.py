@@ -34,6 +34,7 @@ _PIECE = r"[^\n]{1,120}\S{0,200}"
 _MIXED = "[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]"
 _SHORT_WORD = "(?<![A-Za-z0-9])([A-Za-z0-9]{4,19})(?![A-Za-z0-9])"
 _SURROUNDING_LETTERS = 8
+_GLUED_REST = re.compile(r"(?:[+/_!#$%&*-]*+[A-Za-z0-9]++)*+(?:==?(?![\w=]))?")
 
 
 class Pattern(NamedTuple):
@@ -152,7 +153,10 @@ def _matches(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
 
 
 def _tagged(texts: pa.Array, tagger: ChainModel) -> list[tuple[int, int, int]]:
-    """The row, start and end of each span on the tagger's best path."""
+    """The row, start and end of each span on the tagger's best path.
+
+    A span takes along what is glued to its end, so that no tail of a secret is left to be read.
+    """
     tokens = Tokens(texts)
     if not len(tokens.starts):
         return []
@@ -161,4 +165,11 @@ def _tagged(texts: pa.Array, tagger: ChainModel) -> list[tuple[int, int, int]]:
     continues = (tags == INSIDE) & np.roll(within, 1) & ~tokens.is_first
     rows, starts = tokens.code_points(tokens.starts[within & ~continues])
     _, ends = tokens.code_points(tokens.ends[within & ~np.roll(continues, -1)])
-    return list(zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True))
+    spelt = {row: texts[row].as_py() for row in set(rows.tolist())}
+    spans = []
+    for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True):
+        if spans and spans[-1][0] == row and start < spans[-1][2]:
+            _, start, reached = spans.pop()
+            end = max(end, reached)
+        spans.append((row, start, _GLUED_REST.match(spelt[row], end).end()))
+    return spans
