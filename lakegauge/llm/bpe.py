@@ -6,6 +6,7 @@ array, and each round merges the lowest-ranked pair of every word at the same ti
 
 import itertools
 import json
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -49,7 +50,10 @@ Expansion = Callable[[pa.Array], pa.ListArray]
 
 
 def encode_documents(docs: DataFrame, tokenizer: "BytePairTokenizer") -> DataFrame:
-    """For every row: `doc_id` and its token `ids`. A null or empty text has none."""
+    """For every row, repeated or not: `doc_id` and its token `ids`. A null or empty text has none.
+
+    A very long text is encoded whole by one task, and its ids must fit a row of 2 GiB.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ((batch["doc_id"], tokenizer.encode(batch["text"])) for batch in batches)
@@ -174,6 +178,7 @@ class BytePairTokenizer:
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.by_word = (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         self.by_word &= spec["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
+        self.piece_or_break = _without_properties(f"{_WORD_PIECE}|\n")
 
         spell = self._bytes_of if decoder else str.encode
         spellings = {token_id: spell(token) for token, token_id in vocabulary.items()}
@@ -205,11 +210,10 @@ class BytePairTokenizer:
             unusual = pc.or_(unusual, pc.match_substring(words, token))
         return _either(words, unusual, self._pieces, self._settled_word_pieces)
 
-    @staticmethod
-    def _settled_word_pieces(words: pa.Array) -> pa.ListArray:
+    def _settled_word_pieces(self, words: pa.Array) -> pa.ListArray:
         """Cut all words with one search, in which a line break ends each word."""
         lines, _ = raw_bytes(pc.binary_join_element_wise(words, "", "\n"))
-        found = regex.findall(f"{_WORD_PIECE}|\n", lines.tobytes().decode().lower())
+        found = self.piece_or_break.findall(lines.tobytes().decode().lower())
         pieces = pa.array(found, pa.binary())
         is_break = pc.equal(pieces, b"\n").to_numpy(zero_copy_only=False)
         offsets = np.append(0, np.flatnonzero(is_break) + 1)
@@ -260,6 +264,15 @@ def _require_supported(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
 
+def _without_properties(pattern: str) -> re.Pattern:
+    """For the basic plane, the same pattern with its Unicode classes spelt out, which is faster."""
+    plane = "".join(map(chr, range(2**16)))
+    for name in (r"\p{L}", r"\p{N}"):
+        runs = regex.findall(f"{name}+", plane)
+        pattern = pattern.replace(name, "".join(f"{run[0]}-{run[-1]}" for run in runs))
+    return re.compile(pattern)
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if it is visible, else one from 256 up."""
     spare = map(chr, itertools.count(256))
