@@ -5,6 +5,7 @@ votes agree over the whole corpus, expectation-maximisation estimates each label
 each kind. The resulting soft labels train the classifier that decides. No text is shuffled.
 """
 
+import itertools
 import operator
 from dataclasses import dataclass
 
@@ -25,7 +26,11 @@ CONTEXT_CHARACTERS = 40
 PLACEHOLDER = "[PERSONAL]"
 
 _LENGTH_CLASSES, _WORD_BUCKETS = 6, 32
-_TRAITS = 1 + _LENGTH_CLASSES + _WORD_BUCKETS
+# How a candidate ends: like a family name, or like an ordinary noun. And what follows it.
+_ENDINGS = ("(?:son|sen|ez|ova?|ski|mann|elli|escu)$", "(?:tion|ment|ing|ity|ice|ness|ies|ure)$")
+_SEQUELS = (r"^(?:['’]s\b|,)", r"^ \p{Ll}")
+_TRAIT_SIZES = (1, _LENGTH_CLASSES, _WORD_BUCKETS, len(_ENDINGS) + 1, len(_SEQUELS) + 1)
+_TRAITS = sum(_TRAIT_SIZES)
 
 
 @dataclass(frozen=True)
@@ -75,7 +80,8 @@ def find_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY
     A span has `kind`, `start`, `end`, the classifier's `probability`, and `certain` if it is a
     well-formed email address, IP address, card number or international phone number; those always
     stay. Spans are ordered by start and then as in `KINDS`. A null or empty text has none. Rows
-    are scanned one by one, whatever their ids.
+    are scanned one by one, whatever their ids. A very long text is scanned whole, in a few times
+    its size of one task's memory.
     """
     found = stored(docs.select("doc_id", candidates(text_or_empty()).alias("candidates")), "pii")
     spans = train_classifier(found).accepted(F.col("candidates"), min_probability)
@@ -92,7 +98,7 @@ def redact_personal_data(docs: DataFrame, placeholder: str = PLACEHOLDER) -> Dat
 def train_classifier(found: DataFrame) -> SpanClassifier:
     """Learn from the `candidates` of all rows.
 
-    Only the counts of distinct votes and traits are collected: at most 21,000 for each kind.
+    Only the counts of distinct votes and traits are collected: at most 190,000 for each kind.
     """
     alike = found.select(F.inline("candidates")).groupBy("kind_no", "certain", "votes", "traits")
     combinations = sorted(alike.count().collect())
@@ -141,7 +147,7 @@ def _candidates_of(kind_no: int, text: Column) -> Column:
             end.alias("end"),
             (votes["format"] if kind.certain else F.lit(False)).alias("certain"),
             F.array(*signs).alias("votes"),
-            _traits(value, before).alias("traits"),
+            _traits(value, before, after).alias("traits"),
         )
 
     def placed(gaps: Column, values: Column) -> Column:
@@ -163,9 +169,15 @@ def _candidates_of(kind_no: int, text: Column) -> Column:
     return F.transform(let(F.split(text, kind.pattern), between), described)
 
 
-def _traits(value: Column, before: Column) -> Column:
-    """Numbers for what no labeler looks at: a constant, the length, and the word before."""
+def _traits(value: Column, before: Column, after: Column) -> Column:
+    """Numbers for a constant, the length, the word before, the ending, and what follows."""
+
+    def first_match(text: Column, patterns: tuple[str, ...]) -> Column:
+        matches = (F.when(text.rlike(pattern), no) for no, pattern in enumerate(patterns))
+        return F.coalesce(*matches, F.lit(len(patterns)))
+
     length = F.least(F.log2(F.length(value)).cast("int"), F.lit(_LENGTH_CLASSES - 1))
     word = F.lower(F.regexp_extract(before, r"(\p{L}++)\P{L}*+\z", 1))
     bucket = F.pmod(F.hash(word), F.lit(_WORD_BUCKETS))
-    return F.array(F.lit(0), 1 + length, 1 + _LENGTH_CLASSES + bucket)
+    own = [F.lit(0), length, bucket, first_match(value, _ENDINGS), first_match(after, _SEQUELS)]
+    return F.array(*map(operator.add, own, itertools.accumulate(_TRAIT_SIZES, initial=0)))

@@ -15,16 +15,36 @@ from lakegauge.functions.arrays import let
 
 # Gazetteers, in lower case.
 GIVEN_NAMES = (
-    "ahmed aisha alice ana andrea anna barbara carlos carmen charles chen claire daniel david "
-    "elena elizabeth emily emma fatima francisco george hans hiroshi isabel ivan james jane jean "
-    "jennifer jessica john jorge josé joseph juan julia karen klaus laura linda lucia luis maria "
-    "marie mary matthew michael michel mohammed monika nathalie olga olivia patricia paul peter "
-    "pierre priya raj richard robert sarah sofia sophie stefan susan thomas ursula wei william"
+    "adam ahmed aisha alex ali alice amanda amy ana andrea andrew angela anna anthony antonio "
+    "barbara ben brian carlos carmen carol charles chen chinedu chris christopher claire daniel "
+    "david deborah diego dmitri donald edward elena elizabeth emily emma eric fatima francisco "
+    "frank george giovanni giulia hannah hans hassan helen henry hiroshi ibrahim ingrid isabel "
+    "ivan jack jacob james jane jason jean jennifer jessica john jorge josé joseph joshua juan "
+    "julia karen kate kenji kevin klaus kwame lars laura linda lisa lucia luis marco margaret "
+    "maria marie mary matthew mei melissa michael michel michelle miguel mohammed monika nancy "
+    "natalia nathalie ngozi nicole olga olivia omar patricia patrick paul pedro peter pierre priya "
+    "rachel rahul raj rebecca richard robert ryan samuel sandra sarah scott sergei sofia sophie "
+    "stefan stephen steven susan thomas timothy ursula wei william yuki yusuf"
+).split()
+FAMILY_NAMES = (
+    "adeyemi anderson bernard clark costa davis dubois fernandez ferrari fischer garcia gonzalez "
+    "gupta hansen harris hernandez ivanov jackson jensen johnson jones kelly khan kim kowalski "
+    "kumar lee lewis li liu lopez martin martinez mensah meyer miller moore müller murphy nguyen "
+    "novak patel perez petrov robinson rodriguez rossi sanchez santos sato schmidt schneider "
+    "sharma silva singh smith suzuki tanaka taylor thompson tran wang weber williams wilson yang "
+    "yilmaz zhang"
 ).split()
 INSTITUTION_WORDS = (
-    "bank church college commons company corporation foundation hospital hotel inc institute "
-    "license limited ltd museum school society software university"
+    "bank church college commons company corporation department foundation group hospital hotel "
+    "inc institute license limited ltd museum office resources school service services society "
+    "software support team university"
+).split()
+PLACE_WORDS = (
+    "airport bay beach city county east fort island kingdom lake las los mount new north port "
+    "republic river saint san santa são south states united valley west"
 ).split()
+# Words that have a capital only because they open a sentence or a heading.
+OPENING_WORDS = "after and ask at but by call for from hello hi if in meet on see the to visit when"
 STREET_WORDS = (
     "avenue ave boulevard blvd court drive lane place road rd square street st way"
 ).split()
@@ -41,8 +61,14 @@ COUNTER_CUES = "version release build isbn order invoice serial sku tracking sec
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _NAME = r"\p{Lu}\p{Ll}++"
-_PERSON_CUES = "mr mrs ms dr prof dear herr frau madame monsieur señor señora name contact signed"
-_NAME_BUT_NO_CUE = rf"(?!(?iu:{'|'.join(_PERSON_CUES.split())})\b){_NAME}"
+_PERSON_CUES = (
+    "mr mrs ms dr prof dear herr frau madame monsieur señor señora name named contact signed "
+    "colleague friend patient met spoke emailed thanks regards sincerely written"
+)
+_PERSON_SEQUELS = "said says wrote writes asked told replied called joined who aged born"
+_NOT_NAMES = "|".join(f"{_PERSON_CUES} {OPENING_WORDS}".split())
+_NAME_BUT_NO_CUE = rf"(?!(?iu:{_NOT_NAMES})\b){_NAME}"
+_NAMES_OF_THINGS = INSTITUTION_WORDS + PLACE_WORDS + STREET_WORDS
 _PHONE_CUES = "phone tel telephone telefon teléfono téléphone mobile cell call fax"
 _MAIL_CUES = "email mail contact write courriel correo"
 
@@ -58,8 +84,9 @@ class Kind:
     """One way to write one kind of personal data.
 
     `pattern` finds the candidates, in texts that match the cheaper `clue`. `well_formed` is the
-    regex labeler and `listed` the gazetteer labeler; `cues` are the words that the context labeler
-    looks for. Well-formed candidates of a `certain` kind are personal data whatever the votes.
+    regex labeler and `listed` the gazetteer labeler; the context labeler looks for `cues` before a
+    candidate and for `sequels` after it. Well-formed candidates of a `certain` kind are personal
+    data whatever the votes.
     """
 
     name: str
@@ -69,16 +96,20 @@ class Kind:
     listed: Labeler = _abstain
     certain: bool = False
     clue: str = "[0-9]"
+    sequels: str = ""
 
     def votes(self, value: Column, before: Column, after: Column) -> dict[str, Column]:
         """What each labeler says of a candidate that stands between `before` and `after`."""
         glued = before.rlike(r"(?:[\p{L}\p{N}_]|[0-9][.-])\z")
         glued |= after.rlike(r"^(?:[\p{L}_]|[.-][0-9])")
+        is_cued = _ends_near(before, self.cues)
+        if self.sequels:
+            is_cued |= after.rlike(rf"^[ ,(]++(?:{'|'.join(self.sequels.split())})\b")
         return {
             "format": self.well_formed(value),
             "boundary": F.when(glued, False),
             "gazetteer": self.listed(value),
-            "context": _vote(_ends_near(before, self.cues), _ends_near(before, COUNTER_CUES)),
+            "context": _vote(is_cued, _ends_near(before, COUNTER_CUES)),
         }
 
 
@@ -207,11 +238,11 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_BUT_NO_CUE}(?: {_NAME_BUT_NO_CUE}){{1,2}}",
+        rf"(?={_NAME} \p{{Lu}})(?<!\p{{L}}){_NAME_BUT_NO_CUE}(?: {_NAME_BUT_NO_CUE}){{1,2}}",
         _PERSON_CUES,
-        listed=lambda value: _vote(
-            _has_word(value, GIVEN_NAMES), _has_word(value, INSTITUTION_WORDS + STREET_WORDS)
-        ),
+        well_formed=lambda value: F.when(_has_word(value, _NAMES_OF_THINGS), False),
+        listed=lambda value: _vote(_has_word(value, GIVEN_NAMES + FAMILY_NAMES)),
         clue=r" \p{Lu}",
+        sequels=_PERSON_SEQUELS,
     ),
 )

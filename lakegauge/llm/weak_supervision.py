@@ -10,7 +10,8 @@ from lakegauge.llm.logistic import fit_logistic, sigmoid
 
 PRIOR_VOTES = 20
 RELIABILITY_RANGE = (0.55, 0.995)
-UNVOTED_PROBABILITY = 0.1
+# The share of true cases on which a labeler votes at all, until the data say otherwise.
+GUESSED_COVERAGE = 0.7
 
 _EM_ROUNDS = 100
 _HIDDEN_VOTE_SHARE = 0.05
@@ -24,15 +25,24 @@ def estimate_reliabilities(
 
     Votes are 1, -1, or 0 to abstain; `known` marks combinations that are surely positive. This is
     expectation-maximisation after Dawid and Skene (1979), from `guesses` worth `PRIOR_VOTES` each.
+
+    The prior of candidates without any vote is estimated along with them: how often each labeler
+    misses the positives that others catch tells how many all of them miss.
     """
-    reliabilities = guesses
+    is_voted = known | votes.any(axis=1)
+    reliabilities, unvoted = guesses, 0.0
     for _ in range(_EM_ROUNDS):
         log_odds = votes @ np.log(reliabilities / (1 - reliabilities))
-        positive = np.where(known, 1.0, sigmoid(log_odds))
-        right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
+        positive = np.where(known, 1.0, np.where(is_voted, sigmoid(log_odds), unvoted))
+        true_cases = counts * positive
+        right = true_cases @ (votes > 0) + (counts - true_cases) @ (votes < 0)
         estimated = (right + PRIOR_VOTES * guesses) / (counts @ (votes != 0) + PRIOR_VOTES)
         reliabilities = np.clip(estimated, *RELIABILITY_RANGE)
-    return reliabilities, np.where(known | votes.any(axis=1), positive, UNVOTED_PROBABILITY)
+
+        caught = true_cases @ (votes != 0) + PRIOR_VOTES * GUESSED_COVERAGE
+        missed = true_cases.sum() * np.prod(1 - caught / (true_cases.sum() + PRIOR_VOTES))
+        unvoted = missed / max(counts[~is_voted].sum() + PRIOR_VOTES, missed)
+    return reliabilities, positive
 
 
 def fit_classifier(
