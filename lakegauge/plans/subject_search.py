@@ -1,46 +1,75 @@
-"""Find all records that belong to some persons, for requests of access or erasure."""
+"""Find all records that belong to some persons, for requests of access or erasure.
+
+The search starts at the persons and expands only the records that the last hop has found. Other
+records are scanned but not shuffled, so the cost of a hop follows what it finds.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, TABLE, Lake, field_at
+from lakegauge.lake import TABLE, Lake, field_at
 from lakegauge.operators.foreign_keys import CHILD, PARENT, foreign_keys
+from lakegauge.operators.references import RECORD, link_cells, references
 from lakegauge.toolkit.graphs import distances_to
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.joins import join_lookup, join_sparse
 from lakegauge.toolkit.scratch import materialize, scratch_scope, store
 
-_RECORD = ["file_id", "row_no"]
+# Records that lie deeper than this mostly form a chain round a cycle of tables.
+SINGLE_HOPS = 6
 
 
-def find_subject_records(lake: Lake, subjects: DataFrame, output: str) -> DataFrame:
+def find_subject_records(
+    lake: Lake, subjects: DataFrame, output: str, links: DataFrame | None = None
+) -> DataFrame:
     """Write each `subject`'s records to `output`, with their `column_names` and `field_values`.
 
     `subjects` has one column of identifiers. A record is a subject's at 0 `hops` if one of its
-    fields is exactly that identifier, and at one more if a discovered foreign key makes it refer to
-    a record that belongs. A record can belong to several subjects, and then has a row for each.
+    fields is exactly that identifier, and at one more if one of the `links`, by default the
+    discovered foreign keys, makes it refer to a record that belongs. A record can belong to several
+    subjects, and then has a row for each.
     """
-    record = F.struct(*_RECORD)
     with scratch_scope(subjects.sparkSession):
         wanted = materialize(subjects.toDF("value").distinct(), "subjects")
-        mentions = join_lookup(lake.values().select(*_RECORD, "value"), wanted, ["value"], _RECORD)
-        starts = mentions.select(record.alias("node"), F.col("value").alias("goal")).distinct()
-        belonging = distances_to(_references(lake), materialize(starts, "mentions"))
+        cells = lake.values().select(F.struct(*RECORD).alias("record"), "value")
+        mentions = join_sparse(cells, wanted, ["value"], ["record"])
+        starts = mentions.select(F.col("value").alias("subject"), "record").distinct()
+        links = materialize(foreign_keys(lake) if links is None else links, "links")
+        found = belonging_records(lake, links, starts).select("subject", "record.*", "hops")
 
-        found = belonging.select(F.col("goal").alias("subject"), "node.*", "hops")
         records = lake.records_with(lake.files.select("file_id", *TABLE, "column_names"))
         values = F.transform("column_names", lambda _, at: field_at(at)).alias("field_values")
-        listed = records.join(found, _RECORD)
-        listed = listed.select("subject", *_RECORD, *TABLE, "hops", "column_names", values)
+        listed = join_sparse(records, found, RECORD, RECORD)
+        listed = listed.select("subject", *RECORD, *TABLE, "hops", "column_names", values)
         return store(listed, output)
 
 
-def _references(lake: Lake) -> DataFrame:
-    """An edge from each record to each record that it refers to. A parent column is a key."""
-    links = materialize(foreign_keys(lake).withColumn("key", F.struct(*PARENT)), "links")
+def belonging_records(lake: Lake, links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each `subject` with its `starts` and every `record` that leads to them in so many `hops`."""
+    parents, children = (link_cells(lake, links, end) for end in (PARENT, CHILD))
+    frontier = materialize(starts, "frontier")
+    reached = frontier.withColumn("hops", F.lit(0))
+    for hops in range(1, SINGLE_HOPS + 1):
+        keys = join_sparse(parents, frontier, ["record"], ["key"]).select("subject", "key", "value")
+        referring = join_sparse(children, materialize(keys, "keys"), ["key", "value"], ["record"])
+        new = referring.select(*starts.columns).distinct().join(reached, starts.columns, "left_anti")
+        frontier = materialize(new, "frontier")
+        if frontier.isEmpty():
+            return reached
+        reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
+    deeper = _along_chains(lake, links, frontier).withColumn("hops", F.col("hops") + SINGLE_HOPS)
+    return reached.union(deeper.join(reached, starts.columns, "left_anti"))
 
-    def cells(column: list[str], end: str) -> DataFrame:
-        own = lake.cells_of(links.select(*column, "key").toDF(*COLUMN, "key").distinct())
-        return own.dropna(subset="value").select("key", "value", F.struct(*_RECORD).alias(end))
 
-    children, parents = cells(CHILD, "source"), materialize(cells(PARENT, "target"), "parents")
-    return join_lookup(children, parents, ["key", "value"], ["source"]).select("source", "target")
+def _along_chains(lake: Lake, links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Finish a deep search with shortcuts, among just the tables that lead to the `frontier`."""
+    child, parent, own = (
+        F.struct(F.col(schema).alias("schema"), F.col(table).alias("table"))
+        for schema, table, *_ in (CHILD, PARENT, TABLE)
+    )
+    files = frontier.select("record.file_id").distinct().join(lake.files, "file_id")
+    tables = files.select(own.alias("node"), F.lit(0).alias("goal")).distinct()
+    upstream = distances_to(links.select(child.alias("source"), parent.alias("target")), tables)
+    leading = join_lookup(links.withColumn("node", parent), upstream, ["node"], CHILD, "left_semi")
+    edges = references(lake, leading).select(F.col("record").alias("source"), "target")
+    goals = frontier.select(F.col("record").alias("node"), F.col("subject").alias("goal"))
+    return distances_to(edges, goals).select("goal", "node", "hops").toDF(*frontier.columns, "hops")

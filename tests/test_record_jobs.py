@@ -2,12 +2,24 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from lakegauge import Connection
+from lakegauge.operators.foreign_keys import LINK
+from lakegauge.plans import subject_search
 from lakegauge.plans.change_feed import publish_change_feed
 from lakegauge.plans.subject_search import find_subject_records
 from lakegauge.plans.typed_tables import TypedTables
 from lakegauge.sources.tables import SCHEMAS
-from tests.helpers import assert_right, assert_same_rows, read_documents, small_lake, write_tree
+from lakegauge.toolkit import joins
+from tests.helpers import (
+    assert_right,
+    assert_same_rows,
+    read_documents,
+    rows_shuffled_by,
+    small_lake,
+    write_tree,
+)
 
 
 def test_typed_tables_are_right_in_many_small_parts(spark, awkward_tables, awkward_tree, output):
@@ -82,3 +94,29 @@ def test_a_subjects_records_are_followed_from_parent_to_child_only(spark, output
             ("E1", "doors", 2, 1, ["71", None]),
         ],
     )
+
+
+@pytest.mark.parametrize("is_small", [True, False], ids=["small frontier", "large frontier"])
+def test_unrelated_records_are_not_shuffled(spark, output, monkeypatch, is_small):
+    def fits_broadcast(rows):
+        return is_small or not {"subject", "value"} & set(rows.columns)
+
+    monkeypatch.setattr(joins, "fits_broadcast", fits_broadcast)
+    staff = [["code", "badge"], *([f"E{no}", no] for no in range(5000))]
+    doors = [["badge"], *([no % 5000] for no in range(10_000))]
+    lake = small_lake(spark, {"s/staff/f": staff, "s/doors/f": doors})
+    links = spark.createDataFrame([("s", "doors", "badge", "staff", "badge")], LINK)
+    subjects = spark.createDataFrame([("E7",)])
+    moved = rows_shuffled_by(spark, lambda: find_subject_records(lake, subjects, output, links))
+    assert spark.read.parquet(output).count() == 3 and 0 < moved < 300
+
+
+def test_a_long_chain_round_two_tables_is_followed_to_its_end(spark, output, monkeypatch):
+    monkeypatch.setattr(subject_search, "SINGLE_HOPS", 1)
+    records = [[no, (no - 1) % 24, "E1" if no == 0 else None] for no in range(24)]
+    header = ["id", "after", "owner"]
+    lake = small_lake(spark, {"s/a/f": [header, *records[::2]], "s/b/f": [header, *records[1::2]]})
+    ends = [("s", "a", "after", "b", "id"), ("s", "b", "after", "a", "id")]
+    subjects, links = spark.createDataFrame([("E1",)]), spark.createDataFrame(ends, LINK)
+    found = find_subject_records(lake, subjects, output, links)
+    assert_same_rows(found.selectExpr("int(field_values[0])", "hops"), zip(range(24), range(24)))
