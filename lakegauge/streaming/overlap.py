@@ -1,5 +1,6 @@
 """Keep the overlap between tables current while rows arrive in any of them."""
 
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,80 +11,65 @@ from lakegauge.lake import Lake
 from lakegauge.operators.overlap import COUNTS, compare_like_columns, with_percentages
 from lakegauge.operators.value_classes import ValueClasses
 from lakegauge.sinks.batch_table import BatchTable, summed_by
-from lakegauge.streaming.runner import digest_of, start_batches
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.streaming.runner import digest_of, start_updates
 from lakegauge.toolkit.scratch import materialize
 
-VALUE_BUCKETS = 4096
-
-_VALUE = ["table_name", "column_name", "value", "bucket"]
 _PAIR = ["first_table", "second_table", "column1", "column2"]
-_VALUES_SCHEMA = "table_name string, column_name string, value binary, bucket int, row_count long"
 _PAIRS_SCHEMA = """
     first_table string, second_table string, column1 string, column2 string,
     n1 long, n2 long, m long, m2 long"""
 
 
 class OverlapStream:
-    """The comparisons of all columns of different tables, with the value counts behind them.
+    """The comparisons of all columns of different tables.
 
     Every count of a comparison is a sum over values, so a batch changes it only through the values
     that it holds. Those are compared as they were before the batch and as they are after it, and
     the difference is stored. A row thus finds its partner however much later that arrives.
 
-    Values are stored as digests, laid out in buckets by hash. A batch reads only the buckets that
-    it touches, and adds up the stored counts of only its own values.
+    The job's state is keyed by a digest of the value, and holds its count in every column. A batch
+    looks up just its own values there, so its work does not grow with the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._values = BatchTable(
-            spark, f"{folder}/values", _VALUES_SCHEMA, summed_by(_VALUE), clustered_by="bucket"
-        )
         self._pairs = BatchTable(spark, f"{folder}/table", _PAIRS_SCHEMA, summed_by(_PAIR))
 
     def start(self, tables: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
-        """Start on the rows that have arrived in the named streams since the last run."""
-        lake = Lake.of_tables(tables)
-
-        def add(records: DataFrame, batch_no: int) -> None:
-            if not self._pairs.has_batch(batch_no):
-                self._add(lake.with_records(records), batch_no)
-
-        return start_batches(lake.records, add, self._folder, interval)
+        """Start on the rows that have arrived since the last run, in the same tables as then."""
+        tables = dict(sorted(tables.items()))
+        lake, widths = Lake.of_tables(tables), [len(table.columns) for table in tables.values()]
+        first_slots = F.lit(list(itertools.accumulate(widths, initial=0)))
+        slot = (first_slots[F.col("file_id")] + F.col("column_no")).alias("slot")
+        columns = lake.file_columns().select("*", slot)
+
+        cells = lake.file_values().select(digest_of("value").alias("value"), slot)
+        per_slot = F.array(*(F.count_if(F.col("slot") == own) for own in range(sum(widths))))
+        totals = cells.groupBy("value").agg(per_slot.alias("totals"))
+        totals = totals.select("value", F.posexplode("totals").alias("slot", "total"))
+        both = cells.unionByName(totals.where("total > 0"), allowMissingColumns=True)
+        return start_updates(
+            both, self._pairs, self._folder, interval, lambda batch: _growth(batch, columns)
+        )
 
     def read(self) -> DataFrame:
         """One row per pair of columns, with or without matches."""
         return with_percentages(self._pairs.read())
 
-    def _add(self, batch: Lake, batch_no: int) -> None:
-        values = batch.values().withColumn("value", digest_of("value"))
-        values = values.withColumn("bucket", F.pmod(F.hash("value"), F.lit(VALUE_BUCKETS)))
-        arrived = values.groupBy(*_VALUE).agg(F.count("*").alias("row_count"))
-        arrived = materialize(arrived, "arrived")
-        earlier = self._earlier_counts(arrived, batch_no)
-        # Columns meet only within a schema, so the two moments are compared as two schemas.
-        both_moments = F.explode(F.lit(["before", "after"]))
-        counts = (
-            earlier.withColumn("schema_name", both_moments)
-            .unionByName(arrived.withColumn("schema_name", F.lit("after")))
-            .groupBy("schema_name", *_VALUE)
-            .agg(F.sum("row_count").alias("row_count"))
-        )
-        columns = batch.file_columns().withColumn("schema_name", both_moments)
-        sign = F.when(F.col("schema_name") == "after", 1).otherwise(-1)
-        growth = (
-            compare_like_columns(columns, ValueClasses.of_named(counts))
-            .groupBy(*_PAIR)
-            .agg(*(F.sum(sign * F.col(name)).alias(name) for name in COUNTS))
-        )
-        self._values.commit(batch_no, arrived)
-        self._pairs.commit(batch_no, growth)
 
-    def _earlier_counts(self, arrived: DataFrame, batch_no: int) -> DataFrame:
-        buckets = arrived.select(F.collect_set("bucket")).first()[0]
-        touched = f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
-        stored = self._values.unmerged(before=batch_no).where(touched)
-        holders = arrived.groupBy("value").count()
-        wanted = holders.select("value")
-        return join_lookup(stored, wanted, ["value"], ["column_name"], "left_semi", holders)
+def _growth(batch: DataFrame, columns: DataFrame) -> DataFrame:
+    """What the pairs' counts gain from a batch of new cells and of their values' new totals."""
+    after, arrived = F.max("total"), F.count_if(F.isnull("total"))
+    moments = F.create_map(F.lit("before"), after - arrived, F.lit("after"), after)
+    touched = materialize(batch.groupBy("value", "slot").agg(moments.alias("moments")), "touched")
+    # Columns meet only within a schema, so the two moments are compared as two schemas.
+    counts = touched.join(F.broadcast(columns), "slot").select(
+        F.explode("moments").alias("schema_name", "row_count"), "table_name", "column_name", "value"
+    )
+    columns = columns.withColumn("schema_name", F.explode(F.lit(["before", "after"])))
+    sign = F.when(F.col("schema_name") == "after", 1).otherwise(-1)
+    return (
+        compare_like_columns(columns, ValueClasses.of_named(counts.where("row_count > 0")))
+        .groupBy(*_PAIR)
+        .agg(*(F.sum(sign * F.col(name)).alias(name) for name in COUNTS))
+    )

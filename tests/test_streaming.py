@@ -81,6 +81,19 @@ def test_overlap(spark, awkward_tables, output, waves):
     assert_right("stream_overlap", job.read().drop("first_table", "second_table"), awkward_tables)
 
 
+def test_a_batch_of_the_overlap_touches_only_its_own_values(spark, tmp_path, output):
+    job, inbox = OverlapStream(spark, output), str(tmp_path / "inbox")
+    for batch in range(3):
+        spark.range(batch * 40_000, (batch + 1) * 40_000, 1, 1).write.parquet(inbox, mode="append")
+    numbers = watch_table(spark, inbox, "id long", bytes_per_batch=1, state_partitions=2)
+    query = job.start({"plain": numbers, "doubled": numbers.selectExpr("2 * id AS id")})
+    query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsUpdated for state in states] == [60_000, 80_000, 80_000]
+    assert_same_rows(job.read().select("n1", "n2", "m", "m2"), [(120_000, 120_000, 60_000, 60_000)])
+    assert {path.name for path in Path(output).iterdir()} == {"checkpoint", "table"}
+
+
 def test_file_profiles_include_very_old_and_hidden_files(spark, awkward_tables, tmp_path, output):
     data = load(awkward_tables)
     files = list(raw.contents(data).items())
