@@ -2,8 +2,8 @@
 
 A file is measured by its size, by its header and, for each column, by its nulls, formats and range
 of values. What is normal is learnt per table as the median of each measure and the spread of its
-middle half, which the unusual files themselves can hardly move. Where a table has too few files to
-tell, the whole lake is the norm.
+middle half, which the unusual files themselves can hardly move. The fewer files a table has, the
+more the whole lake is the norm.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,6 @@ from lakegauge.toolkit.scratch import materialize
 
 ASPECTS = ("size", "nulls", "format", "range", "header")
 MEASURE = [*COLUMN, "measure"]
-FILES_FOR_OWN_NORM = 3
 ANOMALY_SCORE = 6.0
 
 # Formats of values. A file is measured by the share of a column's values that have each of them.
@@ -88,10 +87,10 @@ def file_measures(lake: Lake) -> DataFrame:
 
 
 def learn_norms(measures: DataFrame) -> DataFrame:
-    """The `typical` value and `spread` of every measure, and whether that norm `is_pooled`.
+    """The `typical` value and `spread` of every measure, and the `pooled_share` in that norm.
 
-    A measure that fewer than `FILES_FOR_OWN_NORM` files of its table have gets the mean and the
-    standard deviation of the same measure in all files and columns of the lake.
+    A table's own norm is blended with the mean and the standard deviation of the same measure in
+    all files and columns of the lake. They are all that a lone file has, and fade fast with more.
     """
     low, typical, high = (F.col("quartiles")[at] for at in range(3))
     # The narrower half of the middle counts, so that one odd file in three cannot widen the spread.
@@ -100,7 +99,7 @@ def learn_norms(measures: DataFrame) -> DataFrame:
         F.round(F.avg("observed"), 9).alias("mean"),
         F.round(F.stddev_pop("observed"), 9).alias("deviation"),
     )
-    is_pooled = F.col("files") < FILES_FOR_OWN_NORM
+    pooled_share = F.pow(0.5, F.pow(F.col("files") - 1, 2))
     return (
         measures.groupBy(*MEASURE)
         .agg(
@@ -110,9 +109,9 @@ def learn_norms(measures: DataFrame) -> DataFrame:
         .join(F.broadcast(pooled), "measure")
         .select(
             *MEASURE,
-            F.when(is_pooled, F.col("mean")).otherwise(typical).alias("typical"),
-            F.when(is_pooled, F.col("deviation")).otherwise(spread).alias("spread"),
-            is_pooled.alias("is_pooled"),
+            (typical + pooled_share * (F.col("mean") - typical)).alias("typical"),
+            (spread + pooled_share * (F.col("deviation") - spread)).alias("spread"),
+            pooled_share.alias("pooled_share"),
         )
     )
 
