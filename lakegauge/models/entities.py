@@ -1,61 +1,63 @@
 """Find names of persons, places and organizations inside free text.
 
-The tagger learns from cells in which stewards have marked the names. It is a maximum-entropy model
-of each token given its spelling and the words around it, so it works in any case and for names
-that it has never seen. Adjacent name tokens form one name, of the kind that they favour together.
+The tagger learns from cells in which stewards have marked the names. It is a maximum-entropy Markov
+model: each token's tag depends on its spelling, the words around it and the tag before it, and a
+cell is decoded as one sequence. So it works in any case and for names that it has never seen.
 
-A cell without any known word offers no context, and its first word may have a capital for no other
-reason. Such a cell is a name only as a whole, and a single word only if it has been marked before.
+A cell that is just a name has no words around it. Its evidence is its column instead: the kind of
+name that the reviews know the column's other bare cells as. Column names play no part.
 """
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.functions.arrays import running
 from lakegauge.functions.numbers import share
 from lakegauge.functions.values import is_present
-from lakegauge.lake import COLUMN, ordered_list
+from lakegauge.lake import COLUMN
+from lakegauge.models import name_paths
+from lakegauge.models.name_tokens import (
+    has_word,
+    is_bare,
+    is_word,
+    joins_words,
+    start_of,
+    tokenized,
+    with_terms,
+)
 from lakegauge.operators.pii import NO_LABEL
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.scratch import materialize
 from lakegauge.toolkit.sizing import spread
 
 KINDS = ("PERSON", "PLACE", "ORGANIZATION")
-# The margin over ordinary language that a name needs, with and without a capital letter.
-MIN_CONFIDENCE, MIN_LOWER_CASE_CONFIDENCE = 0.6, 0.9
-# Words in so many reviewed cells are known by their spelling; all others look alike as context.
-KNOWN_WORDS, MIN_WORD_CELLS = 2000, 8
-
-# Addresses and anything joined to a digit, such as AB-123, are single tokens and never names.
-_CODE = r"(?<![\w.-])(?=[\w./:+-]{0,80}?[0-9_@])\w++(?:[.@/:+-]++\w++)*+"
-_WORD = r"[\p{L}\p{M}\p{N}]++(?:['’-][\p{L}\p{M}]{2,}+)*+"
-_SPACED_TOKEN = rf"\s*+(?:{_CODE}|{_WORD}|\S)"
-_NUMBER, _INITIAL, _MARK = "9", "A.", "."
-_SHAPES = {
-    _NUMBER: r"[\p{N}_@]",
-    _INITIAL: r"\A\p{L}\z",
-    "AA": r"\A\p{Lu}\P{Ll}*+\z",
-    "Aa": r"\A\p{Lu}",
-    "aa": r"\A\p{Ll}",
-    "xx": r"\p{L}",
-}
-_UNKNOWN, _EDGE = "<?>", "<>"
-_REACH = 6
-_FEATURES = 2**15
-_ITERATIONS, _RIDGE = 40, 1e-5
+KIND_COUNTS = tuple(f"{kind.lower()}_cells" for kind in KINDS)
+# Words with so many reviewed uses are known by their spelling; all others look alike as context.
+KNOWN_WORDS, MIN_WORD_USES = 2000, 6
+
+_TAGS = 1 + 2 * len(KINDS)
+_FEATURES = 2**16
+_NEVER = -1000.0
+_LEXICON = ("word", "kind", "uses")
+_ITERATIONS, _RIDGE = 50, 1e-5
+_BLURRED_ONE_IN = 4
+# A column's unknown words count as ordinary, but so many of them weigh as one that is known.
+_UNKNOWN_WORDS_PER_VOTE = 200
+
+# Tasks carry the decoder that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(name_paths)
 
 
 def reviewed_cells(cells: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each `cell_id` that has a usable review, with its `value` and the `marks` of the latest.
+    """The `cells`, by `cell_id` and `value`, that have a usable review, with the latest's `marks`.
 
     A review is usable if it is decided and each of its marks has one of the `KINDS` and stands in
     the cell where it says; it does not if the text has changed since.
@@ -70,7 +72,7 @@ def reviewed_cells(cells: DataFrame, reviews: DataFrame) -> DataFrame:
     return (
         cells.where(is_present(F.col("value")))
         .join(reviews, "cell_id")
-        .groupBy("cell_id", "value")
+        .groupBy(*cells.columns)
         .agg(F.max_by("marked_names", if_usable).alias("marks"))
         .dropna(subset="marks")
     )
@@ -78,91 +80,93 @@ def reviewed_cells(cells: DataFrame, reviews: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EntityTagger:
-    """A trained tagger. It has no `model`, and finds nothing, if it was shown no name.
+    """A trained tagger. If it was shown no name, it finds none.
 
     Attributes:
-        marked_names: Each marked `name`, in lower case, with its commonest `marked_kind`.
+        lexicon: Each reviewed `word` with the `kind` of name, if any, that it is mostly part of.
+        weights: The log-odds that each hashed feature, and then each preceding tag, adds to a tag.
     """
 
     known_words: list[str]
-    marked_names: DataFrame
-    model: PipelineModel | None
+    lexicon: DataFrame
+    weights: np.ndarray
 
     @classmethod
-    def train(cls, reviewed: DataFrame) -> EntityTagger:
-        """Learn from all `reviewed_cells`."""
-        texts = materialize(reviewed.select("value", "marks").distinct(), "reviews")
-        texts = spread(texts, "value")
-        names = materialize(_commonest_kinds(texts.select(F.inline("marks"))), "names")
-        if names.isEmpty():
-            return cls([], names, None)
-        words = _tokenized(texts).select(F.explode(F.array_distinct("words")).alias("word"))
-        frequent = words.groupBy("word").count().where(F.col("count") >= MIN_WORD_CELLS)
-        known = [row.word for row in frequent.orderBy(F.desc("count"), "word").take(KNOWN_WORDS)]
+    def train(cls, reviewed: DataFrame, cells: DataFrame) -> EntityTagger:
+        """Learn from all the `reviewed_cells`; `cells` are those of their columns."""
+        texts = spread(materialize(reviewed.select(*COLUMN, "value", "marks"), "reviews"), "value")
+        tokens = tokenized(texts).select(F.inline(F.arrays_zip("words", _marked_tags())))
+        lexicon = materialize(_lexicon(tokens.toDF("word", "tag")), "lexicon")
+        frequent = lexicon.where(F.col("uses") >= MIN_WORD_USES).orderBy(F.desc("uses"), "word")
+        known = [row.word for row in frequent.take(KNOWN_WORDS)]
+
+        shown = _with_column_kind(texts, cells, lexicon).select("value", "marks", "column_kind")
+        shown = shown.union(_bare_examples(texts, lexicon)).distinct()
+        is_mixed = F.col("value").rlike(r"\p{Lu}\p{Ll}") & ~is_bare(F.col("value"))
+        twice = is_mixed & (F.hash("value") % _BLURRED_ONE_IN == 0)
+        shown = shown.withColumn("is_blurred", F.explode(F.array_distinct(F.array(F.lit(False), twice))))
+        shown = spread(materialize(shown, "examples"), "value")
+        described = with_terms(tokenized(shown), known, F.col("is_blurred"))
+        return cls(known, lexicon, _fitted_weights(described.withColumn("tags", _marked_tags())))
+
+    def save(self, path: str) -> None:
+        """Store the tagger in a new folder."""
+        self.lexicon.write.parquet(f"{path}/lexicon")
+        columns = {"known_words": [self.known_words], "weights": [self.weights.ravel()]}
+        schema = "known_words array<string>, weights array<float>"
+        model = self.lexicon.sparkSession.createDataFrame(pa.table(columns), schema)
+        model.write.parquet(f"{path}/weights")
 
-        def covers(mark: Column) -> Column:
-            offset = F.col("start_pos") - mark["start_pos"]
-            return offset.between(0, F.length(mark["name_text"]) - 1)
-
-        kind = F.get(F.filter("marks", covers), 0)["name_kind"]
-        label = F.zeroifnull(F.array_position(F.lit(list(KINDS)), kind)).alias("label")
-        examples = materialize(_token_features(texts, known).select("terms", label), "tokens")
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
-        classifier = LogisticRegression(
-            family="multinomial", maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False
-        )
-        return cls(known, names, Pipeline(stages=[hashing, classifier]).fit(examples))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> EntityTagger:
+        """The tagger that was saved at `path`."""
+        known, weights = (own[0].values for own in spark.read.parquet(f"{path}/weights").toArrow())
+        lexicon = spark.read.parquet(f"{path}/lexicon")
+        return cls(known.to_pylist(), lexicon, weights.to_numpy().reshape(-1, _TAGS))
 
     def tag(self, cells: DataFrame) -> DataFrame:
-        """One row per name in each `value`: `start_pos`, `name_text`, `name_kind`, `confidence`.
+        """The cells, by `COLUMN` and `value`, that hold a name, with `tags` in place of the value.
 
-        The other columns of `cells` must identify a cell, and are passed on. `confidence` is the
-        mean probability that the name's tokens are not ordinary language.
+        A tag has a `start_pos`, `name_text` and `name_kind`. Tags ascend and never overlap.
         """
-        cell = [name for name in cells.columns if name != "value"]
-        has_word = F.regexp_replace("value", _CODE, "").rlike(r"\p{L}")
-        tokens = _token_features(cells.where(has_word), self.known_words)
-        if self.model:
-            tokens = self.model.transform(tokens).withColumn("odds", vector_to_array("probability"))
-        else:
-            tokens = tokens.withColumn("odds", F.lit([1.0]))
-        ordinary = F.col("odds")[0]
-        run = F.col("token_no") - F.row_number().over(Window.partitionBy(*cell).orderBy("token_no"))
-        support = (
-            F.struct(F.sum(F.get("odds", label)).alias("odds"), F.lit(kind).alias("kind"))
-            for label, kind in enumerate(KINDS, 1)
-        )
-        written = F.array_join(ordered_list("spaced", "token_no"), "")
-        is_lower_case = F.col("name_text").rlike(r"\A\p{Ll}\P{Lu}*+\z")
-        min_confidence = F.when(is_lower_case, MIN_LOWER_CASE_CONFIDENCE).otherwise(MIN_CONFIDENCE)
-        names = (
-            tokens.where((ordinary < 0.5) & F.col("may_be_name"))
-            .withColumn("run", run)
-            .groupBy(*cell, "run", "cell_words", "has_context")
-            .agg(
-                F.count("*").alias("name_words"),
-                F.min("start_pos").alias("start_pos"),
-                F.regexp_replace(written, r"\A\s+", "").alias("name_text"),
-                F.array_max(F.array(*support))["kind"].alias("name_kind"),
-                F.round(F.avg(1 - ordinary), 6).alias("confidence"),
+        weights, after = np.split(self.weights, [_FEATURES])
+
+        @F.arrow_udf("array<struct<first: int, last: int, kind: int>>")
+        def decoded(features: pa.Array, roles: pa.Array) -> pa.Array:
+            return name_paths.likeliest_names(features, roles, weights, after)
+
+        def hashed(terms: Column) -> Column:
+            return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(_FEATURES)))
+
+        def role(_: Column, at: Column) -> Column:
+            between = F.when(joins_words(at), name_paths.JOINT).otherwise(name_paths.NO_PART)
+            return F.when(is_word(at), name_paths.ANY_PART).otherwise(between)
+
+        def spelt(name: Column) -> Column:
+            start, end = start_of(name["first"]), F.col("ends")[name["last"]]
+            return F.struct(
+                start.alias("start_pos"),
+                F.substr("value", start + 1, end - start).alias("name_text"),
+                F.lit(list(KINDS))[name["kind"]].alias("name_kind"),
             )
-            .where(F.col("confidence") >= min_confidence)
-            .where("has_context OR name_words >= cell_words")
-            .withColumn("name", F.lower("name_text"))
-        )
-        names = materialize(names, "names")
-        checked = join_lookup(names, self.marked_names, ["name"], cell, "left")
-        kind = F.when(F.col("cell_words") == 1, F.col("marked_kind")).otherwise(F.col("name_kind"))
-        return checked.where(kind.isNotNull()).select(
-            *cell, "start_pos", "name_text", kind.alias("name_kind"), "confidence"
+
+        texts = _with_column_kind(cells.where(has_word(F.col("value"))), cells, self.lexicon)
+        # Marked as it is, the decoder is not run a second time for the filter on its result.
+        names = decoded.asNondeterministic()(F.transform("terms", hashed), F.transform("words", role))
+        return (
+            with_terms(tokenized(texts), self.known_words, is_blurred=F.lit(False))
+            .withColumn("names", names)
+            .where(F.size("names") > 0)
+            .select(*cells.drop("value").columns, F.transform("names", spelt).alias("tags"))
         )
 
 
-def evaluate(tagger: EntityTagger, reviewed: DataFrame) -> DataFrame:
-    """Precision and recall per kind. A name is right if its place, text and kind all are."""
+def evaluate(tagged: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Precision and recall per kind on the `reviewed` cells: place, text and kind must be right."""
     name = ["cell_id", "start_pos", "name_text", "name_kind"]
-    found = tagger.tag(reviewed.select("cell_id", "value")).withColumn("found", F.lit(True))
-    marked = reviewed.select("cell_id", F.inline("marks"), F.lit(True).alias("marked"))
+    found = tagged.join(reviewed, "cell_id", "left_semi")
+    found = found.select("cell_id", F.inline("tags"), F.lit(True).alias("found"))
+    marked = reviewed.select("cell_id", F.inline("marks"), F.lit(True).alias("marked")).distinct()
     right = F.count_if(F.col("found") & F.col("marked"))
     return (
         found.join(marked, name, "full")
@@ -175,113 +179,104 @@ def evaluate(tagger: EntityTagger, reviewed: DataFrame) -> DataFrame:
     )
 
 
-def label_from_tags(cells: DataFrame, tags: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Count every column's `present_rows`, and those that name a person, place or organization.
+def label_from_tags(
+    cells: DataFrame, tagged: DataFrame, by: list[str] = COLUMN, min_percent: int = 20
+) -> DataFrame:
+    """For each group of cells: its `present_cells`, the `KIND_COUNTS` of those with such a name,
+    and as `entity_label` the first commonest kind, if at least `min_percent` of them have it.
+    """
+    flags = (F.array_contains("tags.name_kind", kind) for kind in KINDS)
+    present = cells.select(*by, F.isnotnull("value").alias("present_cells"))
+    both = present.unionByName(tagged.select(*by, *flags).toDF(*by, *KIND_COUNTS), True)
+    counts = (F.count_if(name).alias(name) for name in ("present_cells", *KIND_COUNTS))
+    most = F.greatest(*KIND_COUNTS)
+    commonest = F.coalesce(*(F.when(F.col(n) == most, kind) for n, kind in zip(KIND_COUNTS, KINDS)))
+    is_common = (most > 0) & (100 * most >= min_percent * F.col("present_cells"))
+    label = F.when(is_common, commonest).otherwise(NO_LABEL)
+    return both.groupBy(*by).agg(*counts).withColumn("entity_label", label)
+
+
+def _marked_tags() -> Column:
+    """The tag that the `marks` give each token."""
+
+    def tag(_: Column, at: Column) -> Column:
+        def covers(mark: Column) -> Column:
+            return (start_of(at) - mark["start_pos"]).between(0, F.length(mark["name_text"]) - 1)
+
+        def own(mark: Column) -> Column:
+            continuing = 2 * F.array_position(F.lit(list(KINDS)), mark["name_kind"])
+            return (continuing - (start_of(at) == mark["start_pos"]).cast("int")).cast("int")
+
+        return F.zeroifnull(F.get(F.transform(F.filter("marks", covers), own), 0))
+
+    return F.transform("words", tag)
+
+
+def _lexicon(tokens: DataFrame) -> DataFrame:
+    kind = F.lit([NO_LABEL, *KINDS])[F.shiftright(F.col("tag") + 1, 1)].alias("kind")
+    counts = tokens.groupBy("word", kind).count().groupBy("word")
+    return counts.agg(F.max(F.struct("count", "kind"))["kind"], F.sum("count")).toDF(*_LEXICON)
+
 
-    The commonest kind becomes the `entity_label` if at least `min_share` of the rows have it.
+def _with_column_kind(texts: DataFrame, cells: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add to bare texts the `column_kind` that most words of their column's bare `cells` have."""
+    bare = tokenized(cells.where(is_bare(F.col("value"))).select(*COLUMN, "value").distinct())
+    words = bare.select(*COLUMN, F.explode_outer("words").alias("word"))
+    words = materialize(words.where(F.length("word") > 1).distinct(), "column-words")
+    votes = [F.count_if(F.col("kind") == kind) for kind in KINDS]
+    voters = F.count("kind") + 1 + F.count_if(F.isnull("kind")) / _UNKNOWN_WORDS_PER_VOTE
+    majority = F.coalesce(*(F.when(2 * own > voters, kind) for own, kind in zip(votes, KINDS)))
+    known = join_lookup(words, lexicon, ["word"], COLUMN, "left")
+    kinds = materialize(known.groupBy(*COLUMN).agg(majority.alias("column_kind")).dropna(), "kinds")
+    salt = [name for name in texts.columns if name not in COLUMN]
+    kind = F.when(is_bare(F.col("value")), F.col("column_kind"))
+    return join_lookup(texts, kinds, COLUMN, salt, "left").withColumn("column_kind", kind)
+
+
+def _bare_examples(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """What the reviews imply about cells that hold nothing else.
+
+    A marked name is one in a column of its kind, and so is each word of a person's. A name of
+    several words is one in any column, but not if only its first letter is a capital, as in any
+    sentence. An ordinary word or a lone letter is none, even with a capital.
     """
-    counts = {kind: f"{kind.lower()}_rows" for kind in KINDS}
-    rows = (
-        tags.select(*cells.drop("value").columns, "name_kind")
-        .distinct()
-        .groupBy(*COLUMN)
-        .agg(*(F.count_if(F.col("name_kind") == kind).alias(name) for kind, name in counts.items()))
-    )
-    most = F.greatest(*counts.values())
-    commonest = F.coalesce(*(F.when(F.col(name) == most, kind) for kind, name in counts.items()))
-    entity_share = share(most, "present_rows")
-    label = F.when((most > 0) & (entity_share >= min_share), commonest).otherwise(NO_LABEL)
-    columns = cells.groupBy(*COLUMN).agg(F.count("value").alias("present_rows"))
-    counted = columns.join(rows, COLUMN, "left").fillna(0)
-    return counted.withColumns({"entity_label": label, "entity_share": entity_share})
-
-
-def _commonest_kinds(marks: DataFrame) -> DataFrame:
-    counts = marks.groupBy(F.lower("name_text").alias("name"), "name_kind").count()
-    commonest = F.max(F.struct("count", "name_kind"))["name_kind"]
-    return counts.groupBy("name").agg(commonest.alias("marked_kind"))
-
-
-def _tokenized(cells: DataFrame) -> DataFrame:
-    """Add the `tokens` of each value, with the white space before them, and their bare `words`."""
-    tokens = F.regexp_extract_all("value", F.lit(rf"\G{_SPACED_TOKEN}"), 0)
-    words = F.transform("tokens", lambda token: F.lower(_bare(token)))
-    return cells.withColumn("tokens", tokens).withColumn("words", words)
-
-
-def _bare(token: Column) -> Column:
-    return F.ltrim(token, F.lit(" \t\n\x0b\f\r"))
-
-
-def _token_features(cells: DataFrame, known_words: list[str]) -> DataFrame:
-    """One row per token, with its `token_no`, `start_pos`, `spaced` text and feature `terms`."""
-    value = F.col("value")
-
-    def shape(token: Column) -> Column:
-        fitting = (F.when(token.rlike(pattern), name) for name, pattern in _SHAPES.items())
-        return F.coalesce(*fitting, F.lit(_MARK))
-
-    def known(word: Column) -> Column:
-        return F.when(word.isin(known_words), word).otherwise(_UNKNOWN)
-
-    per_token = {
-        "known": F.transform("words", known),
-        "shapes": F.transform(F.transform("tokens", _bare), shape),
-        "ends": running(F.transform("tokens", lambda token: F.length(token)), operator.add),
-    }
-    words = F.filter("known", lambda _, at: ~F.col("shapes")[at].isin(_NUMBER, _MARK))
-    per_cell = {
-        "case": F.concat_ws("", value.rlike(r"\p{Lu}"), value.rlike(r"\p{Ll}")),
-        "cell_words": F.size(words),
-        "has_context": F.exists(words, lambda word: word != _UNKNOWN),
-    }
-    cell = [*cells.drop("value").columns, *per_cell]
-    tokens = _tokenized(cells).withColumns(per_token).withColumns(per_cell)
-    tokens = tokens.select(*cell, F.inline(F.transform("tokens", _with_neighbours)))
-    before, own = (F.col("shapes")[at] for at in (0, 1))
-    joins_a_name = (F.col("word") == "&") | ((F.col("word") == ".") & (before == _INITIAL))
-    may_be_name = ~own.isin(_NUMBER, _MARK) | joins_a_name
-    return tokens.withColumns({"terms": _terms(), "may_be_name": may_be_name})
-
-
-def _with_neighbours(token: Column, at: Column) -> Column:
-    """A token with the `shapes` and the `known` words around it, its own in the middle."""
-
-    def around(items: str, reach: int) -> Column:
-        places = F.sequence(at - reach, at + reach)
-        return F.transform(places, lambda k: F.coalesce(F.get(items, k), F.lit(_EDGE))).alias(items)
-
-    return F.struct(
-        at.alias("token_no"),
-        (F.col("ends")[at] - F.length(_bare(token))).alias("start_pos"),
-        token.alias("spaced"),
-        F.col("words")[at].alias("word"),
-        around("shapes", 1),
-        around("known", _REACH),
-    )
+    name, kind = F.col("name_text"), F.col("name_kind")
+    parts = F.when(kind == "PERSON", F.regexp_extract_all(name, F.lit(r"(\S{3,})")))
+    whole_and_parts = F.explode(F.array_append(F.coalesce(parts, F.array()), name))
+    names = texts.select(F.inline("marks")).withColumn("name_text", whole_and_parts)
+    mark = F.struct(F.lit(0).alias("start_pos"), name, kind)
+    column_kinds = F.array(kind, F.when(~name.contains(" "), kind))
+
+    sentence = F.concat(F.left(name, F.lit(1)), F.lower(F.substr(name, F.lit(2))))
+    sentences = F.array(sentence, F.concat_ws(" ", sentence, F.lower(name)))
+    full_names = names.where((kind == "PERSON") & name.rlike(r"\A\p{Lu}\p{Ll}+ \p{Lu}"))
+    is_ordinary = (F.col("kind") == NO_LABEL) | (F.length("word") == 1)
+    plain = lexicon.where(is_ordinary).select(F.initcap("word").alias("value"))
+    plain = plain.union(full_names.select(sentences[F.pmod(F.hash(name), F.lit(2))]))
+    unmarked = plain.select("value", F.array(), F.lit(None))
+    return names.select(name, F.array(mark), F.explode(column_kinds)).union(unmarked)
+
+
+def _fitted_weights(cells: DataFrame) -> np.ndarray:
+    """Fit each token's tag to its `terms` and the tag before it, which also carries the bias."""
+
+    def example(terms: Column, at: Column) -> Column:
+        before = F.zeroifnull(F.get("tags", at - 1))
+        return F.struct(F.array_append(terms, before).alias("terms"), F.col("tags")[at].alias("label"))
+
+    tokens = materialize(cells.select(F.inline(F.transform("terms", example))), "tokens")
+    weights, bias = np.zeros((_FEATURES, _TAGS), np.float32), np.full(_TAGS, _NEVER)
+    bias[name_paths.OUTSIDE] = 0
+    if not tokens.where(F.col("label") != name_paths.OUTSIDE).isEmpty():
+        classifier = LogisticRegression(
+            family="multinomial", maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False
+        )
+        model = classifier.fit(_hashing().transform(tokens))
+        weights[:, : model.numClasses] = model.coefficientMatrix.toArray().T
+        bias[: model.numClasses] = np.minimum(model.interceptVector.toArray(), -_NEVER)
+    after = weights[[_hashing().indexOf(tag) for tag in range(_TAGS)]] + bias
+    return np.vstack([weights, after], dtype=np.float32)
 
 
-def _terms() -> Column:
-    near = {offset: F.col("known")[_REACH + offset] for offset in range(-2, 3)}
-    shapes = [F.col("shapes")[at] for at in range(3)]
-    spelling = [near[0], F.col("case"), shapes[1]]
-
-    def past_unknown(step: int) -> list[Column]:
-        """The first three words in one direction, once a run of unknown ones is passed."""
-        places = (_REACH + step * distance for distance in range(1, _REACH - 1))
-        first = F.coalesce(*(F.when(F.col("known")[at] != _UNKNOWN, at) for at in places))
-        return [F.get("known", first + step * further) for further in range(3)]
-
-    left, right = past_unknown(-1), past_unknown(1)
-    templates = [
-        [F.col("word")],
-        spelling,
-        [*spelling, *shapes],
-        [*spelling, F.least("cell_words", F.lit(5))],
-        [*spelling, left[0], right[0]],
-        *([near[offset]] for offset in (-2, -1, 1, 2)),
-        *([near[0], near[offset]] for offset in (-1, 1)),
-        [near[-1], near[0], near[1]],
-        *(side[:count] for side in (left, right) for count in (1, 2, 3)),
-    ]
-    return F.array(*(F.concat_ws(" ", F.lit(no), *parts) for no, parts in enumerate(templates)))
+def _hashing() -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)

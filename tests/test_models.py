@@ -107,22 +107,42 @@ def test_planted_anomalies_and_only_those_are_flagged(spark):
 
 
 @pytest.fixture(scope="module")
-def reviews(spark, medium_tables):
-    cells = read_table(spark, medium_tables, "text_cells").withColumnRenamed("cell_text", "value")
-    reviewed = entities.reviewed_cells(cells, read_table(spark, medium_tables, "name_reviews"))
-    held_out = F.crc32(F.lower("value")) % 4 == 0
-    return materialize(reviewed.withColumn("held_out", held_out), "reviews")
+def names_run(spark, medium_tables, tmp_path_factory):
+    output = str(tmp_path_factory.mktemp("names"))
+    return output, materialize(QUERIES["pii_named_entities"](spark, medium_tables, output), "run")
 
 
 @pytest.fixture(scope="module")
-def tagger(reviews):
-    return entities.EntityTagger.train(reviews.where("NOT held_out"))
+def tagger(spark, names_run):
+    return entities.EntityTagger.load(spark, f"{names_run[0]}/model")
+
 
+def test_names_are_found_in_held_out_cells_even_if_they_are_new(spark, medium_tables, names_run):
+    output, result = names_run
+    quality = read_documents(f"{output}/quality")
+    assert {row["name_kind"] for row in quality} == set(entities.KINDS)
+    assert all(min(row["precision"], row["recall"]) >= 0.85 for row in quality), quality
 
-def test_names_are_found_in_held_out_cells(tagger, reviews):
-    quality = entities.evaluate(tagger, reviews.where("held_out")).collect()
-    assert {row.name_kind for row in quality} == set(entities.KINDS)
-    assert all(min(row.precision, row.recall) >= 0.7 for row in quality), quality
+    cells = read_table(spark, medium_tables, "text_cells").withColumnRenamed("cell_text", "value")
+    reviewed = entities.reviewed_cells(cells, read_table(spark, medium_tables, "name_reviews"))
+    rows = reviewed.join(result.where("grain = 'cell'"), "cell_id").collect()
+    seen = {mark.name_text.lower() for row in rows if row.cell_id % 5 for mark in row.marks}
+    new = [mark in r.tags for r in rows for mark in r.marks if mark.name_text.lower() not in seen]
+    assert sum(new) >= 0.9 * len(new) > 100
+
+
+def test_columns_of_bare_names_are_labelled_by_their_cells(spark, medium_tables, names_run):
+    output, result = names_run
+    by_rule = QUERIES["pii_labels"](spark, medium_tables)
+    columns = by_rule.join(result.where("grain = 'landed'"), COLUMN, "full").collect()
+    names = [row for row in columns if row.pii_label == "PERSON_NAME" and row.present_cells]
+    assert sum(row.entity_label == "PERSON" for row in names) >= 0.9 * len(names) > 0
+    assert sum(row.person_cells for row in names) >= 0.9 * sum(row.present_cells for row in names)
+    others = [row for row in columns if row.pii_label not in ("PERSON_NAME", "None")]
+    assert {row.entity_label for row in others} == {"None"}
+    tags = spark.read.parquet(f"{output}/tags").where("array_contains(tags.name_kind, 'PERSON')")
+    cells = tags.select("file_id", "row_no", "column_name").distinct()
+    assert cells.count() == sum(row.person_cells for row in columns)
 
 
 def test_names_are_found_whole_in_any_case_and_calendar_words_are_not(spark, tagger):
@@ -138,22 +158,26 @@ def test_names_are_found_whole_in_any_case_and_calendar_words_are_not(spark, tag
             *map(str, range(6)),
         ],
         "blank": [None],
+        "unfamiliar": ["moved to New York last week", "Tunde Okafor", "Kevin Walsh"],
     }
     rows = [("s", "t", name, no, text) for name in texts for no, text in enumerate(texts[name])]
     cells = spark.createDataFrame(rows, [*COLUMN, "row_no", "value"])
     tags = materialize(tagger.tag(cells), "tags")
     assert_same_rows(
-        tags.select("row_no", "start_pos", "name_text", "name_kind"),
+        tags.select("row_no", F.inline("tags")),
         [
             (0, 0, "Quoval Prindor", "PERSON"),
             (1, 0, "QUOVAL PRINDOR", "PERSON"),
             (2, 23, "port yevlo", "PLACE"),
             (3, 25_016, "Wuxel Ltd", "ORGANIZATION"),
+            (0, 9, "New York", "PLACE"),
+            (1, 0, "Tunde Okafor", "PERSON"),
+            (2, 0, "Kevin Walsh", "PERSON"),
         ],
     )
     assert_same_rows(
         entities.label_from_tags(cells, tags).select("column_name", "entity_label"),
-        [(name, "PERSON" if name == "mostly codes" else "None") for name in texts],
+        [(name, "PERSON" if name in ("mostly codes", "unfamiliar") else "None") for name in texts],
     )
 
 
@@ -162,7 +186,7 @@ def test_only_the_latest_usable_review_of_a_cell_counts(spark, awkward_tables):
     reviewed = entities.reviewed_cells(cells, read_table(spark, awkward_tables, "name_reviews"))
     expected = [(0, ["Zoë Quill"]), (2, ["Port Ume"]), (4, [])]
     assert_same_rows(reviewed.select("cell_id", "marks.name_text"), expected)
-    assert entities.EntityTagger.train(reviewed.limit(0)).tag(cells).isEmpty()
+    assert entities.EntityTagger.train(reviewed.limit(0), cells).tag(cells).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["file_anomaly_scores", "pii_named_entities"])
