@@ -10,6 +10,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from lakegauge.plans.ingest import land_folder
+from lakegauge.plans.joined_tables import JoinedTables
+from lakegauge.plans.masked_lake import MaskedLake
 from lakegauge.plans.overlap_crawl import crawl_overlap
 from lakegauge.plans.profile_catalog import FILES_PER_BATCH, ProfileCatalog
 from lakegauge.plans.profile_crawl import crawl_profiles
@@ -17,10 +19,12 @@ from lakegauge.plans.typed_tables import TypedTables
 from lakegauge.queries.registry import QUERIES
 from lakegauge.session import build_session
 from lakegauge.sources.connection import CONNECTION_TYPES, LOCAL_STORAGE, Connection
+from lakegauge.sources.tables import read_landed_lake
 from lakegauge.streaming.file_profiles import FileProfileStream
 from lakegauge.toolkit.scratch import scratch_scope, store
 
 PASSWORD_VARIABLE = "LAKEGAUGE_PASSWORD"
+SECRET_VARIABLE = "LAKEGAUGE_SECRET"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.connection = _connection(options)
         except ValueError as error:
             parser.error(str(error))
+    if options.run is _mask and not os.environ.get(SECRET_VARIABLE):
+        parser.error(f"Put the secret for the pseudonyms in {SECRET_VARIABLE}")
     print(options.run(SparkSession.getActiveSession() or build_session(), options))
 
 
@@ -74,6 +80,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Stored {tables.catalog().count()} columns in {own}/tables; {_rejects(spark, own)}"
 
 
+def _mask(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Publish a copy of a landed lake with pseudonyms, keyed by $LAKEGAUGE_SECRET."""
+    copy = MaskedLake(spark, options.output)
+    copy.publish(read_landed_lake(spark, options.tables), os.environ[SECRET_VARIABLE])
+    return f"Masked {copy.masked_columns().count()} columns of {copy.records().count()} records"
+
+
+def _widen(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Publish each table of a landed lake joined to its parents and their parents."""
+    tables = JoinedTables(spark, options.output)
+    tables.publish(read_landed_lake(spark, options.tables))
+    return f"Published {tables.columns().select('table_id').distinct().count()} wide tables"
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run a ready-made query over a folder of Parquet tables."""
     query = QUERIES[options.name]
@@ -103,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_source(command("overlap", _overlap))
     _add_source(command("land", _land), with_manifest=True)
     _add_source(command("load", _load))
+    for name, run in (("mask", _mask), ("widen", _widen)):
+        command(name, run).add_argument("tables", help="the folder that `land` wrote")
 
     catalog = command("catalog", _catalog)
     _add_source(catalog)

@@ -1,5 +1,7 @@
 """Where the personal data is."""
 
+from functools import partial, reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from lakegauge.models import entities, pii_model
 from lakegauge.operators import relationships
 from lakegauge.operators.foreign_keys import foreign_keys
 from lakegauge.operators.pii import label_columns
+from lakegauge.plans.masked_lake import MaskedLake
 from lakegauge.plans.subject_search import find_subject_records
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sinks.reports import write_labels
@@ -44,6 +47,18 @@ def subject_records(spark: SparkSession, folder: str, output: str | None = None)
     return found.withColumnRenamed("subject", "employee_code").drop("column_names", "field_values")
 
 
+def publish_masked_lake(
+    spark: SparkSession, folder: str, output: str | None = None, secret: str = "demo-secret"
+) -> DataFrame:
+    """The lake's records with pseudonyms for personal data, as published in `<output>/masked`.
+
+    The default `secret` is public, and only fit for trying the job out.
+    """
+    copy = MaskedLake(spark, f"{output_folder(spark, output)}/masked")
+    copy.publish(read_landed_lake(spark, folder), secret)
+    return copy.records().drop("file_name", "column_names")
+
+
 def pii_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Labels learnt from `column_reviews`. See `<output>/model` and `<output>/quality`."""
     output = output_folder(spark, output)
@@ -56,21 +71,35 @@ def pii_classifier(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def pii_named_entities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every column of the lake and of `text_cells`, labelled by the names found in its texts.
+    """The names in each of the `text_cells`, and its columns and the lake's labelled by theirs.
 
-    The tagger learns from `name_reviews`. The names go to `<output>/tags`, and its precision and
-    recall on a fifth of the reviewed texts, which it does not see, to `<output>/quality`.
+    The tagger in `<output>/model` learns from `name_reviews`, except for every fifth cell; its
+    precision and recall on those go to `<output>/quality`. The lake's names go to `<output>/tags`.
     """
     output = output_folder(spark, output)
-    extract = read_table(spark, folder, "text_cells").select(
+    extract = spread(read_table(spark, folder, "text_cells"), "cell_id").select(
         *COLUMN, "cell_id", null_if_missing(F.col("cell_text")).alias("value")
     )
     reviewed = entities.reviewed_cells(extract, read_table(spark, folder, "name_reviews"))
-    reviewed = materialize(reviewed, "reviews")
-    held_out = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
-    tagger = entities.EntityTagger.train(reviewed.where(~held_out))
-    write_json_rows(entities.evaluate(tagger, reviewed.where(held_out)), f"{output}/quality")
-
-    landed = read_landed_lake(spark, folder).cells().select(*COLUMN, "file_id", "row_no", "value")
-    cells = landed.unionByName(spread(extract, "cell_id"), allowMissingColumns=True)
-    return entities.label_from_tags(cells, store(tagger.tag(cells), f"{output}/tags"))
+    reviewed, held_out = materialize(reviewed, "reviews"), F.col("cell_id") % 5 == 0
+    entities.EntityTagger.train(reviewed.where(~held_out), extract).save(f"{output}/model")
+    tagger = entities.EntityTagger.load(spark, f"{output}/model")
+    tagged = materialize(tagger.tag(extract), "tagged")
+    write_json_rows(entities.evaluate(tagged, reviewed.where(held_out)), f"{output}/quality")
+
+    lake = read_landed_lake(spark, folder)
+    values = lake.values().select(*COLUMN, "file_id", "row_no", "value")
+    landed_tags = store(tagger.tag(values), f"{output}/tags")
+    with_empty_columns = values.unionByName(lake.file_columns().select(*COLUMN), True)
+    cell = [*COLUMN, "cell_id"]
+    grains = {
+        "cell": entities.label_from_tags(extract, tagged, cell).join(tagged, cell, "left"),
+        "text": entities.label_from_tags(extract, tagged),
+        "landed": entities.label_from_tags(with_empty_columns, landed_tags),
+    }
+    rows = (labelled.withColumn("grain", F.lit(grain)) for grain, labelled in grains.items())
+    tags = F.when(F.col("grain") == "cell", F.coalesce("tags", F.array())).alias("tags")
+    counts = ["present_cells", *entities.KIND_COUNTS]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).select(
+        "grain", *COLUMN, F.zeroifnull("cell_id").alias("cell_id"), tags, *counts, "entity_label"
+    )

@@ -1,5 +1 @@
-SELECT schema_name, first_table AS child_table, column1 AS child_column,
-       second_table AS parent_table, column2 AS parent_column, n1 AS child_rows,
-       distinct1 AS child_values, distinct2 AS parent_values, distinct1 / distinct2 AS coverage
-FROM comparisons
-WHERE second_is_key AND m = n1 AND 10 * distinct1 >= 9 * distinct2
+FROM foreign_keys

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.operators import composite_links, foreign_keys, key_search, keys, relationships
+from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.sources.tables import read_landed_lake, read_table
+from lakegauge.toolkit.scratch import output_folder
 
 
 def keys_across_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +57,10 @@ def table_load_order(spark: SparkSession, folder: str) -> DataFrame:
     """An order in which parents load before children, with the tables that depend on each other."""
     lake = read_landed_lake(spark, folder)
     return relationships.load_order(lake, foreign_keys.foreign_keys(lake))
+
+
+def publish_joined_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each record with the parents that its keys lead to; the wide tables are in `<output>/wide`."""
+    tables = JoinedTables(spark, f"{output_folder(spark, output)}/wide")
+    tables.publish(read_landed_lake(spark, folder))
+    return tables.by_route()

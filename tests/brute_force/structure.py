@@ -1,5 +1,6 @@
 """Keys, dependencies and graphs, by trying every combination."""
 
+import hashlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations, permutations
@@ -183,3 +184,42 @@ def subject_records(data):
     for code in present(former):
         paths = search(leads_to, code)
         yield from ((code, *end, len(path) - 2) for end, path in paths.items() if end != code)
+
+
+def publish_masked_lake(data):
+    neighbours = defaultdict(set, personal={row[:3] for row in pii_labels(data) if row[3] != "None"})
+    for schema, *ends in (link[:5] for link in foreign_key_candidates(data)):
+        neighbours[schema, *ends[:2]].add((schema, *ends[2:]))
+        neighbours[schema, *ends[2:]].add((schema, *ends[:2]))
+    masked = search(neighbours, "personal")
+    for table in data.tables:
+        for at, (file, row_no) in enumerate(table.origins):
+            fields = {name: table.columns[name][at] for name in file.names}
+            hidden = {
+                name: hashlib.sha256(f"demo-secret:{value}".encode()).hexdigest()
+                for name, value in fields.items()
+                if value is not None and (*table.key, name) in masked
+            }
+            yield file.key, row_no, *table.key, list((fields | hidden).values()), len(hidden)
+
+
+def publish_joined_tables(data):
+    tables, links = {table.key: table for table in data.tables}, defaultdict(dict)
+    for link in sorted(foreign_key_candidates(data), key=lambda link: (-link[-1], *link[3:5])):
+        links[link[:2]].setdefault(link[2], (tables[link[0], link[3]], link[4]))
+
+    def routes(table, columns, passed, places):
+        for column, (parent, key) in links[table.key].items():
+            if parent.name not in passed:
+                holders = {value: at for at, value in enumerate(parent.columns[key])} | {None: None}
+                reached = [at if at is None else holders[table.columns[column][at]] for at in places]
+                yield [*columns, column], parent, reached
+                yield from routes(parent, [*columns, column], {*passed, parent.name}, reached)
+
+    for table in data.tables:
+        own = routes(table, [], {table.name}, range(table.size))
+        for no, (columns, end, places) in enumerate(sorted(own, key=lambda r: (len(r[0]), r[0])), 1):
+            found = [(f.key, row, list(values)) for (f, row), values in zip(end.origins, end.records)]
+            for (file, row_no), at in zip(table.origins, places, strict=True):
+                reached = (None, None, None) if at is None else found[at]
+                yield file.key, row_no, no, *table.key, columns, end.name, *reached

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from lakegauge.cli import main
+from lakegauge.cli import SECRET_VARIABLE, main
 from tests.helpers import assert_same_rows, write_tree
 
 FILES = {
@@ -49,6 +49,17 @@ def test_land_then_query(spark, run, tmp_path):
     assert "Wrote 2 rows" in run("query manifest_quarantine ~/tables --output ~/checked")
 
 
+def test_land_then_publish(run, monkeypatch, capsys):
+    run("land ~/lake --output ~/tables")
+    assert "Published 1 wide tables" in run("widen ~/tables --output ~/wide")
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(SystemExit):
+        run("mask ~/tables --output ~/masked")
+    assert SECRET_VARIABLE in capsys.readouterr().err
+    monkeypatch.setenv(SECRET_VARIABLE, "made up for this test")
+    assert "Masked 0 columns of 5 records" in run("mask ~/tables --output ~/masked")
+
+
 def test_a_bad_connection_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("overlap ~/lake --type ftp --output ~/out")
