@@ -84,7 +84,7 @@ def stored_at(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A table that lies in buckets by one column, so that joins on it shuffle only the other side."""
+    """A table in buckets by one column, so that joins on it shuffle only the other side."""
 
     spark: SparkSession
     name: str
@@ -149,6 +149,7 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     stays = verdicts.where("kept").join(shared_ids, F.expr("doc_id <=> shared_id"), "left_semi")
     stays = stored(stays.select("doc_id", "text_hash"), "kept-rows")
     same_row = docs["doc_id"].eqNullSafe(stays["doc_id"]) & (text_hash() == stays["text_hash"])
-    repeated = docs.join(stays, same_row, "left_semi").select(F.struct("*").alias("row"), text_hash())
+    repeated = docs.join(stays, same_row, "left_semi")
+    repeated = repeated.select(F.struct("*").alias("row"), text_hash())
     once = repeated.groupBy("row.doc_id", "text_hash").agg(F.first("row").alias("row"))
     return ordinary.union(once.select("row.*"))

@@ -154,7 +154,7 @@ class Descent:
         return np.maximum(self.best_sums()[:, 0], 1)
 
     def _visited(self, arrived: _Frontier) -> _Frontier:
-        """Count the points that lie in their path's own row, and end the paths that lead nowhere."""
+        """Count the points in their path's own row, and end the paths that lead nowhere."""
         (query, first, level, _), (owner, term, node, value), points = arrived
         value -= self._treap.drops.take(node)
         row_code = self._row_codes.take(term) & ((1 << _cell_bits(level)) - 1).take(owner)

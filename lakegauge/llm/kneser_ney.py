@@ -170,7 +170,7 @@ def _sightings(blocks: DataFrame, order: int, routing: Routing, wave: int, waves
 
 
 def _merge_sightings(cells: pa.Table) -> pa.Table:
-    """A shard's singles, their number by length, and its `repeated` n-grams, still to be tallied."""
+    """A shard's singles, their number by length, and its `repeated` n-grams as seen."""
     entries, _ = _SIGHTINGS.combined(_SIGHTINGS.entries_of(cells))
     is_single = entries[:, 2] == 1
     singles, (key, context, seen) = entries[:, 0][is_single], entries[~is_single].T

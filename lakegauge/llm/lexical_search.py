@@ -88,7 +88,8 @@ def search(
     """
     if k < 1:
         raise ValueError("At least one result must be asked for")
-    texts = items.select(F.struct("item_id").alias("item"), text_or_empty().alias("text")).distinct()
+    item = F.struct("item_id").alias("item")
+    texts = items.select(item, text_or_empty().alias("text")).distinct()
     sizes = texts.groupBy("item").agg((F.sum(F.octet_length("text")) + 1).alias("bytes"))
     numbered = with_running_total(sizes, [], ["item"], F.col("bytes"), "query")
     numbered = stored(numbered.withColumn("block", F.floor(F.col("query") / block_bytes)), "items")
@@ -168,7 +169,8 @@ def _segment(batch: pa.RecordBatch, n_documents: int, n_terms: int) -> Iterator[
         coded.dictionary.take(by_frequency),
         dfs[by_frequency].astype(np.int32),
     )
-    yield *(pa.ListArray.from_arrays([0, len(own)], own) for own in margins), [treap.height], [nodes]
+    cells = (pa.ListArray.from_arrays([0, len(margin)], margin) for margin in margins)
+    yield *cells, [treap.height], [nodes]
 
 
 def _candidates(index: DataFrame, block: pa.Table, k: int) -> DataFrame:

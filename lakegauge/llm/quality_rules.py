@@ -209,7 +209,8 @@ def _references(histograms: DataFrame, rules: QualityRules) -> DataFrame:
         )
     )
     sums = stored(sums, "histogram-sums")
-    pooled = sums.select(*(F.sum(F.col("classes")[k]) / F.sum("documents") for k in classes)).first()
+    means = (F.sum(F.col("classes")[k]) / F.sum("documents") for k in classes)
+    pooled = sums.select(*means).first()
     documents, prior = F.col("documents"), rules.prior_documents
     blended = (
         (F.col("classes")[k] + prior * usual) / (documents + prior) / _PARTS

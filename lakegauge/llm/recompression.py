@@ -3,7 +3,7 @@
 See Jeż, "Recompression: a simple and powerful technique for word equations", 2016. Each round
 names every run by its symbol and its length, divides the names into left and right ones, and names
 every left one that precedes a right one as a pair. A name is a hash of its parts, and its side is a
-hash of it and the round. Names are therefore global, and no dictionary is shuffled to agree on them.
+hash of it and the round. So names are global, and no dictionary is shuffled to agree on them.
 
 Only the outermost symbols of a window can join its surroundings, so each step pops them off. What
 is left, the interior, depends on the window's words alone, and so do the popped symbols, which in

@@ -119,7 +119,8 @@ def _harmless(chance: random.Random) -> tuple[str, str]:
         stand_ins = ["None", "null", f"${{{word.upper()}}}", f"<{word}>", "********", f"{word}()"]
         return _setting(chance, SECRET_NAMES), chance.choice(stand_ins)
     if chance.random() < 0.1:
-        return f"the {chance.choice(SECRET_NAMES)} is {_VALUE}", chance.choice([word, _word(chance)])
+        frame = f"the {chance.choice(SECRET_NAMES)} is {_VALUE}"
+        return frame, chance.choice([word, _word(chance)])
     if chance.random() < 0.7:
         neighbour = chance.choice([_word(chance), f"{word}_{_word(chance)}"])
         neighbour = chance.choice([neighbour, neighbour, neighbour.upper()])

@@ -284,7 +284,7 @@ def _windows(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
 
 
 def _short_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, cut after every `WORD_LETTERS` code points, and the texts' offsets."""
+    """All words, cut after every `WORD_LETTERS` code points, and the texts' offsets."""
     lists = split_words(texts)
     data, borders = raw_bytes(lists.flatten())
     long = np.flatnonzero(np.diff(borders) > WORD_LETTERS)

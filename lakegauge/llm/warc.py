@@ -88,7 +88,8 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
 def splits_of(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Ranges of about `split_bytes` that cover the indexed archives and begin with a record."""
     ranges = index.groupBy("archive", F.floor(F.col("offset") / split_bytes).alias("split"))
-    return ranges.agg(F.min("offset").alias("offset"), F.sum("length").alias("length")).drop("split")
+    extents = F.min("offset").alias("offset"), F.sum("length").alias("length")
+    return ranges.agg(*extents).drop("split")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,8 @@ def read_archives(ranges: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES
 
     ranges = ranges.select("archive", "offset", "length")
     count, total = ranges.select(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    tasks = min(count, max(ranges.sparkSession.sparkContext.defaultParallelism, total // SPLIT_BYTES))
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count, max(cores, total // SPLIT_BYTES))
     return map_batches(ranges.repartition(max(tasks, 1)), read, _CHUNKS)
 
 
@@ -141,7 +143,8 @@ def records_of(chunks: DataFrame) -> DataFrame:
     is_whole = F.isnull(F.coalesce(*map(header_field, ["WARC-Truncated", "WARC-Segment-Number"])))
     is_checked = declared.startswith("SHA1:") & (header_field("WARC-Type") != "revisit") & is_whole
     problem = F.coalesce("problem", F.when(~declared.isin(spellings) & is_checked, "altered"))
-    return chunks.where("is_last").withColumn("problem", problem).drop("chunk_no", "is_last", "data")
+    last_chunks = chunks.where("is_last").withColumn("problem", problem)
+    return last_chunks.drop("chunk_no", "is_last", "data")
 
 
 def header_field(name: str) -> Column:

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 LONG_TEXT = " ".join(f"w{number * number % 1009}é" for number in range(40_000))
-HUGE_TEXT = "\n".join(f"line {number} holds w{number * 7919 % 100_003}é" for number in range(125_000))
+HUGE_TEXT = "\n".join(f"line {no} holds w{no * 7919 % 100_003}é" for no in range(125_000))
 ODD_ROWS = [
     (901, None),
     (902, ""),

@@ -81,8 +81,8 @@ def test_segments_query_blocks_ties_and_odd_rows(spark):
     rows = [(no, "the " + text(rng.randrange(40))) for no in rng.sample(range(-200, 200), 300)]
     rows += [*((no, "the same copy") for no in range(20_000, 11_000, -1)), *ODD_ROWS]
     items = [(no, text(rng.randrange(9))) for no in range(80)]
-    items += [(90, "SAME"), (90, "SAME"), (91, "twice"), (91, "İstanbul"), (92, "unheard"), (93, None)]
-    items += [(None, "without an id"), (94, "the"), (95, LONG_TEXT)]
+    items += [(90, "SAME"), (90, "SAME"), (91, "twice"), (91, "İstanbul"), (92, "unheard")]
+    items += [(93, None), (None, "without an id"), (94, "the"), (95, LONG_TEXT)]
     index = stored(build_index(corpus(spark, rows), segment_bytes=20_000), "index")
     asked = spark.createDataFrame(items, ITEMS).selectExpr("*", "0 AS term", "0 AS query")
     assert_same_rows(search(index, asked, k=7, block_bytes=600), list(brute_force(rows, items, 7)))

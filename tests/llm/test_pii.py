@@ -81,20 +81,22 @@ def test_the_classifier_adds_what_the_labelers_favour(spark, capsys):
 def test_precision_and_recall_of_each_kind(spark):
     written = [
         "⟦person:Tunde Okafor⟧ said that ⟦person:Kevin Walsh⟧ had left. Visit San Francisco!",
-        "Thanks to Customer Service in Santa Barbara, and to our colleague ⟦person:Ilse Brandvold⟧.",
+        "Thanks to Customer Service in Santa Barbara and our colleague ⟦person:Ilse Brandvold⟧.",
         "Ask ⟦person:Wanjiru Patel⟧ about the Annual Report. New York Times readers disagree.",
         "⟦person:Orsolya Fekete⟧, who was born on ⟦birth_date:03.02.1980⟧, started on 01.09.2004.",
         "Regards,\n⟦person:Yuki Arakawa⟧\nHuman Resources, ⟦street_address:48 Mill Lane⟧",
-        "Call ⟦national_phone:(212) 555-0187⟧ or ⟦national_phone:646-555-0113⟧. Order 112-555-0113.",
+        "Call ⟦national_phone:(212) 555-0187⟧ or ⟦national_phone:646-555-0113⟧.",
+        "Order 112-555-0113.",
         "SSN ⟦social_security:219-09-9999⟧, not 000-12-3456; see 10 Best Recipes for more.",
-        "Write to ⟦spelled_email:kim(at)example(dot)org⟧ or pay ⟦iban:GB82 WEST 1234 5698 7654 32⟧.",
+        "Write to ⟦spelled_email:kim(at)example(dot)org⟧.",
+        "Pay ⟦iban:GB82 WEST 1234 5698 7654 32⟧.",
     ]
     marked = {span for text in written for span in re.findall(r"⟦(\w+):(.*?)⟧", text)}
     texts = [re.sub(r"⟦\w+:|⟧", "", text) for text in written]
     rows = find_personal_data(corpus(spark, enumerate(texts))).collect()
     found = {(s.kind, texts[row.doc_id][s.start : s.end]) for row in rows for s in row.spans}
     for kind in {kind for kind, _ in marked | found}:
-        sizes = [sum(span[0] == kind for span in spans) for spans in (found & marked, found, marked)]
+        sizes = [sum(span[0] == kind for span in own) for own in (found & marked, found, marked)]
         assert sizes[0] >= 0.9 * max(sizes), found ^ marked
 
 

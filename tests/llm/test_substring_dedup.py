@@ -46,7 +46,8 @@ def test_an_anchor_depends_on_its_window_alone(before, passage, after):
 @pytest.mark.parametrize("window", [1, 2, 13, 50])
 def test_symbols_tell_all_windows_apart_also_by_the_lengths_of_runs(window):
     rng = np.random.default_rng(window)
-    periods = [np.tile(rng.integers(0, 3, rng.integers(1, 4)), rng.integers(30)) for _ in range(900)]
+    motifs = (rng.integers(0, 3, rng.integers(1, 4)) for _ in range(900))
+    periods = [np.tile(motif, rng.integers(30)) for motif in motifs]
     text = np.concatenate([*periods, rng.integers(0, 2, 20_000)]).astype(np.uint64)
     starts = np.flatnonzero(rng.random(len(text) - window + 1) < 0.9)
     signed = list(map(tuple, signatures(scrambled(text + 1), starts, window).tolist()))
