@@ -104,7 +104,8 @@ class EntityTagger:
         shown = shown.union(_bare_examples(texts, lexicon)).distinct()
         is_mixed = F.col("value").rlike(r"\p{Lu}\p{Ll}") & ~is_bare(F.col("value"))
         twice = is_mixed & (F.hash("value") % _BLURRED_ONE_IN == 0)
-        shown = shown.withColumn("is_blurred", F.explode(F.array_distinct(F.array(F.lit(False), twice))))
+        views = F.array_distinct(F.array(F.lit(False), twice))
+        shown = shown.withColumn("is_blurred", F.explode(views))
         shown = spread(materialize(shown, "examples"), "value")
         described = with_terms(tokenized(shown), known, F.col("is_blurred"))
         return cls(known, lexicon, _fitted_weights(described.withColumn("tags", _marked_tags())))
@@ -151,8 +152,9 @@ class EntityTagger:
             )
 
         texts = _with_column_kind(cells.where(has_word(F.col("value"))), cells, self.lexicon)
-        # Marked as it is, the decoder is not run a second time for the filter on its result.
-        names = decoded.asNondeterministic()(F.transform("terms", hashed), F.transform("words", role))
+        # Marked so, the decoder is not run a second time for the filter on its result.
+        decode_once = decoded.asNondeterministic()
+        names = decode_once(F.transform("terms", hashed), F.transform("words", role))
         return (
             with_terms(tokenized(texts), self.known_words, is_blurred=F.lit(False))
             .withColumn("names", names)
@@ -182,8 +184,9 @@ def evaluate(tagged: DataFrame, reviewed: DataFrame) -> DataFrame:
 def label_from_tags(
     cells: DataFrame, tagged: DataFrame, by: list[str] = COLUMN, min_percent: int = 20
 ) -> DataFrame:
-    """For each group of cells: its `present_cells`, the `KIND_COUNTS` of those with such a name,
-    and as `entity_label` the first commonest kind, if at least `min_percent` of them have it.
+    """Count each group's `present_cells`, and as `KIND_COUNTS` those with each kind of name.
+
+    The first commonest kind is the `entity_label` if at least `min_percent` of the cells have it.
     """
     flags = (F.array_contains("tags.name_kind", kind) for kind in KINDS)
     present = cells.select(*by, F.isnotnull("value").alias("present_cells"))
@@ -238,7 +241,7 @@ def _bare_examples(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     A marked name is one in a column of its kind, and so is each word of a person's. A name of
     several words is one in any column, but not if only its first letter is a capital, as in any
-    sentence. An ordinary word or a lone letter is none, even with a capital.
+    sentence. An ordinary word is none in any case.
     """
     name, kind = F.col("name_text"), F.col("name_kind")
     parts = F.when(kind == "PERSON", F.regexp_extract_all(name, F.lit(r"(\S{3,})")))
@@ -250,8 +253,8 @@ def _bare_examples(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     sentence = F.concat(F.left(name, F.lit(1)), F.lower(F.substr(name, F.lit(2))))
     sentences = F.array(sentence, F.concat_ws(" ", sentence, F.lower(name)))
     full_names = names.where((kind == "PERSON") & name.rlike(r"\A\p{Lu}\p{Ll}+ \p{Lu}"))
-    is_ordinary = (F.col("kind") == NO_LABEL) | (F.length("word") == 1)
-    plain = lexicon.where(is_ordinary).select(F.initcap("word").alias("value"))
+    in_any_case = F.explode(F.array("word", F.initcap("word"), F.upper("word")))
+    plain = lexicon.where(F.col("kind") == NO_LABEL).select(in_any_case.alias("value"))
     plain = plain.union(full_names.select(sentences[F.pmod(F.hash(name), F.lit(2))]))
     unmarked = plain.select("value", F.array(), F.lit(None))
     return names.select(name, F.array(mark), F.explode(column_kinds)).union(unmarked)
@@ -261,8 +264,8 @@ def _fitted_weights(cells: DataFrame) -> np.ndarray:
     """Fit each token's tag to its `terms` and the tag before it, which also carries the bias."""
 
     def example(terms: Column, at: Column) -> Column:
-        before = F.zeroifnull(F.get("tags", at - 1))
-        return F.struct(F.array_append(terms, before).alias("terms"), F.col("tags")[at].alias("label"))
+        evidence = F.array_append(terms, F.zeroifnull(F.get("tags", at - 1)))
+        return F.struct(evidence.alias("terms"), F.col("tags")[at].alias("label"))
 
     tokens = materialize(cells.select(F.inline(F.transform("terms", example))), "tokens")
     weights, bias = np.zeros((_FEATURES, _TAGS), np.float32), np.full(_TAGS, _NEVER)

@@ -48,6 +48,6 @@ def likeliest_names(
     firsts = np.flatnonzero(begins[path])
     lasts = np.flatnonzero((path != OUTSIDE) & ~np.roll(continues[path], -1))
     origins = np.repeat(offsets[:-1], lengths)[firsts]
-    fields = [(firsts - origins).astype(np.int32), (lasts - origins).astype(np.int32), path[firsts] // 2]
-    names = pa.StructArray.from_arrays(fields, ["first", "last", "kind"])
+    fields = np.array([firsts - origins, lasts - origins, path[firsts] // 2], np.int32)
+    names = pa.StructArray.from_arrays(list(fields), ["first", "last", "kind"])
     return pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), names)

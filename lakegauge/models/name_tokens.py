@@ -27,8 +27,8 @@ _BLURRED_ONE_IN = 5
 
 
 def has_word(value: Column) -> Column:
-    """Whether a text has a letter outside its codes and addresses."""
-    return F.regexp_replace(value, _CODE, "").rlike(r"\p{L}")
+    """Whether a text has more than lone letters outside its codes and addresses."""
+    return F.regexp_replace(value, _CODE, "").rlike(r"\p{L}[\p{L}\p{M}]|\p{Lo}")
 
 
 def is_bare(value: Column) -> Column:
@@ -78,7 +78,8 @@ def with_terms(cells: DataFrame, known_words: list[str], is_blurred: Column) ->
     """
 
     def known(word: Column, at: Column) -> Column:
-        is_hidden = is_blurred & (F.hash(word, at, F.size("words")) % _BLURRED_ONE_IN == 0) & is_word(at)
+        lot = F.hash(word, at, F.size("words")) % _BLURRED_ONE_IN
+        is_hidden = is_blurred & (lot == 0) & is_word(at)
         spelt = F.when(word.isin(known_words) & ~is_hidden, word).otherwise(_UNKNOWN)
         return F.when(F.col("shapes")[at] == _NUMBER, _NUMBER).otherwise(spelt)
 

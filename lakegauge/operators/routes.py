@@ -28,8 +28,8 @@ def table_routes(links: DataFrame) -> DataFrame:
 
 def record_routes(lake: Lake, links: DataFrame) -> DataFrame:
     """Each `record` with the `route_columns` that no null breaks, and the `target` they lead to."""
-    steps = references(lake, links)
-    walks = _walks(steps.select("record", "table_name", "column_name", "target", "key.parent_table"))
+    step = ["record", "table_name", "column_name", "target", "key.parent_table"]
+    walks = _walks(references(lake, links).select(*step))
     return walks.select("start", "route_columns", "end").toDF("record", "route_columns", "target")
 
 

@@ -104,9 +104,10 @@ def _layouts(lake: Lake, routes: DataFrame) -> DataFrame:
         passed = route["route_columns"]
         return F.transform(route["table_columns"], lambda name: F.concat_ws(" > ", passed, name))
 
-    gathered = placed.groupBy(*TABLE).agg(ordered_list(F.struct(*_ROUTE), "route_no").alias("routes"))
     return (
-        gathered.withColumn("table_id", F.sha2(F.to_json(F.array(*TABLE)), 256).substr(1, 32))
+        placed.groupBy(*TABLE)
+        .agg(ordered_list(F.struct(*_ROUTE), "route_no").alias("routes"))
+        .withColumn("table_id", F.sha2(F.to_json(F.array(*TABLE)), 256).substr(1, 32))
         .withColumn("wide_names", F.flatten(F.transform("routes", names)))
         .withColumn("wide_names", suffix_repeated_names(F.col("wide_names")))
     )
@@ -144,10 +145,11 @@ def _wide_rows(lake: Lake, links: DataFrame, layouts: DataFrame) -> DataFrame:
 
     sizes = lake.tables().withColumnRenamed("record_count", "count")
     parents = records_of(links.select("schema_name", "parent_table").toDF(*TABLE).distinct())
-    parents = materialize(parents.select(F.col("record").alias("target"), "aligned_values"), "values")
+    parents = parents.select(F.col("record").alias("target"), "aligned_values")
+    parents = materialize(parents, "parent-values")
     fetched = join_lookup(record_routes(lake, links), parents, ["target"], ["record"])
-    entry = F.struct("route_columns", F.struct("target", "aligned_values"))
-    gathered = fetched.groupBy("record").agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
+    entries = F.collect_list(F.struct("route_columns", F.struct("target", "aligned_values")))
+    gathered = fetched.groupBy("record").agg(F.map_from_entries(entries).alias("found"))
 
     rows = records_of(layouts.select(*TABLE)).join(gathered, "record", "left")
     rows = join_lookup(rows, layouts.drop("wide_names"), TABLE, RECORD, key_counts=sizes)

@@ -56,17 +56,18 @@ class MaskedLake:
     ) -> None:
         """Replace each value of the `columns_to_mask` by the SHA-256 of `<secret>:<value>`.
 
-        Equal texts get equal pseudonyms everywhere, so counts, keys and joins are unchanged. Missing
-        values become real nulls; surplus fields and records of unknown files are left out. `labels`
-        and `links` are by default found by rules and from the values.
+        Equal texts get equal pseudonyms everywhere, so counts, keys and joins are unchanged.
+        Missing values become real nulls; surplus fields and records of unknown files are left out.
+        `labels` and `links` are by default found by rules and from the values.
         """
         if not secret:
             raise ValueError("Without a secret, anyone could recompute the pseudonyms")
         # As a literal, the secret would be printed in plans, and so in the cluster's event logs.
         hidden = self.spark.createDataFrame(pa.table({"prefix": [f"{secret}:"]})).scalar()
 
-        def published(value: Column, is_masked: Column) -> Column:
-            return F.when(is_masked, F.sha2(F.concat("prefix", value), 256)).otherwise(value)
+        def published(value: Column, at: Column) -> Column:
+            pseudonym = F.sha2(F.concat("prefix", value), 256)
+            return F.when(F.col("masks")[at], pseudonym).otherwise(value)
 
         def is_replaced(value: Column, at: Column) -> Column:
             return F.col("masks")[at] & value.isNotNull()
@@ -86,12 +87,12 @@ class MaskedLake:
             records.withColumns({"clear": values, "prefix": hidden}).select(
                 *RECORD,
                 *described[1:],
-                F.zip_with("clear", F.coalesce("masks", F.array()), published).alias("field_values"),
+                F.transform("clear", published).alias("field_values"),
                 F.size(F.filter("clear", is_replaced)).alias("masked_fields"),
             ).write.parquet(f"{edition}/records")
 
     def records(self) -> DataFrame:
-        """Each record with its file's names, its `field_values` and how many are `masked_fields`."""
+        """Each record with its file's names, its `field_values`, and its `masked_fields`."""
         return self._read("records")
 
     def masked_columns(self) -> DataFrame:

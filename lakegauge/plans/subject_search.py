@@ -51,8 +51,8 @@ def belonging_records(lake: Lake, links: DataFrame, starts: DataFrame) -> DataFr
     for hops in range(1, SINGLE_HOPS + 1):
         keys = join_sparse(parents, frontier, ["record"], ["key"]).select("subject", "key", "value")
         referring = join_sparse(children, materialize(keys, "keys"), ["key", "value"], ["record"])
-        new = referring.select(*starts.columns).distinct().join(reached, starts.columns, "left_anti")
-        frontier = materialize(new, "frontier")
+        found = referring.select(*starts.columns).distinct()
+        frontier = materialize(found.join(reached, starts.columns, "left_anti"), "frontier")
         if frontier.isEmpty():
             return reached
         reached = reached.union(frontier.withColumn("hops", F.lit(hops)))

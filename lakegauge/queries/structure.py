@@ -60,7 +60,7 @@ def table_load_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_joined_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each record with the parents that its keys lead to; the wide tables are in `<output>/wide`."""
+    """Each record with the parents that its keys lead to, as published in `<output>/wide`."""
     tables = JoinedTables(spark, f"{output_folder(spark, output)}/wide")
     tables.publish(read_landed_lake(spark, folder))
     return tables.by_route()

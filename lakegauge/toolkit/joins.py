@@ -49,7 +49,7 @@ def join_sparse(
 
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose `keys` are among the `wanted`, and some others: those that pass a Bloom filter.
+    """The rows whose `keys` are among the `wanted`, and others that pass a Bloom filter.
 
     Its `FILTER_WORDS` bound the broadcast. With hundreds of millions of keys it fills up, and then
     lets every row pass.

@@ -187,7 +187,8 @@ def subject_records(data):
 
 
 def publish_masked_lake(data):
-    neighbours = defaultdict(set, personal={row[:3] for row in pii_labels(data) if row[3] != "None"})
+    neighbours = defaultdict(set)
+    neighbours["personal"] = {row[:3] for row in pii_labels(data) if row[3] != "None"}
     for schema, *ends in (link[:5] for link in foreign_key_candidates(data)):
         neighbours[schema, *ends[:2]].add((schema, *ends[2:]))
         neighbours[schema, *ends[2:]].add((schema, *ends[:2]))
@@ -212,14 +213,17 @@ def publish_joined_tables(data):
         for column, (parent, key) in links[table.key].items():
             if parent.name not in passed:
                 holders = {value: at for at, value in enumerate(parent.columns[key])} | {None: None}
-                reached = [at if at is None else holders[table.columns[column][at]] for at in places]
+                values = table.columns[column]
+                reached = [at if at is None else holders[values[at]] for at in places]
                 yield [*columns, column], parent, reached
                 yield from routes(parent, [*columns, column], {*passed, parent.name}, reached)
 
     for table in data.tables:
-        own = routes(table, [], {table.name}, range(table.size))
-        for no, (columns, end, places) in enumerate(sorted(own, key=lambda r: (len(r[0]), r[0])), 1):
-            found = [(f.key, row, list(values)) for (f, row), values in zip(end.origins, end.records)]
+        own = list(routes(table, [], {table.name}, range(table.size)))
+        own.sort(key=lambda route: (len(route[0]), route[0]))
+        for no, (columns, end, places) in enumerate(own, 1):
+            parents = zip(end.origins, end.records, strict=True)
+            found = [(file.key, row_no, list(values)) for (file, row_no), values in parents]
             for (file, row_no), at in zip(table.origins, places, strict=True):
                 reached = (None, None, None) if at is None else found[at]
                 yield file.key, row_no, no, *table.key, columns, end.name, *reached

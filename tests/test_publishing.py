@@ -57,7 +57,8 @@ def test_masks_spread_along_links_which_still_hold(spark, output, monkeypatch, c
     assert "sha2" in plans and SECRET not in plans
 
     ends = [("people", "id"), ("calls", "caller"), ("bills", "payer")]
-    assert_same_rows(copy.masked_columns(), [("s", *end, "calls", "caller", "NAME") for end in ends])
+    reasons = [("s", *end, "calls", "caller", "NAME") for end in ends]
+    assert_same_rows(copy.masked_columns(), reasons)
     assert_same_rows(
         copy.records().where("table_name = 'calls'").select("field_values", "masked_fields"),
         [*(([pseudonym(name)], 1) for name in ("Ann", "ann ", "Ann")), ([None], 0)],
