@@ -84,7 +84,7 @@ def train(texts: DataFrame, order: int, shards: int = 1) -> Model:
         with bucketed_table(spark, path, "shard", buckets) as table:
             for wave in range(waves):
                 cells = _sightings(blocks, order, routing, wave, waves)
-                table.append(table.groups(cells).applyInArrow(_merge_sightings, _TABLE))
+                table.append(routing.by_shard(cells).applyInArrow(_merge_sightings, _TABLE))
 
             counted = stored(_with_counts(_repeated(table.read())), "repeated-grams")
             census, n_events = _census(table.read(), counted)
@@ -95,7 +95,7 @@ def train(texts: DataFrame, order: int, shards: int = 1) -> Model:
             contexts = spark.createDataFrame(_mere_contexts(order, n_texts, n_events))
             tallied = _with_tallies(counted.unionByName(contexts, True), discounts)
             tallied = tallied.withColumn("shard", routing.shard_of(F.col("key")))
-            table.append(table.groups(tallied).applyInArrow(_pack_tallies, _TABLE))
+            table.append(routing.by_shard(tallied).applyInArrow(_pack_tallies, _TABLE))
             vocabulary = sum(number for (length, _), number in census.items() if length == 1)
             return Model(routing, table.read().select("shard", "counts"), discounts, vocabulary)
 

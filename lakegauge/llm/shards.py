@@ -18,13 +18,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakegauge.llm.batches import binary_cells, offsets_of, raw_bytes
 
 FAN_OUT = 1024
+MAX_TASKS = 100_000
 CELLS = "sender long, shard int, entries binary"
 CELL_COLUMNS = ["sender", "shard", "entries"]
 
@@ -121,6 +122,10 @@ class Routing:
             cells = self._passed_on(self._in_lanes(cells, hop), layout, hop)
         return cells
 
+    def by_shard(self, cells: DataFrame) -> GroupedData:
+        """Group delivered cells. Tasks get the shards in turn, as a hash would be uneven."""
+        return cells.repartitionById(min(self.shards, MAX_TASKS), "shard").groupBy("shard")
+
     def answered(
         self, cells: DataFrame, layout: Layout, answer: Callable[[DataFrame], DataFrame], hop=1
     ) -> DataFrame:
@@ -149,10 +154,10 @@ class Routing:
             answers = distinct[:, layout.key_width :].take(groups.places(), axis=0)
             return with_answers(asked, np.ones(len(answers), bool), answers)
 
-        def by_shard(asked: DataFrame) -> DataFrame:
-            return asked.groupBy("shard").applyInArrow(reduce, answer_schema(asked))
+        def answer(asked: DataFrame) -> DataFrame:
+            return self.by_shard(asked).applyInArrow(reduce, answer_schema(asked))
 
-        return self.answered(cells, layout, by_shard)
+        return self.answered(cells, layout, answer)
 
     def _in_lanes(self, cells: DataFrame, hop: int) -> DataFrame:
         """Split each range's cells into lanes, so that there are as many groups as shards."""

@@ -50,6 +50,13 @@ def test_every_block_learns_the_totals_over_three_hops(spark):
         assert totals.tolist() == [20 if key <= 100 else 1 for key in own]
 
 
+def test_every_shard_gets_a_task_of_its_own(spark):
+    routing = Routing(fan_out=7, hops=1)
+    cells, _ = sent(spark, routing, blocks=3)
+    tasks = routing.by_shard(cells).count().select("shard", F.spark_partition_id())
+    assert sorted(tasks.collect()) == [(shard, shard) for shard in range(7)]
+
+
 @pytest.mark.parametrize("blocks", [16, 64])
 def test_cells_grow_linearly_and_common_keys_load_no_shard(spark, monkeypatch, blocks):
     monkeypatch.setattr(shards, "FAN_OUT", 4)
