@@ -1,14 +1,19 @@
-"""Whole crawls over a lake whose files are kept as bytes in `lake_files`."""
+"""Whole crawls over a lake whose files are kept as bytes in a table, mostly `lake_files`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.operators.changes import effective, files_after, in_batches
+from lakegauge.operators.profile import profile_files
 from lakegauge.plans.change_feed import publish_change_feed
 from lakegauge.plans.overlap_catalog import OverlapCatalog
 from lakegauge.plans.profile_catalog import ProfileCatalog
+from lakegauge.plans.profile_crawl import FILE_PROFILE
 from lakegauge.plans.requests import answer_requests
+from lakegauge.sinks.documents import write_json_rows
+from lakegauge.sources.dialects import SniffedScan
 from lakegauge.sources.tables import read_declarations, read_stored_files, read_table
 from lakegauge.toolkit.scratch import output_folder
+from lakegauge.toolkit.sizing import spread
 
 
 def process_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -45,3 +50,10 @@ def record_change_feed(spark: SparkSession, folder: str, output: str | None = No
     """The records that tables gain or lose through `lake_changes`; whole in `<output>/feed`."""
     files, notices = read_stored_files(spark, folder), read_table(spark, folder, "lake_changes")
     return publish_change_feed(files, notices, output_folder(spark, output)).drop("content")
+
+
+def profile_partner_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Profile `partner_files`, each in its own delimiter and encoding; see `<output>/rejects`."""
+    scan = SniffedScan(spread(read_table(spark, folder, "partner_files"), "file_path"))
+    write_json_rows(scan.rejects(), f"{output_folder(spark, output)}/rejects")
+    return profile_files(scan.lake()).select(*FILE_PROFILE, "delimiter", "encoding")

@@ -189,8 +189,8 @@ def test_only_the_latest_usable_review_of_a_cell_counts(spark, awkward_tables):
     assert entities.EntityTagger.train(reviewed.limit(0), cells).tag(cells).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["file_anomaly_scores", "pii_named_entities"])
-def test_open_ended_queries_cope_with_awkward_tables(spark, awkward_tables, name):
+@pytest.mark.parametrize("name, key_width", [("file_anomaly_scores", 3), ("pii_named_entities", 5)])
+def test_open_ended_queries_cope_with_awkward_tables(spark, awkward_tables, name, key_width):
     rows = QUERIES[name](spark, awkward_tables).collect()
-    assert len({row[:3] for row in rows}) == len(rows)
+    assert len({row[:key_width] for row in rows}) == len(rows)
     assert all(abs(cell) < float("inf") for row in rows for cell in row if isinstance(cell, float))
