@@ -32,7 +32,7 @@ from lakegauge.llm.blocks import packed, unpacked
 from lakegauge.llm.corpus import stored, text_or_empty
 from lakegauge.llm.k2_treap import COLUMN_BITS, MAX_COLUMNS, Descent, Treap
 from lakegauge.llm.word_names import find_words
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.joins import join_lookup, join_sparse
 from lakegauge.toolkit.ordering import top_per_group, with_running_total
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -113,7 +113,7 @@ def document_frequencies(index: DataFrame, terms: DataFrame) -> DataFrame:
     held = index.select("dfs", F.posexplode("terms").alias("at", "term"))
     held = held.select("term", "at", F.col("dfs")[F.col("at")].alias("df"))
     wanted = terms.select("term").distinct()
-    found = join_lookup(held, wanted, ["term"], ["at", "df"], "left_semi")
+    found = join_sparse(held, wanted, ["term"], ["at", "df"])
     return found.groupBy("term").agg(F.sum("df").alias("df"))
 
 
