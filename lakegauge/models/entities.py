@@ -49,6 +49,7 @@ _NEVER = -1000.0
 _LEXICON = ("word", "kind", "uses")
 _ITERATIONS, _RIDGE = 50, 1e-5
 _BLURRED_ONE_IN = 4
+_OPENERS = 24
 # A column's unknown words count as ordinary, but so many of them weigh as one that is known.
 _UNKNOWN_WORDS_PER_VOTE = 200
 
@@ -98,10 +99,12 @@ class EntityTagger:
         tokens = tokenized(texts).select(F.inline(F.arrays_zip("words", _marked_tags())))
         lexicon = materialize(_lexicon(tokens.toDF("word", "tag")), "lexicon")
         frequent = lexicon.where(F.col("uses") >= MIN_WORD_USES).orderBy(F.desc("uses"), "word")
-        known = [row.word for row in frequent.take(KNOWN_WORDS)]
+        frequent = frequent.take(KNOWN_WORDS)
+        known = [row.word for row in frequent]
+        openers = [row.word for row in frequent if row.kind == NO_LABEL and row.word.isalpha()]
 
         shown = _with_column_kind(texts, cells, lexicon).select("value", "marks", "column_kind")
-        shown = shown.union(_bare_examples(texts, lexicon)).distinct()
+        shown = shown.union(_bare_examples(texts, lexicon, openers[:_OPENERS])).distinct()
         is_mixed = F.col("value").rlike(r"\p{Lu}\p{Ll}") & ~is_bare(F.col("value"))
         twice = is_mixed & (F.hash("value") % _BLURRED_ONE_IN == 0)
         views = F.array_distinct(F.array(F.lit(False), twice))
@@ -236,26 +239,27 @@ def _with_column_kind(texts: DataFrame, cells: DataFrame, lexicon: DataFrame) ->
     return join_lookup(texts, kinds, COLUMN, salt, "left").withColumn("column_kind", kind)
 
 
-def _bare_examples(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _bare_examples(texts: DataFrame, lexicon: DataFrame, openers: list[str]) -> DataFrame:
     """What the reviews imply about cells that hold nothing else.
 
     A marked name is one in a column of its kind, and so is each word of a person's. A name of
-    several words is one in any column, but not if only its first letter is a capital, as in any
-    sentence. An ordinary word is none in any case.
+    several words with capitals is one in any column, but not if only the first has one, as in any
+    sentence. An ordinary word is none in any case, alone or after one of the commonest, `openers`.
     """
     name, kind = F.col("name_text"), F.col("name_kind")
     parts = F.when(kind == "PERSON", F.regexp_extract_all(name, F.lit(r"(\S{3,})")))
     whole_and_parts = F.explode(F.array_append(F.coalesce(parts, F.array()), name))
     names = texts.select(F.inline("marks")).withColumn("name_text", whole_and_parts)
     mark = F.struct(F.lit(0).alias("start_pos"), name, kind)
-    column_kinds = F.array(kind, F.when(~name.contains(" "), kind))
+    column_kinds = F.array(kind, F.when(~name.rlike(r" \P{Ll}"), kind))
 
     sentence = F.concat(F.left(name, F.lit(1)), F.lower(F.substr(name, F.lit(2))))
-    sentences = F.array(sentence, F.concat_ws(" ", sentence, F.lower(name)))
+    sentences = F.array(F.lower(name), sentence, F.concat_ws(" ", sentence, F.lower(name)))
     full_names = names.where((kind == "PERSON") & name.rlike(r"\A\p{Lu}\p{Ll}+ \p{Lu}"))
-    in_any_case = F.explode(F.array("word", F.initcap("word"), F.upper("word")))
-    plain = lexicon.where(F.col("kind") == NO_LABEL).select(in_any_case.alias("value"))
-    plain = plain.union(full_names.select(sentences[F.pmod(F.hash(name), F.lit(2))]))
+    opener = F.lit([*openers, ""])[F.pmod(F.hash("word"), F.lit(len(openers) + 1))]
+    phrases = F.array("word", F.initcap("word"), F.upper("word"), F.concat_ws(" ", opener, "word"))
+    plain = lexicon.where(F.col("kind") == NO_LABEL).select(F.explode(phrases).alias("value"))
+    plain = plain.union(full_names.select(sentences[F.pmod(F.hash(name), F.size(sentences))]))
     unmarked = plain.select("value", F.array(), F.lit(None))
     return names.select(name, F.array(mark), F.explode(column_kinds)).union(unmarked)
 

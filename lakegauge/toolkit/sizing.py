@@ -5,7 +5,15 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    UserDefinedType,
+)
 
 PIECES_PER_CORE = 4
 
@@ -40,8 +48,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if limit < 0:
         return False
     if rows not in _measured_bytes:
-        whole = rows.select(F.struct("*").alias("row"))
-        size = whole.select(F.sum(_bytes_of(F.col("row"), rows.schema))).first()[0]
+        numbered = rows.toDF(*(f"c{no}" for no in range(len(rows.columns))))
+        widths = (_bytes_of(F.col(field.name), field.dataType) for field in numbered.schema)
+        size = numbered.select(F.sum(sum(widths))).first()[0]
         _measured_bytes[rows] = size or 0
     return _measured_bytes[rows] <= limit
 
@@ -69,9 +78,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, ArrayType):
         sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
         parts = [F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))]
-    elif isinstance(kind, MapType):
-        sides = {F.map_keys: kind.keyType, F.map_values: kind.valueType}
-        parts = [_bytes_of(side(value), ArrayType(own)) for side, own in sides.items()]
+    elif isinstance(kind, MapType | UserDefinedType):
+        parts = [F.octet_length(F.to_json(F.array(value)))]
     else:
         parts = []
     return sum(parts, F.lit(_SLOT_BYTES).cast("long"))
