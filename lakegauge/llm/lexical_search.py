@@ -56,7 +56,7 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
 
     A term is a run of ASCII letters, ASCII digits and other than ASCII characters, with A to Z in
     lower case. Null and empty texts have none, and do not count as documents. Every other row is a
-    document, whatever its id. A very long text is indexed whole, in about 30 times its size of one
+    document, whatever its id. A very long text is indexed whole, in about ten times its size of one
     task's memory. No rows give no segments.
     """
 

@@ -51,7 +51,7 @@ def classify_quality(
     threshold is unlike trusted text; text exactly at it stays. Null is a language like any other,
     and one without trusted documents has the threshold of all. A null or empty text has no
     perplexity and is not kept. Rows are scored one by one, whatever their ids, and no rows give
-    none. A very long text is scored whole, in about 40 times its size of one task's memory.
+    none. A very long text is scored whole, in about 20 times its size of one task's memory.
 
     Nothing can be judged unless both folds have a trusted text. That is an error if there are texts
     to judge; without `require_trusted` it is a warning, and every text with a word is kept.

@@ -56,7 +56,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     The others are `kept` unless `character_distance` or `word_distance` exceeds its limit. A
     distance is null, and rejects nothing, if the text is too short for its histogram to mean much.
     Rows are judged one by one, whatever their ids; null is a language like any other. A very long
-    text is measured whole, in about twenty times its size of one task's memory.
+    text is measured whole, so a few lists of its words must fit one task's memory.
 
     A reference is the mean histogram of the language's documents that pass the base rules, with
     copies counted once. For characters it is drawn towards the mean of all languages, which weighs

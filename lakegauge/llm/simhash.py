@@ -34,7 +34,7 @@ def find_near_copies(
     `component_id` is the smallest id that links lead to, and that document is the one `kept`.
     Texts without words have the fingerprint zero. Rows that repeat both id and text give one row.
     A null id names a component only if the component has no other. A very long text is hashed
-    whole, in about ten times its size of one task's memory.
+    whole, so the list of its words must fit one task's memory.
 
     Equal fingerprints are one node of the graph, so copies add no links however many they are.
     """

@@ -64,6 +64,8 @@ def test_a_passage_in_every_document_overloads_no_shard(spark, monkeypatch):
     claims = substring_dedup.window_claims(blocks, routing, 13)
     loads = [size for _, size in claims.groupBy("shard").agg(F.sum(F.length("entries"))).collect()]
     assert len(loads) > 10 and max(loads) < 1.2 * min(loads)
+    removals = remove_repeats(docs).groupBy("n_removed").count()
+    assert_same_rows(removals, [(0, 1), (13, 1999), (33, 2000)])
 
 
 @pytest.mark.parametrize("window", [13, 3])
