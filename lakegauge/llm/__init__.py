@@ -1,5 +1,7 @@
 """Prepare a text corpus for training language models: filter, deduplicate, scrub and pack it.
 
+It can also be archived as WARC, searched by keywords, and audited for how its filters interact.
+
 Operators take a DataFrame of documents with an integer `doc_id` and a `text`; some also read
 `lang`. They select just those columns first, so other columns never clash with their own. A null
 text is an empty text, and a table without rows gives a result without rows.

@@ -21,8 +21,8 @@ def find_exact_copies(
     `hash_bytes`, as contents whose hashes collide are told apart by their bytes. A very long text
     is compared whole, in a few times its size of one task's memory.
 
-    A Bloom filter keeps most texts without a copy out of the shuffle.
-    Each task sends a content to the comparison once, however many copies of it it has read.
+    A Bloom filter keeps most texts without a copy out of the shuffle, and each task sends a content
+    to the comparison once, however many copies of it it has read.
     """
     text = text_or_empty()
     shortness, unnamed = (-F.length(text)).alias("shortness"), F.isnull("doc_id").alias("unnamed")

@@ -4,5 +4,5 @@ from importlib import resources
 
 
 def plain_sql(name: str) -> str:
-    """The statement of the report with this name, over a table or view named `documents`."""
+    """The statement of the report with this name, over views that are named after its tables."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
