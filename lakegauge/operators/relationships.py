@@ -9,6 +9,7 @@ from lakegauge.operators.pii import NO_LABEL
 from lakegauge.operators.value_classes import CLASS, FIRST, SECOND, ValueClasses
 from lakegauge.toolkit import graphs
 from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.measured import materialize_lookup
 from lakegauge.toolkit.scratch import materialize
 
 
@@ -70,12 +71,11 @@ def load_order(lake: Lake, foreign_keys: DataFrame) -> DataFrame:
     edges = materialize(_child_to_parent(foreign_keys).distinct(), "dependencies")
     tables = lake.files.select(F.struct(*TABLE).alias("node")).distinct()
     grouped = tables.join(graphs.strong_components(edges), "node", "left")
-    groups = materialize(
+    groups = materialize_lookup(
         grouped.select("node", F.coalesce("component", "node").alias("group")), "groups"
     )
     between_groups = (
-        edges.join(groups.toDF("source", "child"), "source")
-        .join(groups.toDF("target", "parent"), "target")
+        graphs.with_both_ends(edges, groups, "child", "parent")
         .where("child != parent")
         .select(F.col("child").alias("source"), F.col("parent").alias("target"))
     )

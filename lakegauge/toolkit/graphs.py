@@ -10,12 +10,15 @@ Only `shortest_paths`, whose result it is, holds a row for every two nodes that
 """
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.measured import ROW_BYTES, materialize_lookup, materialize_with_totals
 from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import part_of, with_known_size
 
 STEPS_PER_UNION = 8
 STEPS_BEFORE_SHORTCUTS = 3
@@ -33,6 +36,13 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("source", "target"), backward)))
 
 
+def with_both_ends(edges: DataFrame, labels: DataFrame, before: str, after: str) -> DataFrame:
+    """Add the label of each edge's source and target. `labels` has a node and then its label."""
+    for end, other, name in (("source", "target", before), ("target", "source", after)):
+        edges = join_lookup(edges, part_of(labels, labels.toDF(end, name)), [end], [other])
+    return edges
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each `origin` with every other `node` that it reaches, the least `hops`, and a `path`.
 
@@ -102,36 +112,44 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that lies on a cycle with `component`, the least node of its cycles.
 
     Nodes on one cycle reach the same nodes and are reached by the same. Each node learns the least
-    of both sets, by name and by a few hashes, and edges between nodes that disagree are cut. Once
-    none is cut, each connected part both reaches and is reached from its least node.
+    of both sets, by name and by a few hashes, and edges between nodes that disagree are cut. A node
+    that both reaches and is reached from the same least node is settled. Only the edges between
+    other nodes are searched again, and the hashes seldom leave any.
     """
-    remaining = materialize(edges.where("source != target").distinct(), "edges")
+    remaining, size = materialize_with_totals(edges.where("source != target").distinct(), "edges")
+    edge_count, settled = size.rows, []
     for phase in itertools.count():
         backwards = _in_direction(reversed_edges(remaining), backward=True)
         both_ways = _in_direction(remaining, backward=False).union(backwards)
         lots = {f"lot{k}": F.xxhash64(F.lit(phase), F.lit(k), "node") for k in range(REACH_HASHES)}
         own = _nodes(both_ways).withColumns({"component": F.col("node.name"), **lots})
         marks = (
-            _least_in_reach(both_ways, own, ["node"])
+            _least_in_reach(both_ways, 2 * edge_count, own, ["node"])
             .groupBy(F.col("node.name").alias("node"))
             .agg(F.sort_array(F.collect_list(F.struct("node.backward", "component", *lots))))
         )
-        marks = materialize(marks.toDF("node", "mark"), "marks")
-        inner = join_lookup(remaining, marks.toDF("source", "before"), ["source"], ["target"])
-        inner = join_lookup(inner, marks.toDF("target", "after"), ["target"], ["source"])
-        inner = materialize(inner.where("before = after").select("source", "target"), "edges")
-        if inner.count() == remaining.count():
-            return marks.select("node", F.col("mark")[0]["component"].alias("component"))
-        remaining = inner
+        marks = materialize_lookup(marks.toDF("node", "mark"), "marks")
+        least = F.col("before.component")
+        inner = (
+            with_both_ends(remaining, marks, "before", "after")
+            .where("before = after")
+            .select("source", "target", F.when(least[0] == least[1], least[0]).alias("component"))
+        )
+        is_open = F.isnull("component")
+        inner, size = materialize_with_totals(inner, "edges", open=F.count_if(is_open))
+        settled.append(inner.where(~is_open).select(F.col("source").alias("node"), "component"))
+        remaining, edge_count = inner.where(is_open).drop("component"), size.open
+        if edge_count == 0:
+            return reduce(DataFrame.union, settled).distinct()
 
 
 def longest_path_lengths(edges: DataFrame) -> DataFrame:
     """The `length` of the longest path from each `node` with an edge, in a graph without cycles."""
-    edges = materialize(edges.distinct(), "edges")
-    endless = -edges.count() - 1
+    edges, size = materialize_with_totals(edges.distinct(), "edges")
+    endless = -size.rows - 1
     deeper = F.greatest(F.col("depth") - F.col("steps"), F.lit(endless))
     surface = _nodes(edges).withColumn("depth", F.lit(0))
-    deepest = _least_in_reach(edges, surface, ["node"], {"depth": deeper})
+    deepest = _least_in_reach(edges, size.rows, surface, ["node"], {"depth": deeper})
     if not deepest.where(F.col("depth") == endless).isEmpty():
         raise ValueError("The graph has a cycle")
     return deepest.where("depth < 0").select("node", (-F.col("depth")).alias("length"))
@@ -144,12 +162,17 @@ def distances_to(edges: DataFrame, goals: DataFrame) -> DataFrame:
     no pair beyond those of its result.
     """
     own = goals.select("node", "goal", F.lit(0).alias("hops"))
-    edges = materialize(edges.distinct(), "edges")
-    return _least_in_reach(edges, own, ["node", "goal"], {"hops": F.col("hops") + F.col("steps")})
+    edges, size = materialize_with_totals(edges.distinct(), "edges")
+    further = {"hops": F.col("hops") + F.col("steps")}
+    return _least_in_reach(edges, size.rows, own, ["node", "goal"], further)
 
 
 def _least_in_reach(
-    edges: DataFrame, labels: DataFrame, keys: list[str], passed_on: dict[str, Column] | None = None
+    edges: DataFrame,
+    edge_count: int,
+    labels: DataFrame,
+    keys: list[str],
+    passed_on: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Let nodes take over the labels of their targets, where those are less, until none changes.
 
@@ -165,32 +188,39 @@ def _least_in_reach(
     )
     changed = ~F.struct(*least).eqNullSafe(F.struct(*earlier))
     single = edges.select("source", F.col("target").alias("node"), F.lit(1).alias("steps"))
-    links, shortcuts, fresh = single, single, labels
+    links, shortcuts = single, single
+    labels = fresh = materialize_lookup(labels, "labels")
     for step in itertools.count(1):
         offers = join_lookup(links, fresh, ["node"], ["source"]).withColumns(
             {"node": F.col("source"), "is_own": F.lit(False), **(passed_on or {})}
         )
         known = labels.withColumn("is_own", F.lit(True))
         merged = known.union(offers.select(*known.columns)).groupBy(*keys)
-        merged = materialize(merged.agg(*least, changed.alias("changed")), "labels")
-        labels, fresh = merged.drop("changed"), merged.where("changed").drop("changed")
-        if fresh.isEmpty():
+        merged, size = materialize_with_totals(
+            merged.agg(*least, changed.alias("changed")),
+            "labels",
+            fresh_bytes=F.sum(F.when(F.col("changed"), F.col(ROW_BYTES))),
+        )
+        labels = merged.drop("changed")
+        if size.fresh_bytes == 0:
             return labels
+        fresh = with_known_size(merged.where("changed").drop("changed"), size.fresh_bytes)
         if step >= STEPS_BEFORE_SHORTCUTS and shortcuts is not None:
-            shortcuts = _doubled(shortcuts, most=2 * edges.count())
+            shortcuts = _doubled(shortcuts, most=2 * edge_count)
             links = links if shortcuts is None else single.union(shortcuts)
 
 
 def _doubled(walks: DataFrame, most: int) -> DataFrame | None:
     """Each walk followed by another, unless that makes none, too many, or needlessly long ones."""
-    arriving = walks.groupBy("node", "steps").agg(F.count("*").alias("arriving"))
-    leaving = walks.groupBy(F.col("source").alias("node")).count()
-    sizes = arriving.join(leaving, "node").where(F.col("steps") < most)
-    if not 0 < (sizes.select(F.sum(F.col("arriving") * F.col("count"))).first()[0] or 0) <= most:
+    arriving = walks.where(F.col("steps") < most).select("node", F.lit(True).alias("arrives"))
+    ends = arriving.union(walks.select("source", F.lit(False))).groupBy("node")
+    through = ends.agg((F.count_if("arrives") * F.count_if(~F.col("arrives"))).alias("walks"))
+    if not 0 < (through.select(F.sum("walks")).first()[0] or 0) <= most:
         return None
-    twice = join_lookup(walks, walks.toDF("node", "end", "more"), ["node"], ["source"])
+    onward = part_of(walks, walks.toDF("node", "end", "more"))
+    twice = join_lookup(walks, onward, ["node"], ["source"])
     longer = twice.select("source", "end", F.col("steps") + F.col("more")).distinct()
-    return materialize(longer.toDF(*walks.columns), "walks")
+    return materialize_lookup(longer.toDF(*walks.columns), "walks")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

@@ -91,15 +91,19 @@ def tiled_join(
     keys: Sequence[str],
     left_id: Sequence[str],
     right_id: Sequence[str],
+    most_pairs: float = math.inf,
 ) -> DataFrame:
     """Inner join with many rows per key on both sides.
 
     Such a join can be far larger than its inputs, which adaptive execution cannot see coming. So
     the number of tasks follows from the size of the result, and each heavy key is laid out as a
     grid, by hashes of the two sides' id columns, whose tiles go to different tasks. Both inputs are
-    read several times and should be cheap or materialized.
+    read several times and should be cheap or materialized. A caller that knows a bound on the size
+    of the result passes it as `most_pairs`, which spares a small join the counting.
     """
     keys = list(keys)
+    if most_pairs <= UNTILED_PAIRS:
+        return left.join(right, keys)
     on_right = F.count_if("on_right")
     key_counts = (
         left.select(*keys, F.lit(False).alias("on_right"))

@@ -49,12 +49,39 @@ def fits_broadcast(rows: DataFrame) -> bool:
         return False
     if rows not in _measured_bytes:
         numbered = rows.toDF(*(f"c{no}" for no in range(len(rows.columns))))
-        widths = (_bytes_of(F.col(field.name), field.dataType) for field in numbered.schema)
-        size = numbered.select(F.sum(sum(widths))).first()[0]
-        _measured_bytes[rows] = size or 0
+        _measured_bytes[rows] = numbered.select(F.sum(row_bytes(numbered))).first()[0] or 0
     return _measured_bytes[rows] <= limit
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About the uncompressed size of each row."""
+    return sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+
+
+def with_known_size(rows: DataFrame, size: int) -> DataFrame:
+    """Tell `fits_broadcast` the total of `row_bytes`, where other work has measured it already."""
+    _measured_bytes[rows] = size
+    return rows
+
+
+def known_to_fit(rows: DataFrame) -> bool:
+    """Like `fits_broadcast`, but false if it would take a job to find out."""
+    return rows in _measured_bytes and fits_broadcast(rows)
+
+
+def hinted(rows: DataFrame) -> DataFrame:
+    """A side of a join, marked for broadcast if it is known to fit; if not, Spark decides."""
+    return F.broadcast(rows) if known_to_fit(rows) else rows
+
+
+def part_of(whole: DataFrame, part: DataFrame) -> DataFrame:
+    """Tell `fits_broadcast` that `part` has only rows and columns of `whole`, under any names.
+
+    If the whole is known to fit, so does the part. Otherwise the part is measured by itself.
+    """
+    return with_known_size(part, _measured_bytes[whole]) if known_to_fit(whole) else part
+
+
 def deal_out(pieces: DataFrame, tasks: int, whole: str, piece_no: Column) -> DataFrame:
     """Give consecutive pieces of each `whole` to consecutive tasks; a hash is less even."""
     task = F.pmod(F.hash(whole) + F.floor(piece_no), F.lit(tasks)).cast("int")

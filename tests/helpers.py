@@ -107,17 +107,28 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-def rows_shuffled_by(spark, work):
-    """The number of rows that all jobs of a call write to shuffles."""
+def jobs_of(spark, work):
+    """The ids of the Spark jobs that a call runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     work()
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def stages_of(spark, job_ids):
+    """Spark's figures for each stage of these jobs."""
+    context = spark.sparkContext
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    jobs = map(tracker.getJobInfo, job_ids)
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [status.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled_by(spark, work):
+    """The number of rows that all jobs of a call write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, jobs_of(spark, work)))
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.toolkit import graphs, ordering
 from lakegauge.toolkit.joins import join_lookup, tiled_join
-from lakegauge.toolkit.scratch import materialize, scratch_scope, shared_folder
+from lakegauge.toolkit.scratch import materialize, scratch_scope, shared_folder, store
 from lakegauge.toolkit.sizing import fits_broadcast
 from tests.brute_force.structure import search
 from tests.helpers import MANY_PARTS, NO_BROADCAST, assert_same_rows, largest_task_share, settings
@@ -111,14 +111,14 @@ def test_components_of_long_chains(spark):
 
 
 def test_a_long_chain_is_searched_without_listing_its_pairs(spark, monkeypatch):
-    def counted(rows, label):
-        table = materialize(rows, label)
+    def counted(rows, path):
+        table = store(rows, path)
         parts = (pq.read_metadata(urlparse(part).path) for part in table.inputFiles())
         sizes.append(sum(part.num_rows for part in parts))
         return table
 
     length, sizes = 100, []
-    monkeypatch.setattr(graphs, "materialize", counted)
+    monkeypatch.setattr("lakegauge.toolkit.scratch.store", counted)
     chain = edges_of(spark, [(node + 1, node) for node in range(length)])
     looped = chain.union(edges_of(spark, [(40, 42)]))
     assert_same_rows(graphs.strong_components(looped), [(40, 40), (41, 40), (42, 40)])
