@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lakegauge.functions.names import literal_column, name_blank_headers, suffix_repeated_names
 from lakegauge.functions.values import is_present, null_if_missing
 from lakegauge.toolkit.joins import join_lookup
-from lakegauge.toolkit.scratch import materialize
-from lakegauge.toolkit.sizing import shuffle_partitions
+from lakegauge.toolkit.measured import materialize_lookup, materialize_with_totals
+from lakegauge.toolkit.sizing import part_of, shuffle_partitions
 
 TABLE = ["schema_name", "table_name"]
 COLUMN = [*TABLE, "column_name"]
@@ -120,6 +120,14 @@ class Lake:
         records = records.select("file_id", "row_no", "field_values")
         return Lake(self.files, records, _count_records(records))
 
+    def with_stored_columns(self) -> Lake:
+        """The same lake for a job of many steps: its `sized_columns` are worked out only once.
+
+        Each use of them would otherwise count all records again.
+        """
+        columns = materialize_lookup(self.sized_columns(), "columns")
+        return _LakeWithColumns(self.files, self.records, self.record_counts, columns)
+
     def parts(self) -> list[Lake]:
         """The lake's records in parts that share no file, laid out for aggregation per file.
 
@@ -163,10 +171,13 @@ class Lake:
         """`table_columns` with their table's `record_count`."""
         return self.table_columns().join(self.tables(), TABLE)
 
+    def column_ids(self) -> DataFrame:
+        """The three names and the `COLUMN_ID` of each table column."""
+        return with_column_id(self.file_columns().select(*COLUMN).distinct())
+
     def named(self, summaries: DataFrame, how: str = "inner") -> DataFrame:
         """Replace the `COLUMN_ID` by the names. With `how="left"`, every column gets a row."""
-        names = with_column_id(self.file_columns().select(*COLUMN).distinct())
-        return names.join(summaries, COLUMN_ID, how).drop(*COLUMN_ID)
+        return self.column_ids().join(summaries, COLUMN_ID, how).drop(*COLUMN_ID)
 
     def records_with(self, per_file: DataFrame) -> DataFrame:
         """The records of the files in `per_file`, each with that file's row."""
@@ -213,7 +224,7 @@ class Lake:
         details = F.struct(*(name for name in positions.columns if name != "file_id"))
         per_file = positions.groupBy("file_id").agg(F.collect_list(details).alias("wanted"))
         return (
-            self.records_with(materialize(per_file, "positions"))
+            self.records_with(materialize_lookup(per_file, "positions"))
             .select("file_id", "row_no", "field_values", F.inline("wanted"))
             .withColumn("value", field_at(F.col("column_no")))
             .drop("field_values")
@@ -235,10 +246,11 @@ class Lake:
         A row of `checks` stands for `weight` pieces of work per record. Where that adds up to much,
         even a table of few records is first spread over all tasks.
         """
-        checks = materialize(checks, "checks")
+        checks, totals = materialize_with_totals(checks, "checks", weight=F.sum(weight))
         per_table = checks.groupBy(*TABLE).agg(F.sum(weight).alias("weight"))
         records, record = self.placed_records, ["file_id", "row_no"]
-        if not per_table.where(F.col("weight") > CHECKS_IN_PLACE).isEmpty():
+        heavy_tables = per_table.where(F.col("weight") > CHECKS_IN_PLACE)
+        if totals.weight > CHECKS_IN_PLACE and not heavy_tables.isEmpty():
             records = records.repartition(shuffle_partitions(checks.sparkSession), *record)
         work = per_table.join(self.tables(), TABLE)
         work = work.withColumn("count", F.col("weight") * F.col("record_count"))
@@ -254,7 +266,7 @@ class Lake:
         layouts = self.files.join(self.table_layouts(), TABLE, "left").select(
             "file_id", *TABLE, table_columns.alias("table_columns"), positions.alias("positions")
         )
-        return self.records_with(materialize(layouts, "layouts"))
+        return self.records_with(materialize_lookup(layouts, "layouts"))
 
     @cached_property
     def _raw_cells(self) -> DataFrame:
@@ -278,6 +290,23 @@ class Lake:
         )
 
 
+@dataclass(frozen=True)
+class _LakeWithColumns(Lake):
+    columns: DataFrame
+
+    def with_stored_columns(self) -> Lake:
+        return self
+
+    def sized_columns(self) -> DataFrame:
+        return self.columns
+
+    def table_columns(self) -> DataFrame:
+        return self.columns.drop("record_count")
+
+    def column_ids(self) -> DataFrame:
+        return part_of(self.columns, self.columns.select(*COLUMN, *COLUMN_ID))
+
+
 def _count_records(records: DataFrame) -> DataFrame:
     return records.groupBy("file_id").agg(F.count("*").alias("record_count"))
 

@@ -13,8 +13,10 @@ from lakegauge.operators.foreign_keys import CHILD, LINK, PARENT, directed_overl
 from lakegauge.operators.keys import composite_keys
 from lakegauge.operators.sampling import sample_records
 from lakegauge.operators.value_classes import FIRST, PAIR, ValueClasses, as_first
-from lakegauge.toolkit.joins import tiled_join
+from lakegauge.toolkit.joins import join_lookup, tiled_join
+from lakegauge.toolkit.measured import materialize_with_totals
 from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import part_of
 
 SCREEN_RECORDS = 200
 UNSCREENED_PAIRS = 10_000_000
@@ -26,15 +28,18 @@ def composite_foreign_keys(lake: Lake, unscreened_pairs: int = UNSCREENED_PAIRS)
     Records with a null in either child column do not count. If checking all candidates would form
     more than `unscreened_pairs` value pairs, those that fail on a sample are dropped first.
     """
-    candidates = materialize(_candidates(lake), "candidates")
-    children = candidates.select(*CHILD).distinct().toDF(*COLUMN).join(lake.tables(), TABLE)
-    if (children.select(F.sum("record_count")).first()[0] or 0) > unscreened_pairs:
+    lake = lake.with_stored_columns()
+    records = F.sum("record_count")
+    candidates, size = materialize_with_totals(_candidates(lake), "candidates", pairs=records)
+    # A child's pairs are formed once for all its parents, so the first figure is only a bound.
+    needed = candidates.select(*CHILD, "record_count").distinct().select(records)
+    if size.pairs > unscreened_pairs and needed.first()[0] > unscreened_pairs:
         sample = lake.with_records(materialize(sample_records(lake, SCREEN_RECORDS), "sample"))
         refuted = _measured(candidates, sample, lake).where("shared_values < child_pairs")
         candidates = materialize(candidates.join(refuted, LINK, "left_anti"), "candidates")
 
     links = _measured(candidates, lake, lake).where("shared_values = child_pairs")
-    return candidates.join(links.where("child_pairs > 1"), LINK).select(
+    return links.where("child_pairs > 1").select(
         "schema_name",
         "child_table",
         "child_column1",
@@ -55,7 +60,8 @@ def _candidates(lake: Lake) -> DataFrame:
     keys = materialize(keys.toDF(*key), "keys")
     halves = materialize(_halves(lake, keys, value_counts), "halves")
 
-    target, own = [*key, "child_table"], ["child_column", "place", "unmatched", "nulls"]
+    target = [*key, "child_table", "record_count"]
+    own = ["child_column", "place", "unmatched", "nulls"]
     first, second = (
         halves.where(F.col("half") == half).select(
             *target, *(F.col(name).alias(f"{name}{half + 1}") for name in own)
@@ -78,11 +84,12 @@ def _halves(lake: Lake, keys: DataFrame, value_counts: DataFrame) -> DataFrame:
     halves = keys.select("*", F.posexplode(both_names).alias("half", "key_column"))
     classes = ValueClasses.of(lake, value_counts)
     in_keys = classes.restricted_to(halves.select(*key_column).toDF(*COLUMN))
-    columns = lake.sized_columns().select(*COLUMN, "column_no", "record_count")
+    columns = lake.sized_columns()
+    children = columns.select(*COLUMN, "column_no", "record_count")
+    children = part_of(columns, children.toDF(*CHILD, "place", "record_count"))
     overlaps = (
-        directed_overlaps(classes, in_keys)
+        join_lookup(directed_overlaps(classes, in_keys), children, CHILD, PARENT)
         .withColumnRenamed("parent_column", "key_column")
-        .join(columns.toDF(*CHILD, "place", "record_count"), CHILD)
         .withColumn("unmatched", F.col("child_rows") - F.col("matched_child_rows"))
         .withColumn("nulls", F.col("record_count") - F.col("child_rows"))
     )
@@ -95,7 +102,7 @@ def _measured(candidates: DataFrame, children: Lake, parents: Lake) -> DataFrame
     in_parents = _paired_counts(parents, candidates.select(*PARENT), "parent")
     classes = ValueClasses.of_named(in_children.union(in_parents))
     pairs = candidates.select(
-        *LINK,
+        "*",
         F.col("child_table").alias("first_table"),
         F.col("parent_table").alias("second_table"),
         _in_role("child_column", "child").alias("column1"),
@@ -105,7 +112,7 @@ def _measured(candidates: DataFrame, children: Lake, parents: Lake) -> DataFrame
     return (
         pairs.join(totals, FIRST)
         .join(classes.shared_by(pairs), PAIR, "left")
-        .select(*LINK, "child_rows", "child_pairs", "shared_values")
+        .select(*candidates.columns, "child_rows", "child_pairs", "shared_values")
         .fillna(0, ["shared_values"])
     )
 

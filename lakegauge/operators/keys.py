@@ -3,7 +3,8 @@
 Checking all pairs of columns would cost the square of a table's width for every record. So pairs
 are first ruled out by the counts of single columns, and then by the few records that share one of a
 column's commonest values, where counterexamples are likeliest. Whatever is left is checked on every
-record, which keeps the result exact.
+record, which keeps the result exact. A counterexample takes two records with one value in the first
+column, so a record that is known to be alone with its value is not paired with any other column.
 """
 
 from collections.abc import Callable
@@ -22,8 +23,10 @@ from lakegauge.lake import (
     with_column_id,
 )
 from lakegauge.operators.duplicates import duplicate_records
-from lakegauge.toolkit.joins import tiled_join
+from lakegauge.toolkit.joins import join_lookup, possibly_among, tiled_join
+from lakegauge.toolkit.measured import materialize_with_totals
 from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import part_of
 
 PROBES_PER_COLUMN = 16
 ROWS_PER_PROBE = 8
@@ -63,12 +66,14 @@ def composite_keys(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
     """The pairs of columns that identify a table's records although neither does alone.
 
     `places` holds the two columns' places in the table. A caller that holds the lake's
-    `value_counts` can pass them to save a scan.
+    `value_counts` as a table can pass them to save a scan.
     """
-    columns = materialize(_column_counts(lake, value_counts).where("commonest > 1"), "columns")
+    lake = lake.with_stored_columns()
+    counts = _hashed_counts(lake, value_counts)
+    columns, column_pairs = _paired(_column_counts(lake, counts).where("commonest > 1"))
     # The records that share a value in one column must all differ in the other. The column with
     # more values comes first, because its groups are small enough to be probed whole.
-    candidates = _column_pairs(columns).where(
+    candidates = column_pairs.where(
         """commonest1 <= distinct2 AND commonest2 <= distinct1
         AND (distinct1 > distinct2 OR distinct1 = distinct2 AND place1 < place2)"""
     )
@@ -78,7 +83,7 @@ def composite_keys(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
 
     sides = [F.struct(*(F.col(name + side).alias(name) for name in _SIDE)) for side in "12"]
     first, second = F.least(*sides), F.greatest(*sides)
-    return _unrefuted(lake, columns, candidates, repeated_pairs).select(
+    return _unrefuted(lake, counts, columns, candidates, repeated_pairs).select(
         *TABLE,
         first["column"].alias("column1"),
         second["column"].alias("column2"),
@@ -94,11 +99,13 @@ def functional_dependencies(lake: Lake) -> DataFrame:
 
     Keys of the distinct records, which determine everything, and constants are left out.
     """
+    lake = lake.with_stored_columns()
+    counts = _hashed_counts(lake)
     distinct_records = duplicate_records(lake).select(*TABLE, "distinct_records")
-    columns = _column_counts(lake).join(distinct_records, TABLE)
-    columns = materialize(columns.where("distinct BETWEEN 2 AND distinct_records - 1"), "columns")
+    columns = _column_counts(lake, counts).join(distinct_records, TABLE)
+    columns, column_pairs = _paired(columns.where("distinct BETWEEN 2 AND distinct_records - 1"))
     # A dependent merges groups of the determinant: it has no more of them, and none smaller.
-    candidates = _column_pairs(columns).where(
+    candidates = column_pairs.where(
         "place1 != place2 AND distinct1 >= distinct2 AND commonest1 <= commonest2"
     )
 
@@ -107,21 +114,27 @@ def functional_dependencies(lake: Lake) -> DataFrame:
         return pairs.groupBy("candidate", *_VALUE1).agg(varies.alias("varies")).where("varies")
 
     return (
-        _unrefuted(lake, columns, candidates, ambiguous_values)
+        _unrefuted(lake, counts, columns, candidates, ambiguous_values)
         .select(*TABLE, "column1", "column2", "distinct1", "distinct2")
         .toDF(*TABLE, "determinant", "dependent", "determinant_values", "dependent_values")
     )
 
 
-def _column_counts(lake: Lake, value_counts: DataFrame | None = None) -> DataFrame:
+def _hashed_counts(lake: Lake, value_counts: DataFrame | None = None) -> DataFrame:
+    """A table with the `value_hash` and `row_count` of each distinct value of each column."""
+    hashed = [*COLUMN_ID, F.xxhash64("value").alias("value_hash"), "row_count"]
+    if value_counts is not None:
+        return value_counts.select(hashed)
+    return materialize(lake.value_counts().select(hashed), "value-counts")
+
+
+def _column_counts(lake: Lake, counts: DataFrame) -> DataFrame:
     """Each column that has values: their `distinct` number and the rows of the `commonest`.
 
     `probes` holds the `value_hash` and `rows` of some of its most repeated values, null included.
     """
-    counts = lake.value_counts() if value_counts is None else value_counts
     totals = (
-        counts.withColumn("value_hash", F.xxhash64("value"))
-        .groupBy(*COLUMN_ID, F.pmod("value_hash", F.lit(PROBES_PER_COLUMN)))
+        counts.groupBy(*COLUMN_ID, F.pmod("value_hash", F.lit(PROBES_PER_COLUMN)))
         .agg(
             F.sum("row_count").alias("present_rows"),
             F.count("*").alias("values"),
@@ -138,68 +151,92 @@ def _column_counts(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
     nulls = F.col("record_count") - F.col("present_rows")
     null_hash = F.xxhash64(F.lit(None).cast("string"))
     probes = F.array_append("probes", F.struct(null_hash.alias("value_hash"), nulls.alias("rows")))
-    return (
-        lake.sized_columns()
-        .join(totals, COLUMN_ID)
-        .select(
-            *TABLE,
-            "record_count",
-            F.col("column_name").alias("column"),
-            F.col("column_no").alias("place"),
-            (F.col("values") + (nulls > 0).cast("long")).alias("distinct"),
-            F.array_max(probes["rows"]).alias("commonest"),
-            F.filter(probes, lambda probe: probe["rows"] > 1).alias("probes"),
-        )
+    return join_lookup(totals, lake.sized_columns(), COLUMN_ID, COLUMN_ID).select(
+        *TABLE,
+        "record_count",
+        "column_hash",
+        F.col("column_name").alias("column"),
+        F.col("column_no").alias("place"),
+        (F.col("values") + (nulls > 0).cast("long")).alias("distinct"),
+        (2 * F.col("values") > F.col("present_rows")).alias("seldom_repeats"),
+        F.array_max(probes["rows"]).alias("commonest"),
+        F.filter(probes, lambda probe: probe["rows"] > 1).alias("probes"),
     )
 
 
-def _column_pairs(columns: DataFrame) -> DataFrame:
-    """The counts of every two columns of a table, side by side. No record is touched."""
+def _paired(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns' counts as a table, and those of every two of a table side by side."""
+    # The first k odd numbers add up to k², and a table's k places are no less than the first k.
+    columns, size = materialize_with_totals(columns, "columns", pairs=F.sum(2 * F.col("place") + 1))
     table = [*TABLE, "record_count"]
     first, second = (
         columns.select(*table, *(F.col(name).alias(name + side) for name in _SIDE)) for side in "12"
     )
-    return tiled_join(first, second, table, ["place1"], ["place2"])
+    return columns, tiled_join(first, second, table, ["place1"], ["place2"], size.pairs)
 
 
 def _unrefuted(
     lake: Lake,
+    counts: DataFrame,
     columns: DataFrame,
     candidates: DataFrame,
     counterexamples: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The candidates to which neither the probed records nor all records hold a counterexample."""
-    probes = columns.select(*TABLE, F.col("place").alias("place1"), "probes")
-    probe_no = F.array_position("probes.value_hash", F.xxhash64("value1")).cast("int") - 1
-    probe_rows = F.get("probes", probe_no)["rows"]
-    is_probed = F.pmod(F.xxhash64("file_id", "row_no"), probe_rows) < ROWS_PER_PROBE
-
     survivors = candidates.withColumn("candidate", F.monotonically_increasing_id())
-    for evidence in (is_probed, F.lit(True)):
+    for evidence in (_probed, lambda records: _not_alone(records, counts, columns)):
         survivors = materialize(survivors, "candidates")
-        pairs = _value_pairs(lake, survivors, probes, evidence)
+        pairs = _value_pairs(evidence(_first_values(lake, survivors, columns)))
         refuted = counterexamples(pairs).select("candidate").distinct()
         survivors = survivors.join(refuted, "candidate", "left_anti")
     return survivors
 
 
-def _value_pairs(lake: Lake, candidates: DataFrame, probes: DataFrame, wanted: Column) -> DataFrame:
-    """For each `candidate` and `wanted` record of its table, 128-bit hashes of both values."""
-    chunks = (
-        candidates.withColumn("chunk", F.floor(F.col("place2") / CHECKS_PER_ROW))
-        .groupBy(*TABLE, "place1", "chunk")
-        .agg(F.collect_list(F.struct("candidate", "place2")).alias("partners"))
-        .join(probes, [*TABLE, "place1"])
+def _first_values(lake: Lake, candidates: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each record with its `value1` in each first column, and some of that column's `partners`."""
+    first = [*TABLE, "place1"]
+    chunks = candidates.groupBy(*first, F.floor(F.col("place2") / CHECKS_PER_ROW).alias("chunk"))
+    chunks = chunks.agg(F.collect_list(F.struct("candidate", "place2")).alias("partners"))
+    details = columns.withColumnRenamed("place", "place1")
+    details = details.select(*first, "column_hash", "seldom_repeats", "probes")
+    checks = join_lookup(chunks, part_of(columns, details), first, ["chunk"])
+    records = lake.records_by_check(checks, F.size("partners"))
+    return records.withColumn("value1", table_field(F.col("place1")))
+
+
+def _probed(records: DataFrame) -> DataFrame:
+    """About `ROWS_PER_PROBE` of the records for each of the first column's `probes`."""
+    probe_no = F.array_position("probes.value_hash", F.xxhash64("value1")).cast("int") - 1
+    probe_rows = F.get("probes", probe_no)["rows"]
+    return records.where(F.pmod(F.xxhash64("file_id", "row_no"), probe_rows) < ROWS_PER_PROBE)
+
+
+def _not_alone(records: DataFrame, counts: DataFrame, columns: DataFrame) -> DataFrame:
+    """All records that share their `value1` with another, and some that do not.
+
+    Only columns that seldom repeat a value are sifted, as the others would fill the Bloom filter
+    for little gain. Their records, and those with a null, pass under the name of their column.
+    """
+    sifted = part_of(columns, columns.where("seldom_repeats").select("column_hash"))
+    repeated = join_lookup(counts.where("row_count > 1"), sifted, ["column_hash"], ["value_hash"])
+    passes = repeated.select(F.xxhash64("column_hash", "value_hash").alias("pass"))
+    own_pass = F.when(
+        F.col("seldom_repeats") & F.col("value1").isNotNull(),
+        F.xxhash64("column_hash", F.xxhash64("value1")),
+    ).otherwise(F.col("column_hash"))
+    return possibly_among(
+        records.withColumn("pass", own_pass), passes.union(columns.select("column_hash")), ["pass"]
     )
 
+
+def _value_pairs(records: DataFrame) -> DataFrame:
+    """For each record and `candidate` among its partners, 128-bit hashes of both values."""
+
     def hashes(value: str, names: list[str]) -> list[Column]:
         return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(names)]
 
     return (
-        lake.records_by_check(chunks, F.size("partners"))
-        .withColumn("value1", table_field(F.col("place1")))
-        .where(wanted)
-        .select("*", F.inline("partners"))
+        records.select("*", F.inline("partners"))
         .withColumn("value2", table_field(F.col("place2")))
         .select("candidate", *hashes("value1", _VALUE1), *hashes("value2", _VALUE2))
     )

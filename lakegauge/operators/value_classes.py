@@ -8,14 +8,16 @@ up. A billion ids shared by the same twenty columns become twenty rows.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakegauge.lake import COLUMN, COLUMN_ID, Lake, with_column_id
+from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 from lakegauge.toolkit.joins import join_lookup, tiled_join
+from lakegauge.toolkit.measured import materialize_lookup, materialize_with_totals
 from lakegauge.toolkit.scratch import materialize
 
 CLASS = ["schema_name", "class_high", "class_low"]
@@ -46,24 +48,33 @@ class ValueClasses:
     Attributes:
         members: One row per class and column that holds it, with the class's `column_count` and
             `value_count`, and the `row_count` of that column's rows with such a value.
+        most_members: A bound on the number of those rows, where one is known.
+        most_pairs: A bound on the rows that come of pairing each with the rest of its class.
     """
 
     members: DataFrame
+    most_members: float = math.inf
+    most_pairs: float = math.inf
 
     @classmethod
     def of(cls, lake: Lake, value_counts: DataFrame | None = None) -> ValueClasses:
         """Classify a lake's values, or other `value_counts` of its columns."""
         counts = lake.value_counts() if value_counts is None else value_counts
         members = _members(counts, "schema_hash", COLUMN_ID)
-        names = with_column_id(lake.file_columns().select(*COLUMN).distinct())
+        names = lake.column_ids()
         most_classes = lake.sized_columns().withColumnRenamed("record_count", "count")
         named = join_lookup(members, names, COLUMN_ID, CLASS[1:], key_counts=most_classes)
-        return cls(materialize(named.drop(*COLUMN_ID), "value-classes"))
+        return cls._stored(named.drop(*COLUMN_ID))
 
     @classmethod
     def of_named(cls, value_counts: DataFrame) -> ValueClasses:
         """Classify values that come with their column's three names and their `row_count`."""
-        return cls(materialize(_members(value_counts, "schema_name", COLUMN), "value-classes"))
+        return cls._stored(_members(value_counts, "schema_name", COLUMN))
+
+    @classmethod
+    def _stored(cls, members: DataFrame) -> ValueClasses:
+        members, size = materialize_with_totals(members, "members", pairs=F.sum("column_count"))
+        return cls(members, size.rows, size.pairs)
 
     def totals(self) -> DataFrame:
         """Each column that has values, with its `present_rows` and `distinct_values`.
@@ -78,13 +89,13 @@ class ValueClasses:
 
     def restricted_to(self, columns: DataFrame) -> ValueClasses:
         """The same classes, seen from some columns only."""
-        members = self.members_with(columns.select(*COLUMN), "left_semi")
-        return ValueClasses(materialize(members, "members"))
+        return self._stored(self.members_with(columns.select(*COLUMN), "left_semi"))
 
     def members_with(self, per_column: DataFrame, how: str = "inner") -> DataFrame:
         """The members joined to a row for their column."""
         if self._has_heavy_column:
-            return join_lookup(self.members, materialize(per_column, "columns"), COLUMN, CLASS, how)
+            per_column = materialize_lookup(per_column, "columns")
+            return join_lookup(self.members, per_column, COLUMN, CLASS, how)
         return self.members.join(per_column, COLUMN, how)
 
     def shared(
@@ -95,9 +106,8 @@ class ValueClasses:
         `shared_values` counts the distinct values in both, `m` the rows of the first column that
         have one of them, and `m2` those of the second, which may be drawn from a restriction.
         """
-        sides = tiled_join(
-            self._first_side(), (second or self)._second_side(), CLASS, FIRST, SECOND
-        )
+        partners = (second or self)._second_side()
+        sides = tiled_join(self._first_side(), partners, CLASS, FIRST, SECOND, self.most_pairs)
         return _summed(sides.where(pairs))
 
     def mostly_shared(
@@ -111,7 +121,9 @@ class ValueClasses:
         """
         probes = as_first(self.rarest(min_share).where("column_count > 1"), **_FINGERPRINT)
         partners = (second or self)._second_side()
-        candidates = tiled_join(materialize(probes, "probes"), partners, CLASS, FIRST, SECOND)
+        candidates = tiled_join(
+            materialize(probes, "probes"), partners, CLASS, FIRST, SECOND, self.most_pairs
+        )
         return self.shared_by(candidates.where(pairs), second)
 
     def rarest(self, set_aside: float) -> DataFrame:
@@ -157,6 +169,8 @@ class ValueClasses:
     @cached_property
     def _has_heavy_column(self) -> bool:
         """Whether some column has so many classes that joins on its name must be split."""
+        if self.most_members <= UNSPLIT_CLASSES:
+            return False
         classes = self.members.groupBy(*COLUMN).count()
         return not classes.where(F.col("count") > UNSPLIT_CLASSES).isEmpty()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakegauge import Connection, Lake
 from lakegauge.operators import conformance, distributions, key_search, overlap, sampling, sketches
 from lakegauge.operators.composite_links import composite_foreign_keys
+from lakegauge.operators.keys import composite_keys, functional_dependencies
 from lakegauge.operators.near_copies import near_copies
 from lakegauge.operators.value_classes import PAIR, ValueClasses
 from lakegauge.queries.registry import QUERIES
@@ -21,6 +22,7 @@ from tests.helpers import (
     assert_right,
     assert_same_rows,
     largest_task_share,
+    rows_shuffled_by,
     settings,
     small_lake,
 )
@@ -72,6 +74,8 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_tables):
         "numeric_summary",
         "profile_drift",
         "process_requests",
+        "manifest_fallback",
+        "composite_keys",
     ]
     with settings(spark, NO_BROADCAST | MANY_PARTS):
         assert_all_right(spark, names, awkward_tables)
@@ -183,6 +187,27 @@ def test_one_pair_of_rows_among_many_rules_out_a_key(spark, unscreened):
     assert_same_rows(key_search.minimal_keys(table, unscreened), expected)
 
 
+def test_records_alone_with_their_value_are_not_paired_with_other_columns(spark):
+    rows, flags = 20_000, {f"flag{no}": f"(row_no + {no}) % 2" for no in range(20)}
+    lake = generated_lake(spark, 1, rows, almost="greatest(row_no, 1)", **flags)
+
+    def search():
+        found = composite_keys(lake).select("column1", "column2")
+        assert_same_rows(found, [("almost", flag) for flag in flags])
+
+    assert rows_shuffled_by(spark, search) < 2 * rows
+
+
+@pytest.mark.parametrize("shared", ["'5000'", "NULL"])
+def test_two_records_that_no_probe_finds_still_refute(spark, monkeypatch, shared):
+    monkeypatch.setattr("lakegauge.operators.keys.ROWS_PER_PROBE", 0)
+    almost = f"if(row_no IN (5000, 5002), {shared}, string(row_no))"
+    lake = generated_lake(spark, 1, 6000, almost=almost, same="row_no % 2", other="row_no % 3")
+    assert_same_rows(composite_keys(lake).select("column1", "column2"), [("almost", "other")])
+    dependencies = functional_dependencies(lake).select("determinant", "dependent")
+    assert_same_rows(dependencies, [("almost", "same")])
+
+
 def test_a_sample_only_ever_rules_composite_links_out(spark):
     grid = [[row, seat] for row in range(30) for seat in range(20)]
     sold = [[*place, place[1]] for place in grid] * 3 + [[29, 19, 19]]
