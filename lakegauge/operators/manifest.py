@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from lakegauge.functions.traits import Trait, has_trait
 from lakegauge.lake import COLUMN, FILE_COLUMN, TABLE, Lake, explode_columns, ordered_list
 from lakegauge.operators.profile import describe_tables, profile_files
+from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.measured import materialize_lookup
 from lakegauge.toolkit.ordering import with_row_number
-from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import hinted, part_of
 
 
 def declared_tables(manifest: DataFrame) -> DataFrame:
@@ -64,13 +66,20 @@ def match_columns(lake: Lake, manifest: DataFrame, last_by: str = "file_name") -
 
 def requested_columns(lake: Lake, manifest: DataFrame, last_by: str = "file_name") -> DataFrame:
     """The `file_id`, `column_no` and `entry_no` of the profiles that a manifest asks for."""
-    files = lake.files.join(_answering_files(lake, manifest, last_by), "file_id", "left_semi")
-    return materialize(_entries(files, manifest).select(*FILE_COLUMN, "entry_no"), "requested")
+    lines = part_of(manifest, manifest.select("line_no", *COLUMN))
+    matches = join_lookup(lake.file_columns(), lines, COLUMN, ["file_id"])
+    table = Window.partitionBy(*TABLE)
+    # Spark applies a limit on the rank before the shuffle, so a task sends one file per table.
+    lateness = F.rank().over(table.orderBy(F.desc(last_by), F.desc("file_id")))
+    answering = matches.withColumn("lateness", lateness).where("lateness = 1")
+    entry_no = F.row_number().over(table.orderBy("line_no")) - 1
+    requested = answering.select(*FILE_COLUMN, entry_no.alias("entry_no"))
+    return materialize_lookup(requested, "requested")
 
 
 def profile_requested(lake: Lake, requested: DataFrame) -> DataFrame:
     """The profile of each requested column, computed from the requested files alone."""
-    return profile_files(lake.restricted_to(requested)).join(requested, FILE_COLUMN)
+    return profile_files(lake.restricted_to(requested)).join(hinted(requested), FILE_COLUMN)
 
 
 def profile_declared_or_all(

@@ -22,7 +22,7 @@ from lakegauge.lake import Lake, field_at, with_column_names
 from lakegauge.sources.blocks import fetched_blocks, record_blocks
 from lakegauge.sources.tree import FileTree
 from lakegauge.toolkit.scratch import materialize
-from lakegauge.toolkit.sizing import deal_out, piece_size
+from lakegauge.toolkit.sizing import deal_out, hinted, part_of, piece_size
 
 OK = "ok"
 BLOCK_BYTES = (256 * 1024, 4 * 1024**2)
@@ -214,7 +214,7 @@ class _ScannedLake(Lake):
     blocks: list[DataFrame]
 
     def restricted_to(self, files: DataFrame) -> Lake:
-        return self.scan.lake(only=_restricted(self.files, files))
+        return self.scan.lake(only=part_of(files, _restricted(self.files, files).select("file_id")))
 
     def parts(self) -> list[Lake]:
         short, *long = self.blocks
@@ -290,4 +290,6 @@ def _with_outcome(summaries: DataFrame) -> DataFrame:
 
 
 def _restricted(rows: DataFrame, only: DataFrame | None) -> DataFrame:
-    return rows if only is None else rows.join(only.select("file_id"), "file_id", "left_semi")
+    if only is None:
+        return rows
+    return rows.join(hinted(part_of(only, only.select("file_id"))), "file_id", "left_semi")

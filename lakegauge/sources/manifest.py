@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.lake import COLUMN
-from lakegauge.sources.csv_files import OK, CsvScan, TreeScan
+from lakegauge.sources.csv_files import OK, TreeScan
 from lakegauge.sources.tree import FileTree
+from lakegauge.toolkit.measured import materialize_lookup
 from lakegauge.toolkit.ordering import with_running_total
-from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import row_bytes, with_known_size
 
 REQUIRED_FIELDS = [*COLUMN, "data_type", "type_length"]
 OPTIONAL_FIELDS = ["date_format", "date_time_format"]
 FIELDS = [*REQUIRED_FIELDS, *OPTIONAL_FIELDS]
 
+_HEADER = ["file_id", "column_names", "earlier_lines"]
+
 
 def declarations(lines: DataFrame) -> DataFrame:
     """Turn raw manifest lines, ordered by `line_no`, into the form that all operators take.
@@ -36,35 +39,36 @@ def read_manifest(spark: SparkSession, location: FileTree) -> DataFrame:
         ValueError: If the manifest cannot be read or lacks a required column.
     """
     path = F.col("file_path")
-    parts = location.list_files(spark).where(
+    listed = location.list_files(spark).where(
         F.col("problem").isNull() & ((path == "") | path.endswith(".csv"))
     )
-    scan = TreeScan(location, parts)
-    part_count = _check_parts(scan, location)
+    scan = TreeScan(location, listed)
+    parts = scan.files.withColumn("earlier_lines", F.lit(0))
+    part_count, header_bytes = _check_parts(parts, location)
 
-    headers = scan.files.withColumn("earlier_lines", F.lit(0))
     if part_count > 1:
         lines_in_part = F.col("record_count")
-        headers = with_running_total(scan.files, [], ["file_path"], lines_in_part, "earlier_lines")
-    records = scan.lake().records_with(headers.select("file_id", "column_names", "earlier_lines"))
+        parts = with_running_total(scan.files, [], ["file_path"], lines_in_part, "earlier_lines")
+    records = scan.lake().records_with(with_known_size(parts.select(_HEADER), header_bytes))
     positions = {
         name: F.array_position("column_names", name.upper()).cast("int") for name in FIELDS
     }
     fields = (F.get("field_values", at - 1).alias(name) for name, at in positions.items())
     line_no = (F.col("earlier_lines") + F.col("row_no")).alias("line_no")
-    return materialize(declarations(records.select(line_no, *fields)), "manifest")
+    return materialize_lookup(declarations(records.select(line_no, *fields)), "manifest")
 
 
-def _check_parts(scan: CsvScan, location: FileTree) -> int:
-    """Fail unless every part is a readable manifest; return the number of parts."""
+def _check_parts(parts: DataFrame, location: FileTree) -> tuple[int, int]:
+    """Fail unless every part is a readable manifest; return their number and headers' size."""
     required = F.lit([name.upper() for name in REQUIRED_FIELDS])
     missing = F.array_except(required, F.col("column_names"))
     fault = F.when(F.col("status") != OK, F.concat(F.lit("is "), "status")).when(
         F.size(missing) > 0, F.concat(F.lit("lacks "), F.array_join(missing, ", "))
     )
-    part_count, first_fault = scan.files.select(F.count("*"), F.min(fault)).first()
+    size = F.sum(row_bytes(parts.select(_HEADER)))
+    part_count, header_bytes, first_fault = parts.select(F.count("*"), size, F.min(fault)).first()
     if part_count == 0:
         raise FileNotFoundError(f"No manifest at {location.root}")
     if first_fault:
         raise ValueError(f"The manifest at {location.root} {first_fault}")
-    return part_count
+    return part_count, header_bytes

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakegauge.sources import tasks, transports
-from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.measured import materialize_with_totals
 from lakegauge.toolkit.sizing import shuffle_partitions
 
 ENTRIES_PER_TASK = 20_000
@@ -54,12 +54,12 @@ class FileTree:
         listing = None
         while True:
             found = self.map(folders, walk, "size_bytes long, problem string")
-            found = materialize(found, "listing")
+            found, size = materialize_with_totals(found, "listing", unvisited=F.count_if(unvisited))
             settled = found.where(~unvisited)
             listing = settled if listing is None else listing.union(settled)
-            folders = found.where(unvisited).select("file_path")
-            if folders.isEmpty():
+            if size.unvisited == 0:
                 return listing
+            folders = found.where(unvisited).select("file_path")
             folders = folders.repartition(self._allowed(shuffle_partitions(spark)), "file_path")
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
