@@ -1,7 +1,9 @@
 """Streaming jobs. Each gets two waves, and the first is cut off before Spark has noted its end."""
 
 import os
+import re
 import time
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -16,7 +18,14 @@ from lakegauge.streaming.records import ColumnStatsStream, ManifestAlertStream
 from lakegauge.streaming.runner import watch_table
 from tests.brute_force import raw
 from tests.brute_force.data import load
-from tests.helpers import NO_BROADCAST, assert_right, assert_same_rows, settings, write_tree
+from tests.helpers import (
+    NO_BROADCAST,
+    assert_right,
+    assert_same_rows,
+    settings,
+    stages_of,
+    write_tree,
+)
 
 
 def force_replay(job_folder):
@@ -94,6 +103,24 @@ def test_a_batch_of_the_overlap_touches_only_its_own_values(spark, tmp_path, out
     assert {path.name for path in Path(output).iterdir()} == {"checkpoint", "table"}
 
 
+def test_the_tenth_batch_of_the_overlap_reads_no_more_than_the_second(spark, tmp_path, output):
+    inbox, size = str(tmp_path / "inbox"), 100_000
+    for batch in range(10):
+        spark.range(batch * size, (batch + 1) * size, 1, 1).write.parquet(inbox, mode="append")
+    numbers = watch_table(spark, inbox, "id long", bytes_per_batch=1, state_partitions=2)
+    query = OverlapStream(spark, output).start({"one": numbers, "other": numbers})
+    query.awaitTermination()
+    read, jobs = Counter(), spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)
+    for stage in stages_of(spark, jobs):
+        if batch := re.search(r"batch = (\d+)", stage.description().toString()):
+            read[int(batch[1])] += stage.inputBytes() + stage.shuffleReadBytes()
+    assert size < read[9] < 1.1 * read[1]
+    second, tenth = (query.recentProgress[batch].stateOperators[0] for batch in (1, 9))
+    assert (tenth.numRowsTotal, tenth.numRowsUpdated) == (10 * size, size)
+    for name in ("GetCount", "TotalBytesRead", "TotalBytesReadThroughIterator"):
+        assert tenth.customMetrics[f"rocksdb{name}"] <= 1.1 * second.customMetrics[f"rocksdb{name}"]
+
+
 def test_file_profiles_include_very_old_and_hidden_files(spark, awkward_tables, tmp_path, output):
     data = load(awkward_tables)
     files = list(raw.contents(data).items())
