@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from lakegauge.lake import TABLE
 from lakegauge.plans.ingest import land_folder
 from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.plans.masked_lake import MaskedLake
 from lakegauge.plans.overlap_crawl import crawl_overlap
 from lakegauge.plans.profile_catalog import FILES_PER_BATCH, ProfileCatalog
 from lakegauge.plans.profile_crawl import crawl_profiles
+from lakegauge.plans.subject_erasure import OUTCOMES, erase_subjects
+from lakegauge.plans.subject_search import find_subject_records
 from lakegauge.plans.typed_tables import TypedTables
 from lakegauge.queries.registry import QUERIES
 from lakegauge.session import build_session
@@ -94,6 +98,26 @@ def _widen(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Published {tables.columns().select('table_id').distinct().count()} wide tables"
 
 
+def _access(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Write all records of a landed lake that belong to the listed persons."""
+    lake, subjects = read_landed_lake(spark, options.tables), spark.read.text(options.subjects)
+    found = find_subject_records(lake, subjects, options.output)
+    return f"Found {found.count()} records of {found.select('subject').distinct().count()} subjects"
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Land a copy of a landed lake without the records of the listed persons."""
+    lake, subjects = read_landed_lake(spark, options.tables), spark.read.text(options.subjects)
+    table = F.concat_ws("/", *TABLE)
+    held = lake.files.where(table.isin(options.hold))
+    if unknown := set(options.hold) - {name for (name,) in held.select(table).distinct().collect()}:
+        raise SystemExit(f"No such table to hold: {', '.join(sorted(unknown))}")
+    receipt = erase_subjects(lake, subjects, options.output, held)
+    totals = (F.zeroifnull(F.sum(f"{outcome}_records")) for outcome in OUTCOMES)
+    erased, *staying = receipt.select(*totals).first()
+    return f"Erased {erased} records; {sum(staying)} had to stay, see {options.output}/outcomes"
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run a ready-made query over a folder of Parquet tables."""
     query = QUERIES[options.name]
@@ -123,8 +147,15 @@ def _parser() -> argparse.ArgumentParser:
     _add_source(command("overlap", _overlap))
     _add_source(command("land", _land), with_manifest=True)
     _add_source(command("load", _load))
-    for name, run in (("mask", _mask), ("widen", _widen)):
-        command(name, run).add_argument("tables", help="the folder that `land` wrote")
+    copies = command("mask", _mask), command("widen", _widen)
+    access, erase = command("access", _access), command("erase", _erase)
+    for own in (*copies, access, erase):
+        own.add_argument("tables", help="the folder that `land` wrote")
+    for own in (access, erase):
+        own.add_argument("--subjects", required=True, help="a text file, one identifier per line")
+    erase.add_argument(
+        "--hold", action="append", default=[], metavar="SCHEMA/TABLE", help="a table to keep whole"
+    )
 
     catalog = command("catalog", _catalog)
     _add_source(catalog)

@@ -29,12 +29,8 @@ def find_subject_records(
     subjects, and then has a row for each.
     """
     with scratch_scope(subjects.sparkSession):
-        wanted = materialize(subjects.toDF("value").distinct(), "subjects")
-        cells = lake.values().select(F.struct(*RECORD).alias("record"), "value")
-        mentions = join_sparse(cells, wanted, ["value"], ["record"])
-        starts = mentions.select(F.col("value").alias("subject"), "record").distinct()
         links = materialize(foreign_keys(lake) if links is None else links, "links")
-        found = belonging_records(lake, links, starts).select("subject", "record.*", "hops")
+        found = locate_subjects(lake, subjects, links)
 
         records = lake.records_with(lake.files.select("file_id", *TABLE, "column_names"))
         values = F.transform("column_names", lambda _, at: field_at(at)).alias("field_values")
@@ -43,6 +39,16 @@ def find_subject_records(
         return store(listed, output)
 
 
+def locate_subjects(lake: Lake, subjects: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `subject` with the `file_id`, `row_no` and `hops` of every record that belongs to it."""
+    as_text = subjects.toDF("value").select(F.col("value").cast("string"))
+    wanted = materialize(as_text.distinct(), "subjects")
+    cells = lake.values().select(F.struct(*RECORD).alias("record"), "value")
+    mentions = join_sparse(cells, wanted, ["value"], ["record"])
+    starts = mentions.select(F.col("value").alias("subject"), "record").distinct()
+    return belonging_records(lake, links, starts).select("subject", "record.*", "hops")
+
+
 def belonging_records(lake: Lake, links: DataFrame, starts: DataFrame) -> DataFrame:
     """Each `subject` with its `starts` and every `record` that leads to them in so many `hops`."""
     parents, children = (link_cells(lake, links, end) for end in (PARENT, CHILD))

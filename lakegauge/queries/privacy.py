@@ -12,7 +12,9 @@ from lakegauge.models import entities, pii_model
 from lakegauge.operators import relationships
 from lakegauge.operators.foreign_keys import foreign_keys
 from lakegauge.operators.pii import label_columns
+from lakegauge.operators.redaction import exposure, redact_names
 from lakegauge.plans.masked_lake import MaskedLake
+from lakegauge.plans.subject_erasure import erase_subjects
 from lakegauge.plans.subject_search import find_subject_records
 from lakegauge.sinks.documents import write_json_rows
 from lakegauge.sinks.reports import write_labels
@@ -40,13 +42,24 @@ def pii_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def subject_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every record that belongs to a former employee; whole in `<output>/records`."""
-    former = read_table(spark, folder, "employees").where(is_present(F.col("termination_date")))
-    path = f"{output_folder(spark, output)}/records"
-    subjects = former.select("employee_code")
+    subjects, path = _former_employees(spark, folder), f"{output_folder(spark, output)}/records"
     found = find_subject_records(read_landed_lake(spark, folder), subjects, path)
     return found.withColumnRenamed("subject", "employee_code").drop("column_names", "field_values")
 
 
+def erase_subject_records(
+    spark: SparkSession, folder: str, output: str | None = None, retention_days: int = 30
+) -> DataFrame:
+    """What each table loses when former employees are erased; the copy is in `<output>/erased`.
+
+    Files that landed less than `retention_days` before the newest one are held.
+    """
+    lake, path = read_landed_lake(spark, folder), f"{output_folder(spark, output)}/erased"
+    newest = lake.files.select(F.max("landed_at")).scalar()
+    held = lake.files.where(F.col("landed_at") > newest - F.make_dt_interval(F.lit(retention_days)))
+    return erase_subjects(lake, _former_employees(spark, folder), path, held)
+
+
 def publish_masked_lake(
     spark: SparkSession, folder: str, output: str | None = None, secret: str = "demo-secret"
 ) -> DataFrame:
@@ -77,15 +90,11 @@ def pii_named_entities(spark: SparkSession, folder: str, output: str | None = No
     precision and recall on those go to `<output>/quality`. The lake's names go to `<output>/tags`.
     """
     output = output_folder(spark, output)
-    extract = spread(read_table(spark, folder, "text_cells"), "cell_id").select(
-        *COLUMN, "cell_id", null_if_missing(F.col("cell_text")).alias("value")
-    )
-    reviewed = entities.reviewed_cells(extract, read_table(spark, folder, "name_reviews"))
-    reviewed, held_out = materialize(reviewed, "reviews"), F.col("cell_id") % 5 == 0
-    entities.EntityTagger.train(reviewed.where(~held_out), extract).save(f"{output}/model")
+    extract, for_training, held_out = _reviewed_extract(spark, folder)
+    entities.EntityTagger.train(for_training, extract).save(f"{output}/model")
     tagger = entities.EntityTagger.load(spark, f"{output}/model")
     tagged = materialize(tagger.tag(extract), "tagged")
-    write_json_rows(entities.evaluate(tagged, reviewed.where(held_out)), f"{output}/quality")
+    write_json_rows(entities.evaluate(tagged, held_out), f"{output}/quality")
 
     lake = read_landed_lake(spark, folder)
     values = lake.values().select(*COLUMN, "file_id", "row_no", "value")
@@ -103,3 +112,38 @@ def pii_named_entities(spark: SparkSession, folder: str, output: str | None = No
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows).select(
         "grain", *COLUMN, F.zeroifnull("cell_id").alias("cell_id"), tags, *counts, "entity_label"
     )
+
+
+def redact_text_cells(
+    spark: SparkSession, folder: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """The `text_cells` with placeholders for all names, as published in `<output>/cells`.
+
+    The tagger is the one that `pii_named_entities` saved as `model`, or else is trained as there.
+    `<output>/exposure` tells how many names stay readable in the cells that it has not learnt from.
+    """
+    output = output_folder(spark, output)
+    extract, for_training, held_out = _reviewed_extract(spark, folder)
+    if model:
+        tagger = entities.EntityTagger.load(spark, model)
+    else:
+        tagger = entities.EntityTagger.train(for_training, extract)
+    tagged = materialize(tagger.tag(extract), "tagged")
+    write_json_rows(exposure(tagged, held_out, ["cell_id"]), f"{output}/exposure")
+    redacted = redact_names(extract, tagged, ["cell_id"]).withColumnRenamed("value", "cell_text")
+    return store(redacted, f"{output}/cells")
+
+
+def _reviewed_extract(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All `text_cells`, the reviewed ones to learn from, and the reviewed ones to measure on."""
+    extract = spread(read_table(spark, folder, "text_cells"), "cell_id").select(
+        *COLUMN, "cell_id", null_if_missing(F.col("cell_text")).alias("value")
+    )
+    reviewed = entities.reviewed_cells(extract, read_table(spark, folder, "name_reviews"))
+    reviewed, held_out = materialize(reviewed, "reviews"), F.col("cell_id") % 5 == 0
+    return extract, reviewed.where(~held_out), reviewed.where(held_out)
+
+
+def _former_employees(spark: SparkSession, folder: str) -> DataFrame:
+    employees = read_table(spark, folder, "employees")
+    return employees.where(is_present(F.col("termination_date"))).select("employee_code")

@@ -90,6 +90,30 @@ foreign_keys AS (
     FROM comparisons
     WHERE second_is_key AND m = n1 AND 10 * distinct1 >= 9 * distinct2
 ),
+record_links AS (
+    SELECT child.file_id, child.row_no, parent.file_id AS parent_file, parent.row_no AS parent_row
+    FROM foreign_keys link
+    JOIN file_cells child ON child.schema_name = link.schema_name
+        AND child.table_name = child_table AND child.column_name = child_column
+    JOIN file_cells parent ON parent.schema_name = link.schema_name AND parent.value = child.value
+        AND parent.table_name = parent_table AND parent.column_name = parent_column
+),
+former_employee_records AS (
+    WITH RECURSIVE steps AS MATERIALIZED (FROM record_links),
+    reached (employee_code, file_id, row_no, hops) USING KEY (employee_code, file_id, row_no) AS (
+        SELECT DISTINCT value, file_id, row_no, 0 FROM file_cells
+        WHERE value IN (
+            SELECT employee_code FROM employees WHERE termination_date NOT IN (FROM null_tokens)
+        )
+        UNION
+        SELECT DISTINCT newest.employee_code, steps.file_id, steps.row_no, newest.hops + 1
+        FROM reached newest
+        JOIN steps ON parent_file = newest.file_id AND parent_row = newest.row_no
+        ANTI JOIN recurring.reached known ON known.employee_code = newest.employee_code
+            AND known.file_id = steps.file_id AND known.row_no = steps.row_no
+    )
+    FROM reached
+),
 meanings AS (
     SELECT value,
            regexp_full_match(bare, '[+-]?[0-9]+') AS is_integer,

@@ -48,12 +48,29 @@ def join_sparse(
     return join_lookup(rows, lookup, keys, salt_by)
 
 
+def without_sparse(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join on `keys` that identify the rows, in which most stay; those are not shuffled."""
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), list(keys), "left_anti")
+    probed, passes = _with_filter(rows, unwanted, keys)
+    clear, suspects = (probed.where(own).select(*rows.columns) for own in (~passes, passes))
+    return suspects.join(unwanted.hint("merge"), list(keys), "left_anti").unionByName(clear)
+
+
 def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose `keys` are among the `wanted`, and others that pass a Bloom filter.
 
     Its `FILTER_WORDS` bound the broadcast. With hundreds of millions of keys it fills up, and then
     lets every row pass.
     """
+    probed, passes = _with_filter(rows, wanted, keys)
+    return probed.where(passes).select(*rows.columns)
+
+
+def _with_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The rows with their word of the Bloom filter of the `wanted` keys, and whether one passes."""
     slot = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(slot, 6), F.lit(FILTER_WORDS)).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
@@ -61,7 +78,7 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     bloom = alike.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     # A filter is used in place of a semi-join, for which Spark would compute the keys twice.
     probed = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
-    return probed.where(F.zeroifnull("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+    return probed, F.zeroifnull("_bits").bitwiseAND(bit) != 0
 
 
 def salted_sides(

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from datetime import timedelta
 from functools import cache
 from itertools import combinations, permutations
 
@@ -186,6 +187,28 @@ def subject_records(data):
         yield from ((code, *end, len(path) - 2) for end, path in paths.items() if end != code)
 
 
+def erase_subject_records(data):
+    tables, parents = {table.key: table for table in data.tables}, defaultdict(set)
+
+    def cells(schema, name, column):
+        records = [(file.key, row_no) for file, row_no in tables[schema, name].origins]
+        pairs = zip(tables[schema, name].columns[column], records, strict=True)
+        return [(value, record) for value, record in pairs if value is not None]
+
+    for schema, *ends in (link[:5] for link in foreign_key_candidates(data)):
+        holder = dict(cells(schema, *ends[2:]))
+        for value, record in cells(schema, *ends[:2]):
+            parents[record].add(holder[value])
+    landed = {file.key: file.landed_at for file in data.files}
+    newest, found = max(landed.values(), default=None), {row[1:3] for row in subject_records(data)}
+    held = {record for record in found if newest - landed[record[0]] < timedelta(30)}
+    staying = search(parents | {"held": held}, "held").keys()
+    for table in data.tables:
+        own = found & {(file.key, row_no) for file, row_no in table.origins}
+        erased, *others = map(len, (own - staying, own & held, (own - held) & staying))
+        yield *table.key, table.size, erased, *others, table.size - erased
+
+
 def publish_masked_lake(data):
     neighbours = defaultdict(set)
     neighbours["personal"] = {row[:3] for row in pii_labels(data) if row[3] != "None"}

@@ -60,6 +60,16 @@ def test_land_then_publish(run, monkeypatch, capsys):
     assert "Masked 0 columns of 5 records" in run("mask ~/tables --output ~/masked")
 
 
+def test_land_then_answer_requests_of_subjects(run, tmp_path):
+    write_tree(tmp_path, {"subjects.txt": "2\n\n"})
+    run("land ~/lake --output ~/tables")
+    request = "~/tables --subjects ~/subjects.txt --output"
+    assert "Found 3 records of 1 subjects" in run(f"access {request} ~/found")
+    with pytest.raises(SystemExit, match="No such table to hold: shop/order"):
+        run(f"erase {request} ~/copy --hold shop/order")
+    assert "Erased 2 records; 1 had to stay" in run(f"erase {request} ~/copy --hold shop/customers")
+
+
 def test_a_bad_connection_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("overlap ~/lake --type ftp --output ~/out")

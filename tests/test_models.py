@@ -145,6 +145,23 @@ def test_columns_of_bare_names_are_labelled_by_their_cells(spark, medium_tables,
     assert cells.count() == sum(row.person_cells for row in columns)
 
 
+def test_redaction_hides_unseen_cells_names_and_nothing_else(
+    spark, medium_tables, names_run, output
+):
+    result = QUERIES["redact_text_cells"](spark, medium_tables, output, f"{names_run[0]}/model")
+    published = {row.cell_id: row.cell_text for row in result.collect()}
+    cells = read_table(spark, medium_tables, "text_cells").withColumnRenamed("cell_text", "value")
+    assert len(published) == result.count() == cells.count()
+
+    reviewed = entities.reviewed_cells(cells, read_table(spark, medium_tables, "name_reviews"))
+    rows = reviewed.where("cell_id % 5 = 0").collect()
+    gone = [mark.name_text not in published[row.cell_id] for row in rows for mark in row.marks]
+    intact = [row.value == published[row.cell_id] for row in rows if not row.marks]
+    assert sum(gone) >= 0.95 * len(gone) > 100 and sum(intact) >= 0.9 * len(intact) > 0
+    report = read_documents(f"{output}/exposure")
+    assert len(report) == len(entities.KINDS) and all(row["hidden_share"] >= 0.9 for row in report)
+
+
 def test_names_are_found_whole_in_any_case_and_calendar_words_are_not(spark, tagger):
     texts = {
         "calendar": ["the invoice is due on Monday", "payment came in January", "DUE ON FRIDAY"],
@@ -189,7 +206,10 @@ def test_only_the_latest_usable_review_of_a_cell_counts(spark, awkward_tables):
     assert entities.EntityTagger.train(reviewed.limit(0), cells).tag(cells).isEmpty()
 
 
-@pytest.mark.parametrize("name, key_width", [("file_anomaly_scores", 3), ("pii_named_entities", 5)])
+@pytest.mark.parametrize(
+    "name, key_width",
+    [("file_anomaly_scores", 3), ("pii_named_entities", 5), ("redact_text_cells", 4)],
+)
 def test_open_ended_queries_cope_with_awkward_tables(spark, awkward_tables, name, key_width):
     rows = QUERIES[name](spark, awkward_tables).collect()
     assert len({row[:key_width] for row in rows}) == len(rows)

@@ -12,7 +12,12 @@ from tests.awkward import write_empty_tables
 from tests.helpers import QUERIES_AT_ONCE, assert_agrees_with_sql, assert_all_right, assert_right
 
 # These have no single right answer. Their tests plant what they should find.
-OPEN_ENDED = {"file_anomaly_scores", "pii_named_entities", "profile_partner_files"}
+OPEN_ENDED = {
+    "file_anomaly_scores",
+    "pii_named_entities",
+    "profile_partner_files",
+    "redact_text_cells",
+}
 
 
 @pytest.fixture(scope="module")
