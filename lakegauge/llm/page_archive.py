@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.llm import warc
 from lakegauge.llm.corpus import stored
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.joins import join_lookup, tiled_join
 
 # Below this, a payload is about as cheap as the fields that would refer to it.
 MIN_REVISIT_BYTES = 1000
@@ -105,6 +105,36 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved).drop("target")
 
 
+def page_payloads(chunks: DataFrame) -> DataFrame:
+    """Every page's payload as chunks: `page_id`, `url`, `record_id`, `chunk_no`, `is_last`, `data`.
+
+    A revisit gets the chunks of its response, and a record that was read twice comes once. Pages
+    for which `archived_pages` names a problem are left out. No payload is put together, and one
+    with many revisits is dealt to many tasks.
+    """
+    kind, refers_to = map(warc.header_field, ["WARC-Type", "WARC-Refers-To"])
+    source = F.when(kind == "revisit", refers_to).when(kind == "response", F.col("record_id"))
+    chunks = stored(chunks, "chunks")
+    records = warc.records_of(chunks).select(
+        warc.header_field(PAGE_ID_FIELD).try_cast("long").alias("page_id"),
+        warc.header_field("WARC-Target-URI").alias("url"),
+        "record_id",
+        source.alias("source"),
+        "archive",
+        "problem",
+    )
+    records = stored(records, "records")
+    copies = records.where("source = record_id").groupBy("record_id", "archive")
+    sound = copies.agg(F.count("problem").alias("problems")).where("problems = 0")
+    chosen = stored(sound.groupBy("record_id").agg(F.min("archive").alias("archive")), "responses")
+    piece = ["chunk_no", "is_last", "data"]
+    pieces = join_lookup(chunks, chosen, ["record_id", "archive"], ["chunk_no"], "left_semi")
+    pieces = stored(pieces.select(F.col("record_id").alias("source"), *piece).distinct(), "pieces")
+    pages = records.where(F.isnull("problem")).drop("archive", "problem").distinct()
+    restored = tiled_join(pages, pieces, ["source"], ["record_id"], ["chunk_no"])
+    return restored.select("page_id", "url", "record_id", *piece)
+
+
 def _target_uri() -> Column:
     """The `url`, with the white space escaped that would break a header."""
     uri = F.coalesce(F.col("url").cast("string"), F.lit(UNKNOWN_URL))

@@ -6,18 +6,19 @@ empty chunk. Chunks that were read also carry `payload_bytes` and `payload_sha1`
 to their end, so the last one describes its record and nothing has to be put together again.
 """
 
+import io
 import itertools
 import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import Columns, map_batches
-from lakegauge.llm.corpus import stored_at
-from lakegauge.llm.warc_streams import Chunk, read_chunks, write_record
+from lakegauge.llm.batches import Columns, map_batches, map_rows
+from lakegauge.llm.corpus import stored, stored_at
+from lakegauge.llm.warc_streams import Chunk, member_runs, read_chunks, write_record
 from lakegauge.sources.transports import ObjectStoreTransport
 from lakegauge.sources.tree import FileTree
 from lakegauge.toolkit import storage
@@ -32,6 +33,7 @@ _DIGESTS = "payload_bytes long, payload_sha1 string"
 _CHUNKS = f"""
     archive string, record_id string, chunk_no int, is_last boolean, header binary,
     http_head binary, data binary, {_DIGESTS}, problem string"""
+_RUNS = "archive string, offset long, end long, opens_record boolean"
 # The digits that Spark writes in base 32, and those of RFC 4648.
 _DIGITS, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -101,10 +103,42 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return whole.toDF("archive", "offset", "length")
 
 
+def split_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Cut the `.gz` files of `list_archives` into ranges of about `split_bytes`, without an index.
+
+    Each task searches one block for gzip members, and a file is cut where one begins with a record.
+    So many tasks read a huge archive, and damage costs only the members that it touches. An archive
+    that is itself a payload may show its members too; they lie inside another, and cut nothing.
+    Plain files, and those that are a single member, stay one range.
+    """
+    file_system, root = storage.arrow_location(archives.sparkSession, folder)
+
+    def search(block: pa.StructScalar) -> Iterator[Columns]:
+        archive, offset, length = block.as_py().values()
+        with file_system.open_input_file(f"{root}/{archive}") as file:
+            runs = member_runs(io.BufferedReader(file, _BUFFER_BYTES), offset, offset + length)
+        if runs:
+            yield [archive] * len(runs), *zip(*runs, strict=True)
+
+    zipped = archives.where(F.col("archive").endswith(".gz") & (F.col("length") > 0))
+    starts = F.explode(F.sequence("offset", F.col("length") - 1, F.lit(split_bytes)))
+    extent = F.least(F.col("length") - F.col("offset"), F.lit(split_bytes))
+    blocks = zipped.withColumn("offset", starts).withColumn("length", extent)
+    runs = map_rows(_in_tasks(blocks), search, _RUNS)
+
+    in_order = Window.partitionBy("archive").orderBy("offset")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    cuts = runs.withColumn("covered", F.zeroifnull(covered)).where("offset >= covered")
+    cuts = cuts.where("opens_record").select("archive", "offset")
+    cuts = cuts.union(archives.select("archive", F.explode(F.array("offset", "length"))))
+    ranges = cuts.withColumn("length", F.lead("offset").over(in_order) - F.col("offset"))
+    return stored(ranges.where("length > 0"), "archive-ranges")
+
+
 def read_archives(ranges: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks in each range of an `archive` in `folder`, given by its `offset` and `length`.
 
-    Ranges come from `splits_of`, from `list_archives` or, for single records, straight from an
+    Ranges come from `splits_of`, `list_archives`, `split_archives` or, for single records, from an
     index. Damage stops no job: it ends its range with a last chunk that names the `problem`.
     """
     file_system, root = storage.arrow_location(ranges.sparkSession, folder)
@@ -126,11 +160,7 @@ def read_archives(ranges: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES
         if rows:
             yield zip(*rows, strict=True)
 
-    ranges = ranges.select("archive", "offset", "length")
-    count, total = ranges.select(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    cores = ranges.sparkSession.sparkContext.defaultParallelism
-    tasks = min(count, max(cores, total // SPLIT_BYTES))
-    return map_batches(ranges.repartition(max(tasks, 1)), read, _CHUNKS)
+    return map_batches(_in_tasks(ranges), read, _CHUNKS)
 
 
 def records_of(chunks: DataFrame) -> DataFrame:
@@ -157,3 +187,12 @@ def base32(sha1: Column) -> Column:
     """A hexadecimal SHA-1 as WARC headers spell it. Ten hexadecimal digits make eight letters."""
     parts = (F.lpad(F.conv(sha1.substr(at, 10), 16, 32), 8, "0") for at in range(1, 41, 10))
     return F.translate(F.concat(*parts), _DIGITS, _BASE32)
+
+
+def _in_tasks(ranges: DataFrame) -> DataFrame:
+    """The ranges, dealt to a task per `SPLIT_BYTES`, or to more if cores would be idle."""
+    ranges = ranges.select("archive", "offset", "length")
+    count, total = ranges.select(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count, max(cores, total // SPLIT_BYTES))
+    return ranges.repartition(max(tasks, 1))

@@ -16,6 +16,8 @@ MAX_HEAD_BYTES = 16 * 1024**2
 END_OF_RECORD = b"\r\n\r\n"
 
 _GZIP_MAGIC, _GZIP_MEMBER = b"\x1f\x8b", 16 + zlib.MAX_WBITS
+_MEMBER_START, _RECORD_START = _GZIP_MAGIC + b"\x08", b"WARC/"
+_SCAN_BYTES = 64 * 1024
 _RECORD_ID = re.compile(rb"\nWARC-Record-ID:[ \t]*(\S+)", re.IGNORECASE)
 _LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\nContent-Type:[ \t]*application/http", re.IGNORECASE)
@@ -32,6 +34,14 @@ class Chunk(NamedTuple):
     data: bytes
 
 
+class Run(NamedTuple):
+    """Sound gzip members that follow each other, and whether the first begins with a record."""
+
+    offset: int
+    end: int
+    opens_record: bool
+
+
 def read_chunks(source: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
     """Each `Chunk` of a plain or gzipped stream, with the payload's size and SHA-1 up to its end.
 
@@ -89,6 +99,50 @@ def write_record(sink: BinaryIO, first: Chunk, later: Iterator[Chunk], level: in
     raise ValueError(f"The chunks of {first.record_id} are incomplete or out of order")
 
 
+def member_runs(file: BinaryIO, start: int, stop: int) -> list[Run]:
+    """The runs of the gzip members that begin from `start` and before `stop`, wherever they end.
+
+    Bytes that merely look like the start of a member fail its checksum, as damaged members do.
+    """
+    runs, at = [], start
+    while (at := _next_member(file, at, stop)) < stop:
+        member = _member_at(file, at)
+        if member is None:
+            at += 1
+            continue
+        if runs and runs[-1].end == at and (runs[-1].opens_record or not member.opens_record):
+            runs[-1] = runs[-1]._replace(end=member.end)
+        else:
+            runs.append(member)
+        at = member.end
+    return runs
+
+
+def _next_member(file: BinaryIO, start: int, stop: int) -> int:
+    """The first offset from `start` where a member may begin; at least `stop` if there is none."""
+    for at in range(start, stop, _SCAN_BYTES):
+        file.seek(at)
+        if (found := file.read(_SCAN_BYTES + len(_MEMBER_START)).find(_MEMBER_START)) >= 0:
+            return at + found
+    return stop
+
+
+def _member_at(file: BinaryIO, offset: int) -> Run | None:
+    """The member at `offset`, if it is whole and sound. It is unpacked piece by piece."""
+    file.seek(offset)
+    member, opening = zlib.decompressobj(_GZIP_MEMBER), b""
+    while not member.eof:
+        packed = member.unconsumed_tail or file.read(_SCAN_BYTES)
+        try:
+            plain = member.decompress(packed, _SCAN_BYTES)
+        except zlib.error:
+            return None
+        if not (packed or plain):
+            return None
+        opening += plain[: len(_RECORD_START) - len(opening)]
+    return Run(offset, file.tell() - len(member.unused_data), opening == _RECORD_START)
+
+
 def _head(stream: BinaryIO, most_bytes: int) -> bytes:
     """The lines up to and including the first blank one, or the end, but at most so many bytes."""
     lines = []
@@ -103,8 +157,8 @@ def _head(stream: BinaryIO, most_bytes: int) -> bytes:
 def _identify(header: bytes) -> tuple[str, int]:
     """A record's identifier and the length of its block."""
     record_id, length = _RECORD_ID.search(header), _LENGTH.search(header)
-    if header.startswith(b"WARC/") and not header.endswith((b"\n\r\n", b"\n\n")):
+    if header.startswith(_RECORD_START) and not header.endswith((b"\n\r\n", b"\n\n")):
         raise EOFError
-    if not (header.startswith(b"WARC/") and record_id and length):
+    if not (header.startswith(_RECORD_START) and record_id and length):
         raise ValueError("Not the header of a WARC record")
     return record_id[1].decode(), int(length[1])

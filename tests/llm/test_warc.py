@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import io
+import itertools
+import random
 import tracemalloc
 from pathlib import Path
 
@@ -11,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegauge.llm import queries, warc
-from lakegauge.llm.page_archive import archive_pages, archived_pages
+from lakegauge.llm.page_archive import archive_pages, archived_pages, page_payloads
 from lakegauge.llm.sql import plain_sql
-from lakegauge.llm.warc_streams import Chunk, read_chunks, write_record
+from lakegauge.llm.warc_streams import Chunk, member_runs, read_chunks, write_record
+from lakegauge.toolkit import joins
 from tests.helpers import NO_BROADCAST, assert_agrees_with_sql, assert_same_rows, settings
 from tests.llm.helpers import HUGE_TEXT, ODD_ROWS
 
@@ -97,6 +100,60 @@ def test_foreign_and_damaged_archives_can_be_sifted_into_new_ones(spark, tmp_pat
     assert copies == {info, record("sound", b"abc")}
 
 
+@pytest.mark.parametrize("split_bytes", [997, warc.SPLIT_BYTES])
+def test_unindexed_archives_are_split_and_damage_costs_only_its_records(
+    spark, tmp_path, split_bytes
+):
+    rng = random.Random(12)
+    members = [gzip.compress(record(no, rng.randbytes(rng.randrange(900)))) for no in range(60)]
+    nested = gzip.compress(record("outer", b"".join(members)), compresslevel=0)
+    flipped = members[3][:12] + bytes(30) + members[3][42:]
+    damaged = [b"noise", *members[:3], flipped, members[4], members[5][:40], *members[6:9]]
+    stream = b"".join(record(no, rng.randbytes(500)) for no in range(9))
+    files = {
+        "large.warc.gz": [*members[:30], nested, *members[30:]],
+        "damaged.warc.gz": damaged,
+        "unaligned.warc.gz": [gzip.compress(stream[at : at + 70]) for at in range(0, 6000, 70)],
+        "single.warc.gz": [gzip.compress(stream)],
+        "plain.warc": [stream],
+        "empty.warc.gz": [],
+    }
+    for name, parts in files.items():
+        (tmp_path / name).write_bytes(b"".join(parts))
+    folder = str(tmp_path)
+    ranges = warc.split_archives(warc.list_archives(spark, folder), folder, split_bytes)
+    sizes = [(name, sum(map(len, parts))) for name, parts in files.items() if parts]
+    assert_same_rows(ranges.groupBy("archive").sum("length"), sizes)
+    assert (ranges.where("archive = 'large.warc.gz'").count() > 20) == (split_bytes == 997)
+
+    names = {name: range(9) for name in ("unaligned.warc.gz", "single.warc.gz", "plain.warc")}
+    names |= {"large.warc.gz": [*range(60), "outer"], "damaged.warc.gz": [0, 1, 2, 4, 6, 7, 8]}
+    read = warc.records_of(warc.read_archives(ranges, folder)).collect()
+    sound = sorted((row.archive, row.record_id) for row in read if not row.problem)
+    assert sound == sorted((archive, f"<{name}>") for archive in names for name in names[archive])
+    assert [row.archive for row in read if row.problem] == ["damaged.warc.gz"] * 3
+
+
+def test_every_member_is_found_from_any_block_that_it_begins_in():
+    members = [gzip.compress(record(no, bytes(size))) for no, size in enumerate([0, 10**6, 70])]
+    file, ends = io.BytesIO(b"".join(members)), list(itertools.accumulate(map(len, members)))
+    found = [run for at in range(ends[-1]) for run in member_runs(file, at, at + 1)]
+    assert found == [(*extent, True) for extent in itertools.pairwise([0, *ends])]
+    assert member_runs(file, 0, ends[-1]) == [(0, ends[-1], True)]
+
+
+def test_revisits_get_their_payloads_back(spark, output, monkeypatch):
+    monkeypatch.setattr(joins, "UNTILED_PAIRS", 0)
+    texts = {no: "é" * 1200 for no in range(600)} | {600: None, 601: "own", None: "x" * 2500}
+    rows = [(no, "http://example.com", html) for no, html in texts.items()]
+    index = archive_pages(pages_of(spark, rows + rows[-5:]), output)
+    chunks = page_payloads(warc.read_archives(warc.splits_of(index), output, chunk_bytes=999))
+    restored = {}
+    for chunk in sorted(chunks.collect(), key=lambda chunk: chunk.chunk_no):
+        restored[chunk.page_id] = restored.get(chunk.page_id, b"") + chunk.data
+    assert restored == {no: (html or "").encode() for no, html in texts.items()}
+
+
 def test_a_record_is_never_held_whole():
     piece, count, sink = bytes(2**20), 100, io.BytesIO()
     head = header("big", count * len(piece))
