@@ -74,7 +74,7 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets of every document, with counts and a digest of those that the patterns find."""
     docs = read_documents(spark, sf_dir)
-    return _span_report(find_secrets(docs, train_tagger(docs)), list(PATTERNS))
+    return _span_report(find_secrets(docs, train_tagger(docs), whole_matches=True), list(PATTERNS))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

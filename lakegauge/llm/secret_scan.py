@@ -59,15 +59,17 @@ PATTERNS = {
 }
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """For every row: `doc_id` and its `spans`, each with `kind`, `start` and `end`.
 
     The kinds are those of the `PATTERNS`, whose matches are always reported, and `tagged` for what
     the tagger adds to them. Spans are ordered by start and then in that order of kinds. A null or
     empty text has none. Rows are scanned one by one, whatever their ids. A very long text is
     scanned whole, in about 40 times its size of one task's memory.
+
+    The span of an assignment is its value. With `whole_matches`, it starts at the keyword instead.
     """
-    return docs.select("doc_id", _secret_spans(tagger).alias("spans"))
+    return docs.select("doc_id", _secret_spans(tagger, whole_matches).alias("spans"))
 
 
 def redact_secrets(
@@ -128,9 +130,9 @@ def fit_tagger(pieces: Sequence[str], marked: Sequence[Example] = ()) -> ChainMo
     return fit_chain(tokens.features(), tags, tokens.is_first)
 
 
-def _secret_spans(tagger: ChainModel) -> Column:
+def _secret_spans(tagger: ChainModel, whole_matches: bool = False) -> Column:
     def scan(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        found = _matches(texts)
+        found = _matches(texts, whole_matches)
         covered = {}
         for row, start, end in _tagged(texts, tagger):
             if row not in covered:
@@ -142,13 +144,16 @@ def _secret_spans(tagger: ChainModel) -> Column:
     return per_text(scan, "array<struct<kind: string, start: int, end: int>>")
 
 
-def _matches(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+def _matches(texts: pa.Array, whole: bool = False) -> list[list[tuple[str, int, int]]]:
     """The spans that the patterns find in each text, kind after kind."""
     found = [[] for _ in range(len(texts))]
     for kind, (expression, min_length, clue) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, clue)).to_pylist():
-            spans = (match.span(1) for match in expression.finditer(texts[row].as_py()))
-            found[row] += [(kind, start, end) for start, end in spans if end - start >= min_length]
+            found[row] += [
+                (kind, *match.span(0 if whole else 1))
+                for match in expression.finditer(texts[row].as_py())
+                if len(match[1]) >= min_length
+            ]
     return found
 
 

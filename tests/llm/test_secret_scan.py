@@ -127,3 +127,16 @@ def test_report_leaves_prose_alone(spark, small_tables, small_texts):
 
     rows = [(doc_id, *expected(text)) for doc_id, text in small_texts.items()]
     assert_same_rows(queries.secret_scan(spark, small_tables), rows)
+
+
+def test_report_gives_an_assignment_from_its_keyword_on(spark, tagger, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "train_tagger", lambda docs: tagger)
+    texts = {
+        f'𠮷 Token = "{"0a" * 12}"': (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"api_key:AKIA{'B7' * 8}": (1, 1, 0, "assign:0:28,access:8:28"),
+        "password = short": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(no, *counts, sha256(spelt)) for no, (*counts, spelt) in enumerate(texts.values())]
+    assert_same_rows(queries.secret_scan(spark, str(tmp_path)).drop("spans"), expected)
