@@ -10,9 +10,11 @@ from lakegauge.sinks.documents import answer_document, write_documents
 from lakegauge.sources.connection import resolve_requests
 from lakegauge.sources.csv_files import OK, StoredScan
 from lakegauge.toolkit.joins import join_lookup, tiled_join
+from lakegauge.toolkit.measured import materialize_with_totals
 from lakegauge.toolkit.scratch import materialize, scratch_scope, store
 
 CRAWL = ["folder", "encoding_name", "wants_manifest"]
+PLAIN_DOCUMENTS = 5000
 
 _READING = ["file_path", "encoding_name"]
 _EMPTY_ANSWER = {
@@ -34,7 +36,8 @@ def answer_requests(
     Requests that ask for the same thing share one crawl, and a file is profiled once per encoding
     however many crawls cover it. `files` holds the lake as `file_path` and `file_bytes`. Below
     `output`, `documents` gets each request's documents with its id, and `summary` the returned
-    rows.
+    rows. Requests for one folder repeat its documents, so more than `PLAIN_DOCUMENTS` are written
+    as gzip parts, in which a repeat takes only a few bytes.
     """
     with scratch_scope(requests.sparkSession):
         resolved = resolve_requests(requests)
@@ -46,10 +49,19 @@ def answer_requests(
         listed = answers.where("listed").select(
             *CRAWL, "file_path", answer_document().alias("json")
         )
-        addressed = tiled_join(valid, listed, CRAWL, ["request_id"], ["file_path"])
-        envelope = F.format_string('{"request_id":%d,"document":%s}', "request_id", "json")
-        write_documents(addressed, envelope, f"{output}/documents")
-        return store(_summaries(resolved, answers), f"{output}/summary")
+        # With the documents on the left, the copies of each one leave the join one after another.
+        addressed = tiled_join(listed, valid, CRAWL, ["file_path"], ["request_id"])
+        envelope = F.format_string('{"request_id":%d,"document":', "request_id")
+        summary, size = materialize_with_totals(
+            _summaries(resolved, answers), "summary", documents=F.sum("document_count")
+        )
+        write_documents(
+            addressed,
+            F.concat(envelope, "json", F.lit("}")),
+            f"{output}/documents",
+            compression="gzip" if size.documents > PLAIN_DOCUMENTS else None,
+        )
+        return store(summary, f"{output}/summary")
 
 
 def _covered_files(crawls: DataFrame, files: DataFrame) -> DataFrame:

@@ -24,9 +24,11 @@ def answer_document() -> Column:
     return F.when(F.col("filtered"), table_document()).otherwise(profile_document())
 
 
-def write_documents(rows: DataFrame, document: Column | str, path: str) -> None:
+def write_documents(
+    rows: DataFrame, document: Column | str, path: str, compression: str | None = None
+) -> None:
     """Write one UTF-8 line per row to a new folder."""
-    rows.select(document).write.mode("errorifexists").text(path)
+    rows.select(document).write.mode("errorifexists").text(path, compression)
 
 
 def write_json_rows(rows: DataFrame, path: str) -> None:
