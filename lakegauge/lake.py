@@ -9,8 +9,8 @@ Spark would compute them twice more just to test that they are not empty.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
 import pyarrow as pa
@@ -21,7 +21,9 @@ from lakegauge.functions.names import literal_column, name_blank_headers, suffix
 from lakegauge.functions.values import is_present, null_if_missing
 from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.measured import materialize_lookup, materialize_with_totals
-from lakegauge.toolkit.sizing import part_of, shuffle_partitions
+from lakegauge.toolkit.placement import Buckets, Placement
+from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.sizing import known_to_fit, part_of, shuffle_partitions
 
 TABLE = ["schema_name", "table_name"]
 COLUMN = [*TABLE, "column_name"]
@@ -29,6 +31,12 @@ COLUMN_ID = ["column_hash", "schema_hash"]
 FILE_COLUMN = ["file_id", "column_no"]
 CHECKS_PER_ROW = 64
 CHECKS_IN_PLACE = 1000
+# A schema of up to so many cells is small. A file counts as at least `FILE_CELLS`, and as at least
+# the square of its width, which also bounds a small schema's files and pairs of columns.
+SCHEMA_CELLS = 200_000
+FILE_CELLS = 200
+MIN_GATHERED_CELLS = 100_000
+BUCKET_CELLS = 2_000_000
 
 
 def with_column_names(files: DataFrame) -> DataFrame:
@@ -79,11 +87,15 @@ class Lake:
         records: `file_id`, `row_no` and `field_values`, the raw text by header position. Missing
             fields are null; surplus fields and records of unknown files are ignored.
         record_counts: `file_id` and `record_count`. Files without records may be absent.
+        placement: Where the records lie.
+        schema_parts: Once the lake is `gathered`, the lakes that it is split into, if any.
     """
 
     files: DataFrame
     records: DataFrame
     record_counts: DataFrame
+    placement: Placement = field(default_factory=Placement, kw_only=True)
+    schema_parts: tuple[Lake, ...] | None = field(default=None, kw_only=True)
 
     @classmethod
     def landed(cls, files: DataFrame, records: DataFrame) -> Lake:
@@ -126,7 +138,54 @@ class Lake:
         Each use of them would otherwise count all records again.
         """
         columns = materialize_lookup(self.sized_columns(), "columns")
-        return _LakeWithColumns(self.files, self.records, self.record_counts, columns)
+        return _LakeWithColumns(
+            self.files, self.records, self.record_counts, columns, schema_parts=self.schema_parts
+        )
+
+    def gathered(self) -> Lake:
+        """The same lake for a job that compares values or reads the records several times.
+
+        The records of small schemas are shuffled once, into a table that is bucketed by schema.
+        All later work on such a schema stays in one task, however many files the lake has. Large
+        schemas are left where they are, to be shared by many tasks, and so is a tiny lake.
+        """
+        if self.schema_parts is not None:
+            return self
+        width, cells = F.greatest("column_count", F.lit(1)).cast("long"), F.col("cells")
+        weight = F.greatest(F.col("record_count") * width, width * width, F.lit(FILE_CELLS))
+        is_small = cells <= SCHEMA_CELLS
+        schemas, size = materialize_with_totals(
+            self.sized_files().groupBy(_schema_hash()).agg(F.sum(weight).alias("cells")),
+            "schemas",
+            small_cells=F.sum(F.when(is_small, cells)),
+            large_schemas=F.count_if(~is_small),
+        )
+        if size.small_cells <= MIN_GATHERED_CELLS:
+            return replace(self, schema_parts=())
+
+        files = self.files.select(F.struct("*").alias("file"), _schema_hash())
+        files = materialize(join_lookup(files, schemas, ["schema_hash"], ["file.file_id"]), "files")
+        small, large = files.where(is_small), files.where(~is_small)
+        homes = materialize_lookup(small.select("file.file_id", "schema_hash").distinct(), "homes")
+        spark = files.sparkSession
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        count = max(spark.sparkContext.defaultParallelism, size.small_cells // BUCKET_CELLS)
+        buckets = Buckets(("schema_hash",), min(count, most))
+        records = buckets.gather(self.records_with(homes), "records", ["file_id", "row_no"])
+        small = small.select("file.*")
+        parts = [_SmallSchemas(small, records, self.record_counts, homes, placement=buckets)]
+        if size.large_schemas:
+            rest = self.restricted_to(large.select("file.file_id"))
+            parts.append(_LargeSchemas(large.select("file.*"), rest.records, rest.record_counts))
+        return replace(self, schema_parts=tuple(parts))
+
+    def per_schema_part(self, work: Callable[[Lake], DataFrame]) -> DataFrame:
+        """Do `work` that never relates two schemas on each of the `schema_parts`, and append."""
+        return reduce(DataFrame.unionByName, map(work, self.schema_parts or [self]))
+
+    def in_own_schemas(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `schema_name` occurs in this lake."""
+        return rows.join(self.files.select("schema_name").distinct(), "schema_name", "left_semi")
 
     def parts(self) -> list[Lake]:
         """The lake's records in parts that share no file, laid out for aggregation per file.
@@ -181,9 +240,18 @@ class Lake:
 
     def records_with(self, per_file: DataFrame) -> DataFrame:
         """The records of the files in `per_file`, each with that file's row."""
+        if self.schema_parts:
+            names = list(dict.fromkeys([*self.records.columns, *per_file.columns]))
+            return self.per_schema_part(lambda part: part.records_with(per_file).select(names))
         counts = self.record_counts.withColumnRenamed("record_count", "count")
         return join_lookup(self.records, per_file, ["file_id"], ["row_no"], key_counts=counts)
 
+    def join_tables(self, records: DataFrame, per_table: DataFrame) -> DataFrame:
+        """Each of these `placed_records` with every row of `per_table` for its table."""
+        own = materialize_lookup(self.in_own_schemas(per_table), "tables")
+        sizes = self.tables().withColumnRenamed("record_count", "count")
+        return join_lookup(records, own, TABLE, ["file_id", "row_no"], key_counts=sizes)
+
     def cells(self) -> DataFrame:
         """One row per record and column of its file, named and with the `COLUMN_ID`.
 
@@ -223,9 +291,10 @@ class Lake:
         """
         details = F.struct(*(name for name in positions.columns if name != "file_id"))
         per_file = positions.groupBy("file_id").agg(F.collect_list(details).alias("wanted"))
+        record = [*self.placement.columns, "file_id", "row_no"]
         return (
             self.records_with(materialize_lookup(per_file, "positions"))
-            .select("file_id", "row_no", "field_values", F.inline("wanted"))
+            .select(*record, "field_values", F.inline("wanted"))
             .withColumn("value", field_at(F.col("column_no")))
             .drop("field_values")
         )
@@ -238,7 +307,8 @@ class Lake:
     def aligned_records(self) -> DataFrame:
         """Every record in the layout of its table: `aligned_values` under `table_columns`."""
         aligned = F.transform("positions", field_at).alias("aligned_values")
-        return self.placed_records.select("file_id", "row_no", *TABLE, "table_columns", aligned)
+        record = [*self.placement.columns, "file_id", "row_no"]
+        return self.placed_records.select(*record, *TABLE, "table_columns", aligned)
 
     def records_by_check(self, checks: DataFrame, weight: Column) -> DataFrame:
         """Each of the `placed_records` with every row of `checks` for its table.
@@ -307,6 +377,33 @@ class _LakeWithColumns(Lake):
         return part_of(self.columns, self.columns.select(*COLUMN, *COLUMN_ID))
 
 
+@dataclass(frozen=True)
+class _SmallSchemas(Lake):
+    """Records in buckets by the `schema_hash` that `homes` gives their file. They never move."""
+
+    homes: DataFrame
+
+    def records_with(self, per_file: DataFrame) -> DataFrame:
+        addressed = per_file.drop("schema_hash").join(self.homes, "file_id")
+        return self.placement.attach(self.records, addressed, ["file_id"])
+
+    def join_tables(self, records: DataFrame, per_table: DataFrame) -> DataFrame:
+        return self.placement.attach(records, per_table.select("*", _schema_hash()), TABLE[::-1])
+
+
+class _LargeSchemas(Lake):
+    """Their share of a lookup can often be broadcast where that of the whole lake cannot."""
+
+    def records_with(self, per_file: DataFrame) -> DataFrame:
+        if not known_to_fit(per_file):
+            per_file = per_file.join(self.files.select("file_id"), "file_id", "left_semi")
+        return super().records_with(per_file)
+
+
+def _schema_hash() -> Column:
+    return F.xxhash64("schema_name").alias("schema_hash")
+
+
 def _count_records(records: DataFrame) -> DataFrame:
     return records.groupBy("file_id").agg(F.count("*").alias("record_count"))
 

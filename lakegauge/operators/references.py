@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from lakegauge.lake import COLUMN, Lake
 from lakegauge.operators.foreign_keys import CHILD, PARENT
-from lakegauge.toolkit.joins import join_lookup
-from lakegauge.toolkit.scratch import materialize
 
 RECORD = ["file_id", "row_no"]
 
@@ -18,7 +16,8 @@ def link_cells(lake: Lake, links: DataFrame, end: list[str]) -> DataFrame:
     """
     columns = links.select(*end, F.struct(*PARENT)).toDF(*COLUMN, "key").distinct()
     cells = lake.cells_of(columns).dropna(subset="value")
-    return cells.select("key", "value", F.struct(*RECORD).alias("record"), *COLUMN)
+    record = F.struct(*RECORD).alias("record")
+    return cells.select(*lake.placement.columns, "key", "value", record, *COLUMN)
 
 
 def references(lake: Lake, links: DataFrame) -> DataFrame:
@@ -26,7 +25,8 @@ def references(lake: Lake, links: DataFrame) -> DataFrame:
 
     If a parent column holds a value twice, and so is no key after all, its first record counts.
     """
-    parents = link_cells(lake, links, PARENT).groupBy("key", "value")
-    parents = materialize(parents.agg(F.min("record").alias("target")), "parents")
+    placement = lake.placement
+    parents = link_cells(lake, links, PARENT).groupBy(*placement.columns, "key", "value")
+    parents = placement.store(parents.agg(F.min("record").alias("target")), "parents")
     children = link_cells(lake, links, CHILD)
-    return join_lookup(children, parents, ["key", "value"], ["record"]).drop("value")
+    return placement.join(children, parents, ["key", "value"], ["record"]).drop("value")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from lakegauge.lake import TABLE, Lake
 from lakegauge.operators.foreign_keys import CHILD, LINK
 from lakegauge.operators.references import references
-from lakegauge.toolkit.joins import join_lookup
 from lakegauge.toolkit.ordering import top_per_group
-from lakegauge.toolkit.scratch import materialize
+from lakegauge.toolkit.placement import Placement
 
 
 def best_links(links: DataFrame) -> DataFrame:
@@ -21,7 +20,8 @@ def best_links(links: DataFrame) -> DataFrame:
 def table_routes(links: DataFrame) -> DataFrame:
     """Each table's routes: the child columns passed, `route_columns`, and the `reached_table`."""
     start, end = (F.array("schema_name", table) for table in ("child_table", "parent_table"))
-    walks = _walks(links.select(start, "child_table", "child_column", end, "parent_table"))
+    steps = links.select(start, "child_table", "child_column", end, "parent_table")
+    walks = _walks(steps, Placement())
     names = [F.col("start")[0], F.col("start")[1], "route_columns", F.col("end")[1]]
     return walks.select(*names).toDF(*TABLE, "route_columns", "reached_table")
 
@@ -29,27 +29,32 @@ def table_routes(links: DataFrame) -> DataFrame:
 def record_routes(lake: Lake, links: DataFrame) -> DataFrame:
     """Each `record` with the `route_columns` that no null breaks, and the `target` they lead to."""
     step = ["record", "table_name", "column_name", "target", "key.parent_table"]
-    walks = _walks(references(lake, links).select(*step))
-    return walks.select("start", "route_columns", "end").toDF("record", "route_columns", "target")
+    kept = lake.placement.columns
+    walks = _walks(references(lake, links).select(*kept, *step), lake.placement)
+    walks = walks.withColumnsRenamed({"start": "record", "end": "target"})
+    return walks.select(*kept, "record", "route_columns", "target")
 
 
-def _walks(steps: DataFrame) -> DataFrame:
+def _walks(steps: DataFrame, placement: Placement) -> DataFrame:
     """All chains of steps that enter no table twice.
 
     A step is a place, its table, a column, and the place and table that the column leads to.
     """
-    steps = materialize(steps.toDF("end", "table", "column", "next", "next_table"), "steps")
-    names = ["start", "end", "route_columns", "tables"]
-    first = steps.select("end", "next", F.array("column"), F.array("table", "next_table"))
+    kept = placement.columns
+    steps = steps.toDF(*kept, "end", "table", "column", "next", "next_table")
+    steps = placement.store(steps, "steps")
+    names = [*kept, "start", "end", "route_columns", "tables"]
+    first = steps.select(*kept, "end", "next", F.array("column"), F.array("table", "next_table"))
     walks = longest = first.where("table != next_table").toDF(*names)
     while not longest.isEmpty():
-        onward = join_lookup(longest, steps, ["end"], ["start"])
+        onward = placement.join(longest, steps, ["end"], ["start"])
         longer = onward.where(~F.array_contains("tables", F.col("next_table"))).select(
+            *kept,
             "start",
             "next",
             F.array_append("route_columns", F.col("column")),
             F.array_append("tables", F.col("next_table")),
         )
-        longest = materialize(longer.toDF(*names), "walks")
+        longest = placement.store(longer.toDF(*names), "walks")
         walks = walks.union(longest)
     return walks

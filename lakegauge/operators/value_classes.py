@@ -59,8 +59,12 @@ class ValueClasses:
     @classmethod
     def of(cls, lake: Lake, value_counts: DataFrame | None = None) -> ValueClasses:
         """Classify a lake's values, or other `value_counts` of its columns."""
-        counts = lake.value_counts() if value_counts is None else value_counts
-        members = _members(counts, "schema_hash", COLUMN_ID)
+        if value_counts is None:
+            members = lake.gathered().per_schema_part(
+                lambda part: _members(part.value_counts(), "schema_hash", COLUMN_ID)
+            )
+        else:
+            members = _members(value_counts, "schema_hash", COLUMN_ID)
         names = lake.column_ids()
         most_classes = lake.sized_columns().withColumnRenamed("record_count", "count")
         named = join_lookup(members, names, COLUMN_ID, CLASS[1:], key_counts=most_classes)

@@ -1,7 +1,8 @@
 """Join every table of a lake to its parents and their parents, and publish the wide tables.
 
-One plan serves all tables. Routes are followed with record ids alone, and each parent's values are
-fetched once at the end; a parent that a third of the records refer to is salted in both joins.
+One plan serves all small schemas, whose joins stay within a task, and one serves all large ones.
+Routes are followed with record ids alone, and each parent's values are fetched once at the end. In
+a large schema, a parent that a third of the records refer to is salted in both joins.
 """
 
 from dataclasses import dataclass, replace
@@ -22,6 +23,11 @@ from lakegauge.toolkit.scratch import materialize, store
 _ROUTE = ["route_no", "route_columns", "reached_table", "offset", "table_columns"]
 _PLACE = "struct<file_id: long, row_no: long>"
 _ROWS = f"file_id long, row_no long, wide_values array<string>, reached array<{_PLACE}>"
+_LEGEND = """
+    schema_name string, table_name string,
+    routes array<struct<
+        route_no: int, route_columns: array<string>, reached_table: string, offset: int, width: int
+    >>"""
 
 
 @dataclass(frozen=True)
@@ -29,7 +35,8 @@ class JoinedTables:
     """The wide tables in a folder. Each run publishes a new edition in place of the last.
 
     Every wide table is a Parquet folder of its own, with a row per record: `file_id`, `row_no`, its
-    own and all joined values as `wide_values`, and the record that each route has `reached`.
+    own and all joined values as `wide_values`, and the record that each route has `reached`. Each
+    row also names its table and `routes`, which takes next to no space and spares readers a join.
     """
 
     spark: SparkSession
@@ -42,12 +49,15 @@ class JoinedTables:
         or multiplied. Where a null or an unknown value breaks a route, its values are null.
         """
         with new_edition(self.spark, self.folder) as edition:
+            # A lake remembers tables that it has stored, and these go with the block.
+            lake = replace(lake).gathered()
             links = materialize(best_links(foreign_keys(lake) if links is None else links), "links")
             layouts = store(_layouts(lake, table_routes(links)), f"{edition}/layouts")
             _columns(layouts).write.parquet(f"{edition}/columns")
-            # A lake remembers tables that it has stored, and these go with the block.
-            rows = _wide_rows(replace(lake), links, layouts)
-            rows.write.partitionBy("table_id").parquet(f"{edition}/tables")
+            for part in lake.schema_parts or [lake]:
+                with part.placement.joining(self.spark):
+                    rows = _wide_rows(replace(part), links, layouts)
+                    rows.write.parquet(f"{edition}/tables", "append", "table_id", "zstd")
 
     def columns(self) -> DataFrame:
         """Each wide table's columns: `position` and `wide_name`, and where they come from.
@@ -70,12 +80,12 @@ class JoinedTables:
 
     def by_route(self) -> DataFrame:
         """One row per stored record and route, with the record reached and its values."""
-        rows = self.spark.read.schema(f"{_ROWS}, table_id string").parquet(self._path("tables"))
-        layouts = self.spark.read.parquet(self._path("layouts")).drop("wide_names")
-        routed = join_lookup(rows, layouts, ["table_id"], RECORD).select("*", F.inline("routes"))
+        rows = self.spark.read.schema(f"{_ROWS}, {_LEGEND}").parquet(self._path("tables"))
+        outdated = F.raise_error(F.lit("This edition does not name its routes; publish it again"))
+        routed = rows.select("*", F.inline(F.coalesce("routes", outdated)))
         reached = F.get("reached", F.col("route_no") - 1)
-        values = F.slice("wide_values", F.col("offset") + 1, F.size("table_columns"))
-        return routed.where(F.col("route_no") > 0).select(
+        values = F.slice("wide_values", F.col("offset") + 1, F.col("width"))
+        return routed.select(
             *RECORD,
             "route_no",
             *TABLE,
@@ -134,29 +144,37 @@ def _columns(layouts: DataFrame) -> DataFrame:
 def _wide_rows(lake: Lake, links: DataFrame, layouts: DataFrame) -> DataFrame:
     def records_of(tables: DataFrame) -> DataFrame:
         records = lake.aligned_records().withColumn("record", F.struct(*RECORD))
-        return join_lookup(records.drop("table_columns"), tables, TABLE, RECORD, key_counts=sizes)
+        return lake.join_tables(records.drop("table_columns"), tables)
+
+    def brief(route: Column) -> Column:
+        return route.withField("width", F.size(route["table_columns"])).dropFields("table_columns")
 
     def found(route: Column) -> Column:
         return F.try_element_at("found", route["route_columns"])
 
     def values(route: Column) -> Column:
-        missing = F.array_repeat(F.lit(None).cast("string"), F.size(route["table_columns"]))
+        missing = F.array_repeat(F.lit(None).cast("string"), route["width"])
         return F.coalesce(found(route)["aligned_values"], missing)
 
-    sizes = lake.tables().withColumnRenamed("record_count", "count")
+    placement, kept = lake.placement, lake.placement.columns
     parents = records_of(links.select("schema_name", "parent_table").toDF(*TABLE).distinct())
-    parents = parents.select(F.col("record").alias("target"), "aligned_values")
-    parents = materialize(parents, "parent-values")
-    fetched = join_lookup(record_routes(lake, links), parents, ["target"], ["record"])
+    parents = parents.select(*kept, F.col("record").alias("target"), "aligned_values")
+    parents = placement.store(parents, "parent-values")
+    fetched = placement.join(record_routes(lake, links), parents, ["target"], ["record"])
+    if not kept:
+        # Lists do not shrink when combined, and combining them first would sort all values twice.
+        fetched = fetched.repartition("record")
     entries = F.collect_list(F.struct("route_columns", F.struct("target", "aligned_values")))
-    gathered = fetched.groupBy("record").agg(F.map_from_entries(entries).alias("found"))
+    gathered = fetched.groupBy(*kept, "record").agg(F.map_from_entries(entries).alias("found"))
 
-    rows = records_of(layouts.select(*TABLE)).join(gathered, "record", "left")
-    rows = join_lookup(rows, layouts.drop("wide_names"), TABLE, RECORD, key_counts=sizes)
-    routes = F.slice("routes", 2, F.size("routes"))
+    leaving = F.transform(F.slice("routes", 2, F.size("routes")), brief).alias("routes")
+    rows = records_of(layouts.select(*TABLE, "table_id", leaving))
+    rows, routes = rows.join(gathered, [*kept, "record"], "left"), F.col("routes")
     return rows.select(
         *(F.col(name).cast("long") for name in RECORD),
         F.concat("aligned_values", F.flatten(F.transform(routes, values))).alias("wide_values"),
         F.transform(routes, lambda route: found(route)["target"].cast(_PLACE)).alias("reached"),
+        *TABLE,
+        routes,
         "table_id",
     )
