@@ -316,6 +316,13 @@ class Lake:
         A row of `checks` stands for `weight` pieces of work per record. Where that adds up to much,
         even a table of few records is first spread over all tasks.
         """
+        if self.schema_parts:
+            stored = materialize(checks, "checks")
+            return self.per_schema_part(
+                lambda part: part.records_by_check(part.in_own_schemas(stored), weight).drop(
+                    *part.placement.columns
+                )
+            )
         checks, totals = materialize_with_totals(checks, "checks", weight=F.sum(weight))
         per_table = checks.groupBy(*TABLE).agg(F.sum(weight).alias("weight"))
         records, record = self.placed_records, ["file_id", "row_no"]
@@ -390,6 +397,9 @@ class _SmallSchemas(Lake):
     def join_tables(self, records: DataFrame, per_table: DataFrame) -> DataFrame:
         return self.placement.attach(records, per_table.select("*", _schema_hash()), TABLE[::-1])
 
+    def records_by_check(self, checks: DataFrame, weight: Column) -> DataFrame:
+        return self.join_tables(self.placed_records, checks)
+
 
 class _LargeSchemas(Lake):
     """Their share of a lookup can often be broadcast where that of the whole lake cannot."""

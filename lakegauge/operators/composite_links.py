@@ -19,6 +19,8 @@ from lakegauge.toolkit.scratch import materialize
 from lakegauge.toolkit.sizing import part_of
 
 SCREEN_RECORDS = 200
+# A sample of a table with fewer records would save less than it costs.
+SCREENED_TABLE_RECORDS = 5 * SCREEN_RECORDS
 UNSCREENED_PAIRS = 10_000_000
 
 
@@ -28,17 +30,16 @@ def composite_foreign_keys(lake: Lake, unscreened_pairs: int = UNSCREENED_PAIRS)
     Records with a null in either child column do not count. If checking all candidates would form
     more than `unscreened_pairs` value pairs, those that fail on a sample are dropped first.
     """
-    lake = lake.with_stored_columns()
+    lake = lake.gathered().with_stored_columns()
     records = F.sum("record_count")
     candidates, size = materialize_with_totals(_candidates(lake), "candidates", pairs=records)
     # A child's pairs are formed once for all its parents, so the first figure is only a bound.
     needed = candidates.select(*CHILD, "record_count").distinct().select(records)
     if size.pairs > unscreened_pairs and needed.first()[0] > unscreened_pairs:
-        sample = lake.with_records(materialize(sample_records(lake, SCREEN_RECORDS), "sample"))
-        refuted = _measured(candidates, sample, lake).where("shared_values < child_pairs")
+        refuted = _refuted_by_sample(lake, candidates)
         candidates = materialize(candidates.join(refuted, LINK, "left_anti"), "candidates")
 
-    links = _measured(candidates, lake, lake).where("shared_values = child_pairs")
+    links = _measured(candidates, lake).where("shared_values = child_pairs")
     return links.where("child_pairs > 1").select(
         "schema_name",
         "child_table",
@@ -54,11 +55,10 @@ def composite_foreign_keys(lake: Lake, unscreened_pairs: int = UNSCREENED_PAIRS)
 
 def _candidates(lake: Lake) -> DataFrame:
     """Each `LINK` between paired columns that may hold, with the names of its four columns."""
-    value_counts = materialize(lake.value_counts(), "value-counts")
     key = [*PARENT, "parent_column1", "parent_column2"]
-    keys = composite_keys(lake, value_counts).select(*TABLE, "places", "column1", "column2")
+    keys = composite_keys(lake).select(*TABLE, "places", "column1", "column2")
     keys = materialize(keys.toDF(*key), "keys")
-    halves = materialize(_halves(lake, keys, value_counts), "halves")
+    halves = materialize(_halves(lake, keys), "halves")
 
     target = [*key, "child_table", "record_count"]
     own = ["child_column", "place", "unmatched", "nulls"]
@@ -77,12 +77,12 @@ def _candidates(lake: Lake) -> DataFrame:
     )
 
 
-def _halves(lake: Lake, keys: DataFrame, value_counts: DataFrame) -> DataFrame:
+def _halves(lake: Lake, keys: DataFrame) -> DataFrame:
     """Each `half` of each key, with every column of another table that shares a value with it."""
     key_column = ["schema_name", "parent_table", "key_column"]
     both_names = F.array("parent_column1", "parent_column2")
     halves = keys.select("*", F.posexplode(both_names).alias("half", "key_column"))
-    classes = ValueClasses.of(lake, value_counts)
+    classes = ValueClasses.of(lake)
     in_keys = classes.restricted_to(halves.select(*key_column).toDF(*COLUMN))
     columns = lake.sized_columns()
     children = columns.select(*COLUMN, "column_no", "record_count")
@@ -96,11 +96,28 @@ def _halves(lake: Lake, keys: DataFrame, value_counts: DataFrame) -> DataFrame:
     return tiled_join(materialize(overlaps, "overlaps"), halves, key_column, CHILD, PARENT)
 
 
-def _measured(candidates: DataFrame, children: Lake, parents: Lake) -> DataFrame:
-    """Each candidate's `child_rows` and `child_pairs`, and the `shared_values` among the latter."""
-    in_children = _paired_counts(children, candidates.select(*CHILD), "child")
-    in_parents = _paired_counts(parents, candidates.select(*PARENT), "parent")
-    classes = ValueClasses.of_named(in_children.union(in_parents))
+def _refuted_by_sample(lake: Lake, candidates: DataFrame) -> DataFrame:
+    """Some of the candidates that do not hold, found from a sample of each long child table."""
+    screened = candidates.where(F.col("record_count") > SCREENED_TABLE_RECORDS)
+    tables = screened.select("schema_name", "child_table").toDF(*TABLE)
+    children = lake.restricted_to(lake.files.join(tables, TABLE, "left_semi"))
+    sample = children.with_records(materialize(sample_records(children, SCREEN_RECORDS), "sample"))
+    return _measured(screened, lake, sample).where("shared_values < child_pairs")
+
+
+def _measured(candidates: DataFrame, lake: Lake, sample: Lake | None = None) -> DataFrame:
+    """Each candidate's `child_rows` and `child_pairs`, and the `shared_values` among the latter.
+
+    With a `sample`, only its records count as children.
+    """
+    children = candidates.select(*CHILD, F.lit("child"))
+    parents = candidates.select(*PARENT, F.lit("parent"))
+    if sample is None:
+        ends = children.union(parents)
+        classes = ValueClasses.of_parts(lake, lambda part: _paired_counts(part, ends))
+    else:
+        counts = _paired_counts(sample, children).union(_paired_counts(lake, parents))
+        classes = ValueClasses.of_named(counts)
     pairs = candidates.select(
         "*",
         F.col("child_table").alias("first_table"),
@@ -117,18 +134,19 @@ def _measured(candidates: DataFrame, children: Lake, parents: Lake) -> DataFrame
     )
 
 
-def _paired_counts(lake: Lake, paired_columns: DataFrame, role: str) -> DataFrame:
-    wanted = paired_columns.toDF(*TABLE, "places").distinct()
+def _paired_counts(lake: Lake, paired_columns: DataFrame) -> DataFrame:
+    wanted = lake.in_own_schemas(paired_columns.toDF(*TABLE, "places", "role")).distinct()
     chunk = F.array(F.col("places")[0], F.floor(F.col("places")[1] / CHECKS_PER_ROW)).alias("chunk")
-    chunks = wanted.groupBy(*TABLE, chunk).agg(F.collect_list("places").alias("wanted"))
+    chunks = wanted.groupBy(*TABLE, "role", chunk).agg(F.collect_list("places").alias("wanted"))
     first, second = (table_field(F.col("places")[half]) for half in (0, 1))
+    column = [*lake.placement.columns, *TABLE, "role", "places"]
     return (
         lake.records_by_check(chunks, F.size("wanted"))
         .withColumn("places", F.explode("wanted"))
         .where(first.isNotNull() & second.isNotNull())
-        .groupBy(*TABLE, "places", F.array(first, second).alias("value"))
+        .groupBy(*column, F.array(first, second).alias("value"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("column_name", _in_role("places", role))
+        .withColumn("column_name", F.struct("role", "places"))
     )
 
 

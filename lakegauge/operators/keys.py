@@ -125,7 +125,7 @@ def _hashed_counts(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
     hashed = [*COLUMN_ID, F.xxhash64("value").alias("value_hash"), "row_count"]
     if value_counts is not None:
         return value_counts.select(hashed)
-    return materialize(lake.value_counts().select(hashed), "value-counts")
+    return materialize(lake.per_schema_part(Lake.value_counts).select(hashed), "value-counts")
 
 
 def _column_counts(lake: Lake, counts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ up. A billion ids shared by the same twenty columns become twenty rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -75,6 +76,16 @@ class ValueClasses:
         """Classify values that come with their column's three names and their `row_count`."""
         return cls._stored(_members(value_counts, "schema_name", COLUMN))
 
+    @classmethod
+    def of_parts(cls, lake: Lake, value_counts: Callable[[Lake], DataFrame]) -> ValueClasses:
+        """Like `of_named`, with the counts of each schema part, which keep its placement."""
+
+        def members(part: Lake) -> DataFrame:
+            (schema,) = part.placement.columns or ["schema_name"]
+            return _members(value_counts(part), schema, COLUMN)
+
+        return cls._stored(lake.per_schema_part(members))
+
     @classmethod
     def _stored(cls, members: DataFrame) -> ValueClasses:
         members, size = materialize_with_totals(members, "members", pairs=F.sum("column_count"))

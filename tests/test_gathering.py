@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegauge import Lake
+from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.plans.joined_tables import JoinedTables
 from tests.helpers import assert_same_rows, rows_shuffled_by, settings
 
@@ -60,3 +61,13 @@ def test_wide_tables_of_small_schemas_are_joined_in_place(spark, lake, check, ou
         return tables.by_route().groupBy("route_columns", step, F.expr(right)).count()
 
     check(reached, [(["person"], 1, True, 2 * PEOPLE)])
+
+
+def test_value_pairs_of_small_schemas_are_compared_in_place(lake, check):
+    def links(**limits):
+        found = composite_foreign_keys(lake, **limits)
+        return found.groupBy("child_table", "child_column1", "child_column2").sum("child_pairs")
+
+    expected = [("visits", "row", "seat", PEOPLE)]
+    check(links, expected, shuffled_per_record=5)
+    assert_same_rows(links(unscreened_pairs=0), expected)
