@@ -1,7 +1,8 @@
 """Find all records that belong to some persons, for requests of access or erasure.
 
-The search starts at the persons and expands only the records that the last hop has found. Other
-records are scanned but not shuffled, so the cost of a hop follows what it finds.
+The search starts at the persons and expands only the records that the last hop has found. Once
+the lake is gathered, other records are scanned but not shuffled, so the cost of a hop follows what
+it finds.
 """
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ def find_subject_records(
     subjects, and then has a row for each.
     """
     with scratch_scope(subjects.sparkSession):
+        lake = lake.gathered()
         links = materialize(foreign_keys(lake) if links is None else links, "links")
         found = locate_subjects(lake, subjects, links)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakegauge import Lake
 from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.plans.joined_tables import JoinedTables
+from lakegauge.plans.subject_search import find_subject_records
 from tests.helpers import assert_same_rows, rows_shuffled_by, settings
 
 SCHEMAS, PEOPLE = 20, 19 * 200 + 600
@@ -71,3 +72,11 @@ def test_value_pairs_of_small_schemas_are_compared_in_place(lake, check):
     expected = [("visits", "row", "seat", PEOPLE)]
     check(links, expected, shuffled_per_record=5)
     assert_same_rows(links(unscreened_pairs=0), expected)
+
+
+def test_no_hop_of_a_search_shuffles_the_records_again(spark, lake, check, output):
+    subjects = spark.createDataFrame([("7@example.com",)])
+    check(
+        lambda: find_subject_records(lake, subjects, output).groupBy("table_name", "hops").count(),
+        [("people", 0, SCHEMAS), ("visits", 1, 2 * SCHEMAS)],
+    )
