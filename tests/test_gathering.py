@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakegauge import Lake
 from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.plans.joined_tables import JoinedTables
+from lakegauge.plans.subject_erasure import erase_subjects
 from lakegauge.plans.subject_search import find_subject_records
 from tests.helpers import assert_same_rows, rows_shuffled_by, settings
 
@@ -80,3 +81,11 @@ def test_no_hop_of_a_search_shuffles_the_records_again(spark, lake, check, outpu
         lambda: find_subject_records(lake, subjects, output).groupBy("table_name", "hops").count(),
         [("people", 0, SCHEMAS), ("visits", 1, 2 * SCHEMAS)],
     )
+
+
+def test_all_steps_of_an_erasure_share_one_shuffle(spark, lake, check, output):
+    def totals():
+        receipt = erase_subjects(lake, spark.createDataFrame([("7@example.com",)]), output)
+        return receipt.groupBy().sum("erased_records", "kept_records")
+
+    check(totals, [(3 * SCHEMAS, RECORDS - 3 * SCHEMAS)])
