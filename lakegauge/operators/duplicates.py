@@ -18,7 +18,7 @@ def duplicate_records(lake: Lake) -> DataFrame:
     copies = F.col("copies")
     groups = (
         lake.aligned_records()
-        .groupBy(*TABLE, digest(F.to_json("aligned_values")))
+        .groupBy(*lake.placement.columns, *TABLE, digest(F.to_json("aligned_values")))
         .agg(F.count("*").alias("copies"), (F.min("file_id") != F.max("file_id")).alias("spread"))
     )
     counts = groups.groupBy(*TABLE).agg(

@@ -99,9 +99,9 @@ def functional_dependencies(lake: Lake) -> DataFrame:
 
     Keys of the distinct records, which determine everything, and constants are left out.
     """
-    lake = lake.with_stored_columns()
+    lake = lake.gathered().with_stored_columns()
     counts = _hashed_counts(lake)
-    distinct_records = duplicate_records(lake).select(*TABLE, "distinct_records")
+    distinct_records = lake.per_schema_part(duplicate_records).select(*TABLE, "distinct_records")
     columns = _column_counts(lake, counts).join(distinct_records, TABLE)
     columns, column_pairs = _paired(columns.where("distinct BETWEEN 2 AND distinct_records - 1"))
     # A dependent merges groups of the determinant: it has no more of them, and none smaller.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegauge import Lake
+from lakegauge.operators import keys
 from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.plans.subject_erasure import erase_subjects
@@ -89,3 +90,12 @@ def test_all_steps_of_an_erasure_share_one_shuffle(spark, lake, check, output):
         return receipt.groupBy().sum("erased_records", "kept_records")
 
     check(totals, [(3 * SCHEMAS, RECORDS - 3 * SCHEMAS)])
+
+
+def test_dependencies_are_checked_where_the_records_lie(lake, check):
+    names = ["person", "shouted", "row", "seat"]
+    check(
+        lambda: keys.functional_dependencies(lake).groupBy("determinant", "dependent").count(),
+        [(first, second, SCHEMAS) for first in names[:2] for second in names if first != second],
+        shuffled_per_record=8,
+    )
