@@ -1,21 +1,22 @@
 """Profile CSV files as they arrive in a folder tree."""
 
-import re
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakegauge.plans.profile_catalog import ProfileCatalog
-from lakegauge.session import session_with
 from lakegauge.sources.connection import Connection
 from lakegauge.sources.listing import csv_files
-from lakegauge.streaming.runner import BYTES_PER_BATCH, file_stream, start_batches
+from lakegauge.streaming.runner import BYTES_PER_BATCH, start_batches
 from lakegauge.toolkit import storage
+from lakegauge.toolkit.measured import materialize_with_totals
+from lakegauge.toolkit.scratch import scratch_scope
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_HIDDEN_PATH = r"(?:\A|/)[_.]|\._COPYING_/"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+FILES_PER_BATCH = 500_000
+
+_ARRIVAL = "file_path string, size_bytes long"
 
 
 class FileProfileStream:
@@ -24,8 +25,9 @@ class FileProfileStream:
     The stream carries only paths and sizes. Files are read in blocks, as in a crawl, and one that
     is in the catalog already is not read again, which makes a repeated batch harmless.
 
-    Spark's file stream is blind to empty files and to names that start with `_` or `.`. So the
-    executors look for those in every batch, and a tick makes sure that every trigger has a batch.
+    A file stream over the tree itself would bring its whole listing to the driver at each trigger,
+    and is blind to empty files and to names that start with `_` or `.`. So the executors list the
+    tree and append the new files to a log of arrivals, and the file stream reads that log.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str):
@@ -34,34 +36,42 @@ class FileProfileStream:
         file_system, location = storage.resolve(spark, root)
         self._root = file_system.makeQualified(location).toString().rstrip("/")
         self._connection = Connection.local(self._root)
+        self._arrivals = f"{folder}/arrivals"
         self.catalog = ProfileCatalog(spark, f"{folder}/table")
 
     def start(
         self, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
     ) -> StreamingQuery:
-        """Start profiling the files that have arrived since the last run."""
-        # By default Spark would look up each file of a batch in a task of its own.
-        cores = self._spark.sparkContext.defaultParallelism
-        session = session_with(self._spark, {_LISTING_TASKS: cores})
-        arrivals = (
-            file_stream(session, _FILE_SCHEMA, bytes_per_batch)
-            .format("binaryFile")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-            .load(re.sub(r"([*?\[\]{}\\])", r"\\\1", self._root))
-        )
-        relative_path = F.substr("path", F.lit(len(self._root) + 2)).alias("file_path")
-        files = arrivals.select(relative_path, F.col("length").alias("size_bytes"))
-        ticks = session.readStream.format("rate-micro-batch")
+        """Start profiling the files that have arrived since the last run.
+
+        With an `interval`, each trigger also logs the arrivals for the next. A tick makes sure that
+        every trigger has a batch in which to do so.
+        """
+        if not storage.exists(self._spark, self._root):
+            raise FileNotFoundError(f"There is no folder {self._root}")
+        file_system, log = storage.resolve(self._spark, self._arrivals)
+        file_system.mkdirs(log)
+        self._log_arrivals(bytes_per_batch)
+        reader = self._spark.readStream.options(maxFilesPerTrigger=1, maxFileAge="100000d")
+        files = reader.schema(_ARRIVAL).parquet(self._arrivals)
+        ticks = self._spark.readStream.format("rate-micro-batch")
         ticks = ticks.options(rowsPerBatch=1, numPartitions=1)
         events = files.unionByName(ticks.load(), allowMissingColumns=True).select(*files.columns)
 
         def add(batch: DataFrame, _: int) -> None:
-            arrived = batch.dropna().unionByName(self._overlooked(batch.sparkSession))
-            self.catalog.add_files(self._connection, arrived.dropDuplicates(["file_path"]))
+            self.catalog.add_files(self._connection, batch.dropna().dropDuplicates(["file_path"]))
+            if interval:
+                self._log_arrivals(bytes_per_batch)
 
         return start_batches(events, add, self._folder, interval)
 
-    def _overlooked(self, spark: SparkSession) -> DataFrame:
-        files = csv_files(self._connection.tree().list_files(spark))
-        hidden = F.col("file_path").rlike(_HIDDEN_PATH) | (F.col("size_bytes") == 0)
-        return files.where(hidden).select("file_path", "size_bytes")
+    def _log_arrivals(self, bytes_per_batch: int) -> None:
+        """Append the files that the log lacks, as one part for each batch that they will take."""
+        with scratch_scope(self._spark):
+            logged = self._spark.read.schema(_ARRIVAL).parquet(self._arrivals)
+            files = csv_files(self._connection.tree().list_files(self._spark))
+            new = files.select(*logged.columns).join(logged.hint("merge"), "file_path", "left_anti")
+            new, size = materialize_with_totals(new, "arrivals", content=F.sum("size_bytes"))
+            batches = math.ceil(max(size.content / bytes_per_batch, size.rows / FILES_PER_BATCH))
+            if size.rows:
+                new.repartition(min(batches, size.rows)).write.parquet(self._arrivals, "append")

@@ -156,3 +156,14 @@ def test_hidden_files_that_arrive_alone_reach_a_running_stream(spark, tmp_path,
     job.start().awaitTermination()
     expected = [(path, "ok") for path in ["s/t/a.csv", *hidden, "s/t/_later.csv"]]
     assert_same_rows(job.catalog.files().select("file_path", "status"), expected)
+
+
+def test_the_listing_of_a_watched_tree_stays_off_the_driver(spark, tmp_path, output):
+    paths = [f"s{no}/t/arrival.csv" for no in range(40)]
+    root = write_tree(tmp_path / "lake", dict.fromkeys(paths, "a\n1\n"))
+    job = FileProfileStream(spark, root, output)
+    job.start(bytes_per_batch=80).awaitTermination()
+    assert_same_rows(job.catalog.files().select("file_path"), zip(paths))
+    assert len(list(Path(output).glob("table/batch-*"))) == 2
+    remembered = "".join(note.read_text() for note in Path(output).glob("*/sources/0/[0-9]*"))
+    assert remembered and "arrival.csv" not in remembered
