@@ -68,7 +68,7 @@ def composite_keys(lake: Lake, value_counts: DataFrame | None = None) -> DataFra
     `places` holds the two columns' places in the table. A caller that holds the lake's
     `value_counts` as a table can pass them to save a scan.
     """
-    lake = lake.with_stored_columns()
+    lake = lake.gathered().with_stored_columns()
     counts = _hashed_counts(lake, value_counts)
     columns, column_pairs = _paired(_column_counts(lake, counts).where("commonest > 1"))
     # The records that share a value in one column must all differ in the other. The column with
@@ -121,8 +121,12 @@ def functional_dependencies(lake: Lake) -> DataFrame:
 
 
 def _hashed_counts(lake: Lake, value_counts: DataFrame | None = None) -> DataFrame:
-    """A table with the `value_hash` and `row_count` of each distinct value of each column."""
-    hashed = [*COLUMN_ID, F.xxhash64("value").alias("value_hash"), "row_count"]
+    """A table with the `value_hash` and `row_count` of each distinct value of each column.
+
+    Hashes do not compress, and those of values that occur only once are never needed.
+    """
+    value_hash = F.when(F.col("row_count") > 1, F.xxhash64("value"))
+    hashed = [*COLUMN_ID, value_hash.alias("value_hash"), "row_count"]
     if value_counts is not None:
         return value_counts.select(hashed)
     return materialize(lake.per_schema_part(Lake.value_counts).select(hashed), "value-counts")

@@ -99,3 +99,10 @@ def test_dependencies_are_checked_where_the_records_lie(lake, check):
         [(first, second, SCHEMAS) for first in names[:2] for second in names if first != second],
         shuffled_per_record=8,
     )
+
+
+def test_keys_are_checked_where_the_records_lie(lake, check):
+    check(
+        lambda: keys.composite_keys(lake).groupBy("table_name", "column1", "column2").count(),
+        [("people", "row", "seat", SCHEMAS)],
+    )
