@@ -7,6 +7,7 @@ from lakegauge import Lake
 from lakegauge.operators import keys
 from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.plans.joined_tables import JoinedTables
+from lakegauge.plans.masked_lake import MaskedLake
 from lakegauge.plans.subject_erasure import erase_subjects
 from lakegauge.plans.subject_search import find_subject_records
 from tests.helpers import assert_same_rows, rows_shuffled_by, settings
@@ -106,3 +107,12 @@ def test_keys_are_checked_where_the_records_lie(lake, check):
         lambda: keys.composite_keys(lake).groupBy("table_name", "column1", "column2").count(),
         [("people", "row", "seat", SCHEMAS)],
     )
+
+
+def test_labels_links_and_masks_share_one_shuffle(spark, lake, check, output):
+    def masked():
+        copy = MaskedLake(spark, output)
+        copy.publish(lake, "made-up-secret")
+        return copy.records().groupBy("table_name", "masked_fields").count()
+
+    check(masked, [("people", 1, PEOPLE), ("visits", 0, 2 * PEOPLE)])
