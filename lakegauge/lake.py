@@ -263,9 +263,10 @@ class Lake:
         """The cells that hold a value."""
         return self._raw_cells.where(is_present(F.col("value")))
 
-    def value_counts(self) -> DataFrame:
-        """One row per `COLUMN_ID` and distinct `value`, with its `row_count`."""
-        return self.values().groupBy(*COLUMN_ID, "value").agg(F.count("*").alias("row_count"))
+    def value_counts(self, form: Column | None = None) -> DataFrame:
+        """One row per `COLUMN_ID` and distinct `value`, or `form` of it, with its `row_count`."""
+        value = "value" if form is None else form.alias("value")
+        return self.values().groupBy(*COLUMN_ID, value).agg(F.count("*").alias("row_count"))
 
     def file_values(self) -> DataFrame:
         """Values by `file_id` and `column_no` alone, which takes no join with `files`.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.numbers import percentage, share
 from lakegauge.functions.values import join_form
-from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake
+from lakegauge.lake import COLUMN, TABLE, Lake
 from lakegauge.operators.profile import describe_tables
 from lakegauge.operators.value_classes import (
     FIRST,
@@ -173,10 +173,9 @@ def best_matches(lake: Lake, size: int = 3, widespread: int = WIDESPREAD) -> Dat
 
 def matches_lost_to_formatting(lake: Lake) -> DataFrame:
     """The pairs that match better once padding, case and leading zeros are ignored."""
-    counts = materialize(lake.value_counts(), "value-counts")
-    merged = counts.groupBy(*COLUMN_ID, join_form(F.col("value")).alias("value"))
-    exact = ValueClasses.of(lake, counts)
-    normalized = ValueClasses.of(lake, merged.agg(F.sum("row_count").alias("row_count")))
+    lake = lake.gathered()
+    exact = ValueClasses.of(lake)
+    normalized = ValueClasses.of(lake, form=join_form(F.col("value")))
     exact_pairs = exact.shared().select(*PAIR, "m", "m2").toDF(*PAIR, "m_exact", "m2_exact")
     gains = (
         normalized.shared()

@@ -58,11 +58,13 @@ class ValueClasses:
     most_pairs: float = math.inf
 
     @classmethod
-    def of(cls, lake: Lake, value_counts: DataFrame | None = None) -> ValueClasses:
-        """Classify a lake's values, or other `value_counts` of its columns."""
+    def of(
+        cls, lake: Lake, value_counts: DataFrame | None = None, form: Column | None = None
+    ) -> ValueClasses:
+        """Classify a lake's values or a `form` of them, or else other `value_counts` of it."""
         if value_counts is None:
             members = lake.gathered().per_schema_part(
-                lambda part: _members(part.value_counts(), "schema_hash", COLUMN_ID)
+                lambda part: _members(part.value_counts(form), "schema_hash", COLUMN_ID)
             )
         else:
             members = _members(value_counts, "schema_hash", COLUMN_ID)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegauge import Lake
-from lakegauge.operators import keys
+from lakegauge.operators import keys, overlap
 from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.plans.masked_lake import MaskedLake
@@ -116,3 +116,10 @@ def test_labels_links_and_masks_share_one_shuffle(spark, lake, check, output):
         return copy.records().groupBy("table_name", "masked_fields").count()
 
     check(masked, [("people", 1, PEOPLE), ("visits", 0, 2 * PEOPLE)])
+
+
+def test_both_forms_of_a_value_are_compared_in_place(lake, check):
+    check(
+        lambda: overlap.matches_lost_to_formatting(lake).groupBy("column1", "column2").count(),
+        [("id", "shouted", SCHEMAS)],
+    )
