@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.names import literal_column
 from lakegauge.functions.values import is_present
-from lakegauge.lake import COLUMN_ID, Lake
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.lake import COLUMN_ID, FILE_COLUMN, Lake, with_column_id
+from lakegauge.toolkit.joins import join_lookup, with_bloom_filter
 from lakegauge.toolkit.scratch import materialize
-from lakegauge.toolkit.sizing import fits_broadcast
 
 
 def matching_rows(table: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
@@ -24,22 +23,25 @@ def matching_rows(table: DataFrame, column: str, other: DataFrame, other_column:
 def joinable_columns(lake: Lake, table: DataFrame, column: str) -> DataFrame:
     """The columns of the whole lake that hold values of the given column, and how many.
 
-    All values outside the probe count as one, so with a small probe only matches are shuffled.
+    Values are counted per file before they meet its header, and all that the probe's Bloom filter
+    rules out count as one. So no record is shuffled, and of the values little more than matches.
     """
-    probe = _distinct_values(table, column).withColumn("match", F.col("value"))
-    if fits_broadcast(probe):
-        marked = lake.values().withColumn("row_count", F.lit(1))
-        marked = marked.join(F.broadcast(probe), "value", "left")
-    else:
-        marked = lake.value_counts().join(probe, "value", "left")
+    probe = _distinct_values(table, column)
+    values, may_match = with_bloom_filter(lake.file_values(), probe, ["value"])
+    counts = values.groupBy(*FILE_COLUMN, F.when(may_match, F.col("value")).alias("value")).count()
+    ids = with_column_id(lake.file_columns()).select(*FILE_COLUMN, *COLUMN_ID)
+    counts = join_lookup(materialize(counts, "value-counts"), ids, FILE_COLUMN, ["value"])
+    totals = counts.groupBy(*COLUMN_ID).agg(F.sum("count").alias("present_rows"))
+    matches = (
+        counts.dropna(subset="value")
+        .groupBy(*COLUMN_ID, "value")
+        .agg(F.sum("count").alias("count"))
+        .join(probe, "value", "left_semi")
+        .groupBy(*COLUMN_ID)
+        .agg(F.sum("count").alias("matched_rows"), F.count("*").alias("shared_values"))
+    )
     return lake.named(
-        marked.groupBy(*COLUMN_ID)
-        .agg(
-            F.sum("row_count").alias("present_rows"),
-            F.sum(F.when(F.col("match").isNotNull(), F.col("row_count"))).alias("matched_rows"),
-            F.count_distinct("match").alias("shared_values"),
-        )
-        .where(F.col("shared_values") > 0)
+        totals.join(matches, COLUMN_ID)
         .withColumn("row_share", F.col("matched_rows") / F.col("present_rows"))
         .withColumn("probe_coverage", F.try_divide("shared_values", F.lit(probe.count())))
     )

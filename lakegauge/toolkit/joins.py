@@ -52,7 +52,7 @@ def without_sparse(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     """An anti-join on `keys` that identify the rows, in which most stay; those are not shuffled."""
     if fits_broadcast(unwanted):
         return rows.join(F.broadcast(unwanted), list(keys), "left_anti")
-    probed, passes = _with_filter(rows, unwanted, keys)
+    probed, passes = with_bloom_filter(rows, unwanted, keys)
     clear, suspects = (probed.where(own).select(*rows.columns) for own in (~passes, passes))
     return suspects.join(unwanted.hint("merge"), list(keys), "left_anti").unionByName(clear)
 
@@ -63,11 +63,11 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     Its `FILTER_WORDS` bound the broadcast. With hundreds of millions of keys it fills up, and then
     lets every row pass.
     """
-    probed, passes = _with_filter(rows, wanted, keys)
+    probed, passes = with_bloom_filter(rows, wanted, keys)
     return probed.where(passes).select(*rows.columns)
 
 
-def _with_filter(
+def with_bloom_filter(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, Column]:
     """The rows with their word of the Bloom filter of the `wanted` keys, and whether one passes."""

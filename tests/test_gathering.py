@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegauge import Lake
-from lakegauge.operators import keys, overlap
+from lakegauge.operators import keys, overlap, probes
 from lakegauge.operators.composite_links import composite_foreign_keys
 from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.plans.masked_lake import MaskedLake
@@ -123,3 +123,13 @@ def test_both_forms_of_a_value_are_compared_in_place(lake, check):
         lambda: overlap.matches_lost_to_formatting(lake).groupBy("column1", "column2").count(),
         [("id", "shouted", SCHEMAS)],
     )
+
+
+def test_a_probe_too_large_to_broadcast_shuffles_only_likely_matches(spark, lake, check):
+    probe = spark.range(590, 1000).selectExpr("id || '@example.com' AS address")
+    figures = ["schema_name", "column_name", "present_rows", "matched_rows", "shared_values"]
+    check(
+        lambda: probes.joinable_columns(lake, probe, "address").select(figures),
+        [("s0", "email", 600, 10, 10)],
+        shuffled_per_record=0.5,
+    )
