@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.lake import COLUMN, COLUMN_ID, TABLE, Lake
 from lakegauge.operators.sketches import sketch_similarity
-from lakegauge.toolkit.joins import join_lookup, tiled_join
+from lakegauge.toolkit.joins import join_lookup, possibly_among, tiled_join
 from lakegauge.toolkit.scratch import materialize
 
 # Two columns of similarity 0.8 share none of 16 bands of 4 hashes once in 4,600 cases.
@@ -25,7 +25,8 @@ def near_copies(lake: Lake, min_values: int = 20, min_similarity: float = 0.7) -
 
     Such a column has at least `min_values` values, and at least one for every two non-null rows.
     """
-    columns = materialize(_signatures(lake, min_values), "signatures")
+    signatures = lake.gathered().per_schema_part(lambda part: _signatures(part, min_values))
+    columns = materialize(signatures, "signatures")
     members = columns.select("column", "distinct_values", F.explode("buckets").alias("bucket"))
 
     # The least and the greatest of some columns lie in different tables whenever any two do.
@@ -83,16 +84,16 @@ def _best_matches(candidates: DataFrame, columns: DataFrame, min_similarity: flo
     own_table, other_table = (
         F.array(*(F.col(side)[name] for name in TABLE)) for side in ("column", "match")
     )
+    pairs = candidates.where(own_table != other_table).select("column", "match").distinct()
+    pairs = materialize(pairs, "pairs")
     matches = columns.select("column", "sketch").toDF("match", "match_sketch")
     scored = F.struct(
         sketch_similarity("sketch", "match_sketch").alias("jaccard_estimate"), "match"
     )
+    # Sketches are large, so those of columns that are in no pair are kept out of the shuffle.
     return (
-        candidates.where(own_table != other_table)
-        .select("column", "match")
-        .distinct()
-        .join(columns, "column")
-        .join(matches, "match")
+        pairs.join(possibly_among(columns, pairs, ["column"]), "column")
+        .join(possibly_among(matches, pairs, ["match"]), "match")
         .groupBy("column", "distinct_values")
         .agg(F.max(scored).alias("best"))
         .select("column", "distinct_values", "best.*")

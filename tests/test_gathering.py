@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakegauge import Lake
 from lakegauge.operators import keys, overlap, probes
 from lakegauge.operators.composite_links import composite_foreign_keys
+from lakegauge.operators.near_copies import near_copies
 from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.plans.masked_lake import MaskedLake
 from lakegauge.plans.subject_erasure import erase_subjects
@@ -133,3 +134,12 @@ def test_a_probe_too_large_to_broadcast_shuffles_only_likely_matches(spark, lake
         [("s0", "email", 600, 10, 10)],
         shuffled_per_record=0.5,
     )
+
+
+def test_columns_of_small_schemas_are_sketched_in_place(lake, check):
+    everywhere = [(name, SCHEMAS) for name in ("id", "person", "guest")]
+    check(
+        lambda: near_copies(lake).groupBy("column_name").count(),
+        [*everywhere, ("email", SCHEMAS - 1), ("shouted", SCHEMAS - 1)],
+        shuffled_per_record=2.5,
+    )
