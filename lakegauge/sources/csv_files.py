@@ -29,7 +29,8 @@ BLOCK_BYTES = (256 * 1024, 4 * 1024**2)
 BLOCK_RECORDS = (8_000, 50_000)
 OPEN_COST_BYTES = 64 * 1024
 MAX_GATHERED_BYTES = 512 * 1024**2
-RECORDS_PER_TASK = 1_000_000
+# A task holds the distinct values of its files in memory, so its share is measured in cells.
+CELLS_PER_TASK = 500_000
 
 _OUTCOME = ["status", "header_names", "record_count"]
 _BLOCK = ["file_id", "file_path", "column_count", "earlier_records", "records"]
@@ -173,11 +174,12 @@ class StoredScan(CsvScan):
         kept = [name for name in self._stored.columns if name != "file_bytes"]
         outcomes = self._inspected(self._stored).select(*kept, *_OUTCOME)
         self._outcomes = materialize(outcomes, "outcomes")
-        sizes = self._outcomes.select(F.sum("record_count"), F.max("record_count"))
-        records, self._most_records = sizes.fillna(0).first()
+        all_cells = F.sum(F.col("record_count") * F.size("header_names"))
+        sizes = self._outcomes.select(F.sum("record_count"), all_cells, F.max("record_count"))
+        records, cells, self._most_records = sizes.fillna(0).first()
         spark = files.sparkSession
         self._block_records = block_records or piece_size(spark, records, *BLOCK_RECORDS)
-        tasks = max(spark.sparkContext.defaultParallelism, records // RECORDS_PER_TASK)
+        tasks = max(spark.sparkContext.defaultParallelism, cells // CELLS_PER_TASK)
         super().__init__(self._outcomes, tasks)
 
     def _inspected(self, stored: DataFrame) -> DataFrame:

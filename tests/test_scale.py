@@ -12,6 +12,7 @@ from lakegauge.operators.keys import composite_keys, functional_dependencies
 from lakegauge.operators.near_copies import near_copies
 from lakegauge.operators.value_classes import PAIR, ValueClasses
 from lakegauge.queries.registry import QUERIES
+from lakegauge.sources.csv_files import StoredScan
 from lakegauge.sources.manifest import read_manifest
 from lakegauge.sources.tables import read_landed_lake
 from tests.brute_force.structure import minimal_keys_of
@@ -231,3 +232,10 @@ def test_a_lake_meets_its_own_drafted_manifest(spark, awkward_tables, output):
     manifest = read_manifest(spark, Connection.local(f"{output}/manifest").tree())
     checked = conformance.check_declarations(read_landed_lake(spark, awkward_tables), manifest)
     assert_same_rows(checked.groupBy("conforms").count(), [(True, draft.count())])
+
+
+def test_wide_stored_files_are_profiled_in_tasks_of_bounded_size(spark):
+    content = F.repeat(F.lit("1," * 99 + "1\n"), 101).cast("binary").alias("file_bytes")
+    files = spark.range(300).select(F.format_string("s/t/%d.csv", "id").alias("file_path"), content)
+    (part,) = StoredScan(files).lake().parts()
+    assert largest_task_share(part.records) * 300 * 100 * 100 < 1_000_000
