@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakegauge import Lake
 from lakegauge.operators import keys, overlap, probes
 from lakegauge.operators.composite_links import composite_foreign_keys
+from lakegauge.operators.foreign_keys import orphan_values
 from lakegauge.operators.near_copies import near_copies
 from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.plans.masked_lake import MaskedLake
@@ -143,3 +144,10 @@ def test_columns_of_small_schemas_are_sketched_in_place(lake, check):
         [*everywhere, ("email", SCHEMAS - 1), ("shouted", SCHEMAS - 1)],
         shuffled_per_record=2.5,
     )
+
+
+def test_orphans_are_found_without_shuffling_the_records_again(lake, check):
+    check(
+        lambda: orphan_values(lake).groupBy("child_column", "orphan_value").sum("row_count"),
+        [("guest", "nobody", SCHEMAS)],
+    )
