@@ -36,7 +36,7 @@ def pii_labels(spark: SparkSession, folder: str, output: str | None = None, **ru
 
 def pii_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The tables whose foreign keys lead to personal data, to scope access and erasure requests."""
-    lake = read_landed_lake(spark, folder)
+    lake = read_landed_lake(spark, folder).gathered()
     return relationships.pii_reach(label_columns(lake), foreign_keys(lake))
 
 

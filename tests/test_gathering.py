@@ -12,6 +12,8 @@ from lakegauge.plans.joined_tables import JoinedTables
 from lakegauge.plans.masked_lake import MaskedLake
 from lakegauge.plans.subject_erasure import erase_subjects
 from lakegauge.plans.subject_search import find_subject_records
+from lakegauge.queries.privacy import pii_reach
+from lakegauge.sources.tables import write_table
 from tests.helpers import assert_same_rows, rows_shuffled_by, settings
 
 SCHEMAS, PEOPLE = 20, 19 * 200 + 600
@@ -151,3 +153,13 @@ def test_orphans_are_found_without_shuffling_the_records_again(lake, check):
         lambda: orphan_values(lake).groupBy("child_column", "orphan_value").sum("row_count"),
         [("guest", "nobody", SCHEMAS)],
     )
+
+
+def test_the_reach_of_personal_data_takes_one_shuffle(spark, lake, check, output):
+    write_table(lake.files, output, "landed_files")
+    write_table(lake.records, output, "landed_rows")
+    check(
+        lambda: pii_reach(spark, output).groupBy("table_name").count(),
+        [("people", SCHEMAS), ("visits", SCHEMAS)],
+        shuffled_per_record=2.5,
+    )
