@@ -163,3 +163,11 @@ def test_the_reach_of_personal_data_takes_one_shuffle(spark, lake, check, output
         [("people", SCHEMAS), ("visits", SCHEMAS)],
         shuffled_per_record=2.5,
     )
+
+
+def test_types_and_overlaps_share_one_shuffle(lake, check):
+    check(
+        lambda: overlap.compare_same_type(lake).groupBy("data_type", F.col("m") > 0).count(),
+        [("VARCHAR", True, 4 * SCHEMAS), ("VARCHAR", False, 16 * SCHEMAS)],
+        shuffled_per_record=2.5,
+    )
