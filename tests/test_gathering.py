@@ -171,3 +171,11 @@ def test_types_and_overlaps_share_one_shuffle(lake, check):
         [("VARCHAR", True, 4 * SCHEMAS), ("VARCHAR", False, 16 * SCHEMAS)],
         shuffled_per_record=2.5,
     )
+
+
+def test_a_full_comparison_shuffles_only_the_values_of_large_schemas(lake, check):
+    totals = [F.count_distinct("comparison_count"), F.max("comparison_count"), F.sum("m")]
+    check(
+        lambda: overlap.compare_columns(lake).select(totals),
+        [(20 * SCHEMAS, 20 * SCHEMAS, 4 * PEOPLE)],
+    )
