@@ -10,6 +10,7 @@ name that the reviews know the column's other bare cells as. Column names play n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +31,15 @@ from lakegauge.models.name_tokens import (
     is_word,
     joins_words,
     start_of,
+    terms,
+    token_rows,
     tokenized,
-    with_terms,
 )
 from lakegauge.operators.pii import NO_LABEL
-from lakegauge.toolkit.joins import join_lookup
+from lakegauge.toolkit.joins import join_lookup, join_sparse
+from lakegauge.toolkit.measured import materialize_lookup
 from lakegauge.toolkit.scratch import materialize
-from lakegauge.toolkit.sizing import spread
+from lakegauge.toolkit.sizing import PIECES_PER_CORE, spread
 
 KINDS = ("PERSON", "PLACE", "ORGANIZATION")
 KIND_COUNTS = tuple(f"{kind.lower()}_cells" for kind in KINDS)
@@ -110,8 +113,8 @@ class EntityTagger:
         views = F.array_distinct(F.array(F.lit(False), twice))
         shown = shown.withColumn("is_blurred", F.explode(views))
         shown = spread(materialize(shown, "examples"), "value")
-        described = with_terms(tokenized(shown), known, F.col("is_blurred"))
-        return cls(known, lexicon, _fitted_weights(described.withColumn("tags", _marked_tags())))
+        marked = tokenized(shown).withColumn("tags", _marked_tags())
+        return cls(known, lexicon, _fitted_weights(token_rows(marked, known, F.col("is_blurred"))))
 
     def save(self, path: str) -> None:
         """Store the tagger in a new folder."""
@@ -135,35 +138,41 @@ class EntityTagger:
         """
         weights, after = np.split(self.weights, [_FEATURES])
 
-        @F.arrow_udf("array<struct<first: int, last: int, kind: int>>")
-        def decoded(features: pa.Array, roles: pa.Array) -> pa.Array:
-            return name_paths.likeliest_names(features, roles, weights, after)
-
-        def hashed(terms: Column) -> Column:
-            return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(_FEATURES)))
-
-        def role(_: Column, at: Column) -> Column:
-            between = F.when(joins_words(at), name_paths.JOINT).otherwise(name_paths.NO_PART)
-            return F.when(is_word(at), name_paths.ANY_PART).otherwise(between)
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in name_paths.whole_cells(batches):
+                yield name_paths.likeliest_names(batch, weights, after)
 
         def spelt(name: Column) -> Column:
-            start, end = start_of(name["first"]), F.col("ends")[name["last"]]
+            start, end = name["start"], name["end"]
             return F.struct(
                 start.alias("start_pos"),
-                F.substr("value", start + 1, end - start).alias("name_text"),
+                F.substr("cell.value", start + 1, end - start).alias("name_text"),
                 F.lit(list(KINDS))[name["kind"]].alias("name_kind"),
             )
 
-        texts = _with_column_kind(cells.where(has_word(F.col("value"))), cells, self.lexicon)
-        # Marked so, the decoder is not run a second time for the filter on its result.
-        decode_once = decoded.asNondeterministic()
-        names = decode_once(F.transform("terms", hashed), F.transform("words", role))
-        return (
-            with_terms(tokenized(texts), self.known_words, is_blurred=F.lit(False))
-            .withColumn("names", names)
-            .where(F.size("names") > 0)
-            .select(*cells.drop("value").columns, F.transform("names", spelt).alias("tags"))
+        value, at = F.col("value"), F.col("at")
+        # Most cells of a lake are numbers, dates and codes. They are read only this once.
+        wordy = materialize(cells.where(is_bare(value) | has_word(value)), "texts")
+        wordy = wordy.withColumn("_text", F.struct(*COLUMN, "value"))
+        # Equal values of a column get equal tags, so each is decoded once.
+        distinct = materialize(wordy.groupBy("_text").count(), "texts")
+        tasks = PIECES_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism
+        texts = distinct.select("_text.*").repartition(tasks, *COLUMN, "value")
+        texts = _with_column_kind(texts.where(has_word(value)), texts, self.lexicon)
+        between = F.when(joins_words(at), name_paths.JOINT).otherwise(name_paths.NO_PART)
+        tokens = token_rows(tokenized(texts), self.known_words, is_blurred=F.lit(False)).select(
+            F.when(at == 0, F.struct(*COLUMN, "value")).alias("cell"),
+            _features(*terms()),
+            F.when(is_word(at), name_paths.ANY_PART).otherwise(between).alias("role"),
+            F.length(F.get("tokens", at)).alias("length"),
+            F.length(F.get("spaced", at)).alias("width"),
         )
+        names = F.lit(None).cast("array<struct<start: int, end: int, kind: int>>")
+        named = tokens.mapInArrow(decode, tokens.select("cell", names.alias("names")).schema)
+        tags = named.select("cell", F.transform("names", spelt)).toDF("_text", "_tags")
+        kept = cells.drop("value").columns
+        tagged = join_sparse(wordy, materialize_lookup(tags, "tags"), ["_text"], kept, distinct)
+        return tagged.select(*kept, F.col("_tags").alias("tags"))
 
 
 def evaluate(tagged: DataFrame, reviewed: DataFrame) -> DataFrame:
@@ -185,16 +194,23 @@ def evaluate(tagged: DataFrame, reviewed: DataFrame) -> DataFrame:
 
 
 def label_from_tags(
-    cells: DataFrame, tagged: DataFrame, by: list[str] = COLUMN, min_percent: int = 20
+    cells: DataFrame,
+    tagged: DataFrame,
+    by: list[str] = COLUMN,
+    min_percent: int = 20,
+    counted: str | None = None,
 ) -> DataFrame:
     """Count each group's `present_cells`, and as `KIND_COUNTS` those with each kind of name.
 
     The first commonest kind is the `entity_label` if at least `min_percent` of the cells have it.
+    In place of a `value`, `cells` may have a column in which the present ones are `counted`.
     """
     flags = (F.array_contains("tags.name_kind", kind) for kind in KINDS)
-    present = cells.select(*by, F.isnotnull("value").alias("present_cells"))
+    number = F.col(counted) if counted else F.isnotnull("value").cast("long")
+    present = cells.select(*by, number.alias("present_cells"))
     both = present.unionByName(tagged.select(*by, *flags).toDF(*by, *KIND_COUNTS), True)
-    counts = (F.count_if(name).alias(name) for name in ("present_cells", *KIND_COUNTS))
+    counts = [F.zeroifnull(F.sum("present_cells")).alias("present_cells")]
+    counts += [F.count_if(name).alias(name) for name in KIND_COUNTS]
     most = F.greatest(*KIND_COUNTS)
     commonest = F.coalesce(*(F.when(F.col(n) == most, kind) for n, kind in zip(KIND_COUNTS, KINDS)))
     is_common = (most > 0) & (100 * most >= min_percent * F.col("present_cells"))
@@ -233,7 +249,8 @@ def _with_column_kind(texts: DataFrame, cells: DataFrame, lexicon: DataFrame) ->
     voters = F.count("kind") + 1 + F.count_if(F.isnull("kind")) / _UNKNOWN_WORDS_PER_VOTE
     majority = F.coalesce(*(F.when(2 * own > voters, kind) for own, kind in zip(votes, KINDS)))
     known = join_lookup(words, lexicon, ["word"], COLUMN, "left")
-    kinds = materialize(known.groupBy(*COLUMN).agg(majority.alias("column_kind")).dropna(), "kinds")
+    kinds = known.groupBy(*COLUMN).agg(majority.alias("column_kind")).dropna()
+    kinds = materialize_lookup(kinds, "kinds")
     salt = [name for name in texts.columns if name not in COLUMN]
     kind = F.when(is_bare(F.col("value")), F.col("column_kind"))
     return join_lookup(texts, kinds, COLUMN, salt, "left").withColumn("column_kind", kind)
@@ -264,14 +281,10 @@ def _bare_examples(texts: DataFrame, lexicon: DataFrame, openers: list[str]) ->
     return names.select(name, F.array(mark), F.explode(column_kinds)).union(unmarked)
 
 
-def _fitted_weights(cells: DataFrame) -> np.ndarray:
+def _fitted_weights(tokens: DataFrame) -> np.ndarray:
     """Fit each token's tag to its `terms` and the tag before it, which also carries the bias."""
-
-    def example(terms: Column, at: Column) -> Column:
-        evidence = F.array_append(terms, F.zeroifnull(F.get("tags", at - 1)))
-        return F.struct(evidence.alias("terms"), F.col("tags")[at].alias("label"))
-
-    tokens = materialize(cells.select(F.inline(F.transform("terms", example))), "tokens")
+    tag, before = (F.get("tags", F.col("at") - back) for back in (0, 1))
+    tokens = tokens.select(F.array(*terms(), F.zeroifnull(before)), tag).toDF("terms", "label")
     weights, bias = np.zeros((_FEATURES, _TAGS), np.float32), np.full(_TAGS, _NEVER)
     bias[name_paths.OUTSIDE] = 0
     if not tokens.where(F.col("label") != name_paths.OUTSIDE).isEmpty():
@@ -285,5 +298,10 @@ def _fitted_weights(cells: DataFrame) -> np.ndarray:
     return np.vstack([weights, after], dtype=np.float32)
 
 
+def _features(*own: Column) -> Column:
+    """Hashes whose lowest bits are the places that `_hashing` gives to these terms."""
+    return F.array(*map(F.hash, own)).alias("features")
+
+
 def _hashing() -> HashingTF:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)

@@ -3,42 +3,68 @@
 Tag 0 is outside any name. Tags 2k + 1 and 2k + 2 begin and continue a name of kind k.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
 OUTSIDE = 0
 # What a token can be: never in a name, only between its words, or any part of it.
 NO_PART, JOINT, ANY_PART = range(3)
+TOKENS_AT_ONCE = 30_000
+
+
+def whole_cells(
+    batches: Iterable[pa.RecordBatch], size: int = TOKENS_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches of tokens, of which each cell's first has the `cell`, between two cells."""
+    held, count = [], 0
+    for batch in batches:
+        firsts = _first_tokens(batch)
+        if len(firsts) and count + firsts[-1] >= size:
+            yield _joined([*held, batch[: firsts[-1]]])
+            held, count, batch = [], 0, batch[firsts[-1] :]
+        held.append(batch)
+        count += len(batch)
+    if count:
+        yield _joined(held)
 
 
 def likeliest_names(
-    features: pa.ListArray, roles: pa.ListArray, weights: np.ndarray, after: np.ndarray
-) -> pa.ListArray:
-    """For each cell, the `first` and `last` token and the `kind` of each name on its best path.
+    tokens: pa.RecordBatch, weights: np.ndarray, after: np.ndarray
+) -> pa.RecordBatch:
+    """Each `cell` with `names` on its best path, and their `start`, `end` and `kind`.
 
     A tag's log-odds are the `weights` of the token's `features`, plus those `after` the tag before.
+    A feature is the lowest 16 bits of a hash. A token also has a `role`, a `length`, and a `width`
+    that includes the white space before it.
     """
-    lengths, role = roles.value_lengths().to_numpy(), roles.flatten().to_numpy()
-    offsets, tags = np.append(0, np.cumsum(lengths)), np.arange(len(after))
-    numbers = features.flatten().flatten().to_numpy().reshape(len(role), -1)
+    role, length, width = (tokens[name].to_numpy() for name in ("role", "length", "width"))
+    offsets, tags = np.append(_first_tokens(tokens), len(role)), np.arange(len(after))
+    lengths = np.diff(offsets)
+    numbers = tokens["features"].flatten().to_numpy().astype(np.uint16).reshape(len(role), -1)
     odds = sum(weights.take(template, axis=0) for template in numbers.T)
+    odds, after = (own - own.max(axis=1, keepdims=True).astype(float) for own in (odds, after))
+    totals = np.log(np.einsum("tn,bn->tb", np.exp(odds), np.exp(after)))
 
     begins, continues = tags % 2 == 1, (tags % 2 == 0) & (tags != OUTSIDE)
     may_follow = ~continues | ((tags[:, None] + 1) // 2 == tags // 2)
     may_have = np.array([tags == OUTSIDE, ~begins, tags >= 0])
-    after_joint = continues | (tags[:, None] == OUTSIDE)
+    after_joint = may_follow & (continues | (tags[:, None] == OUTSIDE))
+    allowed = [follows & has for follows in (may_follow, after_joint) for has in may_have]
+    moves = np.array([np.where(own, after, -np.inf).T for own in allowed])
+    situation = role + len(may_have) * (np.roll(role, 1) == JOINT)
     best = np.tile(np.where(tags == OUTSIDE, 0, -np.inf), (len(lengths), 1))
     came_from = np.zeros(odds.shape, np.int8)
     by_length = np.argsort(-lengths, kind="stable")
     steps = [by_length[:n] for n in np.searchsorted(-lengths[by_length], -np.arange(lengths.max()))]
     for place, cells in enumerate(steps):
         at = offsets[cells] + place
-        moves = odds[at][:, None, :] + after
-        moves -= np.logaddexp.reduce(moves, axis=2, keepdims=True)
-        is_free = (role[at - 1] != JOINT)[:, None, None]
-        allowed = may_follow & may_have[role[at]][:, None, :] & (is_free | after_joint)
-        arriving = np.where(allowed, best[cells][:, :, None] + moves, -np.inf)
-        came_from[at], best[cells] = arriving.argmax(axis=1), arriving.max(axis=1)
+        arriving = moves.take(situation[at], axis=0)
+        arriving += (best.take(cells, axis=0) - totals.take(at, axis=0))[:, None, :]
+        came_from[at] = before = arriving.argmax(axis=2)
+        reached = np.take_along_axis(arriving, before[:, :, None], axis=2)[:, :, 0]
+        best[cells] = reached + odds.take(at, axis=0)
 
     path = np.zeros(len(role), np.int32)
     current = np.where(role[offsets[1:] - 1] == JOINT, OUTSIDE, best.argmax(axis=1))
@@ -47,7 +73,19 @@ def likeliest_names(
         path[at], current[cells] = current[cells], came_from[at, current[cells]]
     firsts = np.flatnonzero(begins[path])
     lasts = np.flatnonzero((path != OUTSIDE) & ~np.roll(continues[path], -1))
-    origins = np.repeat(offsets[:-1], lengths)[firsts]
-    fields = np.array([firsts - origins, lasts - origins, path[firsts] // 2], np.int32)
-    names = pa.StructArray.from_arrays(list(fields), ["first", "last", "kind"])
-    return pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), names)
+    ends = np.cumsum(width)
+    ends -= np.repeat((ends - width)[offsets[:-1]], lengths)
+    fields = np.array([(ends - length)[firsts], ends[lasts], path[firsts] // 2], np.int32)
+    names = pa.StructArray.from_arrays(list(fields), ["start", "end", "kind"])
+    bounds = np.searchsorted(firsts, offsets)
+    found = [tokens["cell"].take(offsets[:-1]), pa.ListArray.from_arrays(bounds, names)]
+    return pa.record_batch(found, ["cell", "names"]).filter(np.diff(bounds) > 0)
+
+
+def _first_tokens(tokens: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(tokens["cell"].is_valid().to_numpy(zero_copy_only=False))
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return whole

@@ -1,4 +1,8 @@
-"""Tokens of free text and their features, as arrays beside each cell."""
+"""Tokens of free text, as arrays beside each cell, and their features, as a row per token.
+
+Spark compiles expressions over rows but interprets those over the items of an array. So the arrays
+hold only what a token's neighbours need to know of it.
+"""
 
 import operator
 
@@ -28,7 +32,8 @@ _BLURRED_ONE_IN = 5
 
 def has_word(value: Column) -> Column:
     """Whether a text has more than lone letters outside its codes and addresses."""
-    return F.regexp_replace(value, _CODE, "").rlike(r"\p{L}[\p{L}\p{M}]|\p{Lo}")
+    uncoded = F.when(value.rlike("[0-9_@]"), F.regexp_replace(value, _CODE, "")).otherwise(value)
+    return value.rlike(r"\p{L}") & uncoded.rlike(r"\p{L}[\p{L}\p{M}]|\p{Lo}")
 
 
 def is_bare(value: Column) -> Column:
@@ -37,11 +42,15 @@ def is_bare(value: Column) -> Column:
 
 
 def tokenized(cells: DataFrame) -> DataFrame:
-    """Add the `tokens` of each `value`, their `ends`, `shapes`, and lower-case `words`."""
+    """Add the `tokens` of each `value`, their `ends`, `shapes`, and lower-case `words`.
+
+    `spaced` has each token with the white space before it.
+    """
 
     def shape(token: Column) -> Column:
         fitting = (F.when(token.rlike(pattern), name) for name, pattern in _SHAPES.items())
-        return F.coalesce(*fitting, F.lit(_MARK))
+        commonest = F.when(token.rlike(r"\A[a-z]{2,}+\z"), "aa")
+        return F.coalesce(commonest, *fitting, F.lit(_MARK))
 
     spaced = F.regexp_extract_all("value", F.lit(rf"\G{_SPACED_TOKEN}"), 0)
     return (
@@ -50,7 +59,6 @@ def tokenized(cells: DataFrame) -> DataFrame:
         .withColumn("tokens", F.transform("spaced", lambda own: F.ltrim(own, F.lit(" \t\n\v\f\r"))))
         .withColumn("shapes", F.transform("tokens", shape))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .drop("spaced")
     )
 
 
@@ -70,8 +78,10 @@ def joins_words(at: Column) -> Column:
     return (token == "&") | ((token == ".") & follows_initial)
 
 
-def with_terms(cells: DataFrame, known_words: list[str], is_blurred: Column) -> DataFrame:
-    """Add `terms` to `tokenized` cells with a `column_kind`: each token's features, as hashes.
+def token_rows(cells: DataFrame, known_words: list[str], is_blurred: Column) -> DataFrame:
+    """`tokenized` cells with a `column_kind`, once per token and in order, ready for `terms`.
+
+    The token is the one `at` that place of the cell's arrays.
 
     As context, all but the `known_words` look alike. A cell that `is_blurred` stands for text with
     an unfamiliar vocabulary: some of its known words are unknown.
@@ -80,32 +90,39 @@ def with_terms(cells: DataFrame, known_words: list[str], is_blurred: Column) ->
     def known(word: Column, at: Column) -> Column:
         lot = F.hash(word, at, F.size("words")) % _BLURRED_ONE_IN
         is_hidden = is_blurred & (lot == 0) & is_word(at)
-        spelt = F.when(word.isin(known_words) & ~is_hidden, word).otherwise(_UNKNOWN)
+        spelt = F.when(word.isNotNull() & ~is_hidden, word).otherwise(_UNKNOWN)
         return F.when(F.col("shapes")[at] == _NUMBER, _NUMBER).otherwise(spelt)
 
     def next_known(step: int) -> Column:
-        def place(_: Column, at: Column) -> Column:
-            places = (at + step * far for far in range(1, _LONGEST_UNKNOWN_RUN + 1))
-            return F.coalesce(*(F.when(_item("known", k) != _UNKNOWN, k) for k in places))
-
-        return F.transform("known", place)
+        places = (at + step * far for far in range(1, _LONGEST_UNKNOWN_RUN + 1))
+        return F.coalesce(*(F.when(~F.get("known", k).eqNullSafe(_UNKNOWN), k) for k in places))
 
+    at = F.col("at")
     case = F.concat_ws("", F.col("value").rlike(r"\p{Lu}"), F.col("value").rlike(r"\p{Ll}"))
+    context = {
+        **{f"near{no}": _item("known", at + (no - 2)) for no in range(5)},
+        **{f"shape{no}": _item("shapes", at + (no - 1)) for no in range(3)},
+        **{f"left{no}": _item("known", F.col("left_at") - no) for no in range(3)},
+        **{f"right{no}": _item("known", F.col("right_at") + no) for no in range(3)},
+    }
     return (
-        cells.withColumns({"known": F.transform("words", known), "case": case})
-        .withColumns({"lefts": next_known(-1), "rights": next_known(1)})
-        .select(*cells.columns, F.transform("words", _terms).alias("terms"))
+        cells.withColumns({"known": F.transform(_words_among(known_words), known), "case": case})
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .where(at.isNotNull())
+        .withColumns({"left_at": next_known(-1), "right_at": next_known(1)})
+        .withColumns(context)
     )
 
 
-def _terms(word: Column, at: Column) -> Column:
-    near = {offset: _item("known", at + offset) for offset in range(-2, 3)}
-    shapes = [_item("shapes", at + offset) for offset in (-1, 0, 1)]
-    left = [_item("known", F.col("lefts")[at] - further) for further in range(3)]
-    right = [_item("known", F.col("rights")[at] + further) for further in range(3)]
+def terms() -> list[Column]:
+    """The features of one of the `token_rows`, as hashes."""
+    near = {no - 2: F.col(f"near{no}") for no in range(5)}
+    shapes, left, right = (
+        [F.col(f"{name}{no}") for no in range(3)] for name in ("shape", "left", "right")
+    )
     spelling, column = [near[0], F.col("case"), shapes[1]], F.col("column_kind")
     templates = [
-        [word],
+        [F.col("word")],
         spelling,
         [*spelling, *shapes],
         [F.col("case"), *shapes[:2]],
@@ -117,7 +134,13 @@ def _terms(word: Column, at: Column) -> Column:
         [near[-1], near[0], near[1]],
         *([near[0] == _UNKNOWN, *side[:count]] for side in (left, right) for count in (1, 2, 3)),
     ]
-    return F.array(*(F.hash(F.lit(no), *parts) for no, parts in enumerate(templates)))
+    return [F.hash(F.lit(no), *parts) for no, parts in enumerate(templates)]
+
+
+def _words_among(wanted: list[str]) -> Column:
+    """The `words`, with null for those not `wanted`. `isin` takes seconds to pass on thousands."""
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in wanted) or "NULL"
+    return F.expr(f"transform(words, own -> if(own IN ({listed}), own, NULL))")
 
 
 def _item(items: str, at: Column) -> Column:

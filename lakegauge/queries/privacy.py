@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegauge.functions.values import is_present, null_if_missing
-from lakegauge.lake import COLUMN
+from lakegauge.lake import COLUMN, FILE_COLUMN
 from lakegauge.models import entities, pii_model
 from lakegauge.operators import relationships
 from lakegauge.operators.foreign_keys import foreign_keys
@@ -99,12 +99,13 @@ def pii_named_entities(spark: SparkSession, folder: str, output: str | None = No
     lake = read_landed_lake(spark, folder)
     values = lake.values().select(*COLUMN, "file_id", "row_no", "value")
     landed_tags = store(tagger.tag(values), f"{output}/tags")
-    with_empty_columns = values.unionByName(lake.file_columns().select(*COLUMN), True)
+    present = lake.file_values().groupBy(*FILE_COLUMN).count()
+    present = lake.file_columns().join(present, FILE_COLUMN, "left")
     cell = [*COLUMN, "cell_id"]
     grains = {
         "cell": entities.label_from_tags(extract, tagged, cell).join(tagged, cell, "left"),
         "text": entities.label_from_tags(extract, tagged),
-        "landed": entities.label_from_tags(with_empty_columns, landed_tags),
+        "landed": entities.label_from_tags(present, landed_tags, counted="count"),
     }
     rows = (labelled.withColumn("grain", F.lit(grain)) for grain, labelled in grains.items())
     tags = F.when(F.col("grain") == "cell", F.coalesce("tags", F.array())).alias("tags")

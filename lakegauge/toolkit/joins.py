@@ -40,12 +40,16 @@ def join_lookup(
 
 
 def join_sparse(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner `join_lookup` in which most `rows` have no partner; those are not shuffled."""
     if not fits_broadcast(lookup):
         rows = possibly_among(rows, lookup, keys)
-    return join_lookup(rows, lookup, keys, salt_by)
+    return join_lookup(rows, lookup, keys, salt_by, key_counts=key_counts)
 
 
 def without_sparse(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
