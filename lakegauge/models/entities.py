@@ -16,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from lakegauge.functions.numbers import share
 from lakegauge.functions.values import is_present
 from lakegauge.lake import COLUMN
-from lakegauge.models import name_paths
+from lakegauge.models import name_paths, softmax
 from lakegauge.models.name_tokens import (
     has_word,
     is_bare,
@@ -47,7 +46,7 @@ KIND_COUNTS = tuple(f"{kind.lower()}_cells" for kind in KINDS)
 KNOWN_WORDS, MIN_WORD_USES = 2000, 6
 
 _TAGS = 1 + 2 * len(KINDS)
-_FEATURES = 2**16
+_FEATURES = softmax.FEATURES
 _NEVER = -1000.0
 _LEXICON = ("word", "kind", "uses")
 _ITERATIONS, _RIDGE = 50, 1e-5
@@ -284,16 +283,13 @@ def _bare_examples(texts: DataFrame, lexicon: DataFrame, openers: list[str]) ->
 def _fitted_weights(tokens: DataFrame) -> np.ndarray:
     """Fit each token's tag to its `terms` and the tag before it, which also carries the bias."""
     tag, before = (F.get("tags", F.col("at") - back) for back in (0, 1))
-    tokens = tokens.select(F.array(*terms(), F.zeroifnull(before)), tag).toDF("terms", "label")
+    examples = tokens.select(_features(*terms(), F.zeroifnull(before)), tag.alias("label"))
+    fitted, intercepts = softmax.fit(examples, _ITERATIONS, _RIDGE)
     weights, bias = np.zeros((_FEATURES, _TAGS), np.float32), np.full(_TAGS, _NEVER)
     bias[name_paths.OUTSIDE] = 0
-    if not tokens.where(F.col("label") != name_paths.OUTSIDE).isEmpty():
-        classifier = LogisticRegression(
-            family="multinomial", maxIter=_ITERATIONS, regParam=_RIDGE, standardization=False
-        )
-        model = classifier.fit(_hashing().transform(tokens))
-        weights[:, : model.numClasses] = model.coefficientMatrix.toArray().T
-        bias[: model.numClasses] = np.minimum(model.interceptVector.toArray(), -_NEVER)
+    if len(intercepts) > 1:
+        weights[:, : len(intercepts)] = fitted
+        bias[: len(intercepts)] = np.minimum(intercepts, -_NEVER)
     after = weights[[_hashing().indexOf(tag) for tag in range(_TAGS)]] + bias
     return np.vstack([weights, after], dtype=np.float32)
 
