@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakegauge.functions.values import is_number
 from lakegauge.lake import COLUMN, COLUMN_ID, Lake
 from lakegauge.operators.conformance import violation_alerts
+from lakegauge.session import default_settings
 from lakegauge.sinks.batch_table import BatchTable, latest_by
-from lakegauge.streaming.runner import digest_of, first_sightings, start_updates
+from lakegauge.streaming.runner import UNCOUNTED_STATE, first_sightings, key_of, start_updates
 
 _STATS_SCHEMA = """
     schema_name string, table_name string, column_name string, cell_count long, null_cells long,
@@ -26,7 +27,7 @@ _ALERTS_SCHEMA = """
 class ColumnStatsStream:
     """Running counts, lengths and exact distinct counts of every table column.
 
-    Spark's state holds only a digest of each distinct value, and a batch stores what it adds to
+    Spark's state holds at most a digest of each distinct value, and a batch stores what it adds to
     each column's figures. Its cost thus does not depend on what came before.
     """
 
@@ -37,7 +38,7 @@ class ColumnStatsStream:
     def start(self, lake: Lake, interval: str | None = None) -> StreamingQuery:
         """Start counting the records that have landed since the last run."""
         value, cells = F.col("value"), lake.cells()
-        digests = cells.where(value.isNotNull()).withColumn("digest", digest_of("value"))
+        digests = cells.where(value.isNotNull()).withColumn("digest", key_of(value))
         new_values = first_sightings(digests, [*COLUMN_ID, "digest"])
         measured = cells.select(
             *COLUMN_ID, F.length(value).alias("length"), is_number(value).alias("is_number")
@@ -56,7 +57,8 @@ class ColumnStatsStream:
             return lake.named(columns)
 
         both = measured.unionByName(new_values, allowMissingColumns=True)
-        return start_updates(both, self._table, self._folder, interval, per_column)
+        with default_settings(both.sparkSession, UNCOUNTED_STATE):
+            return start_updates(both, self._table, self._folder, interval, per_column)
 
     def read(self) -> DataFrame:
         """One row per column that has had a record."""

@@ -1,7 +1,9 @@
 """Drive a stream in micro-batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -12,6 +14,8 @@ from lakegauge.sinks.batch_table import BatchTable
 from lakegauge.toolkit.scratch import scratch_scope
 
 BYTES_PER_BATCH = 256 * 1024**3
+DIGEST_BYTES = 16
+BATCHES_COMBINED = 64
 # Unless the session says otherwise, state lies on the executors' disks and not on their heaps, and
 # a batch saves only what it has changed.
 STATE_SETTINGS = {
@@ -20,6 +24,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For a job that counts its keys itself. To report their number, Spark looks each up a second time.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def watch_table(
@@ -49,20 +55,32 @@ def file_stream(
 
 def digest_of(*columns: str) -> Column:
     """Sixteen bytes that stand for these values in a job's state, however long they are."""
-    spelt = F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
-    return F.unhex(F.substring(F.sha2(spelt, 256), 1, 32))
+    return _digest(F.to_json(F.array(*(F.col(name).cast("string") for name in columns))))
+
+
+def key_of(text: Column) -> Column:
+    """What stands for one text in a job's state: itself if shorter than a digest, or its digest."""
+    is_short = F.octet_length(text) < DIGEST_BYTES
+    return F.when(is_short, text.cast("binary")).otherwise(_digest(text))
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """In each batch, the `keys` that no earlier batch had. The state holds nothing else of a row.
 
-    This does the work of `dropDuplicates`, but combines repeats inside each task before the
-    shuffle, so a key that fills much of a batch overloads no task. A key is new if its first and
-    last batch are the same. Batches are told apart by their timestamp, which a replay keeps.
+    `dropDuplicates` alone would shuffle every row. Repeats are first combined inside each task, so
+    a key that fills much of a batch overloads no task. Keys travel in sorted runs, so that
+    consecutive lookups touch neighbouring parts of the state.
     """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    timed = stream.withColumn("batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(is_new).where("is_new")
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_COMBINED)):
+            rows = pa.Table.from_batches(some)
+            distinct = rows.group_by(rows.schema.names, use_threads=False).aggregate([])
+            ordered = distinct.sort_by([(name, "ascending") for name in rows.schema.names])
+            yield from ordered.cast(rows.schema).to_batches(len(some[0]))
+
+    seen = stream.select(*keys)
+    return seen.mapInArrow(combined, seen.schema).dropDuplicates().withColumn("is_new", F.lit(True))
 
 
 def start_on_new_rows(
@@ -126,3 +144,7 @@ def start_updates(
             table.commit(batch_no, prepare(batch))
 
     return start_batches(stream, store_batch, folder, interval)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * DIGEST_BYTES))

@@ -60,6 +60,22 @@ def test_column_stats_without_broadcasts_and_off_the_heap(spark, awkward_tables,
     assert_right("stream_column_stats", ColumnStatsStream(spark, output).read(), awkward_tables)
 
 
+def test_column_stats_neither_store_nor_shuffle_a_value_again(spark, tmp_path, output):
+    inbox, job, number = str(tmp_path / "inbox"), ColumnStatsStream(spark, output), F.col("id")
+    # Values shorter than a digest, as long, and longer, which differ only at their ends.
+    value = F.lpad((number % 100).cast("string"), (number % 3 + 15).cast("int"), "x")
+    updated = []
+    for _ in range(2):
+        spark.range(30_000).select(value.alias("v")).write.parquet(inbox, mode="append")
+        run = job.start(Lake.of_tables({"t": watch_table(spark, inbox, "v string")}))
+        run.awaitTermination()
+        updated.append(run.lastProgress.stateOperators[0].numRowsUpdated)
+    assert updated == [300, 0]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(run.runId))
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(spark, jobs)) < 3000
+    assert_same_rows(job.read(), [("", "t", "v", 60_000, 0, 300, 0, 15, 17)])
+
+
 def test_manifest_alerts(spark, awkward_tables, output, waves):
     files = read_table(spark, awkward_tables, "landed_files")
     job, manifest = ManifestAlertStream(spark, output), read_declarations(spark, awkward_tables)
