@@ -19,7 +19,8 @@ from lakegauge.operators.value_classes import (
     as_first,
     as_second,
 )
-from lakegauge.toolkit.joins import tiled_join
+from lakegauge.toolkit.joins import left_join_sparse, tiled_join
+from lakegauge.toolkit.measured import materialize_lookup
 from lakegauge.toolkit.ordering import top_per_group, with_running_total
 from lakegauge.toolkit.scratch import materialize
 
@@ -196,7 +197,8 @@ def _with_present_rows(columns: DataFrame, classes: ValueClasses) -> DataFrame:
 
 
 def _measured(pairs: DataFrame, classes: ValueClasses) -> DataFrame:
-    return with_percentages(pairs.join(classes.shared(), PAIR, "left").fillna(0, ["m", "m2"]))
+    shared = materialize_lookup(classes.shared(), "shared")
+    return with_percentages(left_join_sparse(pairs, shared, PAIR).fillna(0, ["m", "m2"]))
 
 
 def _numbered_pairs(columns: DataFrame) -> DataFrame:

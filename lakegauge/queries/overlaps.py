@@ -24,12 +24,17 @@ def matching_rows(spark: SparkSession, folder: str) -> DataFrame:
     return probes.matching_rows(timecards, "employee_code", employees, "employee_code")
 
 
-def overlap_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """One numbered block of text per column pair, also written in order to `<output>/report`."""
+def overlap_report(
+    spark: SparkSession, folder: str, output: str | None = None, compression: str | None = "gzip"
+) -> DataFrame:
+    """One numbered block of text per column pair, also written in order to `<output>/report`.
+
+    The text is mostly repeated labels and can outgrow the lake, hence the default `compression`.
+    """
     output = output_folder(spark, output)
     comparisons = overlap.compare_columns(read_landed_lake(spark, folder))
     comparisons = store(comparisons, f"{output}/comparisons")
-    write_report(comparisons, f"{output}/report")
+    write_report(comparisons, f"{output}/report", compression)
     return report_blocks(comparisons)
 
 

@@ -39,10 +39,11 @@ def report_blocks(comparisons: DataFrame) -> DataFrame:
     return comparisons.select("comparison_count", block.alias("report_block"))
 
 
-def write_report(comparisons: DataFrame, path: str) -> None:
+def write_report(comparisons: DataFrame, path: str, compression: str | None = None) -> None:
     """Write every block after a blank line. Taken by name, the part files are in numbered order."""
     blocks = report_blocks(comparisons.orderBy("comparison_count"))
-    blocks.select(F.concat(F.lit("\n"), "report_block")).write.mode("errorifexists").text(path)
+    lines = blocks.select(F.concat(F.lit("\n"), "report_block"))
+    lines.write.mode("errorifexists").text(path, compression=compression)
 
 
 def write_manifest(lines: DataFrame, order: Sequence[str], path: str) -> None:

@@ -52,6 +52,16 @@ def join_sparse(
     return join_lookup(rows, lookup, keys, salt_by, key_counts=key_counts)
 
 
+def left_join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join on `keys` that identify the rows. Most have no partner, and are not shuffled."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    probed, passes = with_bloom_filter(rows, lookup, keys)
+    alone, suspects = (probed.where(own).select(*rows.columns) for own in (~passes, passes))
+    joined = suspects.join(lookup.hint("merge"), list(keys), "left")
+    return joined.unionByName(alone, allowMissingColumns=True)
+
+
 def without_sparse(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti-join on `keys` that identify the rows, in which most stay; those are not shuffled."""
     if fits_broadcast(unwanted):
